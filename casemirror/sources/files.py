@@ -1,0 +1,89 @@
+"""The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
+        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._system.makeQualified(location).toString()
+
+    def path_of(self, name: str) -> str:
+        """The full path of an entry."""
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._system.exists(self._locate(name))
+
+    def names(self) -> list[str]:
+        """The folder's entries in alphabetical order; none if it does not exist."""
+        if not self.has("."):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate(".")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._system.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def first_bytes(self, name: str, count: int) -> bytes:
+        """The start of a file."""
+        stream = self._system.open(self._locate(name))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+        draft = f"{name}.draft"
+        stream = self._system.create(self._locate(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to a name that is still free."""
+        destination = self._locate(new_name)
+        self._system.mkdirs(destination.getParent())
+        if self.has(new_name) or not self._system.rename(self._locate(name), destination):
+            raise OSError(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
+
+    def create(self, name: str = ".") -> None:
+        """Create the folder, or a folder in it, unless it exists."""
+        self._system.mkdirs(self._locate(name))
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a new name in this one, give its path and remove it when the block ends."""
+        name = f"scratch-{uuid4().hex}"
+        self.create(name)
+        try:
+            yield self.path_of(name)
+        finally:
+            self._system.delete(self._locate(name), True)
+
+    def _locate(self, name: str) -> JavaObject:
+        return self._hadoop_path(self.path_of(name))
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,0 +1,44 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import re
+import tempfile
+from contextlib import AbstractContextManager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casemirror.sources.files import Folder, literal_path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="casemirror-"))
+    return context.getCheckpointDir()
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that must outlive the call that writes it."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts for one `with` block."""
+    return Folder(spark, shared_folder(spark)).temporary_folder()
+
+
+def materialize(frame: DataFrame, folder: str | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and read it back from `folder`, by default the shared folder.
+
+    That cuts its lineage, survives lost executors and tells Spark its true size, by which later joins
+    choose between broadcast and shuffle. `spark` is the session to read in, by default the frame's.
+    """
+    spark = spark or frame.sparkSession
+    path = f"{folder or shared_folder(spark)}/rows-{uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
