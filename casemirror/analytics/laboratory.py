@@ -89,7 +89,8 @@ def quarterly_trends(cases: DataFrame, results: DataFrame) -> DataFrame:
         .distinct()
     )
     quarters = cases.select(F.col("id").alias("case_id"), F.trunc("death_date", "quarter").alias("quarter_start"))
-    counts = per_case.join(quarters.dropna(), "case_id").groupBy("quarter_start", "analyte").agg(F.count("*").alias("n"))
+    dated = per_case.join(quarters.dropna(), "case_id")
+    counts = dated.groupBy("quarter_start", "analyte").agg(F.count("*").alias("n"))
 
     tested = F.max(F.when(F.col("analyte").isNull(), F.col("n"))).over(Window.partitionBy("quarter_start"))
     by_month = Window.partitionBy("analyte").orderBy(month_index("quarter_start"))

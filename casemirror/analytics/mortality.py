@@ -55,14 +55,16 @@ def demographic_table(tables: Tables) -> DataFrame:
     Cases are counted per combination of codes first, so only those counts are decoded and unpivoted.
     """
     codes = tables["code_items"]
-    band = F.coalesce(*[F.when(F.col("age_years").between(first, last), f"{first}-{last}") for first, last in AGE_BANDS])
+    bands = [F.when(F.col("age_years").between(first, last), f"{first}-{last}") for first, last in AGE_BANDS]
+    dated = tables["cases"].dropna(subset="death_date")
     counts = (
-        lookup(tables["cases"].dropna(subset="death_date"), tables["death_certificates"], "certificate_id", "drug_related")
-        .withColumns({"death_year": F.year("death_date"), "age": band})
+        lookup(dated, tables["death_certificates"], "certificate_id", "drug_related")
+        .withColumns({"death_year": F.year("death_date"), "age": F.coalesce(*bands)})
         .groupBy("death_year", "age", "gender_id", "ethnicity_id", "homeless_id", "race_codes")
         .agg(F.count("*").alias("deaths"), F.count_if("drug_related").alias("overdose_deaths"))
     )
-    decoded = decode(with_races(counts, codes), codes, gender="gender_id", ethnicity="ethnicity_id", housing="homeless_id")
+    counts = with_races(counts, codes)
+    decoded = decode(counts, codes, gender="gender_id", ethnicity="ethnicity_id", housing="homeless_id")
     categories = {name: F.array(name) for name in ("gender", "ethnicity", "housing", "age")} | {"race": F.col("races")}
     dimensions = F.map_from_arrays(F.lit(list(categories)), F.array(*categories.values()))
     return (

@@ -34,6 +34,11 @@ def extract_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.certificate_report(FolderTables(spark, data_dir), CASE_YEARS)
 
 
+def certificate_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's certificate without the causes, for those who want cause lines as rows rather than slots."""
+    return reports.certificate_detail_report(FolderTables(spark, data_dir), CASE_YEARS)
+
+
 def extract_death_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's place of death, hospital and address."""
     return reports.death_location_report(FolderTables(spark, data_dir), CASE_YEARS)

@@ -19,6 +19,20 @@ from casemirror.sources.tables import Tables
 
 CAUSE_SLOTS = ("cause_a", "cause_b", "cause_c", "cause_d")
 
+CERTIFICATE_DETAILS = (
+    "cause_other",
+    "pending_reason",
+    "injury_description",
+    "heroin_related",
+    "manner",
+    "sub_manner",
+    "probable_od",
+    "pathologist",
+    "assistant",
+    "signed_by",
+    "signed_by_category",
+)
+
 
 def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per case: the decedent's name, scene narrative, demographics and home address."""
@@ -75,6 +89,15 @@ def causes_in_slots(death_causes: DataFrame) -> DataFrame:
     return pivot_slots(death_causes, "certificate_id", "id", "death_cause", CAUSE_SLOTS)
 
 
+def certificate_detail_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
+    """The certificate report without its causes, and with the certificate's id to join cause lines to."""
+    certificates = tables["death_certificates"]
+    rows = _with_certificate_details(_chosen_cases(tables, prefixes), certificates, tables)
+    return rows.orderBy("case_num", "id").select(
+        "case_num", F.col("found_certificate_id").alias("certificate_id"), *CERTIFICATE_DETAILS
+    )
+
+
 def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """Causes in slots, manner, hold reason, pathologists and signer.
 
@@ -84,22 +107,8 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     known = certificates.select(F.col("id").alias("certificate_id"))
     slots = causes_in_slots(tables["death_causes"]).join(known, "certificate_id", "left_semi")
     rows = join_children(_chosen_cases(tables, prefixes), slots, "certificate_id")
-    rows = _with_certificate_details(rows, certificates, tables["person_names"], tables["code_items"])
-    return rows.orderBy("case_num", "id", "slot_row").select(
-        "case_num",
-        *CAUSE_SLOTS,
-        "cause_other",
-        "pending_reason",
-        "injury_description",
-        "heroin_related",
-        "manner",
-        "sub_manner",
-        "probable_od",
-        "pathologist",
-        "assistant",
-        "signed_by",
-        "signed_by_category",
-    )
+    rows = _with_certificate_details(rows, certificates, tables)
+    return rows.orderBy("case_num", "id", "slot_row").select("case_num", *CAUSE_SLOTS, *CERTIFICATE_DETAILS)
 
 
 def toxicology_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
@@ -129,7 +138,8 @@ def _with_address(rows: DataFrame, tables: Tables, key: str) -> DataFrame:
     return lookup(rows, tables["addresses"], key, "city", "county", "state_code", "zip_code", address="addr")
 
 
-def _with_certificate_details(rows: DataFrame, certificates: DataFrame, names: DataFrame, codes: DataFrame) -> DataFrame:
+def _with_certificate_details(rows: DataFrame, certificates: DataFrame, tables: Tables) -> DataFrame:
+    names = tables["person_names"]
     rows = lookup(
         rows,
         certificates,
@@ -137,6 +147,7 @@ def _with_certificate_details(rows: DataFrame, certificates: DataFrame, names: D
         "signed_by_id",
         "cause_of_hold_id",
         "heroin_related_id",
+        found_certificate_id="id",
         cause_other="other_cause",
         injury_description="how_injury",
         probable_od="drug_related",
@@ -146,7 +157,7 @@ def _with_certificate_details(rows: DataFrame, certificates: DataFrame, names: D
     rows = lookup(rows, names, "signed_by_id", "categories", signed_by="complete_name")
     rows = decode(
         rows,
-        codes,
+        tables["code_items"],
         pending_reason="cause_of_hold_id",
         heroin_related="heroin_related_id",
         manner="manner_id",

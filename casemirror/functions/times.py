@@ -14,9 +14,9 @@ from casemirror.defaults import LOOKBACK_HOURS
 HOUR = timedelta(hours=1)
 
 
-def wall_clock(moment: datetime) -> Column:
-    """A `timestamp_ntz` literal."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+def wall_clock(moment: datetime | None) -> Column:
+    """A `timestamp_ntz` literal, which is null for None."""
+    return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def hour_start(time: Column) -> Column:
@@ -29,6 +29,11 @@ def elapsed(start: Column, end: Column, unit: timedelta = HOUR) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double") / unit.total_seconds()
 
 
+def period_number(time: Column, length: timedelta) -> Column:
+    """Which of the consecutive periods of this length, counted from 1970, the time falls into."""
+    return F.floor(elapsed(wall_clock(datetime(1970, 1, 1)), time, length))
+
+
 def hour_boundaries(start: Column, end: Column) -> Column:
     """The signed number of full-hour marks between two times: 10:59:59 to 11:00:00 is 1."""
     return elapsed(hour_start(start), hour_start(end)).cast("bigint")

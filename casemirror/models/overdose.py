@@ -24,7 +24,7 @@ def score_overdoses(cases: DataFrame, certificates: DataFrame, since: date, stor
 
     If the training cases do not show both labels there is nothing to learn, and all scores are equal.
     """
-    scenes = cases.select(F.col("id").alias("case_id"), "entered_date", "certificate_id", _scene_tokens().alias("tokens"))
+    scenes = cases.withColumns({"case_id": F.col("id"), "tokens": _scene_tokens()})
     earlier, recent = split_by_entry(lookup(scenes, certificates, "certificate_id", "drug_related"), since)
 
     with scratch_folder(store.spark) as scratch:

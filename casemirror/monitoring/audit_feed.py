@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from casemirror.defaults import LOOKBACK_HOURS
 from casemirror.functions.times import elapsed, lookback_cutoff
 from casemirror.operators.joins import join_on_keys, lookup
-from casemirror.operators.running import max_before, sum_before
+from casemirror.operators.running import with_preceding
 from casemirror.operators.stacking import stack
+from casemirror.sources.scratch import materialize
 
 # Audit ids are cut into blocks of 2**20 and those into spans of 2**22, which leaves at most 2**22 spans.
 # No window over ids therefore holds more than about four million narrow rows.
@@ -24,7 +25,7 @@ def lateness(audits: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFra
     )
     time, high_mark = F.col("dte"), F.greatest("dte", "latest_before")
     return (
-        max_before(written, "dte", "latest_before", order=["span", "block", "id"])
+        with_preceding(written, "latest_before", F.max, "dte", order=["span", "block", "id"])
         .groupBy("table_name")
         .agg(
             F.count("*").alias("audit_rows"),
@@ -40,21 +41,18 @@ def changes_per_case(cases: DataFrame, certificates: DataFrame, audits: DataFram
 
     Many cases and many audits can share one number, so the two are never joined row by row.
     """
-    changes = (
-        audits.dropna(subset="case_number")
-        .select("id", F.col("case_number").alias("case_num"), F.lower("table_name").alias("table_name"), "dte")
-        .distinct()
-    )
+    completed = lookup(cases, certificates, "certificate_id", moment="date_completed")
+    completed = materialize(completed.select("id", "case_num", "moment"))
+    changes = materialize(_condensed_changes(audits, completed))
     per_number = changes.groupBy("case_num").agg(
-        F.count("*").alias("changes"),
-        F.count("dte").alias("dated_changes"),
+        F.sum("changes").alias("changes"),
+        F.sum("dated_changes").alias("dated_changes"),
         F.count_distinct("table_name").alias("tables_changed"),
-        F.min("dte").alias("first_change"),
-        F.max("dte").alias("last_change"),
+        F.min("first_change").alias("first_change"),
+        F.max("last_change").alias("last_change"),
     )
-    completed = lookup(cases, certificates, "certificate_id", dte="date_completed").select("id", "case_num", "dte")
     rows = join_on_keys(completed, per_number, ["case_num"], "left")
-    rows = join_on_keys(rows, _changes_until(completed, changes), ["case_num", "dte"], "left")
+    rows = join_on_keys(rows, _changes_until(completed, changes), ["case_num", "moment"], "left")
     return rows.select(
         F.col("id").alias("case_id"),
         "case_num",
@@ -66,18 +64,41 @@ def changes_per_case(cases: DataFrame, certificates: DataFrame, audits: DataFram
     )
 
 
-def _changes_until(moments: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each (`case_num`, `dte`) of `moments`, the number's changes up to then, from one shared timeline."""
-    timeline = (
-        stack(
-            frame.select("case_num", "dte", F.lit(is_change).alias("is_change")).dropna()
-            for frame, is_change in ((moments, False), (changes, True))
+def _condensed_changes(audits: DataFrame, completed: DataFrame) -> DataFrame:
+    """Count the distinct audits per case number, table and `moment`.
+
+    An audit's own time matters only between a number's first and last completion. Earlier audits all
+    count at the first, and later or undated ones at no moment, so most numbers keep very few rows.
+    """
+    spans = completed.groupBy("case_num").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+    changes = (
+        audits.dropna(subset="case_number")
+        .select("id", F.col("case_number").alias("case_num"), F.lower("table_name").alias("table_name"), "dte")
+        .distinct()
+    )
+    moment = F.when(F.col("dte") <= F.col("last"), F.greatest("dte", "first"))
+    return (
+        join_on_keys(changes, spans, ["case_num"])
+        .groupBy("case_num", "table_name", moment.alias("moment"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count("dte").alias("dated_changes"),
+            F.min("dte").alias("first_change"),
+            F.max("dte").alias("last_change"),
         )
-        .groupBy("case_num", F.col("dte").cast("date").alias("day"), "dte")
-        .agg(F.count_if("is_change").alias("changes"), F.bool_or(~F.col("is_change")).alias("is_asked"))
+    )
+
+
+def _changes_until(completed: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each completion of a case number, the number's changes up to then, from one timeline of both."""
+    timeline = (
+        stack([changes, completed.select("case_num", "moment", F.lit(True).alias("is_completion"))])
+        .dropna(subset=["case_num", "moment"])
+        .groupBy("case_num", F.col("moment").cast("date").alias("day"), "moment")
+        .agg(F.sum("changes").alias("changes"), F.bool_or("is_completion").alias("is_completion"))
     )
     return (
-        sum_before(timeline, "changes", "earlier", order=["day", "dte"], keys=["case_num"])
-        .where(F.col("is_asked"))
-        .select("case_num", "dte", (F.col("earlier") + F.col("changes")).alias("changes_until"))
+        with_preceding(timeline, "earlier", F.sum, "changes", order=["day", "moment"], keys=["case_num"])
+        .where(F.col("is_completion"))
+        .select("case_num", "moment", (F.zeroifnull("earlier") + F.zeroifnull("changes")).alias("changes_until"))
     )

@@ -7,6 +7,11 @@ from casemirror.functions.columns import is_true, sum_where
 from casemirror.operators.joins import join_on_keys
 
 
+def out_of_sync(manifest: DataFrame) -> DataFrame:
+    """The manifest rows whose recorded counts differ, by name. An unknown count is no difference."""
+    return manifest.where(F.col("from_rows") != F.col("to_rows")).orderBy("to_table")
+
+
 def copy_health(manifest: DataFrame, log: DataFrame) -> DataFrame:
     """Per listed table: whether its counts differ, its log adds up, and its last run stopped after deleting."""
     rows, at = F.col("copy_rows"), F.col("copy_datetime")

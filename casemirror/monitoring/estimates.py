@@ -41,6 +41,8 @@ def busiest_case_numbers(audits: DataFrame) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("case_number"), tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Spark fails to combine no sketches at all, which an aggregate without a key would ask of it.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("rows").alias("rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemirror.monitoring.audit_feed import changes_per_case, lateness
-from casemirror.monitoring.copy_log import copy_health, daily_history
+from casemirror.monitoring.copy_log import copy_health, daily_history, out_of_sync
 from casemirror.monitoring.estimates import busiest_case_numbers, changed_case_counts
 from casemirror.sources.tables import FolderTables
 
@@ -14,13 +14,18 @@ def copy_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_health(tables["table_list"], tables["copy_log"])
 
 
+def out_of_sync_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest rows of the tables that need another pass, because their recorded counts differ."""
+    return out_of_sync(FolderTables(spark, data_dir)["table_list"])
+
+
 def copy_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copied table's daily loads, deletions and running size."""
     return daily_history(FolderTables(spark, data_dir)["copy_log"])
 
 
 def late_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late changes reach the audit feed, to judge whether the lookback is long enough."""
+    """How late changes reach the audit feed, which shows whether the lookback is long enough."""
     return lateness(FolderTables(spark, data_dir)["audits"])
 
 

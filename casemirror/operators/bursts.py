@@ -1,13 +1,11 @@
 """Grouping a key's events into bursts that quiet gaps separate."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemirror.functions.times import elapsed, wall_clock
-
-GRID_ORIGIN = datetime(2000, 1, 1)
+from casemirror.functions.times import period_number
 
 
 def burst_fragments(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -16,9 +14,8 @@ def burst_fragments(events: DataFrame, key: str, time: str, gap: timedelta) -> D
     Events within one stretch always belong to the same burst. However many events a key has, its number
     of fragments is thereby bounded by the calendar.
     """
-    stretch = F.floor(elapsed(wall_clock(GRID_ORIGIN), F.col(time), gap)).alias("stretch")
     return (
-        events.groupBy(key, stretch)
+        events.groupBy(key, period_number(F.col(time), gap).alias("stretch"))
         .agg(F.min(time).alias("burst_start"), F.max(time).alias("burst_end"), F.count("*").alias("changes"))
         .drop("stretch")
     )

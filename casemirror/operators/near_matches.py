@@ -15,7 +15,7 @@ MAX_EDITS = 2
 # How much longer the two removed pieces can be in the longer text of a pair.
 GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
 
-# Crowded blocks are cut finer, which costs more signatures and makes each more selective.
+# Texts get one piece per tenfold of their block's size, which costs more signatures and makes each rarer.
 MIN_PIECES, MAX_PIECES = 3, 8
 
 
@@ -47,7 +47,7 @@ def near_matches(records: DataFrame, tile_rows: int = 500) -> DataFrame:
 
 def _different_text_pairs(texts: DataFrame) -> DataFrame:
     """Each near pair of different texts once: the longer `text`, the `other_text` and the latter's `tiles`."""
-    pieces = F.least(F.lit(MAX_PIECES), MIN_PIECES + F.floor(F.log10("texts"))).cast("int")
+    pieces = F.least(F.lit(MAX_PIECES), F.greatest(F.lit(MIN_PIECES), F.ceil(F.log10("texts")))).cast("int")
     blocks = texts.groupBy("block").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
     cut = join_on_keys(texts, blocks.select("block", pieces.alias("pieces")), ["block"])
 
@@ -64,7 +64,10 @@ def _different_text_pairs(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> DataFrame:
-    """One row per way of taking two pieces out, cut as they would lie in a text shorter by each growth."""
+    """One row per way of taking two pieces out, cut as they would lie in a text shorter by each growth.
+
+    Two adjacent pieces act as one, so for them only the total growth is varied.
+    """
     first, second, pieces = F.col("first"), F.col("second"), F.col("pieces")
     first_growth, growth = F.col("growth")[0], F.col("growth")[0] + F.col("growth")[1]
     size = F.length("text") - growth
@@ -84,5 +87,6 @@ def _signatures(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> DataF
         texts.withColumn("first", F.explode(F.sequence(F.lit(0), pieces - 2)))
         .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
         .withColumn("growth", F.explode(F.lit([list(pair) for pair in growths])))
+        .where((second > first + 1) | (first_growth == 0))
         .select("block", "text", "tiles", F.xxhash64(size, first, second, *remainder).alias("signature"))
     )

@@ -5,44 +5,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemirror.operators.joins import join_on_keys
+from casemirror.operators.stacking import stack
 
 
-def max_before(frame: DataFrame, value: str, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Add `name`, the greatest `value` among the earlier rows of the same key; null for the first row.
-
-    `order` names ever finer columns, such as day and time, that together are unique within a key. Only
-    rows that agree in all but the last of them meet in one task, so choose them to bound that number.
-    """
-    return _before(frame, value, name, order, keys, F.max, F.greatest)
-
-
-def sum_before(frame: DataFrame, value: str, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Add `name`, the sum of `value` over the earlier rows of the same key. See `max_before` for `order`."""
-    summed = _before(frame, value, name, order, keys, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-    return summed.withColumn(name, F.zeroifnull(name))
-
-
-def _before(
+def with_preceding(
     frame: DataFrame,
-    value: str,
     name: str,
-    order: Sequence[str],
-    keys: Sequence[str],
     aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+    value: str,
+    order: Sequence[str],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate within each block, and carry in the same aggregate over the totals of earlier blocks."""
+    """Add `name`: the sum, minimum or maximum of `value` over the earlier rows of the same key, or null.
+
+    `order` names ever finer non-null columns, such as day and time, that together are unique within a key.
+    Only a block of rows that agree in all but the last meets in one task, so choose them to bound it.
+    The same step over the blocks' totals yields what came before each block, which leads it as an extra row.
+    """
     *blocks, position = order
     block_keys = [*keys, *blocks]
+    if blocks:
+        totals = frame.groupBy(*block_keys).agg(aggregate(value).alias(value))
+        carried = with_preceding(totals, name, aggregate, value, blocks, keys)
+        frame = stack([frame, carried.select(*block_keys, F.col(name).alias(value))])
     earlier = Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    if not blocks:
-        return frame.withColumn(name, aggregate(value).over(earlier))
-    carry = f"_carry_{len(blocks)}"
-    totals = frame.groupBy(*block_keys).agg(aggregate(value).alias(value))
-    carried = _before(totals, value, carry, blocks, keys, aggregate, combine).drop(value)
-    return (
-        join_on_keys(frame, carried, block_keys)
-        .withColumn(name, combine(F.col(carry), aggregate(value).over(earlier)))
-        .drop(carry)
-    )
+    return frame.withColumn(name, aggregate(value).over(earlier)).where(F.col(position).isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.operators.joins import drop_matching, join_on_keys, keep_matching
+from casemirror.sources.scratch import materialize
 
 
 def pivot_slots(
@@ -33,9 +34,9 @@ def pivot_slots(
     if low is None:
         rows = _pivot_whole_groups(lines, slots)
     else:
-        short_rows = _pivot_whole_groups(drop_matching(lines, long_keys.select("key")), slots)
-        long_rows = _pivot_by_blocks(keep_matching(lines, long_keys.select("key")), slots, low, high, group_bits)
-        rows = short_rows.unionByName(long_rows)
+        long_keys = materialize(long_keys.select("key"))
+        long_rows = materialize(_pivot_by_blocks(keep_matching(lines, long_keys), slots, low, high, group_bits))
+        rows = _pivot_whole_groups(drop_matching(lines, long_keys), slots).unionByName(long_rows)
     return rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
 
 

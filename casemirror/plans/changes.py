@@ -1,14 +1,15 @@
 """Finding the records that changed since a cutoff. The change feed names records and holds no values."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemirror.defaults import AUDITED_SCHEMA, LOOKBACK_HOURS
-from casemirror.functions.times import lookback_cutoff, wall_clock
-from casemirror.operators.joins import join_on_keys
+from casemirror.functions.columns import is_true
+from casemirror.functions.times import lookback_cutoff, period_number, wall_clock
+from casemirror.operators.joins import flag_matches, join_on_keys
 from casemirror.operators.stacking import stack
 from casemirror.plans.keys import SourceLayout
 from casemirror.plans.watermarks import with_last_copy
@@ -51,7 +52,7 @@ def audited_ids(audits: DataFrame, table: str, cutoff: datetime) -> DataFrame:
     return _changed(audits_of(audits, table), "table_id", "dte", cutoff)
 
 
-def audited_case_numbers(audits: DataFrame, cutoff: datetime) -> DataFrame:
+def audited_case_numbers(audits: DataFrame, cutoff: datetime | None) -> DataFrame:
     """The distinct case numbers audited at or after the cutoff, whichever table changed."""
     return _changed(audits, "case_number", "dte", cutoff)
 
@@ -61,6 +62,20 @@ def modified_parents(parents: DataFrame, id_column: str, time_column: str, cutof
     return _changed(parents, id_column, time_column, cutoff)
 
 
+def cases_by_detector(cases: DataFrame, audits: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The cases that a refresh by parent time or by case number would reload, flagged by which of them would.
+
+    A case with one flag only is a change that the other detector misses. Without a cutoff there are no rows.
+    """
+    numbers = audited_case_numbers(audits, cutoff).toDF("case_num")
+    return (
+        flag_matches(cases, numbers, "by_case_number")
+        .withColumn("by_parent_time", is_true(F.col("modified_at") >= wall_clock(cutoff)))
+        .where(F.col("by_parent_time") | F.col("by_case_number"))
+        .select(F.col("id").alias("case_id"), "case_num", "by_parent_time", "by_case_number")
+    )
+
+
 def changes_per_table(manifest: DataFrame, log: DataFrame, audits: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
     """The ids to reload for all audited tables, each by its own cutoff, from one scan of the feed."""
     cutoffs = _audited_cutoffs(manifest, log, hours)
@@ -72,9 +87,19 @@ def changes_per_table(manifest: DataFrame, log: DataFrame, audits: DataFrame, ho
 
 
 def newest_audits(audits: DataFrame, rows: int) -> DataFrame:
-    """The newest `rows` distinct audits that name a table, each with its `rank` from 1."""
-    newest_first = (F.desc_nulls_last("dte"), F.desc("id"))
-    newest = audits.where(F.col("table_name").isNotNull()).distinct().orderBy(*newest_first).limit(rows)
+    """The newest `rows` distinct audits that have a time and name a table, each with its `rank` from 1.
+
+    A plain top-k would send `rows` rows from every task to a single one. Counts per minute first tell how
+    far back the newest rows reach, and only audits from that minute on compete.
+    """
+    named = audits.dropna(subset=["table_name", "dte"]).distinct()
+    minute = period_number(F.col("dte"), timedelta(minutes=1))
+    newer_rows = F.sum("count").over(Window.orderBy(F.desc("minute"))) - F.col("count")
+    reached = named.groupBy(minute.alias("minute")).count().withColumn("newer_rows", newer_rows)
+    first_minute = reached.where(F.col("newer_rows") < rows).agg(F.min("minute")).scalar()
+
+    newest_first = (F.desc("dte"), F.desc("id"))
+    newest = named.where(minute >= first_minute).orderBy(*newest_first).limit(rows)
     return newest.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first)))
 
 
@@ -104,7 +129,7 @@ def cap_losses(
     )
 
 
-def _changed(records: DataFrame, key: str, time: str, cutoff: datetime) -> DataFrame:
+def _changed(records: DataFrame, key: str, time: str, cutoff: datetime | None) -> DataFrame:
     return records.where(F.col(time) >= wall_clock(cutoff)).select(key).dropna().distinct()
 
 
@@ -117,8 +142,8 @@ def _audited_cutoffs(manifest: DataFrame, log: DataFrame, hours: int) -> DataFra
 
 def _since_earliest(audits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Drop, while scanning, the years of history that lie before every table's cutoff."""
-    earliest = cutoffs.agg(F.min("cutoff")).scalar()
-    return audits.where(F.col("dte") >= earliest).select("id", "table_name", "table_id", "dte")
+    earliest = cutoffs.agg(F.min("cutoff")).first()[0]
+    return audits.where(F.col("dte") >= wall_clock(earliest)).select("id", "table_name", "table_id", "dte")
 
 
 def _within_own_cutoff(audits: DataFrame, cutoffs: DataFrame) -> DataFrame:

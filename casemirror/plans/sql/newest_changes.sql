@@ -1,0 +1,3 @@
+SELECT *, (row_number() OVER (ORDER BY dte DESC, id DESC))::INT AS rank
+FROM (SELECT DISTINCT * FROM audits WHERE table_name IS NOT NULL AND dte IS NOT NULL)
+QUALIFY rank <= 50000

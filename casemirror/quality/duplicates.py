@@ -30,9 +30,8 @@ def shared_case_numbers(cases: DataFrame) -> DataFrame:
 
 def similar_decedents(cases: DataFrame, person_names: DataFrame) -> DataFrame:
     """The pairs of cases with the same dates of birth and death and names at most two edits apart."""
-    names = person_names.select(
-        F.col("id").alias("name_id"), F.concat(normalized("first_name"), F.lit(" "), normalized("last_name")).alias("text")
-    )
+    full_name = F.concat(normalized("first_name"), F.lit(" "), normalized("last_name"))
+    names = person_names.select(F.col("id").alias("name_id"), full_name.alias("text"))
     decedents = (
         cases.dropna(subset=["birth_date", "death_date"])
         .join(names.dropna(), "name_id")

@@ -32,7 +32,8 @@ def profile_text(tables: Tables, limit: int = TEXT_LIMIT) -> DataFrame:
         return tables[table].select(F.inline(F.array(*cells)))
 
     table_names, column_names = map(list, zip(*columns, strict=True))
-    values = stack(map(values_of, dict.fromkeys(table_names))).groupBy("column", "value").agg(F.count("*").alias("rows"))
+    cells = stack(map(values_of, dict.fromkeys(table_names)))
+    values = cells.groupBy("column", "value").agg(F.count("*").alias("rows"))
     every_column = literal_rows(values.sparkSession, [(i, 0) for i in range(len(columns))], "column int, rows bigint")
     value, length, unsafe = F.col("value"), F.col("length"), F.col("unsafe")
     return (

@@ -18,6 +18,7 @@ MANIFEST_COLUMNS = (
     "replace_table boolean, replace_keys boolean, replace_updated boolean, id_column string, "
     "last_update_datetime timestamp_ntz, copy_start_datetime timestamp_ntz"
 )
+RECORDED_COLUMNS = ("from_rows", "to_rows", "last_update_datetime", "copy_start_datetime")
 LOG_COLUMNS = "table_name string, copy_rows bigint, copy_datetime timestamp_ntz"
 
 
@@ -44,9 +45,8 @@ class CopyLog:
                 entries += _entries(name, version)
                 reached[target.name] = version.number
         if entries:
-            self.table.create(StructType.fromDDL(LOG_COLUMNS))
-            rows = literal_rows(self.table.spark, entries, LOG_COLUMNS).coalesce(1)
-            self.table.append(rows, Stamp(progress=reached))
+            write = self.table.append if self.table.exists() else self.table.replace
+            write(literal_rows(self.table.spark, entries, LOG_COLUMNS).coalesce(1), Stamp(progress=reached))
 
 
 class ControlTables:
@@ -56,6 +56,20 @@ class ControlTables:
         self.manifest = store.table("table_list", CONTROL_SCHEMA)
         self.log = CopyLog(store.table("copy_log", CONTROL_SCHEMA))
 
+    def list_tables(self, listed: DataFrame) -> None:
+        """Set which tables are copied and how. `listed` has `to_table` and any other manifest columns.
+
+        A table that was listed before keeps the counts and times that `listed` has no column for.
+        """
+        schema = StructType.fromDDL(MANIFEST_COLUMNS)
+        if unknown := set(listed.columns) - set(schema.names):
+            raise ValueError(f"The manifest has no column {', '.join(sorted(unknown))}")
+        if self.manifest.exists():
+            kept = [name for name in RECORDED_COLUMNS if name not in listed.columns]
+            listed = listed.join(self.manifest.read().select("to_table", *kept), "to_table", "left")
+        complete = listed.withColumns({name: F.lit(None) for name in schema.names if name not in listed.columns})
+        self.manifest.replace(complete.select([F.col(column.name).cast(column.dataType) for column in schema]))
+
     def record(
         self,
         targets: Mapping[str, StoredTable],
@@ -75,18 +89,17 @@ class ControlTables:
         started: datetime | None = None,
     ) -> None:
         """Store the targets' row counts and update time, and the source counts and start time where given."""
-        updates = literal_rows(
-            self.manifest.spark,
-            [(name.lower(), source_rows.get(name), table.latest().rows, now, started) for name, table in targets.items()],
-            "name string, from_rows bigint, to_rows bigint, "
-            "last_update_datetime timestamp_ntz, copy_start_datetime timestamp_ntz",
-        )
-        manifest = self.manifest.read()
-        merged = [
-            F.coalesce(updates[column], manifest[column]).alias(column) if column in updates.columns else manifest[column]
-            for column in manifest.columns
+        rows = [
+            (name.lower(), source_rows.get(name), target.latest().rows, now, started)
+            for name, target in targets.items()
         ]
-        self.manifest.replace(manifest.join(updates, F.lower(manifest.to_table) == updates["name"], "left").select(merged))
+        manifest = self.manifest.read()
+        recorded = manifest.select("to_table", *RECORDED_COLUMNS).schema
+        updates = literal_rows(self.manifest.spark, rows, recorded).select(F.struct("*").alias("new"))
+        updated = manifest.join(updates, F.lower("to_table") == F.col("new.to_table"), "left").withColumns(
+            {name: F.coalesce(F.col("new")[name], name) for name in RECORDED_COLUMNS}
+        )
+        self.manifest.replace(updated.drop("new"))
 
 
 def _entries(name: str, version: Version) -> list[tuple[str, int, datetime]]:

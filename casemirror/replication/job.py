@@ -18,7 +18,7 @@ from casemirror.plans.watermarks import with_last_copy
 from casemirror.replication import refresh
 from casemirror.replication.columnar import ensure_columnar
 from casemirror.replication.control import ControlTables
-from casemirror.session import run_together
+from casemirror.session import Result, run_together
 from casemirror.sources.store import Stamp, StoredTable, TableStore, Version
 from casemirror.sources.tables import Tables, literal_rows, row_count
 
@@ -60,6 +60,19 @@ class ReplicationError(RuntimeError):
         self.failures = failures
 
 
+@dataclass
+class _Run:
+    started: datetime
+    steps: list[Step] = field(default_factory=list)
+    failures: dict[str, Exception] = field(default_factory=dict)
+
+
+class _Comparison(NamedTuple):
+    source: DataFrame
+    schemas_differ: bool
+    counts_differ: bool
+
+
 @dataclass(frozen=True)
 class Replication:
     """Copies the manifest's tables from `sources`, keyed by source schema, into `store`.
@@ -82,28 +95,24 @@ class Replication:
         """Run passes until all counts agree or the passes are used up."""
         pending = self.entries()
         self.control.log.catch_up(self._targets(pending))
-        steps, failures = [], {}
+        run = _Run(started=self.clock())
         for pass_number in range(1, self.thresholds.max_passes + 1):
-            if not pending:
-                break
-            finished, failed = self._run_pass(pending, pass_number)
-            steps += finished
-            failures |= failed
-            differing = {step.to_table for step in finished if step.from_rows != step.to_rows}
-            pending = [entry for entry in pending if entry.to_table in differing]
+            if pending:
+                pending = self._run_pass(run, pending, pass_number)
 
         still_differing = [entry.to_table for entry in pending]
         if still_differing:
             logger.warning("Row counts still differ after the last pass: %s", ", ".join(still_differing))
-        if failures:
-            raise ReplicationError(failures) from next(iter(failures.values()))
-        return RunReport(steps, still_differing)
+        if run.failures:
+            raise ReplicationError(run.failures) from next(iter(run.failures.values()))
+        return RunReport(run.steps, still_differing)
 
     def recount(self) -> None:
         """Store the live row counts of sources and targets in the manifest, without copying anything."""
         entries = self.entries()
-        counts = dict(self._for_each(lambda entry: (entry.to_table, self._source_rows(entry)), entries))
-        self.control.update_manifest(self._targets(entries), counts, self.clock())
+        targets = self._targets(entries)
+        counts = run_together(self.store.spark, self._source_rows, entries, self.tables_at_once)
+        self.control.update_manifest(targets, dict(zip(targets, counts, strict=True)), self.clock())
 
     def is_selected(self) -> Column:
         """The condition on a manifest row under which this job copies it."""
@@ -114,7 +123,7 @@ class Replication:
 
     def entries(self) -> list[Row]:
         """The selected manifest rows: one per table, each of which takes Spark jobs of its own."""
-        entries = sorted(self.control.manifest.read().where(self.is_selected()).collect(), key=lambda row: row.to_table)
+        entries = _by_name(self.control.manifest.read().where(self.is_selected()))
         repeated = [name for name, rows in Counter(entry.to_table.lower() for entry in entries).items() if rows > 1]
         if repeated:
             raise ValueError(f"The manifest lists these targets more than once: {', '.join(repeated)}")
@@ -128,63 +137,71 @@ class Replication:
         """A manifest row's copy."""
         return self.store.table(entry.to_table, entry.to_schema)
 
-    def _run_pass(self, entries: Sequence[Row], pass_number: int) -> tuple[list[Step], dict[str, Exception]]:
-        # Changes are logged under the time before the source is read, so that none slips behind the watermark.
+    def _run_pass(self, run: _Run, entries: Sequence[Row], pass_number: int) -> list[Row]:
+        """Compare, plan, copy and record the tables, and return those whose counts then still differ."""
         now = self.clock()
-        failures = {}
-
-        def attempt(plan: Row) -> Step | None:
-            try:
-                return self._copy(plan, now)
-            except Exception as error:
-                failures[plan.to_table] = error
-                return None
-
-        steps = [step for step in self._for_each(attempt, self._plan(entries, pass_number, now)) if step]
-        copied = self._targets([entry for entry in entries if entry.to_table not in failures])
-        source_rows = {step.to_table: step.from_rows for step in steps}
-        self.control.record(copied, source_rows, now, started=now if pass_number == 1 else None)
-        return steps, failures
-
-    def _plan(self, entries: Sequence[Row], pass_number: int, now: datetime) -> list[Row]:
-        """Compare each source with its target, then apply the strategy rules to the current manifest and log."""
-
-        def compare(entry: Row) -> tuple[str, int, bool, bool]:
-            target = self.target(entry)
-            schemas_differ = refresh.schema_changed(self.source(entry), target)
-            return entry.to_table, pass_number, schemas_differ, self._source_rows(entry) != target.latest().rows
-
-        checks = literal_rows(
+        comparisons = self._attempt(run, self._compare, entries)
+
+        def copy(plan: Row) -> Step:
+            # All changes are logged under the run's start. A later time would move the watermark past
+            # source updates that a keyed pass does not pick up.
+            change = self._apply(plan, comparisons[plan.to_table].source, Stamp(run.started))
+            # The source is counted afresh, so that rows written to it in the meantime lead to another pass.
+            counts = self._source_rows(plan), self.target(plan).latest().rows
+            step = Step(plan.to_table, pass_number, now, plan.strategy, change.deleted, change.loaded or 0, *counts)
+            logger.info("%s", step)
+            return step
+
+        steps = self._attempt(run, copy, self._plan(comparisons, pass_number, now))
+        run.steps += steps.values()
+        copied = [entry for entry in entries if entry.to_table in steps]
+        source_rows = {name: step.from_rows for name, step in steps.items()}
+        self.control.record(self._targets(copied), source_rows, now, run.started if pass_number == 1 else None)
+        return [entry for entry in copied if steps[entry.to_table].from_rows != steps[entry.to_table].to_rows]
+
+    def _compare(self, entry: Row) -> _Comparison:
+        source, target = self.source(entry), self.target(entry)
+        counts_differ = self._source_rows(entry) != target.latest().rows
+        return _Comparison(source, refresh.schema_changed(source, target), counts_differ)
+
+    def _plan(self, comparisons: Mapping[str, _Comparison], pass_number: int, now: datetime) -> list[Row]:
+        """Apply the strategy rules to the comparisons and the current manifest and log."""
+        compared = literal_rows(
             self.store.spark,
-            self._for_each(compare, entries),
+            [(name, pass_number, found.schemas_differ, found.counts_differ) for name, found in comparisons.items()],
             "to_table string, pass_number int, schemas_differ boolean, counts_differ boolean",
         )
-        tables = with_last_copy(self.control.manifest.read().join(checks, "to_table"), self.control.log.read())
+        tables = with_last_copy(self.control.manifest.read().join(compared, "to_table"), self.control.log.read())
         cutoff = lookback_cutoff(F.col("last_copy"), self.thresholds.lookback_hours)
-        return choose_strategy(tables, now, self.thresholds).withColumn("cutoff", cutoff).collect()
-
-    def _copy(self, plan: Row, now: datetime) -> Step:
-        source, target, stamp = self.source(plan), self.target(plan), Stamp(now)
-        # The source's columns can change between planning and copying, and rows cannot be merged across that.
-        strategy = FULL if refresh.schema_changed(source, target) else plan.strategy
-        if strategy != FULL and target.contents().file_format != "parquet":
+        return _by_name(choose_strategy(tables, now, self.thresholds).withColumn("cutoff", cutoff))
+
+    def _apply(self, plan: Row, source: DataFrame, stamp: Stamp) -> Version:
+        target = self.target(plan)
+        # A keyed pass can meet a source whose columns changed during the run, and no merge bridges that.
+        if plan.strategy == FULL or plan.schemas_differ:
+            return refresh.rebuild(source, target, stamp)
+        if target.contents().file_format != "parquet":
             ensure_columnar(target)
+        if plan.strategy == CHANGED:
+            origin = plan.from_schema, plan.from_table, plan.id_column
+            changes = change_finder(self.sources[plan.from_schema], source.columns, self.layout, *origin)
+            return refresh.refresh_changed(source, target, changes, plan.cutoff, stamp)
+        if plan.strategy == KEYED:
+            return refresh.reconcile(source, target, key_columns(source.schema, self.layout), stamp)
+        return Version()
+
+    def _attempt(self, run: _Run, job: Callable[[Row], Result], entries: Sequence[Row]) -> dict[str, Result]:
+        """Run `job` for the tables side by side. One that fails is noted and left out of the result."""
+
+        def guarded(entry: Row) -> Result | None:
+            try:
+                return job(entry)
+            except Exception as error:
+                run.failures[entry.to_table] = error
+                return None
 
-        change = Version()
-        if strategy == FULL:
-            change = refresh.rebuild(source, target, stamp)
-        elif strategy == CHANGED:
-            tables = self.sources[plan.from_schema]
-            changes = change_finder(tables, source.columns, self.layout, plan.from_schema, plan.from_table, plan.id_column)
-            change = refresh.refresh_changed(source, target, changes, plan.cutoff, stamp)
-        elif strategy == KEYED:
-            change = refresh.reconcile(source, target, key_columns(source.schema, self.layout), stamp)
-
-        # The source is counted afresh, so that rows written to it in the meantime lead to another pass.
-        counts = self._source_rows(plan), target.latest().rows
-        step = Step(plan.to_table, plan.pass_number, now, strategy, change.deleted, change.loaded or 0, *counts)
-        logger.info("%s", step)
-        return step
+        results = zip(entries, run_together(self.store.spark, guarded, entries, self.tables_at_once), strict=True)
+        return {entry.to_table: result for entry, result in results if entry.to_table not in run.failures}
 
     def _source_rows(self, entry: Row) -> int:
         return row_count(self.sources[entry.from_schema], entry.from_table.lower())
@@ -192,5 +209,6 @@ class Replication:
     def _targets(self, entries: Sequence[Row]) -> dict[str, StoredTable]:
         return {entry.to_table: self.target(entry) for entry in entries}
 
-    def _for_each(self, job: Callable, entries: Sequence[Row]) -> list:
-        return run_together(self.store.spark, job, entries, self.tables_at_once)
+
+def _by_name(manifest_rows: DataFrame) -> list[Row]:
+    return sorted(manifest_rows.collect(), key=lambda row: row.to_table)

@@ -1,16 +1,9 @@
-"""Replication as ready-made queries over a folder of source tables.
-
-Each works in a new store in the shared folder. The store takes over the folder's manifest, copy log and
-existing copy of the laboratory results where they lie, so the folder itself is never changed.
-"""
-
-from collections.abc import Callable
-from datetime import datetime
+"""Replication as ready-made queries over a folder of source tables. Each works in a workspace of its own."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casemirror.defaults import AUDITED_SCHEMA, CASE_TABLES, CASE_YEARS, CLOCK
+from casemirror.defaults import AUDITED_SCHEMA, CASE_YEARS, CLOCK
 from casemirror.functions.columns import is_true
 from casemirror.operators.differences import count_both_sides
 from casemirror.plans.changes import audited_ids, change_finder
@@ -18,17 +11,14 @@ from casemirror.plans.keys import SourceLayout
 from casemirror.plans.watermarks import change_cutoff
 from casemirror.quality.copies import stale_row_count
 from casemirror.replication import refresh
-from casemirror.replication.control import ControlTables
-from casemirror.replication.job import Replication
 from casemirror.replication.lab_summary import affected_cases, refresh_summary, summarize_cases
 from casemirror.replication.serving import serve_toxicology
+from casemirror.replication.workspace import RESULTS, RESULTS_COPY, Workspace
 from casemirror.session import run_together
 from casemirror.sources.scratch import new_work_folder
-from casemirror.sources.store import Stamp, StoredTable, TableStore
+from casemirror.sources.store import Stamp, StoredTable
 from casemirror.sources.tables import FolderTables, literal_rows
 
-RESULTS, RESULTS_COPY = "tox_results", "tox_results_copy"
-
 # The primary and foreign key columns of the laboratory results.
 RESULT_KEYS = ("id", "case_id", "range_id")
 
@@ -36,44 +26,6 @@ RESULT_KEYS = ("id", "case_id", "range_id")
 RESULTS_UNDER_CASES = SourceLayout(parent_table="cases", parent_key="id", parent_id="case_id")
 
 
-class Workspace:
-    """A new store that starts from the state found in a folder of source tables."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.tables = FolderTables(spark, data_dir)
-        self.store = TableStore(spark, new_work_folder(spark, "store"))
-        self.control = ControlTables(self.store)
-
-    def adopt(self, *copies: StoredTable, control: bool = True) -> None:
-        """Start each of `copies` as the existing copy of the results, and take over manifest and log."""
-        starts = [(copy, RESULTS_COPY) for copy in copies]
-        if control:
-            starts += [(self.control.manifest, "table_list"), (self.control.log.table, "copy_log")]
-        run_together(self.store.spark, lambda start: start[0].adopt(self.tables.path_of(start[1])), starts)
-
-    def results_copy(self) -> StoredTable:
-        """Set up the store for a job on the laboratory results alone, and return their copy."""
-        target = self.store.table(RESULTS)
-        self.adopt(target)
-        return target
-
-    def replication(self, clock: Callable[[], datetime] = lambda: CLOCK) -> Replication:
-        """Set up the store for the replication job over the case tables, and return that job."""
-        self.adopt()
-        job = Replication({AUDITED_SCHEMA: self.tables}, self.store, self.control, clock=clock, only=CASE_TABLES)
-        self.adopt(*[job.target(entry) for entry in job.entries() if entry.from_table.lower() == RESULTS], control=False)
-        return job
-
-    def cutoff(self) -> datetime | None:
-        """From when on changes to the laboratory results have to be reloaded."""
-        return change_cutoff(self.control.log.read(), RESULTS)
-
-    def record(self, source: DataFrame, target: StoredTable) -> DataFrame:
-        """Enter the changes to the results' copy in log and manifest, and read the copy back."""
-        self.control.record({RESULTS: target}, {RESULTS: source.count()}, CLOCK)
-        return target.read()
-
-
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the replication job over the case tables. Per table: strategies, rows moved, counts and stale rows."""
     job = Workspace(spark, data_dir).replication()
@@ -147,6 +99,14 @@ def reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.record(source, target)
 
 
+def repair_stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload every result id whose rows differ from the source's in number or in any value, and return the copy."""
+    workspace = Workspace(spark, data_dir)
+    source, target = workspace.tables[RESULTS], workspace.results_copy()
+    refresh.repair(source, target, ["id"], Stamp(CLOCK))
+    return workspace.record(source, target)
+
+
 def purge_deleted_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the soft-deleted results from the copy. Per case: its rows before, deleted and after."""
     workspace = Workspace(spark, data_dir)
@@ -179,5 +139,6 @@ def refresh_case_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the copies behind the toxicology extract, publish the extract from them and read it back."""
     workspace = Workspace(spark, data_dir)
-    workspace.adopt(workspace.store.table(RESULTS), control=False)
-    return serve_toxicology(workspace.tables, workspace.store, CASE_YEARS, workspace.store.table("toxicology", "extracts")).read()
+    workspace.adopt({workspace.store.table(RESULTS): RESULTS_COPY})
+    output = workspace.store.table("toxicology", "extracts")
+    return serve_toxicology(workspace.tables, workspace.store, CASE_YEARS, output).read()

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from casemirror.defaults import BATCH_ROWS
-from casemirror.functions.columns import named
+from casemirror.functions.columns import named, row_hash
 from casemirror.functions.text import sanitize_text
 from casemirror.operators.differences import differing_keys
 from casemirror.operators.joins import drop_matching, keep_matching
@@ -46,14 +45,8 @@ def reload_keys(source: DataFrame, target: StoredTable, keys: DataFrame, stamp:
     """
     with scratch_folder(target.spark) as scratch:
         keys = materialize(sanitize_text(keys), scratch, target.spark)
-        leading = keys.columns[0]
-        some_ids = [row[0] for row in keys.select(named(leading)).take(PUSHED_IDS + 1)]
-        if not some_ids:
-            return target.record_empty_load(stamp)
-        if len(some_ids) <= PUSHED_IDS and isinstance(keys.schema[leading].dataType, IntegralType):
-            listed = named(leading).isin([value for value in some_ids if value is not None])
-            source = source.where(listed | (named(leading).isNull() & F.lit(None in some_ids)))
-        return target.merge(keys, keep_matching(sanitize_text(source), keys), stamp)
+        rows = _rows_of_keys(source, keys)
+        return target.record_empty_load(stamp) if rows is None else target.merge(keys, rows, stamp)
 
 
 def refresh_changed(
@@ -70,6 +63,12 @@ def reconcile(source: DataFrame, target: StoredTable, keys: Sequence[str], stamp
     return reload_keys(source, target, differing_keys(sanitize_text(source), target.read(), keys), stamp)
 
 
+def repair(source: DataFrame, target: StoredTable, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Version:
+    """Like `reconcile`, but a hash of each row also reveals changed values. Reads all columns of both sides."""
+    sides = (frame.withColumn("_hash", row_hash(source.schema)) for frame in (sanitize_text(source), target.read()))
+    return reload_keys(source, target, differing_keys(*sides, [*keys, "_hash"]).drop("_hash"), stamp)
+
+
 def purge(target: StoredTable, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Version:
     """Delete every target row that matches a row of `keys`."""
     with scratch_folder(target.spark) as scratch:
@@ -79,6 +78,22 @@ def purge(target: StoredTable, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Ver
 def append_missing(
     source: DataFrame, target: StoredTable, key: str, stamp: Stamp = UNSTAMPED, batch_rows: int = BATCH_ROWS
 ) -> Version:
-    """Append the source rows whose key the target lacks, in files of at most `batch_rows` rows."""
-    missing = drop_matching(sanitize_text(source), target.read().select(named(key)))
-    return target.append(missing, stamp, batch_rows)
+    """Append the source rows whose key the target lacks, in files of at most `batch_rows` rows.
+
+    The missing keys are found from the key column alone. Without any, no data is written.
+    """
+    missing = drop_matching(sanitize_text(source).select(named(key)), target.read().select(named(key)))
+    with scratch_folder(target.spark) as scratch:
+        rows = _rows_of_keys(source, materialize(missing, scratch))
+        return target.record_empty_load(stamp) if rows is None else target.append(rows, stamp, batch_rows)
+
+
+def _rows_of_keys(source: DataFrame, keys: DataFrame) -> DataFrame | None:
+    """The sanitised source rows that match a row of `keys`, or None if there are no keys."""
+    leading = keys.schema[0]
+    some_ids = [row[0] for row in keys.select(named(leading.name)).take(PUSHED_IDS + 1)]
+    if not some_ids:
+        return None
+    if len(some_ids) <= PUSHED_IDS and None not in some_ids and isinstance(leading.dataType, IntegralType):
+        source = source.where(named(leading.name).isin(some_ids))
+    return keep_matching(sanitize_text(source), keys)

@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# One key can hold a large share of a table. Adaptive execution splits such a join partition, and the
-# last setting makes it do so even where the step after the join then needs a shuffle of its own.
+# One key can hold a large share of a table, and adaptive execution splits such a join partition. It is
+# told to do so even where the next step then needs a shuffle of its own, and sooner than by default,
+# because the rows of one key compress well and make their partition look small.
 HOT_KEY_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 

@@ -19,8 +19,19 @@ from casemirror.session import split_hot_keys
 from casemirror.sources.schemas import mark_keys
 from casemirror.sources.tables import Tables, literal_rows
 
+CATALOG_COLUMNS = (
+    "table_schema string, table_name string, column_name string, ordinal_position int, data_type string, "
+    "character_maximum_length int, numeric_precision int, numeric_scale int, constraint_name string"
+)
+
+# JDBC reports unlimited text as having about this length or twice as much.
+UNLIMITED_LENGTH = 2**30 - 1
+
 HISTOGRAM_CELLS_PER_TASK = 4
 
+# COUNT(*) is a 32-bit integer in some databases.
+_COUNT = "SUM(CAST(1 AS DECIMAL(19)))"
+
 
 class KeyRange(NamedTuple):
     """The least and greatest key of some rows, and how many they are."""
@@ -65,7 +76,7 @@ class Database(Tables):
         return iter({name.lower(): name for name in self._table_names()})
 
     def __len__(self) -> int:
-        return len(list(iter(self)))
+        return sum(1 for _ in self)
 
     def __contains__(self, name: object) -> bool:
         return isinstance(name, str) and _find(name, self._table_names()) is not None
@@ -76,7 +87,7 @@ class Database(Tables):
         The read is divided by an integer column, a key if possible, into parts of about equal size.
         """
         stored = self._stored_name(name)
-        table, keys = self._qualified(stored), self._key_columns(stored)
+        table, keys = self._qualified(stored), self._key_constraints(stored)
         frame = self.spark.read.jdbc(self._url, table, properties=self._options)
         integers = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
         if integers:
@@ -90,11 +101,35 @@ class Database(Tables):
         """The result of a query in the database's own dialect, read through one connection."""
         return self.spark.read.format("jdbc").options(url=self._url, query=text, **self._options).load()
 
+    def catalog(self) -> DataFrame:
+        """The schema's columns as catalog rows, with the name of a primary or foreign key that covers them."""
+        constraints = {table: self._key_constraints(table) for table in self._table_names()}
+        described = self._metadata(
+            lambda catalog: catalog.getColumns(catalog.getConnection().getCatalog(), self._schema, "%", "%"),
+            "TABLE_SCHEM",
+            "TABLE_NAME",
+            "COLUMN_NAME",
+            "ORDINAL_POSITION",
+            "TYPE_NAME",
+            "COLUMN_SIZE",
+            "DECIMAL_DIGITS",
+        )
+        rows = [
+            (schema, table, column, int(position), kind, *_type_sizes(kind, *sizes), constraints[table].get(column))
+            for schema, table, column, position, kind, *sizes in described
+            if schema == self._schema and table in constraints
+        ]
+        return literal_rows(self.spark, rows, CATALOG_COLUMNS)
+
+    def execute(self, text: str) -> None:
+        """Run a statement in the database's own dialect."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            statement.execute(text)
+
     def drop_table(self, name: str) -> None:
         """Drop the table if it exists."""
         if name in self:
-            with self._connect() as connection, closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"DROP TABLE {self._qualified(self._stored_name(name))}")
+            self.execute(f"DROP TABLE {self._qualified(self._stored_name(name))}")
 
     def create_table(self, name: str, schema: StructType, overwrite: bool = True) -> None:
         """Create an empty typed table. An existing one is dropped first or, without `overwrite`, an error."""
@@ -142,10 +177,12 @@ class Database(Tables):
         for cell in sorted(map(KeyRange._make, cells)):
             yield from self._histogram(table, column, cell, part_rows)
 
-    def _key_columns(self, table: str) -> list[str]:
-        primary = self._metadata(lambda catalog: catalog.getPrimaryKeys(None, self._schema, table), "COLUMN_NAME")
-        foreign = self._metadata(lambda catalog: catalog.getImportedKeys(None, self._schema, table), "FKCOLUMN_NAME")
-        return [name for (name,) in primary + foreign]
+    def _key_constraints(self, table: str) -> dict[str, str]:
+        """The table's key columns, those of the primary key first, each with a constraint on it."""
+        place = (None, self._schema, table)
+        primary = self._metadata(lambda catalog: catalog.getPrimaryKeys(*place), "COLUMN_NAME", "PK_NAME")
+        foreign = self._metadata(lambda catalog: catalog.getImportedKeys(*place), "FKCOLUMN_NAME", "FK_NAME")
+        return dict(primary + foreign)
 
     def _table_names(self) -> list[str]:
         found = self._metadata(
@@ -188,8 +225,13 @@ class Database(Tables):
         return closing(jvm.java.sql.DriverManager.getConnection(self._url, properties))
 
 
-# COUNT(*) is a 32-bit integer in some databases.
-_COUNT = "SUM(CAST(1 AS DECIMAL(19)))"
+def _type_sizes(type_name: str, size: str | None, digits: str | None) -> tuple[int | None, int | None, int | None]:
+    """A column's length, with -1 for unlimited, its precision and its scale."""
+    if any(word in type_name.upper() for word in ("CHAR", "BINARY", "TEXT", "LOB")):
+        return (int(size) if size and int(size) < UNLIMITED_LENGTH else -1), None, None
+    if type_name.upper() in ("DECIMAL", "NUMERIC"):
+        return None, int(size), int(digits or 0)
+    return None, None, None
 
 
 def _fetch(result: JavaObject, columns: Sequence[str | int]) -> list[tuple[str, ...]]:

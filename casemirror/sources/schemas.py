@@ -34,10 +34,12 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
 
 def mark_keys(frame: DataFrame, keys: Collection[str]) -> DataFrame:
     """Flag the given columns as keys."""
-    for column in frame.schema:
-        if column.name in keys:
-            frame = frame.withMetadata(column.name, {**column.metadata, KEY_FLAG: True})
-    return frame
+    return frame.select(
+        [
+            named(column.name).alias(column.name, metadata={**column.metadata, KEY_FLAG: column.name in keys})
+            for column in frame.schema
+        ]
+    )
 
 
 def marked_keys(schema: StructType) -> list[str]:

@@ -8,18 +8,20 @@ from casemirror.sources.tables import Tables
 
 
 def run_query(spark: SparkSession, text: str, tables: Tables, parameters: Mapping | Sequence = ()) -> DataFrame:
-    """Run Spark SQL in which `tables` are known by name.
+    """Run a Spark SQL query in which `tables` are known by name.
 
-    `parameters` fill the `:name` or `?` markers as values and are never read as query text. The names
-    exist only while the query is resolved; one that the session already uses for a view is an error.
+    `parameters` fill the `:name` or `?` markers as values and are never read as query text. The names are
+    bound for this query only, so they neither clash with the session's own views nor outlive the call.
     """
+    frames = {f"table{index}": frame for index, frame in enumerate(tables.values())}
+    bindings = ", ".join(
+        f"`{_literally(name.replace('`', '``'))}` AS (SELECT * FROM {{{slot}}})"
+        for name, slot in zip(tables, frames, strict=True)
+    )
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    registered = []
-    try:
-        for name, frame in tables.items():
-            frame.createTempView(name)
-            registered.append(name)
-        return spark.sql(text, args=values)
-    finally:
-        for name in registered:
-            spark.catalog.dropTempView(name)
+    return spark.sql(f"WITH {bindings} (\n{_literally(text.rstrip().rstrip(';'))}\n)", args=values, **frames)
+
+
+def _literally(text: str) -> str:
+    """Protect braces from the formatter that `spark.sql` uses to insert DataFrames."""
+    return text.replace("{", "{{").replace("}", "}}")

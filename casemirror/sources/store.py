@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 
 from casemirror.functions.columns import named
 from casemirror.operators.joins import drop_matching, flag_matches
+from casemirror.session import split_hot_keys
 from casemirror.sources.files import Folder
 from casemirror.sources.formats import detect_format, read_files, write_files
 from casemirror.sources.schemas import conform
+from casemirror.sources.tables import Tables, literal_rows
 
 RECORD = "_version.json"
 
@@ -149,7 +151,7 @@ class StoredTable:
         before = self._columnar(base)
         added = self._write(conform(frame, before.schema), number, file_rows=file_rows)
         after = Contents([*before.paths, *added.paths], before.schema_json, before.rows + added.rows)
-        return self._commit(base, number, after, 0, added.rows, stamp)
+        return self._commit(base, number, after if added.rows else before, 0, added.rows, stamp)
 
     def record_empty_load(self, stamp: Stamp) -> Version:
         """Note that a load found nothing to do. No data is written."""
@@ -164,8 +166,7 @@ class StoredTable:
         """
         base, number = self._begin()
         before = self._columnar(base)
-        stored = self._read(before)
-        touched = _matches_per_file(stored, keys) if before.rows else {}
+        untouched, touched = _split_files(self._read(before), keys) if before.rows else ([], {})
         if incoming is None and not touched:
             return self._commit(base, number, before, 0, None, stamp)
 
@@ -174,20 +175,28 @@ class StoredTable:
             rewritten = rewritten.unionByName(conform(incoming, before.schema))
         written = self._write(rewritten, number)
 
-        untouched = [path for path in map(_file_path, stored.inputFiles()) if path not in touched]
         rows = before.rows - sum(file.rows for file in touched.values()) + written.rows
         deleted = sum(file.matches for file in touched.values())
         loaded = None if incoming is None else rows - before.rows + deleted
         after = Contents([*untouched, *written.paths], before.schema_json, rows)
         return self._commit(base, number, after, deleted, loaded, stamp)
 
+    def compact(self) -> Version:
+        """Rewrite the rows into files of scan size, after many appends and merges have left small ones."""
+        contents = self.contents()
+        return self.replace(self._read(contents), file_format=contents.file_format, expected_rows=contents.rows)
+
+    def used_folders(self) -> set[str]:
+        """The version folders that hold the current rows."""
+        contents = self.latest().contents
+        own = re.compile(re.escape(self.path) + r"/v[0-9]+")
+        return {match.group() for match in map(own.match, contents.paths if contents else []) if match}
+
     def unused_folders(self) -> list[str]:
-        """Earlier version folders that hold none of the current rows, for a retention policy to expire."""
-        latest = self.latest()
-        paths = latest.contents.paths if latest.contents else []
-        used = {*paths, *(path.rpartition("/")[0] for path in paths)}
-        earlier = [self._folder.path_of(_folder_name(n)) for n in self._folder_numbers() if n < latest.number]
-        return sorted(set(earlier) - used)
+        """The earlier version folders that hold none of the current rows, for a retention policy to expire."""
+        current = self.latest().number
+        earlier = {self._folder.path_of(_folder_name(number)) for number in self._folder_numbers() if number < current}
+        return sorted(earlier - self.used_folders())
 
     def _begin(self) -> tuple[Version, int]:
         """The version that a change builds on, and a number that no finished or failed write has used."""
@@ -240,7 +249,7 @@ class TableStore:
     """A folder of stored tables. Schema and table names ignore case."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = split_hot_keys(spark)
         self.path = path
 
     def table(self, name: str, schema: str | None = None) -> StoredTable:
@@ -248,21 +257,51 @@ class TableStore:
         parts = [name] if schema is None else [schema, name]
         return StoredTable(self.spark, f"{self.path}/{'.'.join(map(_safe_name, parts))}")
 
+    def tables(self) -> list[StoredTable]:
+        """Every table that has a folder in the store, dropped ones included."""
+        return [StoredTable(self.spark, f"{self.path}/{name}") for name in Folder(self.spark, self.path).names()]
+
+
+class StoredSchema(Tables):
+    """One schema of a store as a source, so that reports can be served from the copies."""
+
+    def __init__(self, store: TableStore, schema: str):
+        self._store = store
+        self._schema = schema
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table = self._store.table(name, self._schema)
+        if not table.exists():
+            raise KeyError(f"No table at {table.path}")
+        return table.read()
+
+    def __iter__(self) -> Iterator[str]:
+        prefix = f"{_safe_name(self._schema)}."
+        stored = (table for table in self._store.tables() if table.name.startswith(prefix) and table.exists())
+        return (_plain_name(table.name.removeprefix(prefix)) for table in stored)
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
 
-def _matches_per_file(stored: DataFrame, keys: DataFrame) -> dict[str, Row]:
-    """`rows` and `matches` of each file with a match: never more entries than Spark's own file listing."""
-    located = stored.select(*map(named, keys.columns), F.col("_metadata.file_path").alias("_file"))
+
+def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], dict[str, Row]]:
+    """The files without a row that matches `keys`, and the others with their counts of `rows` and `matches`.
+
+    Rows carry a hash of their file's path through the join. The result is no longer than the file listing.
+    """
+    # A scan spells a local file as file:/x where the listing has file:///x.
+    uris = [[uri.replace(":///", ":/", 1)] for uri in stored.inputFiles()]
+    listed = literal_rows(stored.sparkSession, uris, "uri string")
+    paths = {file: unquote(uri) for file, uri in listed.select(F.xxhash64("uri"), "uri").collect()}
+
+    located = stored.select(*map(named, keys.columns), F.xxhash64("_metadata.file_path").alias("_file"))
     per_file = (
         flag_matches(located, keys, "_matched")
         .groupBy("_file")
         .agg(F.count("*").alias("rows"), F.count_if("_matched").alias("matches"))
     )
-    return {_file_path(row["_file"]): row for row in per_file.where(F.col("matches") > 0).collect()}
-
-
-def _file_path(uri: str) -> str:
-    """One spelling for a file, which Spark reports both as file:/x and as file:///x, URL-encoded."""
-    return unquote(uri).replace(":///", ":/", 1)
+    touched = {paths.pop(row["_file"]): row for row in per_file.where(F.col("matches") > 0).collect()}
+    return sorted(paths.values()), touched
 
 
 def _folder_name(number: int) -> str:
@@ -272,3 +311,7 @@ def _folder_name(number: int) -> str:
 def _safe_name(name: str) -> str:
     """Spell a name from a manifest so that it cannot leave the store's folder or upset a file system."""
     return re.sub(r"[^a-z0-9_-]|^_", lambda match: f"~{ord(match.group()):x}~", name.lower()) or "~"
+
+
+def _plain_name(safe_name: str) -> str:
+    return re.sub(r"~([0-9a-f]+)~", lambda match: chr(int(match.group(1), 16)), safe_name)

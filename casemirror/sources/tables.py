@@ -32,6 +32,10 @@ class FolderTables(Tables):
             raise KeyError(f"No table {name!r} in {self._folder.path}")
         return self._folder.path_of(entry)
 
+    def row_count(self, name: str) -> int:
+        """A table's number of rows, from the file footers."""
+        return self._folder.spark.read.schema(StructType()).parquet(literal_path(self.path_of(name))).count()
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._folder.spark.read.parquet(literal_path(self.path_of(name)))
 
@@ -46,7 +50,7 @@ class FolderTables(Tables):
 
 
 def row_count(tables: Tables, name: str) -> int:
-    """A table's number of rows. A source that can count without sending its rows, such as a database, does so."""
+    """A table's number of rows. A source that can count without reading the rows is asked to."""
     return tables.row_count(name) if hasattr(tables, "row_count") else tables[name].count()
 
 

@@ -8,12 +8,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from casemirror.sources.files import literal_path
 from casemirror.sources.store import Stamp, StoredTable
 
 
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder or its subfolders."""
+    return spark.readStream.schema(schema).parquet(literal_path(folder), recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows of one micro-batch, and its place in its stream."""

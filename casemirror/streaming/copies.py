@@ -14,6 +14,8 @@ from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import Tables
 from casemirror.streaming.batches import Batch, Schedule
 
+AUDIT_COLUMNS = "id bigint, table_name string, table_id bigint, case_number string, dte timestamp_ntz"
+
 
 def follow_audits(
     audits: DataFrame,
@@ -31,6 +33,7 @@ def follow_audits(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(target):
             ids = audits_of(batch.rows, table).select(F.col("table_id").alias(id_column)).distinct()
+            # The clock is read before the source, so that no change falls behind the logged time.
             stamp = batch.stamp(clock())
             reload_keys(source[table], target, ids, stamp)
         log.catch_up({table: target})

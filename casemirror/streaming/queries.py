@@ -57,8 +57,11 @@ def stream_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, quarantine = store.table("toxicology"), store.table("quarantine")
     job = partial(ingest_lab_results, source=tables, accepted=accepted, quarantine=quarantine)
     replay(tables["tox_results"], new_work_folder(spark, "replay"), job)
-    stored = stack(table.read().withColumn("quarantined", F.lit(table is quarantine)) for table in (accepted, quarantine))
-    return stored.select("id", "quarantined", "case_num", "entered_date", "analyte", "quant_result", "qualitative_result")
+    shown = ("case_num", "entered_date", "analyte", "quant_result", "qualitative_result")
+    return stack(
+        table.read().select("id", F.lit(table is quarantine).alias("quarantined"), *shown)
+        for table in (accepted, quarantine)
+    )
 
 
 def _summarize_audits(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemirror.sources.files import Folder, literal_path
-from casemirror.streaming.batches import Schedule
+from casemirror.sources.files import Folder
+from casemirror.streaming.batches import Schedule, read_inbox
 
 
 def replay(
@@ -24,7 +24,7 @@ def replay(
     dealt.write.partitionBy("delivery").parquet(files.path_of("waiting"))
 
     files.create("inbox")
-    stream = spark.readStream.schema(table.schema).parquet(literal_path(files.path_of("inbox")), recursiveFileLookup=True)
+    stream = read_inbox(spark, files.path_of("inbox"), table.schema)
     for delivery in range(deliveries):
         if files.has(f"waiting/delivery={delivery}"):
             files.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")

@@ -26,7 +26,8 @@ def keyword_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_surveillance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily watch on three dates and once more on the last, in one folder; one summary per run."""
     source, folder = FolderTables(spark, data_dir), new_work_folder(spark, "snapshots")
-    tables = {name: source[name] for name in ("cases", "death_certificates", "death_causes", "person_names", "code_items")}
+    names = ("cases", "death_certificates", "death_causes", "person_names", "code_items")
+    tables = {name: source[name] for name in names}
     run_dates = (FIRST_RUN, PREVIOUS_RUN, CLOCK.date(), CLOCK.date())
     return stack(
         run_surveillance(tables, KEYWORDS, folder, run_date).select(F.lit(number).alias("run_number"), "*")
