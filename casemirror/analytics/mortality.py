@@ -63,7 +63,7 @@ def demographic_table(tables: Tables) -> DataFrame:
         .groupBy("death_year", "age", "gender_id", "ethnicity_id", "homeless_id", "race_codes")
         .agg(F.count("*").alias("deaths"), F.count_if("drug_related").alias("overdose_deaths"))
     )
-    counts = with_races(counts, codes)
+    counts = with_races(counts, dated, codes)
     decoded = decode(counts, codes, gender="gender_id", ethnicity="ethnicity_id", housing="homeless_id")
     categories = {name: F.array(name) for name in ("gender", "ethnicity", "housing", "age")} | {"race": F.col("races")}
     dimensions = F.map_from_arrays(F.lit(list(categories)), F.array(*categories.values()))

@@ -16,9 +16,13 @@ def undeclared_columns(live: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def run_drift_check(live: DataFrame, declared: DataFrame, report: StoredTable) -> DataFrame:
-    """Return the undeclared columns, and write them to `report` only if there are any. No message is sent."""
+    """Return the undeclared columns, and write them to `report` only if there are any. No message is sent.
+
+    A clean check withdraws the report of an earlier one.
+    """
     findings = undeclared_columns(live, declared)
     if findings.isEmpty():
+        report.drop()
         return findings.limit(0)
     report.replace(findings)
     return report.read()

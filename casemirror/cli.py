@@ -14,6 +14,7 @@ from casemirror.catalog.columns import catalog_side
 from casemirror.catalog.declared import declared_catalog, load_declarations
 from casemirror.catalog.drift import run_drift_check
 from casemirror.extracts.publish import publish_extracts
+from casemirror.plans.keys import SourceLayout
 from casemirror.plans.strategy import Thresholds
 from casemirror.registry import find_queries
 from casemirror.replication.control import ControlTables
@@ -31,7 +32,11 @@ from casemirror.surveillance.keywords import run_surveillance
 NEEDS_ATTENTION = 3
 
 STORE_PREFIX = "store:"
-SOURCE_HELP = f"a folder of NAME.parquet tables, a jdbc: URL, or {STORE_PREFIX}FOLDER for the copies in a store"
+SCHEMA_MARKER = "{schema}"
+SOURCE_HELP = (
+    f"a folder of NAME.parquet tables, in whose path {SCHEMA_MARKER} stands for the schema; "
+    f"a jdbc: URL; or {STORE_PREFIX}FOLDER for the copies in a store"
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,6 +65,7 @@ def _replicate(spark: SparkSession, options: argparse.Namespace) -> int:
             lookback_hours=options.lookback_hours,
         ),
         clock=lambda: options.now or datetime.now(),
+        layout=SourceLayout(**json.loads(options.layout.read_text())) if options.layout else SourceLayout(),
         only=options.only,
     ).run()
     return NEEDS_ATTENTION if report.still_differing else 0
@@ -105,7 +111,7 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compact a store's fragmented tables and list the version folders that are no longer needed."""
     for table in TableStore(spark, options.store).tables():
         if len(table.used_folders()) > options.max_folders:
-            table.compact()
+            table.replace(table.read(), expected_rows=table.contents().rows)
         for folder in table.unused_folders():
             print(folder)
 
@@ -125,7 +131,7 @@ def _open_source(spark: SparkSession, options: argparse.Namespace, schema: str)
         return Database(spark, options.source, properties, schema)
     if options.source.startswith(STORE_PREFIX):
         return StoredSchema(TableStore(spark, options.source.removeprefix(STORE_PREFIX)), schema)
-    return FolderTables(spark, options.source)
+    return FolderTables(spark, options.source.replace(SCHEMA_MARKER, schema))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     replicate, limits = add_source(add(_replicate, "--store"), one_schema=False), Thresholds()
     replicate.add_argument("--schemas", nargs="+", default=[defaults.AUDITED_SCHEMA], help="the source schemas to copy")
     replicate.add_argument("--only", nargs="+", metavar="TABLE", help="copy only these source tables")
+    replicate.add_argument("--layout", type=Path, help="a JSON file that overrides names in plans.keys.SourceLayout")
     replicate.add_argument("--now", type=datetime.fromisoformat, help="a fixed time instead of the clock")
     replicate.add_argument("--small-table-hours", type=float, default=limits.small_table_age / timedelta(hours=1))
     replicate.add_argument("--any-table-days", type=float, default=limits.any_table_age / timedelta(days=1))

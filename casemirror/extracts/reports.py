@@ -36,11 +36,10 @@ CERTIFICATE_DETAILS = (
 
 def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per case: the decedent's name, scene narrative, demographics and home address."""
-    codes = tables["code_items"]
-    rows = with_races(_chosen_cases(tables, prefixes), codes)
-    rows = lookup(rows, tables["person_names"], "name_id", name_last="last_name", name_first="first_name")
+    cases, codes = _chosen_cases(tables, prefixes), tables["code_items"]
+    rows = lookup(cases, tables["person_names"], "name_id", name_last="last_name", name_first="first_name")
     rows = _with_address(rows, tables, "home_address_id")
-    rows = decode(rows, codes, gender="gender_id", ethnicity="ethnicity_id")
+    rows = decode(with_races(rows, cases, codes), codes, gender="gender_id", ethnicity="ethnicity_id")
     return rows.orderBy("case_num", "id").select(
         "case_num",
         "name_last",

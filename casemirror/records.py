@@ -39,18 +39,19 @@ def certified_cases(cases: DataFrame, certificates: DataFrame, *columns: str) ->
     return cases.join(certificates.select(F.col("id").alias("certificate_id"), *columns), "certificate_id")
 
 
-def with_races(frame: DataFrame, code_items: DataFrame) -> DataFrame:
-    """Add `races`, the sorted distinct descriptions of the row's `race_codes`; null if there are none.
+def with_races(rows: DataFrame, cases: DataFrame, code_items: DataFrame) -> DataFrame:
+    """Add `races`, the sorted distinct descriptions of a row's `race_codes`; null if there are none.
 
-    Each distinct list of codes is decoded once, so the rows themselves are neither exploded nor regrouped.
+    `rows` derive from `cases`, whose few distinct lists of codes are each decoded once. The rows themselves
+    are neither exploded nor regrouped.
     """
     descriptions = code_items.select("code", "description").dropna()
     decoded = (
-        frame.select("race_codes")
+        cases.select("race_codes")
         .distinct()
         .withColumn("code", F.explode("race_codes"))
         .join(descriptions, "code")
         .groupBy("race_codes")
         .agg(F.sort_array(F.collect_set("description")).alias("races"))
     )
-    return join_on_keys(frame, decoded, ["race_codes"], "left")
+    return join_on_keys(rows, decoded, ["race_codes"], "left")

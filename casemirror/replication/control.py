@@ -21,6 +21,8 @@ MANIFEST_COLUMNS = (
 RECORDED_COLUMNS = ("from_rows", "to_rows", "last_update_datetime", "copy_start_datetime")
 LOG_COLUMNS = "table_name string, copy_rows bigint, copy_datetime timestamp_ntz"
 
+LOG_ATTEMPTS = 20
+
 
 class CopyLog:
     """One entry per load, even of no rows, and a negative one per deletion."""
@@ -36,17 +38,26 @@ class CopyLog:
         """Append an entry for each stamped change of the targets that the log does not have yet.
 
         A target's version holds its own counts, and the log's version holds how far it has followed each
-        target. So a change is logged exactly once, wherever an earlier run was stopped.
+        target. So a change is logged exactly once, wherever an earlier run was stopped. Jobs on different
+        targets can share the log: one that another overtakes tries again.
         """
         followed = self.table.latest().progress
         entries, reached = [], {}
         for name, target in targets.items():
-            for version in reversed(list(target.history(after=followed.get(target.name, 0)))):
+            for version in target.versions_after(followed.get(target.name, 0)):
                 entries += _entries(name, version)
                 reached[target.name] = version.number
-        if entries:
-            write = self.table.append if self.table.exists() else self.table.replace
-            write(literal_rows(self.table.spark, entries, LOG_COLUMNS).coalesce(1), Stamp(progress=reached))
+        if not entries:
+            return
+        rows = literal_rows(self.table.spark, entries, LOG_COLUMNS).coalesce(1)
+        for attempts_left in reversed(range(LOG_ATTEMPTS)):
+            try:
+                self.table.create(rows.schema)
+                self.table.append(rows, Stamp(progress=reached))
+                return
+            except FileExistsError:
+                if not attempts_left:
+                    raise
 
 
 class ControlTables:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named
@@ -95,11 +95,11 @@ class Database(Tables):
             predicates = self._read_predicates(table, self._quoted(divider))
             frame = self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
         frame = mark_keys(frame, keys)
-        return frame.select(*map(named, columns)) if columns else frame
+        return self._unshifted(frame.select(*map(named, columns)) if columns else frame)
 
     def query(self, text: str) -> DataFrame:
         """The result of a query in the database's own dialect, read through one connection."""
-        return self.spark.read.format("jdbc").options(url=self._url, query=text, **self._options).load()
+        return self._unshifted(self.spark.read.load(format="jdbc", url=self._url, query=text, **self._options))
 
     def catalog(self) -> DataFrame:
         """The schema's columns as catalog rows, with the name of a primary or foreign key that covers them."""
@@ -135,19 +135,28 @@ class Database(Tables):
         """Create an empty typed table. An existing one is dropped first or, without `overwrite`, an error."""
         if name in self and not overwrite:
             raise ValueError(f"Table {name} exists already")
+        no_rows = self._unshifted(literal_rows(self.spark, [], schema))
         self.drop_table(name)
-        literal_rows(self.spark, [], schema).write.jdbc(self._url, self._qualified(name), properties=self._options)
+        no_rows.write.jdbc(self._url, self._qualified(name), properties=self._options)
 
     def append(self, frame: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> None:
         """Insert rows by column name, in batches of at most `batch_rows`."""
         options = {**self._options, "batchsize": str(batch_rows), "numPartitions": str(self._connections)}
-        frame.write.jdbc(self._url, self._qualified(self._stored_name(name)), "append", options)
+        self._unshifted(frame).write.jdbc(self._url, self._qualified(self._stored_name(name)), "append", options)
 
     def row_count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""
         [(rows,)] = self._numbers(f"SELECT {_COUNT} FROM {self._qualified(self._stored_name(name))}")
         return rows
 
+    def _unshifted(self, frame: DataFrame) -> DataFrame:
+        """Refuse wall-clock times unless the JVM runs in UTC, since Spark's JDBC code shifts them by its offset."""
+        java = self.spark._jvm.java
+        in_utc = java.time.ZoneId.systemDefault().normalized().equals(java.time.ZoneOffset.UTC)
+        if not in_utc and any(isinstance(field.dataType, TimestampNTZType) for field in frame.schema):
+            raise RuntimeError("Times would be shifted: run the application and its executors with -Duser.timezone=UTC")
+        return frame
+
     def _read_predicates(self, table: str, column: str) -> list[str]:
         """Conditions that together match every row exactly once, rows with null or new keys included."""
         [whole] = map(KeyRange._make, self._numbers(f"SELECT MIN({column}), MAX({column}), {_COUNT} FROM {table}"))

@@ -3,11 +3,16 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Local disks and some object stores replace it, so there the
+# check before a rename is safe only among the threads of one application.
+_MOVING = Lock()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
@@ -33,6 +38,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate(".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The file name that comes last in alphabetical order among the matches of a glob pattern."""
+        matches = self._system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._locate(name))
@@ -51,7 +61,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-        draft = f"{name}.draft"
+        draft = f"{name}.draft-{uuid4().hex}"
         stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
@@ -63,8 +73,11 @@ class Folder:
         """Move an entry to a name that is still free."""
         destination = self._locate(new_name)
         self._system.mkdirs(destination.getParent())
-        if self.has(new_name) or not self._system.rename(self._locate(name), destination):
-            raise OSError(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
+        with _MOVING:
+            moved = not self.has(new_name) and self._system.rename(self._locate(name), destination)
+        if not moved:
+            error = FileExistsError if self.has(new_name) else OSError
+            raise error(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
 
     def create(self, name: str = ".") -> None:
         """Create the folder, or a folder in it, unless it exists."""

@@ -1,10 +1,9 @@
 """Tables that can be replaced, appended to and merged into safely, on top of Spark's file writers.
 
-Every change writes a new folder `<table>/v<N>/` and, last of all, a small `_version.json` in it that
-lists the table's files. The highest folder with that record is the table. A failed write has no record
-and is never read, and a merge lists the files it did not touch instead of copying them.
-
-Nothing is overwritten or removed. A table takes one writer at a time.
+Spark cannot change Parquet in place, and overwriting a folder destroys it before the new data is safe.
+So every change writes a new folder and, last of all, a small record `_versions/<N>.json` that lists the
+table's files. The highest record is the table. A failed write has no record and is never read, and a merge
+lists the files it did not touch instead of copying them. Nothing is overwritten or removed.
 """
 
 import json
@@ -13,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from casemirror.sources.formats import detect_format, read_files, write_files
 from casemirror.sources.schemas import conform
 from casemirror.sources.tables import Tables, literal_rows
 
-RECORD = "_version.json"
+DATA_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
 class RowCountError(RuntimeError):
@@ -81,7 +81,7 @@ class Version:
 
 
 class StoredTable:
-    """One table in its own folder."""
+    """One table in its own folder. Of two writers that start from the same version, the later one fails."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -89,18 +89,14 @@ class StoredTable:
         self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
 
-    def history(self, after: int = 0) -> Iterator[Version]:
-        """The finished versions with a number above `after`, newest first."""
-        for number in self._folder_numbers():
-            record = f"{_folder_name(number)}/{RECORD}"
-            if number > after and self._folder.has(record):
-                values = json.loads(self._folder.read_text(record))
-                contents = values.pop("contents")
-                yield Version(contents=Contents(**contents) if contents else None, **values)
-
     def latest(self) -> Version:
-        """The newest finished version, or an empty one for a table never written. Reads no data."""
-        return next(self.history(), Version())
+        """The newest version, or an empty one for a table never written. Reads no data."""
+        number = self._latest_number()
+        return self._version(number) if number else Version()
+
+    def versions_after(self, number: int) -> list[Version]:
+        """The versions that followed the given one, oldest first."""
+        return [self._version(later) for later in range(number + 1, self._latest_number() + 1)]
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
@@ -116,47 +112,51 @@ class StoredTable:
 
     def create(self, schema: StructType, overwrite: bool = False) -> None:
         """Create the empty typed table. An existing one is kept unless `overwrite` is set."""
-        base, number = self._begin()
+        base = self.latest()
         if overwrite or base.contents is None:
-            self._commit(base, number, Contents([], schema.toNullable().json(), 0), base.rows, 0)
+            self._commit(base, Contents([], schema.toNullable().json(), 0), base.rows, 0)
 
     def drop(self) -> None:
         """Drop the table if it exists."""
-        base, number = self._begin()
+        base = self.latest()
         if base.contents is not None:
-            self._commit(base, number, None, base.rows, None)
+            self._commit(base, None, base.rows, None)
 
     def adopt(self, path: str, schema: StructType | None = None) -> Version:
-        """Make existing files the table's contents. They are read where they lie and never changed."""
-        base, number = self._begin()
-        paths = [Folder(self.spark, path).path]
-        file_format = detect_format(self.spark, paths)
-        frame = read_files(self.spark, paths, file_format, schema)
-        contents = Contents(paths, frame.schema.json(), frame.count(), file_format)
-        return self._commit(base, number, contents, base.rows, contents.rows)
+        """Make existing files the table's contents. They are read where they lie and never changed.
+
+        A partitioned folder is copied instead, because its files alone lack the partition columns.
+        """
+        base, root = self.latest(), Folder(self.spark, path).path
+        file_format = detect_format(self.spark, [root])
+        frame = read_files(self.spark, [root], file_format, schema)
+        if any("=" in unquote(uri).removeprefix(root) for uri in _file_uris(frame)):
+            return self.replace(frame)
+        contents = Contents([root], frame.schema.json(), frame.count(), file_format)
+        return self._commit(base, contents, base.rows, contents.rows)
 
     def replace(
         self, frame: DataFrame, stamp: Stamp = UNSTAMPED, file_format: str = "parquet", expected_rows: int | None = None
     ) -> Version:
         """Replace schema and rows. With `expected_rows`, any other stored count leaves the old table in place."""
-        base, number = self._begin()
-        written = self._write(frame, number, file_format)
+        base = self.latest()
+        written = self._write(frame, base, file_format)
         if expected_rows not in (None, written.rows):
             raise RowCountError(f"Wrote {written.rows} rows to {self.path} instead of {expected_rows}")
-        return self._commit(base, number, written, base.rows, written.rows, stamp)
+        return self._commit(base, written, base.rows, written.rows, stamp)
 
     def append(self, frame: DataFrame, stamp: Stamp = UNSTAMPED, file_rows: int | None = None) -> Version:
         """Add rows by column name, at most `file_rows` to a file, without touching the stored ones."""
-        base, number = self._begin()
+        base = self.latest()
         before = self._columnar(base)
-        added = self._write(conform(frame, before.schema), number, file_rows=file_rows)
+        added = self._write(conform(frame, before.schema), base, file_rows=file_rows)
         after = Contents([*before.paths, *added.paths], before.schema_json, before.rows + added.rows)
-        return self._commit(base, number, after if added.rows else before, 0, added.rows, stamp)
+        return self._commit(base, after if added.rows else before, 0, added.rows, stamp)
 
     def record_empty_load(self, stamp: Stamp) -> Version:
         """Note that a load found nothing to do. No data is written."""
-        base, number = self._begin()
-        return self._commit(base, number, self._required(base), 0, 0, stamp)
+        base = self.latest()
+        return self._commit(base, self._required(base), 0, 0, stamp)
 
     def merge(self, keys: DataFrame, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Version:
         """Delete every row that matches a row of `keys` and add `incoming`, as one change.
@@ -164,69 +164,62 @@ class StoredTable:
         A scan of the key columns finds the files with a match, and only those are rewritten. `keys` is
         evaluated twice, so materialise it if it is costly or can change.
         """
-        base, number = self._begin()
+        base = self.latest()
         before = self._columnar(base)
         untouched, touched = _split_files(self._read(before), keys) if before.rows else ([], {})
         if incoming is None and not touched:
-            return self._commit(base, number, before, 0, None, stamp)
+            return self._commit(base, before, 0, None, stamp)
 
         rewritten = drop_matching(read_files(self.spark, list(touched), "parquet", before.schema), keys)
         if incoming is not None:
             rewritten = rewritten.unionByName(conform(incoming, before.schema))
-        written = self._write(rewritten, number)
+        written = self._write(rewritten, base)
 
         rows = before.rows - sum(file.rows for file in touched.values()) + written.rows
         deleted = sum(file.matches for file in touched.values())
         loaded = None if incoming is None else rows - before.rows + deleted
         after = Contents([*untouched, *written.paths], before.schema_json, rows)
-        return self._commit(base, number, after, deleted, loaded, stamp)
-
-    def compact(self) -> Version:
-        """Rewrite the rows into files of scan size, after many appends and merges have left small ones."""
-        contents = self.contents()
-        return self.replace(self._read(contents), file_format=contents.file_format, expected_rows=contents.rows)
+        return self._commit(base, after, deleted, loaded, stamp)
 
     def used_folders(self) -> set[str]:
-        """The version folders that hold the current rows."""
+        """The table's own folders that hold its current rows."""
         contents = self.latest().contents
-        own = re.compile(re.escape(self.path) + r"/v[0-9]+")
+        own = re.compile(f"{re.escape(self.path)}/{DATA_FOLDER.pattern}")
         return {match.group() for match in map(own.match, contents.paths if contents else []) if match}
 
     def unused_folders(self) -> list[str]:
-        """The earlier version folders that hold none of the current rows, for a retention policy to expire."""
+        """The folders of replaced and failed writes, for a retention policy to expire. None is being written."""
         current = self.latest().number
-        earlier = {self._folder.path_of(_folder_name(number)) for number in self._folder_numbers() if number < current}
-        return sorted(earlier - self.used_folders())
-
-    def _begin(self) -> tuple[Version, int]:
-        """The version that a change builds on, and a number that no finished or failed write has used."""
-        return self.latest(), max(self._folder_numbers(), default=0) + 1
+        folders = filter(None, map(DATA_FOLDER.fullmatch, self._folder.names()))
+        settled = {self._folder.path_of(folder.group()) for folder in folders if int(folder.group(1)) <= current}
+        return sorted(settled - self.used_folders())
 
     def _write(
-        self, frame: DataFrame, number: int, file_format: str = "parquet", file_rows: int | None = None
+        self, frame: DataFrame, base: Version, file_format: str = "parquet", file_rows: int | None = None
     ) -> Contents:
-        """Write a version's folder. Rows are counted in the files, so retried tasks cannot inflate the count."""
-        path, schema = self._folder.path_of(_folder_name(number)), frame.schema.toNullable()
+        """Write a new folder. Rows are counted in the files, so retried tasks cannot inflate the count."""
+        path = self._folder.path_of(f"v{base.number + 1:06d}-{uuid4().hex[:12]}")
         write_files(frame, path, file_format, file_rows)
-        rows = read_files(self.spark, [path], file_format, schema).count()
-        return Contents([path], schema.json(), rows, file_format)
+        schema = frame.schema.toNullable()
+        return Contents([path], schema.json(), read_files(self.spark, [path], file_format, schema).count(), file_format)
 
     def _commit(
-        self,
-        base: Version,
-        number: int,
-        contents: Contents | None,
-        deleted: int,
-        loaded: int | None,
-        stamp: Stamp = UNSTAMPED,
+        self, base: Version, contents: Contents | None, deleted: int, loaded: int | None, stamp: Stamp = UNSTAMPED
     ) -> Version:
-        if self.latest().number != base.number:
-            raise RuntimeError(f"Another writer changed {self.path} in the meantime")
         at = stamp.at.isoformat() if stamp.at else None
-        version = Version(number, contents, deleted, loaded, at, {**base.progress, **stamp.progress})
-        self._folder.create_text(f"{_folder_name(number)}/{RECORD}", json.dumps(asdict(version)))
+        version = Version(base.number + 1, contents, deleted, loaded, at, {**base.progress, **stamp.progress})
+        self._folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
         return version
 
+    def _latest_number(self) -> int:
+        name = self._folder.last_name("_versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _version(self, number: int) -> Version:
+        values = json.loads(self._folder.read_text(_record_name(number)))
+        contents = values.pop("contents")
+        return Version(contents=Contents(**contents) if contents else None, **values)
+
     def _read(self, contents: Contents) -> DataFrame:
         return read_files(self.spark, contents.paths, contents.file_format, contents.schema)
 
@@ -241,9 +234,6 @@ class StoredTable:
             raise ValueError(f"{self.path} is stored as {contents.file_format}; convert it before changing rows")
         return contents
 
-    def _folder_numbers(self) -> list[int]:
-        return sorted((int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v[0-9]+", name)), reverse=True)
-
 
 class TableStore:
     """A folder of stored tables. Schema and table names ignore case."""
@@ -289,9 +279,7 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], dict[st
 
     Rows carry a hash of their file's path through the join. The result is no longer than the file listing.
     """
-    # A scan spells a local file as file:/x where the listing has file:///x.
-    uris = [[uri.replace(":///", ":/", 1)] for uri in stored.inputFiles()]
-    listed = literal_rows(stored.sparkSession, uris, "uri string")
+    listed = literal_rows(stored.sparkSession, [[uri] for uri in _file_uris(stored)], "uri string")
     paths = {file: unquote(uri) for file, uri in listed.select(F.xxhash64("uri"), "uri").collect()}
 
     located = stored.select(*map(named, keys.columns), F.xxhash64("_metadata.file_path").alias("_file"))
@@ -304,8 +292,13 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], dict[st
     return sorted(paths.values()), touched
 
 
-def _folder_name(number: int) -> str:
-    return f"v{number:06d}"
+def _file_uris(frame: DataFrame) -> list[str]:
+    """The frame's files as its scan spells them, which is file:/x where the listing has file:///x."""
+    return [uri.replace(":///", ":/", 1) for uri in frame.inputFiles()]
+
+
+def _record_name(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _safe_name(name: str) -> str:

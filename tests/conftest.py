@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.stream.error.file={scratch / 'derby.log'}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -135,7 +135,8 @@ def assert_matches_sql(frame, folder, sql):
     expected = duckdb_over(folder).sql(sql)
     assert frame.columns == list(expected.columns)
     found = bag(frame)
-    assert found == bag(expected.fetchall())
+    wanted = bag(expected.fetchall())
+    assert found == wanted, f"In {folder}, lacking {list(wanted - found)[:3]} and surplus {list(found - wanted)[:3]}"
     return found.total()
 
 

@@ -28,7 +28,8 @@ def test_tables_are_replicated_and_the_daily_jobs_run_from_the_copies(spark, awk
     assert "extracts/toxicology/v000001" in printed and "KeywordCaseSnapshot_01092022" in printed
 
     assert run("maintain", "--store", store) == 0
-    assert capsys.readouterr().out.split() == [f"file:{store}/control.table_list/v000001"]
+    [replaced] = capsys.readouterr().out.split()
+    assert replaced.startswith(f"file:{store}/control.table_list/v000001-")
 
     manifest.write_text("from_schema,from_table,to_schema,to_table,replace_table\ndbo,cases,mirror,cases,true")
     assert run("manifest", "--store", store, manifest) == 0

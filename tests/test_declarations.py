@@ -38,6 +38,8 @@ def test_only_added_columns_are_drift_and_only_drift_is_written(spark, store):
     assert not Path(store.path).exists()
     assert rows(run_drift_check(live("a", "b", "c"), declared, report)) == [("dbo", "t", "c", "date", None)]
     assert report.read().count() == 1
+    run_drift_check(live("a"), declared, report)
+    assert not report.exists()
 
 
 def test_every_result_is_stored_once_and_unchanged(spark, store, awkward_dir):

@@ -57,7 +57,7 @@ def test_a_publication_replaces_the_last_and_reads_back_as_the_extracts(spark, s
         assert bag(published[name].read()) == bag([[None if v == "" else v for v in row] for row in rows(report)])
 
     numbers = []
-    for file in sorted(Path(store.path).glob("certificates/v000002/*.csv")):
+    for file in sorted(Path(store.path).glob("certificates/v000002-*/*.csv")):
         with file.open(newline="", encoding="utf-8") as lines:
             header, *records = csv.reader(lines)
         assert header == [column.replace("probable_od", "Probable OD") for column in reports["certificates"].columns]

@@ -3,6 +3,7 @@
 import pytest
 
 from casemirror.registry import expected_sql, find_queries
+from casemirror.session import run_together
 from tests.awkward import awkward_rows
 from tests.support import assert_matches_sql, write_tables
 
@@ -11,12 +12,13 @@ EXACT = {name: query for name, query in find_queries().items() if expected_sql(q
 READING_THE_LOG = [name for name, query in EXACT.items() if "lookback" in expected_sql(query)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    compared = assert_matches_sql(EXACT[name](spark, folder), folder, expected_sql(EXACT[name]))
-    assert compared > 0 or tables == "empty_dir"
+def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    def compare(folder):
+        return assert_matches_sql(EXACT[name](spark, folder), folder, expected_sql(EXACT[name]))
+
+    sample_count, awkward_count, _ = run_together(spark, compare, [sample_dir, awkward_dir, empty_dir])
+    assert sample_count > 0 and awkward_count > 0
 
 
 @pytest.mark.parametrize("name", READING_THE_LOG)

@@ -15,6 +15,7 @@ from casemirror.replication import refresh
 from casemirror.replication.control import ControlTables
 from casemirror.replication.lab_summary import affected_cases, refresh_summary, summarize_cases
 from casemirror.replication.serving import serve_toxicology
+from casemirror.session import run_together
 from casemirror.sources.store import RowCountError, Stamp
 from casemirror.sources.tables import FolderTables, literal_rows
 from tests.support import bag, rows, table_of
@@ -114,6 +115,16 @@ def test_each_change_is_logged_once_and_only_its_manifest_row_changes(spark, sto
     assert bag(control.manifest.read()) == bag(table_of(spark, "table_list", *listed))
 
 
+def test_jobs_on_different_targets_can_share_the_log(spark, store):
+    def load(size):
+        target = store.table(f"t{size}")
+        refresh.rebuild(spark.range(size), target, Stamp(CLOCK))
+        ControlTables(store).log.catch_up({f"t{size}": target})
+
+    run_together(spark, load, range(5))
+    assert bag(ControlTables(store).log.read()) == bag([(f"t{size}", size, CLOCK) for size in range(5)])
+
+
 def test_the_change_detector_follows_from_schema_and_columns(spark):
     cutoff, earlier = datetime(2022, 1, 2), datetime(2022, 1, 1)
     audits = [

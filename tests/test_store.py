@@ -90,7 +90,7 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, store,
         return written
 
     monkeypatch.setattr(table, "_write", overtaken)
-    with pytest.raises(RuntimeError, match="Another writer"):
+    with pytest.raises(FileExistsError):
         table.append(notes(spark, (3, "slower")))
     assert bag(table.read()) == bag([(1, "a"), (2, "faster")])
 
@@ -108,7 +108,15 @@ def test_a_merge_rewrites_only_the_files_with_a_match(spark, store):
     assert bag(table.read()) == bag([(1, "a"), (2, "b"), (4, "d"), (5, "e")])
     assert untouched <= files_of(table) and not touched & files_of(table)
     assert earlier.count() == 6
-    assert [folder[-7:] for folder in table.unused_folders()] == ["v000002"]
+    assert table.unused_folders() == [f"file:{file.parent}" for file in touched]
+
+
+def test_a_partitioned_folder_keeps_its_partition_columns_through_a_merge(spark, store, tmp_path):
+    notes(spark, (1, "a"), (2, "a"), (3, "b")).write.partitionBy("note").parquet(str(tmp_path / "parts"))
+    table = store.table("t")
+    table.adopt(str(tmp_path / "parts"))
+    table.merge(spark.range(1, 2))
+    assert bag(table.read()) == bag([(2, "a"), (3, "b")])
 
 
 def test_appending_goes_by_name_in_bounded_files_and_rejects_other_columns(spark, store):
@@ -132,11 +140,11 @@ def test_appending_nothing_writes_no_data(spark, store):
     assert files_of(table) == before
 
 
-def test_progress_survives_later_changes_and_compaction(spark, store):
+def test_progress_survives_later_changes(spark, store):
     table = store.table("t")
     table.replace(notes(spark, (1, "a")), Stamp(progress={"feed": 7}))
     table.append(notes(spark, (2, "b")), Stamp(progress={"other": 1}))
-    table.compact()
+    table.replace(table.read())
     assert table.latest().progress == {"feed": 7, "other": 1}
     assert len(table.used_folders()) == 1 and table.read().count() == 2
 

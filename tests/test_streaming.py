@@ -77,6 +77,7 @@ def test_a_late_audit_joins_two_bursts_and_a_repeated_one_counts_once(store, fee
 def test_each_batch_of_changes_is_applied_and_logged_once(spark, store, feed):
     target, log, source = store.table("t"), ControlTables(store).log, {"t": spark.range(1, 9)}
     target.replace(spark.range(3))
+    log.table.create(log.read().schema)
     job = partial(follow_audits, source=source, table="t", target=target, log=log, clock=lambda: CLOCK)
 
     assert feed(job, "audits", *[{"id": n, "table_name": "T", "table_id": n} for n in (0, 1, 5, 6)]) == 2
