@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from casemirror.functions.lab import numeric_or_null
 from casemirror.functions.text import contains_all, normalized
 from casemirror.functions.times import month_index
-from casemirror.operators.joins import join_on_keys, keep_matching
+from casemirror.operators.joins import keep_matching
 from casemirror.records import detected_analyte, findings, live_results
 from casemirror.sources.scratch import materialize
 
@@ -33,20 +33,26 @@ QUANTILE_ACCURACY = 1_000
 def current_results(results: DataFrame) -> DataFrame:
     """The newest result per case, analyte and specimen, with the text it replaced and the number of reports.
 
-    Spark applies the limit of two per group before the shuffle, so a much-repeated test stays small.
+    Spark applies the limit of two per group before the shuffle, so a much-repeated test stays small. In an
+    array a null specimen equals itself, which lets the two sides join as they are already partitioned.
     """
-    group = ["case_id", "analyte", "specimen"]
-    reports = live_results(results).dropna(subset=["case_id", "analyte"]).withColumn("analyte", normalized("analyte"))
+    group = ["case_id", "analyte", "specimen_key"]
+    reports = (
+        live_results(results)
+        .dropna(subset=["case_id", "analyte"])
+        .withColumns({"analyte": normalized("analyte"), "specimen_key": F.array("specimen")})
+    )
     newest_first = Window.partitionBy(*group).orderBy(F.desc_nulls_last("entered_date"), F.desc("id"))
     newest = (
         reports.withColumn("rank", F.row_number().over(newest_first))
         .where(F.col("rank") <= 2)
         .withColumn("previous_text", F.lead("result_text").over(newest_first))
         .where(F.col("rank") == 1)
+        .withColumnRenamed("id", "result_id")
     )
-    return join_on_keys(newest, reports.groupBy(*group).agg(F.count("*").alias("reports")), group).select(
-        *group, F.col("id").alias("result_id"), "entered_date", "result_text", "units", "previous_text", "reports"
-    )
+    counts = reports.groupBy(*group).agg(F.count("*").alias("reports"))
+    shown = ("result_id", "entered_date", "result_text", "units", "previous_text", "reports")
+    return newest.join(counts.hint("merge"), group).select("case_id", "analyte", "specimen", *shown)
 
 
 def blood_levels(results: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def case_file(tables: Tables) -> DataFrame:
     )
 
     rows = lookup(cases, tables["addresses"], "incident_address_id", incident_zip="zip_code")
-    rows = join_on_keys(join_on_keys(rows, drugs, ["case_id"], "left"), causes, ["certificate_id"], "left")
+    rows = join_on_keys(rows.join(drugs, "case_id", "left"), causes, ["certificate_id"], "left")
     rows = decode(rows, tables["code_items"], gender="gender_id", housing_status="homeless_id", manner="manner_id")
     return rows.select(
         "case_id",

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.catalog.columns import COLUMN, TABLE, typed_columns
-from casemirror.operators.joins import drop_matching, flag_matches, join_on_keys, keep_matching
+from casemirror.operators.joins import flag_matches, keep_matching
+from casemirror.sources.scratch import materialize, scratch_folder
 from casemirror.sources.store import StoredTable
+from casemirror.sources.tables import literal_rows
 
 
 def undeclared_columns(live: DataFrame, declared: DataFrame) -> DataFrame:
     """The live columns of declared tables that their declaration lacks."""
     expected = _declared_columns(declared)
     columns = typed_columns(live).select(*COLUMN, "data_type", F.col("character_maximum_length").alias("max_length"))
-    return keep_matching(drop_matching(columns, expected.select(*COLUMN)), expected.select(*TABLE)).distinct()
+    return keep_matching(columns.join(expected, list(COLUMN), "left_anti"), expected.select(*TABLE)).distinct()
 
 
 def run_drift_check(live: DataFrame, declared: DataFrame, report: StoredTable) -> DataFrame:
@@ -20,18 +22,19 @@ def run_drift_check(live: DataFrame, declared: DataFrame, report: StoredTable) -
 
     A clean check withdraws the report of an earlier one.
     """
-    findings = undeclared_columns(live, declared)
-    if findings.isEmpty():
-        report.drop()
-        return findings.limit(0)
-    report.replace(findings)
+    with scratch_folder(report.spark) as scratch:
+        findings = materialize(undeclared_columns(live, declared), scratch)
+        if findings.isEmpty():
+            report.drop()
+            return literal_rows(report.spark, [], findings.schema)
+        report.replace(findings)
     return report.read()
 
 
 def declaration_gaps(live: DataFrame, declared: DataFrame) -> DataFrame:
     """The declared columns whose table or column the source has dropped, or whose type it has changed."""
     columns = typed_columns(live).select(*COLUMN, F.col("column_type").alias("live_type")).distinct()
-    compared = join_on_keys(_declared_columns(declared).distinct(), columns, COLUMN, "left")
+    compared = _declared_columns(declared).distinct().join(columns, list(COLUMN), "left")
     gaps = compared.where(~F.col("live_type").eqNullSafe(F.col("declared_type")))
     kind = (
         F.when(~F.col("has_table"), "table_missing")

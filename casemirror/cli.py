@@ -13,6 +13,7 @@ from casemirror import defaults
 from casemirror.catalog.columns import catalog_side
 from casemirror.catalog.declared import declared_catalog, load_declarations
 from casemirror.catalog.drift import run_drift_check
+from casemirror.extracts.flatten import store_flattened
 from casemirror.extracts.publish import publish_extracts
 from casemirror.plans.keys import SourceLayout
 from casemirror.plans.strategy import Thresholds
@@ -21,16 +22,23 @@ from casemirror.replication.control import ControlTables
 from casemirror.replication.job import Replication
 from casemirror.session import build_session
 from casemirror.sources.database import Database
+from casemirror.sources.database_store import DatabaseStore
 from casemirror.sources.formats import write_files
 from casemirror.sources.store import StoredSchema, StoredTable, TableStore
 from casemirror.sources.tables import FolderTables, Tables
+from casemirror.sources.targets import Targets
+from casemirror.sources.upkeep import compact, unused_folders
 from casemirror.streaming.batches import Schedule, read_inbox
 from casemirror.streaming.copies import AUDIT_COLUMNS, follow_audits
+from casemirror.streaming.summaries import SUMMARIES, maintain_summaries
 from casemirror.surveillance.keywords import run_surveillance
 
 # The exit status of a job that ran to its end and found something that needs attention.
 NEEDS_ATTENTION = 3
 
+# The schema of a store that holds the audit history and its summaries.
+AUDIT_SCHEMA = "audit"
+
 STORE_PREFIX = "store:"
 SCHEMA_MARKER = "{schema}"
 SOURCE_HELP = (
@@ -54,19 +62,19 @@ def _manifest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the copies of all tables in the manifest up to date."""
-    store = TableStore(spark, options.store)
     report = Replication(
         sources={schema: _open_source(spark, options, schema) for schema in options.schemas},
-        store=store,
-        control=ControlTables(store),
+        store=_open_targets(spark, options),
+        control=ControlTables(TableStore(spark, options.store)),
         thresholds=Thresholds(
             small_table_age=timedelta(hours=options.small_table_hours),
             any_table_age=timedelta(days=options.any_table_days),
             lookback_hours=options.lookback_hours,
         ),
         clock=lambda: options.now or datetime.now(),
-        layout=SourceLayout(**json.loads(options.layout.read_text())) if options.layout else SourceLayout(),
+        layout=SourceLayout(**options.layout),
         only=options.only,
+        tables_at_once=options.tables_at_once,
     ).run()
     return NEEDS_ATTENTION if report.still_differing else 0
 
@@ -75,7 +83,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one table's copy current from audit files that arrive in an inbox."""
     store = TableStore(spark, options.store)
     follow_audits(
-        read_inbox(spark, options.inbox, AUDIT_COLUMNS),
+        read_inbox(spark, options.inbox, AUDIT_COLUMNS, options.batch_bytes),
         Schedule(options.checkpoint, options.interval),
         source=_open_source(spark, options, options.schema),
         table=options.table.lower(),
@@ -84,6 +92,22 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the summaries of the audit feed current from audit files that arrive in an inbox."""
+    store = TableStore(spark, options.store)
+    maintain_summaries(
+        read_inbox(spark, options.inbox, AUDIT_COLUMNS, options.batch_bytes),
+        Schedule(options.checkpoint, options.interval),
+        history=store.table("history", AUDIT_SCHEMA),
+        tables={SUMMARIES[name]: store.table(name, AUDIT_SCHEMA) for name in options.summaries},
+    ).awaitTermination()
+
+
+def _flatten(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the case tables from a fully normalised source."""
+    store_flattened(_open_source(spark, options, options.schema), TableStore(spark, options.store), options.to_schema)
+
+
 def _extracts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the five case extracts as CSV files."""
     source = _open_source(spark, options, options.schema)
@@ -110,9 +134,8 @@ def _drift(spark: SparkSession, options: argparse.Namespace) -> int:
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compact a store's fragmented tables and list the version folders that are no longer needed."""
     for table in TableStore(spark, options.store).tables():
-        if len(table.used_folders()) > options.max_folders:
-            table.replace(table.read(), expected_rows=table.contents().rows)
-        for folder in table.unused_folders():
+        compact(table, options.max_folders)
+        for folder in unused_folders(table):
             print(folder)
 
 
@@ -127,13 +150,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _open_source(spark: SparkSession, options: argparse.Namespace, schema: str) -> Tables:
     if options.source.startswith("jdbc:"):
-        properties = json.loads(options.connection.read_text()) if options.connection else {}
-        return Database(spark, options.source, properties, schema)
+        return Database(spark, options.source, options.connection, schema)
     if options.source.startswith(STORE_PREFIX):
         return StoredSchema(TableStore(spark, options.source.removeprefix(STORE_PREFIX)), schema)
     return FolderTables(spark, options.source.replace(SCHEMA_MARKER, schema))
 
 
+def _open_targets(spark: SparkSession, options: argparse.Namespace) -> Targets:
+    if options.target:
+        return DatabaseStore(spark, lambda schema: Database(spark, options.target, options.target_connection, schema))
+    return TableStore(spark, options.store)
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casemirror", description="Copy, extract, watch and check a case database.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -145,45 +177,67 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(folder, required=True, metavar="FOLDER")
         return sub
 
-    def add_source(sub: argparse.ArgumentParser, one_schema: bool = True) -> argparse.ArgumentParser:
-        sub.add_argument("--source", required=True, help=SOURCE_HELP)
-        sub.add_argument("--connection", type=Path, help="a JSON file of JDBC properties, such as user and password")
-        if one_schema:
-            sub.add_argument("--schema", default=defaults.AUDITED_SCHEMA, help="the schema to read")
-        return sub
-
     add(_manifest, "--store").add_argument("file")
+    _add_replication_options(_add_source(add(_replicate, "--store"), one_schema=False))
 
-    replicate, limits = add_source(add(_replicate, "--store"), one_schema=False), Thresholds()
-    replicate.add_argument("--schemas", nargs="+", default=[defaults.AUDITED_SCHEMA], help="the source schemas to copy")
-    replicate.add_argument("--only", nargs="+", metavar="TABLE", help="copy only these source tables")
-    replicate.add_argument("--layout", type=Path, help="a JSON file that overrides names in plans.keys.SourceLayout")
-    replicate.add_argument("--now", type=datetime.fromisoformat, help="a fixed time instead of the clock")
-    replicate.add_argument("--small-table-hours", type=float, default=limits.small_table_age / timedelta(hours=1))
-    replicate.add_argument("--any-table-days", type=float, default=limits.any_table_age / timedelta(days=1))
-    replicate.add_argument("--lookback-hours", type=int, default=limits.lookback_hours)
-
-    follow = add_source(add(_follow, "--store", "--inbox", "--checkpoint"))
+    follow = _add_inbox(_add_source(add(_follow, "--store")))
     follow.add_argument("--table", required=True)
     follow.add_argument("--to-schema", help="the schema of the copy")
-    follow.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and stop")
 
-    add_source(add(_extracts, "--output")).add_argument("--years", nargs="+", default=defaults.CASE_YEARS)
+    summarize = _add_inbox(add(_summarize, "--store"))
+    summarize.add_argument("--summaries", nargs="+", choices=SUMMARIES, default=list(SUMMARIES))
+
+    _add_source(add(_flatten, "--store")).add_argument("--to-schema", required=True, help="the schema to write")
+    _add_source(add(_extracts, "--output")).add_argument("--years", nargs="+", default=defaults.CASE_YEARS)
 
-    surveil = add_source(add(_surveil, "--output"))
+    surveil = _add_source(add(_surveil, "--output"))
     surveil.add_argument("--terms", nargs="+", default=defaults.KEYWORDS)
     surveil.add_argument("--date", type=date.fromisoformat, default=date.today())
 
-    add_source(add(_drift, "--output")).add_argument("--declared", nargs="+", required=True, metavar="YAML")
+    _add_source(add(_drift, "--output")).add_argument("--declared", nargs="+", required=True, metavar="YAML")
 
     maintain = add(_maintain, "--store")
     maintain.add_argument("--max-folders", type=int, default=50, help="compact a table spread over more folders")
 
-    query, queries = add(_query), find_queries()
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
-    query.add_argument("name", choices=queries, metavar="NAME")
-    query.add_argument("folder", help="a folder of NAME.parquet tables")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
-    query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    _add_query_options(add(_query))
     return parser
+
+
+def _add_source(sub: argparse.ArgumentParser, one_schema: bool = True) -> argparse.ArgumentParser:
+    sub.add_argument("--source", required=True, help=SOURCE_HELP)
+    sub.add_argument("--connection", type=_json_file, help="a JSON file of JDBC properties, such as user and password")
+    if one_schema:
+        sub.add_argument("--schema", default=defaults.AUDITED_SCHEMA, help="the schema to read")
+    return sub
+
+
+def _add_inbox(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet files of audits arrive")
+    sub.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream saves its progress")
+    sub.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and stop")
+    sub.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
+    return sub
+
+
+def _add_replication_options(sub: argparse.ArgumentParser) -> None:
+    limits = Thresholds()
+    sub.add_argument("--target", metavar="URL", help="keep the copies in this jdbc: database instead of the store")
+    sub.add_argument("--target-connection", type=_json_file, help="a JSON file of the target's JDBC properties")
+    sub.add_argument("--schemas", nargs="+", default=[defaults.AUDITED_SCHEMA], help="the source schemas to copy")
+    sub.add_argument("--only", nargs="+", metavar="TABLE", help="copy only these source tables")
+    sub.add_argument("--tables-at-once", type=int, default=Replication.tables_at_once)
+    sub.add_argument("--layout", type=_json_file, default={}, help="a JSON file of the source's own column names")
+    sub.add_argument("--now", type=datetime.fromisoformat, help="a fixed time instead of the clock")
+    sub.add_argument("--small-table-hours", type=float, default=limits.small_table_age / timedelta(hours=1))
+    sub.add_argument("--any-table-days", type=float, default=limits.any_table_age / timedelta(days=1))
+    sub.add_argument("--lookback-hours", type=int, default=limits.lookback_hours)
+
+
+def _add_query_options(sub: argparse.ArgumentParser) -> None:
+    queries = find_queries()
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
+    sub.add_argument("name", choices=queries, metavar="NAME")
+    sub.add_argument("folder", help="a folder of NAME.parquet tables")
+    sub.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
+    sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")

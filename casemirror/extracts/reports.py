@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.lab import numeric_or_null, qualitative_result
 from casemirror.functions.text import starts_with_any
-from casemirror.operators.joins import decode, join_children, lookup
-from casemirror.operators.slots import pivot_slots
+from casemirror.operators.joins import decode, lookup
+from casemirror.operators.slots import join_slots, pivot_slots
 from casemirror.records import live_results, with_races
 from casemirror.sources.tables import Tables
 
@@ -90,11 +90,8 @@ def causes_in_slots(death_causes: DataFrame) -> DataFrame:
 
 def certificate_detail_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """The certificate report without its causes, and with the certificate's id to join cause lines to."""
-    certificates = tables["death_certificates"]
-    rows = _with_certificate_details(_chosen_cases(tables, prefixes), certificates, tables)
-    return rows.orderBy("case_num", "id").select(
-        "case_num", F.col("found_certificate_id").alias("certificate_id"), *CERTIFICATE_DETAILS
-    )
+    rows = _decode_certificate(_with_certificate(_chosen_cases(tables, prefixes), tables), tables)
+    return rows.orderBy("case_num", "id").select("case_num", "certificate_id", *CERTIFICATE_DETAILS)
 
 
 def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
@@ -102,11 +99,9 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 
     A case has one row per row of cause slots and per staff role of its signer, and at least one.
     """
-    certificates = tables["death_certificates"]
-    known = certificates.select(F.col("id").alias("certificate_id"))
-    slots = causes_in_slots(tables["death_causes"]).join(known, "certificate_id", "left_semi")
-    rows = join_children(_chosen_cases(tables, prefixes), slots, "certificate_id")
-    rows = _with_certificate_details(rows, certificates, tables)
+    rows = _with_certificate(_chosen_cases(tables, prefixes), tables)
+    rows = join_slots(rows, tables["death_causes"], "certificate_id", "id", "death_cause", CAUSE_SLOTS)
+    rows = _decode_certificate(rows, tables)
     return rows.orderBy("case_num", "id", "slot_row").select("case_num", *CAUSE_SLOTS, *CERTIFICATE_DETAILS)
 
 
@@ -137,23 +132,32 @@ def _with_address(rows: DataFrame, tables: Tables, key: str) -> DataFrame:
     return lookup(rows, tables["addresses"], key, "city", "county", "state_code", "zip_code", address="addr")
 
 
-def _with_certificate_details(rows: DataFrame, certificates: DataFrame, tables: Tables) -> DataFrame:
+def _with_certificate(cases: DataFrame, tables: Tables) -> DataFrame:
+    """Add the pathologists and the certificate with its signer. A `certificate_id` that leads nowhere becomes null.
+
+    Each side looks up its own staff first, so the joined rows are not shuffled again for every name.
+    """
     names = tables["person_names"]
-    rows = lookup(
-        rows,
+    cases = lookup(cases, names, "pathologist_id", pathologist="complete_name")
+    cases = lookup(cases, names, "assistant_id", assistant="complete_name")
+    certificates = lookup(tables["death_certificates"], names, "signed_by_id", "categories", signed_by="complete_name")
+    return lookup(
+        cases.withColumnRenamed("certificate_id", "named_certificate_id"),
         certificates,
-        "certificate_id",
-        "signed_by_id",
+        "named_certificate_id",
+        "signed_by",
+        "categories",
         "cause_of_hold_id",
         "heroin_related_id",
-        found_certificate_id="id",
+        certificate_id="id",
         cause_other="other_cause",
         injury_description="how_injury",
         probable_od="drug_related",
     )
-    rows = lookup(rows, names, "pathologist_id", pathologist="complete_name")
-    rows = lookup(rows, names, "assistant_id", assistant="complete_name")
-    rows = lookup(rows, names, "signed_by_id", "categories", signed_by="complete_name")
+
+
+def _decode_certificate(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Spell out the pick-list ids and the signer's roles. This widens and multiplies rows, so it comes last."""
     rows = decode(
         rows,
         tables["code_items"],

@@ -1,13 +1,28 @@
-"""Naming and fingerprinting columns of tables whose schema is only known at run time."""
+"""Naming, fingerprinting and measuring the columns of tables whose schema is only known at run time."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
+def quoted(name: str) -> str:
+    """The name as Spark SQL spells it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, which may hold dots, spaces or brackets."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The frame, and aggregates over it that are known once it has been written, without a pass of their own.
+
+    Put no shuffle between this and the write. Spark accepts one result per writing task, and only there do
+    repeated tasks leave the measures exact.
+    """
+    observation = Observation()
+    return frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
 
 
 def row_hash(schema: StructType) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemirror.functions.columns import is_true, sum_where
-from casemirror.operators.joins import join_on_keys
 
 
 def out_of_sync(manifest: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def copy_health(manifest: DataFrame, log: DataFrame) -> DataFrame:
     )
     gap, logged_rows = F.col("from_rows") - F.col("to_rows"), F.zeroifnull("logged_rows")
     reloaded = is_true(F.col("last_load") >= F.col("last_deletion"))
-    return join_on_keys(manifest.withColumn("name", F.lower("to_table")), logged, ["name"], "left").select(
+    return manifest.join(logged, F.lower("to_table") == F.col("name"), "left").select(
         "to_table",
         gap.alias("row_gap"),
         is_true(gap != 0).alias("out_of_sync"),

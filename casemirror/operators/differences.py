@@ -28,6 +28,11 @@ def differing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return counts.where(F.col("source_rows") != F.col("target_rows")).drop("source_rows", "target_rows")
 
 
+def missing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that only the source has."""
+    return count_both_sides(source, target, keys).where(F.col("target_rows") == 0).drop("source_rows", "target_rows")
+
+
 def symmetric_difference(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct rows that only one side has, with that side (`only_in`) and their number (`copies`)."""
     counts = count_both_sides(source, target, source.columns)

@@ -9,7 +9,7 @@ shuffles it otherwise. Adaptive execution then splits a skewed partition, but on
 These helpers keep to both conditions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,15 @@ def lookup(frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, *
     return frame.join(match, named(key) == F.col("_lookup_id"), "left").drop("_lookup_id")
 
 
+def referenced(table: DataFrame, few_rows: DataFrame, key: str, table_key: str = "id") -> DataFrame:
+    """The rows of `table` that `few_rows` refer to.
+
+    Spark cannot broadcast the left side of a left join, so looking up a few rows would shuffle the whole
+    table. This semi join narrows the table first, by a broadcast if the rows are known to be few enough.
+    """
+    return table.join(few_rows.select(named(key).alias(table_key)).distinct(), table_key, "left_semi")
+
+
 def decode(frame: DataFrame, code_items: DataFrame, /, **roles: str) -> DataFrame:
     """Add the pick-list description for each `new_name="id column"`. Deleted items still decode."""
     for name, key in roles.items():
@@ -37,14 +46,20 @@ def decode(frame: DataFrame, code_items: DataFrame, /, **roles: str) -> DataFram
     return frame
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, with null equal to null. The keys come once, from the left side.
+def join_on_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Collection[str] | None = None
+) -> DataFrame:
+    """Join on equally named columns. The keys come once, from the left side.
 
-    The null-safe comparison also gives each side a shuffle of its own, which makes this the join to use
-    against a side that is grouped by the same keys.
+    Null equals null in the `nullable` keys, by default in all. That comparison also gives each side a shuffle
+    of its own, which makes this the join to use for a skewed side against one that is grouped by the keys.
     """
+    nullable = keys if nullable is None else nullable
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    condition = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = [
+        named(key).eqNullSafe(F.col(alias)) if key in nullable else named(key) == F.col(alias)
+        for key, alias in aliases.items()
+    ]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -10,34 +10,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.operators.joins import drop_matching, join_on_keys, keep_matching
+from casemirror.operators.joins import drop_matching, join_children, join_on_keys, keep_matching
 from casemirror.sources.scratch import materialize
 
+# No task gathers more than 2 to this power of one key's lines.
+GROUP_BITS = 9
+
 
 def pivot_slots(
-    lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str], group_bits: int = 9
+    lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str], group_bits: int = GROUP_BITS
 ) -> DataFrame:
     """Return `key`, `slot_row` (from 1) and one column per slot. Lines without a key are left out.
 
-    `order` is an integer column that is unique within a key. No task gathers more than 2**`group_bits`
-    lines of one key: a first count finds the keys with more, and those are placed block by block.
+    `order` is an integer column that is unique within a key. A first count finds the keys with more than
+    2**`group_bits` lines, and those are placed block by block.
     """
+    return _pivot(lines, key, order, value, slots, group_bits)[0]
+
+
+def join_slots(
+    parents: DataFrame, lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str]
+) -> DataFrame:
+    """Give each parent the slot rows of its key, or one row of nulls if the key has no lines."""
+    rows, has_long_keys = _pivot(lines, key, order, value, slots, GROUP_BITS)
+    return join_children(parents, rows, key) if has_long_keys else join_on_keys(parents, rows, [key], "left")
+
+
+def _pivot(
+    lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str], bits: int
+) -> tuple[DataFrame, bool]:
+    """The pivoted rows, and whether any key has too many lines for one task."""
     lines = lines.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(order).cast("bigint").alias("order"), F.col(value).alias("value")
     )
     long_keys = (
         lines.groupBy("key")
         .agg(F.count("*").alias("lines"), F.min("order").alias("low"), F.max("order").alias("high"))
-        .where(F.col("lines") > 2**group_bits)
+        .where(F.col("lines") > 2**bits)
     )
     low, high = long_keys.agg(F.min("low"), F.max("high")).first()
     if low is None:
         rows = _pivot_whole_groups(lines, slots)
     else:
         long_keys = materialize(long_keys.select("key"))
-        long_rows = materialize(_pivot_by_blocks(keep_matching(lines, long_keys), slots, low, high, group_bits))
+        long_rows = materialize(_pivot_by_blocks(keep_matching(lines, long_keys), slots, low, high, bits))
         rows = _pivot_whole_groups(drop_matching(lines, long_keys), slots).unionByName(long_rows)
-    return rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
+    numbered = rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
+    return numbered, low is not None
 
 
 def _pivot_whole_groups(lines: DataFrame, slots: Sequence[str]) -> DataFrame:

@@ -29,13 +29,17 @@ def change_finder(
 ) -> ChangeFinder:
     """Choose how to follow a table with these columns: by audited id, else by parent, else by case number."""
     id_column = id_column or layout.id_column
+
+    def feed() -> DataFrame:
+        return tables[layout.audit_table].withColumnsRenamed(dict(layout.audit_columns))
+
     if from_schema == layout.audited_schema and id_column in columns:
-        return lambda cutoff: audited_ids(tables[layout.audit_table], from_table, cutoff).toDF(id_column)
+        return lambda cutoff: audited_ids(feed(), from_table, cutoff).toDF(id_column)
     if layout.parent_id in columns:
         parents = tables[layout.parent_table].withColumnRenamed(layout.parent_key, layout.parent_id)
         return lambda cutoff: modified_parents(parents, layout.parent_id, layout.parent_time, cutoff)
     if layout.case_number in columns:
-        return lambda cutoff: audited_case_numbers(tables[layout.audit_table], cutoff).toDF(layout.case_number)
+        return lambda cutoff: audited_case_numbers(feed(), cutoff).toDF(layout.case_number)
     raise ValueError(
         f"Cannot follow the changes of a table with columns {', '.join(columns)}: it has no audited id, "
         f"no {layout.parent_id} and no {layout.case_number}"
@@ -92,14 +96,14 @@ def newest_audits(audits: DataFrame, rows: int) -> DataFrame:
     A plain top-k would send `rows` rows from every task to a single one. Counts per minute first tell how
     far back the newest rows reach, and only audits from that minute on compete.
     """
-    named = audits.dropna(subset=["table_name", "dte"]).distinct()
+    named = audits.dropna(subset=["table_name", "dte"])
     minute = period_number(F.col("dte"), timedelta(minutes=1))
-    newer_rows = F.sum("count").over(Window.orderBy(F.desc("minute"))) - F.col("count")
-    reached = named.groupBy(minute.alias("minute")).count().withColumn("newer_rows", newer_rows)
-    first_minute = reached.where(F.col("newer_rows") < rows).agg(F.min("minute")).scalar()
+    per_minute = named.groupBy(minute.alias("minute")).agg(F.count_distinct("id").alias("rows"))
+    newer_rows = F.sum("rows").over(Window.orderBy(F.desc("minute"))) - F.col("rows")
+    reached = per_minute.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < rows)
 
     newest_first = (F.desc("dte"), F.desc("id"))
-    newest = named.where(minute >= first_minute).orderBy(*newest_first).limit(rows)
+    newest = named.where(minute >= reached.agg(F.min("minute")).scalar()).distinct().orderBy(*newest_first).limit(rows)
     return newest.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first)))
 
 

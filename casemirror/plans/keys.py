@@ -1,6 +1,7 @@
 """Which columns reconcile a table, and how its changes can be detected."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from casemirror.catalog.columns import listed_columns
 from casemirror.defaults import AUDITED_SCHEMA
-from casemirror.operators.joins import join_on_keys
 from casemirror.sources.schemas import marked_keys
 
 
@@ -17,11 +17,12 @@ class SourceLayout:
     """The names under which a source keeps its change feed and ties its tables to a case.
 
     A child table's `parent_id` refers to the `parent_key` of `parent_table`, which was last changed at
-    its `parent_time`.
+    its `parent_time`. `audit_columns` renames the feed's columns to table_name, table_id, case_number and dte.
     """
 
     audited_schema: str = AUDITED_SCHEMA
     audit_table: str = "audits"
+    audit_columns: Mapping[str, str] = field(default_factory=dict)
     id_column: str = "id"
     parent_table: str = "death_record"
     parent_key: str = "death_record_id"
@@ -79,7 +80,7 @@ def keys_from_catalog(manifest: DataFrame, source_catalog: DataFrame, layout: So
         .when(F.col("fallback").isNotNull(), "fallback")
         .otherwise("none")
     )
-    return join_on_keys(manifest, per_table, ["to_table"], "left").select(
+    return manifest.join(per_table, "to_table", "left").select(
         "to_table",
         key_source.alias("key_source"),
         F.coalesce("constrained", "fallback").alias("key_columns"),

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from casemirror.defaults import LOOKBACK_HOURS
 from casemirror.functions.times import elapsed, format_stamp, hour_boundaries, lookback_cutoff, wall_clock
-from casemirror.operators.joins import join_on_keys
 
 
 def with_last_copy(manifest: DataFrame, log: DataFrame) -> DataFrame:
     """Add `last_copy`, the time of each listed table's latest load; null if it has never been loaded."""
     loads = _loads(log).groupBy(F.lower("table_name").alias("_table")).agg(F.max("copy_datetime").alias("last_copy"))
-    return join_on_keys(manifest.withColumn("_table", F.lower("to_table")), loads, ["_table"], "left").drop("_table")
+    return manifest.withColumn("_table", F.lower("to_table")).join(loads, "_table", "left").drop("_table")
 
 
 def change_cutoff(log: DataFrame, table: str, hours: int = LOOKBACK_HOURS) -> datetime | None:

@@ -10,7 +10,6 @@ from casemirror.functions.columns import named, row_hash, sketch_shard, sum_wher
 from casemirror.functions.text import sanitize_text
 from casemirror.functions.times import wall_clock
 from casemirror.operators.differences import count_both_sides, symmetric_difference
-from casemirror.operators.joins import join_on_keys
 from casemirror.operators.stacking import repeat_rows, stack
 from casemirror.sources.tables import literal_rows
 
@@ -109,7 +108,7 @@ def missed_by_refresh(wrong: DataFrame, table_audits: DataFrame, cutoff: datetim
     audited = table_audits.groupBy(F.col("table_id").alias("id")).agg(F.max("dte").alias("last_audit"))
     last_audit = F.col("last_audit")
     missed = F.lit(False) if cutoff is None else last_audit.isNull() | (last_audit < wall_clock(cutoff))
-    return join_on_keys(wrong, audited, ["id"], "left").where(missed)
+    return wrong.join(audited, "id", "left").where(missed)
 
 
 def estimate_agreement(source: DataFrame, copy: DataFrame, group: Column) -> DataFrame:

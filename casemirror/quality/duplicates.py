@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.text import normalized
 from casemirror.operators.components import connected_components
-from casemirror.operators.joins import join_on_keys, lookup
+from casemirror.operators.joins import join_on_keys, keep_matching, lookup
 from casemirror.operators.near_matches import near_matches
 from casemirror.records import case_number
+from casemirror.sources.scratch import materialize
 
 
 def shared_case_numbers(cases: DataFrame) -> DataFrame:
@@ -29,15 +30,21 @@ def shared_case_numbers(cases: DataFrame) -> DataFrame:
 
 
 def similar_decedents(cases: DataFrame, person_names: DataFrame) -> DataFrame:
-    """The pairs of cases with the same dates of birth and death and names at most two edits apart."""
+    """The pairs of cases with the same dates of birth and death and names at most two edits apart.
+
+    Only the cases that share their two dates with another are given their names and compared.
+    """
+    dates = ["birth_date", "death_date"]
+    dated = cases.select("id", "name_id", *dates).dropna()
+    shared_dates = dated.groupBy(*dates).count().where(F.col("count") > 1).select(*dates)
     full_name = F.concat(normalized("first_name"), F.lit(" "), normalized("last_name"))
-    names = person_names.select(F.col("id").alias("name_id"), full_name.alias("text"))
     decedents = (
-        cases.dropna(subset=["birth_date", "death_date"])
-        .join(names.dropna(), "name_id")
-        .select("id", F.struct("birth_date", "death_date").alias("block"), "text")
+        keep_matching(dated, shared_dates)
+        .join(person_names.withColumnRenamed("id", "name_id"), "name_id")
+        .dropna(subset=["first_name", "last_name"])
+        .select("id", F.struct(*dates).alias("block"), full_name.alias("text"))
     )
-    return near_matches(decedents).toDF("case_id", "other_case_id", "edits")
+    return near_matches(materialize(decedents)).toDF("case_id", "other_case_id", "edits")
 
 
 def group_linked_cases(cases: DataFrame) -> DataFrame:

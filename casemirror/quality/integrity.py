@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.columns import sum_where
-from casemirror.operators.joins import join_on_keys, lookup
+from casemirror.operators.joins import lookup
 from casemirror.operators.stacking import stack
 from casemirror.sources.tables import Tables, literal_rows
 
@@ -63,7 +63,7 @@ def count_orphans(tables: Tables) -> DataFrame:
     every_link = literal_rows(values.sparkSession, [(link, 0) for link in range(len(names))], "link int, rows bigint")
     orphaned = F.col("id").isNotNull() & F.col("found").isNull()
     return (
-        stack([join_on_keys(values, parents, ["parent", "id"], "left"), every_link])
+        stack([values.join(parents, ["parent", "id"], "left"), every_link])
         .groupBy(F.get(F.lit(names), "link").alias("reference_name"))
         .agg(
             F.sum("rows").alias("child_rows"),

@@ -1,6 +1,6 @@
 """Checking laboratory results before they are loaded, and setting aside those that fail."""
 
-from uuid import uuid4
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,8 @@ from pyspark.sql.types import StructType
 
 from casemirror.catalog.declared import MAX_LENGTH, declared_schema
 from casemirror.operators.joins import lookup
-from casemirror.sources.files import Folder
 from casemirror.sources.schemas import select_declared
-from casemirror.sources.store import StoredTable, TableStore
+from casemirror.sources.store import StoredTable, TableStore, write_split
 
 LAB_RESULT_DECLARATION = {
     "id": "BIGINT",
@@ -49,15 +48,9 @@ def validate_results(results: DataFrame, cases: DataFrame, store: TableStore) ->
 
     One partitioned write fills both, so the results are read and matched with their cases only once.
     """
-    checked = check_results(results, cases, declared_schema(store.spark, LAB_RESULT_DECLARATION))
-    parts = Folder(store.spark, f"{store.path}/checked-{uuid4().hex}")
-    outcome = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantine")
-    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(parts.path)
-
-    def table_of(name: str, rows: DataFrame) -> StoredTable:
-        table, part = store.table(name), f"outcome={name}"
-        parts.create(part)
-        table.adopt(parts.path_of(part), rows.schema)
-        return table
-
-    return table_of("accepted", checked.drop("reasons")), table_of("quarantine", checked)
+    declared = declared_schema(store.spark, LAB_RESULT_DECLARATION)
+    accepted, quarantine = store.table("accepted"), store.table("quarantine")
+    passed, failed = write_split(check_results(results, cases, declared), F.isnull("reasons"), accepted, quarantine)
+    accepted.replace(replace(passed, schema_json=declared.json()))
+    quarantine.replace(failed)
+    return accepted, quarantine

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemirror.session import run_together
-from casemirror.sources.store import Stamp, StoredTable, TableStore, Version
+from casemirror.sources.store import StoredTable, TableStore
 from casemirror.sources.tables import literal_rows
+from casemirror.sources.targets import Change, Stamp, Target
 
 CONTROL_SCHEMA = "control"
 
@@ -34,19 +35,19 @@ class CopyLog:
         """All entries; none before the first is written."""
         return self.table.read() if self.table.exists() else literal_rows(self.table.spark, [], LOG_COLUMNS)
 
-    def catch_up(self, targets: Mapping[str, StoredTable]) -> None:
+    def catch_up(self, targets: Mapping[str, Target]) -> None:
         """Append an entry for each stamped change of the targets that the log does not have yet.
 
-        A target's version holds its own counts, and the log's version holds how far it has followed each
-        target. So a change is logged exactly once, wherever an earlier run was stopped. Jobs on different
-        targets can share the log: one that another overtakes tries again.
+        A target records the counts of each change together with it, and the log records how far it has
+        followed each target. So a change is logged exactly once, wherever an earlier run was stopped. Jobs on
+        different targets can share the log: one that another overtakes tries again.
         """
         followed = self.table.latest().progress
         entries, reached = [], {}
         for name, target in targets.items():
-            for version in target.versions_after(followed.get(target.name, 0)):
-                entries += _entries(name, version)
-                reached[target.name] = version.number
+            for change in target.changes_after(followed.get(target.name, 0)):
+                entries += _entries(name, change)
+                reached[target.name] = change.number
         if not entries:
             return
         rows = literal_rows(self.table.spark, entries, LOG_COLUMNS).coalesce(1)
@@ -83,7 +84,7 @@ class ControlTables:
 
     def record(
         self,
-        targets: Mapping[str, StoredTable],
+        targets: Mapping[str, Target],
         source_rows: Mapping[str, int],
         now: datetime,
         started: datetime | None = None,
@@ -94,15 +95,14 @@ class ControlTables:
 
     def update_manifest(
         self,
-        targets: Mapping[str, StoredTable],
+        targets: Mapping[str, Target],
         source_rows: Mapping[str, int],
         now: datetime,
         started: datetime | None = None,
     ) -> None:
         """Store the targets' row counts and update time, and the source counts and start time where given."""
         rows = [
-            (name.lower(), source_rows.get(name), target.latest().rows, now, started)
-            for name, target in targets.items()
+            (name.lower(), source_rows.get(name), target.row_count(), now, started) for name, target in targets.items()
         ]
         manifest = self.manifest.read()
         recorded = manifest.select("to_table", *RECORDED_COLUMNS).schema
@@ -113,10 +113,10 @@ class ControlTables:
         self.manifest.replace(updated.drop("new"))
 
 
-def _entries(name: str, version: Version) -> list[tuple[str, int, datetime]]:
-    if version.at is None:
+def _entries(name: str, change: Change) -> list[tuple[str, int, datetime]]:
+    if change.at is None:
         return []
-    at = datetime.fromisoformat(version.at).replace(microsecond=0)
-    deletion = [(name, -version.deleted, at)] if version.deleted else []
-    load = [] if version.loaded is None else [(name, version.loaded, at)]
+    at = datetime.fromisoformat(change.at).replace(microsecond=0)
+    deletion = [(name, -change.deleted, at)] if change.deleted else []
+    load = [] if change.loaded is None else [(name, change.loaded, at)]
     return deletion + load

@@ -19,8 +19,9 @@ from casemirror.replication import refresh
 from casemirror.replication.columnar import ensure_columnar
 from casemirror.replication.control import ControlTables
 from casemirror.session import Result, run_together
-from casemirror.sources.store import Stamp, StoredTable, TableStore, Version
+from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import Tables, literal_rows, row_count
+from casemirror.sources.targets import Change, Stamp, Target, Targets
 
 logger = logging.getLogger(__name__)
 
@@ -75,15 +76,15 @@ class _Comparison(NamedTuple):
 
 @dataclass(frozen=True)
 class Replication:
-    """Copies the manifest's tables from `sources`, keyed by source schema, into `store`.
+    """Copies the manifest's tables from `sources`, keyed by source schema, into `store`, a folder or a database.
 
     Manifest rows of other schemas are left alone, as are those whose source table is not in `only`.
-    `clock` gives the wall-clock time in the zone of the source's audit feed. All state lives in the store,
-    so a run that was stopped at any point is resumed by running again.
+    `clock` gives the wall-clock time in the zone of the source's audit feed. All state lives in the store and
+    the control tables, so a run that was stopped at any point is resumed by running again.
     """
 
     sources: Mapping[str, Tables]
-    store: TableStore
+    store: Targets
     control: ControlTables
     thresholds: Thresholds = field(default_factory=Thresholds)
     clock: Callable[[], datetime] = datetime.now
@@ -133,7 +134,7 @@ class Replication:
         """A manifest row's source table as it is now."""
         return self.sources[entry.from_schema][entry.from_table.lower()]
 
-    def target(self, entry: Row) -> StoredTable:
+    def target(self, entry: Row) -> Target:
         """A manifest row's copy."""
         return self.store.table(entry.to_table, entry.to_schema)
 
@@ -147,7 +148,7 @@ class Replication:
             # source updates that a keyed pass does not pick up.
             change = self._apply(plan, comparisons[plan.to_table].source, Stamp(run.started))
             # The source is counted afresh, so that rows written to it in the meantime lead to another pass.
-            counts = self._source_rows(plan), self.target(plan).latest().rows
+            counts = self._source_rows(plan), self.target(plan).row_count()
             step = Step(plan.to_table, pass_number, now, plan.strategy, change.deleted, change.loaded or 0, *counts)
             logger.info("%s", step)
             return step
@@ -161,7 +162,7 @@ class Replication:
 
     def _compare(self, entry: Row) -> _Comparison:
         source, target = self.source(entry), self.target(entry)
-        counts_differ = self._source_rows(entry) != target.latest().rows
+        counts_differ = self._source_rows(entry) != target.row_count()
         return _Comparison(source, refresh.schema_changed(source, target), counts_differ)
 
     def _plan(self, comparisons: Mapping[str, _Comparison], pass_number: int, now: datetime) -> list[Row]:
@@ -175,12 +176,12 @@ class Replication:
         cutoff = lookback_cutoff(F.col("last_copy"), self.thresholds.lookback_hours)
         return _by_name(choose_strategy(tables, now, self.thresholds).withColumn("cutoff", cutoff))
 
-    def _apply(self, plan: Row, source: DataFrame, stamp: Stamp) -> Version:
+    def _apply(self, plan: Row, source: DataFrame, stamp: Stamp) -> Change:
         target = self.target(plan)
         # A keyed pass can meet a source whose columns changed during the run, and no merge bridges that.
         if plan.strategy == FULL or plan.schemas_differ:
             return refresh.rebuild(source, target, stamp)
-        if target.contents().file_format != "parquet":
+        if isinstance(target, StoredTable) and target.contents().file_format != "parquet":
             ensure_columnar(target)
         if plan.strategy == CHANGED:
             origin = plan.from_schema, plan.from_table, plan.id_column
@@ -188,7 +189,7 @@ class Replication:
             return refresh.refresh_changed(source, target, changes, plan.cutoff, stamp)
         if plan.strategy == KEYED:
             return refresh.reconcile(source, target, key_columns(source.schema, self.layout), stamp)
-        return Version()
+        return Change()
 
     def _attempt(self, run: _Run, job: Callable[[Row], Result], entries: Sequence[Row]) -> dict[str, Result]:
         """Run `job` for the tables side by side. One that fails is noted and left out of the result."""
@@ -206,7 +207,7 @@ class Replication:
     def _source_rows(self, entry: Row) -> int:
         return row_count(self.sources[entry.from_schema], entry.from_table.lower())
 
-    def _targets(self, entries: Sequence[Row]) -> dict[str, StoredTable]:
+    def _targets(self, entries: Sequence[Row]) -> dict[str, Target]:
         return {entry.to_table: self.target(entry) for entry in entries}
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.text import normalized
 from casemirror.operators.joins import keep_matching
+from casemirror.operators.key_sets import key_set
 from casemirror.operators.stacking import stack
 from casemirror.records import live_results
-from casemirror.sources.scratch import materialize, scratch_folder
 from casemirror.sources.store import StoredTable, Version
 
 
@@ -36,6 +36,5 @@ def affected_cases(changed_ids: DataFrame, versions: Iterable[DataFrame]) -> Dat
 
 def refresh_summary(summary: StoredTable, results: DataFrame, cases: DataFrame) -> Version:
     """Recompute the rows of the given cases. One that no longer has a live result loses its row."""
-    with scratch_folder(summary.spark) as scratch:
-        cases = materialize(cases, scratch)
-        return summary.merge(cases, summarize_cases(keep_matching(results, cases), refreshed=True))
+    with key_set(cases) as affected:
+        return summary.merge(affected, summarize_cases(affected.matching(results), refreshed=True))

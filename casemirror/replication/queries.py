@@ -16,8 +16,9 @@ from casemirror.replication.serving import serve_toxicology
 from casemirror.replication.workspace import RESULTS, RESULTS_COPY, Workspace
 from casemirror.session import run_together
 from casemirror.sources.scratch import new_work_folder
-from casemirror.sources.store import Stamp, StoredTable
+from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import FolderTables, literal_rows
+from casemirror.sources.targets import Stamp
 
 # The primary and foreign key columns of the laboratory results.
 RESULT_KEYS = ("id", "case_id", "range_id")

@@ -4,33 +4,28 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
 
 from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named, row_hash
 from casemirror.functions.text import sanitize_text
-from casemirror.operators.differences import differing_keys
-from casemirror.operators.joins import drop_matching, keep_matching
+from casemirror.operators.differences import differing_keys, missing_keys
+from casemirror.operators.key_sets import KeySet, key_set
 from casemirror.plans.changes import ChangeFinder
 from casemirror.sources.schemas import same_columns
-from casemirror.sources.scratch import materialize, scratch_folder
-from casemirror.sources.store import UNSTAMPED, Stamp, StoredTable, Version
+from casemirror.sources.targets import UNSTAMPED, Change, Stamp, Target
 
-# Up to this many changed ids are named in the source's scan, which a database answers from its index.
-PUSHED_IDS = 1_000
 
-
-def rebuild(source: DataFrame, target: StoredTable, stamp: Stamp = UNSTAMPED) -> Version:
+def rebuild(source: DataFrame, target: Target, stamp: Stamp = UNSTAMPED) -> Change:
     """Replace the target by all source rows, with the source's columns and types."""
     return target.replace(sanitize_text(source), stamp)
 
 
-def schema_changed(source: DataFrame, target: StoredTable) -> bool:
+def schema_changed(source: DataFrame, target: Target) -> bool:
     """Whether the target is missing or no longer has the source's column names and types."""
-    return not (target.exists() and same_columns(source.schema, target.contents().schema))
+    return not (target.exists() and same_columns(source.schema, target.schema()))
 
 
-def rebuild_if_schema_changed(source: DataFrame, target: StoredTable, stamp: Stamp = UNSTAMPED) -> bool:
+def rebuild_if_schema_changed(source: DataFrame, target: Target, stamp: Stamp = UNSTAMPED) -> bool:
     """Rebuild the target only if its columns differ from the source's, and say whether they did."""
     changed = schema_changed(source, target)
     if changed:
@@ -38,62 +33,57 @@ def rebuild_if_schema_changed(source: DataFrame, target: StoredTable, stamp: Sta
     return changed
 
 
-def reload_keys(source: DataFrame, target: StoredTable, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Version:
+def reload_keys(source: DataFrame, target: Target, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
     """Replace the target's rows of the given keys by the source's, which covers inserts, updates and deletes.
 
     Keys compare after sanitising, as the target holds them. Without keys no data is written.
     """
-    with scratch_folder(target.spark) as scratch:
-        keys = materialize(sanitize_text(keys), scratch, target.spark)
-        rows = _rows_of_keys(source, keys)
-        return target.record_empty_load(stamp) if rows is None else target.merge(keys, rows, stamp)
+    with key_set(sanitize_text(keys)) as changed:
+        if not changed.size:
+            return target.record_empty_load(stamp)
+        return target.merge(changed, _rows_to_load(source, changed), stamp)
 
 
 def refresh_changed(
-    source: DataFrame, target: StoredTable, changes: ChangeFinder, cutoff: datetime | None, stamp: Stamp = UNSTAMPED
-) -> Version:
+    source: DataFrame, target: Target, changes: ChangeFinder, cutoff: datetime | None, stamp: Stamp = UNSTAMPED
+) -> Change:
     """Reload the keys that changed since the cutoff. Without a cutoff nothing is known, so reload all."""
     if cutoff is None:
         return rebuild(source, target, stamp)
     return reload_keys(source, target, changes(cutoff), stamp)
 
 
-def reconcile(source: DataFrame, target: StoredTable, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Version:
+def reconcile(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
     """Reload every key whose row counts differ. This needs no change feed, and misses changed values."""
-    return reload_keys(source, target, differing_keys(sanitize_text(source), target.read(), keys), stamp)
+    source_keys = sanitize_text(source.select(*map(named, keys)))
+    return reload_keys(source, target, differing_keys(source_keys, target.read(), keys), stamp)
 
 
-def repair(source: DataFrame, target: StoredTable, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Version:
+def repair(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
     """Like `reconcile`, but a hash of each row also reveals changed values. Reads all columns of both sides."""
     sides = (frame.withColumn("_hash", row_hash(source.schema)) for frame in (sanitize_text(source), target.read()))
     return reload_keys(source, target, differing_keys(*sides, [*keys, "_hash"]).drop("_hash"), stamp)
 
 
-def purge(target: StoredTable, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Version:
+def purge(target: Target, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
     """Delete every target row that matches a row of `keys`."""
-    with scratch_folder(target.spark) as scratch:
-        return target.merge(materialize(sanitize_text(keys), scratch), stamp=stamp)
+    with key_set(sanitize_text(keys)) as unwanted:
+        return target.merge(unwanted, stamp=stamp)
 
 
 def append_missing(
-    source: DataFrame, target: StoredTable, key: str, stamp: Stamp = UNSTAMPED, batch_rows: int = BATCH_ROWS
-) -> Version:
-    """Append the source rows whose key the target lacks, in files of at most `batch_rows` rows.
+    source: DataFrame, target: Target, key: str, stamp: Stamp = UNSTAMPED, batch_rows: int = BATCH_ROWS
+) -> Change:
+    """Append the source rows whose key the target lacks, in batches of at most `batch_rows` rows.
 
     The missing keys are found from the key column alone. Without any, no data is written.
     """
-    missing = drop_matching(sanitize_text(source).select(named(key)), target.read().select(named(key)))
-    with scratch_folder(target.spark) as scratch:
-        rows = _rows_of_keys(source, materialize(missing, scratch))
-        return target.record_empty_load(stamp) if rows is None else target.append(rows, stamp, batch_rows)
-
-
-def _rows_of_keys(source: DataFrame, keys: DataFrame) -> DataFrame | None:
-    """The sanitised source rows that match a row of `keys`, or None if there are no keys."""
-    leading = keys.schema[0]
-    some_ids = [row[0] for row in keys.select(named(leading.name)).take(PUSHED_IDS + 1)]
-    if not some_ids:
-        return None
-    if len(some_ids) <= PUSHED_IDS and None not in some_ids and isinstance(leading.dataType, IntegralType):
-        source = source.where(named(leading.name).isin(some_ids))
-    return keep_matching(sanitize_text(source), keys)
+    with key_set(missing_keys(sanitize_text(source.select(named(key))), target.read(), [key])) as missing:
+        if not missing.size:
+            return target.record_empty_load(stamp)
+        return target.append(_rows_to_load(source, missing), stamp, batch_rows)
+
+
+def _rows_to_load(source: DataFrame, keys: KeySet) -> DataFrame:
+    """The sanitised source rows of the keys, rebalanced so that a few from each scan task do not each get a file."""
+    return keys.matching(sanitize_text(source)).hint("rebalance")

@@ -6,8 +6,9 @@ from casemirror.extracts.publish import publish_report
 from casemirror.extracts.reports import toxicology_report
 from casemirror.replication import refresh
 from casemirror.session import run_together
-from casemirror.sources.store import RowCountError, StoredTable, TableStore
+from casemirror.sources.store import StoredTable, TableStore
 from casemirror.sources.tables import Tables, row_count
+from casemirror.sources.targets import RowCountError
 
 # The tables behind the toxicology extract, with the key by which each is reconciled instead of rebuilt.
 TOXICOLOGY_TABLES = {"cases": None, "code_items": None, "tox_results": "id"}
@@ -21,10 +22,10 @@ def serve_toxicology(
     def is_complete_after_update(name: str) -> bool:
         frame, target, key = source[name], store.table(name), TOXICOLOGY_TABLES[name]
         if key is None or refresh.schema_changed(frame, target):
-            version = refresh.rebuild(frame, target)
+            refresh.rebuild(frame, target)
         else:
-            version = refresh.reconcile(frame, target, [key])
-        return version.rows == row_count(source, name)
+            refresh.reconcile(frame, target, [key])
+        return target.row_count() == row_count(source, name)
 
     complete = run_together(store.spark, is_complete_after_update, TOXICOLOGY_TABLES)
     differing = [name for name, agrees in zip(TOXICOLOGY_TABLES, complete, strict=True) if not agrees]

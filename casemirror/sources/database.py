@@ -1,12 +1,12 @@
 """A relational database as source or target, through JDBC.
 
-Rows move between the database and the executors. Only catalog lookups, table definitions and a small
-histogram use a connection of the Spark application itself, so the JDBC jar must be on its class path too.
+Rows move between the database and the executors. Only catalog lookups, statements and a small histogram
+use a connection of the Spark application itself, so the JDBC jar must be on its class path too.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +18,7 @@ from casemirror.functions.columns import named
 from casemirror.session import split_hot_keys
 from casemirror.sources.schemas import mark_keys
 from casemirror.sources.tables import Tables, literal_rows
+from casemirror.sources.targets import RowCountError
 
 CATALOG_COLUMNS = (
     "table_schema string, table_name string, column_name string, ordinal_position int, data_type string, "
@@ -27,6 +28,9 @@ CATALOG_COLUMNS = (
 # JDBC reports unlimited text as having about this length or twice as much.
 UNLIMITED_LENGTH = 2**30 - 1
 
+# The longest VARCHAR that all common databases accept.
+COMPARABLE_LENGTH = 4_000
+
 HISTOGRAM_CELLS_PER_TASK = 4
 
 # COUNT(*) is a 32-bit integer in some databases.
@@ -67,7 +71,7 @@ class Database(Tables):
             self._quote_mark = connection.getMetaData().getIdentifierQuoteString().strip()
             wanted = schema or connection.getSchema()
         schemas = [name for (name,) in self._metadata(lambda catalog: catalog.getSchemas(), "TABLE_SCHEM")]
-        self._schema = wanted and (_find(wanted, schemas) or wanted)
+        self.schema = wanted and (_find(wanted, schemas) or wanted)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read_table(name)
@@ -92,7 +96,7 @@ class Database(Tables):
         integers = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
         if integers:
             divider = next((key for key in keys if key in integers), integers[0])
-            predicates = self._read_predicates(table, self._quoted(divider))
+            predicates = self._read_predicates(table, self.quoted(divider))
             frame = self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
         frame = mark_keys(frame, keys)
         return self._unshifted(frame.select(*map(named, columns)) if columns else frame)
@@ -105,7 +109,7 @@ class Database(Tables):
         """The schema's columns as catalog rows, with the name of a primary or foreign key that covers them."""
         constraints = {table: self._key_constraints(table) for table in self._table_names()}
         described = self._metadata(
-            lambda catalog: catalog.getColumns(catalog.getConnection().getCatalog(), self._schema, "%", "%"),
+            lambda catalog: catalog.getColumns(catalog.getConnection().getCatalog(), self.schema, "%", "%"),
             "TABLE_SCHEM",
             "TABLE_NAME",
             "COLUMN_NAME",
@@ -117,19 +121,62 @@ class Database(Tables):
         rows = [
             (schema, table, column, int(position), kind, *_type_sizes(kind, *sizes), constraints[table].get(column))
             for schema, table, column, position, kind, *sizes in described
-            if schema == self._schema and table in constraints
+            if schema == self.schema and table in constraints
         ]
         return literal_rows(self.spark, rows, CATALOG_COLUMNS)
 
+    def schema_of(self, name: str) -> StructType:
+        """A table's columns and their types."""
+        return self.spark.read.jdbc(self._url, self.sql_name(name), properties=self._options).schema
+
+    def quoted(self, name: str) -> str:
+        """An identifier as the database's SQL spells it."""
+        mark = self._quote_mark
+        return mark + name.replace(mark, mark * 2) + mark
+
+    def sql_name(self, name: str) -> str:
+        """A table's full name for use in SQL, in its stored spelling if it exists."""
+        return self._qualified(_find(name, self._table_names()) or name)
+
+    def comparable(self, name: str, column: str) -> str:
+        """A table's column for use in an SQL comparison. Databases that hold text as CLOB cannot compare that."""
+        table = self.sql_name(name)
+        value = f"{table}.{self.quoted(column)}"
+        with self._connect() as connection, _prepare(connection, f"SELECT {value} FROM {table}") as statement:
+            is_clob = statement.getMetaData().getColumnTypeName(1).upper().endswith("CLOB")
+        return f"CAST({value} AS VARCHAR({COMPARABLE_LENGTH}))" if is_clob else value
+
+    def fetch(self, query: str, *values: object) -> list[tuple[str | None, ...]]:
+        """The few rows of a query, as text. `values` fill its `?` markers."""
+        with self._connect() as connection, _prepare(connection, query, *values) as statement:
+            result = statement.executeQuery()
+            return _fetch(result, range(1, result.getMetaData().getColumnCount() + 1))
+
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[..., int]]:
+        """Gives a function that runs a statement with values and counts its rows. All take effect, or none."""
+        with self._connect() as connection:
+
+            def update(text: str, *values: object) -> int:
+                with _prepare(connection, text, *values) as statement:
+                    return statement.executeLargeUpdate()
+
+            connection.setAutoCommit(False)
+            try:
+                yield update
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def execute(self, text: str) -> None:
         """Run a statement in the database's own dialect."""
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            statement.execute(text)
+        with self.transaction() as update:
+            update(text)
 
     def drop_table(self, name: str) -> None:
         """Drop the table if it exists."""
         if name in self:
-            self.execute(f"DROP TABLE {self._qualified(self._stored_name(name))}")
+            self.execute(f"DROP TABLE {self.sql_name(name)}")
 
     def create_table(self, name: str, schema: StructType, overwrite: bool = True) -> None:
         """Create an empty typed table. An existing one is dropped first or, without `overwrite`, an error."""
@@ -142,11 +189,25 @@ class Database(Tables):
     def append(self, frame: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> None:
         """Insert rows by column name, in batches of at most `batch_rows`."""
         options = {**self._options, "batchsize": str(batch_rows), "numPartitions": str(self._connections)}
-        self._unshifted(frame).write.jdbc(self._url, self._qualified(self._stored_name(name)), "append", options)
+        self._unshifted(frame).write.jdbc(self._url, self.sql_name(name), "append", options)
+
+    def load(self, frame: DataFrame, name: str, batch_rows: int = BATCH_ROWS, attempts: int = 3) -> int:
+        """Drop the table if present, create it with the frame's columns, insert all rows and count them.
+
+        Each task inserts in one transaction, but one whose executor is lost just after committing is run
+        again and inserts twice. The count reveals that, and the load then starts over.
+        """
+        expected = frame.count()
+        for _ in range(attempts):
+            self.create_table(name, frame.schema, overwrite=True)
+            self.append(frame, name, batch_rows)
+            if self.row_count(name) == expected:
+                return expected
+        raise RowCountError(f"{name} holds {self.row_count(name)} rows instead of {expected}")
 
     def row_count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""
-        [(rows,)] = self._numbers(f"SELECT {_COUNT} FROM {self._qualified(self._stored_name(name))}")
+        [(rows,)] = self._numbers(f"SELECT {_COUNT} FROM {self.sql_name(name)}")
         return rows
 
     def _unshifted(self, frame: DataFrame) -> DataFrame:
@@ -188,32 +249,28 @@ class Database(Tables):
 
     def _key_constraints(self, table: str) -> dict[str, str]:
         """The table's key columns, those of the primary key first, each with a constraint on it."""
-        place = (None, self._schema, table)
+        place = (None, self.schema, table)
         primary = self._metadata(lambda catalog: catalog.getPrimaryKeys(*place), "COLUMN_NAME", "PK_NAME")
         foreign = self._metadata(lambda catalog: catalog.getImportedKeys(*place), "FKCOLUMN_NAME", "FK_NAME")
         return dict(primary + foreign)
 
     def _table_names(self) -> list[str]:
         found = self._metadata(
-            lambda catalog: catalog.getTables(catalog.getConnection().getCatalog(), self._schema, "%", None),
+            lambda catalog: catalog.getTables(catalog.getConnection().getCatalog(), self.schema, "%", None),
             "TABLE_SCHEM",
             "TABLE_NAME",
             "TABLE_TYPE",
         )
-        return [name for schema, name, kind in found if schema == self._schema and kind.endswith(("TABLE", "VIEW"))]
+        return [name for schema, name, kind in found if schema == self.schema and kind.endswith(("TABLE", "VIEW"))]
 
     def _stored_name(self, name: str) -> str:
         stored = _find(name, self._table_names())
         if stored is None:
-            raise KeyError(f"No table {name!r} in schema {self._schema}")
+            raise KeyError(f"No table {name!r} in schema {self.schema}")
         return stored
 
     def _qualified(self, table: str) -> str:
-        return ".".join(self._quoted(part) for part in (self._schema, table) if part)
-
-    def _quoted(self, name: str) -> str:
-        mark = self._quote_mark
-        return mark + name.replace(mark, mark * 2) + mark
+        return ".".join(self.quoted(part) for part in (self.schema, table) if part)
 
     def _metadata(self, ask: Callable[[JavaObject], JavaObject], *columns: str) -> list[tuple[str, ...]]:
         with self._connect() as connection:
@@ -221,10 +278,7 @@ class Database(Tables):
 
     def _numbers(self, query: str) -> list[tuple[int, ...]]:
         """The rows of a query that returns a few whole numbers, with 0 for null."""
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(query)
-            rows = _fetch(result, range(1, result.getMetaData().getColumnCount() + 1))
-        return [tuple(int(value or 0) for value in row) for row in rows]
+        return [tuple(int(value or 0) for value in row) for row in self.fetch(query)]
 
     def _connect(self) -> closing:
         jvm = self.spark._jvm
@@ -243,6 +297,13 @@ def _type_sizes(type_name: str, size: str | None, digits: str | None) -> tuple[i
     return None, None, None
 
 
+def _prepare(connection: JavaObject, text: str, *values: object) -> closing:
+    statement = connection.prepareStatement(text)
+    for position, value in enumerate(values, start=1):
+        statement.setObject(position, value)
+    return closing(statement)
+
+
 def _fetch(result: JavaObject, columns: Sequence[str | int]) -> list[tuple[str, ...]]:
     rows = []
     with closing(result):

@@ -69,15 +69,16 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Move an entry to a name that is still free."""
-        destination = self._locate(new_name)
+    def move(self, name: str, new_name: str, to: "Folder | None" = None) -> None:
+        """Move an entry to a name that is still free, here or in another folder of the same file system."""
+        to = to or self
+        destination = to._locate(new_name)
         self._system.mkdirs(destination.getParent())
         with _MOVING:
-            moved = not self.has(new_name) and self._system.rename(self._locate(name), destination)
+            moved = not to.has(new_name) and self._system.rename(self._locate(name), destination)
         if not moved:
-            error = FileExistsError if self.has(new_name) else OSError
-            raise error(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
+            error = FileExistsError if to.has(new_name) else OSError
+            raise error(f"Cannot move {self.path_of(name)} to {to.path_of(new_name)}")
 
     def create(self, name: str = ".") -> None:
         """Create the folder, or a folder in it, unless it exists."""

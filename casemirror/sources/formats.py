@@ -5,8 +5,10 @@ from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemirror.functions.columns import observed
 from casemirror.sources.files import Folder, literal_path
 from casemirror.sources.tables import literal_rows
 
@@ -33,12 +35,14 @@ READ_OPTIONS = {
 PARQUET_MAGIC = b"PAR1"
 
 
-def write_files(frame: DataFrame, path: str, file_format: str = "parquet", file_rows: int | None = None) -> None:
-    """Write a frame to a folder that does not exist yet, with at most `file_rows` rows in a file."""
+def write_files(frame: DataFrame, path: str, file_format: str = "parquet", file_rows: int | None = None) -> int:
+    """Write a frame to a new folder, with at most `file_rows` rows in a file, and return its number of rows."""
+    frame, observation = observed(frame, rows=F.count("*"))
     writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format])
     if file_rows:
         writer = writer.option("maxRecordsPerFile", file_rows)
     writer.save(path)
+    return observation.get["rows"]
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | None) -> DataFrame:

@@ -32,13 +32,13 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Folder(spark, shared_folder(spark)).temporary_folder()
 
 
-def materialize(frame: DataFrame, folder: str | None = None, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a frame once and read it back from `folder`, by default the shared folder.
 
     That cuts its lineage, survives lost executors and tells Spark its true size, by which later joins
-    choose between broadcast and shuffle. `spark` is the session to read in, by default the frame's.
+    choose between broadcast and shuffle.
     """
-    spark = spark or frame.sparkSession
+    spark = frame.sparkSession
     path = f"{folder or shared_folder(spark)}/rows-{uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemirror.functions.columns import quoted
 from casemirror.sources.tables import Tables
 
 
@@ -15,7 +16,7 @@ def run_query(spark: SparkSession, text: str, tables: Tables, parameters: Mappin
     """
     frames = {f"table{index}": frame for index, frame in enumerate(tables.values())}
     bindings = ", ".join(
-        f"`{_literally(name.replace('`', '``'))}` AS (SELECT * FROM {{{slot}}})"
+        f"{_literally(quoted(name))} AS (SELECT * FROM {{{slot}}})"
         for name, slot in zip(tables, frames, strict=True)
     )
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)

@@ -10,44 +10,26 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemirror.functions.columns import named
-from casemirror.operators.joins import drop_matching, flag_matches
+from casemirror.functions.columns import is_true, observed
+from casemirror.operators.key_sets import KeySet
+from casemirror.operators.stacking import stack
 from casemirror.session import split_hot_keys
 from casemirror.sources.files import Folder
 from casemirror.sources.formats import detect_format, read_files, write_files
 from casemirror.sources.schemas import conform
 from casemirror.sources.tables import Tables, literal_rows
+from casemirror.sources.targets import UNSTAMPED, Change, RowCountError, Stamp
 
 DATA_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
-class RowCountError(RuntimeError):
-    """A copy does not hold as many rows as its source."""
-
-
-@dataclass(frozen=True)
-class Stamp:
-    """What a writer saves together with a change.
-
-    `at` is the time under which the change belongs in the copy log. `progress` holds counters, such as a
-    stream's batch number, that later versions inherit, so a restarted writer can tell what it has done.
-    """
-
-    at: datetime | None = None
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-
-UNSTAMPED = Stamp()
-
-
 @dataclass(frozen=True)
 class Contents:
     """Stored files or folders, and how to read them."""
@@ -64,14 +46,10 @@ class Contents:
 
 
 @dataclass(frozen=True)
-class Version:
-    """A finished change. An absent table has no `contents`, and a pure deletion has no `loaded` count."""
+class Version(Change):
+    """A change together with the table as it left it. An absent table has no `contents`."""
 
-    number: int = 0
     contents: Contents | None = None
-    deleted: int = 0
-    loaded: int | None = None
-    at: str | None = None
     progress: Mapping[str, int] = field(default_factory=dict)
 
     @property
@@ -85,18 +63,24 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
         self.name = self.path.rpartition("/")[2]
+        self._last_seen = Version()
 
     def latest(self) -> Version:
-        """The newest version, or an empty one for a table never written. Reads no data."""
-        number = self._latest_number()
-        return self._version(number) if number else Version()
-
-    def versions_after(self, number: int) -> list[Version]:
+        """The newest version, or an empty one for a table never written. Only the first call lists the records."""
+        seen = self._last_seen
+        number = seen.number or int((self.folder.last_name("_versions/*.json") or "0").removesuffix(".json"))
+        while self.folder.has(_record_name(number + 1)):
+            number += 1
+        if number != seen.number:
+            seen = self._last_seen = self._version(number)
+        return seen
+
+    def changes_after(self, number: int) -> list[Version]:
         """The versions that followed the given one, oldest first."""
-        return [self._version(later) for later in range(number + 1, self._latest_number() + 1)]
+        return [self._version(later) for later in range(number + 1, self.latest().number + 1)]
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
@@ -106,6 +90,14 @@ class StoredTable:
         """The current files, schema and row count of a table that must exist."""
         return self._required(self.latest())
 
+    def schema(self) -> StructType:
+        """The columns and their types."""
+        return self.contents().schema
+
+    def row_count(self) -> int:
+        """The number of rows; 0 for an absent table. Reads no data."""
+        return self.latest().rows
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the frame."""
         return self._read(self.contents())
@@ -127,29 +119,35 @@ class StoredTable:
 
         A partitioned folder is copied instead, because its files alone lack the partition columns.
         """
-        base, root = self.latest(), Folder(self.spark, path).path
+        root = Folder(self.spark, path).path
         file_format = detect_format(self.spark, [root])
         frame = read_files(self.spark, [root], file_format, schema)
         if any("=" in unquote(uri).removeprefix(root) for uri in _file_uris(frame)):
             return self.replace(frame)
-        contents = Contents([root], frame.schema.json(), frame.count(), file_format)
-        return self._commit(base, contents, base.rows, contents.rows)
+        return self.replace(Contents([root], frame.schema.json(), frame.count(), file_format))
 
     def replace(
-        self, frame: DataFrame, stamp: Stamp = UNSTAMPED, file_format: str = "parquet", expected_rows: int | None = None
+        self,
+        rows: DataFrame | Contents,
+        stamp: Stamp = UNSTAMPED,
+        file_format: str = "parquet",
+        expected_rows: int | None = None,
     ) -> Version:
-        """Replace schema and rows. With `expected_rows`, any other stored count leaves the old table in place."""
+        """Replace schema and rows by a frame or by written files.
+
+        With `expected_rows` the files are read back first, and any other count leaves the old table in place.
+        """
         base = self.latest()
-        written = self._write(frame, base, file_format)
-        if expected_rows not in (None, written.rows):
-            raise RowCountError(f"Wrote {written.rows} rows to {self.path} instead of {expected_rows}")
+        written = rows if isinstance(rows, Contents) else self._write(rows, file_format)
+        if expected_rows is not None and (found := self._read(written).count()) != expected_rows:
+            raise RowCountError(f"Wrote {found} rows to {self.path} instead of {expected_rows}")
         return self._commit(base, written, base.rows, written.rows, stamp)
 
-    def append(self, frame: DataFrame, stamp: Stamp = UNSTAMPED, file_rows: int | None = None) -> Version:
-        """Add rows by column name, at most `file_rows` to a file, without touching the stored ones."""
+    def append(self, rows: DataFrame | Contents, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Version:
+        """Add written files, or a frame by column name with at most `batch_rows` to a file. Stored ones stay."""
         base = self.latest()
         before = self._columnar(base)
-        added = self._write(conform(frame, before.schema), base, file_rows=file_rows)
+        added = rows if isinstance(rows, Contents) else self._write(conform(rows, before.schema), file_rows=batch_rows)
         after = Contents([*before.paths, *added.paths], before.schema_json, before.rows + added.rows)
         return self._commit(base, after if added.rows else before, 0, added.rows, stamp)
 
@@ -158,65 +156,48 @@ class StoredTable:
         base = self.latest()
         return self._commit(base, self._required(base), 0, 0, stamp)
 
-    def merge(self, keys: DataFrame, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Version:
-        """Delete every row that matches a row of `keys` and add `incoming`, as one change.
+    def merge(self, keys: KeySet, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Version:
+        """Delete every row that has one of the keys and add `incoming`, as one change.
 
-        A scan of the key columns finds the files with a match, and only those are rewritten. `keys` is
-        evaluated twice, so materialise it if it is costly or can change.
+        A scan of the key columns finds the files with a match, and only those are rewritten.
         """
         base = self.latest()
         before = self._columnar(base)
-        untouched, touched = _split_files(self._read(before), keys) if before.rows else ([], {})
+        untouched, touched = _split_files(self._read(before), keys)
         if incoming is None and not touched:
             return self._commit(base, before, 0, None, stamp)
 
-        rewritten = drop_matching(read_files(self.spark, list(touched), "parquet", before.schema), keys)
+        rows = keys.flag(read_files(self.spark, touched, "parquet", before.schema), "_matched")
         if incoming is not None:
-            rewritten = rewritten.unionByName(conform(incoming, before.schema))
-        written = self._write(rewritten, base)
-
-        rows = before.rows - sum(file.rows for file in touched.values()) + written.rows
-        deleted = sum(file.matches for file in touched.values())
-        loaded = None if incoming is None else rows - before.rows + deleted
-        after = Contents([*untouched, *written.paths], before.schema_json, rows)
-        return self._commit(base, after, deleted, loaded, stamp)
-
-    def used_folders(self) -> set[str]:
-        """The table's own folders that hold its current rows."""
-        contents = self.latest().contents
-        own = re.compile(f"{re.escape(self.path)}/{DATA_FOLDER.pattern}")
-        return {match.group() for match in map(own.match, contents.paths if contents else []) if match}
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, for a retention policy to expire. None is being written."""
-        current = self.latest().number
-        folders = filter(None, map(DATA_FOLDER.fullmatch, self._folder.names()))
-        settled = {self._folder.path_of(folder.group()) for folder in folders if int(folder.group(1)) <= current}
-        return sorted(settled - self.used_folders())
-
-    def _write(
-        self, frame: DataFrame, base: Version, file_format: str = "parquet", file_rows: int | None = None
-    ) -> Contents:
-        """Write a new folder. Rows are counted in the files, so retried tasks cannot inflate the count."""
-        path = self._folder.path_of(f"v{base.number + 1:06d}-{uuid4().hex[:12]}")
-        write_files(frame, path, file_format, file_rows)
-        schema = frame.schema.toNullable()
-        return Contents([path], schema.json(), read_files(self.spark, [path], file_format, schema).count(), file_format)
+            rows = stack([rows, conform(incoming, before.schema)])
+        matched = F.col("_matched")
+        rows, observation = observed(rows, deleted=F.count_if(matched), loaded=F.count_if(matched.isNull()))
+        written = self._write(rows.where(~is_true(matched)).drop("_matched"))
+
+        deleted, loaded = observation.get["deleted"], observation.get["loaded"]
+        after = Contents([*untouched, *written.paths], before.schema_json, before.rows - deleted + loaded)
+        contents = after if deleted or loaded else before
+        return self._commit(base, contents, deleted, None if incoming is None else loaded, stamp)
+
+    def new_folder_name(self) -> str:
+        """An unused name for the files of the next change."""
+        return f"v{self.latest().number + 1:06d}-{uuid4().hex[:12]}"
+
+    def _write(self, frame: DataFrame, file_format: str = "parquet", file_rows: int | None = None) -> Contents:
+        path = self.folder.path_of(self.new_folder_name())
+        rows = write_files(frame, path, file_format, file_rows)
+        return Contents([path], frame.schema.toNullable().json(), rows, file_format)
 
     def _commit(
         self, base: Version, contents: Contents | None, deleted: int, loaded: int | None, stamp: Stamp = UNSTAMPED
     ) -> Version:
         at = stamp.at.isoformat() if stamp.at else None
-        version = Version(base.number + 1, contents, deleted, loaded, at, {**base.progress, **stamp.progress})
-        self._folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
+        version = Version(base.number + 1, deleted, loaded, at, contents, {**base.progress, **stamp.progress})
+        self.folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
         return version
 
-    def _latest_number(self) -> int:
-        name = self._folder.last_name("_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
     def _version(self, number: int) -> Version:
-        values = json.loads(self._folder.read_text(_record_name(number)))
+        values = json.loads(self.folder.read_text(_record_name(number)))
         contents = values.pop("contents")
         return Version(contents=Contents(**contents) if contents else None, **values)
 
@@ -274,21 +255,40 @@ class StoredSchema(Tables):
         return sum(1 for _ in self)
 
 
-def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], dict[str, Row]]:
-    """The files without a row that matches `keys`, and the others with their counts of `rows` and `matches`.
+def write_split(frame: DataFrame, passes: Column, passed: StoredTable, failed: StoredTable) -> list[Contents]:
+    """Compute a frame once, and write each row into the folder of one of two tables.
+
+    Returns the files for `passed` and for `failed`. Neither table changes until it is given them.
+    """
+    marked, observation = observed(
+        frame.withColumn("outcome", F.when(passes, "passed").otherwise("failed")),
+        **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("passed", "failed")},
+    )
+    parts = []
+    with passed.folder.temporary_folder() as path:
+        staging = Folder(passed.spark, f"{path}/rows")
+        marked.write.partitionBy("outcome").parquet(staging.path)
+        for outcome, table in (("passed", passed), ("failed", failed)):
+            name = table.new_folder_name()
+            staging.create(f"outcome={outcome}")
+            staging.move(f"outcome={outcome}", name, table.folder)
+            schema_json = frame.schema.toNullable().json()
+            parts.append(Contents([table.folder.path_of(name)], schema_json, observation.get[outcome]))
+    return parts
+
+
+def _split_files(stored: DataFrame, keys: KeySet) -> tuple[list[str], list[str]]:
+    """The files that certainly hold none of the keys, and the others. A table's only file is not searched.
 
     Rows carry a hash of their file's path through the join. The result is no longer than the file listing.
     """
-    listed = literal_rows(stored.sparkSession, [[uri] for uri in _file_uris(stored)], "uri string")
+    uris = _file_uris(stored)
+    if len(uris) <= 1:
+        return [], [unquote(uri) for uri in uris]
+    listed = literal_rows(stored.sparkSession, [[uri] for uri in uris], "uri string")
     paths = {file: unquote(uri) for file, uri in listed.select(F.xxhash64("uri"), "uri").collect()}
-
-    located = stored.select(*map(named, keys.columns), F.xxhash64("_metadata.file_path").alias("_file"))
-    per_file = (
-        flag_matches(located, keys, "_matched")
-        .groupBy("_file")
-        .agg(F.count("*").alias("rows"), F.count_if("_matched").alias("matches"))
-    )
-    touched = {paths.pop(row["_file"]): row for row in per_file.where(F.col("matches") > 0).collect()}
+    matches = keys.matching(stored.withColumn("_file", F.xxhash64("_metadata.file_path")))
+    touched = [paths.pop(file) for (file,) in matches.select("_file").distinct().collect()]
     return sorted(paths.values()), touched
 
 

@@ -13,12 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from casemirror.sources.files import literal_path
-from casemirror.sources.store import Stamp, StoredTable
+from casemirror.sources.store import StoredTable
+from casemirror.sources.targets import Stamp
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder or its subfolders."""
-    return spark.readStream.schema(schema).parquet(literal_path(folder), recursiveFileLookup=True)
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder or its subfolders, about `batch_bytes` at a time."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

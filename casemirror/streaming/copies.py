@@ -32,11 +32,12 @@ def follow_audits(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(target):
-            ids = audits_of(batch.rows, table).select(F.col("table_id").alias(id_column)).distinct()
+            ids = audits_of(batch.rows, table).select(F.col("table_id").alias(id_column))
             # The clock is read before the source, so that no change falls behind the logged time.
             stamp = batch.stamp(clock())
             reload_keys(source[table], target, ids, stamp)
         log.catch_up({table: target})
 
-    target.create(source[table].schema)
+    if not target.exists():
+        target.create(source[table].schema)
     return schedule.start(audits, apply)

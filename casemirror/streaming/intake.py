@@ -7,57 +7,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemirror.functions.lab import numeric_or_null, qualitative_result
-from casemirror.operators.joins import drop_matching, lookup
+from casemirror.operators.joins import drop_matching, lookup, referenced
 from casemirror.records import live_results
-from casemirror.sources.scratch import materialize, scratch_folder
-from casemirror.sources.store import StoredTable
+from casemirror.sources.store import StoredTable, write_split
 from casemirror.sources.tables import Tables, literal_rows
 from casemirror.streaming.batches import Batch, Schedule
-from casemirror.surveillance.keywords import matching_cases
+from casemirror.surveillance.keywords import cases_of, noted_certificates
 
 
 def alert_on_keywords(
     certificates: DataFrame, schedule: Schedule, *, source: Tables, terms: Sequence[str], alerts: StoredTable
 ) -> StreamingQuery:
     """Append one alert per case number, in the first batch that brings a certificate of it with all terms."""
+    noted = noted_certificates(certificates, terms)
 
-    def alerted(arrived: DataFrame) -> DataFrame:
-        matched = matching_cases(source["cases"], arrived, terms)
+    def alerted(certificate_ids: DataFrame) -> DataFrame:
+        matched = cases_of(certificate_ids, source["cases"])
         return matched.groupBy("case_num").agg(F.min("certificate_id").alias("certificate_id"))
 
     def raise_alerts(batch: Batch) -> None:
         if batch.is_new_to(alerts):
             alerts.append(drop_matching(alerted(batch.rows), alerts.read().select("case_num")), batch.stamp())
 
-    alerts.create(alerted(literal_rows(alerts.spark, [], certificates.schema)).schema)
-    return schedule.start(certificates, raise_alerts)
+    if not alerts.exists():
+        alerts.create(alerted(literal_rows(alerts.spark, [], noted.schema)).schema)
+    return schedule.start(noted, raise_alerts)
 
 
 def ingest_lab_results(
     results: DataFrame, schedule: Schedule, *, source: Tables, accepted: StoredTable, quarantine: StoredTable
 ) -> StreamingQuery:
     """Clean live results and append them with their case number, or to the quarantine if they have no case."""
-    outputs = ((accepted, F.col("known_case").isNotNull()), (quarantine, F.col("known_case").isNull()))
+    outputs = (accepted, quarantine)
 
     def cleaned(arrived: DataFrame) -> DataFrame:
-        # Narrowing the cases to the batch's own first spares a shuffle of all of them for a small batch.
-        cases = source["cases"].join(arrived.select(F.col("case_id").alias("id")).distinct(), "id", "left_semi")
-        text = F.col("result_text")
-        return lookup(live_results(arrived), cases, "case_id", "case_num", known_case="id").withColumns(
+        cases, text = referenced(source["cases"], arrived, "case_id"), F.col("result_text")
+        rows = lookup(live_results(arrived), cases, "case_id", "case_num", known_case="id").withColumns(
             {
                 "quant_result": numeric_or_null(text),
                 "qualitative_result": qualitative_result(F.col("qualitative_result"), text),
+                "quarantined": F.col("known_case").isNull(),
             }
         )
+        return rows.drop("known_case")
 
     def store(batch: Batch) -> None:
-        with scratch_folder(accepted.spark) as scratch:
-            rows = materialize(cleaned(batch.rows), scratch, accepted.spark)
-            for table, belongs in outputs:
+        if any(map(batch.is_new_to, outputs)):
+            parts = write_split(cleaned(batch.rows), ~F.col("quarantined"), *outputs)
+            for table, part in zip(outputs, parts, strict=True):
                 if batch.is_new_to(table):
-                    table.append(rows.where(belongs).drop("known_case"), batch.stamp())
+                    table.append(part, batch.stamp())
 
-    schema = cleaned(literal_rows(accepted.spark, [], results.schema)).drop("known_case").schema
-    for table, _ in outputs:
-        table.create(schema)
+    if not all(table.exists() for table in outputs):
+        schema = cleaned(literal_rows(accepted.spark, [], results.schema)).schema
+        for table in outputs:
+            table.create(schema)
     return schedule.start(results, store)

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemirror.defaults import CLOCK, KEYWORDS
 from casemirror.operators.stacking import stack
@@ -14,7 +13,7 @@ from casemirror.sources.tables import FolderTables
 from casemirror.streaming.copies import follow_audits
 from casemirror.streaming.intake import alert_on_keywords, ingest_lab_results
 from casemirror.streaming.replay import replay
-from casemirror.streaming.summaries import EDIT_BURSTS, HOURLY_CHANGES, RECORD_CHANGES, Summary, maintain_summary
+from casemirror.streaming.summaries import EDIT_BURSTS, HOURLY_CHANGES, RECORD_CHANGES, Summary, maintain_summaries
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +56,15 @@ def stream_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, quarantine = store.table("toxicology"), store.table("quarantine")
     job = partial(ingest_lab_results, source=tables, accepted=accepted, quarantine=quarantine)
     replay(tables["tox_results"], new_work_folder(spark, "replay"), job)
-    shown = ("case_num", "entered_date", "analyte", "quant_result", "qualitative_result")
-    return stack(
-        table.read().select("id", F.lit(table is quarantine).alias("quarantined"), *shown)
-        for table in (accepted, quarantine)
+    return stack([accepted.read(), quarantine.read()]).select(
+        "id", "quarantined", "case_num", "entered_date", "analyte", "quant_result", "qualitative_result"
     )
 
 
 def _summarize_audits(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:
     tables, store = _open(spark, data_dir)
     table = store.table("summary")
-    job = partial(maintain_summary, summary=summary, table=table, seen_ids=store.table("seen_ids"))
+    job = partial(maintain_summaries, history=store.table("audit_history"), tables={summary: table})
     replay(tables["audits"], new_work_folder(spark, "replay"), job)
     return table.read()
 

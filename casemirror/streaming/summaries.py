@@ -1,11 +1,11 @@
 """Stored summaries of the audit feed that are corrected as rows arrive.
 
 Audits can come months late and can be repeated at any distance, so no watermark is safe, and Spark's
-state store would grow without end on the executors. The ids seen so far are kept in a stored table
-instead. Each batch is summarised on its own and folded into the stored rows of the keys it touches.
+state store would grow without end on the executors. Each batch's unseen audits are appended to a stored
+history instead, and every summary then folds in the part of the history that it lacks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,96 +15,133 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemirror.functions.times import hour_start
 from casemirror.operators.bursts import burst_fragments, merge_bursts
-from casemirror.operators.joins import keep_matching
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.operators.key_sets import key_set
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import literal_rows
+from casemirror.sources.targets import Stamp
 from casemirror.streaming.batches import Batch, Schedule
 
 # A longer pause between two changes of a case starts a new burst.
 BURST_GAP = timedelta(hours=6)
 
+# A summary with at most this many rows per new audit is regrouped whole, which takes one aggregation.
+# In a larger one, only the rows of the new audits' keys are looked up and replaced.
+REGROUP_RATIO = 10
+
+# The progress counter in which a summary keeps how many audits of the history it has folded in.
+FOLDED = "folded_audits"
+
 
 @dataclass(frozen=True)
 class Summary:
     """A summary that can be built in parts.
 
-    Audits with a null in `required` are left out. `partial` turns distinct audits into partial rows,
-    and `combine` reduces any partial or stored rows to final ones without mixing different `keys`.
+    `partial` turns distinct audits into partial rows, and `combine` reduces any partial or stored rows
+    to final ones without mixing different `keys`.
     """
 
-    required: Sequence[str]
-    keys: Sequence[str]
+    keys: tuple[str, ...]
     partial: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
 
-HOURLY_CHANGES = Summary(
-    required=["dte"],
-    keys=["table_name", "hour_start"],
-    partial=lambda audits: audits.select(
+def _hour_rows(audits: DataFrame) -> DataFrame:
+    return audits.dropna(subset="dte").select(
         F.lower("table_name").alias("table_name"),
         hour_start(F.col("dte")).alias("hour_start"),
         F.lit(1).alias("changes"),
         F.col("case_number").isNull().cast("int").alias("without_case"),
-    ),
-    combine=lambda rows: rows.groupBy("table_name", "hour_start").agg(
+    )
+
+
+def _combine_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("table_name", "hour_start").agg(
         F.sum("changes").alias("changes"), F.sum("without_case").alias("without_case")
-    ),
-)
+    )
 
-RECORD_CHANGES = Summary(
-    required=["table_name", "table_id"],
-    keys=["table_name", "table_id"],
-    partial=lambda audits: audits.select(
+
+def _record_rows(audits: DataFrame) -> DataFrame:
+    return audits.dropna(subset=["table_name", "table_id"]).select(
         F.lower("table_name").alias("table_name"),
         "table_id",
         F.lit(1).alias("changes"),
         F.col("id").alias("last_audit_id"),
         "case_number",
         F.col("dte").alias("last_change"),
-    ),
-    combine=lambda rows: rows.groupBy("table_name", "table_id").agg(
+    )
+
+
+def _combine_records(rows: DataFrame) -> DataFrame:
+    # Keeping a text makes Spark aggregate by sorting, which is much faster with the selective key first.
+    combined = rows.groupBy("table_id", "table_name").agg(
         F.sum("changes").alias("changes"),
         F.max("last_audit_id").alias("last_audit_id"),
         F.max_by("case_number", "last_audit_id").alias("case_number"),
         F.max("last_change").alias("last_change"),
-    ),
-)
+    )
+    return combined.select(rows.columns)
+
+
+def _burst_rows(audits: DataFrame) -> DataFrame:
+    return burst_fragments(audits.dropna(subset=["case_number", "dte"]), "case_number", "dte", BURST_GAP)
+
+
+def _combine_bursts(rows: DataFrame) -> DataFrame:
+    return merge_bursts(rows, "case_number", BURST_GAP)
+
+
+HOURLY_CHANGES = Summary(("table_name", "hour_start"), _hour_rows, _combine_hours)
+RECORD_CHANGES = Summary(("table_id", "table_name"), _record_rows, _combine_records)
+EDIT_BURSTS = Summary(("case_number",), _burst_rows, _combine_bursts)
 
-EDIT_BURSTS = Summary(
-    required=["case_number", "dte"],
-    keys=["case_number"],
-    partial=lambda audits: burst_fragments(audits, "case_number", "dte", BURST_GAP),
-    combine=lambda rows: merge_bursts(rows, "case_number", BURST_GAP),
-)
+SUMMARIES = {"hourly_changes": HOURLY_CHANGES, "record_changes": RECORD_CHANGES, "edit_bursts": EDIT_BURSTS}
 
 
-def maintain_summary(
-    audits: DataFrame, schedule: Schedule, *, summary: Summary, table: StoredTable, seen_ids: StoredTable
+def maintain_summaries(
+    audits: DataFrame, schedule: Schedule, *, history: StoredTable, tables: Mapping[Summary, StoredTable]
 ) -> StreamingQuery:
-    """Keep `table` equal to the summary of all distinct audits so far, whatever their order and batching."""
-    spark = table.spark
-
-    def fold(batch: Batch) -> None:
-        # The ids are stored last, so a batch that was interrupted finds the same audits unseen again.
-        if not batch.is_new_to(seen_ids):
-            return
-        with scratch_folder(spark) as scratch:
-            unseen = materialize(_unseen(batch.rows, seen_ids.read()), scratch, spark)
-            if batch.is_new_to(table):
-                parts = summary.partial(unseen)
-                keys = parts.select(*summary.keys)
-                table.merge(keys, summary.combine(keep_matching(table.read(), keys).unionByName(parts)), batch.stamp())
-            seen_ids.append(unseen.select("id"), batch.stamp())
-
-    no_audits = literal_rows(spark, [], audits.schema)
-    table.create(summary.combine(summary.partial(no_audits)).schema)
-    seen_ids.create(no_audits.select("id").schema)
-    return schedule.start(audits.dropna(subset=list(summary.required)), fold)
-
-
-def _unseen(audits: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """The distinct audits with a new id. Ids rise, so the lower bound lets the scan skip most stored ones."""
-    candidates = seen_ids.where(F.col("id") >= audits.agg(F.min("id")).scalar())
-    return audits.distinct().join(candidates, "id", "left_anti")
+    """Keep each table equal to its summary of all distinct audits so far, whatever their order and batching.
+
+    A summary that is added later catches up from the history with the next batch.
+    """
+
+    def store(batch: Batch) -> None:
+        if batch.is_new_to(history):
+            history.append(_after(_unseen(batch.rows, history), history.row_count()), batch.stamp())
+        for summary, table in tables.items():
+            fold_history(history, summary, table)
+
+    no_audits = literal_rows(history.spark, [], audits.schema)
+    history.create(_after(no_audits, 0).schema)
+    for summary, table in tables.items():
+        if not table.exists():
+            table.create(summary.combine(summary.partial(no_audits)).schema)
+    return schedule.start(audits, store)
+
+
+def fold_history(history: StoredTable, summary: Summary, table: StoredTable) -> None:
+    """Fold into a summary the audits that the history has gained since the summary was last written."""
+    folded, arrived = table.latest().progress.get(FOLDED, 0), history.row_count()
+    if folded == arrived:
+        return
+    parts = summary.partial(history.read().where(F.col("audits_before") >= folded))
+    stamp = Stamp(progress={FOLDED: arrived})
+    if table.row_count() <= REGROUP_RATIO * (arrived - folded):
+        table.replace(summary.combine(table.read().unionByName(parts)), stamp)
+    else:
+        with key_set(parts.select(*summary.keys)) as keys:
+            table.merge(keys, summary.combine(keys.matching(table.read()).unionByName(parts)), stamp)
+
+
+def _after(audits: DataFrame, stored_rows: int) -> DataFrame:
+    """Mark a batch with the size of the history before it, by which scans skip the files of earlier batches."""
+    return audits.withColumn("audits_before", F.lit(stored_rows).cast("bigint"))
+
+
+def _unseen(audits: DataFrame, history: StoredTable) -> DataFrame:
+    """The distinct audits with a new id. Both steps share one shuffle and sort by id.
+
+    Ids rise, so the lower bound lets the scan skip most of the history.
+    """
+    seen = history.read().where(F.col("id") >= audits.agg(F.min("id")).scalar()).select("id")
+    return audits.dropDuplicates(["id"]).join(seen.hint("merge"), "id", "left_anti")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.text import contains_all
-from casemirror.operators.joins import decode, flag_matches, join_children, lookup
+from casemirror.operators.joins import decode, flag_matches, join_children, lookup, referenced
 from casemirror.records import case_number
+from casemirror.sources.scratch import materialize, scratch_folder
 from casemirror.sources.snapshots import SnapshotSeries
 from casemirror.sources.tables import Tables
 
@@ -37,11 +38,20 @@ def entered_by(cases: DataFrame, day: date) -> DataFrame:
     return cases.where(F.col("entered_date").isNull() | (F.col("entered_date") <= day))
 
 
-def matching_cases(cases: DataFrame, certificates: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The cases whose certificate's hold note contains all terms, with `case_num` as the number they go by."""
+def noted_certificates(certificates: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The `certificate_id` of each certificate whose hold note contains all terms."""
     noted = certificates.where(contains_all(F.col("cause_hold_other"), terms))
-    matched = cases.join(noted.select(F.col("id").alias("certificate_id")), "certificate_id", "left_semi")
-    return matched.withColumn("case_num", case_number())
+    return noted.select(F.col("id").alias("certificate_id"))
+
+
+def cases_of(certificate_ids: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases of some certificates, with `case_num` as the number they go by."""
+    return cases.join(certificate_ids, "certificate_id", "left_semi").withColumn("case_num", case_number())
+
+
+def matching_cases(cases: DataFrame, certificates: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The cases whose certificate's hold note contains all terms."""
+    return cases_of(noted_certificates(certificates, terms), cases)
 
 
 def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num") -> DataFrame:
@@ -53,13 +63,18 @@ def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num")
 
 
 def snapshot_rows(matched: DataFrame, tables: Tables, previous: DataFrame | None) -> DataFrame:
-    """One row per matched case, cause line and race, with demographics, narrative and the `is_new` flag."""
+    """One row per matched case, cause line and race, with demographics, narrative and the `is_new` flag.
+
+    Few cases match, so lines and names are narrowed to theirs first. Store `matched`, which is read for each.
+    """
     codes = tables["code_items"]
     lines = tables["death_causes"].select("certificate_id", F.col("id").alias("line_id"), "death_cause")
+    lines = referenced(lines, matched, "certificate_id", table_key="certificate_id")
+    names = referenced(tables["person_names"], matched, "name_id")
     races = codes.select(F.col("code").alias("race_code"), F.col("description").alias("race"))
 
     rows = flag_new(join_children(matched, lines, "certificate_id"), previous)
-    rows = lookup(rows, tables["person_names"], "name_id", "last_name", "first_name", "middle_name")
+    rows = lookup(rows, names, "name_id", "last_name", "first_name", "middle_name")
     rows = decode(rows, codes, gender="gender_id", ethnicity="ethnicity_id")
     rows = rows.withColumn("race_code", F.explode_outer("race_codes")).join(races, "race_code", "left")
     return rows.orderBy("case_num", "id", "line_id").select(*SNAPSHOT_COLUMNS)
@@ -76,7 +91,8 @@ def run_surveillance(tables: Tables, terms: Sequence[str], folder: str, run_date
     previous = series.on(previous_date).read() if previous_date else None
 
     today = series.on(run_date)
-    today.replace(snapshot_rows(matched, tables, previous))
+    with scratch_folder(today.spark) as scratch:
+        today.replace(snapshot_rows(materialize(matched, scratch), tables, previous))
 
     per_number = today.read().groupBy("case_num").agg(F.count("*").alias("rows"), F.count("is_new").alias("new"))
     return per_number.agg(

@@ -16,8 +16,8 @@ from casemirror.replication.control import ControlTables
 from casemirror.replication.lab_summary import affected_cases, refresh_summary, summarize_cases
 from casemirror.replication.serving import serve_toxicology
 from casemirror.session import run_together
-from casemirror.sources.store import RowCountError, Stamp
 from casemirror.sources.tables import FolderTables, literal_rows
+from casemirror.sources.targets import RowCountError, Stamp
 from tests.support import bag, rows, table_of
 
 SOURCE = [(1, "a"), (2, "new"), (3, "c\t"), (5, "e"), (5, "f"), (6, "g"), (None, "n"), (0, "z")]
@@ -47,7 +47,7 @@ def target(spark, store):
 
 @pytest.mark.parametrize("pushed_ids", [1, 1_000])
 def test_reloading_ids_inserts_updates_and_deletes_only_those(spark, source, target, monkeypatch, pushed_ids):
-    monkeypatch.setattr(refresh, "PUSHED_IDS", pushed_ids)
+    monkeypatch.setattr("casemirror.operators.key_sets.PUSHED_IDS", pushed_ids)
     for _ in range(2):
         refresh.reload_keys(source, target, ids(spark, 2, 3, 4, 4))
         assert bag(target.read()) == bag([(1, "a"), (2, "new"), (3, "c;"), (5, "e"), (6, "g"), (6, "g"), (0, "z")])

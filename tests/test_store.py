@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from casemirror.operators.key_sets import key_set
 from casemirror.replication.columnar import ensure_columnar
 from casemirror.replication.refresh import append_missing
 from casemirror.sources.formats import detect_format, write_files
 from casemirror.sources.scratch import materialize, scratch_folder, shared_folder
-from casemirror.sources.store import RowCountError, Stamp, StoredSchema
+from casemirror.sources.store import StoredSchema, write_split
 from casemirror.sources.tables import FolderTables, literal_rows
+from casemirror.sources.targets import RowCountError, Stamp
+from casemirror.sources.upkeep import compact, unused_folders, used_folders
 from tests.support import bag, rows
 
 COLUMNS = "id bigint, note string"
@@ -65,8 +68,8 @@ def test_a_table_name_cannot_leave_the_store(spark, store):
 def test_a_failed_write_leaves_the_earlier_table_and_does_not_block_the_next(spark, store, change):
     table, broken = store.table("t"), failing(spark.range(0, 14, 1, 7))
     table.replace(notes(spark, (1, "old")))
-    with pytest.raises(Exception, match="disk on fire"):
-        getattr(table, change)(*([broken.select("id")] if change == "merge" else []), broken)
+    with key_set(broken.select("id")) as keys, pytest.raises(Exception, match="disk on fire"):
+        getattr(table, change)(*([keys] if change == "merge" else []), broken)
     assert rows(table.read()) == [(1, "old")]
     table.append(notes(spark, (2, "later")))
     assert bag(table.read()) == bag([(1, "old"), (2, "later")])
@@ -102,27 +105,29 @@ def test_a_merge_rewrites_only_the_files_with_a_match(spark, store):
     table.append(notes(spark, (3, "c"), (3, "c"), (None, "n"), (4, "d")))
     earlier, touched = table.read(), files_of(table) - untouched
 
-    change = table.merge(notes(spark, (3, ""), (None, ""), (5, "")).select("id"), notes(spark, (5, "e")))
+    with key_set(notes(spark, (3, ""), (None, ""), (5, "")).select("id")) as keys:
+        change = table.merge(keys, notes(spark, (5, "e")))
 
     assert (change.deleted, change.loaded, change.rows) == (3, 1, 4)
     assert bag(table.read()) == bag([(1, "a"), (2, "b"), (4, "d"), (5, "e")])
     assert untouched <= files_of(table) and not touched & files_of(table)
     assert earlier.count() == 6
-    assert table.unused_folders() == [f"file:{file.parent}" for file in touched]
+    assert unused_folders(table) == [f"file:{file.parent}" for file in touched]
 
 
 def test_a_partitioned_folder_keeps_its_partition_columns_through_a_merge(spark, store, tmp_path):
     notes(spark, (1, "a"), (2, "a"), (3, "b")).write.partitionBy("note").parquet(str(tmp_path / "parts"))
     table = store.table("t")
     table.adopt(str(tmp_path / "parts"))
-    table.merge(spark.range(1, 2))
+    with key_set(spark.range(1, 2)) as keys:
+        table.merge(keys)
     assert bag(table.read()) == bag([(2, "a"), (3, "b")])
 
 
 def test_appending_goes_by_name_in_bounded_files_and_rejects_other_columns(spark, store):
     table, numbered = store.table("t"), spark.range(0, 25_000, 1, 1).withColumn("note", F.lit("x"))
     table.create(numbered.select("note", "id").schema)
-    table.append(numbered, file_rows=10_000)
+    table.append(numbered, batch_rows=10_000)
     assert sorted(pq.read_metadata(file).num_rows for file in files_of(table)) == [5_000, 10_000, 10_000]
     assert rows(table.read().agg(F.sum("id"), F.max("note"))) == [(sum(range(25_000)), "x")]
     for other in (numbered.drop("note"), numbered.withColumn("more", F.lit(1)), numbered.withColumn("id", F.lit("1"))):
@@ -146,7 +151,31 @@ def test_progress_survives_later_changes(spark, store):
     table.append(notes(spark, (2, "b")), Stamp(progress={"other": 1}))
     table.replace(table.read())
     assert table.latest().progress == {"feed": 7, "other": 1}
-    assert len(table.used_folders()) == 1 and table.read().count() == 2
+    assert len(used_folders(table)) == 1 and table.read().count() == 2
+
+
+def test_only_a_fragmented_table_is_compacted(spark, store):
+    table = store.table("t")
+    table.create(notes(spark).schema)
+    for number in range(3):
+        table.append(notes(spark, (number, "a")))
+    assert not compact(table, max_folders=3)
+    assert compact(table, max_folders=2)
+    assert len(files_of(table)) == 1 and len(unused_folders(table)) == 3
+    assert bag(table.read()) == bag([(number, "a") for number in range(3)])
+
+
+@pytest.mark.parametrize("least", [0, 2, 9])
+def test_a_split_write_puts_each_row_into_one_of_two_tables(spark, store, least):
+    tables, records = (store.table("high"), store.table("low")), [(1, "a"), (2, "b"), (2, "b"), (None, "n")]
+    parts = write_split(notes(spark, *records), F.col("id") >= least, *tables)
+    assert not any(table.exists() for table in tables)
+    high, low = (table.replace(part) for table, part in zip(tables, parts, strict=True))
+
+    passing = bag([record for record in records if record[0] and record[0] >= least])
+    assert [bag(table.read()) for table in tables] == [passing, bag(records) - passing]
+    assert (high.rows, low.rows) == (passing.total(), 4 - passing.total())
+    assert all(len(used_folders(table)) == 1 and len(table.folder.names()) == 2 for table in tables)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])

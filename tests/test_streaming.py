@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from casemirror.defaults import CLOCK
 from casemirror.replication.control import ControlTables
 from casemirror.sources.files import Folder
+from casemirror.sources.upkeep import compact
 from casemirror.streaming.batches import Schedule, read_inbox
 from casemirror.streaming.copies import follow_audits
 from casemirror.streaming.intake import alert_on_keywords, ingest_lab_results
 from casemirror.streaming.queries import stream_new_keyword_cases
 from casemirror.streaming.replay import replay
-from casemirror.streaming.summaries import EDIT_BURSTS, maintain_summary
+from casemirror.streaming.summaries import EDIT_BURSTS, HOURLY_CHANGES, SUMMARIES, maintain_summaries
 from tests.support import bag, duckdb_over, rows, table_of, tables_of
 
 START = datetime(2022, 3, 13)
@@ -63,7 +64,7 @@ def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path):
 
 def test_a_late_audit_joins_two_bursts_and_a_repeated_one_counts_once(store, feed):
     table = store.table("bursts")
-    job = partial(maintain_summary, summary=EDIT_BURSTS, table=table, seen_ids=store.table("seen"))
+    job = partial(maintain_summaries, history=store.table("history"), tables={EDIT_BURSTS: table})
     changes = enumerate([("a", 0), ("a", 12), ("a", 6), ("b", 1)])
     first, second, between, other = ({"id": n, "case_number": case, "dte": at(hour)} for n, (case, hour) in changes)
 
@@ -74,6 +75,42 @@ def test_a_late_audit_joins_two_bursts_and_a_repeated_one_counts_once(store, fee
     assert bag(table.read()) == bag([("a", at(0), at(12), 3), ("b", at(1), at(1), 1)])
 
 
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_a_small_batch_replaces_only_the_rows_of_its_keys_in_a_large_summary(spark, store, feed, name):
+    def audit(number, record, hour):
+        return {"id": number, "table_name": "T", "table_id": record, "case_number": f"22-{record}", "dte": at(hour)}
+
+    summary, table = SUMMARIES[name], store.table(name)
+    job = partial(maintain_summaries, history=store.table("history"), tables={summary: table})
+    early, late = [audit(n, n, n) for n in range(40)], [audit(41, 7, 7.5), audit(42, 99, 99), {"id": 43}]
+    feed(job, "audits", *early)
+    feed(job, "audits", *late, early[3])
+
+    assert (table.latest().deleted, table.latest().loaded) == (1, 2)
+    assert bag(table.read()) == bag(summary.combine(summary.partial(table_of(spark, "audits", *early, *late))))
+
+
+def test_a_summary_added_later_catches_up_from_the_compacted_history(store, feed):
+    history, bursts, hours = (store.table(name) for name in ("history", "bursts", "hours"))
+    audits = [{"id": n, "case_number": "a", "dte": at(n / 10)} for n in range(3)]
+    for audit in audits[:2]:
+        feed(partial(maintain_summaries, history=history, tables={EDIT_BURSTS: bursts}), "audits", audit)
+    assert compact(history, max_folders=1)
+
+    both = {EDIT_BURSTS: bursts, HOURLY_CHANGES: hours}
+    feed(partial(maintain_summaries, history=history, tables=both), "audits", *audits)
+    assert rows(bursts.read()) == [("a", at(0), at(0.2), 3)]
+    assert rows(hours.read()) == [(None, at(0), 3, 0)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    spark.range(0, 9, 1, 3).write.parquet(str(tmp_path / "inbox"))
+    stream, sizes = read_inbox(spark, str(tmp_path / "inbox"), "id bigint", batch_bytes=1), []
+    query = Schedule(str(tmp_path / "progress")).start(stream, lambda batch: sizes.append(batch.rows.count()))
+    query.awaitTermination()
+    assert sizes == [3, 3, 3]
+
+
 def test_each_batch_of_changes_is_applied_and_logged_once(spark, store, feed):
     target, log, source = store.table("t"), ControlTables(store).log, {"t": spark.range(1, 9)}
     target.replace(spark.range(3))
