@@ -9,7 +9,7 @@ from casemirror.functions.text import contains_all, normalized
 from casemirror.functions.times import month_index
 from casemirror.operators.joins import keep_matching
 from casemirror.records import detected_analyte, findings, live_results
-from casemirror.sources.scratch import materialize
+from casemirror.scratch import materialize
 
 # Two spellings of the same concentration.
 NANOGRAMS_PER_ML = ("ng/mL", "µg/L")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemirror.catalog.columns import COLUMN, TABLE, typed_columns
 from casemirror.operators.joins import flag_matches, keep_matching
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import literal_rows
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemirror.catalog.columns import catalog_side, describe_columns, schema_differences
 from casemirror.catalog.declared import declared_types
 from casemirror.catalog.drift import declaration_gaps, run_drift_check
-from casemirror.sources.scratch import new_work_folder
+from casemirror.scratch import new_work_folder
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import FolderTables
 

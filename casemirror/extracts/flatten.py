@@ -167,7 +167,7 @@ def _cases(parts: Tables) -> DataFrame:
 
 
 def _person_names(parts: Tables) -> DataFrame:
-    """A name has one role per staff record. Records are counted per role first, which bounds what a task gathers."""
+    """A name has one role per staff record. The records are counted per role before they are shuffled."""
     staff = lookup(parts["People"], parts["PersonCategories"], "category_id", "category")
     roles = (
         staff.groupBy(F.col("name_id").alias("id"), "category")

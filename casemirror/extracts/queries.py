@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemirror.defaults import CASE_YEARS
 from casemirror.extracts import reports
 from casemirror.extracts.publish import publication_summary, publish_extracts
-from casemirror.sources.scratch import new_work_folder
+from casemirror.scratch import new_work_folder
 from casemirror.sources.sql import run_query
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables

@@ -66,7 +66,8 @@ def contains_all(text: Column, terms: Iterable[str]) -> Column:
 def distinct_words(text: Column, min_letters: int = 3) -> Column:
     """The distinct runs of at least `min_letters` ASCII letters in the whole text, lower-cased.
 
-    Words are cut out first, because lower-casing turns a few other letters into ASCII ones.
+    Words are cut out first, because lower-casing turns a few other letters into ASCII ones. They are
+    lower-cased as one text, since a function over the array would keep Spark from compiling the stage.
     """
     words = F.regexp_extract_all(text, F.lit(f"[A-Za-z]{{{min_letters},}}"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+    return F.array_remove(F.array_distinct(F.split(F.lower(F.array_join(words, " ")), " ")), "")

@@ -12,7 +12,7 @@ from casemirror.functions.text import distinct_words
 from casemirror.models.classifier import Predictions, age_token, fit_and_save, split_by_entry
 from casemirror.operators.joins import decode, join_on_keys
 from casemirror.operators.stacking import stack
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import Tables
 

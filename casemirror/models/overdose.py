@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casemirror.functions.text import distinct_words, normalized
 from casemirror.models.classifier import Predictions, age_token, fit_and_save, split_by_entry
 from casemirror.operators.joins import lookup
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import literal_rows
 

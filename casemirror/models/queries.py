@@ -8,7 +8,7 @@ from casemirror.defaults import CLOCK
 from casemirror.models.manner import suggest_manners
 from casemirror.models.overdose import score_overdoses
 from casemirror.models.themes import find_themes
-from casemirror.sources.scratch import new_work_folder
+from casemirror.scratch import new_work_folder
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
 

@@ -1,14 +1,17 @@
 """How late changes reach the audit feed, and which cases they concern. A repeated audit row counts once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.defaults import LOOKBACK_HOURS
-from casemirror.functions.times import elapsed, lookback_cutoff
-from casemirror.operators.joins import join_on_keys, lookup
+from casemirror.functions.columns import sum_where
+from casemirror.functions.times import elapsed, hour_boundaries, lookback_cutoff
+from casemirror.operators.joins import join_on_keys, keep_matching, lookup
 from casemirror.operators.running import with_preceding
 from casemirror.operators.stacking import stack
-from casemirror.sources.scratch import materialize
+from casemirror.scratch import materialize
 
 # Audit ids are cut into blocks of 2**20 and those into spans of 2**22, which leaves at most 2**22 spans.
 # No window over ids therefore holds more than about four million narrow rows.
@@ -17,15 +20,9 @@ BLOCK_BITS, SPAN_BITS = 20, 42
 
 def lateness(audits: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Per table, how many audits were written after a later change, and how many of them the lookback would miss."""
-    written = (
-        audits.dropna(subset="dte")
-        .select("id", F.lower("table_name").alias("table_name"), "dte")
-        .distinct()
-        .withColumns({"span": F.shiftright("id", SPAN_BITS), "block": F.shiftright("id", BLOCK_BITS)})
-    )
-    time, high_mark = F.col("dte"), F.greatest("dte", "latest_before")
+    time, high_mark = F.col("dte"), F.col("high_mark")
     return (
-        with_preceding(written, "latest_before", F.max, "dte", order=["span", "block", "id"])
+        _with_high_mark(audits.select("id", F.lower("table_name").alias("table_name"), "dte"))
         .groupBy("table_name")
         .agg(
             F.count("*").alias("audit_rows"),
@@ -36,64 +33,91 @@ def lateness(audits: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFra
     )
 
 
+def missed_by_lookback(audits: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """For each of several lookbacks, in `hours`, how many audits were written too late for it."""
+    behind = hour_boundaries(F.col("dte"), F.col("high_mark")).alias("hours_behind")
+    missed = sum_where(F.col("hours_behind") >= F.col("hours"), "count")
+    return (
+        _with_high_mark(audits.select("id", "dte"))
+        .groupBy(behind)
+        .count()
+        .withColumn("hours", F.explode(F.lit(list(lookbacks))))
+        .groupBy("hours")
+        .agg(F.sum("count").alias("audit_rows"), missed.alias("missed_rows"))
+        .withColumn("missed_share", F.col("missed_rows") / F.col("audit_rows"))
+    )
+
+
 def changes_per_case(cases: DataFrame, certificates: DataFrame, audits: DataFrame) -> DataFrame:
     """Per case, the audits under its number: how many, when, in how many tables, and after its completion.
 
-    Many cases and many audits can share one number, so the two are never joined row by row.
+    Many cases and many audits can share one number, so the two are never joined row by row. Audits after a
+    number's last completion count for all its completed cases. Only those between its first and its last
+    completion have to be placed in time, and most numbers have just one.
     """
     completed = lookup(cases, certificates, "certificate_id", moment="date_completed")
     completed = materialize(completed.select("id", "case_num", "moment"))
-    changes = materialize(_condensed_changes(audits, completed))
+    spans = completed.groupBy("case_num").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+    changes = materialize(_condensed_changes(audits, spans))
     per_number = changes.groupBy("case_num").agg(
         F.sum("changes").alias("changes"),
-        F.sum("dated_changes").alias("dated_changes"),
         F.count_distinct("table_name").alias("tables_changed"),
         F.min("first_change").alias("first_change"),
         F.max("last_change").alias("last_change"),
+        F.sum("after_last").alias("after_last"),
+        sum_where(F.col("moment").isNotNull(), "changes").alias("in_between"),
     )
-    rows = join_on_keys(completed, per_number, ["case_num"], "left")
-    rows = join_on_keys(rows, _changes_until(completed, changes), ["case_num", "moment"], "left")
-    return rows.select(
+    rows = join_on_keys(completed, _changes_until(completed, changes), ["case_num", "moment"], "left")
+    later = F.col("after_last") + F.zeroifnull(F.col("in_between") - F.col("changes_until"))
+    return join_on_keys(rows, per_number, ["case_num"], "left").select(
         F.col("id").alias("case_id"),
         "case_num",
         F.zeroifnull("changes").alias("changes"),
         F.zeroifnull("tables_changed").alias("tables_changed"),
         "first_change",
         "last_change",
-        F.zeroifnull(F.col("dated_changes") - F.col("changes_until")).alias("changes_after_completion"),
+        F.zeroifnull(F.when(F.col("moment").isNotNull(), later)).alias("changes_after_completion"),
     )
 
 
-def _condensed_changes(audits: DataFrame, completed: DataFrame) -> DataFrame:
-    """Count the distinct audits per case number, table and `moment`.
+def _with_high_mark(audits: DataFrame) -> DataFrame:
+    """The distinct dated audits with their `high_mark`: the latest time among them and all written before."""
+    written = (
+        audits.dropna(subset="dte")
+        .distinct()
+        .withColumns({"span": F.shiftright("id", SPAN_BITS), "block": F.shiftright("id", BLOCK_BITS)})
+    )
+    preceded = with_preceding(written, "latest_before", F.max, "dte", order=["span", "block", "id"])
+    return preceded.select(*audits.columns, F.greatest("dte", "latest_before").alias("high_mark"))
 
-    An audit's own time matters only between a number's first and last completion. Earlier audits all
-    count at the first, and later or undated ones at no moment, so most numbers keep very few rows.
-    """
-    spans = completed.groupBy("case_num").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+
+def _condensed_changes(audits: DataFrame, spans: DataFrame) -> DataFrame:
+    """Count the distinct audits per case number, table and `moment`, which is null outside the number's span."""
     changes = (
         audits.dropna(subset="case_number")
         .select("id", F.col("case_number").alias("case_num"), F.lower("table_name").alias("table_name"), "dte")
         .distinct()
     )
-    moment = F.when(F.col("dte") <= F.col("last"), F.greatest("dte", "first"))
+    time = F.col("dte")
+    moment = F.when((time > F.col("first")) & (time <= F.col("last")), time)
     return (
         join_on_keys(changes, spans, ["case_num"])
         .groupBy("case_num", "table_name", moment.alias("moment"))
         .agg(
             F.count("*").alias("changes"),
-            F.count("dte").alias("dated_changes"),
-            F.min("dte").alias("first_change"),
-            F.max("dte").alias("last_change"),
+            F.count_if(time > F.col("last")).alias("after_last"),
+            F.min(time).alias("first_change"),
+            F.max(time).alias("last_change"),
         )
     )
 
 
 def _changes_until(completed: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each completion of a case number, the number's changes up to then, from one timeline of both."""
+    """For each completion of a number with changes in its span, those up to then, from one timeline of both."""
+    placed = changes.select("case_num", "moment", "changes").dropna()
+    completions = keep_matching(completed.select("case_num", "moment").dropna(), placed.select("case_num"))
     timeline = (
-        stack([changes, completed.select("case_num", "moment", F.lit(True).alias("is_completion"))])
-        .dropna(subset=["case_num", "moment"])
+        stack([placed, completions.withColumn("is_completion", F.lit(True))])
         .groupBy("case_num", F.col("moment").cast("date").alias("day"), "moment")
         .agg(F.sum("changes").alias("changes"), F.bool_or("is_completion").alias("is_completion"))
     )

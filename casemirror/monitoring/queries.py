@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemirror.monitoring.audit_feed import changes_per_case, lateness
+from casemirror.monitoring.audit_feed import changes_per_case, lateness, missed_by_lookback
 from casemirror.monitoring.copy_log import copy_health, daily_history, out_of_sync
 from casemirror.monitoring.estimates import busiest_case_numbers, changed_case_counts
 from casemirror.sources.tables import FolderTables
 
+# Lookbacks to choose from, in hours: from one hour to 90 days.
+LOOKBACK_CHOICES = (1, 3, 6, 12, 24, 48, 168, 720, 2160)
+
 
 def copy_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for listed tables that are out of sync, disagree with their log or stopped after deleting."""
@@ -29,6 +32,11 @@ def late_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(FolderTables(spark, data_dir)["audits"])
 
 
+def audits_missed_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many audits a change refresh would miss with each of several lookbacks, to choose one."""
+    return missed_by_lookback(FolderTables(spark, data_dir)["audits"], LOOKBACK_CHOICES)
+
+
 def case_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and when each case was changed, including after its certificate was completed."""
     tables = FolderTables(spark, data_dir)

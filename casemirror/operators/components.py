@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.operators.joins import lookup
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

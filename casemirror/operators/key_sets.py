@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from casemirror.functions.columns import named, observed, quoted
 from casemirror.operators.joins import join_on_keys
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 
 # Up to this many ids are named in a scan's filter, which a database answers from its index.
 PUSHED_IDS = 1_000
@@ -63,14 +63,18 @@ def key_set(keys: DataFrame) -> Iterator[KeySet]:
         yield KeySet(rows, found["size"], nullable, _scan_filter(rows, found))
 
 
+def leading_ids(few_keys: DataFrame) -> list[int]:
+    """The sorted, distinct, non-null values in the first column of keys whose number has been checked."""
+    return sorted({row[0] for row in few_keys.collect()} - {None})
+
+
 def _scan_filter(keys: DataFrame, found: Mapping[str, int]) -> Column:
     """A condition on the leading key, if that is an integer: its values if they are few, else their range."""
     if not found["ids"]:
         return F.lit(found["size"] > 0)
     leading = keys.columns[0]
     if found["size"] <= PUSHED_IDS:
-        ids = {row[0] for row in keys.collect()} - {None}
-        possible = F.expr(f"{quoted(leading)} IN ({', '.join(map(str, sorted(ids)))})")
+        possible = F.expr(f"{quoted(leading)} IN ({', '.join(map(str, leading_ids(keys)))})")
     else:
         possible = named(leading).between(found["low"], found["high"])
     return possible if found["ids"] == found["size"] else possible | named(leading).isNull()

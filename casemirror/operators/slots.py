@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.operators.joins import drop_matching, join_children, join_on_keys, keep_matching
-from casemirror.sources.scratch import materialize
+from casemirror.scratch import materialize
 
 # No task gathers more than 2 to this power of one key's lines.
 GROUP_BITS = 9

@@ -1,14 +1,14 @@
 """Finding the records that changed since a cutoff. The change feed names records and holds no values."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemirror.defaults import AUDITED_SCHEMA, LOOKBACK_HOURS
 from casemirror.functions.columns import is_true
-from casemirror.functions.times import lookback_cutoff, period_number, wall_clock
+from casemirror.functions.times import hour_start, lookback_cutoff, wall_clock
 from casemirror.operators.joins import flag_matches, join_on_keys
 from casemirror.operators.stacking import stack
 from casemirror.plans.keys import SourceLayout
@@ -93,17 +93,17 @@ def changes_per_table(manifest: DataFrame, log: DataFrame, audits: DataFrame, ho
 def newest_audits(audits: DataFrame, rows: int) -> DataFrame:
     """The newest `rows` distinct audits that have a time and name a table, each with its `rank` from 1.
 
-    A plain top-k would send `rows` rows from every task to a single one. Counts per minute first tell how
-    far back the newest rows reach, and only audits from that minute on compete.
+    A plain top-k would send `rows` rows from every task to a single one. Counts per hour first tell how
+    far back the newest rows reach, and only audits from that hour on compete. The calendar bounds the
+    first window and `rows` the second.
     """
     named = audits.dropna(subset=["table_name", "dte"])
-    minute = period_number(F.col("dte"), timedelta(minutes=1))
-    per_minute = named.groupBy(minute.alias("minute")).agg(F.count_distinct("id").alias("rows"))
-    newer_rows = F.sum("rows").over(Window.orderBy(F.desc("minute"))) - F.col("rows")
-    reached = per_minute.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < rows)
+    per_hour = named.groupBy(hour_start(F.col("dte")).alias("hour")).agg(F.count_distinct("id").alias("rows"))
+    newer_rows = F.sum("rows").over(Window.orderBy(F.desc("hour"))) - F.col("rows")
+    first_hour = per_hour.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < rows).agg(F.min("hour"))
 
     newest_first = (F.desc("dte"), F.desc("id"))
-    newest = named.where(minute >= reached.agg(F.min("minute")).scalar()).distinct().orderBy(*newest_first).limit(rows)
+    newest = named.where(F.col("dte") >= first_hour.scalar()).distinct().orderBy(*newest_first).limit(rows)
     return newest.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first)))
 
 

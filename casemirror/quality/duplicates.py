@@ -8,7 +8,7 @@ from casemirror.operators.components import connected_components
 from casemirror.operators.joins import join_on_keys, keep_matching, lookup
 from casemirror.operators.near_matches import near_matches
 from casemirror.records import case_number
-from casemirror.sources.scratch import materialize
+from casemirror.scratch import materialize
 
 
 def shared_case_numbers(cases: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ from casemirror.functions.text import unsafe_character_count
 from casemirror.operators.stacking import stack
 from casemirror.sources.tables import Tables, literal_rows
 
+# A value of more bytes than this is shuffled as its SHA-256 digest, so that narratives stay where they are read.
+LONGEST_SHUFFLED = 128
+
 
 def profile_text(tables: Tables, limit: int = TEXT_LIMIT) -> DataFrame:
     """Per string column: nulls, distinct values, lengths, values over `limit` and what sanitising would change.
 
-    Each table is scanned once. Equal values are counted before the shuffle and measured once after it.
+    Each table is scanned once. Equal values are counted before the shuffle.
     """
     columns = [
         (table, field.name)
@@ -33,12 +36,11 @@ def profile_text(tables: Tables, limit: int = TEXT_LIMIT) -> DataFrame:
 
     table_names, column_names = map(list, zip(*columns, strict=True))
     cells = stack(map(values_of, dict.fromkeys(table_names)))
-    values = cells.groupBy("column", "value").agg(F.count("*").alias("rows"))
+    values = _measured_values(cells)
     every_column = literal_rows(values.sparkSession, [(i, 0) for i in range(len(columns))], "column int, rows bigint")
     value, length, unsafe = F.col("value"), F.col("length"), F.col("unsafe")
     return (
         stack([values, every_column])
-        .withColumns({"length": F.length(value), "unsafe": unsafe_character_count(value)})
         .groupBy(
             F.get(F.lit(table_names), "column").alias("table_name"),
             F.get(F.lit(column_names), "column").alias("column_name"),
@@ -54,3 +56,19 @@ def profile_text(tables: Tables, limit: int = TEXT_LIMIT) -> DataFrame:
             sum_where(unsafe > 0, unsafe * F.col("rows")).alias("characters_changed"),
         )
     )
+
+
+def _measured_values(cells: DataFrame) -> DataFrame:
+    """One row per column and distinct value, with its `rows`, `length` and number of `unsafe` characters.
+
+    A long value is measured before it gives way to its digest, and a short one once after the shuffle.
+    """
+    value = F.col("value")
+    is_long = F.octet_length(value) > LONGEST_SHUFFLED
+    measures = {"length": F.length(value), "unsafe": unsafe_character_count(value)}
+    return (
+        cells.withColumns({name: F.when(is_long, measure) for name, measure in measures.items()})
+        .groupBy("column", F.when(is_long, F.sha2(value, 256)).otherwise(value).alias("value"), *measures)
+        .agg(F.count("*").alias("rows"))
+        .withColumns({name: F.coalesce(name, measure) for name, measure in measures.items()})
+    )

@@ -10,7 +10,7 @@ from casemirror.plans.watermarks import change_cutoff
 from casemirror.quality import copies, duplicates, integrity
 from casemirror.quality.profile import profile_text
 from casemirror.quality.validation import validate_results
-from casemirror.sources.scratch import new_work_folder
+from casemirror.scratch import new_work_folder
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
 

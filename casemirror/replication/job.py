@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casemirror.functions.times import lookback_cutoff
 from casemirror.plans.changes import change_finder
 from casemirror.plans.keys import SourceLayout, key_columns
-from casemirror.plans.strategy import CHANGED, FULL, KEYED, Thresholds, choose_strategy
+from casemirror.plans.strategy import CHANGED, FULL, SKIP, Thresholds, choose_strategy
 from casemirror.plans.watermarks import with_last_copy
 from casemirror.replication import refresh
 from casemirror.replication.columnar import ensure_columnar
@@ -183,13 +183,16 @@ class Replication:
             return refresh.rebuild(source, target, stamp)
         if isinstance(target, StoredTable) and target.contents().file_format != "parquet":
             ensure_columnar(target)
+        if plan.strategy == SKIP:
+            return Change()
+
+        tables = self.sources[plan.from_schema]
         if plan.strategy == CHANGED:
             origin = plan.from_schema, plan.from_table, plan.id_column
-            changes = change_finder(self.sources[plan.from_schema], source.columns, self.layout, *origin)
-            return refresh.refresh_changed(source, target, changes, plan.cutoff, stamp)
-        if plan.strategy == KEYED:
-            return refresh.reconcile(source, target, key_columns(source.schema, self.layout), stamp)
-        return Change()
+            keys = change_finder(tables, source.columns, self.layout, *origin)(plan.cutoff)
+        else:
+            keys = refresh.keys_out_of_step(source, target, key_columns(source.schema, self.layout))
+        return refresh.reload_keys(refresh.key_reader(tables, plan.from_table.lower()), target, keys, stamp)
 
     def _attempt(self, run: _Run, job: Callable[[Row], Result], entries: Sequence[Row]) -> dict[str, Result]:
         """Run `job` for the tables side by side. One that fails is noted and left out of the result."""

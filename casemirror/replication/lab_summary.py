@@ -1,12 +1,9 @@
 """A stored summary of each case's laboratory results, kept current without recomputing all of it."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.text import normalized
-from casemirror.operators.joins import keep_matching
 from casemirror.operators.key_sets import key_set
 from casemirror.operators.stacking import stack
 from casemirror.records import live_results
@@ -28,13 +25,12 @@ def summarize_cases(results: DataFrame, refreshed: bool) -> DataFrame:
     )
 
 
-def affected_cases(changed_ids: DataFrame, versions: Iterable[DataFrame]) -> DataFrame:
-    """The cases that own a changed result in any version of the table, since a result can move or vanish."""
-    owners = stack(results.select("id", "case_id").dropna() for results in versions)
-    return keep_matching(owners, changed_ids.toDF("id")).select("case_id").distinct()
-
+def refresh_summary(summary: StoredTable, results: DataFrame, earlier: DataFrame, changed_ids: DataFrame) -> Version:
+    """Recompute the rows of the cases that own a changed result. One without a live result loses its row.
 
-def refresh_summary(summary: StoredTable, results: DataFrame, cases: DataFrame) -> Version:
-    """Recompute the rows of the given cases. One that no longer has a live result loses its row."""
-    with key_set(cases) as affected:
-        return summary.merge(affected, summarize_cases(affected.matching(results), refreshed=True))
+    A result can move or vanish, so its owner in the `earlier` version of the table counts too.
+    """
+    with key_set(changed_ids.toDF("id")) as changed:
+        owners = changed.matching(stack(version.select("id", "case_id") for version in (results, earlier)))
+        with key_set(owners.dropna().select("case_id")) as cases:
+            return summary.merge(cases, summarize_cases(cases.matching(results), refreshed=True))

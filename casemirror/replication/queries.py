@@ -11,11 +11,11 @@ from casemirror.plans.keys import SourceLayout
 from casemirror.plans.watermarks import change_cutoff
 from casemirror.quality.copies import stale_row_count
 from casemirror.replication import refresh
-from casemirror.replication.lab_summary import affected_cases, refresh_summary, summarize_cases
+from casemirror.replication.lab_summary import refresh_summary, summarize_cases
 from casemirror.replication.serving import serve_toxicology
 from casemirror.replication.workspace import RESULTS, RESULTS_COPY, Workspace
+from casemirror.scratch import new_work_folder
 from casemirror.session import run_together
-from casemirror.sources.scratch import new_work_folder
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import FolderTables, literal_rows
 from casemirror.sources.targets import Stamp
@@ -132,8 +132,7 @@ def refresh_case_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     if cutoff is None:
         summary.replace(summarize_cases(source, refreshed=True))
     else:
-        changed = audited_ids(tables["audits"], RESULTS, cutoff)
-        refresh_summary(summary, source, affected_cases(changed, [source, copied]))
+        refresh_summary(summary, source, copied, audited_ids(tables["audits"], RESULTS, cutoff))
     return summary.read()
 
 

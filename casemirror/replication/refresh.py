@@ -1,6 +1,6 @@
 """The ways to change one table's copy. All loaded text is sanitised, and each change is all or nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,14 @@ from casemirror.functions.text import sanitize_text
 from casemirror.operators.differences import differing_keys, missing_keys
 from casemirror.operators.key_sets import KeySet, key_set
 from casemirror.plans.changes import ChangeFinder
+from casemirror.sources.database import Database
 from casemirror.sources.schemas import same_columns
+from casemirror.sources.tables import Tables
 from casemirror.sources.targets import UNSTAMPED, Change, Stamp, Target
 
+# Reads at least those rows of a source table that have one of some keys.
+KeyReader = Callable[[KeySet], DataFrame]
+
 
 def rebuild(source: DataFrame, target: Target, stamp: Stamp = UNSTAMPED) -> Change:
     """Replace the target by all source rows, with the source's columns and types."""
@@ -33,7 +38,12 @@ def rebuild_if_schema_changed(source: DataFrame, target: Target, stamp: Stamp =
     return changed
 
 
-def reload_keys(source: DataFrame, target: Target, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
+def key_reader(tables: Tables, name: str) -> KeyReader:
+    """How to read some keys of a source table: a database is asked for them, and files are scanned."""
+    return lambda keys: tables.read_keys(name, keys) if isinstance(tables, Database) else tables[name]
+
+
+def reload_keys(source: DataFrame | KeyReader, target: Target, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
     """Replace the target's rows of the given keys by the source's, which covers inserts, updates and deletes.
 
     Keys compare after sanitising, as the target holds them. Without keys no data is written.
@@ -41,7 +51,8 @@ def reload_keys(source: DataFrame, target: Target, keys: DataFrame, stamp: Stamp
     with key_set(sanitize_text(keys)) as changed:
         if not changed.size:
             return target.record_empty_load(stamp)
-        return target.merge(changed, _rows_to_load(source, changed), stamp)
+        rows = source if isinstance(source, DataFrame) else source(changed)
+        return target.merge(changed, _rows_to_load(rows, changed), stamp)
 
 
 def refresh_changed(
@@ -53,10 +64,14 @@ def refresh_changed(
     return reload_keys(source, target, changes(cutoff), stamp)
 
 
+def keys_out_of_step(source: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
+    """The keys for which the target holds another number of rows than the source. Reads only the key columns."""
+    return differing_keys(sanitize_text(source.select(*map(named, keys))), target.read(), keys)
+
+
 def reconcile(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
     """Reload every key whose row counts differ. This needs no change feed, and misses changed values."""
-    source_keys = sanitize_text(source.select(*map(named, keys)))
-    return reload_keys(source, target, differing_keys(source_keys, target.read(), keys), stamp)
+    return reload_keys(source, target, keys_out_of_step(source, target, keys), stamp)
 
 
 def repair(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:

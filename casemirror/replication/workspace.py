@@ -13,8 +13,8 @@ from casemirror.defaults import AUDITED_SCHEMA, CASE_TABLES, CLOCK
 from casemirror.plans.watermarks import change_cutoff
 from casemirror.replication.control import ControlTables
 from casemirror.replication.job import Replication
+from casemirror.scratch import new_work_folder
 from casemirror.session import run_together
-from casemirror.sources.scratch import new_work_folder
 from casemirror.sources.store import StoredTable, TableStore
 from casemirror.sources.tables import FolderTables
 

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemirror.sources.files import Folder, literal_path
+from casemirror.files import Folder, literal_path
 
 
 def shared_folder(spark: SparkSession) -> str:

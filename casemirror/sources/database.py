@@ -4,10 +4,8 @@ Rows move between the database and the executors. Only catalog lookups, statemen
 use a connection of the Spark application itself, so the JDBC jar must be on its class path too.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,9 @@ from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named
+from casemirror.operators.key_sets import PUSHED_IDS, KeySet, leading_ids
 from casemirror.session import split_hot_keys
+from casemirror.sources.key_ranges import ROW_COUNT, even_ranges
 from casemirror.sources.schemas import mark_keys
 from casemirror.sources.tables import Tables, literal_rows
 from casemirror.sources.targets import RowCountError
@@ -31,18 +31,8 @@ UNLIMITED_LENGTH = 2**30 - 1
 # The longest VARCHAR that all common databases accept.
 COMPARABLE_LENGTH = 4_000
 
-HISTOGRAM_CELLS_PER_TASK = 4
-
-# COUNT(*) is a 32-bit integer in some databases.
-_COUNT = "SUM(CAST(1 AS DECIMAL(19)))"
-
-
-class KeyRange(NamedTuple):
-    """The least and greatest key of some rows, and how many they are."""
-
-    low: int
-    high: int
-    rows: int
+# A refresh names up to this many changed ids in its queries.
+FETCHED_IDS = 200_000
 
 
 class Database(Tables):
@@ -90,17 +80,30 @@ class Database(Tables):
 
         The read is divided by an integer column, a key if possible, into parts of about equal size.
         """
-        stored = self._stored_name(name)
-        table, keys = self._qualified(stored), self._key_constraints(stored)
-        frame = self.spark.read.jdbc(self._url, table, properties=self._options)
-        integers = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
-        if integers:
-            divider = next((key for key in keys if key in integers), integers[0])
-            predicates = self._read_predicates(table, self.quoted(divider))
-            frame = self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
-        frame = mark_keys(frame, keys)
+        keys = self._key_constraints(self._stored_name(name))
+        integers = [field.name for field in self.schema_of(name) if isinstance(field.dataType, IntegralType)]
+        divider = next((key for key in (*keys, *integers) if key in integers), None)
+        table, sizes = self.sql_name(name), (self._connections, self._task_rows)
+        predicates = even_ranges(self.fetch, table, self.quoted(divider), *sizes) if divider else None
+        frame = mark_keys(self._read(name, predicates), keys)
         return self._unshifted(frame.select(*map(named, columns)) if columns else frame)
 
+    def read_keys(self, name: str, keys: KeySet) -> DataFrame:
+        """At least the rows that have one of the keys.
+
+        Up to `FETCHED_IDS` integer ids are asked for by name, in one list per task, so that the database sends
+        only their rows. With more, or with other keys, the whole table is read.
+        """
+        leading = keys.rows.schema[0]
+        if not 0 < keys.size <= FETCHED_IDS or not isinstance(leading.dataType, IntegralType):
+            return self.read_table(name)
+        column, ids = self.quoted(leading.name), leading_ids(keys.rows)
+        lists = (ids[start : start + PUSHED_IDS] for start in range(0, len(ids), PUSHED_IDS))
+        predicates = [f"{column} IN ({', '.join(map(str, listed))})" for listed in lists]
+        if leading.name in keys.nullable:
+            predicates.append(f"{column} IS NULL")
+        return self._unshifted(self._read(name, predicates)).coalesce(self._connections)
+
     def query(self, text: str) -> DataFrame:
         """The result of a query in the database's own dialect, read through one connection."""
         return self._unshifted(self.spark.read.load(format="jdbc", url=self._url, query=text, **self._options))
@@ -127,7 +130,7 @@ class Database(Tables):
 
     def schema_of(self, name: str) -> StructType:
         """A table's columns and their types."""
-        return self.spark.read.jdbc(self._url, self.sql_name(name), properties=self._options).schema
+        return self._read(name).schema
 
     def quoted(self, name: str) -> str:
         """An identifier as the database's SQL spells it."""
@@ -207,8 +210,11 @@ class Database(Tables):
 
     def row_count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""
-        [(rows,)] = self._numbers(f"SELECT {_COUNT} FROM {self.sql_name(name)}")
-        return rows
+        [(rows,)] = self.fetch(f"SELECT {ROW_COUNT} FROM {self.sql_name(name)}")
+        return int(rows or 0)
+
+    def _read(self, name: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self._url, self.sql_name(name), predicates=predicates, properties=self._options)
 
     def _unshifted(self, frame: DataFrame) -> DataFrame:
         """Refuse wall-clock times unless the JVM runs in UTC, since Spark's JDBC code shifts them by its offset."""
@@ -218,35 +224,6 @@ class Database(Tables):
             raise RuntimeError("Times would be shifted: run the application and its executors with -Duser.timezone=UTC")
         return frame
 
-    def _read_predicates(self, table: str, column: str) -> list[str]:
-        """Conditions that together match every row exactly once, rows with null or new keys included."""
-        [whole] = map(KeyRange._make, self._numbers(f"SELECT MIN({column}), MAX({column}), {_COUNT} FROM {table}"))
-        part_rows = max(1, min(self._task_rows, math.ceil(whole.rows / self._connections)))
-        bounds, filled = [], 0
-        for cell in self._histogram(table, column, whole, part_rows):
-            if filled and filled + cell.rows > part_rows:
-                bounds.append(cell.low)
-                filled = 0
-            filled += cell.rows
-        if not bounds:
-            return ["1 = 1"]
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:], strict=False)]
-        return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
-
-    def _histogram(self, table: str, column: str, keys: KeyRange, part_rows: int) -> Iterator[KeyRange]:
-        """Cut a key range into cells of at most `part_rows` rows. Ids with large gaps defeat equal strides."""
-        if keys.rows <= part_rows or keys.low == keys.high:
-            yield keys
-            return
-        stride = max(1, (keys.high - keys.low) // (HISTOGRAM_CELLS_PER_TASK * math.ceil(keys.rows / part_rows)))
-        cells = self._numbers(
-            f"SELECT MIN(k), MAX(k), {_COUNT} FROM ("
-            f"SELECT {column} AS k, FLOOR({column} / {stride} - ({keys.low // stride})) AS cell FROM {table} "
-            f"WHERE {column} BETWEEN {keys.low} AND {keys.high}) cells GROUP BY cell"
-        )
-        for cell in sorted(map(KeyRange._make, cells)):
-            yield from self._histogram(table, column, cell, part_rows)
-
     def _key_constraints(self, table: str) -> dict[str, str]:
         """The table's key columns, those of the primary key first, each with a constraint on it."""
         place = (None, self.schema, table)
@@ -276,10 +253,6 @@ class Database(Tables):
         with self._connect() as connection:
             return _fetch(ask(connection.getMetaData()), columns)
 
-    def _numbers(self, query: str) -> list[tuple[int, ...]]:
-        """The rows of a query that returns a few whole numbers, with 0 for null."""
-        return [tuple(int(value or 0) for value in row) for row in self.fetch(query)]
-
     def _connect(self) -> closing:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemirror.files import Folder, literal_path
 from casemirror.functions.columns import observed
-from casemirror.sources.files import Folder, literal_path
 from casemirror.sources.tables import literal_rows
 
 # Quotes are doubled and nothing is trimmed. Naming the line separator keeps CR and CRLF inside values.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 
+# Spark would cut times to milliseconds.
+_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 WRITE_OPTIONS = {
     "parquet": {},
-    "json": {},
+    "json": _TIMES,
     "csv": {
         **_CSV,
+        **_TIMES,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         # A CSV file with line breaks in its values is read by one task, so its size is bounded.

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from casemirror.sources.files import Folder
+from casemirror.files import Folder
 from casemirror.sources.store import StoredTable
 
 # Snapshot names end in the day, month and year, so their alphabetical order is not their order in time.

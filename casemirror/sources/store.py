@@ -7,7 +7,9 @@ lists the files it did not touch instead of copying them. Nothing is overwritten
 """
 
 import json
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -17,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemirror.functions.columns import is_true, observed
+from casemirror.files import Folder
+from casemirror.functions.columns import is_true, named, observed
 from casemirror.operators.key_sets import KeySet
 from casemirror.operators.stacking import stack
 from casemirror.session import split_hot_keys
-from casemirror.sources.files import Folder
 from casemirror.sources.formats import detect_format, read_files, write_files
 from casemirror.sources.schemas import conform
 from casemirror.sources.tables import Tables, literal_rows
@@ -102,6 +104,16 @@ class StoredTable:
         """The table as it is now. Later changes do not affect the frame."""
         return self._read(self.contents())
 
+    def read_since(self, counter: str, least: int) -> DataFrame:
+        """The table without the files that it already had while a rising progress counter was below `least`."""
+        latest = self.latest()
+        contents, numbers = self._required(latest), range(1, latest.number + 1)
+        below = bisect_left(numbers, least, key=lambda number: self._version(number).progress.get(counter, -math.inf))
+        earlier = self._version(below).contents if below else None
+        skipped = set(earlier.paths if earlier else ())
+        paths = [path for path in contents.paths if path not in skipped]
+        return read_files(self.spark, paths, contents.file_format, contents.schema)
+
     def create(self, schema: StructType, overwrite: bool = False) -> None:
         """Create the empty typed table. An existing one is kept unless `overwrite` is set."""
         base = self.latest()
@@ -280,14 +292,16 @@ def write_split(frame: DataFrame, passes: Column, passed: StoredTable, failed: S
 def _split_files(stored: DataFrame, keys: KeySet) -> tuple[list[str], list[str]]:
     """The files that certainly hold none of the keys, and the others. A table's only file is not searched.
 
-    Rows carry a hash of their file's path through the join. The result is no longer than the file listing.
+    Keys carry a hash of their file's path through the join. Spark drops their repeats first only if it has to
+    shuffle them. The result is no longer than the file listing.
     """
     uris = _file_uris(stored)
     if len(uris) <= 1:
         return [], [unquote(uri) for uri in uris]
     listed = literal_rows(stored.sparkSession, [[uri] for uri in uris], "uri string")
     paths = {file: unquote(uri) for file, uri in listed.select(F.xxhash64("uri"), "uri").collect()}
-    matches = keys.matching(stored.withColumn("_file", F.xxhash64("_metadata.file_path")))
+    located = stored.select(*map(named, keys.rows.columns), F.xxhash64("_metadata.file_path").alias("_file"))
+    matches = keys.matching(located.distinct())
     touched = [paths.pop(file) for (file,) in matches.select("_file").distinct().collect()]
     return sorted(paths.values()), touched
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casemirror.files import Folder, literal_path
 from casemirror.session import split_hot_keys
-from casemirror.sources.files import Folder, literal_path
 
 # What jobs read from: a folder, a database or a plain dict of DataFrames, keyed by lower-case name.
 Tables = Mapping[str, DataFrame]

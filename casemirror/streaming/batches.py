@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from casemirror.sources.files import literal_path
+from casemirror.files import literal_path
 from casemirror.sources.store import StoredTable
 from casemirror.sources.targets import Stamp
 
@@ -37,9 +37,9 @@ class Batch:
         """Whether the table has yet to receive this batch."""
         return table.latest().progress.get(self.stream, -1) < self.number
 
-    def stamp(self, at: datetime | None = None) -> Stamp:
-        """The stamp under which a table receives this batch."""
-        return Stamp(at, {self.stream: self.number})
+    def stamp(self, at: datetime | None = None, **counters: int) -> Stamp:
+        """The stamp under which a table receives this batch, with any further progress counters."""
+        return Stamp(at, {self.stream: self.number, **counters})
 
 
 @dataclass(frozen=True)

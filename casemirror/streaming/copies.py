@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemirror.plans.changes import audits_of
 from casemirror.replication.control import CopyLog
-from casemirror.replication.refresh import reload_keys
+from casemirror.replication.refresh import key_reader, reload_keys
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import Tables
 from casemirror.streaming.batches import Batch, Schedule
@@ -33,9 +33,7 @@ def follow_audits(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(target):
             ids = audits_of(batch.rows, table).select(F.col("table_id").alias(id_column))
-            # The clock is read before the source, so that no change falls behind the logged time.
-            stamp = batch.stamp(clock())
-            reload_keys(source[table], target, ids, stamp)
+            reload_keys(key_reader(source, table), target, ids, batch.stamp(clock()))
         log.catch_up({table: target})
 
     if not target.exists():

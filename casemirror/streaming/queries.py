@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemirror.defaults import CLOCK, KEYWORDS
 from casemirror.operators.stacking import stack
 from casemirror.replication.control import ControlTables
-from casemirror.sources.scratch import new_work_folder
+from casemirror.scratch import new_work_folder
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
 from casemirror.streaming.copies import follow_audits
@@ -22,7 +22,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     target, log = store.table("tox_results"), ControlTables(store).log
     target.adopt(tables.path_of("tox_results_copy"))
     job = partial(follow_audits, source=tables, table="tox_results", target=target, log=log, clock=lambda: CLOCK)
-    replay(tables["audits"], new_work_folder(spark, "replay"), job)
+    replay(tables["audits"], job)
     return target.read()
 
 
@@ -46,7 +46,7 @@ def stream_new_keyword_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = _open(spark, data_dir)
     alerts = store.table("alerts")
     job = partial(alert_on_keywords, source=tables, terms=KEYWORDS, alerts=alerts)
-    replay(tables["death_certificates"], new_work_folder(spark, "replay"), job)
+    replay(tables["death_certificates"], job)
     return alerts.read()
 
 
@@ -55,7 +55,7 @@ def stream_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = _open(spark, data_dir)
     accepted, quarantine = store.table("toxicology"), store.table("quarantine")
     job = partial(ingest_lab_results, source=tables, accepted=accepted, quarantine=quarantine)
-    replay(tables["tox_results"], new_work_folder(spark, "replay"), job)
+    replay(tables["tox_results"], job)
     return stack([accepted.read(), quarantine.read()]).select(
         "id", "quarantined", "case_num", "entered_date", "analyte", "quant_result", "qualitative_result"
     )
@@ -65,7 +65,7 @@ def _summarize_audits(spark: SparkSession, data_dir: str, summary: Summary) -> D
     tables, store = _open(spark, data_dir)
     table = store.table("summary")
     job = partial(maintain_summaries, history=store.table("audit_history"), tables={summary: table})
-    replay(tables["audits"], new_work_folder(spark, "replay"), job)
+    replay(tables["audits"], job)
     return table.read()
 
 

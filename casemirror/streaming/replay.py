@@ -1,4 +1,7 @@
-"""Feeding a stored table to a streaming job, to backfill the job's tables from history."""
+"""Feeding any table to a streaming job, to backfill the job's tables from history.
+
+History that already lies in many Parquet files needs no copy: `read_inbox` with `batch_bytes` reads it in place.
+"""
 
 from collections.abc import Callable
 
@@ -6,26 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemirror.sources.files import Folder
+from casemirror.files import Folder
+from casemirror.scratch import scratch_folder
 from casemirror.streaming.batches import Schedule, read_inbox
 
 
-def replay(
-    table: DataFrame, folder: str, start: Callable[[DataFrame, Schedule], StreamingQuery], deliveries: int = 3
-) -> None:
-    """Deliver all rows of `table`, unchanged, in several parts to an inbox in the unused `folder`.
+def replay(table: DataFrame, start: Callable[[DataFrame, Schedule], StreamingQuery], deliveries: int = 3) -> None:
+    """Deliver all rows of `table`, unchanged, in several parts to an inbox that lasts for this call.
 
     The job is started for each delivery and stops after it, resuming from its saved progress. Rows are
     dealt out in turn, so late and repeated rows reach it in different batches, as in a live feed.
     """
     spark = table.sparkSession
-    files = Folder(spark, folder)
-    dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(files.path_of("waiting"))
-
-    files.create("inbox")
-    stream = read_inbox(spark, files.path_of("inbox"), table.schema)
-    for delivery in range(deliveries):
-        if files.has(f"waiting/delivery={delivery}"):
-            files.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")
-        start(stream, Schedule(files.path_of("progress"))).awaitTermination()
+    with scratch_folder(spark) as scratch:
+        files = Folder(spark, scratch)
+        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt.write.partitionBy("delivery").parquet(files.path_of("waiting"))
+
+        files.create("inbox")
+        stream = read_inbox(spark, files.path_of("inbox"), table.schema)
+        for delivery in range(deliveries):
+            if files.has(f"waiting/delivery={delivery}"):
+                files.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")
+            start(stream, Schedule(files.path_of("progress"))).awaitTermination()

@@ -28,8 +28,9 @@ BURST_GAP = timedelta(hours=6)
 # In a larger one, only the rows of the new audits' keys are looked up and replaced.
 REGROUP_RATIO = 10
 
-# The progress counter in which a summary keeps how many audits of the history it has folded in.
-FOLDED = "folded_audits"
+# Progress counters. The history numbers its deliveries and notes its highest id, and a summary notes the last
+# delivery and the number of audits that it has folded in.
+DELIVERY, HIGHEST_ID, FOLDED_AUDITS = "delivery", "highest_id", "folded_audits"
 
 
 @dataclass(frozen=True)
@@ -107,41 +108,44 @@ def maintain_summaries(
 
     def store(batch: Batch) -> None:
         if batch.is_new_to(history):
-            history.append(_after(_unseen(batch.rows, history), history.row_count()), batch.stamp())
+            _append_unseen(batch, history)
         for summary, table in tables.items():
-            fold_history(history, summary, table)
+            _fold_history(history, summary, table)
 
     no_audits = literal_rows(history.spark, [], audits.schema)
-    history.create(_after(no_audits, 0).schema)
+    history.create(no_audits.withColumn(DELIVERY, F.lit(0)).schema)
     for summary, table in tables.items():
         if not table.exists():
             table.create(summary.combine(summary.partial(no_audits)).schema)
     return schedule.start(audits, store)
 
 
-def fold_history(history: StoredTable, summary: Summary, table: StoredTable) -> None:
+def _append_unseen(batch: Batch, history: StoredTable) -> None:
+    """Append the batch's distinct audits with a new id. Both steps share one shuffle and sort by id.
+
+    Ids rise, so only the latest files of the history can usually hold one of the batch's.
+    """
+    progress = history.latest().progress
+    low, high = batch.rows.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return
+    seen = history.read_since(HIGHEST_ID, low).select("id").where(F.col("id").between(low, high))
+    unseen = batch.rows.dropDuplicates(["id"]).join(seen.hint("merge"), "id", "left_anti")
+
+    counters = {DELIVERY: progress.get(DELIVERY, 0) + 1, HIGHEST_ID: max(high, progress.get(HIGHEST_ID, high))}
+    history.append(unseen.withColumn(DELIVERY, F.lit(counters[DELIVERY])), batch.stamp(**counters))
+
+
+def _fold_history(history: StoredTable, summary: Summary, table: StoredTable) -> None:
     """Fold into a summary the audits that the history has gained since the summary was last written."""
-    folded, arrived = table.latest().progress.get(FOLDED, 0), history.row_count()
-    if folded == arrived:
+    arrived, folded = history.latest(), table.latest()
+    new_audits, first = arrived.rows - folded.progress.get(FOLDED_AUDITS, 0), folded.progress.get(DELIVERY, 0) + 1
+    if not new_audits:
         return
-    parts = summary.partial(history.read().where(F.col("audits_before") >= folded))
-    stamp = Stamp(progress={FOLDED: arrived})
-    if table.row_count() <= REGROUP_RATIO * (arrived - folded):
+    parts = summary.partial(history.read_since(DELIVERY, first).where(F.col(DELIVERY) >= first))
+    stamp = Stamp(progress={DELIVERY: arrived.progress[DELIVERY], FOLDED_AUDITS: arrived.rows})
+    if folded.rows <= REGROUP_RATIO * new_audits:
         table.replace(summary.combine(table.read().unionByName(parts)), stamp)
     else:
         with key_set(parts.select(*summary.keys)) as keys:
             table.merge(keys, summary.combine(keys.matching(table.read()).unionByName(parts)), stamp)
-
-
-def _after(audits: DataFrame, stored_rows: int) -> DataFrame:
-    """Mark a batch with the size of the history before it, by which scans skip the files of earlier batches."""
-    return audits.withColumn("audits_before", F.lit(stored_rows).cast("bigint"))
-
-
-def _unseen(audits: DataFrame, history: StoredTable) -> DataFrame:
-    """The distinct audits with a new id. Both steps share one shuffle and sort by id.
-
-    Ids rise, so the lower bound lets the scan skip most of the history.
-    """
-    seen = history.read().where(F.col("id") >= audits.agg(F.min("id")).scalar()).select("id")
-    return audits.dropDuplicates(["id"]).join(seen.hint("merge"), "id", "left_anti")

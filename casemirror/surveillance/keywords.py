@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.text import contains_all
-from casemirror.operators.joins import decode, flag_matches, join_children, lookup, referenced
+from casemirror.operators.joins import decode, flag_matches, join_children, lookup
 from casemirror.records import case_number
-from casemirror.sources.scratch import materialize, scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.snapshots import SnapshotSeries
 from casemirror.sources.tables import Tables
 
@@ -49,11 +49,6 @@ def cases_of(certificate_ids: DataFrame, cases: DataFrame) -> DataFrame:
     return cases.join(certificate_ids, "certificate_id", "left_semi").withColumn("case_num", case_number())
 
 
-def matching_cases(cases: DataFrame, certificates: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The cases whose certificate's hold note contains all terms."""
-    return cases_of(noted_certificates(certificates, terms), cases)
-
-
 def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num") -> DataFrame:
     """Add `is_new`: 1 where the key is absent from `previous`, or there is no previous result; else null."""
     if previous is None:
@@ -62,19 +57,19 @@ def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num")
     return flagged.withColumn("is_new", F.when(~F.col("_seen"), 1)).drop("_seen")
 
 
-def snapshot_rows(matched: DataFrame, tables: Tables, previous: DataFrame | None) -> DataFrame:
-    """One row per matched case, cause line and race, with demographics, narrative and the `is_new` flag.
+def snapshot_rows(noted: DataFrame, cases: DataFrame, tables: Tables, previous: DataFrame | None) -> DataFrame:
+    """One row per case of the `noted` certificates, cause line and race, with demographics, narrative and `is_new`.
 
-    Few cases match, so lines and names are narrowed to theirs first. Store `matched`, which is read for each.
+    Store `noted` first. Only then does Spark know how few they are, and spare the other cases a shuffle.
     """
     codes = tables["code_items"]
     lines = tables["death_causes"].select("certificate_id", F.col("id").alias("line_id"), "death_cause")
-    lines = referenced(lines, matched, "certificate_id", table_key="certificate_id")
-    names = referenced(tables["person_names"], matched, "name_id")
+    lines = join_children(noted, lines.join(noted, "certificate_id", "left_semi"), "certificate_id")
     races = codes.select(F.col("code").alias("race_code"), F.col("description").alias("race"))
 
-    rows = flag_new(join_children(matched, lines, "certificate_id"), previous)
-    rows = lookup(rows, names, "name_id", "last_name", "first_name", "middle_name")
+    rows = flag_new(cases_of(noted, cases), previous)
+    rows = lookup(rows, tables["person_names"], "name_id", "last_name", "first_name", "middle_name")
+    rows = rows.join(lines, "certificate_id")
     rows = decode(rows, codes, gender="gender_id", ethnicity="ethnicity_id")
     rows = rows.withColumn("race_code", F.explode_outer("race_codes")).join(races, "race_code", "left")
     return rows.orderBy("case_num", "id", "line_id").select(*SNAPSHOT_COLUMNS)
@@ -85,14 +80,15 @@ def run_surveillance(tables: Tables, terms: Sequence[str], folder: str, run_date
 
     Running a day again replaces its snapshot and gives the same summary. No message is sent.
     """
-    matched = matching_cases(entered_by(tables["cases"], run_date), tables["death_certificates"], terms)
-    series = SnapshotSeries(matched.sparkSession, folder, SNAPSHOT_PREFIX)
+    cases = entered_by(tables["cases"], run_date)
+    series = SnapshotSeries(cases.sparkSession, folder, SNAPSHOT_PREFIX)
     previous_date = series.latest_before(run_date)
     previous = series.on(previous_date).read() if previous_date else None
 
     today = series.on(run_date)
     with scratch_folder(today.spark) as scratch:
-        today.replace(snapshot_rows(materialize(matched, scratch), tables, previous))
+        noted = materialize(noted_certificates(tables["death_certificates"], terms), scratch)
+        today.replace(snapshot_rows(noted, cases, tables, previous))
 
     per_number = today.read().groupBy("case_num").agg(F.count("*").alias("rows"), F.count("is_new").alias("new"))
     return per_number.agg(

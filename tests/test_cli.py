@@ -1,14 +1,20 @@
-"""The commands, chained as an office would run them."""
+"""The commands, chained as an office would run them. Databases are embedded in-memory Derby."""
+
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from casemirror.cli import NEEDS_ATTENTION, main
-from casemirror.defaults import CASE_TABLES
+from casemirror.defaults import CASE_TABLES, CLOCK
+from casemirror.sources.database import Database
 from casemirror.sources.store import TableStore
-from tests.support import table_of
+from tests.support import bag, rows, table_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 def run(*arguments):
     return main([str(argument) for argument in arguments])
@@ -37,6 +43,46 @@ def test_tables_are_replicated_and_the_daily_jobs_run_from_the_copies(spark, awk
     assert (entry.replace_table, entry.replace_keys, entry.to_rows) == (True, None, 70)
 
 
+def test_one_database_is_replicated_into_another_by_all_three_change_detectors(spark, tmp_path):
+    urls = [f"jdbc:derby:memory:test{uuid4().hex};create=true" for _ in range(2)]
+    source, target = (Database(spark, url) for url in urls)
+    keys = {"dbo.Visits": '"Id" INT', "views.Notes": '"DeathRecord_ID" INT', "views.Summary": '"CaseNum" VARCHAR(9)'}
+    for table, key in keys.items():
+        first, second = ("1", "2") if key.endswith("INT") else ("'22-1'", "'22-2'")
+        source.execute(f"CREATE TABLE {table} ({key}, note VARCHAR(9))")
+        source.execute(f"INSERT INTO {table} VALUES ({first}, 'old'), ({second}, 'old')")
+    source.execute('CREATE TABLE views.DeathRecord ("DeathRecord_ID" INT, "ModifiedDateTime" TIMESTAMP)')
+    source.execute(f"INSERT INTO views.DeathRecord VALUES (1, '{CLOCK}'), (2, '2022-01-01 00:00:00')")
+    audit_columns = '"TableName" VARCHAR(9), "TableId" INT, "CaseNumber" VARCHAR(9), "dte" TIMESTAMP'
+    for schema in ("dbo", "views"):
+        source.execute(f"CREATE TABLE {schema}.Audits ({audit_columns})")
+        source.execute(f"INSERT INTO {schema}.Audits VALUES ('Visits', 1, '22-1', '{CLOCK}')")
+
+    store, manifest = tmp_path / "store", tmp_path / "manifest.csv"
+    listed = [f"{schema},{name},{name},true" for schema, name in (table.split(".") for table in keys)]
+    manifest.write_text("\n".join(["from_schema,from_table,to_table,replace_updated", *listed]))
+    replicate = ["replicate", "--source", urls[0], "--target", urls[1], "--store", store, "--now", CLOCK]
+    replicate += ["--schemas", "dbo", "views", "--layout", EXAMPLES / "layout.json", "--tables-at-once", 1]
+    assert run("manifest", "--store", store, manifest) == run(*replicate) == 0
+    for table in keys:
+        source.execute(f"UPDATE {table} SET note = 'new'")
+    assert run(*replicate) == 0
+
+    assert bag(target["visits"]) == bag(target["notes"]) == bag([(1, "new"), (2, "old")])
+    assert bag(target["summary"]) == bag([("22-1", "new"), ("22-2", "old")])
+
+
+def test_the_audit_files_in_an_inbox_are_summarised(spark, tmp_path):
+    audit = {"id": 1, "table_name": "Cases", "table_id": 3, "case_number": "22-1", "dte": CLOCK}
+    table_of(spark, "audits", audit, audit).write.parquet(str(tmp_path / "inbox"))
+    folders = [part for name in ("store", "inbox", "checkpoint") for part in (f"--{name}", tmp_path / name)]
+    assert run("summarize", *folders) == 0
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert rows(store.table("hourly_changes", "audit").read()) == [("cases", CLOCK, 1, 0)]
+    assert rows(store.table("record_changes", "audit").read()) == [("cases", 3, 1, 1, "22-1", CLOCK)]
+    assert rows(store.table("edit_bursts", "audit").read()) == [("22-1", CLOCK, CLOCK, 1)]
+
+
 def test_a_copy_follows_the_audit_files_in_an_inbox(spark, awkward_dir, tmp_path):
     table_of(spark, "audits", {"id": 1, "table_name": "cases", "table_id": 3}).write.parquet(str(tmp_path / "inbox"))
     folders = [part for name in ("store", "inbox", "checkpoint") for part in (f"--{name}", tmp_path / name)]

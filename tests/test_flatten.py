@@ -8,7 +8,7 @@ from casemirror.extracts import reports
 from casemirror.extracts.flatten import SOURCE_COLUMNS, store_flattened
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import literal_rows
-from casemirror.surveillance.keywords import matching_cases, snapshot_rows
+from casemirror.surveillance.keywords import noted_certificates, snapshot_rows
 from tests.support import SCHEMAS, bag, rows
 
 DAY = date(2021, 3, 4)
@@ -84,5 +84,5 @@ def test_a_signer_gives_one_row_per_staff_record(tables):
 
 
 def test_a_snapshot_gives_one_row_per_race_link(tables):
-    matched = matching_cases(tables["cases"], tables["death_certificates"], ["heat"])
-    assert bag(snapshot_rows(matched, tables, None).select("race")) == bag([("A",), ("B",), (None,)])
+    noted = noted_certificates(tables["death_certificates"], ["heat"])
+    assert bag(snapshot_rows(noted, tables["cases"], tables, None).select("race")) == bag([("A",), ("B",), (None,)])

@@ -95,7 +95,8 @@ def test_every_recent_case_gets_one_probability(spark, request, query, tables):
     assert all(0 <= row[-1] <= 1 for row in found)
 
 
-def test_a_planted_hazard_is_the_only_growing_theme(spark):
+@pytest.mark.parametrize("seed", range(4))
+def test_a_planted_hazard_is_the_only_growing_theme(spark, seed):
     counts = {"ladder slipped roof": (60, 30), "chest pain collapsed": (90, 45), "generator fumes garage": (2, 25)}
     texts = [
         (day, f"The {text} on {weekday}")
@@ -106,13 +107,22 @@ def test_a_planted_hazard_is_the_only_growing_theme(spark):
     texts += [(None, "ladder slipped roof"), (SINCE, None), (SINCE, "the 12")]
     cases = table_of(spark, "cases", *[{"entered_date": day, "narrative_det": text} for day, text in texts])
 
-    themes = find_themes(cases, SINCE, themes=3).collect()
+    themes = find_themes(cases, SINCE, themes=3, seed=seed).collect()
     assert [theme.is_growing for theme in themes] == [True, False, False]
     assert set(themes[0].terms.split(", ")[:3]) == {"generator", "fumes", "garage"}
     assert (themes[0].earlier_cases, themes[0].recent_cases) == (2, 25)
     assert sum(theme.case_count for theme in themes) == len(texts) - 2
 
 
+def test_a_small_new_hazard_shows_among_the_rising_terms_of_its_theme(spark):
+    usual = [(day, text) for day in (EARLIER, SINCE) for text in ["foil straw powder", "chest pain collapsed"] * 200]
+    texts = enumerate([*usual, *[(SINCE, "foil straw powder xylazine")] * 20])
+    cases = table_of(spark, "cases", *[{"id": n, "entered_date": day, "synopsis": text} for n, (day, text) in texts])
+    themes = find_themes(cases, SINCE, themes=2, watches={"smoked": ["foil", "straw"]})
+    shown = themes.select("rising_terms", "is_growing", "case_count", "watched_cases", "latest_case_id")
+    assert rows(shown) == [("xylazine", False, 420, 420, 819), (None, False, 400, 0, 799)]
+
+
 @pytest.mark.parametrize(("tables", "shares"), [("sample_dir", 1), ("awkward_dir", 1), ("empty_dir", 0)])
 def test_theme_shares_add_up(spark, request, tables, shares):
     themes = queries.emerging_narrative_themes(spark, request.getfixturevalue(tables)).collect()

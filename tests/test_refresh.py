@@ -13,7 +13,7 @@ from casemirror.plans.changes import audited_ids, change_finder, newest_audits
 from casemirror.plans.keys import SourceLayout, key_columns
 from casemirror.replication import refresh
 from casemirror.replication.control import ControlTables
-from casemirror.replication.lab_summary import affected_cases, refresh_summary, summarize_cases
+from casemirror.replication.lab_summary import refresh_summary, summarize_cases
 from casemirror.replication.serving import serve_toxicology
 from casemirror.session import run_together
 from casemirror.sources.tables import FolderTables, literal_rows
@@ -169,7 +169,7 @@ def test_the_lab_summary_follows_a_moved_result_and_can_be_merged_again(spark, s
     copied, current, summary = results(10, 30), results(20, 30, 30), store.table("summary")
     summary.replace(summarize_cases(copied, refreshed=False))
     for _ in range(2):
-        refresh_summary(summary, current, affected_cases(ids(spark, 0), [current, copied]))
+        refresh_summary(summary, current, copied, ids(spark, 0))
         assert bag(summary.read()) == bag([(20, 1, 0, None, True), (30, 1, 0, None, False)])
 
 

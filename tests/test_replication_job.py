@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemirror.defaults import CASE_TABLES, CLOCK
+from casemirror.files import Folder
 from casemirror.replication.control import ControlTables
 from casemirror.replication.job import Replication, ReplicationError
 from casemirror.replication.queries import replicate_tables
-from casemirror.sources.files import Folder
 from casemirror.sources.store import TableStore
 from tests.awkward import awkward_rows
 from tests.support import bag, clean, read_records, rows, table_of, write_tables

@@ -1,18 +1,20 @@
 """Stored tables, their file formats and the shared folder. The damaged text is made up for the tests."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from casemirror.operators.key_sets import key_set
 from casemirror.replication.columnar import ensure_columnar
 from casemirror.replication.refresh import append_missing
+from casemirror.scratch import materialize, scratch_folder, shared_folder
 from casemirror.sources.formats import detect_format, write_files
-from casemirror.sources.scratch import materialize, scratch_folder, shared_folder
 from casemirror.sources.store import StoredSchema, write_split
 from casemirror.sources.tables import FolderTables, literal_rows
 from casemirror.sources.targets import RowCountError, Stamp
@@ -75,6 +77,30 @@ def test_a_failed_write_leaves_the_earlier_table_and_does_not_block_the_next(spa
     assert bag(table.read()) == bag([(1, "old"), (2, "later")])
 
 
+def test_repeated_tasks_change_neither_the_rows_nor_their_counts(spark, store):
+    @F.udf("bigint")
+    def lost_at_first(number):
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return number
+
+    table, shaky = store.table("t"), spark.range(0, 1_000, 1, 2).select(lost_at_first("id").alias("id"))
+    assert table.replace(shaky).rows == 1_000
+    with key_set(spark.range(10)) as keys:
+        change = table.merge(keys, shaky)
+    assert (change.deleted, change.loaded, change.rows) == (10, 1_000, 1_990)
+    assert bag(table.read()) == bag(spark.range(10, 1_000)) + bag(spark.range(1_000))
+
+
+def test_files_from_before_a_counter_was_reached_are_not_read(spark, store):
+    table = store.table("t")
+    table.create(notes(spark).schema)
+    for highest in (3, 5, 9):
+        table.append(notes(spark, (highest, "a")), Stamp(progress={"highest": highest}))
+    found = {least: sorted(row.id for row in table.read_since("highest", least).collect()) for least in (3, 4, 9, 10)}
+    assert found == {3: [3, 5, 9], 4: [5, 9], 9: [9], 10: []}
+
+
 def test_a_wrong_row_count_is_not_published(spark, store):
     table = store.table("t")
     with pytest.raises(RowCountError):
@@ -192,6 +218,13 @@ def test_conversion_keeps_text_exactly_and_happens_once(spark, store, tmp_path,
     assert bag(table.read()) == bag([(i, note or None) for i, note in records] if file_format == "csv" else records)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_files_keep_microseconds(spark, store, file_format):
+    times = literal_rows(spark, [(datetime(2022, 3, 13, 2, 30, 0, 123456),)], "time timestamp_ntz")
+    store.table("t").replace(times, file_format=file_format)
+    assert rows(store.table("t").read()) == rows(times)
+
+
 def test_the_format_of_a_file_without_a_suffix_is_told_from_its_first_bytes(spark, tmp_path):
     for name, content in {"csv": b"id,note\n", "json": b'{"id": 1}\n', "parquet": b"PAR1...."}.items():
         (tmp_path / name).write_bytes(content)

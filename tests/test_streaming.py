@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from casemirror.defaults import CLOCK
+from casemirror.files import Folder
 from casemirror.replication.control import ControlTables
-from casemirror.sources.files import Folder
 from casemirror.sources.upkeep import compact
 from casemirror.streaming.batches import Schedule, read_inbox
 from casemirror.streaming.copies import follow_audits
@@ -51,13 +51,13 @@ def feed(spark, tmp_path, monkeypatch):
     return deliver
 
 
-def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path):
+def test_a_replay_delivers_every_row_once_in_three_batches(spark):
     batches = {}
 
     def start(stream, schedule):
         return schedule.start(stream, lambda batch: batches.update({batch.number: rows(batch.rows)}))
 
-    replay(spark.range(0, 10, 1, 2), str(tmp_path / "replay"), start)
+    replay(spark.range(0, 10, 1, 2), start)
     assert list(batches) == [0, 1, 2]
     assert bag([row for batch in batches.values() for row in batch]) == bag(spark.range(10))
 
