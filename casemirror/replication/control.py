@@ -1,6 +1,6 @@
 """The manifest, which lists the tables to copy, and the copy log, which records every load and deletion."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,8 @@ MANIFEST_COLUMNS = (
 RECORDED_COLUMNS = ("from_rows", "to_rows", "last_update_datetime", "copy_start_datetime")
 LOG_COLUMNS = "table_name string, copy_rows bigint, copy_datetime timestamp_ntz"
 
-LOG_ATTEMPTS = 20
+# How often a job tries to write a control table that other jobs keep changing first.
+WRITE_ATTEMPTS = 20
 
 
 class CopyLog:
@@ -39,8 +40,7 @@ class CopyLog:
         """Append an entry for each stamped change of the targets that the log does not have yet.
 
         A target records the counts of each change together with it, and the log records how far it has
-        followed each target. So a change is logged exactly once, wherever an earlier run was stopped. Jobs on
-        different targets can share the log: one that another overtakes tries again.
+        followed each target. So a change is logged exactly once, wherever an earlier run was stopped.
         """
         followed = self.table.latest().progress
         entries, reached = [], {}
@@ -51,18 +51,12 @@ class CopyLog:
         if not entries:
             return
         rows = literal_rows(self.table.spark, entries, LOG_COLUMNS).coalesce(1)
-        for attempts_left in reversed(range(LOG_ATTEMPTS)):
-            try:
-                self.table.create(rows.schema)
-                self.table.append(rows, Stamp(progress=reached))
-                return
-            except FileExistsError:
-                if not attempts_left:
-                    raise
+        _until_not_overtaken(lambda: self.table.create(rows.schema))
+        _until_not_overtaken(lambda: self.table.append(rows, Stamp(progress=reached)))
 
 
 class ControlTables:
-    """The manifest and copy log of one store. Table names ignore case in both."""
+    """The manifest and copy log of a store, which jobs on different targets can share. Table names ignore case."""
 
     def __init__(self, store: TableStore):
         self.manifest = store.table("table_list", CONTROL_SCHEMA)
@@ -104,13 +98,24 @@ class ControlTables:
         rows = [
             (name.lower(), source_rows.get(name), target.row_count(), now, started) for name, target in targets.items()
         ]
-        manifest = self.manifest.read()
-        recorded = manifest.select("to_table", *RECORDED_COLUMNS).schema
+        recorded = StructType([self.manifest.schema()[name] for name in ("to_table", *RECORDED_COLUMNS)])
         updates = literal_rows(self.manifest.spark, rows, recorded).select(F.struct("*").alias("new"))
-        updated = manifest.join(updates, F.lower("to_table") == F.col("new.to_table"), "left").withColumns(
-            {name: F.coalesce(F.col("new")[name], name) for name in RECORDED_COLUMNS}
-        )
-        self.manifest.replace(updated.drop("new"))
+
+        def updated(manifest: DataFrame) -> DataFrame:
+            matched = manifest.join(updates, F.lower("to_table") == F.col("new.to_table"), "left")
+            return matched.withColumns({name: F.coalesce(f"new.{name}", name) for name in RECORDED_COLUMNS}).drop("new")
+
+        _until_not_overtaken(lambda: self.manifest.rewrite(updated))
+
+
+def _until_not_overtaken(write: Callable[[], object]) -> None:
+    for attempts_left in reversed(range(WRITE_ATTEMPTS)):
+        try:
+            write()
+            return
+        except FileExistsError:
+            if not attempts_left:
+                raise
 
 
 def _entries(name: str, change: Change) -> list[tuple[str, int, datetime]]:

@@ -10,7 +10,7 @@ import json
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -155,6 +155,12 @@ class StoredTable:
             raise RowCountError(f"Wrote {found} rows to {self.path} instead of {expected_rows}")
         return self._commit(base, written, base.rows, written.rows, stamp)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], stamp: Stamp = UNSTAMPED) -> Version:
+        """Replace the table by a function of its rows. Fails rather than undo what another writer did meanwhile."""
+        base = self.latest()
+        written = self._write(change(self._read(self._required(base))))
+        return self._commit(base, written, base.rows, written.rows, stamp)
+
     def append(self, rows: DataFrame | Contents, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Version:
         """Add written files, or a frame by column name with at most `batch_rows` to a file. Stored ones stay."""
         base = self.latest()

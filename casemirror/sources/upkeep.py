@@ -24,5 +24,5 @@ def compact(table: StoredTable, max_folders: int) -> bool:
     """Rewrite a table into evenly sized files if appends and merges have spread it over more than `max_folders`."""
     fragmented = len(used_folders(table)) > max_folders
     if fragmented:
-        table.replace(table.read().hint("rebalance"), expected_rows=table.row_count())
+        table.rewrite(lambda rows: rows.hint("rebalance"))
     return fragmented

@@ -5,6 +5,7 @@ the number of the last batch together with the rows that batch wrote, and skips
 """
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -46,8 +47,8 @@ class Batch:
 class Schedule:
     """Where a stream saves its progress, and how often it looks for input, such as '1 minute'.
 
-    Without an interval it takes what has arrived and stops. The `checkpoint` path also identifies the
-    stream to its tables, so a stream that starts over needs a new path.
+    Without an interval it takes what has arrived and stops. With an empty `checkpoint` folder it is a new
+    stream to its tables, even under an old path.
     """
 
     checkpoint: str
@@ -56,9 +57,13 @@ class Schedule:
     def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Start or resume the stream, passing each micro-batch to `handle`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(lambda rows, number: handle(Batch(rows, self.checkpoint, number)))
+        # The first batch can begin before `start` has returned the stream's id.
+        stream_id: Future[str] = Future()
+        query = (
+            stream.writeStream.foreachBatch(lambda rows, number: handle(Batch(rows, stream_id.result(), number)))
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
+        stream_id.set_result(str(query.id))
+        return query

@@ -38,7 +38,6 @@ def ingest_lab_results(
     results: DataFrame, schedule: Schedule, *, source: Tables, accepted: StoredTable, quarantine: StoredTable
 ) -> StreamingQuery:
     """Clean live results and append them with their case number, or to the quarantine if they have no case."""
-    outputs = (accepted, quarantine)
 
     def cleaned(arrived: DataFrame) -> DataFrame:
         cases, text = referenced(source["cases"], arrived, "case_id"), F.col("result_text")
@@ -52,14 +51,17 @@ def ingest_lab_results(
         return rows.drop("known_case")
 
     def store(batch: Batch) -> None:
-        if any(map(batch.is_new_to, outputs)):
-            parts = write_split(cleaned(batch.rows), ~F.col("quarantined"), *outputs)
-            for table, part in zip(outputs, parts, strict=True):
-                if batch.is_new_to(table):
-                    table.append(part, batch.stamp())
+        if batch.is_new_to(accepted):
+            with_case, without_case = write_split(cleaned(batch.rows), ~F.col("quarantined"), accepted, quarantine)
+            accepted.append(with_case, batch.stamp())
+            quarantine.append(without_case, batch.stamp())
+        elif batch.is_new_to(quarantine):
+            # Stopped between the two. The cases may have changed since, so the rest is what was not accepted.
+            rest = drop_matching(cleaned(batch.rows), accepted.read_since(batch.stream, batch.number).select("id"))
+            quarantine.append(rest.withColumn("quarantined", F.lit(True)), batch.stamp())
 
-    if not all(table.exists() for table in outputs):
+    if not (accepted.exists() and quarantine.exists()):
         schema = cleaned(literal_rows(accepted.spark, [], results.schema)).schema
-        for table in outputs:
-            table.create(schema)
+        accepted.create(schema)
+        quarantine.create(schema)
     return schedule.start(results, store)

@@ -145,7 +145,7 @@ def _fold_history(history: StoredTable, summary: Summary, table: StoredTable) ->
     parts = summary.partial(history.read_since(DELIVERY, first).where(F.col(DELIVERY) >= first))
     stamp = Stamp(progress={DELIVERY: arrived.progress[DELIVERY], FOLDED_AUDITS: arrived.rows})
     if folded.rows <= REGROUP_RATIO * new_audits:
-        table.replace(summary.combine(table.read().unionByName(parts)), stamp)
+        table.rewrite(lambda stored: summary.combine(stored.unionByName(parts)), stamp)
     else:
         with key_set(parts.select(*summary.keys)) as keys:
             table.merge(keys, summary.combine(keys.matching(table.read()).unionByName(parts)), stamp)

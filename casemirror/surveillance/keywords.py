@@ -44,6 +44,11 @@ def noted_certificates(certificates: DataFrame, terms: Sequence[str]) -> DataFra
     return noted.select(F.col("id").alias("certificate_id"))
 
 
+def store_noted(certificates: DataFrame, terms: Sequence[str], folder: str | None = None) -> DataFrame:
+    """The noted certificates in few files. Knowing how few they are, Spark spares the other cases a shuffle."""
+    return materialize(noted_certificates(certificates, terms).hint("rebalance"), folder)
+
+
 def cases_of(certificate_ids: DataFrame, cases: DataFrame) -> DataFrame:
     """The cases of some certificates, with `case_num` as the number they go by."""
     return cases.join(certificate_ids, "certificate_id", "left_semi").withColumn("case_num", case_number())
@@ -58,10 +63,7 @@ def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num")
 
 
 def snapshot_rows(noted: DataFrame, cases: DataFrame, tables: Tables, previous: DataFrame | None) -> DataFrame:
-    """One row per case of the `noted` certificates, cause line and race, with demographics, narrative and `is_new`.
-
-    Store `noted` first. Only then does Spark know how few they are, and spare the other cases a shuffle.
-    """
+    """One row per case of a `noted` certificate, cause line and race, with demographics, narrative and `is_new`."""
     codes = tables["code_items"]
     lines = tables["death_causes"].select("certificate_id", F.col("id").alias("line_id"), "death_cause")
     lines = join_children(noted, lines.join(noted, "certificate_id", "left_semi"), "certificate_id")
@@ -87,7 +89,7 @@ def run_surveillance(tables: Tables, terms: Sequence[str], folder: str, run_date
 
     today = series.on(run_date)
     with scratch_folder(today.spark) as scratch:
-        noted = materialize(noted_certificates(tables["death_certificates"], terms), scratch)
+        noted = store_noted(tables["death_certificates"], terms, scratch)
         today.replace(snapshot_rows(noted, cases, tables, previous))
 
     per_number = today.read().groupBy("case_num").agg(F.count("*").alias("rows"), F.count("is_new").alias("new"))

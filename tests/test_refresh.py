@@ -115,14 +115,17 @@ def test_each_change_is_logged_once_and_only_its_manifest_row_changes(spark, sto
     assert bag(control.manifest.read()) == bag(table_of(spark, "table_list", *listed))
 
 
-def test_jobs_on_different_targets_can_share_the_log(spark, store):
+def test_jobs_on_different_targets_can_share_the_log_and_the_manifest(spark, store):
     def load(size):
         target = store.table(f"t{size}")
         refresh.rebuild(spark.range(size), target, Stamp(CLOCK))
-        ControlTables(store).log.catch_up({f"t{size}": target})
+        ControlTables(store).record({f"t{size}": target}, {}, CLOCK)
 
+    control, expected = ControlTables(store), bag([(f"t{size}", size, CLOCK) for size in range(5)])
+    control.list_tables(table_of(spark, "table_list", *[{"to_table": f"t{size}"} for size in range(5)]))
     run_together(spark, load, range(5))
-    assert bag(ControlTables(store).log.read()) == bag([(f"t{size}", size, CLOCK) for size in range(5)])
+    assert bag(control.log.read()) == expected
+    assert bag(control.manifest.read().select("to_table", "to_rows", "last_update_datetime")) == expected
 
 
 def test_the_change_detector_follows_from_schema_and_columns(spark):

@@ -103,6 +103,22 @@ def test_a_summary_added_later_catches_up_from_the_compacted_history(store, feed
     assert rows(hours.read()) == [(None, at(0), 3, 0)]
 
 
+def test_a_stream_keeps_its_identity_only_as_long_as_its_saved_progress(spark, tmp_path):
+    schedule, seen = Schedule(str(tmp_path / "progress")), []
+
+    def deliver():
+        spark.range(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = read_inbox(spark, str(tmp_path / "inbox"), "id bigint")
+        schedule.start(stream, seen.append).awaitTermination()
+
+    deliver()
+    deliver()
+    (tmp_path / "progress").rename(tmp_path / "earlier progress")
+    deliver()
+    assert [batch.number for batch in seen] == [0, 1, 0]
+    assert seen[0].stream == seen[1].stream != seen[2].stream
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     spark.range(0, 9, 1, 3).write.parquet(str(tmp_path / "inbox"))
     stream, sizes = read_inbox(spark, str(tmp_path / "inbox"), "id bigint", batch_bytes=1), []
@@ -136,6 +152,18 @@ def test_results_reach_their_table_or_the_quarantine_exactly_once(spark, store,
     assert bag(quarantine.read().select("id")) == bag([(2,), (3,)])
 
 
+def test_a_result_is_not_lost_when_its_case_arrives_between_a_stop_and_the_restart(spark, store, feed):
+    accepted, quarantine = store.table("accepted"), store.table("quarantine")
+
+    def job(*arguments):
+        source = tables_of(spark, cases=[{"id": case} for case in range(1 + accepted.row_count())])
+        return ingest_lab_results(*arguments, source=source, accepted=accepted, quarantine=quarantine)
+
+    feed(job, "tox_results", *[{"id": n, "case_id": n, "is_deleted": False} for n in range(2)])
+    stored = [rows(table.read().select("id", "quarantined")) for table in (accepted, quarantine)]
+    assert stored == [[(0, False)], [(1, True)]]
+
+
 def test_an_alert_is_raised_by_the_first_batch_that_brings_its_number(spark, store, feed):
     alerts = store.table("alerts")
     numbers = ["22-1", None, "22-1", None, "22-2"]
