@@ -11,10 +11,13 @@ from pyspark.sql.types import IntegralType
 from casemirror.functions.columns import named, observed, quoted
 from casemirror.operators.joins import join_on_keys
 from casemirror.scratch import materialize, scratch_folder
+from casemirror.session import broadcast_limit
 
 # Up to this many ids are named in a scan's filter, which a database answers from its index.
 PUSHED_IDS = 1_000
 
+BYTES_PER_VALUE = 8
+
 
 @dataclass(frozen=True)
 class KeySet:
@@ -29,6 +32,10 @@ class KeySet:
     nullable: Collection[str]
     scan_filter: Column
 
+    def fits_broadcast(self) -> bool:
+        """Whether Spark can be expected to broadcast the keys. It decides by their stored size itself."""
+        return self.size * len(self.rows.columns) * BYTES_PER_VALUE <= broadcast_limit(self.rows.sparkSession)
+
     def matching(self, frame: DataFrame) -> DataFrame:
         """The frame's rows that have one of the keys. Repeated rows stay."""
         return join_on_keys(frame.where(self.scan_filter), self.rows, self.rows.columns, "left_semi", self.nullable)

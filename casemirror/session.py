@@ -1,5 +1,6 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -43,6 +44,13 @@ def split_hot_keys(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts for a join; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:

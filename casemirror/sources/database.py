@@ -109,7 +109,7 @@ class Database(Tables):
         return self._unshifted(self.spark.read.load(format="jdbc", url=self._url, query=text, **self._options))
 
     def catalog(self) -> DataFrame:
-        """The schema's columns as catalog rows, with the name of a primary or foreign key that covers them."""
+        """The schema's columns as catalog rows, with the name of a primary, foreign or unique key on each."""
         constraints = {table: self._key_constraints(table) for table in self._table_names()}
         described = self._metadata(
             lambda catalog: catalog.getColumns(catalog.getConnection().getCatalog(), self.schema, "%", "%"),
@@ -167,9 +167,10 @@ class Database(Tables):
             connection.setAutoCommit(False)
             try:
                 yield update
-                connection.commit()
-            finally:
+            except BaseException:
                 connection.rollback()
+                raise
+            connection.commit()
 
     def execute(self, text: str) -> None:
         """Run a statement in the database's own dialect."""
@@ -229,7 +230,8 @@ class Database(Tables):
         place = (None, self.schema, table)
         primary = self._metadata(lambda catalog: catalog.getPrimaryKeys(*place), "COLUMN_NAME", "PK_NAME")
         foreign = self._metadata(lambda catalog: catalog.getImportedKeys(*place), "FKCOLUMN_NAME", "FK_NAME")
-        return dict(primary + foreign)
+        unique = self._metadata(lambda catalog: catalog.getIndexInfo(*place, True, True), "COLUMN_NAME", "INDEX_NAME")
+        return {column: constraint for column, constraint in primary + foreign + unique if column}
 
     def _table_names(self) -> list[str]:
         found = self._metadata(

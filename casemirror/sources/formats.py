@@ -58,6 +58,11 @@ def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, sche
     return spark.read.load([literal_path(path) for path in paths], file_format, schema, **READ_OPTIONS[file_format])
 
 
+def file_uris(frame: DataFrame) -> list[str]:
+    """The frame's files as its scan spells them, which is file:/x where the listing has file:///x."""
+    return [uri.replace(":///", ":/", 1) for uri in frame.inputFiles()]
+
+
 def detect_format(spark: SparkSession, paths: Sequence[str]) -> str:
     """Tell the format of stored data from its file names or, if they do not say, from its first bytes."""
     files = spark.read.text([literal_path(path) for path in paths]).inputFiles() if paths else []

@@ -1,0 +1,68 @@
+"""Finding the Parquet files of a table that hold some keys, and the matching rows in them."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casemirror.functions.columns import named
+from casemirror.operators.key_sets import KeySet, key_set
+from casemirror.sources.formats import file_uris, read_files
+from casemirror.sources.tables import literal_rows
+
+MATCHED = "_matched"
+
+# A row's place is its file and its block of 2**12 rows in that file.
+PLACE = ("_file", "_block")
+BLOCK_BITS = 12
+
+
+class Matches(NamedTuple):
+    """The files that certainly hold no key, the others, and all rows of those others with the flag `MATCHED`."""
+
+    untouched: Sequence[str]
+    touched: Sequence[str]
+    rows: DataFrame
+
+
+@contextmanager
+def find_matches(stored: DataFrame, keys: KeySet) -> Iterator[Matches]:
+    """Search the key columns of `stored`, a plain read of Parquet files. The result holds for one `with` block.
+
+    Keys that are too many to broadcast are matched together with the places where the search found them.
+    That salts the join, so that a key is spread over the tasks however often it was stored.
+    """
+    uris = file_uris(stored)
+    if not uris or (keys.fits_broadcast() and len(uris) == 1):
+        yield _matches(stored, keys, uris, touched=set(uris))
+        return
+    # Spark drops the repeats before the join only if it has to shuffle for it.
+    places = keys.matching(_with_place(stored).select(*map(named, keys.rows.columns), *PLACE).distinct())
+    if keys.fits_broadcast():
+        yield _matches(stored, keys, uris, _files_of(places, uris))
+    else:
+        with key_set(places) as placed_keys:
+            yield _matches(stored, placed_keys, uris, _files_of(placed_keys.rows, uris))
+
+
+def _matches(stored: DataFrame, keys: KeySet, uris: Sequence[str], touched: set[str]) -> Matches:
+    paths = [unquote(uri) for uri in sorted(touched)]
+    rows = read_files(stored.sparkSession, paths, "parquet", stored.schema)
+    flagged = keys.flag(_with_place(rows), MATCHED).drop(*PLACE) if paths else rows.withColumn(MATCHED, F.lit(False))
+    return Matches([unquote(uri) for uri in uris if uri not in touched], paths, flagged)
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Rows carry a hash of their file's path, which is much shorter than the path."""
+    place = F.xxhash64("_metadata.file_path"), F.shiftright("_metadata.row_index", BLOCK_BITS)
+    return rows.withColumns(dict(zip(PLACE, place, strict=True)))
+
+
+def _files_of(places: DataFrame, uris: Sequence[str]) -> set[str]:
+    """The files that the places lie in. The result is no longer than the table's file listing."""
+    listed = literal_rows(places.sparkSession, [[uri] for uri in uris], "uri string")
+    by_hash = dict(listed.select(F.xxhash64("uri"), "uri").collect())
+    return {by_hash[file] for (file,) in places.select("_file").distinct().collect()}

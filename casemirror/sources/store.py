@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemirror.files import Folder
-from casemirror.functions.columns import is_true, named, observed
+from casemirror.functions.columns import is_true, observed
 from casemirror.operators.key_sets import KeySet
 from casemirror.operators.stacking import stack
 from casemirror.session import split_hot_keys
-from casemirror.sources.formats import detect_format, read_files, write_files
+from casemirror.sources.formats import detect_format, file_uris, read_files, write_files
+from casemirror.sources.matches import MATCHED, Matches, find_matches
 from casemirror.sources.schemas import conform
-from casemirror.sources.tables import Tables, literal_rows
+from casemirror.sources.tables import Tables
 from casemirror.sources.targets import UNSTAMPED, Change, RowCountError, Stamp
 
 DATA_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -134,7 +136,7 @@ class StoredTable:
         root = Folder(self.spark, path).path
         file_format = detect_format(self.spark, [root])
         frame = read_files(self.spark, [root], file_format, schema)
-        if any("=" in unquote(uri).removeprefix(root) for uri in _file_uris(frame)):
+        if any("=" in unquote(uri).removeprefix(root) for uri in file_uris(frame)):
             return self.replace(frame)
         return self.replace(Contents([root], frame.schema.json(), frame.count(), file_format))
 
@@ -181,21 +183,18 @@ class StoredTable:
         """
         base = self.latest()
         before = self._columnar(base)
-        untouched, touched = _split_files(self._read(before), keys)
-        if incoming is None and not touched:
-            return self._commit(base, before, 0, None, stamp)
-
-        rows = keys.flag(read_files(self.spark, touched, "parquet", before.schema), "_matched")
-        if incoming is not None:
-            rows = stack([rows, conform(incoming, before.schema)])
-        matched = F.col("_matched")
-        rows, observation = observed(rows, deleted=F.count_if(matched), loaded=F.count_if(matched.isNull()))
-        written = self._write(rows.where(~is_true(matched)).drop("_matched"))
+        with find_matches(self._read(before), keys) as found:
+            if incoming is None and not found.touched:
+                return self._commit(base, before, 0, None, stamp)
+            rows = found.rows if incoming is None else stack([found.rows, conform(incoming, before.schema)])
+            matched = F.col(MATCHED)
+            rows, observation = observed(rows, deleted=F.count_if(matched), loaded=F.count_if(matched.isNull()))
+            written = self._write(rows.where(~is_true(matched)).drop(MATCHED))
 
         deleted, loaded = observation.get["deleted"], observation.get["loaded"]
-        after = Contents([*untouched, *written.paths], before.schema_json, before.rows - deleted + loaded)
-        contents = after if deleted or loaded else before
-        return self._commit(base, contents, deleted, None if incoming is None else loaded, stamp)
+        paths = [*_kept_paths(before.paths, found), *written.paths]
+        after = Contents(paths, before.schema_json, before.rows - deleted + loaded) if deleted or loaded else before
+        return self._commit(base, after, deleted, None if incoming is None else loaded, stamp)
 
     def new_folder_name(self) -> str:
         """An unused name for the files of the next change."""
@@ -295,26 +294,10 @@ def write_split(frame: DataFrame, passes: Column, passed: StoredTable, failed: S
     return parts
 
 
-def _split_files(stored: DataFrame, keys: KeySet) -> tuple[list[str], list[str]]:
-    """The files that certainly hold none of the keys, and the others. A table's only file is not searched.
-
-    Keys carry a hash of their file's path through the join. Spark drops their repeats first only if it has to
-    shuffle them. The result is no longer than the file listing.
-    """
-    uris = _file_uris(stored)
-    if len(uris) <= 1:
-        return [], [unquote(uri) for uri in uris]
-    listed = literal_rows(stored.sparkSession, [[uri] for uri in uris], "uri string")
-    paths = {file: unquote(uri) for file, uri in listed.select(F.xxhash64("uri"), "uri").collect()}
-    located = stored.select(*map(named, keys.rows.columns), F.xxhash64("_metadata.file_path").alias("_file"))
-    matches = keys.matching(located.distinct())
-    touched = [paths.pop(file) for (file,) in matches.select("_file").distinct().collect()]
-    return sorted(paths.values()), touched
-
-
-def _file_uris(frame: DataFrame) -> list[str]:
-    """The frame's files as its scan spells them, which is file:/x where the listing has file:///x."""
-    return [uri.replace(":///", ":/", 1) for uri in frame.inputFiles()]
+def _kept_paths(paths: Sequence[str], found: Matches) -> list[str]:
+    """The untouched files. A folder that loses none of its files stays a single entry."""
+    whole = set(paths) - set(map(dirname, found.touched))
+    return sorted({dirname(file) if dirname(file) in whole else file for file in found.untouched})
 
 
 def _record_name(number: int) -> str:

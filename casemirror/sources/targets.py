@@ -58,10 +58,10 @@ class Target(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
-    def replace(self, frame: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
+    def replace(self, rows: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
         """Replace schema and rows."""
 
-    def append(self, frame: DataFrame, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Change:
+    def append(self, rows: DataFrame, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Change:
         """Add rows by column name, in batches of at most `batch_rows`."""
 
     def merge(self, keys: KeySet, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Change:

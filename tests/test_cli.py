@@ -1,5 +1,6 @@
 """The commands, chained as an office would run them. Databases are embedded in-memory Derby."""
 
+import re
 from pathlib import Path
 from uuid import uuid4
 
@@ -7,13 +8,14 @@ import pytest
 
 from casemirror.cli import NEEDS_ATTENTION, main
 from casemirror.defaults import CASE_TABLES, CLOCK
+from casemirror.registry import find_queries
 from casemirror.sources.database import Database
 from casemirror.sources.store import TableStore
-from tests.support import bag, rows, table_of
+from tests.support import SCHEMAS, bag, rows, table_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
+REPOSITORY = Path(__file__).parents[1]
 
 
 def run(*arguments):
@@ -62,7 +64,7 @@ def test_one_database_is_replicated_into_another_by_all_three_change_detectors(s
     listed = [f"{schema},{name},{name},true" for schema, name in (table.split(".") for table in keys)]
     manifest.write_text("\n".join(["from_schema,from_table,to_table,replace_updated", *listed]))
     replicate = ["replicate", "--source", urls[0], "--target", urls[1], "--store", store, "--now", CLOCK]
-    replicate += ["--schemas", "dbo", "views", "--layout", EXAMPLES / "layout.json", "--tables-at-once", 1]
+    replicate += ["--schemas", "dbo", "views", "--layout", REPOSITORY / "examples/layout.json", "--tables-at-once", 1]
     assert run("manifest", "--store", store, manifest) == run(*replicate) == 0
     for table in keys:
         source.execute(f"UPDATE {table} SET note = 'new'")
@@ -99,6 +101,11 @@ def test_drift_sets_the_exit_status(sample_dir, tmp_path, capsys):
     assert run(*arguments) == 0
 
 
+def test_the_guide_describes_every_query_once():
+    described = re.findall(r"^\| `(\w+)` ", (REPOSITORY / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(described) == sorted([*SCHEMAS, *find_queries()])
+
+
 def test_a_query_is_saved_by_name(spark, awkward_dir, tmp_path):
     assert run("query", "orphan_references", awkward_dir, "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 19

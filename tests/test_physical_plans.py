@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemirror.operators import joins
+from casemirror.operators.key_sets import key_set
 from casemirror.registry import find_queries
-from tests.support import final_plan, settings
+from casemirror.sources.matches import MATCHED, find_matches
+from tests.support import final_plan, rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -43,6 +45,16 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, shape):
         assert "skew=true" in final_plan(HOT_KEY_JOINS[shape](hot, keys))
 
 
+def test_the_copies_of_one_stored_row_are_spread_over_the_tasks_of_a_merge(spark, store):
+    table, number = store.table("t"), F.col("id")
+    table.replace(spark.range(0, 300_000, 1, 1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key")))
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        with key_set(spark.range(2).toDF("key")) as keys, find_matches(table.read(), keys) as found:
+            tasks = rows(found.rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(MATCHED)))
+    assert sum(matched for _, _, matched in tasks) == 100_001
+    assert max(size for _, size, _ in tasks) < 300_000 / 4
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_no_cross_join_and_no_python(spark, awkward_dir, name):
     with settings(spark, NO_BROADCAST):

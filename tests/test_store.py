@@ -19,7 +19,7 @@ from casemirror.sources.store import StoredSchema, write_split
 from casemirror.sources.tables import FolderTables, literal_rows
 from casemirror.sources.targets import RowCountError, Stamp
 from casemirror.sources.upkeep import compact, unused_folders, used_folders
-from tests.support import bag, rows
+from tests.support import bag, rows, settings
 
 COLUMNS = "id bigint, note string"
 
@@ -35,6 +35,12 @@ def failing(frame):
     return frame.withColumn("note", F.when(F.col("id") == 13, F.raise_error(F.lit("disk on fire"))).otherwise("new"))
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast keys", "shuffled keys"])
+def either_join(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def files_of(table):
     return {Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles()}
 
@@ -124,6 +130,7 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, store,
     assert bag(table.read()) == bag([(1, "a"), (2, "faster")])
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_merge_rewrites_only_the_files_with_a_match(spark, store):
     table = store.table("t")
     table.replace(notes(spark, (1, "a"), (2, "b")))
@@ -137,10 +144,23 @@ def test_a_merge_rewrites_only_the_files_with_a_match(spark, store):
     assert (change.deleted, change.loaded, change.rows) == (3, 1, 4)
     assert bag(table.read()) == bag([(1, "a"), (2, "b"), (4, "d"), (5, "e")])
     assert untouched <= files_of(table) and not touched & files_of(table)
+    assert set(table.contents().paths) == used_folders(table)
     assert earlier.count() == 6
     assert unused_folders(table) == [f"file:{file.parent}" for file in touched]
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_merge_keeps_the_other_files_of_a_folder_that_it_touches(spark, store):
+    table = store.table("t")
+    table.replace(spark.range(0, 30, 1, 3))
+    for key in (0, 15):
+        before = files_of(table)
+        with key_set(spark.range(key, key + 1)) as keys:
+            table.merge(keys)
+        assert len(before & files_of(table)) == 2
+    assert bag(table.read()) == bag(spark.range(1, 30).where("id != 15"))
+
+
 def test_a_partitioned_folder_keeps_its_partition_columns_through_a_merge(spark, store, tmp_path):
     notes(spark, (1, "a"), (2, "a"), (3, "b")).write.partitionBy("note").parquet(str(tmp_path / "parts"))
     table = store.table("t")
