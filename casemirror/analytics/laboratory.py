@@ -117,8 +117,7 @@ def quarterly_trends(cases: DataFrame, results: DataFrame) -> DataFrame:
 
 def frequent_combinations(cases: DataFrame, results: DataFrame, min_cases: int = 3, min_percent: int = 1) -> DataFrame:
     """The sets of two or more analytes found together in enough of the given cases, by parallel FP-growth."""
-    found = findings(results).distinct().join(cases.select(F.col("id").alias("case_id")), "case_id", "left_semi")
-    found = materialize(found)
+    found = materialize(findings(results, cases))
     total = found.select("case_id").distinct().count()
     needed = max(min_cases, -(-total * min_percent // 100))
 

@@ -23,22 +23,21 @@ CELLS_PER_DEGREE = 100
 def case_file(tables: Tables) -> DataFrame:
     """One analysis row per probable overdose death, with its causes in order and the drugs found."""
     certificates = tables["death_certificates"]
-    cases = overdose_cases(tables["cases"], certificates).withColumnRenamed("id", "case_id")
+    cases = overdose_cases(tables["cases"], certificates)
     in_order = F.sort_array(F.collect_list(F.struct("id", "death_cause")))["death_cause"]
     causes = (
         overdose_cases(tables["death_causes"].dropna(subset="death_cause"), certificates)
         .groupBy("certificate_id")
         .agg(F.array_join(in_order, " | ").alias("causes"))
     )
-    drugs = (
-        findings(tables["tox_results"]).groupBy("case_id").agg(F.sort_array(F.collect_set("analyte")).alias("found"))
-    )
+    found = findings(tables["tox_results"], cases)
+    drugs = found.groupBy(F.col("case_id").alias("id")).agg(F.sort_array(F.collect_list("analyte")).alias("found"))
 
     rows = lookup(cases, tables["addresses"], "incident_address_id", incident_zip="zip_code")
-    rows = join_on_keys(rows.join(drugs, "case_id", "left"), causes, ["certificate_id"], "left")
+    rows = join_on_keys(rows.join(drugs, "id", "left"), causes, ["certificate_id"], "left")
     rows = decode(rows, tables["code_items"], gender="gender_id", housing_status="homeless_id", manner="manner_id")
     return rows.select(
-        "case_id",
+        F.col("id").alias("case_id"),
         "case_num",
         "death_date",
         "age_years",

@@ -23,9 +23,10 @@ def detected_analyte() -> Column:
     return F.when(is_detected(F.col("result_text")), normalized("analyte"))
 
 
-def findings(tox_results: DataFrame) -> DataFrame:
-    """`case_id` and `analyte` of every live result that reports a substance as present."""
-    return live_results(tox_results).select("case_id", detected_analyte().alias("analyte")).dropna()
+def findings(tox_results: DataFrame, cases: DataFrame) -> DataFrame:
+    """Each `case_id` among the given cases with each `analyte` that a live result reports as present, once."""
+    found = live_results(tox_results).select("case_id", detected_analyte().alias("analyte")).dropna().distinct()
+    return found.join(cases.select(F.col("id").alias("case_id")), "case_id", "left_semi")
 
 
 def overdose_cases(cases: DataFrame, certificates: DataFrame) -> DataFrame:

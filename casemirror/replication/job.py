@@ -38,6 +38,12 @@ class Step(NamedTuple):
     from_rows: int
     to_rows: int
 
+    def __str__(self) -> str:
+        return (
+            f"{self.to_table}, pass {self.pass_number}, {self.strategy}: {self.rows_deleted} rows deleted and "
+            f"{self.rows_loaded} loaded; the copy has {self.to_rows} rows and the source {self.from_rows}"
+        )
+
 
 STEP_COLUMNS = (
     "to_table string, pass_number int, started_at timestamp_ntz, strategy string, "
@@ -124,6 +130,8 @@ class Replication:
 
     def entries(self) -> list[Row]:
         """The selected manifest rows: one per table, each of which takes Spark jobs of its own."""
+        if not self.control.manifest.exists():
+            raise FileNotFoundError(f"No manifest at {self.control.manifest.path}: list the tables to copy first")
         entries = _by_name(self.control.manifest.read().where(self.is_selected()))
         repeated = [name for name, rows in Counter(entry.to_table.lower() for entry in entries).items() if rows > 1]
         if repeated:
