@@ -89,6 +89,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         table=options.table.lower(),
         target=store.table(options.table, options.to_schema),
         log=ControlTables(store).log,
+        id_column=options.id_column,
     ).awaitTermination()
 
 
@@ -182,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = _add_inbox(_add_source(add(_follow, "--store")))
     follow.add_argument("--table", required=True)
+    follow.add_argument("--id-column", default=SourceLayout.id_column, help="the column that the audits name")
     follow.add_argument("--to-schema", help="the schema of the copy")
 
     summarize = _add_inbox(add(_summarize, "--store"))

@@ -32,9 +32,9 @@ def row_hash(schema: StructType) -> Column:
     """
     parts = []
     for field in schema:
-        value = named(field.name)
+        value = quoted(field.name)
         nested = isinstance(field.dataType, ArrayType | MapType | StructType)
-        parts += [value.isNull(), F.to_json(value) if nested else value]
+        parts += [F.isnull(value), F.to_json(value) if nested else value]
     return F.xxhash64(*parts)
 
 

@@ -6,35 +6,35 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
-from casemirror.functions.columns import named
+from casemirror.functions.columns import quoted
 
 # Characters that break delimited files downstream (CR, LF, tab, right single quote) and their stand-in.
 UNSAFE_CHARACTERS = ("\r", "\n", "\t", "’")
 SAFE_CHARACTER = ";"
 
 
-def sanitized(text: Column, replacement: str = SAFE_CHARACTER) -> Column:
+def sanitized(text: Column | str, replacement: str = SAFE_CHARACTER) -> Column:
     """The text with every unsafe character replaced.
 
     Chained `replace` calls search the bytes in place, which takes half the time of one `translate`.
     """
+    stand_in = F.lit(replacement)
     for character in UNSAFE_CHARACTERS:
-        text = F.replace(text, F.lit(character), F.lit(replacement))
+        text = F.replace(text, F.lit(character), stand_in)
     return text
 
 
 def sanitize_text(frame: DataFrame) -> DataFrame:
     """Sanitise every string column, keeping names, order and field metadata."""
-    return frame.select(
-        [
-            sanitized(named(field.name)).alias(field.name, metadata=field.metadata)
-            if isinstance(field.dataType, StringType)
-            else named(field.name)
-            for field in frame.schema
-        ]
-    )
+
+    def cleaned(field: StructField) -> Column:
+        text = sanitized(quoted(field.name))
+        return text.alias(field.name, metadata=field.metadata) if field.metadata else text
+
+    texts = {field.name: cleaned(field) for field in frame.schema if isinstance(field.dataType, StringType)}
+    return frame.withColumns(texts) if texts else frame
 
 
 def unsafe_character_count(text: Column) -> Column:

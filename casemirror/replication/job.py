@@ -53,8 +53,9 @@ STEP_COLUMNS = (
 
 @dataclass(frozen=True)
 class RunReport:
-    """The steps of a run, and the tables whose counts still differed when it gave up."""
+    """The manifest rows that a run began with, its steps, and the tables whose counts differed when it gave up."""
 
+    entries: list[Row]
     steps: list[Step]
     still_differing: list[str]
 
@@ -100,7 +101,7 @@ class Replication:
 
     def run(self) -> RunReport:
         """Run passes until all counts agree or the passes are used up."""
-        pending = self.entries()
+        pending = entries = self.entries()
         self.control.log.catch_up(self._targets(pending))
         run = _Run(started=self.clock())
         for pass_number in range(1, self.thresholds.max_passes + 1):
@@ -112,7 +113,7 @@ class Replication:
             logger.warning("Row counts still differ after the last pass: %s", ", ".join(still_differing))
         if run.failures:
             raise ReplicationError(run.failures) from next(iter(run.failures.values()))
-        return RunReport(run.steps, still_differing)
+        return RunReport(entries, run.steps, still_differing)
 
     def recount(self) -> None:
         """Store the live row counts of sources and targets in the manifest, without copying anything."""

@@ -46,7 +46,7 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return literal_rows(
         spark,
-        run_together(spark, summarize, job.entries()),
+        run_together(spark, summarize, report.entries),
         "to_table string, strategies string, rows_deleted bigint, rows_loaded bigint, "
         "from_rows bigint, to_rows bigint, stale_rows bigint",
     )

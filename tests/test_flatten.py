@@ -2,14 +2,16 @@
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from casemirror.cli import main
 from casemirror.extracts import reports
-from casemirror.extracts.flatten import SOURCE_COLUMNS, store_flattened
-from casemirror.sources.store import TableStore
-from casemirror.sources.tables import literal_rows
+from casemirror.extracts.flatten import SOURCE_COLUMNS
+from casemirror.sources.store import StoredSchema, TableStore
 from casemirror.surveillance.keywords import noted_certificates, snapshot_rows
-from tests.support import SCHEMAS, bag, rows
+from tests.support import DATE, FLAG, INT, SCHEMAS, TEXT, bag, rows
 
 DAY = date(2021, 3, 4)
 
@@ -42,21 +44,21 @@ RECORDS = {
 
 def type_of(column):
     if column.endswith(("Id", "Id2", "Time", "Years", "Items")):
-        return "int"
-    return "date" if "Date" in column else "boolean" if column in ("Deleted", "DrugRelated") else "string"
+        return INT
+    if column in ("Deleted", "DrugRelated"):
+        return FLAG
+    return DATE if "Date" in column else TEXT
 
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    source = {
-        table.lower(): literal_rows(
-            spark,
-            [[record.get(column) for column in columns.values()] for record in RECORDS[table]],
-            ", ".join(f"`{column}` {type_of(column)}" for column in columns.values()),
-        )
-        for table, columns in SOURCE_COLUMNS.items()
-    }
-    return store_flattened(source, TableStore(spark, str(tmp_path_factory.mktemp("flat"))), "flat")
+    """The case tables that the command builds from a folder of the records."""
+    source, store = tmp_path_factory.mktemp("normalised"), tmp_path_factory.mktemp("flat")
+    for table, columns in SOURCE_COLUMNS.items():
+        schema = pa.schema([(column, type_of(column)) for column in columns.values()])
+        pq.write_table(pa.Table.from_pylist(RECORDS[table], schema), source / f"{table}.parquet")
+    assert main(["flatten", "--source", str(source), "--store", str(store), "--to-schema", "flat"]) == 0
+    return StoredSchema(TableStore(spark, str(store)), "flat")
 
 
 def test_the_case_tables_have_their_columns_and_one_row_per_record(tables):

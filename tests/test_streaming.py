@@ -119,6 +119,22 @@ def test_a_stream_keeps_its_identity_only_as_long_as_its_saved_progress(spark, t
     assert seen[0].stream == seen[1].stream != seen[2].stream
 
 
+def test_a_stream_with_an_interval_keeps_taking_what_arrives(spark, tmp_path):
+    inbox, sizes = tmp_path / "inbox", []
+    inbox.mkdir()
+    schedule = Schedule(str(tmp_path / "progress"), "100 milliseconds")
+    query = schedule.start(read_inbox(spark, str(inbox), "id bigint"), lambda batch: sizes.append(batch.rows.count()))
+    try:
+        for size in (2, 3):
+            spark.range(0, size, 1, 1).write.mode("append").parquet(str(inbox))
+            # The first call can return on a look into the inbox that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes == [2, 3]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     spark.range(0, 9, 1, 3).write.parquet(str(tmp_path / "inbox"))
     stream, sizes = read_inbox(spark, str(tmp_path / "inbox"), "id bigint", batch_bytes=1), []
