@@ -1,25 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.operators.joins import lookup
 from casemirror.scratch import materialize, scratch_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def node_hash(node: str, seed: int) -> Column:
+    """The order in which nodes absorb each other in the step with this seed."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the least hash."""
+    hash_a, hash_b = node_hash("a", seed), node_hash("b", seed)
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("id"),
+        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
+        F.least(hash_a, hash_b).alias("hash"),
+    )
+    return offers.groupBy("id").agg(F.min_by("candidate", "hash").alias("component"))
+
+
+def connected_components(
+    edges: DataFrame, merge_step: Callable[[DataFrame, int], DataFrame] = least_neighbours
+) -> DataFrame:
     """Label the nodes of the undirected edges (`a`, `b`). Returns `id` and `component`, one of its nodes.
 
     In each step every node merges into the neighbour with the least hash. That removes a constant share
     of the nodes whatever the graph's shape, so even a chain needs only logarithmically many steps, and
     finished components drop out. Each step is stored in the shared folder and survives lost executors.
+    A `merge_step` that looks further than the direct neighbours needs fewer steps.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         edges = materialize(_without_loops(edges), scratch)
         labels = edges.select(F.col("a").alias("id"), F.col("b").alias("component")).limit(0)
         merges = []
         while not edges.isEmpty():
-            merge = materialize(_least_neighbours(edges, seed=len(merges)), scratch)
+            merge = materialize(merge_step(edges, len(merges)), scratch)
             merges.append(merge)
             moved = lookup(lookup(edges, merge, "a", new_a="component"), merge, "b", new_b="component")
             edges = materialize(_without_loops(moved.select("new_a", "new_b").toDF("a", "b")), scratch)
@@ -33,14 +54,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _without_loops(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("id"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
-        F.least(hash_a, hash_b).alias("hash"),
-    )
-    return offers.groupBy("id").agg(F.min_by("candidate", "hash").alias("component"))

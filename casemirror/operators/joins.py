@@ -11,10 +11,11 @@ These helpers keep to both conditions.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.columns import named
+from casemirror.session import fits_broadcast, shuffle_partitions
 
 
 def lookup(frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, **renamed: str) -> DataFrame:
@@ -63,6 +64,29 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def spread_join(
+    frame: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    by: Column | str,
+    nullable: Collection[str] = (),
+) -> DataFrame:
+    """Join like `join_on_keys`, with no task getting a large share of `frame` however hot a key is.
+
+    `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, the rows of a
+    key are salted by a hash of `by`, which should tell them apart, and a row of `side` is repeated only for
+    the salts that occur with its key. That reads the frame's keys twice, so the frame should be cheap to read.
+    """
+    if fits_broadcast(side):
+        return join_on_keys(frame, side, keys, how, nullable)
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(frame.sparkSession))))
+    in_use = salted.select(*map(named, keys), "_salt").distinct()
+    repeated = join_on_keys(in_use, side, keys, "inner", nullable)
+    return join_on_keys(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
+
+
 def keep_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Repeated rows stay."""
     return join_on_keys(frame, keys.distinct(), keys.columns, "left_semi")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemirror.session import shuffle_partitions
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
@@ -18,7 +20,6 @@ def repeat_rows(frame: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame
     The copies are dealt out in chunks first, so that a row with very many is not expanded by one task.
     """
     first_copies = F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(chunk).cast("bigint"))
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = frame.withColumn("_first", F.explode(first_copies)).repartition(tasks)
+    chunks = frame.withColumn("_first", F.explode(first_copies)).repartition(shuffle_partitions(frame.sparkSession))
     numbers = F.sequence("_first", F.least(F.col("_first") + chunk - 1, F.col(copies)))
     return chunks.withColumn("_copy", F.explode(numbers)).drop(copies, "_first", "_copy")

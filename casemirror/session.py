@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,6 +51,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the limit, so that a join will broadcast it."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= broadcast_limit(frame.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles are dealt to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
