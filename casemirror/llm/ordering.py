@@ -1,0 +1,26 @@
+"""Running totals over a whole table in sorted order, with no task holding more than its share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casemirror.operators.running import with_preceding
+from casemirror.scratch import materialize
+
+
+def with_totals_before(
+    frame: DataFrame, order: Sequence[str], folder: str, keys: Sequence[str] = (), **totals: str
+) -> DataFrame:
+    """Add, for each `name="column"`, the column's sum over the rows of the same `keys` that come earlier in `order`.
+
+    Spark's range partitioning cuts the sorted rows into even parts, also within one hot key. The parts are stored
+    in `folder`, so that each row keeps its place if a task is repeated, and only their totals meet in one task.
+    Tied rows come in any order.
+    """
+    ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places), folder)
+    for name, column in totals.items():
+        placed = with_preceding(placed, name, F.sum, column, list(places), keys).fillna(0, [name])
+    return placed.drop(*places)
