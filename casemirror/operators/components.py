@@ -42,7 +42,7 @@ def connected_components(
         while not edges.isEmpty():
             merge = materialize(merge_step(edges, len(merges)), scratch)
             merges.append(merge)
-            moved = lookup(lookup(edges, merge, "a", new_a="component"), merge, "b", new_b="component")
+            moved = lookup(lookup(edges, merge, "a", new_a="component"), merge, "b", base=edges, new_b="component")
             edges = materialize(_without_loops(moved.select("new_a", "new_b").toDF("a", "b")), scratch)
 
         for merge in reversed(merges):

@@ -1,12 +1,14 @@
-"""Joins in the shapes whose hot keys Spark can split.
+"""Joins that withstand hot keys.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose size is under the session's threshold and
-shuffles it otherwise. Adaptive execution then splits a skewed partition, but only if
+Nothing here forces a broadcast: Spark broadcasts a side whose size is under the session's threshold. Beyond it,
+`spread_join` and `lookup` salt the frequent keys themselves, null included, whatever the session's settings.
+
+The other helpers leave a skewed partition to adaptive execution, which splits it only if
 
 * the skew is on the left of a left, semi or anti join, or on either side of an inner join, and
 * both sides come straight from a shuffle. A side that was just grouped by the join key does not.
 
-These helpers keep to both conditions.
+They keep to both conditions.
 """
 
 from collections.abc import Collection, Sequence
@@ -17,18 +19,21 @@ from pyspark.sql import functions as F
 from casemirror.functions.columns import named
 from casemirror.session import fits_broadcast, shuffle_partitions
 
+# A key is salted if it has half a task's share of the rows, but only this many keys at most.
+MOST_HOT_KEYS = 1_000
+
 
-def lookup(frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, **renamed: str) -> DataFrame:
+def lookup(
+    frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, base: DataFrame | None = None, **renamed: str
+) -> DataFrame:
     """Add columns of the `dimension` row whose `id` is the frame's `key`; nulls where there is none.
 
-    Keyword arguments give `new_name="dimension column"`, so one dimension can serve in several roles.
+    Keyword arguments give `new_name="dimension column"`, so one dimension can serve in several roles. The rows
+    of a hot key are spread by their own `id`, or by all columns without one. `base` is as for `spread_join`.
     """
-    match = dimension.select(
-        F.col("id").alias("_lookup_id"),
-        *[named(column) for column in columns],
-        *[named(column).alias(name) for name, column in renamed.items()],
-    )
-    return frame.join(match, named(key) == F.col("_lookup_id"), "left").drop("_lookup_id")
+    own_id = "id" in frame.columns and key != "id"
+    match = _as_role(dimension, key, *columns, **renamed)
+    return spread_join(frame, match, [key], "left", by="id" if own_id else F.struct("*"), base=base)
 
 
 def referenced(table: DataFrame, few_rows: DataFrame, key: str, table_key: str = "id") -> DataFrame:
@@ -43,10 +48,15 @@ def referenced(table: DataFrame, few_rows: DataFrame, key: str, table_key: str =
 def decode(frame: DataFrame, code_items: DataFrame, /, **roles: str) -> DataFrame:
     """Add the pick-list description for each `new_name="id column"`. Deleted items still decode."""
     for name, key in roles.items():
-        frame = lookup(frame, code_items, key, **{name: "description"})
+        frame = join_on_keys(frame, _as_role(code_items, key, **{name: "description"}), [key], "left", nullable=())
     return frame
 
 
+def _as_role(dimension: DataFrame, key: str, /, *columns: str, **renamed: str) -> DataFrame:
+    aliased = [named(column).alias(name) for name, column in renamed.items()]
+    return dimension.select(F.col("id").alias(key), *map(named, columns), *aliased)
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Collection[str] | None = None
 ) -> DataFrame:
@@ -72,18 +82,25 @@ def spread_join(
     *,
     by: Column | str,
     nullable: Collection[str] = (),
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Join like `join_on_keys`, with no task getting a large share of `frame` however hot a key is.
 
-    `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, the rows of a
-    key are salted by a hash of `by`, which should tell them apart, and a row of `side` is repeated only for
-    the salts that occur with its key. That reads the frame's keys twice, so the frame should be cheap to read.
+    `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, one pass without
+    a shuffle finds the frequent keys. Their rows are salted by a hash of `by`, which should tell them apart, and
+    their rows of `side` are repeated for every salt. That pass reads `base` if given: a frame with the same keys
+    that is cheaper to read. It affects only how the rows are dealt out, never the result.
     """
     if fits_broadcast(side):
         return join_on_keys(frame, side, keys, how, nullable)
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(frame.sparkSession))))
-    in_use = salted.select(*map(named, keys), "_salt").distinct()
-    repeated = join_on_keys(in_use, side, keys, "inner", nullable)
+    tasks = shuffle_partitions(frame.sparkSession)
+    key_hash = F.xxhash64(*[named(key).try_cast(frame.schema[key].dataType) for key in keys])
+    counted = (frame if base is None else base).select(key_hash.alias("key"))
+    [hot_hashes] = counted.freqItems(["key"], 1 / min(2 * tasks, MOST_HOT_KEYS)).first()
+
+    salts = F.when(key_hash.isin(hot_hashes), 4 * tasks).otherwise(1).cast("bigint")
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(by), salts))
+    repeated = side.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
     return join_on_keys(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemirror.operators.stacking import stack
+from casemirror.scratch import materialize
+
+# The columns by which `in_even_parts` orders its rows.
+PLACE = ("_part", "_place")
 
 
 def with_preceding(
@@ -30,3 +34,24 @@ def with_preceding(
         frame = stack([frame, carried.select(*block_keys, F.col(name).alias(value))])
     earlier = Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     return frame.withColumn(name, aggregate(value).over(earlier)).where(F.col(position).isNotNull())
+
+
+def in_even_parts(frame: DataFrame, order: Sequence[Column | str], folder: str | None = None) -> DataFrame:
+    """Sort the rows and add the `PLACE` columns, an order for `with_preceding` whose blocks are about equally large.
+
+    Spark's range partitioning makes the cuts, also within one hot key. The rows are stored in `folder`, so that each
+    keeps its place if a task is repeated. Tied rows come in any order.
+    """
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = F.spark_partition_id(), F.monotonically_increasing_id()
+    return materialize(ordered.withColumns(dict(zip(PLACE, places, strict=True))), folder)
+
+
+def with_totals_before(
+    frame: DataFrame, order: Sequence[Column | str], folder: str | None, keys: Sequence[str] = (), **totals: str
+) -> DataFrame:
+    """Add, for each `name="column"`, the column's sum over the rows of the same `keys` that come earlier in `order`."""
+    placed = in_even_parts(frame, [*keys, *order], folder)
+    for name, column in totals.items():
+        placed = with_preceding(placed, name, F.sum, column, PLACE, keys).fillna(0, [name])
+    return placed.drop(*PLACE)
