@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.llm.ordering import with_totals_before
 from casemirror.operators.joins import join_on_keys, spread_join
+from casemirror.operators.running import with_totals_before
 from casemirror.scratch import materialize, scratch_folder
 
 # Null, zero and negative qualities count as this.

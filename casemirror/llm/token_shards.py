@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from casemirror.files import literal_path
 from casemirror.llm.batches import SLICE_BYTES, binary_values, offsets_of, slices
-from casemirror.llm.ordering import with_totals_before
 from casemirror.llm.token_ids import WordwiseEncoder, check_byte_level
 from casemirror.llm.wavelet import WaveletMatrix, bit_planes
+from casemirror.operators.running import with_totals_before
 from casemirror.scratch import scratch_folder
 
 SHARD = pa.schema(

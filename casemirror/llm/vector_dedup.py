@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.llm.graph import least_reachable, link_classes
-from casemirror.llm.ordering import with_totals_before
 from casemirror.llm.vectors import random_directions, usable_vectors, vector_matrix
 from casemirror.operators.joins import spread_join
+from casemirror.operators.running import with_totals_before
 from casemirror.scratch import materialize, scratch_folder
 
 KEY_BITS = 62
