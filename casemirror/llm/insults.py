@@ -65,7 +65,7 @@ def learn_insults(sample: DataFrame, max_candidates: int = 20_000) -> dict[str,
 
     stems = candidates["stem"].combine_chunks()
     held = sample.where("toxic").mapInArrow(lambda batches: _candidates_held(batches, stems), "held array<int>")
-    chosen = _cover(held.toArrow()["held"], CLEAN_COST * candidates["clean"].to_numpy())
+    chosen = _cover(stems.to_pylist(), held.toArrow()["held"], CLEAN_COST * candidates["clean"].to_numpy())
     return {stems[index].as_py(): candidates["strength"][index].as_py() for index in chosen}
 
 
@@ -96,16 +96,22 @@ def _candidates_held(batches: Iterator[pa.RecordBatch], candidates: pa.Array) ->
             yield pa.record_batch({"held": list_values(held[held >= 0], offsets_of(np.bincount(owners[held >= 0])))})
 
 
-def _cover(held: pa.ChunkedArray, costs: np.ndarray) -> list[int]:
-    """Greedily choose the candidates that explain most of what is still unexplained in the documents holding them."""
+def _cover(stems: list[str], held: pa.ChunkedArray, costs: np.ndarray) -> list[int]:
+    """Greedily choose the stems that explain most of what is still unexplained in the documents holding them.
+
+    Longer and shorter forms of a chosen stem get no credit for the documents that it has explained.
+    """
     candidates, offsets = flat_lists(held)
     holders = np.repeat(np.arange(len(held)), np.diff(offsets))
     unexplained, chosen = np.ones(len(held)), []
     while True:
         gains = np.bincount(candidates, unexplained[holders], len(costs)) - costs
-        gains[chosen] = 0
         best = int(gains.argmax())
         if gains[best] < LEAST_GAIN:
             return chosen
         chosen.append(best)
-        unexplained[holders[candidates == best]] *= UNEXPLAINED
+        explained = np.bincount(holders[candidates == best], minlength=len(held)) > 0
+        unexplained[explained] *= UNEXPLAINED
+        related = np.array([stem.startswith(stems[best]) or stems[best].startswith(stem) for stem in stems])
+        open_claims = ~(related[candidates] & explained[holders])
+        candidates, holders = candidates[open_claims], holders[open_claims]
