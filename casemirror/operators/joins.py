@@ -29,11 +29,10 @@ def lookup(
     """Add columns of the `dimension` row whose `id` is the frame's `key`; nulls where there is none.
 
     Keyword arguments give `new_name="dimension column"`, so one dimension can serve in several roles. The rows
-    of a hot key are spread by their own `id`, or by all columns without one. `base` is as for `spread_join`.
+    of a hot key are spread by their own `id` if they have one. `base` is as for `spread_join`.
     """
-    own_id = "id" in frame.columns and key != "id"
-    match = _as_role(dimension, key, *columns, **renamed)
-    return spread_join(frame, match, [key], "left", by="id" if own_id else F.struct("*"), base=base)
+    own_id = "id" if "id" in frame.columns and key != "id" else None
+    return spread_join(frame, _as_role(dimension, key, *columns, **renamed), [key], "left", by=own_id, base=base)
 
 
 def referenced(table: DataFrame, few_rows: DataFrame, key: str, table_key: str = "id") -> DataFrame:
@@ -80,16 +79,16 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    by: Column | str,
+    by: Column | str | None = None,
     nullable: Collection[str] = (),
     base: DataFrame | None = None,
 ) -> DataFrame:
     """Join like `join_on_keys`, with no task getting a large share of `frame` however hot a key is.
 
     `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, one pass without
-    a shuffle finds the frequent keys. Their rows are salted by a hash of `by`, which should tell them apart, and
-    their rows of `side` are repeated for every salt. That pass reads `base` if given: a frame with the same keys
-    that is cheaper to read. It affects only how the rows are dealt out, never the result.
+    a shuffle finds the frequent keys. Their rows are salted by a hash of `by`, or else of the task that holds them,
+    which also parts equal rows, and their rows of `side` are repeated for every salt. That pass reads `base` if
+    given: a frame with the same keys that is cheaper to read. It affects how rows are dealt out, never the result.
     """
     if fits_broadcast(side):
         return join_on_keys(frame, side, keys, how, nullable)
@@ -99,7 +98,7 @@ def spread_join(
     [hot_hashes] = counted.freqItems(["key"], 1 / min(2 * tasks, MOST_HOT_KEYS)).first()
 
     salts = F.when(key_hash.isin(hot_hashes), 4 * tasks).otherwise(1).cast("bigint")
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(by), salts))
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id() if by is None else by), salts))
     repeated = side.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
     return join_on_keys(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
 

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from casemirror.functions.columns import named, observed, quoted
-from casemirror.operators.joins import join_on_keys
+from casemirror.operators.joins import join_on_keys, spread_join
 from casemirror.scratch import materialize, scratch_folder
-from casemirror.session import broadcast_limit
 
 # Up to this many ids are named in a scan's filter, which a database answers from its index.
 PUSHED_IDS = 1_000
 
-BYTES_PER_VALUE = 8
-
 
 @dataclass(frozen=True)
 class KeySet:
@@ -32,18 +29,16 @@ class KeySet:
     nullable: Collection[str]
     scan_filter: Column
 
-    def fits_broadcast(self) -> bool:
-        """Whether Spark can be expected to broadcast the keys. It decides by their stored size itself."""
-        return self.size * len(self.rows.columns) * BYTES_PER_VALUE <= broadcast_limit(self.rows.sparkSession)
-
     def matching(self, frame: DataFrame) -> DataFrame:
         """The frame's rows that have one of the keys. Repeated rows stay."""
-        return join_on_keys(frame.where(self.scan_filter), self.rows, self.rows.columns, "left_semi", self.nullable)
+        possible = frame.where(self.scan_filter)
+        return spread_join(possible, self.rows, self.rows.columns, "left_semi", nullable=self.nullable)
 
-    def flag(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add the boolean `name`: whether the row has one of the keys."""
-        flagged = join_on_keys(frame, self.rows.withColumn(name, F.lit(True)), self.rows.columns, "left", self.nullable)
-        return flagged.withColumn(name, F.col(name).isNotNull())
+    def count_matching(self, frame: DataFrame) -> int:
+        """How many of the frame's rows have one of the keys. Equal keys are counted up before any shuffle."""
+        counts = frame.groupBy(*map(named, self.rows.columns)).agg(F.count("*").alias("_rows"))
+        found = join_on_keys(counts.where(self.scan_filter), self.rows, self.rows.columns, "left_semi", self.nullable)
+        return found.agg(F.sum("_rows")).first()[0] or 0
 
 
 @contextmanager
@@ -70,18 +65,14 @@ def key_set(keys: DataFrame) -> Iterator[KeySet]:
         yield KeySet(rows, found["size"], nullable, _scan_filter(rows, found))
 
 
-def leading_ids(few_keys: DataFrame) -> list[int]:
-    """The sorted, distinct, non-null values in the first column of keys whose number has been checked."""
-    return sorted({row[0] for row in few_keys.collect()} - {None})
-
-
 def _scan_filter(keys: DataFrame, found: Mapping[str, int]) -> Column:
     """A condition on the leading key, if that is an integer: its values if they are few, else their range."""
     if not found["ids"]:
         return F.lit(found["size"] > 0)
     leading = keys.columns[0]
     if found["size"] <= PUSHED_IDS:
-        possible = F.expr(f"{quoted(leading)} IN ({', '.join(map(str, leading_ids(keys)))})")
+        ids = sorted({row[0] for row in keys.collect()} - {None})
+        possible = F.expr(f"{quoted(leading)} IN ({', '.join(map(str, ids))})")
     else:
         possible = named(leading).between(found["low"], found["high"])
     return possible if found["ids"] == found["size"] else possible | named(leading).isNull()

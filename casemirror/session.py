@@ -33,28 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     )
     if master:
         builder = builder.master(master)
-    return split_hot_keys(builder.getOrCreate())
-
-
-def split_hot_keys(spark: SparkSession) -> SparkSession:
-    """Turn on the splitting of skewed joins, leaving alone whatever the session's owner has set."""
+    spark = builder.getOrCreate()
     for name, value in HOT_KEY_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session broadcasts for a join; negative if it never does."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the limit, so that a join will broadcast it."""
+    """Whether Spark's estimate of the frame's size is within the session's limit, so that a join will broadcast it."""
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= broadcast_limit(frame.sparkSession)
+    return int(estimate) <= int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

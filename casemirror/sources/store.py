@@ -1,18 +1,18 @@
 """Tables that can be replaced, appended to and merged into safely, on top of Spark's file writers.
 
 Spark cannot change Parquet in place, and overwriting a folder destroys it before the new data is safe.
-So every change writes a new folder and, last of all, a small record `_versions/<N>.json` that lists the
-table's files. The highest record is the table. A failed write has no record and is never read, and a merge
-lists the files it did not touch instead of copying them. Nothing is overwritten or removed.
+So every change writes only new folders, of the rows it adds and the keys it deletes, and last of all a small
+record `_versions/<N>.json` that names them. The highest record is the table. A failed write has no record and
+is never read. Nothing is overwritten or removed.
 """
 
 import json
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from posixpath import dirname
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,32 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemirror.files import Folder
-from casemirror.functions.columns import is_true, observed
+from casemirror.functions.columns import observed
 from casemirror.operators.key_sets import KeySet
-from casemirror.operators.stacking import stack
-from casemirror.session import split_hot_keys
+from casemirror.session import run_together
 from casemirror.sources.formats import detect_format, file_uris, read_files, write_files
-from casemirror.sources.matches import MATCHED, Matches, find_matches
+from casemirror.sources.layers import Contents, Layer
 from casemirror.sources.schemas import conform
 from casemirror.sources.tables import Tables
 from casemirror.sources.targets import UNSTAMPED, Change, RowCountError, Stamp
 
-DATA_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
+# After this many merges, the next also writes their layers again as one, so that the plan of a read stays small.
+MOST_DELETIONS = 10
 
-
-@dataclass(frozen=True)
-class Contents:
-    """Stored files or folders, and how to read them."""
-
-    paths: Sequence[str]
-    schema_json: str
-    rows: int
-    file_format: str = "parquet"
-
-    @property
-    def schema(self) -> StructType:
-        """The columns and their types."""
-        return StructType.fromJson(json.loads(self.schema_json))
+# A record that only adds to the one before names just the additions. Every so many are complete all the same.
+COMPLETE_RECORD_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -71,6 +59,7 @@ class StoredTable:
         self.path = self.folder.path
         self.name = self.path.rpartition("/")[2]
         self._last_seen = Version()
+        self._record = lru_cache(lambda number: json.loads(self.folder.read_text(_record_name(number))))
 
     def latest(self) -> Version:
         """The newest version, or an empty one for a table never written. Only the first call lists the records."""
@@ -91,7 +80,7 @@ class StoredTable:
         return self.latest().contents is not None
 
     def contents(self) -> Contents:
-        """The current files, schema and row count of a table that must exist."""
+        """The current layers, schema and row count of a table that must exist."""
         return self._required(self.latest())
 
     def schema(self) -> StructType:
@@ -104,7 +93,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the frame."""
-        return self._read(self.contents())
+        return self.contents().read(self.spark)
 
     def read_since(self, counter: str, least: int) -> DataFrame:
         """The table without the files that it already had while a rising progress counter was below `least`."""
@@ -112,15 +101,15 @@ class StoredTable:
         contents, numbers = self._required(latest), range(1, latest.number + 1)
         below = bisect_left(numbers, least, key=lambda number: self._version(number).progress.get(counter, -math.inf))
         earlier = self._version(below).contents if below else None
-        skipped = set(earlier.paths if earlier else ())
-        paths = [path for path in contents.paths if path not in skipped]
-        return read_files(self.spark, paths, contents.file_format, contents.schema)
+        skipped = set(earlier.layers if earlier else ())
+        later = tuple(layer for layer in contents.layers if layer not in skipped)
+        return replace(contents, layers=later).read(self.spark)
 
     def create(self, schema: StructType, overwrite: bool = False) -> None:
         """Create the empty typed table. An existing one is kept unless `overwrite` is set."""
         base = self.latest()
         if overwrite or base.contents is None:
-            self._commit(base, Contents([], schema.toNullable().json(), 0), base.rows, 0)
+            self._commit(base, Contents((), schema.toNullable().json(), 0), base.rows, 0)
 
     def drop(self) -> None:
         """Drop the table if it exists."""
@@ -138,7 +127,7 @@ class StoredTable:
         frame = read_files(self.spark, [root], file_format, schema)
         if any("=" in unquote(uri).removeprefix(root) for uri in file_uris(frame)):
             return self.replace(frame)
-        return self.replace(Contents([root], frame.schema.json(), frame.count(), file_format))
+        return self.replace(Contents((Layer(root),), frame.schema.json(), frame.count(), file_format))
 
     def replace(
         self,
@@ -153,14 +142,14 @@ class StoredTable:
         """
         base = self.latest()
         written = rows if isinstance(rows, Contents) else self._write(rows, file_format)
-        if expected_rows is not None and (found := self._read(written).count()) != expected_rows:
+        if expected_rows is not None and (found := written.read(self.spark).count()) != expected_rows:
             raise RowCountError(f"Wrote {found} rows to {self.path} instead of {expected_rows}")
         return self._commit(base, written, base.rows, written.rows, stamp)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], stamp: Stamp = UNSTAMPED) -> Version:
         """Replace the table by a function of its rows. Fails rather than undo what another writer did meanwhile."""
         base = self.latest()
-        written = self._write(change(self._read(self._required(base))))
+        written = self._write(change(self._required(base).read(self.spark)))
         return self._commit(base, written, base.rows, written.rows, stamp)
 
     def append(self, rows: DataFrame | Contents, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Version:
@@ -168,7 +157,7 @@ class StoredTable:
         base = self.latest()
         before = self._columnar(base)
         added = rows if isinstance(rows, Contents) else self._write(conform(rows, before.schema), file_rows=batch_rows)
-        after = Contents([*before.paths, *added.paths], before.schema_json, before.rows + added.rows)
+        after = replace(before, layers=before.layers + added.layers, rows=before.rows + added.rows)
         return self._commit(base, after if added.rows else before, 0, added.rows, stamp)
 
     def record_empty_load(self, stamp: Stamp) -> Version:
@@ -179,22 +168,20 @@ class StoredTable:
     def merge(self, keys: KeySet, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Version:
         """Delete every row that has one of the keys and add `incoming`, as one change.
 
-        A scan of the key columns finds the files with a match, and only those are rewritten.
+        Only the keys and `incoming` are written. Of the stored rows, only the key columns are read, to count them.
         """
         base = self.latest()
-        before = self._columnar(base)
-        with find_matches(self._read(before), keys) as found:
-            if incoming is None and not found.touched:
-                return self._commit(base, before, 0, None, stamp)
-            rows = found.rows if incoming is None else stack([found.rows, conform(incoming, before.schema)])
-            matched = F.col(MATCHED)
-            rows, observation = observed(rows, deleted=F.count_if(matched), loaded=F.count_if(matched.isNull()))
-            written = self._write(rows.where(~is_true(matched)).drop(MATCHED))
-
-        deleted, loaded = observation.get["deleted"], observation.get["loaded"]
-        paths = [*_kept_paths(before.paths, found), *written.paths]
-        after = Contents(paths, before.schema_json, before.rows - deleted + loaded) if deleted or loaded else before
-        return self._commit(base, after, deleted, None if incoming is None else loaded, stamp)
+        before = self._with_few_deletions(self._columnar(base))
+        steps = (
+            lambda: keys.count_matching(before.read(self.spark)),
+            lambda: self._write_keys(keys.rows),
+            lambda: None if incoming is None else self._write(conform(incoming, before.schema)),
+        )
+        deleted, deletion, added = run_together(self.spark, lambda step: step(), steps)
+        loaded = added.rows if added else None
+        layers = before.layers + ((deletion,) if deleted else ()) + (added.layers if loaded else ())
+        after = replace(before, layers=layers, rows=before.rows - deleted + (loaded or 0))
+        return self._commit(base, after, deleted, loaded, stamp)
 
     def new_folder_name(self) -> str:
         """An unused name for the files of the next change."""
@@ -203,23 +190,44 @@ class StoredTable:
     def _write(self, frame: DataFrame, file_format: str = "parquet", file_rows: int | None = None) -> Contents:
         path = self.folder.path_of(self.new_folder_name())
         rows = write_files(frame, path, file_format, file_rows)
-        return Contents([path], frame.schema.toNullable().json(), rows, file_format)
+        return Contents((Layer(path),), frame.schema.toNullable().json(), rows, file_format)
+
+    def _write_keys(self, keys: DataFrame) -> Layer:
+        return Layer(*self._write(keys).paths, keys.schema.toNullable().toDDL())
+
+    def _with_few_deletions(self, contents: Contents) -> Contents:
+        """The same rows. The layers from before the first merge, which hold most of them, are never written again."""
+        if len(contents.deletions) < MOST_DELETIONS:
+            return contents
+        first = contents.layers.index(contents.deletions[0])
+        merged = replace(contents, layers=contents.layers[first:])
+        deletions = [self._write_keys(keys.drop("_deleted")) for keys in merged.deleted_keys(self.spark)]
+        added = self._write(merged.read(self.spark).hint("rebalance"))
+        return replace(contents, layers=(*contents.layers[:first], *deletions, *added.layers))
 
     def _commit(
         self, base: Version, contents: Contents | None, deleted: int, loaded: int | None, stamp: Stamp = UNSTAMPED
     ) -> Version:
         at = stamp.at.isoformat() if stamp.at else None
         version = Version(base.number + 1, deleted, loaded, at, contents, {**base.progress, **stamp.progress})
-        self.folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
+        earlier = base.contents.layers if base.contents and version.number % COMPLETE_RECORD_EVERY else ()
+        extends = bool(earlier and contents and contents.layers[: len(earlier)] == earlier)
+        record = version
+        if extends:
+            additions = replace(contents, layers=contents.layers[len(earlier) :])
+            record = replace(version, contents=additions, progress=dict(stamp.progress))
+        self.folder.create_text(_record_name(version.number), json.dumps({**asdict(record), "extends": extends}))
         return version
 
     def _version(self, number: int) -> Version:
-        values = json.loads(self.folder.read_text(_record_name(number)))
-        contents = values.pop("contents")
-        return Version(contents=Contents(**contents) if contents else None, **values)
-
-    def _read(self, contents: Contents) -> DataFrame:
-        return read_files(self.spark, contents.paths, contents.file_format, contents.schema)
+        record = self._record(number)
+        earlier = self._version(number - 1) if record["extends"] else Version()
+        contents = record["contents"]
+        if contents:
+            layers = (*(earlier.contents.layers if earlier.contents else ()), *map(Layer._make, contents["layers"]))
+            contents = Contents(**{**contents, "layers": layers})
+        progress = {**earlier.progress, **record["progress"]}
+        return Version(number, record["deleted"], record["loaded"], record["at"], contents, progress)
 
     def _required(self, version: Version) -> Contents:
         if version.contents is None:
@@ -237,7 +245,7 @@ class TableStore:
     """A folder of stored tables. Schema and table names ignore case."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = split_hot_keys(spark)
+        self.spark = spark
         self.path = path
 
     def table(self, name: str, schema: str | None = None) -> StoredTable:
@@ -290,16 +298,10 @@ def write_split(frame: DataFrame, passes: Column, passed: StoredTable, failed: S
             staging.create(f"outcome={outcome}")
             staging.move(f"outcome={outcome}", name, table.folder)
             schema_json = frame.schema.toNullable().json()
-            parts.append(Contents([table.folder.path_of(name)], schema_json, observation.get[outcome]))
+            parts.append(Contents((Layer(table.folder.path_of(name)),), schema_json, observation.get[outcome]))
     return parts
 
 
-def _kept_paths(paths: Sequence[str], found: Matches) -> list[str]:
-    """The untouched files. A folder that loses none of its files stays a single entry."""
-    whole = set(paths) - set(map(dirname, found.touched))
-    return sorted({dirname(file) if dirname(file) in whole else file for file in found.untouched})
-
-
 def _record_name(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casemirror.files import Folder, literal_path
-from casemirror.session import split_hot_keys
 
 # What jobs read from: a folder, a database or a plain dict of DataFrames, keyed by lower-case name.
 Tables = Mapping[str, DataFrame]
@@ -17,13 +16,10 @@ SUFFIX = ".parquet"
 
 
 class FolderTables(Tables):
-    """The tables stored as `NAME.parquet` in one folder. Names ignore case; each access reads afresh.
-
-    Opening the folder also turns on the session settings that the joins over these tables rely on.
-    """
+    """The tables stored as `NAME.parquet` in one folder. Names ignore case; each access reads afresh."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(split_hot_keys(spark), path)
+        self._folder = Folder(spark, path)
 
     def path_of(self, name: str) -> str:
         """Where a table is stored."""

@@ -2,27 +2,21 @@
 
 import re
 
-from casemirror.sources.store import DATA_FOLDER, StoredTable
-
-
-def used_folders(table: StoredTable) -> set[str]:
-    """The table's own folders that hold its current rows."""
-    contents = table.latest().contents
-    own = re.compile(f"{re.escape(table.path)}/{DATA_FOLDER.pattern}")
-    return {match.group() for match in map(own.match, contents.paths if contents else []) if match}
+from casemirror.sources.store import StoredTable
 
 
 def unused_folders(table: StoredTable) -> list[str]:
     """The folders of replaced and failed writes, for a retention policy to expire. None is being written."""
-    current = table.latest().number
-    folders = filter(None, map(DATA_FOLDER.fullmatch, table.folder.names()))
-    settled = {table.folder.path_of(folder.group()) for folder in folders if int(folder.group(1)) <= current}
-    return sorted(settled - used_folders(table))
+    latest = table.latest()
+    folders = filter(None, (re.fullmatch(r"v([0-9]+)-[0-9a-f]+", name) for name in table.folder.names()))
+    settled = {table.folder.path_of(folder.group()) for folder in folders if int(folder.group(1)) <= latest.number}
+    return sorted(settled - set(latest.contents.paths if latest.contents else ()))
 
 
 def compact(table: StoredTable, max_folders: int) -> bool:
-    """Rewrite a table into evenly sized files if appends and merges have spread it over more than `max_folders`."""
-    fragmented = len(used_folders(table)) > max_folders
+    """Fold a table into one folder of evenly sized files if it has deleted keys or more than `max_folders`."""
+    contents = table.latest().contents
+    fragmented = bool(contents and (contents.deletions or len(contents.layers) > max_folders))
     if fragmented:
         table.rewrite(lambda rows: rows.hint("rebalance"))
     return fragmented

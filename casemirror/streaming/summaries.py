@@ -24,10 +24,6 @@ from casemirror.streaming.batches import Batch, Schedule
 # A longer pause between two changes of a case starts a new burst.
 BURST_GAP = timedelta(hours=6)
 
-# A summary with at most this many rows per new audit is regrouped whole, which takes one aggregation.
-# In a larger one, only the rows of the new audits' keys are looked up and replaced.
-REGROUP_RATIO = 10
-
 # Progress counters. The history numbers its deliveries and notes its highest id, and a summary notes the last
 # delivery and the number of audits that it has folded in.
 DELIVERY, HIGHEST_ID, FOLDED_AUDITS = "delivery", "highest_id", "folded_audits"
@@ -137,15 +133,12 @@ def _append_unseen(batch: Batch, history: StoredTable) -> None:
 
 
 def _fold_history(history: StoredTable, summary: Summary, table: StoredTable) -> None:
-    """Fold into a summary the audits that the history has gained since the summary was last written."""
-    arrived, folded = history.latest(), table.latest()
-    new_audits, first = arrived.rows - folded.progress.get(FOLDED_AUDITS, 0), folded.progress.get(DELIVERY, 0) + 1
-    if not new_audits:
+    """Fold in the audits that the history has gained since the summary was last written. Only their keys change."""
+    arrived, folded = history.latest(), table.latest().progress
+    if arrived.rows == folded.get(FOLDED_AUDITS, 0):
         return
+    first = folded.get(DELIVERY, 0) + 1
     parts = summary.partial(history.read_since(DELIVERY, first).where(F.col(DELIVERY) >= first))
     stamp = Stamp(progress={DELIVERY: arrived.progress[DELIVERY], FOLDED_AUDITS: arrived.rows})
-    if folded.rows <= REGROUP_RATIO * new_audits:
-        table.rewrite(lambda stored: summary.combine(stored.unionByName(parts)), stamp)
-    else:
-        with key_set(parts.select(*summary.keys)) as keys:
-            table.merge(keys, summary.combine(keys.matching(table.read()).unionByName(parts)), stamp)
+    with key_set(parts.select(*summary.keys)) as keys:
+        table.merge(keys, summary.combine(keys.matching(table.read()).unionByName(parts)), stamp)

@@ -18,7 +18,7 @@ from casemirror.sources.formats import detect_format, write_files
 from casemirror.sources.store import StoredSchema, write_split
 from casemirror.sources.tables import FolderTables, literal_rows
 from casemirror.sources.targets import RowCountError, Stamp
-from casemirror.sources.upkeep import compact, unused_folders, used_folders
+from casemirror.sources.upkeep import compact, unused_folders
 from tests.support import bag, rows, settings
 
 COLUMNS = "id bigint, note string"
@@ -131,34 +131,60 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, store,
 
 
 @pytest.mark.usefixtures("either_join")
-def test_a_merge_rewrites_only_the_files_with_a_match(spark, store):
+def test_a_merge_deletes_only_earlier_rows_until_compaction_folds_it_in(spark, store):
     table = store.table("t")
     table.replace(notes(spark, (1, "a"), (2, "b")))
-    untouched = files_of(table)
     table.append(notes(spark, (3, "c"), (3, "c"), (None, "n"), (4, "d")))
-    earlier, touched = table.read(), files_of(table) - untouched
+    earlier = table.read()
 
     with key_set(notes(spark, (3, ""), (None, ""), (5, "")).select("id")) as keys:
         change = table.merge(keys, notes(spark, (5, "e")))
+    table.append(notes(spark, (3, "again")))
 
+    expected = bag([(1, "a"), (2, "b"), (3, "again"), (4, "d"), (5, "e")])
     assert (change.deleted, change.loaded, change.rows) == (3, 1, 4)
-    assert bag(table.read()) == bag([(1, "a"), (2, "b"), (4, "d"), (5, "e")])
-    assert untouched <= files_of(table) and not touched & files_of(table)
-    assert set(table.contents().paths) == used_folders(table)
-    assert earlier.count() == 6
-    assert unused_folders(table) == [f"file:{file.parent}" for file in touched]
-
-
-@pytest.mark.usefixtures("either_join")
-def test_a_merge_keeps_the_other_files_of_a_folder_that_it_touches(spark, store):
+    assert bag(table.read()) == expected and earlier.count() == 6 and unused_folders(table) == []
+    assert compact(table, max_folders=50) and len(table.contents().layers) == 1
+    assert bag(table.read()) == expected and len(unused_folders(table)) == 5
+
+
+def test_a_merge_of_scattered_keys_writes_only_the_keys_and_their_new_rows(spark, store):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(store.path).rglob("*.parquet"))
+
+    table, changed = store.table("t"), spark.range(0, 40_000, 50)
+    table.replace(spark.range(0, 40_000, 1, 40).withColumn("note", F.lit("old")))
+    base = files_of(table)
+    with key_set(changed) as keys:
+        table.merge(keys, changed.withColumn("note", F.lit("new")))
+    assert len(base) == 40 and base < files_of(table)
+    assert rows_on_disk() == 40_000 + 800 + 800
+    assert dict(rows(table.read().groupBy("note").count())) == {"old": 39_200, "new": 800}
+
+
+def test_many_merges_by_different_keys_stay_few_layers_over_the_same_base(spark, store, monkeypatch):
+    monkeypatch.setattr("casemirror.sources.store.MOST_DELETIONS", 3)
+    table, expected = store.table("t"), [(number, "abc"[number % 3]) for number in range(9)]
+    [base] = table.replace(notes(spark, *expected)).contents.layers
+    for column, record in [(0, (1, "a")), (1, (9, "a")), (0, (9, "c")), (0, (4, "a")), (1, (1, "c")), (0, (4, "d"))]:
+        with key_set(notes(spark, record).select(("id", "note")[column])) as keys:
+            table.merge(keys, notes(spark, record))
+        expected = [*(kept for kept in expected if kept[column] != record[column]), record]
+    contents = store.table("t").contents()
+    assert contents.layers[0] == base and len(contents.deletions) == 3
+    assert bag(store.table("t").read()) == bag(expected) and contents.rows == len(expected)
+
+
+def test_records_do_not_grow_with_the_changes_before_them(spark, store, monkeypatch):
+    monkeypatch.setattr("casemirror.sources.store.COMPLETE_RECORD_EVERY", 8)
     table = store.table("t")
-    table.replace(spark.range(0, 30, 1, 3))
-    for key in (0, 15):
-        before = files_of(table)
-        with key_set(spark.range(key, key + 1)) as keys:
-            table.merge(keys)
-        assert len(before & files_of(table)) == 2
-    assert bag(table.read()) == bag(spark.range(1, 30).where("id != 15"))
+    written = table.replace(notes(spark, (1, "a"))).contents
+    for number in range(8):
+        table.append(written, Stamp(progress={f"target {number}": number}))
+    sizes = [record.stat().st_size for record in sorted(Path(store.path).glob("t/_versions/*.json"))]
+    assert len({*sizes[1:7], sizes[8]}) == 1
+    assert store.table("t").latest() == table.latest() and len(table.latest().progress) == 8
+    assert store.table("t").contents().layers == written.layers * 9
 
 
 def test_a_partitioned_folder_keeps_its_partition_columns_through_a_merge(spark, store, tmp_path):
@@ -197,7 +223,7 @@ def test_progress_survives_later_changes(spark, store):
     table.append(notes(spark, (2, "b")), Stamp(progress={"other": 1}))
     table.replace(table.read())
     assert table.latest().progress == {"feed": 7, "other": 1}
-    assert len(used_folders(table)) == 1 and table.read().count() == 2
+    assert len(table.contents().layers) == 1 and table.read().count() == 2
 
 
 def test_only_a_fragmented_table_is_compacted(spark, store):
@@ -221,7 +247,7 @@ def test_a_split_write_puts_each_row_into_one_of_two_tables(spark, store, least)
     passing = bag([record for record in records if record[0] and record[0] >= least])
     assert [bag(table.read()) for table in tables] == [passing, bag(records) - passing]
     assert (high.rows, low.rows) == (passing.total(), 4 - passing.total())
-    assert all(len(used_folders(table)) == 1 and len(table.folder.names()) == 2 for table in tables)
+    assert all(len(table.contents().layers) == 1 and len(table.folder.names()) == 2 for table in tables)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])

@@ -145,13 +145,13 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
 
 def test_each_batch_of_changes_is_applied_and_logged_once(spark, store, feed):
     target, log, source = store.table("t"), ControlTables(store).log, {"t": spark.range(1, 9)}
-    target.replace(spark.range(3))
+    [base] = target.replace(spark.range(3)).contents.layers
     log.table.create(log.read().schema)
     job = partial(follow_audits, source=source, table="t", target=target, log=log, clock=lambda: CLOCK)
 
     assert feed(job, "audits", *[{"id": n, "table_name": "T", "table_id": n} for n in (0, 1, 5, 6)]) == 2
     feed(job, "audits", {"id": 9, "table_name": "other", "table_id": 7})
-    assert bag(target.read()) == bag([(1,), (2,), (5,), (6,)])
+    assert bag(target.read()) == bag([(1,), (2,), (5,), (6,)]) and target.contents().layers[0] == base
     assert bag(log.read()) == bag([("t", -2, CLOCK), ("t", 3, CLOCK), ("t", 0, CLOCK)])
 
 
