@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemirror.catalog.columns import COLUMN, TABLE, typed_columns
 from casemirror.operators.joins import flag_matches, keep_matching
 from casemirror.scratch import materialize, scratch_folder
-from casemirror.sources.store import StoredTable
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.tables import literal_rows
 
 
@@ -17,18 +17,17 @@ def undeclared_columns(live: DataFrame, declared: DataFrame) -> DataFrame:
     return keep_matching(columns.join(expected, list(COLUMN), "left_anti"), expected.select(*TABLE)).distinct()
 
 
-def run_drift_check(live: DataFrame, declared: DataFrame, report: StoredTable) -> DataFrame:
-    """Return the undeclared columns, and write them to `report` only if there are any. No message is sent.
+def run_drift_check(live: DataFrame, declared: DataFrame, output: PublishedFolder) -> DataFrame:
+    """Return the undeclared columns, and publish them only if there are any. No message is sent.
 
     A clean check withdraws the report of an earlier one.
     """
-    with scratch_folder(report.spark) as scratch:
+    with scratch_folder(output.spark) as scratch:
         findings = materialize(undeclared_columns(live, declared), scratch)
         if findings.isEmpty():
-            report.drop()
-            return literal_rows(report.spark, [], findings.schema)
-        report.replace(findings)
-    return report.read()
+            output.withdraw("undeclared_columns")
+            return literal_rows(output.spark, [], findings.schema)
+        return output.publish("undeclared_columns", findings)
 
 
 def declaration_gaps(live: DataFrame, declared: DataFrame) -> DataFrame:

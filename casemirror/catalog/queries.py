@@ -6,7 +6,7 @@ from casemirror.catalog.columns import catalog_side, describe_columns, schema_di
 from casemirror.catalog.declared import declared_types
 from casemirror.catalog.drift import declaration_gaps, run_drift_check
 from casemirror.scratch import new_work_folder
-from casemirror.sources.store import StoredTable
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.tables import FolderTables
 
 
@@ -30,7 +30,7 @@ def declared_schema_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the drift check: the live source columns that the declarations lack."""
     catalog = FolderTables(spark, data_dir)["catalog_columns"]
-    report = StoredTable(spark, new_work_folder(spark, "drift"))
+    report = PublishedFolder(spark, new_work_folder(spark, "drift"))
     return run_drift_check(catalog_side(catalog, "source"), catalog_side(catalog, "declared"), report)
 
 

@@ -1,8 +1,9 @@
 """The daily job that publishes the extracts as CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.defaults import CASE_TABLES
@@ -10,7 +11,7 @@ from casemirror.extracts import reports
 from casemirror.functions.columns import named
 from casemirror.operators.stacking import stack
 from casemirror.session import run_together
-from casemirror.sources.store import StoredTable, TableStore
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.tables import Tables
 
 REPORTS = {
@@ -25,36 +26,66 @@ REPORTS = {
 HEADINGS = {"probable_od": "Probable OD"}
 
 
-def publish_extracts(source: Tables, prefixes: Sequence[str], output: TableStore) -> dict[str, StoredTable]:
-    """Build all reports side by side and publish each in its own folder of `output`."""
-    tables = {name: source[name] for name in CASE_TABLES}
+@dataclass(frozen=True)
+class Recipient:
+    """Where someone's reports go, and the case number `prefixes` they cover unless `report_prefixes` names others."""
+
+    folder: str
+    prefixes: Sequence[str]
+    report_prefixes: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    archive: str | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := self.report_prefixes.keys() - REPORTS.keys():
+            raise ValueError(f"There is no report {', '.join(sorted(unknown))}; choose from {', '.join(REPORTS)}")
 
-    def build(name: str) -> StoredTable:
-        return publish_report(REPORTS[name](tables, prefixes), output.table(name))
 
-    return dict(zip(REPORTS, run_together(output.spark, build, REPORTS), strict=True))
+def publish_extracts(source: Tables, prefixes: Sequence[str], folder: str) -> dict[str, DataFrame]:
+    """Publish all reports for one recipient, and return each as read back."""
+    published = publish_to_recipients(source, {folder: Recipient(folder, prefixes)})
+    return {report: rows for (_, report), rows in published.items()}
 
 
-def publish_report(report: DataFrame, destination: StoredTable, file_format: str = "csv") -> StoredTable:
-    """Replace a published report, keeping its row order. CSV files get a header, and null as blank.
+def publish_to_recipients(source: Tables, recipients: Mapping[str, Recipient]) -> dict[tuple[str, str], DataFrame]:
+    """Replace each recipient's folder of each report, side by side. Returns them as read back, by both names.
 
-    The earlier publication stays current until the new one is complete.
+    The CSV files have a header and null as blank, and in the order of their names they keep the report's order.
     """
-    destination.replace(report.withColumnsRenamed(HEADINGS), file_format=file_format)
-    return destination
+    tables = {name: source[name] for name in CASE_TABLES}
+    spark = tables["cases"].sparkSession
+
+    def publish(delivery: tuple[str, str]) -> DataFrame:
+        name, report = delivery
+        recipient = recipients[name]
+        rows = REPORTS[report](tables, recipient.report_prefixes.get(report, recipient.prefixes))
+        folder = PublishedFolder(spark, recipient.folder, "csv", recipient.archive)
+        return folder.publish(report, rows.withColumnsRenamed(HEADINGS))
 
+    deliveries = [(name, report) for name in recipients for report in REPORTS]
+    return dict(zip(deliveries, run_together(spark, publish, deliveries), strict=True))
 
-def publication_summary(published: dict[str, StoredTable]) -> DataFrame:
-    """Read the published files back and count each report's columns, rows, case numbers and blank cells."""
-    return stack(_summary(name, table.read()) for name, table in published.items())
 
+def publication_summary(published: Mapping[str, DataFrame]) -> DataFrame:
+    """Each report's columns, rows, case numbers and blank cells."""
+    return stack(
+        rows.agg(F.lit(report).alias("report"), F.lit(len(rows.columns)).alias("column_count"), *_counts(rows))
+        for report, rows in published.items()
+    )
 
-def _summary(name: str, report: DataFrame) -> DataFrame:
+
+def yearly_summary(published: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """Rows, case numbers and blank cells per recipient, report and case year, to show who has been given what."""
+    year = F.substring("case_num", 1, 2).alias("case_year")
+    return stack(
+        rows.groupBy(F.lit(name).alias("recipient"), F.lit(report).alias("report"), year).agg(*_counts(rows))
+        for (name, report), rows in published.items()
+    )
+
+
+def _counts(report: DataFrame) -> list[Column]:
     blanks = sum((F.coalesce(named(column).cast("string"), F.lit("")) == "").cast("int") for column in report.columns)
-    return report.agg(
-        F.lit(name).alias("report"),
-        F.lit(len(report.columns)).alias("column_count"),
+    return [
         F.count("*").alias("row_count"),
         F.count_distinct("case_num").alias("case_numbers"),
         F.zeroifnull(F.sum(blanks)).alias("blank_cells"),
-    )
+    ]

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemirror.defaults import CASE_YEARS
 from casemirror.extracts import reports
-from casemirror.extracts.publish import publication_summary, publish_extracts
+from casemirror.extracts.publish import (
+    Recipient,
+    publication_summary,
+    publish_extracts,
+    publish_to_recipients,
+    yearly_summary,
+)
 from casemirror.scratch import new_work_folder
 from casemirror.sources.sql import run_query
-from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
 
 CAUSE_LINES_OF_YEARS = """
@@ -63,6 +68,18 @@ def query_cause_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_case_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extracts on two days in a row to the same place, and count what the files then hold."""
-    source, output = FolderTables(spark, data_dir), TableStore(spark, new_work_folder(spark, "extracts"))
+    source, output = FolderTables(spark, data_dir), new_work_folder(spark, "extracts")
     publish_extracts(source, CASE_YEARS, output)
     return publication_summary(publish_extracts(source, CASE_YEARS, output))
+
+
+def publish_recipient_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve two recipients, then serve them again with fewer case years, and count what each is left with by year."""
+    source = FolderTables(spark, data_dir)
+    folders = {name: new_work_folder(spark, name) for name in ("surveillance", "research")}
+    publish_to_recipients(source, {name: Recipient(folder, (*CASE_YEARS, "22")) for name, folder in folders.items()})
+    narrowed = {
+        "surveillance": Recipient(folders["surveillance"], CASE_YEARS),
+        "research": Recipient(folders["research"], CASE_YEARS, {"toxicology": ("18", "19", "20")}),
+    }
+    return yearly_summary(publish_to_recipients(source, narrowed))

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from casemirror.extracts.publish import publish_report
+from pyspark.sql import DataFrame
+
 from casemirror.extracts.reports import toxicology_report
 from casemirror.replication import refresh
 from casemirror.session import run_together
-from casemirror.sources.store import StoredTable, TableStore
+from casemirror.sources.published import PublishedFolder
+from casemirror.sources.store import TableStore
 from casemirror.sources.tables import Tables, row_count
 from casemirror.sources.targets import RowCountError
 
@@ -14,9 +16,7 @@ from casemirror.sources.targets import RowCountError
 TOXICOLOGY_TABLES = {"cases": None, "code_items": None, "tox_results": "id"}
 
 
-def serve_toxicology(
-    source: Tables, store: TableStore, prefixes: Sequence[str], output: StoredTable, file_format: str = "parquet"
-) -> StoredTable:
+def serve_toxicology(source: Tables, store: TableStore, prefixes: Sequence[str], output: PublishedFolder) -> DataFrame:
     """Update the three copies and publish the extract from them, unless a row count differs from the source's."""
 
     def is_complete_after_update(name: str) -> bool:
@@ -32,4 +32,4 @@ def serve_toxicology(
     if differing:
         raise RowCountError(f"Nothing was published: the row counts of {', '.join(differing)} differ from the source's")
     copies = {name: store.table(name).read() for name in TOXICOLOGY_TABLES}
-    return publish_report(toxicology_report(copies, prefixes), output, file_format)
+    return output.publish("toxicology", toxicology_report(copies, prefixes))

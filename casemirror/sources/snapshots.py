@@ -3,20 +3,19 @@
 import re
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from casemirror.files import Folder
-from casemirror.sources.store import StoredTable
+from casemirror.sources.published import PublishedFolder
 
 # Snapshot names end in the day, month and year, so their alphabetical order is not their order in time.
 DATE_FORMAT = "%d%m%Y"
 
 
 class SnapshotSeries:
-    """The snapshots `<prefix>_<ddMMyyyy>` of a folder. Writing a day again replaces that day only."""
+    """The Parquet folders `<prefix>_<ddMMyyyy>` of a folder. Writing a day again replaces that day only."""
 
     def __init__(self, spark: SparkSession, path: str, prefix: str):
-        self._folder = Folder(spark, path)
+        self._published = PublishedFolder(spark, path)
         self._prefix = prefix
 
     def name_of(self, day: date) -> str:
@@ -31,12 +30,16 @@ class SnapshotSeries:
         except ValueError:
             return None
 
-    def on(self, day: date) -> StoredTable:
-        """A day's snapshot, which need not exist yet."""
-        return StoredTable(self._folder.spark, self._folder.path_of(self.name_of(day)))
+    def read(self, day: date) -> DataFrame:
+        """A day's snapshot."""
+        return self._published.read(self.name_of(day))
+
+    def save(self, day: date, rows: DataFrame) -> DataFrame:
+        """Make the rows a day's snapshot, and read it back."""
+        return self._published.publish(self.name_of(day), rows)
 
     def latest_before(self, day: date) -> date | None:
         """The latest earlier day with a finished snapshot."""
-        days = (self.date_of(name) for name in self._folder.names())
+        days = (self.date_of(name) for name in self._published.folder.names())
         earlier = sorted((found for found in days if found and found < day), reverse=True)
-        return next((found for found in earlier if self.on(found).exists()), None)
+        return next((found for found in earlier if self._published.has(self.name_of(found))), None)

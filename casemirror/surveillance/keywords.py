@@ -1,17 +1,20 @@
 """The daily keyword watch over the certificates' hold notes."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.text import contains_all
-from casemirror.operators.joins import decode, flag_matches, join_children, lookup
+from casemirror.operators.joins import decode, flag_matches, join_children, lookup, referenced, spread_join
 from casemirror.records import case_number
 from casemirror.scratch import materialize, scratch_folder
+from casemirror.session import run_together
 from casemirror.sources.snapshots import SnapshotSeries
-from casemirror.sources.tables import Tables
+from casemirror.sources.tables import Tables, literal_rows
 
 SNAPSHOT_PREFIX = "KeywordCaseSnapshot"
 
@@ -32,6 +35,12 @@ SNAPSHOT_COLUMNS = (
     "is_new",
 )
 
+# What a snapshot takes from a case's own row.
+CASE_COLUMNS = (
+    "id case_num entered_date certificate_id name_id age_years birth_date death_date gender_id ethnicity_id "
+    "race_codes synopsis narrative_det"
+).split()
+
 
 def entered_by(cases: DataFrame, day: date) -> DataFrame:
     """The cases known on a day. One without an entry date has always been known."""
@@ -44,14 +53,28 @@ def noted_certificates(certificates: DataFrame, terms: Sequence[str]) -> DataFra
     return noted.select(F.col("id").alias("certificate_id"))
 
 
-def store_noted(certificates: DataFrame, terms: Sequence[str], folder: str | None = None) -> DataFrame:
-    """The noted certificates in few files. Knowing how few they are, Spark spares the other cases a shuffle."""
-    return materialize(noted_certificates(certificates, terms).hint("rebalance"), folder)
-
-
 def cases_of(certificate_ids: DataFrame, cases: DataFrame) -> DataFrame:
     """The cases of some certificates, with `case_num` as the number they go by."""
-    return cases.join(certificate_ids, "certificate_id", "left_semi").withColumn("case_num", case_number())
+    matched = spread_join(cases, certificate_ids, ["certificate_id"], "left_semi", by="id")
+    return matched.withColumn("case_num", case_number())
+
+
+class Matches(NamedTuple):
+    """The few cases that a watch has found, and their certificates' cause lines."""
+
+    cases: DataFrame
+    lines: DataFrame
+
+
+def find_matches(tables: Tables, terms: Sequence[str], folder: str | None = None) -> Matches:
+    """Scan each table once, and store the matches. Knowing how few they are, Spark shuffles no table for them."""
+    certificates = tables["death_certificates"]
+    with scratch_folder(certificates.sparkSession) as scratch:
+        noted = materialize(noted_certificates(certificates, terms).hint("rebalance"), scratch)
+        lines = tables["death_causes"].select("certificate_id", F.col("id").alias("line_id"), "death_cause")
+        lines = spread_join(lines, noted, ["certificate_id"], "left_semi", by="line_id")
+        found = [rows.hint("rebalance") for rows in (cases_of(noted, tables["cases"]).select(CASE_COLUMNS), lines)]
+        return Matches(*run_together(certificates.sparkSession, lambda rows: materialize(rows, folder), found))
 
 
 def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num") -> DataFrame:
@@ -62,16 +85,13 @@ def flag_new(rows: DataFrame, previous: DataFrame | None, key: str = "case_num")
     return flagged.withColumn("is_new", F.when(~F.col("_seen"), 1)).drop("_seen")
 
 
-def snapshot_rows(noted: DataFrame, cases: DataFrame, tables: Tables, previous: DataFrame | None) -> DataFrame:
-    """One row per case of a `noted` certificate, cause line and race, with demographics, narrative and `is_new`."""
-    codes = tables["code_items"]
-    lines = tables["death_causes"].select("certificate_id", F.col("id").alias("line_id"), "death_cause")
-    lines = join_children(noted, lines.join(noted, "certificate_id", "left_semi"), "certificate_id")
+def snapshot_rows(matches: Matches, tables: Tables, previous: DataFrame | None) -> DataFrame:
+    """One row per matched case, cause line and race, with demographics, narrative and `is_new`."""
+    codes, names = tables["code_items"], referenced(tables["person_names"], matches.cases, "name_id")
     races = codes.select(F.col("code").alias("race_code"), F.col("description").alias("race"))
 
-    rows = flag_new(cases_of(noted, cases), previous)
-    rows = lookup(rows, tables["person_names"], "name_id", "last_name", "first_name", "middle_name")
-    rows = rows.join(lines, "certificate_id")
+    rows = flag_new(join_children(matches.cases, matches.lines, "certificate_id"), previous)
+    rows = lookup(rows, names, "name_id", "last_name", "first_name", "middle_name")
     rows = decode(rows, codes, gender="gender_id", ethnicity="ethnicity_id")
     rows = rows.withColumn("race_code", F.explode_outer("race_codes")).join(races, "race_code", "left")
     return rows.orderBy("case_num", "id", "line_id").select(*SNAPSHOT_COLUMNS)
@@ -85,15 +105,13 @@ def run_surveillance(tables: Tables, terms: Sequence[str], folder: str, run_date
     cases = entered_by(tables["cases"], run_date)
     series = SnapshotSeries(cases.sparkSession, folder, SNAPSHOT_PREFIX)
     previous_date = series.latest_before(run_date)
-    previous = series.on(previous_date).read() if previous_date else None
-
-    today = series.on(run_date)
-    with scratch_folder(today.spark) as scratch:
-        noted = store_noted(tables["death_certificates"], terms, scratch)
-        today.replace(snapshot_rows(noted, cases, tables, previous))
+    previous = series.read(previous_date) if previous_date else None
+    with scratch_folder(cases.sparkSession) as scratch:
+        matches = find_matches(ChainMap({"cases": cases}, tables), terms, scratch)
+        saved = series.save(run_date, snapshot_rows(matches, tables, previous))
 
-    per_number = today.read().groupBy("case_num").agg(F.count("*").alias("rows"), F.count("is_new").alias("new"))
-    return per_number.agg(
+    per_number = saved.groupBy("case_num").agg(F.count("*").alias("rows"), F.count("is_new").alias("new"))
+    summary = per_number.agg(
         F.lit(run_date).alias("run_date"),
         F.lit(series.name_of(run_date)).alias("snapshot_name"),
         F.lit(series.name_of(previous_date) if previous_date else None).cast("string").alias("previous_name"),
@@ -101,3 +119,4 @@ def run_surveillance(tables: Tables, terms: Sequence[str], folder: str, run_date
         F.zeroifnull(F.sum("new")).alias("new_rows"),
         F.count_if(F.col("new") > 0).alias("new_cases"),
     )
+    return literal_rows(cases.sparkSession, summary.collect(), summary.schema)

@@ -9,7 +9,7 @@ from casemirror.defaults import CLOCK, KEYWORDS
 from casemirror.operators.stacking import stack
 from casemirror.scratch import new_work_folder
 from casemirror.sources.tables import FolderTables
-from casemirror.surveillance.keywords import cases_of, entered_by, run_surveillance, snapshot_rows, store_noted
+from casemirror.surveillance.keywords import entered_by, find_matches, run_surveillance, snapshot_rows
 from casemirror.surveillance.watchlist import score_terms, search_watches
 
 FIRST_RUN = date(2021, 5, 31)
@@ -19,8 +19,8 @@ PREVIOUS_RUN = date(2021, 12, 15)
 def keyword_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases whose hold note has all keywords, flagging the numbers that the previous run had not seen."""
     tables = FolderTables(spark, data_dir)
-    noted, cases = store_noted(tables["death_certificates"], KEYWORDS), tables["cases"]
-    return snapshot_rows(noted, cases, tables, previous=cases_of(noted, entered_by(cases, PREVIOUS_RUN)))
+    matches = find_matches(tables, KEYWORDS)
+    return snapshot_rows(matches, tables, previous=entered_by(matches.cases, PREVIOUS_RUN))
 
 
 def keyword_surveillance_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from casemirror.catalog.declared import declared_catalog, declared_schema, load_declarations
 from casemirror.catalog.drift import run_drift_check
 from casemirror.quality.validation import validate_results
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.tables import FolderTables
 from tests.support import bag, rows, table_of
 
@@ -27,19 +28,19 @@ def test_table_and_view_files_merge_into_typed_schemas(spark, tmp_path):
         declared_schema(spark, {"Photo": "VARBINARY(MAX)"})
 
 
-def test_only_added_columns_are_drift_and_only_drift_is_written(spark, store):
+def test_only_added_columns_are_drift_and_only_drift_is_written(spark, tmp_path):
     def live(*names):
         place = {"table_schema": "DBO", "table_name": "t", "data_type": "date"}
         return table_of(spark, "catalog_columns", *[place | {"column_name": name} for name in names])
 
     declared = declared_catalog(spark, {"T": {"a": "DATE", "b": "BIT", "gone": "BIT"}}, "dbo")
-    report = store.table("drift")
+    report = PublishedFolder(spark, str(tmp_path / "drift"))
     assert run_drift_check(live("b", "a"), declared, report).count() == 0
-    assert not Path(store.path).exists()
+    assert not any(tmp_path.iterdir())
     assert rows(run_drift_check(live("a", "b", "c"), declared, report)) == [("dbo", "t", "c", "date", None)]
-    assert report.read().count() == 1
+    assert spark.read.parquet(str(tmp_path / "drift" / "undeclared_columns")).count() == 1
     run_drift_check(live("a"), declared, report)
-    assert not report.exists()
+    assert not any((tmp_path / "drift").iterdir())
 
 
 def test_every_result_is_stored_once_and_unchanged(spark, store, awkward_dir):

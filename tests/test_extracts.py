@@ -1,17 +1,18 @@
 """Row order of the extracts, their publication, and callers' own SQL."""
 
 import csv
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemirror.defaults import CASE_YEARS
-from casemirror.extracts.publish import REPORTS, publication_summary, publish_extracts
-from casemirror.extracts.queries import publish_case_extracts, query_cause_lines
+from casemirror.extracts.publish import REPORTS, Recipient, publication_summary, publish_extracts
+from casemirror.extracts.queries import publish_case_extracts, publish_recipient_extracts, query_cause_lines
 from casemirror.registry import find_queries
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.sql import run_query
 from casemirror.sources.tables import FolderTables
-from tests.support import bag, rows, write_tables
+from tests.support import assert_documented_columns, bag, rows, write_tables
 
 ORDERED_BY = {
     "extract_cases": ["case_num"],
@@ -46,23 +47,56 @@ def test_cause_lines_are_ordered_by_a_case_number_that_is_not_shown(spark, tmp_p
     assert [row.cause_id for row in found.collect()] == [3, 9, 1]
 
 
-def test_a_publication_replaces_the_last_and_reads_back_as_the_extracts(spark, store, awkward_dir):
-    source = FolderTables(spark, awkward_dir)
-    publish_extracts(source, ["17"], store)
-    published = publish_extracts(source, CASE_YEARS, store)
+def plain_records(folder):
+    """The headers and records of every data file under a folder, read without Spark."""
+    headers, records = set(), []
+    for file in sorted(path for path in folder.rglob("[!._]*") if path.is_file()):
+        with file.open(newline="", encoding="utf-8") as lines:
+            header, *more = csv.reader(lines)
+        headers, records = headers | {tuple(header)}, records + more
+    return headers, records
+
+
+def test_a_publication_replaces_the_last_and_reads_back_as_the_extracts(spark, awkward_dir, tmp_path):
+    source, folder = FolderTables(spark, awkward_dir), tmp_path / "out [1]"
+    publish_extracts(source, ["17", "18"], str(folder))
+    published = publish_extracts(source, CASE_YEARS, str(folder))
 
     reports = {name: build(source, CASE_YEARS) for name, build in REPORTS.items()}
+    assert_documented_columns(publication_summary(published), "publish_case_extracts")
     assert bag(publication_summary(published)) == bag([summary_by_hand(*named) for named in reports.items()])
     for name, report in reports.items():
-        assert bag(published[name].read()) == bag([[None if v == "" else v for v in row] for row in rows(report)])
-
-    numbers = []
-    for file in sorted(Path(store.path).glob("certificates/v000002-*/*.csv")):
-        with file.open(newline="", encoding="utf-8") as lines:
-            header, *records = csv.reader(lines)
-        assert header == [column.replace("probable_od", "Probable OD") for column in reports["certificates"].columns]
-        numbers += [record[0] for record in records]
-    assert numbers == [row.case_num for row in reports["certificates"].collect()]
+        expected = rows(report)
+        assert bag(published[name]) == bag([[None if value == "" else value for value in row] for row in expected])
+        headers, records = plain_records(folder / name)
+        assert headers == {tuple(column.replace("probable_od", "Probable OD") for column in report.columns)}
+        assert [record[0] for record in records] == [row[0] for row in expected]
+
+
+def test_a_failed_publication_leaves_the_last_one_and_a_replaced_one_stays_on_record(spark, tmp_path):
+    output = PublishedFolder(spark, str(tmp_path / "out"), "csv")
+    output.publish("ids", spark.range(1))
+    with pytest.raises(Exception, match="source lost"):
+        output.publish("ids", spark.range(9).where(F.assert_true(F.col("id") < 8, "source lost").isNull()))
+    assert plain_records(tmp_path / "out")[1] == [["0"]]
+    output.publish("ids", spark.range(1, 2))
+    assert [plain_records(tmp_path / name)[1] for name in ("out", "out.archive")] == [[["1"]], [["0"]]]
+
+
+def test_each_recipient_is_left_with_the_years_of_each_report(spark, tmp_path):
+    cases = [{"id": n, "case_num": number} for n, number in enumerate(["20-1", "20-1", "21-1", "22-1", " 20-2"])]
+    results = [{"id": n, "case_id": n, "is_deleted": False} for n in range(5)]
+    found = publish_recipient_extracts(spark, write_tables(tmp_path, cases=cases, tox_results=results))
+    assert_documented_columns(found, "publish_recipient_extracts")
+    assert bag(found) == bag(
+        (recipient, report, year, count, 1, count * blank_columns)
+        for recipient in ("surveillance", "research")
+        for report, blank_columns in zip(REPORTS, (14, 6, 15, 7, 9), strict=True)
+        for year, count in (("20", 2), ("21", 1))
+        if (recipient, report, year) != ("research", "toxicology", "21")
+    )
+    with pytest.raises(ValueError, match="no report toxins"):
+        Recipient("out", ["20"], {"toxins": ["19"]})
 
 
 def test_empty_reports_are_published_too(spark, empty_dir):

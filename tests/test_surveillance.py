@@ -19,8 +19,9 @@ def test_flagging_never_changes_the_number_of_rows(spark):
 def test_the_previous_snapshot_is_the_latest_finished_one_with_an_earlier_valid_date(spark, tmp_path):
     series = SnapshotSeries(spark, str(tmp_path), "Watch")
     for day in (date(2021, 1, 31), date(2021, 2, 1), date(2021, 4, 1)):
-        series.on(day).replace(spark.range(1))
-    spark.range(1).write.parquet(str(tmp_path / "Watch_15032021" / "v000001"))
+        series.save(day, spark.range(1))
+    unmarked = spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(str(tmp_path / "Watch_15032021"))
     for name in ("Watch_31022021", "Watch_1032021", "Other_20032021", "notes.txt"):
         (tmp_path / name).mkdir()
     (tmp_path / "Watch_16032021").write_text("a stray file")
@@ -36,14 +37,13 @@ def test_a_case_is_new_again_after_it_was_absent_from_the_latest_snapshot(spark,
             cases=[{"id": 1, "c_case_num": "C21-1", "certificate_id": 1, "race_codes": ["A", None]}],
             death_certificates=[{"id": 1, "cause_hold_other": note}],
         )
-        return rows(run_surveillance(tables, ["heat"], str(tmp_path), date(2021, 7, day)))[0][2:]
+        return rows(run_surveillance(tables, ["heat"], str(tmp_path / "watch"), date(2021, 7, day)))[0][2:]
 
     assert run(1, "Heat?") == (None, 2, 2, 1)
     assert run(2, "Heat?") == (f"{SNAPSHOT_PREFIX}_01072021", 2, 0, 0)
     assert run(2, "cleared") == (f"{SNAPSHOT_PREFIX}_01072021", 0, 0, 0)
     assert run(3, "overheated") == (f"{SNAPSHOT_PREFIX}_02072021", 2, 2, 1)
 
-    series = SnapshotSeries(spark, str(tmp_path), SNAPSHOT_PREFIX)
-    snapshots = [series.on(date(2021, 7, day)).read() for day in (1, 2, 3)]
+    snapshots = [spark.read.parquet(str(folder)) for folder in sorted((tmp_path / "watch").iterdir())]
     assert [snapshot.count() for snapshot in snapshots] == [2, 0, 2]
     assert {tuple(snapshot.columns) for snapshot in snapshots} == {SNAPSHOT_COLUMNS}
