@@ -13,10 +13,10 @@ from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named
-from casemirror.operators.key_sets import PUSHED_IDS, KeySet, leading_ids
-from casemirror.session import split_hot_keys
+from casemirror.operators.key_sets import KeySet
+from casemirror.sources.key_filters import filter_column, key_filter
 from casemirror.sources.key_ranges import ROW_COUNT, even_ranges
-from casemirror.sources.schemas import mark_keys
+from casemirror.sources.schemas import SQL_DIALECT, SQL_TYPE, mark_keys, with_metadata
 from casemirror.sources.tables import Tables, literal_rows
 from casemirror.sources.targets import RowCountError
 
@@ -31,9 +31,6 @@ UNLIMITED_LENGTH = 2**30 - 1
 # The longest VARCHAR that all common databases accept.
 COMPARABLE_LENGTH = 4_000
 
-# A refresh names up to this many changed ids in its queries.
-FETCHED_IDS = 200_000
-
 
 class Database(Tables):
     """The tables and views of one schema, by default the connection's own. Names ignore case.
@@ -51,7 +48,7 @@ class Database(Tables):
         connections: int = 8,
         task_rows: int = 2_000_000,
     ):
-        self.spark = split_hot_keys(spark)
+        self.spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._options = {**self._properties, "preferTimestampNTZ": "true", "fetchsize": str(BATCH_ROWS)}
@@ -59,6 +56,7 @@ class Database(Tables):
         self._task_rows = task_rows
         with self._connect() as connection:
             self._quote_mark = connection.getMetaData().getIdentifierQuoteString().strip()
+            self.dialect = connection.getMetaData().getDatabaseProductName()
             wanted = schema or connection.getSchema()
         schemas = [name for (name,) in self._metadata(lambda catalog: catalog.getSchemas(), "TABLE_SCHEM")]
         self.schema = wanted and (_find(wanted, schemas) or wanted)
@@ -81,56 +79,46 @@ class Database(Tables):
         The read is divided by an integer column, a key if possible, into parts of about equal size.
         """
         keys = self._key_constraints(self._stored_name(name))
-        integers = [field.name for field in self.schema_of(name) if isinstance(field.dataType, IntegralType)]
+        integers = [field.name for field in self._read(name).schema if isinstance(field.dataType, IntegralType)]
         divider = next((key for key in (*keys, *integers) if key in integers), None)
         table, sizes = self.sql_name(name), (self._connections, self._task_rows)
         predicates = even_ranges(self.fetch, table, self.quoted(divider), *sizes) if divider else None
-        frame = mark_keys(self._read(name, predicates), keys)
+        frame = mark_keys(self._with_sql_types(self._read(name, predicates), name), keys)
         return self._unshifted(frame.select(*map(named, columns)) if columns else frame)
 
     def read_keys(self, name: str, keys: KeySet) -> DataFrame:
-        """At least the rows that have one of the keys.
+        """At least the rows that have one of the keys, each once. The database is asked for just those.
 
-        Up to `FETCHED_IDS` integer ids are asked for by name, in one list per task, so that the database sends
-        only their rows. With more, or with other keys, the whole table is read.
+        Keys without an integer or text column cannot be spelled in every dialect, and read the whole table.
         """
-        leading = keys.rows.schema[0]
-        if not 0 < keys.size <= FETCHED_IDS or not isinstance(leading.dataType, IntegralType):
+        column = filter_column(keys)
+        if column is None:
             return self.read_table(name)
-        column, ids = self.quoted(leading.name), leading_ids(keys.rows)
-        lists = (ids[start : start + PUSHED_IDS] for start in range(0, len(ids), PUSHED_IDS))
-        predicates = [f"{column} IN ({', '.join(map(str, listed))})" for listed in lists]
-        if leading.name in keys.nullable:
-            predicates.append(f"{column} IS NULL")
-        return self._unshifted(self._read(name, predicates)).coalesce(self._connections)
+        conditions, is_own = key_filter(keys, column, self.quoted(column))
+        return self._unshifted(self._read(name, conditions)).where(is_own).coalesce(self._connections)
+
+    def query(self, text: str, divide_by: str | None = None) -> DataFrame:
+        """The result of a query in the database's own dialect.
 
-    def query(self, text: str) -> DataFrame:
-        """The result of a query in the database's own dialect, read through one connection."""
-        return self._unshifted(self.spark.read.load(format="jdbc", url=self._url, query=text, **self._options))
+        Name an integer column of it as `divide_by` to read it in parts, like a table, instead of through one task.
+        """
+        result, sizes = f"({text}) query_result", (self._connections, self._task_rows)
+        predicates = even_ranges(self.fetch, result, self.quoted(divide_by), *sizes) if divide_by else None
+        return self._unshifted(self.spark.read.jdbc(self._url, result, predicates=predicates, properties=self._options))
 
     def catalog(self) -> DataFrame:
         """The schema's columns as catalog rows, with the name of a primary, foreign or unique key on each."""
         constraints = {table: self._key_constraints(table) for table in self._table_names()}
-        described = self._metadata(
-            lambda catalog: catalog.getColumns(catalog.getConnection().getCatalog(), self.schema, "%", "%"),
-            "TABLE_SCHEM",
-            "TABLE_NAME",
-            "COLUMN_NAME",
-            "ORDINAL_POSITION",
-            "TYPE_NAME",
-            "COLUMN_SIZE",
-            "DECIMAL_DIGITS",
-        )
         rows = [
-            (schema, table, column, int(position), kind, *_type_sizes(kind, *sizes), constraints[table].get(column))
-            for schema, table, column, position, kind, *sizes in described
-            if schema == self.schema and table in constraints
+            (self.schema, table, column, int(place), kind, *_type_sizes(kind, *sizes), constraints[table].get(column))
+            for table, column, place, kind, *sizes in self._columns("%")
+            if table in constraints
         ]
         return literal_rows(self.spark, rows, CATALOG_COLUMNS)
 
     def schema_of(self, name: str) -> StructType:
-        """A table's columns and their types."""
-        return self._read(name).schema
+        """A table's columns and their types, with the database's own full types as field metadata."""
+        return self._with_sql_types(self._read(name), name).schema
 
     def quoted(self, name: str) -> str:
         """An identifier as the database's SQL spells it."""
@@ -190,6 +178,14 @@ class Database(Tables):
         self.drop_table(name)
         no_rows.write.jdbc(self._url, self._qualified(name), properties=self._options)
 
+    def create_copy(self, name: str, schema: StructType) -> None:
+        """Create an empty table with the full types of a source in this dialect; for other sources, with Spark's."""
+        if all(field.metadata.get(SQL_DIALECT) == self.dialect for field in schema):
+            columns = ", ".join(f"{self.quoted(field.name)} {field.metadata[SQL_TYPE]}" for field in schema)
+            self.execute(f"CREATE TABLE {self._qualified(name)} ({columns})")
+        else:
+            self.create_table(name, schema, overwrite=False)
+
     def append(self, frame: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> None:
         """Insert rows by column name, in batches of at most `batch_rows`."""
         options = {**self._options, "batchsize": str(batch_rows), "numPartitions": str(self._connections)}
@@ -217,6 +213,23 @@ class Database(Tables):
     def _read(self, name: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self._url, self.sql_name(name), predicates=predicates, properties=self._options)
 
+    def _with_sql_types(self, frame: DataFrame, name: str) -> DataFrame:
+        stored = self._stored_name(name)
+        metadata = {
+            column: {SQL_DIALECT: self.dialect, SQL_TYPE: _declaration(self.dialect, kind, *sizes)}
+            for table, column, _, kind, *sizes in self._columns(stored)
+            if table == stored
+        }
+        return with_metadata(frame, metadata)
+
+    def _columns(self, table_pattern: str) -> list[list[str]]:
+        """The table, name, position, type, size and decimal digits of each column of the matching tables."""
+        described = self._metadata(
+            lambda catalog: catalog.getColumns(catalog.getConnection().getCatalog(), self.schema, table_pattern, "%"),
+            *"TABLE_SCHEM TABLE_NAME COLUMN_NAME ORDINAL_POSITION TYPE_NAME COLUMN_SIZE DECIMAL_DIGITS".split(),
+        )
+        return [column for schema, *column in described if schema == self.schema]
+
     def _unshifted(self, frame: DataFrame) -> DataFrame:
         """Refuse wall-clock times unless the JVM runs in UTC, since Spark's JDBC code shifts them by its offset."""
         java = self.spark._jvm.java
@@ -272,6 +285,19 @@ def _type_sizes(type_name: str, size: str | None, digits: str | None) -> tuple[i
     return None, None, None
 
 
+def _declaration(dialect: str, type_name: str, size: str | None, digits: str | None) -> str:
+    """A column's full type as its database spells it in DDL. A copy does not generate ids of its own."""
+    name = type_name.upper().removesuffix(" IDENTITY")
+    length, precision, scale = _type_sizes(name, size, digits)
+    if precision:
+        return f"{name}({precision},{scale})"
+    if length == -1:
+        return f"{name}(MAX)" if dialect == "Microsoft SQL Server" and "VAR" in name else name
+    if length is None or "TEXT" in name or "LONG" in name:
+        return name
+    return name.replace("()", f"({length})") if "()" in name else f"{name}({length})"
+
+
 def _prepare(connection: JavaObject, text: str, *values: object) -> closing:
     statement = connection.prepareStatement(text)
     for position, value in enumerate(values, start=1):

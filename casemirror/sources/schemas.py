@@ -1,6 +1,6 @@
 """Comparing the schemas of DataFrames, and marking key columns in them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,10 +10,20 @@ from casemirror.functions.columns import named
 # Field metadata that marks a column as part of a primary, unique or foreign key. Parquet keeps it.
 KEY_FLAG = "key"
 
+# Field metadata with the name of the database product that a column comes from, and its full type there.
+SQL_DIALECT, SQL_TYPE = "sql_dialect", "sql_type"
+
 
 def same_columns(first: StructType, second: StructType) -> bool:
-    """Whether two schemas have the same column names and types. Order, nullability and keys do not count."""
-    return _typed_names(first) == _typed_names(second)
+    """Whether two schemas have the same column names and types. Order, nullability and keys do not count.
+
+    Where both know a column's full type in the same dialect, that must agree too, text length included.
+    """
+    if _typed_names(first) != _typed_names(second):
+        return False
+    pairs = [(column.metadata, second[column.name].metadata) for column in first]
+    comparable = [(own, other) for own, other in pairs if own.get(SQL_DIALECT) == other.get(SQL_DIALECT)]
+    return all(own.get(SQL_TYPE) == other.get(SQL_TYPE) for own, other in comparable)
 
 
 def select_declared(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -32,18 +42,22 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     return select_declared(frame, schema)
 
 
-def mark_keys(frame: DataFrame, keys: Collection[str]) -> DataFrame:
-    """Flag the given columns as keys."""
+def with_metadata(frame: DataFrame, metadata: Mapping[str, Mapping]) -> DataFrame:
+    """Add to the field metadata of every column."""
     return frame.select(
-        [
-            named(column.name).alias(column.name, metadata={**column.metadata, KEY_FLAG: column.name in keys})
-            for column in frame.schema
-        ]
+        [named(field.name).alias(field.name, metadata=field.metadata | metadata[field.name]) for field in frame.schema]
     )
 
 
-def marked_keys(schema: StructType) -> list[str]:
-    """The columns flagged as keys."""
+def mark_keys(frame: DataFrame, keys: Collection[str]) -> DataFrame:
+    """Flag the given columns as keys, and the others as none."""
+    return with_metadata(frame, {name: {KEY_FLAG: name in keys} for name in frame.columns})
+
+
+def marked_keys(schema: StructType) -> list[str] | None:
+    """The columns flagged as keys; None if the schema does not say which they are."""
+    if not any(KEY_FLAG in column.metadata for column in schema):
+        return None
     return [column.name for column in schema if column.metadata.get(KEY_FLAG)]
 
 
