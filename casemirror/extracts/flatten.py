@@ -6,7 +6,7 @@ races and staff roles in link tables. Folding them in once spares every extract
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.operators.joins import lookup
@@ -150,9 +150,8 @@ def store_flattened(source: Tables, store: TableStore, schema: str) -> StoredSch
 
 def _cases(parts: Tables) -> DataFrame:
     """The narratives are joined last, so that the long texts are shuffled only once."""
-    # The pick lists bound a decedent's set of races. An item's id serves as its code, being unique across lists.
-    codes = F.sort_array(F.collect_set("item_id")).cast("array<string>")
-    races = parts["Decedents_Items"].groupBy("id").agg(codes.alias("race_codes"))
+    # An item's id serves as its code, being unique across lists.
+    races = _lists(parts["Decedents_Items"], "id", F.col("item_id").cast("string"), "race_codes")
     owned = {
         "decedent_id": parts["Decedents"].join(races, "id", "left"),
         "incident_id": parts["Incidents"],
@@ -167,15 +166,20 @@ def _cases(parts: Tables) -> DataFrame:
 
 
 def _person_names(parts: Tables) -> DataFrame:
-    """A name has one role per staff record. The records are counted per role before they are shuffled."""
+    """A name has one role per staff record."""
     staff = lookup(parts["People"], parts["PersonCategories"], "category_id", "category")
-    roles = (
-        staff.groupBy(F.col("name_id").alias("id"), "category")
-        .agg(F.array_repeat("category", F.count("*").cast("int")).alias("records"))
+    return parts["NamesData"].join(_lists(staff, "name_id", F.col("category"), "categories"), "id", "left")
+
+
+def _lists(links: DataFrame, owner: str, value: Column, name: str) -> DataFrame:
+    """Per owner's `id`, the sorted values of its links, repeats included. Only counts of equal links are shuffled."""
+    return (
+        links.dropna(subset=owner)
+        .groupBy(F.col(owner).alias("id"), value.alias("value"))
+        .count()
         .groupBy("id")
-        .agg(F.sort_array(F.flatten(F.collect_list("records"))).alias("categories"))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("value", F.col("count").cast("int"))))).alias(name))
     )
-    return parts["NamesData"].join(roles, "id", "left")
 
 
 def _code_items(parts: Tables) -> DataFrame:

@@ -10,7 +10,7 @@ from casemirror.cli import main
 from casemirror.extracts import reports
 from casemirror.extracts.flatten import SOURCE_COLUMNS
 from casemirror.sources.store import StoredSchema, TableStore
-from casemirror.surveillance.keywords import noted_certificates, snapshot_rows
+from casemirror.surveillance.keywords import find_matches, snapshot_rows
 from tests.support import DATE, FLAG, INT, SCHEMAS, TEXT, bag, rows
 
 DAY = date(2021, 3, 4)
@@ -24,7 +24,7 @@ RECORDS = {
         {"Id": 3, "CaseNum": "21-3", "DecedentId": 1, "IncidentId": 1, "DeathLocationId": 1, "NarrativeId": 1},
     ],
     "Decedents": [{"Id": 10, "DeathDate": DAY, "GenderId": 1, "AddressId": 80}],
-    "Decedents_Items": [{"Id": 10, "Id2": item} for item in (2, 3, 99)],
+    "Decedents_Items": [{"Id": 10, "Id2": item} for item in (2, 2, 3, 99, None)],
     "Incidents": [{"Id": 20, "IncidentPlace": "Park", "AddressId": 81}],
     "DeathLocations": [{"Id": 30, "DeathPlace": "Ward", "DeathPlaceOrganizationId": 1}],
     "Autopsies": [{"Id": 40, "PathologistId": 71}],
@@ -86,5 +86,5 @@ def test_a_signer_gives_one_row_per_staff_record(tables):
 
 
 def test_a_snapshot_gives_one_row_per_race_link(tables):
-    noted = noted_certificates(tables["death_certificates"], ["heat"])
-    assert bag(snapshot_rows(noted, tables["cases"], tables, None).select("race")) == bag([("A",), ("B",), (None,)])
+    races = snapshot_rows(find_matches(tables, ["heat"]), tables, None).select("race")
+    assert bag(races) == bag([("A",), ("A",), ("B",), (None,), (None,)])
