@@ -3,12 +3,15 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemirror.defaults import CLOCK
 from casemirror.models.manner import suggest_manners
 from casemirror.models.overdose import score_overdoses
 from casemirror.models.themes import find_themes
+from casemirror.operators.stacking import stack
 from casemirror.scratch import new_work_folder
+from casemirror.session import run_together
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
 
@@ -18,6 +21,9 @@ YEAR_START = date(CLOCK.year, 1, 1)
 # Themes compare a whole year with the time before it, so that seasons do not look like trends.
 RECENT_PERIOD = timedelta(days=365)
 
+# The tables of narratives, with their text and date columns where those differ from the cases'.
+NARRATIVE_TABLES = {"cases": {}, "scene_reports": {"texts": ["narrative"], "day": "report_date"}}
+
 
 def predict_probable_overdose(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's cases, each with the probability of an overdose judged from the scene."""
@@ -32,5 +38,12 @@ def suggest_manner_of_death(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emerging_narrative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of the case narratives, and which of them grew over the last year."""
-    return find_themes(FolderTables(spark, data_dir)["cases"], CLOCK.date() - RECENT_PERIOD)
+    """The themes and the words that grew over the last year, in the cases and, if there are any, the scene reports."""
+    tables = FolderTables(spark, data_dir)
+
+    def themes_of(name: str) -> DataFrame:
+        themes = find_themes(tables[name], CLOCK.date() - RECENT_PERIOD, **NARRATIVE_TABLES[name])
+        return themes.select(F.lit(name).alias("table_name"), "*")
+
+    found = stack(run_together(spark, themes_of, [name for name in NARRATIVE_TABLES if name in set(tables)]))
+    return found.orderBy("table_name", F.desc("z_score"), "theme", F.desc("word_z_score"), "rising_word")

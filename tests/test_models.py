@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from casemirror.models.overdose import score_overdoses
 from casemirror.models.themes import find_themes
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
-from tests.support import read_records, rows, table_of, tables_of
+from tests.support import assert_documented_columns, bag, read_records, rows, table_of, tables_of
 
 SINCE, EARLIER = date(2022, 1, 1), date(2021, 12, 31)
 MANNER_IDS = {False: 0, True: 1, None: 2}
@@ -107,30 +108,44 @@ def test_a_planted_hazard_is_the_only_growing_theme(spark, seed):
     texts += [(None, "ladder slipped roof"), (SINCE, None), (SINCE, "the 12")]
     cases = table_of(spark, "cases", *[{"entered_date": day, "narrative_det": text} for day, text in texts])
 
-    themes = find_themes(cases, SINCE, themes=3, seed=seed).collect()
+    found = find_themes(cases, SINCE, themes=3, seed=seed)
+    themes = sorted(found.dropDuplicates(["theme"]).collect(), key=lambda theme: -theme.z_score)
     assert [theme.is_growing for theme in themes] == [True, False, False]
     assert set(themes[0].terms.split(", ")[:3]) == {"generator", "fumes", "garage"}
-    assert (themes[0].earlier_cases, themes[0].recent_cases) == (2, 25)
-    assert sum(theme.case_count for theme in themes) == len(texts) - 2
+    assert (themes[0].earlier, themes[0].recent) == (2, 25)
+    assert sum(theme.narratives for theme in themes) == len(texts) - 2
 
 
-def test_a_small_new_hazard_shows_among_the_rising_terms_of_its_theme(spark):
+def test_a_small_new_hazard_shows_among_the_rising_words_of_its_theme(spark):
     usual = [(day, text) for day in (EARLIER, SINCE) for text in ["foil straw powder", "chest pain collapsed"] * 200]
     texts = enumerate([*usual, *[(SINCE, "foil straw powder xylazine")] * 20])
     cases = table_of(spark, "cases", *[{"id": n, "entered_date": day, "synopsis": text} for n, (day, text) in texts])
     themes = find_themes(cases, SINCE, themes=2, watches={"smoked": ["foil", "straw"]})
-    shown = themes.select("rising_terms", "is_growing", "case_count", "watched_cases", "latest_case_id")
-    assert rows(shown) == [("xylazine", False, 420, 420, 819), (None, False, 400, 0, 799)]
+    shown = themes.select("rising_word", "is_growing", "narratives", "watched", "latest_id")
+    assert bag(shown) == bag([("xylazine", False, 420, 420, 819), (None, False, 400, 0, 799)])
+
+
+def test_all_words_of_a_rare_hazard_are_found_among_twenty_thousand_commoner_ones(spark):
+    names = ["".join(letters) for letters in product("bcdfgklmpqvz", repeat=4)]
+    hazard = [f"hazard{letter}" for letter in "abcdefghijkl"]
+    texts = [(day, " ".join(names[part::100])) for day in [SINCE, *[EARLIER] * 9] for part in range(100)]
+    texts += [(SINCE, " ".join(hazard))] * 8
+    cases = table_of(spark, "cases", *[{"entered_date": day, "synopsis": text} for day, text in texts])
+    rising = find_themes(cases, SINCE, themes=2).select("rising_word", "word_earlier", "word_recent").dropna()
+    assert bag(rising) == bag([(word, 0, 8) for word in hazard])
 
 
 @pytest.mark.parametrize(("tables", "shares"), [("sample_dir", 1), ("awkward_dir", 1), ("empty_dir", 0)])
 def test_theme_shares_add_up(spark, request, tables, shares):
-    themes = queries.emerging_narrative_themes(spark, request.getfixturevalue(tables)).collect()
-    assert sum(theme.recent_share for theme in themes) == pytest.approx(shares)
-    assert sum(theme.earlier_share for theme in themes) == pytest.approx(shares)
+    found = queries.emerging_narrative_themes(spark, request.getfixturevalue(tables))
+    assert_documented_columns(found, "emerging_narrative_themes")
+    for name in queries.NARRATIVE_TABLES:
+        themes = found.where(found.table_name == name).dropDuplicates(["theme"]).collect()
+        assert sum(theme.recent_share for theme in themes) == pytest.approx(shares)
+        assert sum(theme.earlier_share for theme in themes) == pytest.approx(shares)
 
 
 def test_identical_narratives_form_one_theme(spark):
     cases = table_of(spark, "cases", *[{"entered_date": SINCE, "synopsis": "found indoors"}] * 3)
     [theme] = find_themes(cases, SINCE).collect()
-    assert (theme.case_count, theme.z_score, theme.is_growing) == (3, None, False)
+    assert (theme.narratives, theme.z_score, theme.is_growing, theme.rising_word) == (3, None, False, None)
