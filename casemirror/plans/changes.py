@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from casemirror.defaults import AUDITED_SCHEMA, LOOKBACK_HOURS
 from casemirror.functions.columns import is_true
 from casemirror.functions.times import hour_start, lookback_cutoff, wall_clock
-from casemirror.operators.joins import flag_matches, join_on_keys
+from casemirror.operators.joins import flag_matches, join_on_keys, spread_join
+from casemirror.operators.running import with_totals_before
 from casemirror.operators.stacking import stack
 from casemirror.plans.keys import SourceLayout
 from casemirror.plans.watermarks import with_last_copy
+from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.tables import Tables
 
 # Gives the keys changed since a cutoff, under the name of the column by which their rows are replaced.
@@ -27,13 +29,15 @@ def change_finder(
     from_table: str = "",
     id_column: str | None = None,
 ) -> ChangeFinder:
-    """Choose how to follow a table with these columns: by audited id, else by parent, else by case number."""
+    """Choose how to follow a table with these columns: by id if audited, else by parent, else by case number."""
     id_column = id_column or layout.id_column
 
     def feed() -> DataFrame:
         return tables[layout.audit_table].withColumnsRenamed(dict(layout.audit_columns))
 
-    if from_schema == layout.audited_schema and id_column in columns:
+    if from_schema == layout.audited_schema:
+        if id_column not in columns:
+            raise ValueError(f"Cannot follow the changes of {from_table}: it lacks the audited column {id_column}")
         return lambda cutoff: audited_ids(feed(), from_table, cutoff).toDF(id_column)
     if layout.parent_id in columns:
         parents = tables[layout.parent_table].withColumnRenamed(layout.parent_key, layout.parent_id)
@@ -90,21 +94,21 @@ def changes_per_table(manifest: DataFrame, log: DataFrame, audits: DataFrame, ho
     )
 
 
-def newest_audits(audits: DataFrame, rows: int) -> DataFrame:
+def newest_audits(audits: DataFrame, rows: int, folder: str | None = None) -> DataFrame:
     """The newest `rows` distinct audits that have a time and name a table, each with its `rank` from 1.
 
     A plain top-k would send `rows` rows from every task to a single one. Counts per hour first tell how
-    far back the newest rows reach, and only audits from that hour on compete. The calendar bounds the
-    first window and `rows` the second.
+    far back the newest rows reach, and only audits from that hour on are sorted, in `folder`. The calendar
+    bounds the window over the hours, and a crowded hour is ranked by many tasks.
     """
     named = audits.dropna(subset=["table_name", "dte"])
     per_hour = named.groupBy(hour_start(F.col("dte")).alias("hour")).agg(F.count_distinct("id").alias("rows"))
     newer_rows = F.sum("rows").over(Window.orderBy(F.desc("hour"))) - F.col("rows")
     first_hour = per_hour.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < rows).agg(F.min("hour"))
 
-    newest_first = (F.desc("dte"), F.desc("id"))
-    newest = named.where(F.col("dte") >= first_hour.scalar()).distinct().orderBy(*newest_first).limit(rows)
-    return newest.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first)))
+    newest = named.where(F.col("dte") >= first_hour.scalar()).distinct().withColumn("one", F.lit(1))
+    ranked = with_totals_before(newest, [F.desc("dte"), F.desc("id")], folder, newer="one")
+    return ranked.where(F.col("newer") < rows).select(*audits.columns, (F.col("newer") + 1).alias("rank"))
 
 
 def cap_losses(
@@ -117,14 +121,15 @@ def cap_losses(
     """
     cutoffs = _audited_cutoffs(manifest, log, hours)
     recent = _since_earliest(audits, cutoffs)
-    counts = (
-        _within_own_cutoff(stack([recent, newest_audits(recent, max(caps))]), cutoffs)
-        .groupBy("to_table", "table_id")
-        .agg(F.min("rank").alias("rank"))
-        .withColumn("row_cap", _each_of(caps))
-        .groupBy("to_table", "row_cap")
-        .agg(F.count("*").alias("changed_ids"), F.count_if(F.col("rank") <= F.col("row_cap")).alias("seen_ids"))
-    )
+    with scratch_folder(audits.sparkSession) as scratch:
+        counts = materialize(
+            _within_own_cutoff(stack([recent, newest_audits(recent, max(caps), scratch)]), cutoffs)
+            .groupBy("to_table", "table_id")
+            .agg(F.min("rank").alias("rank"))
+            .withColumn("row_cap", _each_of(caps))
+            .groupBy("to_table", "row_cap")
+            .agg(F.count("*").alias("changed_ids"), F.count_if(F.col("rank") <= F.col("row_cap")).alias("seen_ids"))
+        )
     wanted = cutoffs.select("to_table", _each_of(caps).alias("row_cap"))
     return (
         join_on_keys(wanted, counts, ["to_table", "row_cap"], "left")
@@ -138,10 +143,10 @@ def _changed(records: DataFrame, key: str, time: str, cutoff: datetime | None) -
 
 
 def _audited_cutoffs(manifest: DataFrame, log: DataFrame, hours: int) -> DataFrame:
+    """Stored, so that they are computed once and Spark knows how few they are."""
     loaded = with_last_copy(manifest.where(F.col("from_schema") == AUDITED_SCHEMA), log).dropna(subset="last_copy")
-    return loaded.select(
-        "to_table", F.lower("from_table").alias("source"), lookback_cutoff(F.col("last_copy"), hours).alias("cutoff")
-    )
+    cutoff = lookback_cutoff(F.col("last_copy"), hours)
+    return materialize(loaded.select("to_table", F.lower("from_table").alias("source"), cutoff.alias("cutoff")))
 
 
 def _since_earliest(audits: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -152,7 +157,7 @@ def _since_earliest(audits: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def _within_own_cutoff(audits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     named = audits.dropna(subset="table_id").withColumn("source", F.lower("table_name"))
-    return named.join(cutoffs, "source").where(F.col("dte") >= F.col("cutoff"))
+    return spread_join(named, cutoffs, ["source"], by="id").where(F.col("dte") >= F.col("cutoff"))
 
 
 def _each_of(values: Sequence[int]) -> Column:

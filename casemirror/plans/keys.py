@@ -32,14 +32,18 @@ class SourceLayout:
 
 
 def key_columns(schema: StructType, layout: SourceLayout) -> list[str]:
-    """The columns that reconcile a table: its flagged keys, else its id, else its parent id and case number."""
-    choices = (marked_keys(schema), [layout.id_column], [layout.parent_id, layout.case_number])
+    """The columns that reconcile a table: its constrained ones, else whichever of parent id and case number it has.
+
+    That is what `keys_from_catalog` previews. Plain files say nothing of constraints; there the id counts as one.
+    """
+    constrained = marked_keys(schema)
+    choices = ([layout.id_column] if constrained is None else constrained, [layout.parent_id, layout.case_number])
     for wanted in choices:
         if keys := [name for name in schema.names if name in wanted]:
             return keys
     raise ValueError(
-        f"Cannot reconcile a table with columns {', '.join(schema.names)}: it has no key and none of "
-        f"{layout.id_column}, {layout.parent_id} and {layout.case_number}"
+        f"Cannot reconcile a table with columns {', '.join(schema.names)}: it has no key, "
+        f"no {layout.parent_id} and no {layout.case_number}"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemirror.catalog.columns import catalog_side
 from casemirror.defaults import CLOCK
-from casemirror.plans.changes import cap_losses, cases_by_detector, changes_per_table, newest_audits
+from casemirror.plans.changes import cap_losses, cases_by_detector, changes_per_table
 from casemirror.plans.keys import SourceLayout, keys_from_catalog
 from casemirror.plans.strategy import Thresholds, plan_from_catalog
 from casemirror.plans.watermarks import change_cutoff, watermark_report
@@ -48,11 +48,6 @@ def audit_cap_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap_losses(tables["table_list"], tables["copy_log"], tables["audits"], AUDIT_CAPS)
 
 
-def newest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50,000 newest audits of all tables, ranked: all that a refresh under the customary cap gets to see."""
-    return newest_audits(FolderTables(spark, data_dir)["audits"], max(AUDIT_CAPS))
-
-
 def changed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases changed since the results' last load, and whether their own time, the audit feed or both say so."""
     tables = FolderTables(spark, data_dir)
