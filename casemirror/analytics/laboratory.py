@@ -9,7 +9,7 @@ from casemirror.functions.text import contains_all, normalized
 from casemirror.functions.times import month_index
 from casemirror.operators.joins import keep_matching
 from casemirror.records import detected_analyte, findings, live_results
-from casemirror.scratch import materialize
+from casemirror.scratch import materialize, scratch_folder
 
 # Two spellings of the same concentration.
 NANOGRAMS_PER_ML = ("ng/mL", "µg/L")
@@ -117,14 +117,19 @@ def quarterly_trends(cases: DataFrame, results: DataFrame) -> DataFrame:
 
 def frequent_combinations(cases: DataFrame, results: DataFrame, min_cases: int = 3, min_percent: int = 1) -> DataFrame:
     """The sets of two or more analytes found together in enough of the given cases, by parallel FP-growth."""
-    found = materialize(findings(results, cases))
+    with scratch_folder(cases.sparkSession) as scratch:
+        found = materialize(findings(results, cases), scratch)
+        return materialize(_frequent_sets(found, min_cases, min_percent, scratch))
+
+
+def _frequent_sets(found: DataFrame, min_cases: int, min_percent: int, folder: str) -> DataFrame:
     total = found.select("case_id").distinct().count()
     needed = max(min_cases, -(-total * min_percent // 100))
 
     # Rare analytes are in no frequent set. Leaving them out bounds the list of a case with very many.
     frequent = found.groupBy("analyte").count().where(F.col("count") >= needed).select("analyte")
     baskets = keep_matching(found, frequent).groupBy("case_id").agg(F.collect_list("analyte").alias("items"))
-    baskets = materialize(baskets.where(F.size("items") > 1).select("items"))
+    baskets = materialize(baskets.where(F.size("items") > 1).select("items"), folder)
 
     support = min(1.0, (needed - 0.5) / max(1, baskets.count()))
     sets = FPGrowth(minSupport=support).fit(baskets).freqItemsets

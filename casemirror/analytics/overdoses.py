@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemirror.functions.columns import sum_where
 from casemirror.functions.text import label_or_null
 from casemirror.functions.times import month_index
-from casemirror.operators.joins import decode, join_on_keys, lookup
+from casemirror.operators.joins import decode, lookup, spread_join
 from casemirror.records import findings, overdose_cases
 from casemirror.sources.tables import Tables
 
@@ -22,8 +22,8 @@ CELLS_PER_DEGREE = 100
 
 def case_file(tables: Tables) -> DataFrame:
     """One analysis row per probable overdose death, with its causes in order and the drugs found."""
-    certificates = tables["death_certificates"]
-    cases = overdose_cases(tables["cases"], certificates)
+    all_cases, certificates = tables["cases"], tables["death_certificates"]
+    cases = overdose_cases(all_cases, certificates)
     in_order = F.sort_array(F.collect_list(F.struct("id", "death_cause")))["death_cause"]
     causes = (
         overdose_cases(tables["death_causes"].dropna(subset="death_cause"), certificates)
@@ -33,8 +33,8 @@ def case_file(tables: Tables) -> DataFrame:
     found = findings(tables["tox_results"], cases)
     drugs = found.groupBy(F.col("case_id").alias("id")).agg(F.sort_array(F.collect_list("analyte")).alias("found"))
 
-    rows = lookup(cases, tables["addresses"], "incident_address_id", incident_zip="zip_code")
-    rows = join_on_keys(rows.join(drugs, "id", "left"), causes, ["certificate_id"], "left")
+    rows = lookup(cases, tables["addresses"], "incident_address_id", base=all_cases, incident_zip="zip_code")
+    rows = spread_join(rows.join(drugs, "id", "left"), causes, ["certificate_id"], "left", by="id", base=all_cases)
     rows = decode(rows, tables["code_items"], gender="gender_id", housing_status="homeless_id", manner="manner_id")
     return rows.select(
         F.col("id").alias("case_id"),
@@ -56,7 +56,7 @@ def monthly_deaths(tables: Tables) -> DataFrame:
     cases = lookup(tables["cases"], tables["death_certificates"], "certificate_id", "drug_related")
     last_year = Window.partitionBy("county").orderBy(month_index("death_month")).rangeBetween(-11, 0)
     return (
-        _dated_by_county(cases, tables["addresses"])
+        _dated_by_county(cases, tables)
         .groupBy("county", F.trunc("death_date", "month").alias("death_month"))
         .agg(
             F.count("*").alias("deaths"),
@@ -74,7 +74,7 @@ def weekly_alerts(tables: Tables, baseline_weeks: int = 8, min_deaths: int = 3,
     weeks_before = Window.partitionBy("county").orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
     deaths, earlier = F.col("deaths"), F.zeroifnull(F.sum("deaths").over(weeks_before))
     return (
-        _dated_by_county(cases, tables["addresses"])
+        _dated_by_county(cases, tables)
         .groupBy("county", F.trunc("death_date", "week").alias("week_start"))
         .agg(F.count("*").alias("deaths"))
         .withColumns(
@@ -95,9 +95,11 @@ def hotspots(tables: Tables) -> DataFrame:
     )
     counts = (
         overdose_cases(tables["cases"], tables["death_certificates"])
+        .groupBy("incident_address_id")
+        .count()
         .join(cells.dropna(), "incident_address_id")
         .groupBy("lat_cell", "lon_cell")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     step = F.explode(F.lit([-1, 0, 1]))
     north, east = F.col("north"), F.col("east")
@@ -110,8 +112,9 @@ def hotspots(tables: Tables) -> DataFrame:
     )
 
 
-def _dated_by_county(cases: DataFrame, addresses: DataFrame) -> DataFrame:
-    located = lookup(cases.dropna(subset="death_date"), addresses, "incident_address_id", "county")
+def _dated_by_county(cases: DataFrame, tables: Tables) -> DataFrame:
+    dated = cases.dropna(subset="death_date")
+    located = lookup(dated, tables["addresses"], "incident_address_id", "county", base=tables["cases"])
     return located.withColumn("county", F.coalesce(label_or_null("county"), F.lit(UNKNOWN_COUNTY)))
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.lab import numeric_or_null, qualitative_result
 from casemirror.functions.text import starts_with_any
-from casemirror.operators.joins import decode, lookup
+from casemirror.operators.joins import decode, lookup, referenced, spread_join
 from casemirror.operators.slots import join_slots, pivot_slots
+from casemirror.operators.stacking import stack
 from casemirror.records import live_results, with_races
+from casemirror.scratch import materialize, scratch_folder
+from casemirror.session import fits_broadcast
 from casemirror.sources.tables import Tables
 
 CAUSE_SLOTS = ("cause_a", "cause_b", "cause_c", "cause_d")
@@ -35,11 +38,16 @@ CERTIFICATE_DETAILS = (
 
 
 def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
-    """One row per case: the decedent's name, scene narrative, demographics and home address."""
-    cases, codes = _chosen_cases(tables, prefixes), tables["code_items"]
-    rows = lookup(cases, tables["person_names"], "name_id", name_last="last_name", name_first="first_name")
-    rows = _with_address(rows, tables, "home_address_id")
+    """One row per case: the decedent's name, scene narrative, demographics and home address.
+
+    The narrative is by far the widest column, so it joins the rows only after all lookups.
+    """
+    chosen, names, codes = _chosen_cases(tables, prefixes), tables["person_names"], tables["code_items"]
+    cases = chosen.drop("scene_description")
+    rows = _with_address(cases, tables, "home_address_id")
+    rows = lookup(rows, names, "name_id", base=cases, name_last="last_name", name_first="first_name")
     rows = decode(with_races(rows, cases, codes), codes, gender="gender_id", ethnicity="ethnicity_id")
+    rows = rows.join(chosen.select("id", "scene_description"), "id")
     return rows.orderBy("case_num", "id").select(
         "case_num",
         "name_last",
@@ -90,7 +98,8 @@ def causes_in_slots(death_causes: DataFrame) -> DataFrame:
 
 def certificate_detail_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """The certificate report without its causes, and with the certificate's id to join cause lines to."""
-    rows = _decode_certificate(_with_certificate(_chosen_cases(tables, prefixes), tables), tables)
+    cases, certificates = _chosen_cases(tables, prefixes), tables["death_certificates"]
+    rows = _decode_certificate(_with_certificate(cases, certificates, tables["person_names"]), tables)
     return rows.orderBy("case_num", "id").select("case_num", "certificate_id", *CERTIFICATE_DETAILS)
 
 
@@ -99,8 +108,9 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 
     A case has one row per row of cause slots and per staff role of its signer, and at least one.
     """
-    rows = _with_certificate(_chosen_cases(tables, prefixes), tables)
-    rows = join_slots(rows, tables["death_causes"], "certificate_id", "id", "death_cause", CAUSE_SLOTS)
+    cases, causes = _chosen_cases(tables, prefixes), tables["death_causes"]
+    rows = _with_certificate(cases, tables["death_certificates"], tables["person_names"])
+    rows = join_slots(rows, causes, "certificate_id", "id", "death_cause", CAUSE_SLOTS, base=cases)
     rows = _decode_certificate(rows, tables)
     return rows.orderBy("case_num", "id", "slot_row").select("case_num", *CAUSE_SLOTS, *CERTIFICATE_DETAILS)
 
@@ -108,7 +118,7 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 def toxicology_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per live laboratory result, with its text split into a quantitative and a qualitative value."""
     numbers = _chosen_cases(tables, prefixes).select(F.col("id").alias("case_id"), "case_num")
-    rows = live_results(tables["tox_results"]).join(numbers, "case_id")
+    rows = spread_join(live_results(tables["tox_results"]), numbers, ["case_id"], by="id")
     rows = decode(rows, tables["code_items"], range_description="range_id")
     return rows.orderBy("case_num", "analyte", "id").select(
         "case_num",
@@ -132,23 +142,31 @@ def _with_address(rows: DataFrame, tables: Tables, key: str) -> DataFrame:
     return lookup(rows, tables["addresses"], key, "city", "county", "state_code", "zip_code", address="addr")
 
 
-def _with_certificate(cases: DataFrame, tables: Tables) -> DataFrame:
-    """Add the pathologists and the certificate with its signer. A `certificate_id` that leads nowhere becomes null.
+def _staff_names(names: DataFrame, cases: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Names that are too many to broadcast, narrowed to the staff in use and stored, so that Spark knows their size."""
+    staff = names.select("id", "complete_name", "categories")
+    if fits_broadcast(staff):
+        return staff
+    examiners = cases.select(F.explode(F.array("pathologist_id", "assistant_id")).alias("id"))
+    in_use = stack([examiners, certificates.select(F.col("signed_by_id").alias("id"))]).dropna().distinct()
+    with scratch_folder(names.sparkSession) as scratch:
+        return materialize(referenced(staff, materialize(in_use, scratch), "id").hint("rebalance"))
 
-    Each side looks up its own staff first, so the joined rows are not shuffled again for every name.
-    """
-    names = tables["person_names"]
-    cases = lookup(cases, names, "pathologist_id", pathologist="complete_name")
-    cases = lookup(cases, names, "assistant_id", assistant="complete_name")
-    certificates = lookup(tables["death_certificates"], names, "signed_by_id", "categories", signed_by="complete_name")
+
+def _with_certificate(cases: DataFrame, certificates: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the pathologists and the certificate with its signer. A `certificate_id` that leads nowhere becomes null."""
+    staff = _staff_names(names, cases, certificates)
+    cases = cases.withColumnRenamed("certificate_id", "named_certificate_id")
+    rows = lookup(cases, staff, "pathologist_id", pathologist="complete_name")
     return lookup(
-        cases.withColumnRenamed("certificate_id", "named_certificate_id"),
-        certificates,
+        lookup(rows, staff, "assistant_id", base=cases, assistant="complete_name"),
+        lookup(certificates, staff, "signed_by_id", "categories", signed_by="complete_name"),
         "named_certificate_id",
         "signed_by",
         "categories",
         "cause_of_hold_id",
         "heroin_related_id",
+        base=cases,
         certificate_id="id",
         cause_other="other_cause",
         injury_description="how_injury",

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from casemirror.defaults import LOOKBACK_HOURS
 from casemirror.functions.columns import sum_where
 from casemirror.functions.times import elapsed, hour_boundaries, lookback_cutoff
-from casemirror.operators.joins import join_on_keys, keep_matching, lookup
+from casemirror.operators.joins import keep_matching, lookup, spread_join
 from casemirror.operators.running import with_preceding
 from casemirror.operators.stacking import stack
-from casemirror.scratch import materialize
+from casemirror.scratch import materialize, scratch_folder
 
 # Audit ids are cut into blocks of 2**20 and those into spans of 2**22, which leaves at most 2**22 spans.
 # No window over ids therefore holds more than about four million narrow rows.
@@ -34,7 +34,11 @@ def lateness(audits: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFra
 
 
 def missed_by_lookback(audits: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
-    """For each of several lookbacks, in `hours`, how many audits were written too late for it."""
+    """For each of several lookbacks, in `hours`, how many audits it misses in the worst case.
+
+    That case is a load just before each audit is written, as with a copy that is refreshed continuously. The real
+    load times play no part, so a copy that is loaded less often misses fewer.
+    """
     behind = hour_boundaries(F.col("dte"), F.col("high_mark")).alias("hours_behind")
     missed = sum_where(F.col("hours_behind") >= F.col("hours"), "count")
     return (
@@ -43,8 +47,8 @@ def missed_by_lookback(audits: DataFrame, lookbacks: Sequence[int]) -> DataFrame
         .count()
         .withColumn("hours", F.explode(F.lit(list(lookbacks))))
         .groupBy("hours")
-        .agg(F.sum("count").alias("audit_rows"), missed.alias("missed_rows"))
-        .withColumn("missed_share", F.col("missed_rows") / F.col("audit_rows"))
+        .agg(F.sum("count").alias("audit_rows"), missed.alias("worst_case_rows"))
+        .withColumn("worst_case_share", F.col("worst_case_rows") / F.col("audit_rows"))
     )
 
 
@@ -56,9 +60,13 @@ def changes_per_case(cases: DataFrame, certificates: DataFrame, audits: DataFram
     completion have to be placed in time, and most numbers have just one.
     """
     completed = lookup(cases, certificates, "certificate_id", moment="date_completed")
-    completed = materialize(completed.select("id", "case_num", "moment"))
-    spans = completed.groupBy("case_num").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
-    changes = materialize(_condensed_changes(audits, spans))
+    with scratch_folder(cases.sparkSession) as scratch:
+        completed = materialize(completed.select("id", "case_num", "moment"), scratch)
+        spans = completed.groupBy("case_num").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+        return materialize(_per_case(completed, materialize(_condensed_changes(audits, spans), scratch)))
+
+
+def _per_case(completed: DataFrame, changes: DataFrame) -> DataFrame:
     per_number = changes.groupBy("case_num").agg(
         F.sum("changes").alias("changes"),
         F.count_distinct("table_name").alias("tables_changed"),
@@ -67,9 +75,9 @@ def changes_per_case(cases: DataFrame, certificates: DataFrame, audits: DataFram
         F.sum("after_last").alias("after_last"),
         sum_where(F.col("moment").isNotNull(), "changes").alias("in_between"),
     )
-    rows = join_on_keys(completed, _changes_until(completed, changes), ["case_num", "moment"], "left")
+    rows = spread_join(completed, _changes_until(completed, changes), ["case_num", "moment"], "left", by="id")
     later = F.col("after_last") + F.zeroifnull(F.col("in_between") - F.col("changes_until"))
-    return join_on_keys(rows, per_number, ["case_num"], "left").select(
+    return spread_join(rows, per_number, ["case_num"], "left", by="id", base=completed).select(
         F.col("id").alias("case_id"),
         "case_num",
         F.zeroifnull("changes").alias("changes"),
@@ -93,15 +101,12 @@ def _with_high_mark(audits: DataFrame) -> DataFrame:
 
 def _condensed_changes(audits: DataFrame, spans: DataFrame) -> DataFrame:
     """Count the distinct audits per case number, table and `moment`, which is null outside the number's span."""
-    changes = (
-        audits.dropna(subset="case_number")
-        .select("id", F.col("case_number").alias("case_num"), F.lower("table_name").alias("table_name"), "dte")
-        .distinct()
-    )
+    numbered = audits.dropna(subset="case_number").withColumnRenamed("case_number", "case_num")
+    changes = numbered.select("id", "case_num", F.lower("table_name").alias("table_name"), "dte").distinct()
     time = F.col("dte")
     moment = F.when((time > F.col("first")) & (time <= F.col("last")), time)
     return (
-        join_on_keys(changes, spans, ["case_num"])
+        spread_join(changes, spans, ["case_num"], by="id", base=numbered)
         .groupBy("case_num", "table_name", moment.alias("moment"))
         .agg(
             F.count("*").alias("changes"),

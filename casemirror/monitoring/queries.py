@@ -33,7 +33,7 @@ def late_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audits_missed_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many audits a change refresh would miss with each of several lookbacks, to choose one."""
+    """How many audits a change refresh misses at worst with each of several lookbacks, to choose one."""
     return missed_by_lookback(FolderTables(spark, data_dir)["audits"], LOOKBACK_CHOICES)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.operators.joins import drop_matching, join_children, join_on_keys, keep_matching
+from casemirror.operators.joins import drop_matching, join_children, join_on_keys, keep_matching, spread_join
 from casemirror.scratch import materialize
 
 # No task gathers more than 2 to this power of one key's lines.
@@ -25,24 +25,43 @@ def pivot_slots(
     `order` is an integer column that is unique within a key. A first count finds the keys with more than
     2**`group_bits` lines, and those are placed block by block.
     """
-    return _pivot(lines, key, order, value, slots, group_bits)[0]
+    return _pivot(_keyed_lines(lines, key, order, value), None, key, slots, group_bits)[0]
 
 
 def join_slots(
-    parents: DataFrame, lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str]
+    parents: DataFrame,
+    lines: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    slots: Sequence[str],
+    base: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each parent the slot rows of its key, or one row of nulls if the key has no lines."""
-    rows, has_long_keys = _pivot(lines, key, order, value, slots, GROUP_BITS)
-    return join_children(parents, rows, key) if has_long_keys else join_on_keys(parents, rows, [key], "left")
+    """Give each parent, which has an `id`, the slot rows of its key, or one row of nulls if the key has no lines.
 
+    Only the lines of the parents' keys are pivoted. `base` may give those keys from a frame that is cheaper to read.
+    """
+    wanted = (parents if base is None else base).select(F.col(key).alias("key")).dropna().distinct()
+    rows, has_long_keys = _pivot(_keyed_lines(lines, key, order, value), wanted, key, slots, GROUP_BITS)
+    if has_long_keys:
+        return join_children(parents, rows, key)
+    return spread_join(parents, rows, [key], "left", by="id", base=base)
 
-def _pivot(
-    lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str], bits: int
-) -> tuple[DataFrame, bool]:
-    """The pivoted rows, and whether any key has too many lines for one task."""
-    lines = lines.where(F.col(key).isNotNull()).select(
+
+def _keyed_lines(lines: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    return lines.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(order).cast("bigint").alias("order"), F.col(value).alias("value")
     )
+
+
+def _pivot(
+    lines: DataFrame, wanted: DataFrame | None, key: str, slots: Sequence[str], bits: int
+) -> tuple[DataFrame, bool]:
+    """The pivoted rows of the `wanted` keys or of all, and whether any key has too many lines for one task."""
+
+    def only_wanted(frame: DataFrame) -> DataFrame:
+        return frame if wanted is None else frame.join(wanted, "key", "left_semi")
+
     long_keys = (
         lines.groupBy("key")
         .agg(F.count("*").alias("lines"), F.min("order").alias("low"), F.max("order").alias("high"))
@@ -50,11 +69,11 @@ def _pivot(
     )
     low, high = long_keys.agg(F.min("low"), F.max("high")).first()
     if low is None:
-        rows = _pivot_whole_groups(lines, slots)
+        rows = _pivot_whole_groups(only_wanted(lines), slots)
     else:
-        long_keys = materialize(long_keys.select("key"))
+        long_keys = materialize(only_wanted(long_keys.select("key")))
         long_rows = materialize(_pivot_by_blocks(keep_matching(lines, long_keys), slots, low, high, bits))
-        rows = _pivot_whole_groups(drop_matching(lines, long_keys), slots).unionByName(long_rows)
+        rows = _pivot_whole_groups(only_wanted(drop_matching(lines, long_keys)), slots).unionByName(long_rows)
     numbered = rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
     return numbered, low is not None
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from casemirror.functions.columns import named, row_hash, sketch_shard, sum_wher
 from casemirror.functions.text import sanitize_text
 from casemirror.functions.times import wall_clock
 from casemirror.operators.differences import count_both_sides, symmetric_difference
+from casemirror.operators.joins import spread_join
+from casemirror.operators.key_sets import key_set
 from casemirror.operators.stacking import repeat_rows, stack
+from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.tables import literal_rows
 
 # How a copied value relates to the source's.
@@ -34,19 +38,54 @@ def compare_key_counts(source: DataFrame, copy: DataFrame, keys: Sequence[str])
     )
 
 
-def unmatched_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """The whole rows that only one side has, each as often as it is stored."""
-    return repeat_rows(symmetric_difference(sanitize_text(source), copy), "copies")
+def unmatched_rows(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """The whole rows that only one side has, each as often as it is stored.
+
+    Hashes show which keys have such a row, and only the rows of those keys are compared in full.
+    """
+    one_sided = _versions(source, copy, key).where(F.least("source_rows", "target_rows") == 0)
+    with key_set(one_sided.select(F.col("key").alias(key))) as keys:
+        found = materialize(symmetric_difference(keys.matching(sanitize_text(source)), keys.matching(copy)))
+    return repeat_rows(found, "copies")
+
+
+class CopyCounts(NamedTuple):
+    """A copy's rows, and how many of them equal no source row."""
+
+    rows: int = 0
+    stale: int = 0
 
 
-def stale_row_count(source: DataFrame, copy: DataFrame, key: str) -> int:
-    """How many rows of the copy equal no source row. Only the key and a hash of each row are shuffled."""
-    versions = _hashed_sides(source, copy, named(key).alias("key")).groupBy("key", "hash").agg(*_side_counts())
-    return versions.agg(sum_where(F.col("source_rows") == 0, "target_rows")).first()[0]
+def count_stale_rows(pairs: Sequence[tuple[DataFrame, DataFrame]]) -> list[CopyCounts]:
+    """Compare each pair of source and copy, all in one job that shuffles only a hash of each row."""
+    if not pairs:
+        return []
+    hashed = stack(_hashed_sides(*pair, F.lit(number).alias("pair")) for number, pair in enumerate(pairs))
+    versions = hashed.groupBy("pair", "hash").agg(*_side_counts())
+    totals = versions.groupBy("pair").agg(F.sum("target_rows"), sum_where(F.col("source_rows") == 0, "target_rows"))
+    found = {number: CopyCounts(*counts) for number, *counts in totals.collect()}
+    return [found.get(number, CopyCounts()) for number in range(len(pairs))]
 
 
 def value_drift(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
-    """Per column, how many copied rows differ in it from the source row with the same key."""
+    """Per column, how many copied rows differ in it from the source row with the same key, which is unique there.
+
+    Hashes show which keys have a differing pair. Only their rows are compared in full, equal copies once.
+    """
+    counts = (F.sum("source_rows") * F.sum("target_rows")).alias("pairs"), F.count("*").alias("versions")
+    per_key = _versions(source, copy, key).dropna(subset="key").groupBy("key").agg(*counts)
+    drifted_key = F.when(F.col("versions") > 1, F.col("key")).alias("key")
+    with scratch_folder(source.sparkSession) as scratch:
+        # All faithful keys, by far the most, are summed up under null.
+        drifted = per_key.where("pairs > 0").groupBy(drifted_key).agg(F.sum("pairs").alias("pairs"))
+        drifted = materialize(drifted, scratch)
+        faithful_pairs = drifted.agg(sum_where(F.col("key").isNull(), "pairs")).first()[0]
+        with key_set(drifted.dropna().select(F.col("key").alias(key))) as keys:
+            sides = keys.matching(sanitize_text(source)), keys.matching(copy)
+            return materialize(_drift_by_column(*sides, key, faithful_pairs))
+
+
+def _drift_by_column(source: DataFrame, copy: DataFrame, key: str, faithful_pairs: int) -> DataFrame:
     columns = [column for column in source.columns if column != key]
 
     def packed(frame: DataFrame, name: str) -> DataFrame:
@@ -61,18 +100,13 @@ def value_drift(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
             .otherwise(CHANGED)
         )
 
-    # Faithful pairs, by far the most, collapse into one row before the columns are unpivoted.
-    patterns = (
-        packed(copy, "copy")
-        .join(packed(sanitize_text(source), "source"), "key")
-        .select("key", F.array(*map(state, columns)).alias("states"))
-        .groupBy(F.when(F.array_max("states") != SAME, F.col("key")).alias("key"), "states")
-        .agg(F.count("*").alias("pairs"))
-    )
-    no_pairs = literal_rows(source.sparkSession, [([SAME] * len(columns), 0)], "states array<int>, pairs bigint")
+    copies = packed(copy, "copy").groupBy("key", "copy").agg(F.count("*").alias("pairs"))
+    paired = spread_join(copies, packed(source, "source"), ["key"], by="copy")
+    patterns = paired.select("key", F.array(*map(state, columns)).alias("states"), "pairs")
+    faithful = [([SAME] * len(columns), faithful_pairs)]
     differs = F.col("state") != SAME
     return (
-        stack([patterns, no_pairs])
+        stack([patterns, literal_rows(source.sparkSession, faithful, "states array<int>, pairs bigint")])
         .select("key", "pairs", F.explode(F.map_from_arrays(F.lit(columns), "states")).alias("column_name", "state"))
         .groupBy("column_name")
         .agg(
@@ -139,6 +173,11 @@ def estimate_agreement(source: DataFrame, copy: DataFrame, group: Column) -> Dat
     return sketches.select("group", "source_rows", "target_rows", agreement.alias("agreement"))
 
 
+def _versions(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """How often each side has each distinct row, known by its `key` and a `hash`."""
+    return _hashed_sides(source, copy, named(key).alias("key")).groupBy("key", "hash").agg(*_side_counts())
+
+
 def _hashed_sides(source: DataFrame, copy: DataFrame, label: Column) -> DataFrame:
     """The rows of both sides, cut down to `label`, a `hash` of all columns and whether they are `in_source`."""
     return stack(

@@ -8,7 +8,7 @@ from casemirror.operators.components import connected_components
 from casemirror.operators.joins import join_on_keys, keep_matching, lookup
 from casemirror.operators.near_matches import near_matches
 from casemirror.records import case_number
-from casemirror.scratch import materialize
+from casemirror.scratch import materialize, scratch_folder
 
 
 def shared_case_numbers(cases: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def similar_decedents(cases: DataFrame, person_names: DataFrame) -> DataFrame:
         .dropna(subset=["first_name", "last_name"])
         .select("id", F.struct(*dates).alias("block"), full_name.alias("text"))
     )
-    return near_matches(materialize(decedents)).toDF("case_id", "other_case_id", "edits")
+    with scratch_folder(cases.sparkSession) as scratch:
+        return materialize(near_matches(materialize(decedents, scratch)).toDF("case_id", "other_case_id", "edits"))
 
 
 def group_linked_cases(cases: DataFrame) -> DataFrame:

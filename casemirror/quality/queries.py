@@ -22,7 +22,7 @@ def key_count_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rows that only the laboratory results or only their copy has."""
-    return copies.unmatched_rows(*_results_and_copy(spark, data_dir))
+    return copies.unmatched_rows(*_results_and_copy(spark, data_dir), "id")
 
 
 def copy_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:

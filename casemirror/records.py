@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.lab import is_detected
 from casemirror.functions.text import normalized
-from casemirror.operators.joins import join_on_keys
+from casemirror.operators.joins import spread_join
+from casemirror.scratch import materialize
 
 
 def case_number() -> Column:
@@ -32,19 +33,20 @@ def findings(tox_results: DataFrame, cases: DataFrame) -> DataFrame:
 def overdose_cases(cases: DataFrame, certificates: DataFrame) -> DataFrame:
     """The cases whose certificate the examiner marked as a probable overdose."""
     marked = certificates.where(F.col("drug_related")).select(F.col("id").alias("certificate_id"))
-    return cases.join(marked, "certificate_id", "left_semi")
+    return spread_join(cases, marked, ["certificate_id"], "left_semi", by="id")
 
 
 def certified_cases(cases: DataFrame, certificates: DataFrame, *columns: str) -> DataFrame:
     """The cases that have a certificate, with the given columns of it."""
-    return cases.join(certificates.select(F.col("id").alias("certificate_id"), *columns), "certificate_id")
+    details = certificates.select(F.col("id").alias("certificate_id"), *columns)
+    return spread_join(cases, details, ["certificate_id"], by="id")
 
 
 def with_races(rows: DataFrame, cases: DataFrame, code_items: DataFrame) -> DataFrame:
     """Add `races`, the sorted distinct descriptions of a row's `race_codes`; null if there are none.
 
-    `rows` derive from `cases`, whose few distinct lists of codes are each decoded once. The rows themselves
-    are neither exploded nor regrouped.
+    `rows` derive from `cases`, whose few distinct lists of codes are each decoded once and stored, so that Spark
+    knows how few they are. The rows themselves are neither exploded nor regrouped.
     """
     descriptions = code_items.select("code", "description").dropna()
     decoded = (
@@ -55,4 +57,4 @@ def with_races(rows: DataFrame, cases: DataFrame, code_items: DataFrame) -> Data
         .groupBy("race_codes")
         .agg(F.sort_array(F.collect_set("description")).alias("races"))
     )
-    return join_on_keys(rows, decoded, ["race_codes"], "left")
+    return spread_join(rows, materialize(decoded), ["race_codes"], "left", base=cases)

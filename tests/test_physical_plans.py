@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from casemirror.operators import joins
 from casemirror.operators.key_sets import key_set
 from casemirror.registry import find_queries
-from casemirror.sources.matches import MATCHED, find_matches
-from tests.support import final_plan, rows, settings
+from tests.support import NO_BROADCAST, final_plan, rows, settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNAIDED = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
 
 REPORTING = ("extracts", "surveillance", "plans", "catalog", "quality", "monitoring", "analytics")
-WRITING = ("publish_case_extracts", "keyword_surveillance_run", "validate_lab_results", "schema_drift_check")
+WRITING = ("publish_", "keyword_surveillance_run", "validate_lab_results", "schema_drift_check")
 REPORTS = {
     name: query
     for name, query in find_queries().items()
-    if query.__module__.split(".")[1] in REPORTING and name not in WRITING
+    if query.__module__.split(".")[1] in REPORTING and not name.startswith(WRITING)
 }
 
 HOT_KEY_JOINS = {
-    "lookup": lambda hot, keys: joins.lookup(hot, keys.toDF("id"), "key", found="id"),
     "grouped side": lambda hot, keys: joins.join_on_keys(hot, keys.groupBy("key").count(), ["key"], "left"),
     "then grouped": lambda hot, keys: hot.join(keys, "key").groupBy("key").agg(F.max("payload")),
     "keep": joins.keep_matching,
@@ -45,14 +43,61 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, shape):
         assert "skew=true" in final_plan(HOT_KEY_JOINS[shape](hot, keys))
 
 
-def test_the_copies_of_one_stored_row_are_spread_over_the_tasks_of_a_merge(spark, store):
+def largest_share(frame):
+    sizes = [size for _, size in rows(frame.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_lookup_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
+    number = F.col("id")
+    frame = spark.range(30_000).withColumn("key", F.when(number % 3 == 0, hot_key).otherwise(number).cast("int"))
+    with settings(spark, UNAIDED):
+        found = joins.lookup(frame, spark.range(30_000), "key", found="id")
+        assert largest_share(found) < 0.12
+        assert rows(found.agg(F.count("*"), F.count_if(F.col("key").eqNullSafe(F.col("found"))))) == [(30_000, 30_000)]
+
+
+def test_the_copies_of_one_stored_row_are_spread_over_the_tasks_that_read_a_merged_table(spark, store):
     table, number = store.table("t"), F.col("id")
-    table.replace(spark.range(0, 300_000, 1, 1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key")))
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        with key_set(spark.range(2).toDF("key")) as keys, find_matches(table.read(), keys) as found:
-            tasks = rows(found.rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(MATCHED)))
-    assert sum(matched for _, _, matched in tasks) == 100_001
-    assert max(size for _, size, _ in tasks) < 300_000 / 4
+    table.replace(spark.range(0, 30_000, 1, 1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key")))
+    with settings(spark, UNAIDED), key_set(spark.range(1, 3).toDF("key")) as keys:
+        assert table.merge(keys).rows == table.read().count() == 29_998
+        assert largest_share(table.read()) < 0.12
+
+
+def shuffled_unnarrowed(plan, table):
+    """Whether the rows of some scan of the table reach a shuffle before they reach a join."""
+    lines = [(re.search(r"[A-Za-z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
+    for place, (depth, line) in enumerate(lines):
+        if "FileScan" in line and f"/{table}.parquet" in line:
+            for parent_depth, parent in reversed(lines[:place]):
+                if parent_depth < depth and "Join" in parent:
+                    break
+                if parent_depth < depth and "Exchange hashpartitioning" in parent:
+                    return True
+                depth = min(depth, parent_depth)
+    return False
+
+
+@pytest.mark.parametrize("name", ["extract_certificates", "keyword_case_snapshot"])
+def test_names_too_many_to_broadcast_are_narrowed_before_any_shuffle(spark, sample_dir, name):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.maxMetadataStringLength": "2000"}
+    with settings(spark, limits):
+        assert shuffled_unnarrowed(final_plan(REPORTS["extract_cases"](spark, sample_dir)), "person_names")
+        assert not shuffled_unnarrowed(final_plan(REPORTS[name](spark, sample_dir)), "person_names")
+
+
+def test_only_the_causes_of_chosen_certificates_are_pivoted(spark, sample_dir):
+    plan = REPORTS["extract_certificates"](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"collect_list.*\n.*Join LeftSemi(.*\n)+.*StartsWith\(case_num", plan)
+
+
+def test_opening_tables_leaves_the_session_as_it_is(spark, sample_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    REPORTS["extract_incidents"](session, sample_dir)
+    assert session.conf.getAll == before
 
 
 @pytest.mark.parametrize("name", REPORTS)
