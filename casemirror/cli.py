@@ -14,17 +14,19 @@ from casemirror.catalog.columns import catalog_side
 from casemirror.catalog.declared import declared_catalog, load_declarations
 from casemirror.catalog.drift import run_drift_check
 from casemirror.extracts.flatten import store_flattened
-from casemirror.extracts.publish import publish_extracts
+from casemirror.extracts.publish import Recipient, publish_extracts, publish_to_recipients
 from casemirror.plans.keys import SourceLayout
 from casemirror.plans.strategy import Thresholds
 from casemirror.registry import find_queries
 from casemirror.replication.control import ControlTables
+from casemirror.replication.history import record_writes, start_history
 from casemirror.replication.job import Replication
 from casemirror.session import build_session
 from casemirror.sources.database import Database
 from casemirror.sources.database_store import DatabaseStore
 from casemirror.sources.formats import write_files
-from casemirror.sources.store import StoredSchema, StoredTable, TableStore
+from casemirror.sources.published import PublishedFolder
+from casemirror.sources.store import StoredSchema, TableStore
 from casemirror.sources.tables import FolderTables, Tables
 from casemirror.sources.targets import Targets
 from casemirror.sources.upkeep import compact, unused_folders
@@ -39,6 +41,9 @@ NEEDS_ATTENTION = 3
 # The schema of a store that holds the audit history and its summaries.
 AUDIT_SCHEMA = "audit"
 
+# The schema of a store that holds all versions of tables.
+HISTORY_SCHEMA = "history"
+
 STORE_PREFIX = "store:"
 SCHEMA_MARKER = "{schema}"
 SOURCE_HELP = (
@@ -111,9 +116,22 @@ def _flatten(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _extracts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the five case extracts as CSV files."""
+    publish_extracts(_open_source(spark, options, options.schema), options.years, options.output)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the case extracts to several recipients, each report with its own case years."""
+    recipients = {name: Recipient(**wishes) for name, wishes in options.recipients.items()}
+    publish_to_recipients(_open_source(spark, options, options.schema), recipients)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record a table's writes in its history, which starts from the table as it is if there is none yet."""
     source = _open_source(spark, options, options.schema)
-    for name, table in publish_extracts(source, options.years, TableStore(spark, options.output)).items():
-        print(name, table.contents().rows, *table.contents().paths, sep="\t")
+    history = TableStore(spark, options.store).table(options.table, HISTORY_SCHEMA)
+    if not history.exists():
+        start_history(source[options.table.lower()], history)
+    record_writes(history, source[options.writes.lower()])
 
 
 def _surveil(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,13 +145,13 @@ def _drift(spark: SparkSession, options: argparse.Namespace) -> int:
     source = _open_source(spark, options, options.schema)
     live = source.catalog() if isinstance(source, Database) else catalog_side(source["catalog_columns"], "source")
     declared = declared_catalog(spark, load_declarations(*options.declared), options.schema)
-    findings = run_drift_check(live, declared, StoredTable(spark, options.output))
+    findings = run_drift_check(live, declared, PublishedFolder(spark, options.output))
     findings.show(truncate=False)
     return 0 if findings.isEmpty() else NEEDS_ATTENTION
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compact a store's fragmented tables and list the version folders that are no longer needed."""
+    """Fold the merged and fragmented tables of a store, and list the folders that are no longer needed."""
     for table in TableStore(spark, options.store).tables():
         compact(table, options.max_folders)
         for folder in unused_folders(table):
@@ -190,7 +208,13 @@ def _parser() -> argparse.ArgumentParser:
     summarize.add_argument("--summaries", nargs="+", choices=SUMMARIES, default=list(SUMMARIES))
 
     _add_source(add(_flatten, "--store")).add_argument("--to-schema", required=True, help="the schema to write")
-    _add_source(add(_extracts, "--output")).add_argument("--years", nargs="+", default=defaults.CASE_YEARS)
+    extracts = _add_source(add(_extracts, "--output"))
+    extracts.add_argument("--years", nargs="+", required=True, help="what the case numbers begin with, such as 21 22")
+    _add_source(add(_deliver)).add_argument("recipients", type=_json_file, help="a JSON file of folders and years")
+
+    history = _add_source(add(_history, "--store"))
+    history.add_argument("--table", required=True)
+    history.add_argument("--writes", required=True, metavar="TABLE", help="the source table that lists its writes")
 
     surveil = _add_source(add(_surveil, "--output"))
     surveil.add_argument("--terms", nargs="+", default=defaults.KEYWORDS)

@@ -27,17 +27,27 @@ logger = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
-    """What one pass did to one table, and the row counts after it."""
+    """What one pass did to one table, by which columns it matched rows, and the row counts after it."""
 
     to_table: str
     pass_number: int
     started_at: datetime
     strategy: str
-    rows_deleted: int
-    rows_loaded: int
+    matched_on: Sequence[str]
+    change: Change
     from_rows: int
     to_rows: int
 
+    @property
+    def rows_deleted(self) -> int:
+        """How many rows the pass took out of the copy."""
+        return self.change.deleted
+
+    @property
+    def rows_loaded(self) -> int:
+        """How many rows the pass put into the copy."""
+        return self.change.loaded or 0
+
     def __str__(self) -> str:
         return (
             f"{self.to_table}, pass {self.pass_number}, {self.strategy}: {self.rows_deleted} rows deleted and "
@@ -45,12 +55,6 @@ class Step(NamedTuple):
         )
 
 
-STEP_COLUMNS = (
-    "to_table string, pass_number int, started_at timestamp_ntz, strategy string, "
-    "rows_deleted bigint, rows_loaded bigint, from_rows bigint, to_rows bigint"
-)
-
-
 @dataclass(frozen=True)
 class RunReport:
     """The manifest rows that a run began with, its steps, and the tables whose counts differed when it gave up."""
@@ -72,6 +76,7 @@ class ReplicationError(RuntimeError):
 class _Run:
     started: datetime
     steps: list[Step] = field(default_factory=list)
+    source_rows: dict[str, int] = field(default_factory=dict)
     failures: dict[str, Exception] = field(default_factory=dict)
 
 
@@ -150,28 +155,29 @@ class Replication:
     def _run_pass(self, run: _Run, entries: Sequence[Row], pass_number: int) -> list[Row]:
         """Compare, plan, copy and record the tables, and return those whose counts then still differ."""
         now = self.clock()
-        comparisons = self._attempt(run, self._compare, entries)
+        comparisons = self._attempt(run, lambda entry: self._compare(run, entry), entries)
 
         def copy(plan: Row) -> Step:
             # All changes are logged under the run's start. A later time would move the watermark past
             # source updates that a keyed pass does not pick up.
-            change = self._apply(plan, comparisons[plan.to_table].source, Stamp(run.started))
+            matched_on, change = self._apply(plan, comparisons[plan.to_table].source, Stamp(run.started))
             # The source is counted afresh, so that rows written to it in the meantime lead to another pass.
             counts = self._source_rows(plan), self.target(plan).row_count()
-            step = Step(plan.to_table, pass_number, now, plan.strategy, change.deleted, change.loaded or 0, *counts)
+            step = Step(plan.to_table, pass_number, now, plan.strategy, matched_on, change, *counts)
             logger.info("%s", step)
             return step
 
         steps = self._attempt(run, copy, self._plan(comparisons, pass_number, now))
         run.steps += steps.values()
         copied = [entry for entry in entries if entry.to_table in steps]
-        source_rows = {name: step.from_rows for name, step in steps.items()}
-        self.control.record(self._targets(copied), source_rows, now, run.started if pass_number == 1 else None)
+        run.source_rows = {name: step.from_rows for name, step in steps.items()}
+        self.control.record(self._targets(copied), run.source_rows, now, run.started if pass_number == 1 else None)
         return [entry for entry in copied if steps[entry.to_table].from_rows != steps[entry.to_table].to_rows]
 
-    def _compare(self, entry: Row) -> _Comparison:
-        source, target = self.source(entry), self.target(entry)
-        counts_differ = self._source_rows(entry) != target.row_count()
+    def _compare(self, run: _Run, entry: Row) -> _Comparison:
+        """The count that closed the pass before also opens this one."""
+        source, target, counted = self.source(entry), self.target(entry), run.source_rows.get(entry.to_table)
+        counts_differ = (self._source_rows(entry) if counted is None else counted) != target.row_count()
         return _Comparison(source, refresh.schema_changed(source, target), counts_differ)
 
     def _plan(self, comparisons: Mapping[str, _Comparison], pass_number: int, now: datetime) -> list[Row]:
@@ -181,19 +187,21 @@ class Replication:
             [(name, pass_number, found.schemas_differ, found.counts_differ) for name, found in comparisons.items()],
             "to_table string, pass_number int, schemas_differ boolean, counts_differ boolean",
         )
-        tables = with_last_copy(self.control.manifest.read().join(compared, "to_table"), self.control.log.read())
+        own_log = self.control.log.read().where(F.lower("table_name").isin([name.lower() for name in comparisons]))
+        tables = with_last_copy(self.control.manifest.read().join(compared, "to_table"), own_log)
         cutoff = lookback_cutoff(F.col("last_copy"), self.thresholds.lookback_hours)
         return _by_name(choose_strategy(tables, now, self.thresholds).withColumn("cutoff", cutoff))
 
-    def _apply(self, plan: Row, source: DataFrame, stamp: Stamp) -> Change:
+    def _apply(self, plan: Row, source: DataFrame, stamp: Stamp) -> tuple[list[str], Change]:
+        """The columns by which rows were matched, if any, and the change."""
         target = self.target(plan)
         # A keyed pass can meet a source whose columns changed during the run, and no merge bridges that.
         if plan.strategy == FULL or plan.schemas_differ:
-            return refresh.rebuild(source, target, stamp)
+            return [], refresh.rebuild(source, target, stamp)
         if isinstance(target, StoredTable) and target.contents().file_format != "parquet":
             ensure_columnar(target)
         if plan.strategy == SKIP:
-            return Change()
+            return [], Change()
 
         tables = self.sources[plan.from_schema]
         if plan.strategy == CHANGED:
@@ -201,7 +209,8 @@ class Replication:
             keys = change_finder(tables, source.columns, self.layout, *origin)(plan.cutoff)
         else:
             keys = refresh.keys_out_of_step(source, target, key_columns(source.schema, self.layout))
-        return refresh.reload_keys(refresh.key_reader(tables, plan.from_table.lower()), target, keys, stamp)
+        reader = refresh.key_reader(tables, plan.from_table.lower())
+        return keys.columns, refresh.reload_keys(reader, target, keys, stamp)
 
     def _attempt(self, run: _Run, job: Callable[[Row], Result], entries: Sequence[Row]) -> dict[str, Result]:
         """Run `job` for the tables side by side. One that fails is noted and left out of the result."""

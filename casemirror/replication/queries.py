@@ -1,6 +1,6 @@
 """Replication as ready-made queries over a folder of source tables. Each works in a workspace of its own."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemirror.defaults import AUDITED_SCHEMA, CASE_YEARS, CLOCK
@@ -9,15 +9,16 @@ from casemirror.operators.differences import count_both_sides
 from casemirror.plans.changes import audited_ids, change_finder
 from casemirror.plans.keys import SourceLayout
 from casemirror.plans.watermarks import change_cutoff
-from casemirror.quality.copies import stale_row_count
 from casemirror.replication import refresh
+from casemirror.replication.history import WRITES, record_writes, start_history
 from casemirror.replication.lab_summary import refresh_summary, summarize_cases
+from casemirror.replication.outcome import table_outcomes
 from casemirror.replication.serving import serve_toxicology
 from casemirror.replication.workspace import RESULTS, RESULTS_COPY, Workspace
 from casemirror.scratch import new_work_folder
-from casemirror.session import run_together
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.store import StoredTable
-from casemirror.sources.tables import FolderTables, literal_rows
+from casemirror.sources.tables import FolderTables
 from casemirror.sources.targets import Stamp
 
 # The primary and foreign key columns of the laboratory results.
@@ -30,26 +31,7 @@ RESULTS_UNDER_CASES = SourceLayout(parent_table="cases", parent_key="id", parent
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the replication job over the case tables. Per table: strategies, rows moved, counts and stale rows."""
     job = Workspace(spark, data_dir).replication()
-    report = job.run()
-
-    def summarize(entry: Row) -> tuple:
-        steps = [step for step in report.steps if step.to_table == entry.to_table]
-        return (
-            entry.to_table,
-            ",".join(step.strategy for step in steps),
-            sum(step.rows_deleted for step in steps),
-            sum(step.rows_loaded for step in steps),
-            steps[-1].from_rows,
-            steps[-1].to_rows,
-            stale_row_count(job.source(entry), job.target(entry).read(), "id"),
-        )
-
-    return literal_rows(
-        spark,
-        run_together(spark, summarize, report.entries),
-        "to_table string, strategies string, rows_deleted bigint, rows_loaded bigint, "
-        "from_rows bigint, to_rows bigint, stale_rows bigint",
-    )
+    return table_outcomes(job, job.run())
 
 
 def refresh_manifest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +122,16 @@ def replicate_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the copies behind the toxicology extract, publish the extract from them and read it back."""
     workspace = Workspace(spark, data_dir)
     workspace.adopt({workspace.store.table(RESULTS): RESULTS_COPY})
-    output = workspace.store.table("toxicology", "extracts")
-    return serve_toxicology(workspace.tables, workspace.store, CASE_YEARS, output).read()
+    output = PublishedFolder(spark, new_work_folder(spark, "extracts"))
+    return serve_toxicology(workspace.tables, workspace.store, CASE_YEARS, output)
+
+
+def keep_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each laboratory result, after its later writes have been recorded in two loads."""
+    tables, history = FolderTables(spark, data_dir), StoredTable(spark, new_work_folder(spark, "history"))
+    writes = tables["tox_result_writes"]
+    middle = writes.agg(F.approx_percentile("write_id", 0.5)).first()[0] or 0
+    start_history(tables[RESULTS], history)
+    for load in (F.col("write_id") <= middle, F.col("write_id") > middle):
+        record_writes(history, writes.where(load))
+    return history.read().drop(*WRITES)

@@ -1,5 +1,6 @@
 """The commands, chained as an office would run them. Databases are embedded in-memory Derby."""
 
+import json
 import re
 from pathlib import Path
 from uuid import uuid4
@@ -32,8 +33,7 @@ def test_tables_are_replicated_and_the_daily_jobs_run_from_the_copies(spark, awk
     copies = ("--source", f"store:{store}", "--schema", "mirror")
     assert run("extracts", *copies, "--output", tmp_path / "extracts", "--years", "18", "19") == 0
     assert run("surveil", *copies, "--output", tmp_path / "watch", "--date", "2022-09-01") == 0
-    printed = capsys.readouterr().out
-    assert "extracts/toxicology/v000001" in printed and "KeywordCaseSnapshot_01092022" in printed
+    assert any(tmp_path.glob("extracts/toxicology/*.csv")) and "KeywordCaseSnapshot_01092022" in capsys.readouterr().out
 
     assert run("maintain", "--store", store) == 0
     [replaced] = capsys.readouterr().out.split()
@@ -92,6 +92,22 @@ def test_a_copy_follows_the_audit_files_in_an_inbox(spark, awkward_dir, tmp_path
     assert [row.id for row in TableStore(spark, str(tmp_path / "store")).table("cases").read().collect()] == [3]
 
 
+def test_extracts_need_their_years_and_recipients_bring_their_own(spark, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit):
+        run("extracts", "--source", awkward_dir, "--output", tmp_path)
+    wishes = {"folder": str(tmp_path / "out"), "prefixes": ["22"], "report_prefixes": {"incidents": ["19"]}}
+    (tmp_path / "recipients.json").write_text(json.dumps({"research": wishes}))
+    assert run("deliver", "--source", awkward_dir, tmp_path / "recipients.json") == 0
+    incidents = spark.read.csv(str(tmp_path / "out" / "incidents"), header=True, multiLine=True, escape='"')
+    assert {row.case_num[:2] for row in incidents.collect()} == {"19"}
+
+
+def test_a_history_is_started_and_brought_up_to_date(spark, awkward_dir, tmp_path):
+    tables = ("--table", "tox_results", "--writes", "tox_result_writes")
+    assert run("history", "--source", awkward_dir, "--store", tmp_path, *tables) == 0
+    assert TableStore(spark, str(tmp_path)).table("tox_results", "history").row_count() > 300
+
+
 def test_drift_sets_the_exit_status(sample_dir, tmp_path, capsys):
     declared = tmp_path / "tables.yaml"
     arguments = ("drift", "--source", sample_dir, "--declared", declared, "--output", tmp_path / "drift")

@@ -16,6 +16,8 @@ from casemirror.replication.control import ControlTables
 from casemirror.replication.lab_summary import refresh_summary, summarize_cases
 from casemirror.replication.serving import serve_toxicology
 from casemirror.session import run_together
+from casemirror.sources.published import PublishedFolder
+from casemirror.sources.schemas import mark_keys
 from casemirror.sources.tables import FolderTables, literal_rows
 from casemirror.sources.targets import RowCountError, Stamp
 from tests.support import bag, rows, table_of
@@ -147,8 +149,9 @@ def test_the_change_detector_follows_from_schema_and_columns(spark):
     assert changes("dbo", "key", "death_record_id") == [{"key": 7}]
     assert changes("views", "key", "death_record_id", "case_num") == [{"death_record_id": 1}]
     assert changes("views", "key", "case_num") == [{"case_num": "22-1"}]
-    with pytest.raises(ValueError, match="Cannot follow the changes"):
-        changes("views", "key")
+    for unusable in (("views", "key"), ("dbo", "case_num")):
+        with pytest.raises(ValueError, match="Cannot follow the changes"):
+            changes(*unusable)
 
 
 def test_a_cap_on_the_feed_applies_before_the_table_is_chosen(spark):
@@ -160,6 +163,9 @@ def test_a_cap_on_the_feed_applies_before_the_table_is_chosen(spark):
 def test_a_view_falls_back_to_its_parent_id_and_case_number(spark):
     view = literal_rows(spark, [], "case_num string, note string, death_record_id int")
     assert key_columns(view.schema, SourceLayout()) == ["case_num", "death_record_id"]
+    with_id = view.withColumn("id", F.lit(1))
+    assert key_columns(with_id.schema, SourceLayout()) == ["id"]
+    assert key_columns(mark_keys(with_id, []).schema, SourceLayout()) == ["case_num", "death_record_id"]
     with pytest.raises(ValueError, match="Cannot reconcile"):
         key_columns(view.select("note").schema, SourceLayout())
 
@@ -176,13 +182,12 @@ def test_the_lab_summary_follows_a_moved_result_and_can_be_merged_again(spark, s
         assert bag(summary.read()) == bag([(20, 1, 0, None, True), (30, 1, 0, None, False)])
 
 
-def test_the_served_extract_is_repeatable_and_withheld_when_counts_differ(spark, store, awkward_dir, monkeypatch):
-    source, output = FolderTables(spark, awkward_dir), store.table("toxicology", "extracts")
-    first = bag(serve_toxicology(source, store, ["18", "19"], output).read())
-    assert first and bag(serve_toxicology(source, store, ["18", "19"], output).read()) == first
+def test_the_served_extract_is_replaced_but_withheld_when_counts_differ(spark, store, awkward_dir, tmp_path):
+    source, output = FolderTables(spark, awkward_dir), PublishedFolder(spark, str(tmp_path / "out"))
+    first = bag(serve_toxicology(source, store, ["18", "19"], output))
+    assert first and bag(serve_toxicology(source, store, ["18", "19"], output)) == first
 
-    published = output.latest()
-    monkeypatch.setattr(source, "row_count", lambda name: source[name].count() + (name == "cases"))
+    source.row_count = lambda name: source[name].count() + (name == "cases")
     with pytest.raises(RowCountError, match="row counts of cases differ"):
         serve_toxicology(source, store, ["18"], output)
-    assert output.latest() == published
+    assert bag(spark.read.parquet(str(tmp_path / "out" / "toxicology"))) == first

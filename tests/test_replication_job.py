@@ -104,6 +104,16 @@ def logged_rows(job):
     return dict(rows(job.control.log.read().groupBy("table_name").agg(F.sum("copy_rows"))))
 
 
+def test_the_rule_for_empty_copies_goes_by_the_recorded_count(spark, store):
+    recorded = {"emptied": 3, "zero": 0, "uncounted": None}
+    job = small_job(spark, store, dict.fromkeys(recorded, spark.range(3)), *recorded, replace_keys=True)
+    to_rows = F.coalesce(*[F.when(F.col("to_table") == name, count) for name, count in recorded.items()])
+    job.control.manifest.rewrite(lambda manifest: manifest.withColumn("to_rows", to_rows.cast("bigint")))
+    store.table("emptied").replace(spark.range(0))
+    steps = [(step.to_table, step.strategy, step.rows_deleted, step.rows_loaded) for step in job.run().steps]
+    assert steps == [("emptied", "keyed", 0, 3), ("uncounted", "full", 3, 3), ("zero", "full", 3, 3)]
+
+
 class Killed(BaseException):
     """The end of the process, which no handler sees."""
 
