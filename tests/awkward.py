@@ -93,6 +93,15 @@ def awkward_rows(seed):
     tables |= _control_rows(chance)
     for records in tables.values():
         chance.shuffle(records)
+
+    tables["scene_reports"] = draw("scene_reports", 30)
+    results = tables["tox_results"][:3]
+    tables["tox_result_writes"] = [
+        {"write_id": number, "written_at": chance.choice(BY_TYPE[TIME]), "removed": not state}
+        | state
+        | {"id": chance.choice([997, 998, *(result["id"] for result in results)])}
+        for number, state in zip(IDS, chance.choices([{}, *results, clean(results[0])], k=90), strict=False)
+    ]
     return tables
 
 

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 ID, INT, TEXT, FLAG, DATE, TIME = pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.date32(), pa.timestamp("us")
 TEXTS = pa.list_(TEXT)
 
+# Settings under which small tables take the plans of large ones.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def _schema(*groups):
     return pa.schema([(name, kind) for names, kind in groups for name in names.split()])
@@ -62,6 +67,10 @@ SCHEMAS = {
     "death_causes": _schema(("id certificate_id", ID), ("death_cause onset_interval", TEXT)),
     "tox_results": _RESULTS,
     "tox_results_copy": _RESULTS,
+    "tox_result_writes": pa.unify_schemas(
+        [_schema(("write_id", ID), ("written_at audit_dte", TIME), ("removed", FLAG)), _RESULTS]
+    ),
+    "scene_reports": _schema(("id case_id", ID), ("report_date", DATE), ("narrative", TEXT)),
     "code_items": _schema(("id", ID), ("list_name code description", TEXT), ("is_deleted", FLAG)),
     "audits": _schema(("id", ID), ("table_name", TEXT), ("table_id", ID), ("case_number", TEXT), ("dte", TIME)),
     "table_list": _schema(
@@ -140,6 +149,13 @@ def assert_matches_sql(frame, folder, sql):
     return found.total()
 
 
+def assert_documented_columns(frame, name):
+    """Check that a query's result has exactly the columns and types that its users are promised."""
+    guide = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+    documented = re.search(rf"^\| `{name}` \| (.*) \|$", guide, re.MULTILINE).group(1)
+    assert ", ".join(f"{column} {kind}" for column, kind in frame.dtypes) == documented
+
+
 def clean(record):
     """A record with its text sanitised, in plain Python."""
     unsafe = str.maketrans("\r\n\t’", ";;;;")

@@ -5,7 +5,7 @@ import pytest
 from casemirror.registry import expected_sql, find_queries
 from casemirror.session import run_together
 from tests.awkward import awkward_rows
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_documented_columns, assert_matches_sql, write_tables
 
 EXACT = {name: query for name, query in find_queries().items() if expected_sql(query)}
 
@@ -15,7 +15,9 @@ READING_THE_LOG = [name for name, query in EXACT.items() if "lookback" in expect
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
     def compare(folder):
-        return assert_matches_sql(EXACT[name](spark, folder), folder, expected_sql(EXACT[name]))
+        result = EXACT[name](spark, folder)
+        assert_documented_columns(result, name)
+        return assert_matches_sql(result, folder, expected_sql(EXACT[name]))
 
     sample_count, awkward_count, _ = run_together(spark, compare, [sample_dir, awkward_dir, empty_dir])
     assert sample_count > 0 and awkward_count > 0
