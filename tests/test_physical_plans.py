@@ -90,7 +90,7 @@ def test_names_too_many_to_broadcast_are_narrowed_before_any_shuffle(spark, samp
 
 def test_only_the_causes_of_chosen_certificates_are_pivoted(spark, sample_dir):
     plan = REPORTS["extract_certificates"](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"collect_list.*\n.*Join LeftSemi(.*\n)+.*StartsWith\(case_num", plan)
+    assert re.search(r"collect_list.*\n(.*Project.*\n)*.*Join LeftSemi(.*\n)+.*StartsWith\(case_num", plan)
 
 
 def test_opening_tables_leaves_the_session_as_it_is(spark, sample_dir):
