@@ -26,14 +26,14 @@ def least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, merge_step: Callable[[DataFrame, int], DataFrame] = least_neighbours
+    edges: DataFrame, merge_step: Callable[[DataFrame, int], DataFrame] = least_neighbours, folder: str | None = None
 ) -> DataFrame:
     """Label the nodes of the undirected edges (`a`, `b`). Returns `id` and `component`, one of its nodes.
 
     In each step every node merges into the neighbour with the least hash. That removes a constant share
     of the nodes whatever the graph's shape, so even a chain needs only logarithmically many steps, and
     finished components drop out. Each step is stored in the shared folder and survives lost executors.
-    A `merge_step` that looks further than the direct neighbours needs fewer steps.
+    A `merge_step` that looks further than the direct neighbours needs fewer steps. The labels stay in `folder`.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         edges = materialize(_without_loops(edges), scratch)
@@ -48,7 +48,7 @@ def connected_components(
         for merge in reversed(merges):
             followed = lookup(merge, labels, "component", later="component")
             labels = followed.select("id", F.coalesce("later", "component").alias("component"))
-        return materialize(labels)
+        return materialize(labels, folder)
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
