@@ -17,7 +17,7 @@ LINKS_PER_TASK = 1_000_000
 
 def link_classes(links: DataFrame, folder: str) -> DataFrame:
     """For each `id` in the links (`a`, `b`), the least id that it reaches, as `class_id`; stored in `folder`."""
-    labels = connected_components(links, _merge_within_tasks)
+    labels = connected_components(links, _merge_within_tasks, folder)
     least = labels.groupBy("component").agg(F.min("id").alias("class_id"))
     return materialize(spread_join(labels, least, ["component"], by="id").select("id", "class_id"), folder)
 

@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 # This share of each language's probability is spread evenly over all pieces, so that unseen ones are possible.
 UNSEEN_SHARE = 1e-3
 
+# The prior probability that a text is in none of the learned languages.
+UNKNOWN_PRIOR = 1e-3
+
 # A lattice has about this many states times languages, which bounds its memory.
 LATTICE_CELLS = 1_000_000
 
@@ -41,8 +44,9 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """A struct of the likeliest `language` of a whole text and its posterior probability, `score`.
 
-        A text that is null or has no letter gets `und` and 0, as does every text if no language was learned. A tie
-        goes to the first language by code point. Each text is handled by itself, so repeated rows, other columns
+        The languages also compete with one in which all pieces are equally likely, so a text in none of them scores
+        near 0. A text that is null or has no letter gets `und` and 0, as does every text if no language was learned.
+        A tie goes to the first language by code point. Each text is handled by itself, so repeated rows, other columns
         and empty frames make no difference.
         """
 
@@ -56,16 +60,19 @@ class LanguageModel:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         if self.languages and len(lettered):
-            joint = self._log_likelihoods(texts.take(lettered)) + self.log_priors
-            best[lettered] = joint.argmax(axis=1)
-            scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            joint = self._log_likelihoods(texts.take(lettered)) + np.append(self.log_priors, np.log(UNKNOWN_PRIOR))
+            best[lettered] = joint[:, :-1].argmax(axis=1)
+            chances = np.exp(joint - joint.max(axis=1, keepdims=True))
+            scores[lettered] = chances[:, :-1].max(axis=1) / chances.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text, with a column for each language and a last one for an unknown language."""
         vocabulary, codes, owners = _words(texts)
-        parts = sliced([vocabulary], LATTICE_CELLS // len(self.languages))
-        of_words = np.concatenate([Lattice(part, self.trie).log_likelihoods(self.log_pieces) for part in parts])
+        log_pieces = np.column_stack([self.log_pieces, np.full(self.trie.size, -np.log(self.trie.size))])
+        parts = sliced([vocabulary], LATTICE_CELLS // log_pieces.shape[1])
+        of_words = np.concatenate([Lattice(part, self.trie).log_likelihoods(log_pieces) for part in parts])
         return np.column_stack([np.bincount(owners, column[codes], len(texts)) for column in of_words.T])
 
 

@@ -54,10 +54,11 @@ def test_odd_texts_and_labels(spark, tmp_path):
     unlabelled = [(300, late_majority), (301, "ungö" * 5_000), (None, "KAMI!"), (None, "KAMI!")]
     held_out = (6, prose(6, 30, SYLLABLES["bb"]), "never learned")
 
-    found = document_languages(spark, write_documents(tmp_path, [*records, *letterless, *unlabelled, held_out]))
+    folder = write_documents(tmp_path, [(400, "日本語の文章です"), *records, *letterless, *unlabelled, held_out])
+    foreign, *found = document_languages(spark, folder).collect()
+    assert foreign.lang_pred in SYLLABLES and foreign.score < 0.01
     expected = [(n, lang) for n, _, lang in records] + [(n, "und") for n, _, _ in letterless]
     expected += [(300, "cc"), (301, "bb"), (None, "aa"), (None, "aa"), (6, "bb")]
-    found = found.collect()
     assert Counter((row.doc_id, row.lang_pred) for row in found) == Counter(expected)
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in found)
 

@@ -36,10 +36,12 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
     assert Counter(copies_taken[n] for n in range(34)) == {1: 22, 0: 12}
     decoded = results[-1].select("doc_id", BytePairCodec(tokenizer_file(RANKS)).decode("token_ids").cast("string"))
     assert bag(decoded) == bag([(row.doc_id, row.text) for row in mixed])
+    assert results[-1].where("NOT round_trips").isEmpty()
 
 
 def test_every_stage_takes_nulls_repeats_and_a_very_long_text(spark, tmp_path):
-    records = [*enumerate(ODD_TEXTS), (None,), (None, "no id"), *[(20, prose(1, 60_000), "aa")] * 2]
+    records = [(number, text, "odd") for number, text in enumerate(ODD_TEXTS)]
+    records += [(None,), (None, "no id", "odd"), *[(20, prose(1, 60_000), "aa")] * 2]
     docs = documents(spark, tmp_path, records)
     counts = [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES]
     assert counts == [7, 12, 10, 12, 12]
@@ -47,4 +49,4 @@ def test_every_stage_takes_nulls_repeats_and_a_very_long_text(spark, tmp_path):
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
-    assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"]
+    assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "round_trips"]
