@@ -60,10 +60,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids` and `n_tokens`. A null or empty text has none; repeats stay."""
-    ids = BytePairCodec(tokenizer_file(defaults.RANKS)).encode("text")
-    encoded = docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each row's text by its `token_ids` and `n_tokens`. `round_trips` says that they decode to that text.
+
+    A null or empty text has no tokens, and repeated rows stay.
+    """
+    both = BytePairCodec(tokenizer_file(defaults.RANKS)).round_trip("text")
+    encoded = docs.select(*COLUMNS, both.alias("both"))
+    return encoded.select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("both.ids").alias("token_ids"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        (F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
+    )
 
 
 STAGES = [
