@@ -1,17 +1,19 @@
 """Token ids of many texts from the tokenizers library, which is asked only once for each distinct word."""
 
 import json
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from casemirror.llm.batches import binary_values, flat_bytes, offsets_of, ranges
 
 # The ids of at most this many bytes of words are remembered. Further words are encoded again in each batch.
-REMEMBERED_BYTES = 8 << 20
+REMEMBERED_BYTES = 16 << 20
 
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 128
 
 
 def check_byte_level(definition: str) -> None:
@@ -39,54 +41,63 @@ class WordwiseEncoder:
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(self.greatest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+
+        # The ids of known word `i` lie from `_starts[i]` to `_starts[i + 1]`.
+        self._known = pa.chunked_array([], pa.binary())
+        self._ids, self._starts = np.empty(0, self._id_type), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them. Null counts as empty."""
         data, text_offsets = flat_bytes(texts.fill_null(""))
-        cuts = _word_offsets(data, text_offsets)
+        is_cut = _safe_cuts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_values(data, cuts).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        starts = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // self._id_type.itemsize)
+        entries, ids, starts = self._look_up(words.dictionary)
         codes = words.indices.to_numpy()
-        lengths = np.diff(starts)[codes]
-        ids = np.frombuffer(b"".join(packed), self._id_type)[ranges(starts[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            indexes = unknown[start : start + WORDS_PER_CALL]
-            new_words = [words[index] for index in indexes]
-            new_ids = self._ask_tokenizer(new_words)
-            for index, ids in zip(indexes, new_ids, strict=True):
-                packed[index] = ids
-            if self._known_bytes < REMEMBERED_BYTES:
-                self._known.update(zip(new_words, new_ids, strict=True))
-                self._known_bytes += sum(map(len, new_words))
-        return packed
-
-    def _ask_tokenizer(self, words: list[bytes]) -> list[bytes]:
-        """Encode the words in one call, and part the ids by the number of bytes that they stand for."""
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, self._id_type)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
-        return binary_values(ids, cuts * ids.itemsize).to_numpy(zero_copy_only=False).tolist()
-
-
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where UTF-8 texts can be cut without changing their ids: at their ends, and where white space begins.
-
-    Characters that begin with the bytes C2, E1, E2 and E3 include the white space beyond ASCII, so no cut follows them.
+        lengths = (starts[entries + 1] - starts[entries])[codes]
+        return ids[ranges(starts[entries][codes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct word's entry in the ids and starts of the known words, extended by the new ones."""
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        entries, found = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        entries[places[found]] = found
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._known) + np.arange(len(unknown))
+
+        new_words = words.take(unknown)
+        new_ids, new_starts = self._ask_tokenizer(new_words)
+        ids, starts = np.append(self._ids, new_ids), np.append(self._starts, len(self._ids) + new_starts[1:])
+        if self._known.nbytes < REMEMBERED_BYTES:
+            self._known, self._ids, self._starts = pa.chunked_array([*self._known.chunks, new_words]), ids, starts
+        return entries, ids, starts
+
+    def _ask_tokenizer(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, parted by the bytes they stand for. Words go in as one text wherever that is safe."""
+        data, offsets = flat_bytes(words)
+        spelled, breaks, ids = data.tobytes(), offsets[~_safe_cuts(data)[offsets]], []
+        for first in range(0, len(words), WORDS_PER_CALL):
+            start, end = offsets[first], offsets[min(first + WORDS_PER_CALL, len(words))]
+            inner = breaks[slice(*np.searchsorted(breaks, [start + 1, end]))]
+            parts = [spelled[left:right].decode() for left, right in pairwise([start, *inner, end])]
+            ids += self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, self._id_type)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes UTF-8 text can be cut without changing its ids.
+
+    That is where white space begins, and between an ASCII letter and a full stop or comma. Characters that begin with
+    the bytes C2, E1, E2 and E3 include the white space beyond ASCII, so no cut follows them.
     """
     spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
     last, second_last, third_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
     doubtful = (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    lowered = data[np.maximum(stops - 1, 0)] | 0x20
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(last > 0x20) & ~doubtful]] = True
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    is_cut[stops[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
+    return is_cut
