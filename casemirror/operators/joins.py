@@ -11,6 +11,7 @@ The other helpers leave a skewed partition to adaptive execution, which splits i
 They keep to both conditions.
 """
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from casemirror.functions.columns import named
 from casemirror.session import fits_broadcast, shuffle_partitions
 
-# A key is salted if it has half a task's share of the rows, but only this many keys at most.
-MOST_HOT_KEYS = 1_000
+# The size of the sketch that finds the frequent keys.
+MOST_HOT_KEYS = 500
+
+# Salts fall on tasks at random, so each holds only a fraction of what one task should get.
+SALTS_PER_TASK_LOAD = 8
 
 
 def lookup(
@@ -85,24 +89,31 @@ def spread_join(
 ) -> DataFrame:
     """Join like `join_on_keys`, with no task getting a large share of `frame` however hot a key is.
 
-    `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, one pass without
-    a shuffle finds the frequent keys. Their rows are salted by a hash of `by`, or else of the task that holds them,
+    `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, a sketch made in
+    one pass finds the frequent keys. Their rows are salted by a hash of `by`, or else of the task that holds them,
     which also parts equal rows, and their rows of `side` are repeated for every salt. That pass reads `base` if
     given: a frame with the same keys that is cheaper to read. It affects how rows are dealt out, never the result.
     """
-    if fits_broadcast(side):
-        return join_on_keys(frame, side, keys, how, nullable)
-    tasks = shuffle_partitions(frame.sparkSession)
     key_hash = F.xxhash64(*[named(key).try_cast(frame.schema[key].dataType) for key in keys])
-    counted = (frame if base is None else base).select(key_hash.alias("key"))
-    [hot_hashes] = counted.freqItems(["key"], 1 / min(2 * tasks, MOST_HOT_KEYS)).first()
-
-    salts = F.when(key_hash.isin(hot_hashes), 4 * tasks).otherwise(1).cast("bigint")
+    hot = {} if fits_broadcast(side) else _salts_of_hot_keys(frame if base is None else base, key_hash)
+    if not hot:
+        return join_on_keys(frame, side, keys, how, nullable)
+    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))).cast("map<bigint, bigint>")
+    salts = F.coalesce(by_hash[key_hash], F.lit(1))
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id() if by is None else by), salts))
     repeated = side.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
     return join_on_keys(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
 
 
+def _salts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
+    """By hash, the keys with over half a task's share of the rows, each with salts in proportion to its own share."""
+    tasks = shuffle_partitions(frame.sparkSession)
+    sketch = F.expr(f"approx_top_k(key, {MOST_HOT_KEYS}, {MOST_HOT_KEYS})")
+    rows, frequent = frame.select(key_hash.alias("key")).agg(F.count("*"), sketch).first()
+    task_loads = {key: count * tasks / rows for key, count in frequent}
+    return {key: math.ceil(SALTS_PER_TASK_LOAD * load) for key, load in task_loads.items() if load > 0.5}
+
+
 def keep_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Repeated rows stay."""
     return join_on_keys(frame, keys.distinct(), keys.columns, "left_semi")
