@@ -23,6 +23,11 @@ def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
     assert sample_count > 0 and awkward_count > 0
 
 
+@pytest.mark.parametrize("name", sorted(find_queries().keys() - EXACT.keys()))
+def test_a_query_without_sql_has_its_documented_columns(spark, name, empty_dir):
+    assert_documented_columns(find_queries()[name](spark, empty_dir), name)
+
+
 @pytest.mark.parametrize("name", READING_THE_LOG)
 def test_query_matches_its_sql_when_nothing_was_ever_loaded(spark, tmp_path, name):
     records = awkward_rows(seed=2)
