@@ -20,6 +20,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the pattern spans or looks across the start of a run of white space, so a text can be cut there.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
+IDS = pa.list_(pa.int32())
+
+# Ids take many times the room of their text while they are Python lists, so few are held at a time.
+BATCH_BYTES = 1 << 19
+
 
 class BytePairCodec:
     """Column functions between texts and token ids. There are no special tokens; their names are ordinary text.
@@ -37,10 +42,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            splitting, unsplit = self._encoding(SPLIT_PATTERN), self._encoding(r"(?s).+")
-            for texts in sliced(batches):
-                ids = [self._ids(text or "", splitting, unsplit) for text in texts.to_pylist()]
-                yield pa.array(ids, pa.list_(pa.int32()))
+            return (pa.array(ids, IDS) for ids in self._encode_batches(batches))
 
         return bpe_encode(text)
 
@@ -59,6 +61,23 @@ class BytePairCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and the bytes `decoded` from them, made by one Python worker instead of two."""
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decode = self._encoding(SPLIT_PATTERN).decode_bytes
+            for ids in self._encode_batches(batches):
+                fields = [pa.array(ids, IDS), pa.array(map(decode, ids), pa.binary())]
+                yield pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        return bpe_round_trip(text)
+
+    def _encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[list[list[int]]]:
+        splitting, unsplit = self._encoding(SPLIT_PATTERN), self._encoding(r"(?s).+")
+        for texts in sliced(batches, BATCH_BYTES):
+            yield [self._ids(text or "", splitting, unsplit) for text in texts.to_pylist()]
+
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 

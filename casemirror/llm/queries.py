@@ -74,12 +74,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(tokenizer_file(defaults.RANKS))
-    encoded = FolderTables(spark, folder)["documents"].select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = FolderTables(spark, folder)["documents"].select("doc_id", codec.round_trip("text").alias("both"))
+    return encoded.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
