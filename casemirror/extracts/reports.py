@@ -157,21 +157,21 @@ def _with_certificate(cases: DataFrame, certificates: DataFrame, names: DataFram
     """Add the pathologists and the certificate with its signer. A `certificate_id` that leads nowhere becomes null."""
     staff = _staff_names(names, cases, certificates)
     cases = cases.withColumnRenamed("certificate_id", "named_certificate_id")
-    rows = lookup(cases, staff, "pathologist_id", pathologist="complete_name")
-    return lookup(
-        lookup(rows, staff, "assistant_id", base=cases, assistant="complete_name"),
-        lookup(certificates, staff, "signed_by_id", "categories", signed_by="complete_name"),
+    rows = lookup(
+        cases,
+        certificates,
         "named_certificate_id",
-        "signed_by",
-        "categories",
+        "signed_by_id",
         "cause_of_hold_id",
         "heroin_related_id",
-        base=cases,
         certificate_id="id",
         cause_other="other_cause",
         injury_description="how_injury",
         probable_od="drug_related",
     )
+    rows = lookup(rows, staff, "pathologist_id", base=cases, pathologist="complete_name")
+    rows = lookup(rows, staff, "assistant_id", base=cases, assistant="complete_name")
+    return lookup(rows, staff, "signed_by_id", "categories", signed_by="complete_name")
 
 
 def _decode_certificate(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -89,13 +89,14 @@ def spread_join(
 ) -> DataFrame:
     """Join like `join_on_keys`, with no task getting a large share of `frame` however hot a key is.
 
-    `side` has few rows per key. Within the broadcast limit the frame does not move. Beyond it, a sketch made in
-    one pass finds the frequent keys. Their rows are salted by a hash of `by`, or else of the task that holds them,
-    which also parts equal rows, and their rows of `side` are repeated for every salt. That pass reads `base` if
-    given: a frame with the same keys that is cheaper to read. It affects how rows are dealt out, never the result.
+    `side` has few rows per key. If either input is within the broadcast limit, no task can be overloaded. Otherwise a
+    sketch made in one pass finds the frequent keys. Their rows are salted by a hash of `by`, or else of the task that
+    holds them, which also parts equal rows, and their rows of `side` are repeated for every salt. That pass reads
+    `base` if given: the table that `frame` derives from. It affects how rows are dealt out, never the result.
     """
     key_hash = F.xxhash64(*[named(key).try_cast(frame.schema[key].dataType) for key in keys])
-    hot = {} if fits_broadcast(side) else _salts_of_hot_keys(frame if base is None else base, key_hash)
+    base = frame if base is None else base
+    hot = {} if fits_broadcast(side) or fits_broadcast(base) else _salts_of_hot_keys(base, key_hash)
     if not hot:
         return join_on_keys(frame, side, keys, how, nullable)
     by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))).cast("map<bigint, bigint>")
@@ -133,9 +134,11 @@ def flag_matches(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """One row per parent and child, and one row with nulls for a parent without children.
 
-    This is a left join, written as an inner join plus the childless parents because Spark cannot split
-    the right side of a left join, and one parent can own a large share of the children.
+    This is a left join. For children too many to broadcast it is written as an inner join plus the childless parents,
+    because Spark cannot split the right side of a left join, and one parent can own a large share of the children.
     """
     children = children.where(named(key).isNotNull())
+    if fits_broadcast(children):
+        return join_on_keys(parents, children, [key], "left", nullable=())
     childless = drop_matching(parents, children.select(named(key)))
     return join_on_keys(parents, children, [key]).unionByName(childless, allowMissingColumns=True)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from casemirror.functions.lab import is_detected
 from casemirror.functions.text import normalized
 from casemirror.operators.joins import spread_join
-from casemirror.scratch import materialize
 
 
 def case_number() -> Column:
@@ -45,8 +44,8 @@ def certified_cases(cases: DataFrame, certificates: DataFrame, *columns: str) ->
 def with_races(rows: DataFrame, cases: DataFrame, code_items: DataFrame) -> DataFrame:
     """Add `races`, the sorted distinct descriptions of a row's `race_codes`; null if there are none.
 
-    `rows` derive from `cases`, whose few distinct lists of codes are each decoded once and stored, so that Spark
-    knows how few they are. The rows themselves are neither exploded nor regrouped.
+    `rows` derive from `cases`, whose few distinct lists of codes are each decoded once. The rows themselves
+    are neither exploded nor regrouped.
     """
     descriptions = code_items.select("code", "description").dropna()
     decoded = (
@@ -57,4 +56,4 @@ def with_races(rows: DataFrame, cases: DataFrame, code_items: DataFrame) -> Data
         .groupBy("race_codes")
         .agg(F.sort_array(F.collect_set("description")).alias("races"))
     )
-    return spread_join(rows, materialize(decoded), ["race_codes"], "left", base=cases)
+    return spread_join(rows, decoded, ["race_codes"], "left", base=cases)
