@@ -6,7 +6,7 @@ distinct shingles and their counts. The range adds the counts up and answers onl
 several texts. However common a shingle is, a block mentions it once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,15 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 31
 
 
-def weighted_shingles(texts: DataFrame, n_texts: int, text_bytes: int, width: int, least_shared: float) -> DataFrame:
+def weighted_shingles(
+    texts: DataFrame,
+    n_texts: int,
+    text_bytes: int,
+    width: int,
+    least_shared: float,
+    extend: Callable[[pa.Table], pa.Table],
+    extension: str,
+) -> DataFrame:
     """The distinct texts that have at least `least_shared` of their weight in shingles that other texts have too.
 
     `texts` has `id`, `text` and a `fingerprint` of it; there are `n_texts` distinct ones, of `text_bytes` in all.
@@ -53,6 +61,7 @@ def weighted_shingles(texts: DataFrame, n_texts: int, text_bytes: int, width: in
     weighs its count in the text times 1 + ln((1 + `n_texts`) / (1 + the distinct texts that have it)).
 
     Returns a text's least `id`, its shared `shingles` and their `weights`, and its `shared` and `total` weight.
+    `extend` appends the columns of `extension` to each block's rows, which spares the task a second Python worker.
     """
     blocks = max(text_bytes // BLOCK_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
     hashed = texts.mapInArrow(_hash_words, "id long, fingerprint binary, words binary")
@@ -68,8 +77,8 @@ def weighted_shingles(texts: DataFrame, n_texts: int, text_bytes: int, width: in
     answers = counts.groupBy("range").applyInArrow(_sum_in_range, "block long, shingles array<int>, texts array<long>")
     answered = by_block().cogroup(answers.groupBy("block"))
     return answered.applyInArrow(
-        lambda block, frequencies: _weigh_block(block, frequencies, width, n_texts, least_shared),
-        "id long, shingles array<long>, weights array<double>, shared double, total double",
+        lambda block, frequencies: extend(_weigh_block(block, frequencies, width, n_texts, least_shared)),
+        f"id long, shingles array<long>, weights array<double>, shared double, total double, {extension}",
     )
 
 

@@ -16,8 +16,8 @@ are verified where cells meet, unless they are already connected:
 So a group of close copies costs time in proportion to its size. Only its unlinked fringe is compared with all of it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,11 +32,12 @@ from casemirror.llm.weighted_minhash import WeightedSampler
 from casemirror.operators.joins import spread_join
 from casemirror.scratch import materialize, scratch_folder
 
-SETS = "id long, shingles array<long>, weights array<double>, shared double, total double"
-
 # A text fills a cell by its shingles, but by at least this many, which also bounds the texts of a cell.
 LEAST_LOAD = 400
 
+# An anchor may weigh this much more than its text's median shingle, so that near copies choose among the same ones.
+ANCHOR_SLACK = 0.5
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -71,9 +72,15 @@ def near_duplicate_classes(
         copied = distinct.where("n > 1").select("fingerprint", "b")
         exact = spread_join(members.dropna(), copied, ["fingerprint"], by="id").select(F.col("id").alias("a"), "b")
 
-        sets = weighted_shingles(rows.dropna(subset="id"), n_texts, text_bytes, settings.shingle_words, threshold)
-        sampler = WeightedSampler(settings.bands, settings.band_rows, settings.seed)
-        sampled = sets.mapInArrow(lambda batches: _sample(batches, sampler), f"{SETS}, bands array<long>, anchor long")
+        sampled = weighted_shingles(
+            rows.dropna(subset="id"),
+            n_texts,
+            text_bytes,
+            settings.shingle_words,
+            least_shared=threshold,
+            extend=partial(_sample, sampler=WeightedSampler(settings.bands, settings.band_rows, settings.seed)),
+            extension="bands array<long>, anchor long",
+        )
         sampled = materialize(sampled.withColumn("load", F.greatest(F.size("shingles"), F.lit(LEAST_LOAD))), scratch)
         near = _verified_links(sampled, threshold, settings.cell_shingles, scratch)
 
@@ -88,29 +95,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all columns. Of a repeated id, the greatest row stays."""
     classes = near_duplicate_classes(documents, threshold, settings).where(F.col("doc_id").isNotNull())
-    verdicts = classes.groupBy("doc_id", "kept").count()
-    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    decisions = classes.groupBy("doc_id", "kept").count()
+    exceptions = materialize(decisions.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     repeated = rows.join(materialize(exceptions.where("kept")), "doc_id")
     once = repeated.groupBy("doc_id").agg(F.max("row").alias("row"))
     return rows.join(exceptions, "doc_id", "left_anti").unionByName(once).select("row.*")
 
 
-def _sample(batches: Iterator[pa.RecordBatch], sampler: WeightedSampler) -> Iterator[pa.RecordBatch]:
+def _sample(sets: pa.Table, sampler: WeightedSampler) -> pa.Table:
     """Add each text's band keys, and its anchor: the least hash among its commoner shingles."""
-    for batch in batches:
-        (shingles, offsets), (weights, _) = flat_lists(batch["shingles"]), flat_lists(batch["weights"])
-        own_elements = mixed(batch["id"].to_numpy().view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-        own_weights = batch["total"].to_numpy() - batch["shared"].to_numpy()
-        bands, anchors = [], []
-        for (start, end), own_element, own_weight in zip(pairwise(offsets), own_elements, own_weights, strict=True):
-            elements, sizes = shingles[start:end].view(np.uint64), weights[start:end]
-            anchors.append(shingles[start:end][sizes <= np.median(sizes) + 0.5].min())
-            if own_weight > 0:
-                elements, sizes = np.append(elements, own_element), np.append(sizes, own_weight)
-            bands.append(sampler.band_keys(elements, sizes))
-        batch = batch.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
-        yield batch.append_column("anchor", pa.array(anchors, pa.int64()))
+    (shingles, offsets), (weights, _) = flat_lists(sets["shingles"]), flat_lists(sets["weights"])
+    own_elements = mixed(sets["id"].to_numpy().view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    own_weights = sets["total"].to_numpy() - sets["shared"].to_numpy()
+    bands, anchors = [], []
+    for (start, end), own_element, own_weight in zip(pairwise(offsets), own_elements, own_weights, strict=True):
+        elements, sizes = shingles[start:end].view(np.uint64), weights[start:end]
+        anchors.append(shingles[start:end][sizes <= np.median(sizes) + ANCHOR_SLACK].min())
+        if own_weight > 0:
+            elements, sizes = np.append(elements, own_element), np.append(sizes, own_weight)
+        bands.append(sampler.band_keys(elements, sizes))
+    banded = sets.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
+    return banded.append_column("anchor", pa.array(anchors, pa.int64()))
 
 
 def _verified_links(sets: DataFrame, threshold: float, cell_load: int, folder: str) -> DataFrame:
@@ -148,7 +154,8 @@ def _open_visits(seated: DataFrame, folder: str) -> DataFrame:
     keys = seated.withColumn("key", F.explode("bands"))
     hosts = keys.select("key", "party", "cell").distinct()
     rivals = hosts.drop("cell").distinct().join(hosts.toDF("key", "host_party", "host"), "key")
-    away = keys.join(rivals.where("party != host_party"), ["key", "party"]).withColumn("side", F.col("cell"))
+    away = spread_join(keys, rivals.where("party != host_party"), ["key", "party"], by="id")
+    away = away.withColumn("side", F.col("cell"))
     home = seated.where(~F.col("settled")).withColumns({"host": F.col("cell"), "side": F.col("id")})
     visit = ["id", "clan", "side", F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host")).alias("meeting")]
     return away.select(*visit).unionByName(home.select(*visit)).distinct()
