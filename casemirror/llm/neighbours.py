@@ -117,7 +117,10 @@ class CollisionIndex:
             kth_distance = math.sqrt(max(0, 2 - 2 * np.partition(scores, -k)[-k])) if len(scores) >= k else math.inf
             if kth_distance <= radius:
                 break
-            radius = min(radius * self._settings.growth, kth_distance)
+
+            # Collisions grow at most in proportion to the radius, so radii at which nothing can happen are skipped.
+            shortfall = self._threshold / collisions.max(initial=self._threshold // 2 + 1, where=waiting)
+            radius = min(radius * max(self._settings.growth, shortfall), kth_distance)
         return ids, scores
 
     def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
