@@ -26,6 +26,9 @@ MOST_HOT_KEYS = 500
 # Salts fall on tasks at random, so each holds only a fraction of what one task should get.
 SALTS_PER_TASK_LOAD = 8
 
+# Spark's hash skips a null, which leaves its seed.
+NULL_HASH = 42
+
 
 def lookup(
     frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, base: DataFrame | None = None, **renamed: str
@@ -94,9 +97,14 @@ def spread_join(
     holds them, which also parts equal rows, and their rows of `side` are repeated for every salt. That pass reads
     `base` if given: the table that `frame` derives from. It affects how rows are dealt out, never the result.
     """
+    counted = frame if base is None else base
+    if fits_broadcast(side) or fits_broadcast(counted):
+        return join_on_keys(frame, side, keys, how, nullable)
     key_hash = F.xxhash64(*[named(key).try_cast(frame.schema[key].dataType) for key in keys])
-    base = frame if base is None else base
-    hot = {} if fits_broadcast(side) or fits_broadcast(base) else _salts_of_hot_keys(base, key_hash)
+    hot = _salts_of_hot_keys(counted, key_hash)
+    if base is not None:
+        # An outer join since `base` may have turned any share of its keys into null.
+        hot[NULL_HASH] = SALTS_PER_TASK_LOAD * shuffle_partitions(frame.sparkSession)
     if not hot:
         return join_on_keys(frame, side, keys, how, nullable)
     by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))).cast("map<bigint, bigint>")

@@ -6,11 +6,12 @@ lines before it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.operators.joins import drop_matching, join_children, join_on_keys, keep_matching, spread_join
+from casemirror.operators.joins import drop_matching, join_on_keys, keep_matching, spread_join
 from casemirror.scratch import materialize
 
 # No task gathers more than 2 to this power of one key's lines.
@@ -25,7 +26,8 @@ def pivot_slots(
     `order` is an integer column that is unique within a key. A first count finds the keys with more than
     2**`group_bits` lines, and those are placed block by block.
     """
-    return _pivot(_keyed_lines(lines, key, order, value), None, key, slots, group_bits)[0]
+    pivot = _pivot(_keyed_lines(lines, key, order, value), None, key, slots, group_bits)
+    return pivot.short_rows if pivot.long_keys is None else pivot.short_rows.unionByName(pivot.long_rows)
 
 
 def join_slots(
@@ -42,10 +44,19 @@ def join_slots(
     Only the lines of the parents' keys are pivoted. `base` may give those keys from a frame that is cheaper to read.
     """
     wanted = (parents if base is None else base).select(F.col(key).alias("key")).dropna().distinct()
-    rows, has_long_keys = _pivot(_keyed_lines(lines, key, order, value), wanted, key, slots, GROUP_BITS)
-    if has_long_keys:
-        return join_children(parents, rows, key)
-    return spread_join(parents, rows, [key], "left", by="id", base=base)
+    short_rows, long_keys, long_rows = _pivot(_keyed_lines(lines, key, order, value), wanted, key, slots, GROUP_BITS)
+    if long_keys is None:
+        return spread_join(parents, short_rows, [key], "left", by="id", base=base)
+    of_short_keys = spread_join(drop_matching(parents, long_keys), short_rows, [key], "left", by="id", base=base)
+    return of_short_keys.unionByName(spread_join(long_rows, keep_matching(parents, long_keys), [key], by="slot_row"))
+
+
+class _Pivot(NamedTuple):
+    """The slot rows of the keys that one task can gather and, if there are any others, those keys and their rows."""
+
+    short_rows: DataFrame
+    long_keys: DataFrame | None = None
+    long_rows: DataFrame | None = None
 
 
 def _keyed_lines(lines: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -54,10 +65,11 @@ def _keyed_lines(lines: DataFrame, key: str, order: str, value: str) -> DataFram
     )
 
 
-def _pivot(
-    lines: DataFrame, wanted: DataFrame | None, key: str, slots: Sequence[str], bits: int
-) -> tuple[DataFrame, bool]:
-    """The pivoted rows of the `wanted` keys or of all, and whether any key has too many lines for one task."""
+def _pivot(lines: DataFrame, wanted: DataFrame | None, key: str, slots: Sequence[str], bits: int) -> _Pivot:
+    """Pivot the lines of the `wanted` keys, or of all."""
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
 
     def only_wanted(frame: DataFrame) -> DataFrame:
         return frame if wanted is None else frame.join(wanted, "key", "left_semi")
@@ -69,13 +81,12 @@ def _pivot(
     )
     low, high = long_keys.agg(F.min("low"), F.max("high")).first()
     if low is None:
-        rows = _pivot_whole_groups(only_wanted(lines), slots)
-    else:
-        long_keys = materialize(only_wanted(long_keys.select("key")))
-        long_rows = materialize(_pivot_by_blocks(keep_matching(lines, long_keys), slots, low, high, bits))
-        rows = _pivot_whole_groups(only_wanted(drop_matching(lines, long_keys)), slots).unionByName(long_rows)
-    numbered = rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
-    return numbered, low is not None
+        return _Pivot(numbered(_pivot_whole_groups(only_wanted(lines), slots)))
+    long_keys = materialize(long_keys.select("key"))
+    long_lines = keep_matching(lines, long_keys if wanted is None else materialize(only_wanted(long_keys)))
+    long_rows = materialize(numbered(_pivot_by_blocks(long_lines, slots, low, high, bits)))
+    short_rows = numbered(_pivot_whole_groups(only_wanted(drop_matching(lines, long_keys)), slots))
+    return _Pivot(short_rows, long_keys.toDF(key), long_rows)
 
 
 def _pivot_whole_groups(lines: DataFrame, slots: Sequence[str]) -> DataFrame:
