@@ -79,7 +79,9 @@ class Recognizer:
     """One kind of span. `pattern` proposes, `confirms` validates, and `score` is the score without any context.
 
     `lead` names characters that the span takes in to the left of the match, at least one. Texts without a match of
-    `hint`, a pattern that Arrow can test in bulk, are skipped. A `certain` span stays whatever its score.
+    `hint`, a pattern that Arrow can test in bulk, are skipped. A `certain` span stays whatever its score, and its
+    match is confirmed whole or not at all. Any other match may have taken in words or digits that stand next to the
+    span, and is tried again without them.
     """
 
     kind: str
@@ -102,8 +104,19 @@ class Recognizer:
                     free = position = start + 1
                     continue
             free = position
-            if self.confirms(text[start:position]):
-                yield start, position, self._score_in_context(text, start, position)
+            if end := self._confirmed_end(pattern, text, start, position):
+                position = end
+                yield start, end, self._score_in_context(text, start, end)
+            elif not self.certain:
+                position = match.start() + 1
+
+    def _confirmed_end(self, pattern: re.Pattern, text: str, start: int, end: int) -> int | None:
+        """The end of the longest confirmed match from `start` that stops at `end` or at a space before it."""
+        while not self.confirms(text[start:end]):
+            end = text.rfind(" ", start, end)
+            if self.certain or not pattern.fullmatch(text, start, end):
+                return None
+        return end
 
     def _score_in_context(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(0, start - CONTEXT_LENGTH) : start]} {text[end : end + CONTEXT_LENGTH]}"
@@ -141,7 +154,10 @@ FURTHER_RECOGNIZERS = (
         "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", passes_mod_97, 0.9, ACCOUNT_WORDS
     ),
     # A card number that stands next to other digits, such as its expiry date, which the base pattern takes in.
-    Recognizer("adjoined_card", r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b", _is_card(16, 16), 0.5, CARD_WORDS),
+    # It must begin as those of the banks do, which no year does.
+    Recognizer(
+        "adjoined_card", r"\b(?=[3-6]|2[2-7])[0-9]{4}(?:[ -]?[0-9]{4}){3}\b", _is_card(16, 16), 0.5, CARD_WORDS
+    ),
     Recognizer("short_card", r"\b[0-9]{13}\b", _is_card(13, 13), 0.3, CARD_WORDS),
     Recognizer(
         "local_phone",
