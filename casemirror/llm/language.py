@@ -7,6 +7,7 @@ words. The probabilities are fitted by expectation maximisation, each step of wh
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.llm.batches import SLICE_BYTES, Words, sliced, slices, split_words
+from casemirror.llm.batches import SLICE_BYTES, Words, offsets_of, ranges, sliced, slices, split_words
 from casemirror.llm.segmentation import Lattice, PieceTrie
 from casemirror.llm.vocabulary import read_ranks
 from casemirror.scratch import materialize, scratch_folder
@@ -31,6 +32,9 @@ UNKNOWN_PRIOR = 1e-3
 # A lattice has about this many states times languages, which bounds its memory.
 LATTICE_CELLS = 1_000_000
 
+# A longer run of letters is read as several words of this length, which bounds the depth of a lattice.
+LONGEST_WORD = 500
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -77,17 +81,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, rank_file: Path | str, sample_size: int = 2_000, steps: int = 3
+    documents: DataFrame, rank_file: Path | str, sample_size: int = 2_000, steps: int = 3, max_languages: int = 500
 ) -> LanguageModel:
     """Learn the languages in `lang` from `text`, over the pieces of a byte-level rank file.
 
     Of each language about `sample_size` documents at most are used, whole, and chosen by a hash of their text and
     `doc_id`. The priors count all documents. Rows whose language or text is null are left out, repeated rows count
-    as often as they occur, and other columns are ignored.
+    as often as they occur, and other columns are ignored. Every task gets the whole model, so more than
+    `max_languages` values of `lang` are an error.
     """
     trie = PieceTrie(list(read_ranks(rank_file)))
     labelled = documents.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
-    totals = dict(sorted(labelled.groupBy("lang").count().collect()))
+    totals = dict(sorted(labelled.groupBy("lang").count().take(max_languages + 1)))
+    if len(totals) > max_languages:
+        raise ValueError(f"The documents name more than {max_languages} languages.")
     languages, sizes = list(totals), np.array(list(totals.values()), float)
     log_pieces = np.full((trie.size, len(languages)), -np.log(trie.size))
     if not languages:
@@ -106,10 +113,25 @@ def fit_language_model(
 
 def _words(texts: pa.Array) -> Words:
     """The runs of letters in lower case, each with the leading space by which the vocabulary marks a word's start."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " "))
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
+    words = split_words(letters)
+    if pc.utf8_length(words.vocabulary).to_numpy().max(initial=0) > LONGEST_WORD:
+        words = _with_long_words_cut(words)
     return words._replace(vocabulary=pc.utf8_replace_slice(words.vocabulary, 0, 0, " "))
 
 
+def _with_long_words_cut(words: Words) -> Words:
+    """Each word replaced by its consecutive parts of `LONGEST_WORD` letters."""
+    parts = [
+        [word[start : start + LONGEST_WORD] for start in range(0, len(word), LONGEST_WORD)]
+        for word in words.vocabulary.to_pylist()
+    ]
+    offsets = offsets_of(list(map(len, parts)))
+    counts = np.diff(offsets)[words.codes]
+    vocabulary = pa.array(chain.from_iterable(parts), pa.string())
+    return Words(vocabulary, ranges(offsets[words.codes], counts), np.repeat(words.owners, counts))
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for language in batch["language"].unique().to_pylist():

@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from casemirror.llm.defaults import LANGUAGE_PIECES
+from casemirror.llm.language import fit_language_model
 from casemirror.llm.queries import document_languages
 from casemirror.llm.segmentation import Lattice, PieceTrie
-from tests.llm.support import prose, write_documents
+from casemirror.llm.vocabulary import tokenizer_file
+from tests.llm.support import documents, prose, write_documents
 from tests.support import read_records
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b"ab", b"ba", b"aba", b"abab", b"bbbc", "é".encode()]
@@ -63,6 +66,22 @@ def test_odd_texts_and_labels(spark, tmp_path):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in found)
 
 
+def test_every_letter_of_a_huge_run_without_spaces_counts(spark, tmp_path):
+    def run_of(**words):
+        return "".join(prose(1, count, SYLLABLES[lang]) for lang, count in words.items()).replace(" ", "")
+
+    records = [(n, prose(n, 30, SYLLABLES[lang]), lang) for n, lang in enumerate(list(SYLLABLES) * 20, start=100)]
+    runs = [(1, run_of(aa=50_000, cc=200_000)), (2, "kami"), (3, f"ungö {run_of(cc=1_000, bb=9_000)} kalo")]
+    found = document_languages(spark, write_documents(tmp_path, runs + records)).where("doc_id < 100").collect()
+    assert {row.doc_id: row.lang_pred for row in found} == {1: "cc", 2: "aa", 3: "bb"}
+
+
+def test_too_many_languages_are_refused(spark, tmp_path):
+    labelled = documents(spark, tmp_path, [(n, "kami", lang) for n, lang in enumerate(SYLLABLES)])
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_language_model(labelled, tokenizer_file(LANGUAGE_PIECES), max_languages=2)
+
+
 @pytest.mark.parametrize("records", [[], [(1, "text without a language")]])
 def test_nothing_is_determined_when_no_language_was_learned(spark, tmp_path, records):
     found = document_languages(spark, write_documents(tmp_path, records)).collect()
