@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by sorted projection passes (after Charikar, STOC 2002).
 
 Each pass concatenates the signs of random projections to a key, sorts the vectors by it and compares each with a
-bounded window of those that follow. The verified pairs of all passes are united into components.
+bounded window of those that follow. The verified pairs of all passes are united into components. Equal vectors take
+part once, with their number, so that copies neither fill the windows nor are compared with each other.
 
 A window cannot see all links of a group that is larger than itself, so the links inside each component are then
 counted exactly, without listing them. Vectors within half the threshold angle of the component's centre are all
 linked with each other and are only counted. Just the rest, the fringe, is compared with the component, in tiles.
-A tight group of copies therefore costs time in proportion to its size, and a loose one fringe times size.
+A tight group therefore costs time in proportion to its distinct vectors, and a loose one its fringe times those.
 """
 
 import math
@@ -58,13 +59,13 @@ def link_similar_vectors(
     Takes `vec_id` and `embedding` and ignores other columns. Returns for each row `vec_id`, `n_links` (the other
     vectors linked directly), `component_id` (the least id that links reach) and `kept` (it is that one).
     Rows that `usable_vectors` leaves out link with nothing and are kept, and so do vectors of different lengths.
-    The rows of a repeated id count as one vector and get the same result. An empty frame gives no rows.
+    Equal vectors with different ids are always linked. The rows of a repeated id count as one vector and get the same
+    result. An empty frame gives no rows.
     """
     with scratch_folder(embeddings.sparkSession) as scratch:
         vectors = materialize(usable_vectors(embeddings), scratch)
-        classes = link_classes(_links_of_passes(vectors, threshold, settings, scratch), scratch)
-        members = materialize(vectors.join(classes, "id"), scratch)
-        counted = _count_links(members, threshold, settings.block_rows, scratch)
+        linked = _linked_vectors(vectors, threshold, settings, scratch)
+        counted = spread_join(vectors, linked, ["vector"], by="id").select("id", "class_id", "n_links")
         rows = embeddings.select(F.col("vec_id").cast("long").alias("id")).join(counted, "id", "left")
         component = F.coalesce("class_id", "id")
         return materialize(
@@ -77,6 +78,18 @@ def link_similar_vectors(
         )
 
 
+def _linked_vectors(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
+    """Each distinct `vector` that has copies or other links, with its `class_id` and the `n_links` of each copy."""
+    distinct = vectors.groupBy("vector", "dimensions").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, folder)
+    classes = link_classes(_links_of_passes(distinct, threshold, settings, folder), folder)
+    members = materialize(distinct.join(classes, "id"), folder)
+    counted = distinct.join(_count_links(members, threshold, settings.block_rows, folder), "id", "left")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    linked = counted.select("vector", F.coalesce("class_id", "id").alias("class_id"), n_links.alias("n_links"))
+    return materialize(linked.where("n_links > 0"), folder)
+
+
 def _links_of_passes(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
     """Links that connect whatever the verified pairs of any pass connect. Only keys are sorted, not vectors."""
     passes = settings.passes(vectors.count(), threshold)
@@ -123,12 +136,16 @@ def _compare_windows(block: pa.Table, window: int, threshold: float) -> pa.Table
 
 
 def _count_links(members: DataFrame, threshold: float, tile_rows: int, folder: str) -> DataFrame:
-    """The `id`, `class_id` and exact `n_links` of every member of a component."""
+    """The `id` and `class_id` of every member of a component, and its exact `n_links` to the `copies` of others."""
     half_angle_cosine = math.sqrt((1 + threshold) / 2)
     core = F.coalesce(_cosine("vector", "centre") >= half_angle_cosine + CORE_MARGIN, F.lit(False))
     centred = spread_join(members, _centres(members), ["class_id"], by="id")
-    members = materialize(centred.select("id", "class_id", "vector", core.alias("core")), folder)
-    sizes = members.groupBy("class_id").agg(F.count("*").alias("n_all"), F.count_if("core").alias("n_core"))
+    members = materialize(centred.select("id", "class_id", "vector", "copies", core.alias("core")), folder)
+    sizes = members.groupBy("class_id").agg(
+        F.count("*").alias("n_all"),
+        F.count_if("core").alias("n_core"),
+        F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
+    )
     members = spread_join(members, sizes, ["class_id"], by="id")
 
     def own_tile(size: Column) -> Column:
@@ -146,7 +163,7 @@ def _count_links(members: DataFrame, threshold: float, tile_rows: int, folder: s
     compared = tiles.groupBy(*tile).applyInArrow(
         lambda rows: _count_in_tile(rows, threshold), "id long, class_id long, n_links long"
     )
-    within_core = members.where("core").select("id", "class_id", (F.col("n_core") - 1).alias("n_links"))
+    within_core = members.where("core").selectExpr("id", "class_id", "core_copies - copies AS n_links")
     return compared.unionByName(within_core).groupBy("id", "class_id").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -175,5 +192,7 @@ def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     if linked.size:
         (left, left_norms), (right, right_norms) = vector_matrix(rows["vector"]), vector_matrix(columns["vector"])
         linked &= left @ right.T / np.outer(left_norms, right_norms) >= threshold
-    counts = np.concatenate([linked.sum(axis=1), linked.sum(axis=0) * columns["core"].to_numpy()])
+    of_rows = np.einsum("rc,c->r", linked, columns["copies"].to_numpy())
+    of_columns = np.einsum("rc,r->c", linked, rows["copies"].to_numpy())
+    counts = np.concatenate([of_rows, of_columns * columns["core"].to_numpy()])
     return pa.concat_tables([rows, columns]).select(["id", "class_id"]).append_column("n_links", [counts])

@@ -31,6 +31,14 @@ def test_groups_larger_than_the_window_and_chains_match_brute_force(spark):
     assert sorted(rows(found)) == [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(vectors))]
 
 
+def test_many_copies_are_counted_and_hide_no_link_between_different_vectors(spark):
+    turns, copies = np.array([0, 0.3, 0.6, 0.61, 2]), [20_000, 10_000, 1, 3, 2]
+    vectors = np.repeat(np.column_stack([np.cos(turns), np.sin(turns)]), copies, axis=0)
+    found = link_similar_vectors(embeddings(spark, enumerate(vectors)), 0.95, SMALL)
+    counted = found.groupBy("component_id", "n_links").count()
+    assert bag(counted) == bag([(0, 29_999, 20_000), (0, 30_003, 10_000), (0, 10_003, 4), (30_004, 1, 2)])
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     random = np.random.default_rng(2)
     planes = np.linalg.qr(random.standard_normal((2_000, 64, 2)))[0]
