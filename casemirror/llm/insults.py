@@ -9,17 +9,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.llm.batches import Words, distinct_pairs, flat_lists, list_values, offsets_of, slices, split_words
 
-PREFIX_LENGTHS = (5, 6, 7)
+PREFIX_LENGTHS = (3, 4, 5, 6, 7)
+
+# A long text holds almost any stem by chance, so a clean one of over this many characters counts for that much less.
+SHORT_TEXT = 1_000
 
 # A candidate must be this many times likelier in a toxic document than in a clean one, and tell them apart with at
 # least this much log-likelihood.
-LEAST_ODDS = 12.0
-LEAST_EVIDENCE = 5.0
+LEAST_ODDS = 8.0
+LEAST_EVIDENCE = 3.0
 
 # Each stem that a toxic document holds leaves this share of it for others to explain.
 UNEXPLAINED = 0.5
@@ -47,12 +50,14 @@ def learn_insults(sample: DataFrame, max_candidates: int = 20_000) -> dict[str,
 
     `sample` is a stored, bounded frame of `text` and the boolean `toxic`. Spark counts every stem in it. The
     `max_candidates` most telling ones then compete to explain the toxic documents, so that the other words of a
-    toxic document with many copies are not taken for insults.
+    toxic document with many copies are not taken for insults. Longer forms of a winner keep their own strengths.
     """
-    n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    weight = SHORT_TEXT / F.greatest(F.length("text"), F.lit(SHORT_TEXT))
+    weighted = sample.withColumn("clean", F.when(F.col("toxic"), 0.0).otherwise(_summable(weight)))
+    n_toxic, n_clean = weighted.agg(F.count_if("toxic"), F.sum("clean")).first()
     if not n_toxic or not n_clean:
         return {}
-    counted = sample.mapInArrow(_count_stems, "stem string, toxic long, clean long")
+    counted = weighted.mapInArrow(_count_stems, "stem string, toxic long, clean double")
     totals = counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     odds = (toxic / n_toxic) / ((clean + 0.5) / (n_clean + 1))
@@ -66,7 +71,13 @@ def learn_insults(sample: DataFrame, max_candidates: int = 20_000) -> dict[str,
     stems = candidates["stem"].combine_chunks()
     held = sample.where("toxic").mapInArrow(lambda batches: _candidates_held(batches, stems), "held array<int>")
     chosen = _cover(stems.to_pylist(), held.toArrow()["held"], CLEAN_COST * candidates["clean"].to_numpy())
-    return {stems[index].as_py(): candidates["strength"][index].as_py() for index in chosen}
+    strengths = zip(stems.to_pylist(), candidates["strength"].to_pylist(), strict=True)
+    return {stem: strength for stem, strength in strengths if stem.startswith(chosen)}
+
+
+def _summable(weight: Column) -> Column:
+    """Round up to a multiple of a power of two, so that sums are exact and do not depend on the partitioning."""
+    return F.ceil(weight * 2**16) / 2**16
 
 
 def _stem_holders(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -84,7 +95,8 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch["text"]):
             stems, owners, codes = _stem_holders(batch["text"][part])
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
-            toxic, clean = (np.bincount(codes[side], minlength=len(stems)) for side in (is_toxic, ~is_toxic))
+            toxic = np.bincount(codes[is_toxic], minlength=len(stems))
+            clean = np.bincount(codes, batch["clean"][part].to_numpy()[owners], len(stems)).astype(float)
             yield pa.record_batch({"stem": stems, "toxic": toxic, "clean": clean})
 
 
@@ -96,7 +108,7 @@ def _candidates_held(batches: Iterator[pa.RecordBatch], candidates: pa.Array) ->
             yield pa.record_batch({"held": list_values(held[held >= 0], offsets_of(np.bincount(owners[held >= 0])))})
 
 
-def _cover(stems: list[str], held: pa.ChunkedArray, costs: np.ndarray) -> list[int]:
+def _cover(stems: list[str], held: pa.ChunkedArray, costs: np.ndarray) -> tuple[str, ...]:
     """Greedily choose the stems that explain most of what is still unexplained in the documents holding them.
 
     Longer and shorter forms of a chosen stem get no credit for the documents that it has explained.
@@ -108,8 +120,8 @@ def _cover(stems: list[str], held: pa.ChunkedArray, costs: np.ndarray) -> list[i
         gains = np.bincount(candidates, unexplained[holders], len(costs)) - costs
         best = int(gains.argmax())
         if gains[best] < LEAST_GAIN:
-            return chosen
-        chosen.append(best)
+            return tuple(chosen)
+        chosen.append(stems[best])
         explained = np.bincount(holders[candidates == best], minlength=len(held)) > 0
         unexplained[explained] *= UNEXPLAINED
         related = np.array([stem.startswith(stems[best]) or stems[best].startswith(stem) for stem in stems])

@@ -75,6 +75,16 @@ def test_the_other_words_of_a_much_copied_toxic_text_do_not_fill_the_lexicon(spa
     assert {"zork ", "quux ", "grue ", "wumpus "} <= insults.keys() and len(insults) <= 8
 
 
+def test_a_stem_that_long_clean_texts_hold_by_chance_still_covers_unseen_forms(spark, tmp_path):
+    records = [(n, prose(n, 40)) for n in range(300)]
+    records += [(n, f"{prose(n, 40)} zork{n}a zork{n}b zork{n}c") for n in range(300, 9_000, 300)]
+    records += [(n, f"{prose(n, 4_000)} zork{n}") for n in range(9_000, 9_060)]
+    labels = [(n, int(300 <= n < 9_000)) for n, _ in records]
+    unseen = [(-1, f"{prose(-1, 40)} zorkish zorked zorkling"), (-2, f"{prose(-2, 4_000)} zorkish")]
+    found = toxicity_scores(spark, write_documents(tmp_path, records + unseen, labels)).where("doc_id < 0").collect()
+    assert {row.doc_id: row.predicted for row in found} == {-1: 1, -2: 0}
+
+
 def test_held_out_accuracy_on_the_sample_table(spark, sample_dir):
     labels = {label["doc_id"]: label["toxic"] for label in read_records(sample_dir, "labels")}
     scored = [row for row in toxicity_scores(spark, sample_dir).where("held_out").collect() if row.doc_id in labels]
