@@ -4,6 +4,10 @@ Each pass concatenates the signs of random projections to a key, sorts the vecto
 bounded window of those that follow. The verified pairs of all passes are united into components. Equal vectors take
 part once, with their number, so that copies neither fill the windows nor are compared with each other.
 
+The passes carry a 32-byte sketch of signs in place of each vector. A vector is fetched only into those windows where
+the sketches promise a link to another component. Two opening passes connect most near copies, so the many passes
+after them fetch few vectors even if much of the table is copies.
+
 A window cannot see all links of a group that is larger than itself, so the links inside each component are then
 counted exactly, without listing them. Vectors within half the threshold angle of the component's centre are all
 linked with each other and are only counted. Just the rest, the fringe, is compared with the component, in tiles.
@@ -17,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,13 @@ from casemirror.operators.running import with_totals_before
 from casemirror.scratch import materialize, scratch_folder
 
 KEY_BITS = 62
+OPENING_PASSES = 2
+
+SKETCH_WORDS = [f"sketch_{word}" for word in range(4)]
+SKETCH_BITS = 64 * len(SKETCH_WORDS)
+
+# The chance that the sketches of a pair at exactly the threshold differ too much for it to be verified.
+SKETCH_MISS = 1e-5
 
 # Keeps rounding errors from making a vector part of a component's core.
 CORE_MARGIN = 1e-9
@@ -59,13 +71,14 @@ def link_similar_vectors(
     Takes `vec_id` and `embedding` and ignores other columns. Returns for each row `vec_id`, `n_links` (the other
     vectors linked directly), `component_id` (the least id that links reach) and `kept` (it is that one).
     Rows that `usable_vectors` leaves out link with nothing and are kept, and so do vectors of different lengths.
-    Equal vectors with different ids are always linked. The rows of a repeated id count as one vector and get the same
-    result. An empty frame gives no rows.
+    Equal vectors with different ids, which are known by a 128-bit hash, are always linked. The rows of a repeated id
+    count as one vector and get the same result. An empty frame gives no rows.
     """
     with scratch_folder(embeddings.sparkSession) as scratch:
-        vectors = materialize(usable_vectors(embeddings), scratch)
+        fingerprint = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in range(2)])
+        vectors = materialize(usable_vectors(embeddings).withColumn("fingerprint", fingerprint), scratch)
         linked = _linked_vectors(vectors, threshold, settings, scratch)
-        counted = spread_join(vectors, linked, ["vector"], by="id").select("id", "class_id", "n_links")
+        counted = spread_join(vectors, linked, ["fingerprint"], by="id").select("id", "class_id", "n_links")
         rows = embeddings.select(F.col("vec_id").cast("long").alias("id")).join(counted, "id", "left")
         component = F.coalesce("class_id", "id")
         return materialize(
@@ -79,19 +92,40 @@ def link_similar_vectors(
 
 
 def _linked_vectors(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
-    """Each distinct `vector` that has copies or other links, with its `class_id` and the `n_links` of each copy."""
-    distinct = vectors.groupBy("vector", "dimensions").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, folder)
-    classes = link_classes(_links_of_passes(distinct, threshold, settings, folder), folder)
-    members = materialize(distinct.join(classes, "id"), folder)
+    """The `fingerprint` of each vector with copies or other links, its `class_id` and the `n_links` of each copy."""
+    equal = vectors.groupBy("fingerprint", "vector", "dimensions")
+    distinct = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")), folder)
+    classes = _classes_of_passes(distinct.select("id", "vector", "dimensions"), threshold, settings, folder)
+    members = materialize(distinct.drop("fingerprint").join(classes, "id"), folder)
     counted = distinct.join(_count_links(members, threshold, settings.block_rows, folder), "id", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    linked = counted.select("vector", F.coalesce("class_id", "id").alias("class_id"), n_links.alias("n_links"))
+    linked = counted.select("fingerprint", F.coalesce("class_id", "id").alias("class_id"), n_links.alias("n_links"))
     return materialize(linked.where("n_links > 0"), folder)
 
 
-def _links_of_passes(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
-    """Links that connect whatever the verified pairs of any pass connect. Only keys are sorted, not vectors."""
+def _classes_of_passes(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
+    """The `id` and `class_id` of whatever the verified pairs of any pass connect."""
+    window, seed = settings.window, settings.seed
+    placed = _places(vectors, threshold, settings, folder)
+    sketch_schema = ", ".join(f"{name} long" for name in ["id", *SKETCH_WORDS])
+    sketches = materialize(vectors.mapInArrow(lambda batches: _sketches(batches, seed), sketch_schema), folder)
+    most_bits = _most_differing_bits(threshold)
+
+    def verified_links(places: DataFrame, classed_sketches: DataFrame) -> DataFrame:
+        sketched = places.drop("pass").join(classed_sketches, "id").groupBy("block")
+        wanted = sketched.applyInArrow(lambda rows: _screen(rows, window, most_bits), "id long, rank long, block long")
+        blocks = materialize(wanted, folder).join(vectors, "id").groupBy("block", "dimensions")
+        return blocks.applyInArrow(lambda block: _compare_windows(block, window, threshold), "a long, b long")
+
+    opening = F.col("pass") < OPENING_PASSES
+    unclassed = sketches.withColumn("class_id", F.lit(None).cast("long"))
+    known = link_classes(verified_links(placed.where(opening), unclassed), folder)
+    further = verified_links(placed.where(~opening), sketches.join(known, "id", "left"))
+    return link_classes(further.unionByName(known.selectExpr("id AS a", "class_id AS b")), folder)
+
+
+def _places(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
+    """The `rank` of each `id` in each `pass`, once for every `block` that needs it. Only keys are sorted."""
     passes = settings.passes(vectors.count(), threshold)
     keys = vectors.mapInArrow(
         lambda batches: _sort_keys(batches, passes, settings.seed), "dimensions int, pass int, key long, id long"
@@ -100,23 +134,53 @@ def _links_of_passes(vectors: DataFrame, threshold: float, settings: PassSetting
 
     # The first rows of a block are also sent to the block before, whose last windows reach them.
     own, reached_from = (F.floor((F.col("rank") - back) / settings.block_rows) for back in (0, settings.window))
-    placed = ranked.select("id", "rank", F.explode(F.sequence(reached_from, own)).alias("block")).where("block >= 0")
-    blocks = placed.join(vectors, "id").groupBy("block", "dimensions")
-    return blocks.applyInArrow(lambda block: _compare_windows(block, settings.window, threshold), "a long, b long")
+    block = F.explode(F.sequence(reached_from, own)).alias("block")
+    return ranked.select("id", "pass", "rank", block).where("block >= 0")
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iterator[pa.RecordBatch]:
-    bit_values = 1 << np.arange(KEY_BITS)[::-1]
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches in parts of equally long vectors, each with its matrix."""
     for batch in batches:
-        for dimensions in batch["dimensions"].unique().to_pylist():
+        for dimensions in batch["dimensions"].unique():
             part = batch.filter(pc.equal(batch["dimensions"], dimensions))
-            rows, _ = vector_matrix(part["vector"])
-            for number in range(passes):
-                keys = (rows @ random_directions(dimensions, KEY_BITS, (seed, number)) > 0) @ bit_values
-                numbers = np.full(len(part), number, np.int32)
-                yield pa.record_batch(
-                    {"dimensions": part["dimensions"], "pass": numbers, "key": keys, "id": part["id"]}
-                )
+            yield part, vector_matrix(part["vector"])[0]
+
+
+def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iterator[pa.RecordBatch]:
+    bit_values = 1 << np.arange(KEY_BITS)[::-1]
+    for part, rows in _by_length(batches):
+        for number in range(passes):
+            keys = (rows @ random_directions(rows.shape[1], KEY_BITS, (seed, number)) > 0) @ bit_values
+            numbers = np.full(len(part), number, np.int32)
+            yield pa.record_batch({"dimensions": part["dimensions"], "pass": numbers, "key": keys, "id": part["id"]})
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """The signs of projections that no sort key uses, so that neighbours in a pass do not agree in them by design."""
+    for part, rows in _by_length(batches):
+        signs = rows @ random_directions(rows.shape[1], SKETCH_BITS, (seed, 0, 1)) > 0
+        words = np.packbits(signs, axis=1).view(np.int64)
+        yield pa.record_batch({"id": part["id"], **dict(zip(SKETCH_WORDS, words.T, strict=True))})
+
+
+def _most_differing_bits(threshold: float) -> int:
+    """Each sign differs with a chance of the angle over pi, so this is a quantile of a binomial distribution."""
+    p = math.acos(threshold) / math.pi
+    chances = [math.comb(SKETCH_BITS, n) * p**n * (1 - p) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - SKETCH_MISS))
+
+
+def _screen(block: pa.Table, window: int, most_bits: int) -> pa.Table:
+    """The places that have a close sketch of another class within a window's reach, before or after them."""
+    block = block.sort_by("rank")
+    differing = np.zeros((len(block), window), np.uint16)
+    for word in (block[name].to_numpy().view(np.uint64) for name in SKETCH_WORDS):
+        differing += np.bitwise_count(word[:, None] ^ sliding_window_view(np.pad(word[1:], (0, window)), window))
+    earlier, gap = np.nonzero(differing <= most_bits)
+    pairs = np.column_stack([earlier, earlier + gap + 1])
+    pairs = pairs[pairs[:, 1] < len(block)]
+    classes = pc.coalesce(block["class_id"], block["id"]).to_numpy()[pairs]
+    return block.select(["id", "rank", "block"]).take(np.unique(pairs[classes[:, 0] != classes[:, 1]]))
 
 
 def _compare_windows(block: pa.Table, window: int, threshold: float) -> pa.Table:

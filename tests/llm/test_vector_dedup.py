@@ -4,10 +4,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from casemirror.llm import graph
+from casemirror.llm import graph, vector_dedup
 from casemirror.llm.queries import duplicate_embeddings
 from casemirror.llm.vector_dedup import PassSettings, link_similar_vectors
-from casemirror.scratch import scratch_folder
+from casemirror.scratch import materialize, scratch_folder
 from tests.llm.support import cosines, embeddings, least_of_class
 from tests.support import bag, read_records, rows
 
@@ -49,6 +49,25 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert len(dropped) >= 980 and all(row.component_id == row.vec_id - 2_000 < 1_000 for row in dropped)
 
 
+def test_the_passes_fetch_fewer_vectors_than_the_table_has_although_a_third_are_near_copies(spark, monkeypatch):
+    fetched = []
+
+    def counting(frame, folder=None):
+        stored = materialize(frame, folder)
+        if "block" in stored.columns:
+            fetched.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(vector_dedup, "materialize", counting)
+    vectors = np.random.default_rng(3).standard_normal((6_000, 64))
+    vectors[:2_000] = vectors[0] + 0.02 * vectors[:2_000]
+    settings = PassSettings(window=32)
+    found = link_similar_vectors(embeddings(spark, enumerate(vectors)), 0.95, settings)
+    counted = found.groupBy("n_links", "kept").count()
+    assert bag(counted) == bag([(0, True, 4_000), (1_999, True, 1), (1_999, False, 1_999)])
+    assert settings.passes(6_000, 0.95) > 10 and 2_000 <= sum(fetched) < 6_000
+
+
 def test_odd_vectors_link_with_nothing_and_a_repeated_id_counts_once(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     alone = list(enumerate([*unusable, [1.0, 0.0, 0.0]], start=10))
