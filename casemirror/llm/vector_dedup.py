@@ -8,6 +8,11 @@ The passes carry a 32-byte sketch of signs in place of each vector. A vector is
 the sketches promise a link to another component. Two opening passes connect most near copies, so the many passes
 after them fetch few vectors even if much of the table is copies.
 
+Where more vectors have like keys than a window holds, it passes over links, so such crowds are compared in tiles.
+A component larger than the window meets every outside vector that the angles to its centre leave within reach, and so
+loses no link. The other vectors of a run of like keys that is longer than the window all meet each other. A pair's
+chance to be found is thus at least `PassSettings.recall` however dense its surroundings are.
+
 A window cannot see all links of a group that is larger than itself, so the links inside each component are then
 counted exactly, without listing them. Vectors within half the threshold angle of the component's centre are all
 linked with each other and are only counted. Just the rest, the fringe, is compared with the component, in tiles.
@@ -43,6 +48,12 @@ SKETCH_MISS = 1e-5
 # Keeps rounding errors from making a vector part of a component's core.
 CORE_MARGIN = 1e-9
 
+# Keeps rounding errors from putting a vector out of a component's reach. In radians.
+REACH_MARGIN = 1e-5
+
+# The vectors that agree in these lie next to each other in a pass.
+RUN = ["dimensions", "pass", "prefix"]
+
 
 @dataclass(frozen=True)
 class PassSettings:
@@ -56,10 +67,13 @@ class PassSettings:
     block_rows: int = 2_048
     seed: int = 0
 
+    def prefix_bits(self, vectors: int) -> float:
+        """The length of a key prefix that a quarter of a window of evenly spread vectors share."""
+        return math.log2(max(1, vectors / self.window)) + 2
+
     def passes(self, vectors: int, threshold: float) -> int:
-        """A pair meets in a pass if it shares a key prefix so long that less than a window of others do."""
-        prefix_bits = math.log2(max(1, vectors / self.window)) + 2
-        meets = min(0.99, (1 - math.acos(threshold) / math.pi) ** prefix_bits)
+        """A pair meets in a pass if it shares a key prefix: in a window or, if too many others share it, in a tile."""
+        meets = min(0.99, (1 - math.acos(threshold) / math.pi) ** self.prefix_bits(vectors))
         return math.ceil(math.log1p(-self.recall) / math.log1p(-meets))
 
 
@@ -95,7 +109,7 @@ def _linked_vectors(vectors: DataFrame, threshold: float, settings: PassSettings
     """The `fingerprint` of each vector with copies or other links, its `class_id` and the `n_links` of each copy."""
     equal = vectors.groupBy("fingerprint", "vector", "dimensions")
     distinct = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")), folder)
-    classes = _classes_of_passes(distinct.select("id", "vector", "dimensions"), threshold, settings, folder)
+    classes = _classes(distinct.select("id", "vector", "dimensions"), threshold, settings, folder)
     members = materialize(distinct.drop("fingerprint").join(classes, "id"), folder)
     counted = distinct.join(_count_links(members, threshold, settings.block_rows, folder), "id", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
@@ -103,10 +117,32 @@ def _linked_vectors(vectors: DataFrame, threshold: float, settings: PassSettings
     return materialize(linked.where("n_links > 0"), folder)
 
 
-def _classes_of_passes(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
+def _classes(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
+    """The `id` and `class_id` of whatever the windows connect, or the tiles of the crowds that overflow them."""
+    ranked = _ranks(vectors, threshold, settings, folder)
+    classes = _classes_of_passes(vectors, ranked, threshold, settings, folder)
+    large = classes.groupBy("class_id").agg((F.count("*") > settings.window).alias("large")).where("large")
+    marked = materialize(spread_join(classes, materialize(large, folder), ["class_id"], "left", by="id"), folder)
+    classed = vectors.join(marked, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    classed = classed.fillna(False, ["large"])
+
+    long_runs = ranked.groupBy(*RUN).count().where(F.col("count") > settings.window).select(*RUN)
+    crowded = spread_join(ranked.select("id", *RUN), materialize(long_runs, folder), RUN, by="id")
+    crowded = materialize(crowded.join(marked.where("large"), "id", "left_anti"), folder)
+    in_runs = _links_in_runs(crowded, classed, threshold, settings.block_rows)
+    to_large = _links_to_large_classes(classed, threshold, settings.block_rows, folder)
+    missed = materialize(in_runs.unionByName(to_large), folder)
+    if missed.isEmpty():
+        return classes
+    return link_classes(missed.unionByName(classes.selectExpr("id AS a", "class_id AS b")), folder)
+
+
+def _classes_of_passes(
+    vectors: DataFrame, ranked: DataFrame, threshold: float, settings: PassSettings, folder: str
+) -> DataFrame:
     """The `id` and `class_id` of whatever the verified pairs of any pass connect."""
     window, seed = settings.window, settings.seed
-    placed = _places(vectors, threshold, settings, folder)
+    placed = _places(ranked, settings)
     sketch_schema = ", ".join(f"{name} long" for name in ["id", *SKETCH_WORDS])
     sketches = materialize(vectors.mapInArrow(lambda batches: _sketches(batches, seed), sketch_schema), folder)
     most_bits = _most_differing_bits(threshold)
@@ -124,14 +160,19 @@ def _classes_of_passes(vectors: DataFrame, threshold: float, settings: PassSetti
     return link_classes(further.unionByName(known.selectExpr("id AS a", "class_id AS b")), folder)
 
 
-def _places(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
-    """The `rank` of each `id` in each `pass`, once for every `block` that needs it. Only keys are sorted."""
-    passes = settings.passes(vectors.count(), threshold)
+def _ranks(vectors: DataFrame, threshold: float, settings: PassSettings, folder: str) -> DataFrame:
+    """The `rank` and the `RUN` of each `id` in each pass. Only keys are sorted."""
+    count = vectors.count()
+    passes = settings.passes(count, threshold)
     keys = vectors.mapInArrow(
         lambda batches: _sort_keys(batches, passes, settings.seed), "dimensions int, pass int, key long, id long"
     )
     ranked = with_totals_before(keys.withColumn("one", F.lit(1)), keys.columns, folder, rank="one")
+    return ranked.withColumn("prefix", F.shiftright("key", KEY_BITS - int(settings.prefix_bits(count))))
 
+
+def _places(ranked: DataFrame, settings: PassSettings) -> DataFrame:
+    """The `rank` of each `id` in each `pass`, once for every `block` that needs it."""
     # The first rows of a block are also sent to the block before, whose last windows reach them.
     own, reached_from = (F.floor((F.col("rank") - back) / settings.block_rows) for back in (0, settings.window))
     block = F.explode(F.sequence(reached_from, own)).alias("block")
@@ -199,6 +240,96 @@ def _compare_windows(block: pa.Table, window: int, threshold: float) -> pa.Table
     return pa.table({"a": ids, "b": roots}).filter(ids != roots)
 
 
+def _links_in_runs(crowded: DataFrame, classed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The links (`a`, `b`) between classes from all pairs of the `crowded` ids in each `RUN`."""
+    size = F.col("count")
+    sized = spread_join(crowded, crowded.groupBy(*RUN).count().where(size > 1), RUN, by="id")
+    members = sized.join(classed.select("id", "class_id", "vector"), "id")
+    tiles = _tiles(members, size, members, size, tile_rows).where(F.col("row") <= F.col("column"))
+    return tiles.groupBy(*RUN, "row", "column").applyInArrow(lambda tile: _link_tile(tile, threshold), "a long, b long")
+
+
+def _links_to_large_classes(classed: DataFrame, threshold: float, tile_rows: int, folder: str) -> DataFrame:
+    """The links (`a`, `b`) that connect each `large` class with every class that has a link to one of its members.
+
+    The angles of two linked vectors to any centre differ by at most the threshold angle. Others are not compared.
+    """
+    reach = math.acos(threshold) + REACH_MARGIN
+    members = materialize(classed.where("large"), folder)
+    # Any centre will do if the members' directions cancel out or their norms are out of range.
+    centre = F.when(F.exists("centre", lambda x: x != 0), F.col("centre"))
+    centres = _centres(members).withColumn("centre", centre.otherwise(F.array_repeat(F.lit(1.0), F.size("centre"))))
+    centres = materialize(centres, folder)
+    centred = spread_join(members, centres, ["class_id"], by="id")
+    inside = materialize(centred.mapInArrow(_angles_to_centres, "id long, target long, angle double"), folder)
+
+    limits = inside.groupBy(F.col("target").alias("class_id")).agg((F.max("angle") + reach).alias("limit"))
+    targets = centres.join(limits, "class_id")
+    targets = targets.selectExpr("class_id AS id", "centre AS vector", "size(centre) AS dimensions", "limit")
+    searched = _tiles(classed, F.lit(classed.count()), targets, F.lit(centres.count()), tile_rows)
+    outside = searched.groupBy("dimensions", "row", "column").applyInArrow(_within_reach, inside.schema)
+    outside = materialize(outside, folder)
+
+    nearest = outside.groupBy("target").agg(F.min("angle").alias("nearest"), F.count("*").alias("n_outside"))
+    inside = spread_join(inside, nearest, ["target"], by="id").where(F.col("angle") >= F.col("nearest") - reach)
+    sizes = materialize(inside.groupBy("target", "n_outside").agg(F.count("*").alias("n_inside")), folder)
+    rows, columns = (
+        spread_join(side.select("id", "target"), sizes, ["target"], by="id").join(source, "id")
+        for side, source in ((outside, classed), (inside, members))
+    )
+    tiles = _tiles(rows, F.col("n_outside"), columns, F.col("n_inside"), tile_rows).groupBy("target", "row", "column")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "a long, b long")
+
+
+def _angles_to_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, rows in _by_length(batches):
+        centres, norms = vector_matrix(part["centre"])
+        cosines = (rows * centres).sum(axis=1) / (np.linalg.norm(rows, axis=1) * norms)
+        yield pa.record_batch({"id": part["id"], "target": part["class_id"], "angle": np.arccos(cosines.clip(-1, 1))})
+
+
+def _within_reach(tile: pa.Table) -> pa.Table:
+    """The rows within the `limit` of another class's centre. Of two large classes, only the lesser is a `target`."""
+    rows, centres, cosines = _cosines_in_tile(tile)
+    angles, targets = np.arccos(cosines.clip(-1, 1)), centres["id"].to_numpy()
+    wanted = ~rows["large"].to_numpy()[:, None] | (rows["class_id"].to_numpy()[:, None] > targets)
+    row, column = np.nonzero(wanted & (angles <= centres["limit"].to_numpy()))
+    return pa.table({"id": rows["id"].take(row), "target": targets[column], "angle": angles[row, column]})
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Verify the tile's rows against its columns, and reduce the pairs to one link per class."""
+    rows, columns, cosines = _cosines_in_tile(tile)
+    classes, nodes = np.unique(pa.concat_tables([rows, columns])["class_id"].to_numpy(), return_inverse=True)
+    row, column = np.nonzero(cosines >= threshold)
+    roots = classes[least_reachable(len(classes), nodes[row], nodes[len(rows) + column])]
+    return pa.table({"a": classes, "b": roots}).filter(classes != roots)
+
+
+def _tiles(rows: DataFrame, n_rows: Column, columns: DataFrame, n_columns: Column, tile_rows: int) -> DataFrame:
+    """Both frames, told apart by `is_row`, repeated so that each pair of theirs shares one `row` and `column`."""
+
+    def own_tile(size: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), F.ceil(size / tile_rows))
+
+    def each_tile(size: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(size / tile_rows) - 1))
+
+    rows = rows.where(n_columns > 0).select("*", own_tile(n_rows).alias("row"), each_tile(n_columns).alias("column"))
+    columns = columns.where(n_rows > 0).select("*", each_tile(n_rows).alias("row"), own_tile(n_columns).alias("column"))
+    rows, columns = rows.withColumn("is_row", F.lit(True)), columns.withColumn("is_row", F.lit(False))
+    return rows.unionByName(columns, allowMissingColumns=True)
+
+
+def _cosines_in_tile(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The tile's rows, its columns, and the cosine of each row with each column."""
+    rows, columns = tile.filter(tile["is_row"]), tile.filter(pc.invert(tile["is_row"]))
+    if not (len(rows) and len(columns)):
+        return rows, columns, np.zeros((len(rows), len(columns)))
+    (left, left_norms), (right, right_norms) = vector_matrix(rows["vector"]), vector_matrix(columns["vector"])
+    return rows, columns, left @ right.T / np.outer(left_norms, right_norms)
+
+
 def _count_links(members: DataFrame, threshold: float, tile_rows: int, folder: str) -> DataFrame:
     """The `id` and `class_id` of every member of a component, and its exact `n_links` to the `copies` of others."""
     half_angle_cosine = math.sqrt((1 + threshold) / 2)
@@ -211,20 +342,9 @@ def _count_links(members: DataFrame, threshold: float, tile_rows: int, folder: s
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
     )
     members = spread_join(members, sizes, ["class_id"], by="id")
-
-    def own_tile(size: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), F.ceil(size / tile_rows))
-
-    def each_tile(size: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(size / tile_rows) - 1))
-
     n_all, n_fringe = F.col("n_all"), F.col("n_all") - F.col("n_core")
-    tile = ["class_id", "row", "column"]
-    fringe = members.where(~F.col("core"))
-    fringe = fringe.select("*", own_tile(n_fringe).alias("row"), each_tile(n_all).alias("column"))
-    others = members.where(n_fringe > 0).select("*", each_tile(n_fringe).alias("row"), own_tile(n_all).alias("column"))
-    tiles = fringe.withColumn("is_row", F.lit(True)).unionByName(others.withColumn("is_row", F.lit(False)))
-    compared = tiles.groupBy(*tile).applyInArrow(
+    tiles = _tiles(members.where(~F.col("core")), n_fringe, members, n_all, tile_rows)
+    compared = tiles.groupBy("class_id", "row", "column").applyInArrow(
         lambda rows: _count_in_tile(rows, threshold), "id long, class_id long, n_links long"
     )
     within_core = members.where("core").selectExpr("id", "class_id", "core_copies - copies AS n_links")
@@ -251,11 +371,8 @@ def _cosine(left: str, right: str) -> Column:
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Count the links of the tile's fringe rows, and those of its core columns, which are never rows."""
-    rows, columns = tile.filter(tile["is_row"]), tile.filter(pc.invert(tile["is_row"]))
-    linked = rows["id"].to_numpy()[:, None] != columns["id"].to_numpy()
-    if linked.size:
-        (left, left_norms), (right, right_norms) = vector_matrix(rows["vector"]), vector_matrix(columns["vector"])
-        linked &= left @ right.T / np.outer(left_norms, right_norms) >= threshold
+    rows, columns, cosines = _cosines_in_tile(tile)
+    linked = (rows["id"].to_numpy()[:, None] != columns["id"].to_numpy()) & (cosines >= threshold)
     of_rows = np.einsum("rc,c->r", linked, columns["copies"].to_numpy())
     of_columns = np.einsum("rc,r->c", linked, rows["copies"].to_numpy())
     counts = np.concatenate([of_rows, of_columns * columns["core"].to_numpy()])

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings against brute force."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -14,6 +15,25 @@ from tests.support import bag, read_records, rows
 SMALL = PassSettings(window=16, block_rows=100)
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def turned(vectors, towards, cosine):
+    """The unit vectors that have this cosine with the unit `vectors`, in their planes with `towards`."""
+    across = unit(towards - (towards * vectors).sum(axis=-1, keepdims=True) * vectors)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * across
+
+
+def wrong_rows(spark, vectors, scale=1.0):
+    """The number of rows that differ from those of a comparison of all pairs."""
+    linked = cosines(vectors) >= 0.95
+    least = least_of_class(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    expected = [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(vectors))]
+    found = link_similar_vectors(embeddings(spark, enumerate(vectors * scale)), 0.95, SMALL)
+    return sum(row != wanted for row, wanted in zip(sorted(rows(found)), expected, strict=True))
+
+
 def test_groups_larger_than_the_window_and_chains_match_brute_force(spark):
     random = np.random.default_rng(1)
 
@@ -31,6 +51,37 @@ def test_groups_larger_than_the_window_and_chains_match_brute_force(spark):
     assert sorted(rows(found)) == [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(vectors))]
 
 
+@pytest.mark.parametrize("scale", [1.0, 2.0**600], ids=["unit length", "squares out of range"])
+def test_outsiders_with_one_link_into_a_large_group_match_brute_force(spark, scale):
+    random = np.random.default_rng(4)
+    centre = unit(random.standard_normal(64))
+    group = turned(centre, random.standard_normal((1_500, 64)), 0.99)
+    outsiders = turned(group[:100], -centre, np.repeat([0.9501, 0.9499], [80, 20])[:, None])
+    assert (outsiders @ group.T >= 0.95).sum(axis=1).tolist() == [1] * 80 + [0] * 20
+    vectors = random.permutation(np.concatenate([group, outsiders, random.standard_normal((500, 64))]))
+    assert wrong_rows(spark, vectors, scale) == 0
+
+
+def test_two_large_groups_with_one_link_between_them_are_one_component(spark):
+    random = np.random.default_rng(5)
+    turns = np.array([0, 0.1, 0.417, 0.517])
+    arc = np.pad(np.column_stack([np.cos(turns), np.sin(turns)]), [(0, 0), (0, 62)])
+    groups = [turned(centre, random.standard_normal((1_000, 64)), 0.99) for centre in arc[[0, 3]]]
+    vectors = np.concatenate([groups[0], arc[1:3], groups[1]])
+    assert (vectors[:1_001] @ vectors[1_001:].T >= 0.95).sum() == 1
+    assert wrong_rows(spark, vectors) == 0
+
+
+def test_pairs_are_found_in_a_crowd_that_is_no_component(spark):
+    random = np.random.default_rng(6)
+    centre = unit(random.standard_normal(256))
+    offsets = turned(centre, random.standard_normal((1_500, 256)), 0)
+    partners = turned(offsets[:200], turned(centre, random.standard_normal((200, 256)), 0), 0.501)
+    vectors = np.sqrt(0.9) * centre + np.sqrt(0.1) * np.concatenate([offsets, partners])
+    assert np.triu(cosines(vectors) >= 0.95).sum() == 200
+    assert wrong_rows(spark, vectors) <= 400 * (1 - SMALL.recall)
+
+
 def test_many_copies_are_counted_and_hide_no_link_between_different_vectors(spark):
     turns, copies = np.array([0, 0.3, 0.6, 0.61, 2]), [20_000, 10_000, 1, 3, 2]
     vectors = np.repeat(np.column_stack([np.cos(turns), np.sin(turns)]), copies, axis=0)
