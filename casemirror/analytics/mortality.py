@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemirror.functions.text import label_or_null
-from casemirror.operators.joins import decode, join_on_keys, lookup
-from casemirror.records import with_races
+from casemirror.operators.hot_keys import HotKeys
+from casemirror.operators.joins import decode, join_on_keys, lookup, spread_join
+from casemirror.records import UNKNOWN_CATEGORY, age_band, with_races
 from casemirror.sources.tables import Tables
 
-# The first and last age of each band, in years.
-AGE_BANDS = ((0, 17), (18, 34), (35, 54), (55, 74), (75, 120))
-
-UNKNOWN_CATEGORY = "Unknown"
-
 
 def rank_causes(tables: Tables, top: int = 10) -> DataFrame:
     """The `top` most frequent immediate causes of death per year and manner, with their share of all."""
@@ -23,7 +19,7 @@ def rank_causes(tables: Tables, top: int = 10) -> DataFrame:
         .groupBy("certificate_id")
         .agg(F.min_by("death_cause", "id").alias("death_cause"))
     )
-    cases = join_on_keys(tables["cases"].dropna(subset="death_date"), immediate, ["certificate_id"])
+    cases = spread_join(tables["cases"].dropna(subset="death_date"), immediate, ["certificate_id"], by="id")
     group = ["death_year", "manner"]
     counts = (
         decode(cases, tables["code_items"], manner="manner_id")
@@ -40,10 +36,11 @@ def rank_causes(tables: Tables, top: int = 10) -> DataFrame:
 def flows_between_counties(tables: Tables) -> DataFrame:
     """Deaths and overdoses per combination of the counties of residence, incident and death."""
     counties = tables["addresses"].select("id", label_or_null("county").alias("county"))
-    cases = lookup(tables["cases"], tables["death_certificates"], "certificate_id", "drug_related")
-    cases = lookup(cases, counties, "home_address_id", home_county="county")
-    cases = lookup(cases, counties, "incident_address_id", incident_county="county")
-    cases = lookup(cases, counties, "death_address_id", death_county="county")
+    hot = HotKeys(tables["cases"], "certificate_id", "home_address_id", "incident_address_id", "death_address_id")
+    cases = lookup(hot.table, tables["death_certificates"], "certificate_id", "drug_related", hot=hot)
+    cases = lookup(cases, counties, "home_address_id", hot=hot, home_county="county")
+    cases = lookup(cases, counties, "incident_address_id", hot=hot, incident_county="county")
+    cases = lookup(cases, counties, "death_address_id", hot=hot, death_county="county")
     return cases.groupBy("home_county", "incident_county", "death_county").agg(
         F.count("*").alias("deaths"), F.count_if("drug_related").alias("overdose_deaths")
     )
@@ -55,15 +52,15 @@ def demographic_table(tables: Tables) -> DataFrame:
     Cases are counted per combination of codes first, so only those counts are decoded and unpivoted.
     """
     codes = tables["code_items"]
-    bands = [F.when(F.col("age_years").between(first, last), f"{first}-{last}") for first, last in AGE_BANDS]
     dated = tables["cases"].dropna(subset="death_date")
+    hot = HotKeys(dated, "certificate_id", "race_codes")
     counts = (
-        lookup(dated, tables["death_certificates"], "certificate_id", "drug_related")
-        .withColumns({"death_year": F.year("death_date"), "age": F.coalesce(*bands)})
+        lookup(dated, tables["death_certificates"], "certificate_id", "drug_related", hot=hot)
+        .withColumns({"death_year": F.year("death_date"), "age": age_band()})
         .groupBy("death_year", "age", "gender_id", "ethnicity_id", "homeless_id", "race_codes")
         .agg(F.count("*").alias("deaths"), F.count_if("drug_related").alias("overdose_deaths"))
     )
-    counts = with_races(counts, dated, codes)
+    counts = with_races(counts, hot, codes)
     decoded = decode(counts, codes, gender="gender_id", ethnicity="ethnicity_id", housing="homeless_id")
     categories = {name: F.array(name) for name in ("gender", "ethnicity", "housing", "age")} | {"race": F.col("races")}
     dimensions = F.map_from_arrays(F.lit(list(categories)), F.array(*categories.values()))

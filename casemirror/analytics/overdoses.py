@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemirror.functions.columns import sum_where
 from casemirror.functions.text import label_or_null
 from casemirror.functions.times import month_index
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import decode, lookup, spread_join
 from casemirror.records import findings, overdose_cases
 from casemirror.sources.tables import Tables
@@ -22,8 +23,8 @@ CELLS_PER_DEGREE = 100
 
 def case_file(tables: Tables) -> DataFrame:
     """One analysis row per probable overdose death, with its causes in order and the drugs found."""
-    all_cases, certificates = tables["cases"], tables["death_certificates"]
-    cases = overdose_cases(all_cases, certificates)
+    hot, certificates = _case_keys(tables), tables["death_certificates"]
+    cases = overdose_cases(hot.table, certificates, hot)
     in_order = F.sort_array(F.collect_list(F.struct("id", "death_cause")))["death_cause"]
     causes = (
         overdose_cases(tables["death_causes"].dropna(subset="death_cause"), certificates)
@@ -33,8 +34,8 @@ def case_file(tables: Tables) -> DataFrame:
     found = findings(tables["tox_results"], cases)
     drugs = found.groupBy(F.col("case_id").alias("id")).agg(F.sort_array(F.collect_list("analyte")).alias("found"))
 
-    rows = lookup(cases, tables["addresses"], "incident_address_id", base=all_cases, incident_zip="zip_code")
-    rows = spread_join(rows.join(drugs, "id", "left"), causes, ["certificate_id"], "left", by="id", base=all_cases)
+    rows = lookup(cases, tables["addresses"], "incident_address_id", hot=hot, incident_zip="zip_code")
+    rows = spread_join(rows.join(drugs, "id", "left"), causes, ["certificate_id"], "left", by="id", hot=hot)
     rows = decode(rows, tables["code_items"], gender="gender_id", housing_status="homeless_id", manner="manner_id")
     return rows.select(
         F.col("id").alias("case_id"),
@@ -53,10 +54,11 @@ def case_file(tables: Tables) -> DataFrame:
 
 def monthly_deaths(tables: Tables) -> DataFrame:
     """Per county of incident and month: deaths, overdoses, undecided cases and the twelve-month total."""
-    cases = lookup(tables["cases"], tables["death_certificates"], "certificate_id", "drug_related")
+    hot = _case_keys(tables)
+    cases = lookup(hot.table, tables["death_certificates"], "certificate_id", "drug_related", hot=hot)
     last_year = Window.partitionBy("county").orderBy(month_index("death_month")).rangeBetween(-11, 0)
     return (
-        _dated_by_county(cases, tables)
+        _dated_by_county(cases, tables, hot)
         .groupBy("county", F.trunc("death_date", "month").alias("death_month"))
         .agg(
             F.count("*").alias("deaths"),
@@ -70,11 +72,12 @@ def monthly_deaths(tables: Tables) -> DataFrame:
 
 def weekly_alerts(tables: Tables, baseline_weeks: int = 8, min_deaths: int = 3, factor: int = 2) -> DataFrame:
     """Per county and week, overdose deaths against the mean of the weeks before, and whether they jumped."""
-    cases = overdose_cases(tables["cases"], tables["death_certificates"])
+    hot = _case_keys(tables)
+    cases = overdose_cases(hot.table, tables["death_certificates"], hot)
     weeks_before = Window.partitionBy("county").orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
     deaths, earlier = F.col("deaths"), F.zeroifnull(F.sum("deaths").over(weeks_before))
     return (
-        _dated_by_county(cases, tables)
+        _dated_by_county(cases, tables, hot)
         .groupBy("county", F.trunc("death_date", "week").alias("week_start"))
         .agg(F.count("*").alias("deaths"))
         .withColumns(
@@ -112,9 +115,13 @@ def hotspots(tables: Tables) -> DataFrame:
     )
 
 
-def _dated_by_county(cases: DataFrame, tables: Tables) -> DataFrame:
+def _case_keys(tables: Tables) -> HotKeys:
+    return HotKeys(tables["cases"], "certificate_id", "incident_address_id")
+
+
+def _dated_by_county(cases: DataFrame, tables: Tables, hot: HotKeys) -> DataFrame:
     dated = cases.dropna(subset="death_date")
-    located = lookup(dated, tables["addresses"], "incident_address_id", "county", base=tables["cases"])
+    located = lookup(dated, tables["addresses"], "incident_address_id", "county", hot=hot)
     return located.withColumn("county", F.coalesce(label_or_null("county"), F.lit(UNKNOWN_COUNTY)))
 
 

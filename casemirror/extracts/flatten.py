@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import lookup
 from casemirror.operators.stacking import stack
 from casemirror.session import run_together
@@ -160,8 +161,9 @@ def _cases(parts: Tables) -> DataFrame:
         "narrative_id": parts["Narratives"],
     }
     cases = parts["Cases"].withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+    hot = HotKeys(cases, *owned)
     for key, part in owned.items():
-        cases = lookup(cases, part, key, *part.drop("id").columns).drop(key)
+        cases = lookup(cases, part, key, *part.drop("id").columns, hot=hot).drop(key)
     return cases
 
 

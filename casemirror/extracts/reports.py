@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.lab import numeric_or_null, qualitative_result
 from casemirror.functions.text import starts_with_any
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import decode, lookup, referenced, spread_join
 from casemirror.operators.slots import join_slots, pivot_slots
 from casemirror.operators.stacking import stack
@@ -44,9 +45,10 @@ def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """
     chosen, names, codes = _chosen_cases(tables, prefixes), tables["person_names"], tables["code_items"]
     cases = chosen.drop("scene_description")
-    rows = _with_address(cases, tables, "home_address_id")
-    rows = lookup(rows, names, "name_id", base=cases, name_last="last_name", name_first="first_name")
-    rows = decode(with_races(rows, cases, codes), codes, gender="gender_id", ethnicity="ethnicity_id")
+    hot = HotKeys(cases, "home_address_id", "name_id", "race_codes")
+    rows = _with_address(cases, tables, "home_address_id", hot)
+    rows = lookup(rows, names, "name_id", hot=hot, name_last="last_name", name_first="first_name")
+    rows = decode(with_races(rows, hot, codes), codes, gender="gender_id", ethnicity="ethnicity_id")
     rows = rows.join(chosen.select("id", "scene_description"), "id")
     return rows.orderBy("case_num", "id").select(
         "case_num",
@@ -98,8 +100,7 @@ def causes_in_slots(death_causes: DataFrame) -> DataFrame:
 
 def certificate_detail_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """The certificate report without its causes, and with the certificate's id to join cause lines to."""
-    cases, certificates = _chosen_cases(tables, prefixes), tables["death_certificates"]
-    rows = _decode_certificate(_with_certificate(cases, certificates, tables["person_names"]), tables)
+    rows = _decode_certificate(_with_certificate(_certificate_keys(tables, prefixes), tables), tables)
     return rows.orderBy("case_num", "id").select("case_num", "certificate_id", *CERTIFICATE_DETAILS)
 
 
@@ -108,9 +109,8 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 
     A case has one row per row of cause slots and per staff role of its signer, and at least one.
     """
-    cases, causes = _chosen_cases(tables, prefixes), tables["death_causes"]
-    rows = _with_certificate(cases, tables["death_certificates"], tables["person_names"])
-    rows = join_slots(rows, causes, "certificate_id", "id", "death_cause", CAUSE_SLOTS, base=cases)
+    hot, causes = _certificate_keys(tables, prefixes), tables["death_causes"]
+    rows = join_slots(_with_certificate(hot, tables), causes, "certificate_id", "id", "death_cause", CAUSE_SLOTS, hot)
     rows = _decode_certificate(rows, tables)
     return rows.orderBy("case_num", "id", "slot_row").select("case_num", *CAUSE_SLOTS, *CERTIFICATE_DETAILS)
 
@@ -138,8 +138,8 @@ def _chosen_cases(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     return tables["cases"].where(starts_with_any(F.col("case_num"), prefixes))
 
 
-def _with_address(rows: DataFrame, tables: Tables, key: str) -> DataFrame:
-    return lookup(rows, tables["addresses"], key, "city", "county", "state_code", "zip_code", address="addr")
+def _with_address(rows: DataFrame, tables: Tables, key: str, hot: HotKeys | None = None) -> DataFrame:
+    return lookup(rows, tables["addresses"], key, "city", "county", "state_code", "zip_code", hot=hot, address="addr")
 
 
 def _staff_names(names: DataFrame, cases: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -153,25 +153,35 @@ def _staff_names(names: DataFrame, cases: DataFrame, certificates: DataFrame) ->
         return materialize(referenced(staff, materialize(in_use, scratch), "id").hint("rebalance"))
 
 
-def _with_certificate(cases: DataFrame, certificates: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the pathologists and the certificate with its signer. A `certificate_id` that leads nowhere becomes null."""
-    staff = _staff_names(names, cases, certificates)
-    cases = cases.withColumnRenamed("certificate_id", "named_certificate_id")
+def _certificate_keys(tables: Tables, prefixes: Sequence[str]) -> HotKeys:
+    return HotKeys(_chosen_cases(tables, prefixes), "certificate_id", "pathologist_id", "assistant_id")
+
+
+def _with_certificate(hot: HotKeys, tables: Tables) -> DataFrame:
+    """The cases of `hot` with their pathologists and certificate. A `certificate_id` that leads nowhere becomes null.
+
+    The signer joins the certificate before that joins the case, so each key is profiled in the table that holds it.
+    """
+    cases, certificates = hot.table, tables["death_certificates"]
+    staff = _staff_names(tables["person_names"], cases, certificates)
+    signed = lookup(certificates, staff, "signed_by_id", "categories", signed_by="complete_name")
+    rows = lookup(cases, staff, "pathologist_id", hot=hot, pathologist="complete_name")
+    rows = lookup(rows, staff, "assistant_id", hot=hot, assistant="complete_name")
     rows = lookup(
-        cases,
-        certificates,
-        "named_certificate_id",
-        "signed_by_id",
+        rows,
+        signed,
+        "certificate_id",
+        "signed_by",
+        "categories",
         "cause_of_hold_id",
         "heroin_related_id",
-        certificate_id="id",
+        hot=hot,
+        found_id="id",
         cause_other="other_cause",
         injury_description="how_injury",
         probable_od="drug_related",
     )
-    rows = lookup(rows, staff, "pathologist_id", base=cases, pathologist="complete_name")
-    rows = lookup(rows, staff, "assistant_id", base=cases, assistant="complete_name")
-    return lookup(rows, staff, "signed_by_id", "categories", signed_by="complete_name")
+    return rows.drop("certificate_id").withColumnRenamed("found_id", "certificate_id")
 
 
 def _decode_certificate(rows: DataFrame, tables: Tables) -> DataFrame:

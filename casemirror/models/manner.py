@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.text import distinct_words
 from casemirror.models.classifier import Predictions, age_token, fit_and_save, split_by_entry
-from casemirror.operators.joins import decode, join_on_keys
+from casemirror.operators.joins import decode, spread_join
 from casemirror.operators.stacking import stack
 from casemirror.scratch import materialize, scratch_folder
 from casemirror.sources.store import TableStore
@@ -55,7 +55,7 @@ def _described_cases(tables: Tables) -> DataFrame:
         .groupBy("certificate_id")
         .agg(F.collect_set(F.pmod(F.hash("word"), F.lit(WORD_NUMBERS))).cast("array<string>").alias("words"))
     )
-    cases = join_on_keys(tables["cases"], words, ["certificate_id"], "left")
+    cases = spread_join(tables["cases"], words, ["certificate_id"], "left", by="id")
     return decode(cases, tables["code_items"], manner="manner_id").select(
         F.col("id").alias("case_id"),
         "entered_date",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemirror.defaults import LOOKBACK_HOURS
 from casemirror.functions.columns import sum_where
 from casemirror.functions.times import elapsed, hour_boundaries, lookback_cutoff
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import keep_matching, lookup, spread_join
 from casemirror.operators.running import with_preceding
 from casemirror.operators.stacking import stack
@@ -75,9 +76,10 @@ def _per_case(completed: DataFrame, changes: DataFrame) -> DataFrame:
         F.sum("after_last").alias("after_last"),
         sum_where(F.col("moment").isNotNull(), "changes").alias("in_between"),
     )
-    rows = spread_join(completed, _changes_until(completed, changes), ["case_num", "moment"], "left", by="id")
+    hot = HotKeys(completed, ["case_num", "moment"], "case_num")
+    rows = spread_join(completed, _changes_until(completed, changes), ["case_num", "moment"], "left", by="id", hot=hot)
     later = F.col("after_last") + F.zeroifnull(F.col("in_between") - F.col("changes_until"))
-    return spread_join(rows, per_number, ["case_num"], "left", by="id", base=completed).select(
+    return spread_join(rows, per_number, ["case_num"], "left", by="id", hot=hot).select(
         F.col("id").alias("case_id"),
         "case_num",
         F.zeroifnull("changes").alias("changes"),
@@ -106,7 +108,7 @@ def _condensed_changes(audits: DataFrame, spans: DataFrame) -> DataFrame:
     time = F.col("dte")
     moment = F.when((time > F.col("first")) & (time <= F.col("last")), time)
     return (
-        spread_join(changes, spans, ["case_num"], by="id", base=numbered)
+        spread_join(changes, spans, ["case_num"], by="id", hot=HotKeys(numbered, "case_num"))
         .groupBy("case_num", "table_name", moment.alias("moment"))
         .agg(
             F.count("*").alias("changes"),

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import lookup
 from casemirror.scratch import materialize, scratch_folder
 
@@ -42,7 +43,9 @@ def connected_components(
         while not edges.isEmpty():
             merge = materialize(merge_step(edges, len(merges)), scratch)
             merges.append(merge)
-            moved = lookup(lookup(edges, merge, "a", new_a="component"), merge, "b", base=edges, new_b="component")
+            hot = HotKeys(edges, "a", "b")
+            moved = lookup(edges, merge, "a", hot=hot, new_a="component")
+            moved = lookup(moved, merge, "b", hot=hot, new_b="component")
             edges = materialize(_without_loops(moved.select("new_a", "new_b").toDF("a", "b")), scratch)
 
         for merge in reversed(merges):

@@ -11,35 +11,26 @@ The other helpers leave a skewed partition to adaptive execution, which splits i
 They keep to both conditions.
 """
 
-import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.columns import named
-from casemirror.session import fits_broadcast, shuffle_partitions
-
-# The size of the sketch that finds the frequent keys.
-MOST_HOT_KEYS = 500
-
-# Salts fall on tasks at random, so each holds only a fraction of what one task should get.
-SALTS_PER_TASK_LOAD = 8
-
-# Spark's hash skips a null, which leaves its seed.
-NULL_HASH = 42
+from casemirror.operators.hot_keys import HotKeys, Key
+from casemirror.session import fits_broadcast
 
 
 def lookup(
-    frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, base: DataFrame | None = None, **renamed: str
+    frame: DataFrame, dimension: DataFrame, key: str, /, *columns: str, hot: HotKeys | None = None, **renamed: str
 ) -> DataFrame:
     """Add columns of the `dimension` row whose `id` is the frame's `key`; nulls where there is none.
 
     Keyword arguments give `new_name="dimension column"`, so one dimension can serve in several roles. The rows
-    of a hot key are spread by their own `id` if they have one. `base` is as for `spread_join`.
+    of a hot key are spread by their own `id` if they have one. `hot` is as for `spread_join`.
     """
     own_id = "id" if "id" in frame.columns and key != "id" else None
-    return spread_join(frame, _as_role(dimension, key, *columns, **renamed), [key], "left", by=own_id, base=base)
+    return spread_join(frame, _as_role(dimension, key, *columns, **renamed), [key], "left", by=own_id, hot=hot)
 
 
 def referenced(table: DataFrame, few_rows: DataFrame, key: str, table_key: str = "id") -> DataFrame:
@@ -88,41 +79,30 @@ def spread_join(
     *,
     by: Column | str | None = None,
     nullable: Collection[str] = (),
-    base: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    hot_key: Key | None = None,
 ) -> DataFrame:
     """Join like `join_on_keys`, with no task getting a large share of `frame` however hot a key is.
 
-    `side` has few rows per key. If either input is within the broadcast limit, no task can be overloaded. Otherwise a
-    sketch made in one pass finds the frequent keys. Their rows are salted by a hash of `by`, or else of the task that
-    holds them, which also parts equal rows, and their rows of `side` are repeated for every salt. That pass reads
-    `base` if given: the table that `frame` derives from. It affects how rows are dealt out, never the result.
+    `side` has few rows per key. If either input is within the broadcast limit, no task can be overloaded. Otherwise
+    the rows of the hot keys are salted by a hash of `by`, or else of the task that holds them, which also parts equal
+    rows, and their rows of `side` are repeated for every salt.
+
+    Finding the hot keys takes a pass over `frame`. If that is itself a join, give as `hot` those of the table that it
+    derives from, and as `hot_key` the columns that this table has if it lacks some of `keys`. Both affect how rows are
+    dealt out, never the result.
     """
-    counted = frame if base is None else base
-    if fits_broadcast(side) or fits_broadcast(counted):
+    hot, hot_key = hot or HotKeys(frame, keys), hot_key or keys
+    # An outer join on the way from that table may have turned any share of its keys into null.
+    hot_null = frame is not hot.table
+    if fits_broadcast(side) or fits_broadcast(hot.table) or not (hot_null or hot.loads(hot_key)):
         return join_on_keys(frame, side, keys, how, nullable)
-    key_hash = F.xxhash64(*[named(key).try_cast(frame.schema[key].dataType) for key in keys])
-    hot = _salts_of_hot_keys(counted, key_hash)
-    if base is not None:
-        # An outer join since `base` may have turned any share of its keys into null.
-        hot[NULL_HASH] = SALTS_PER_TASK_LOAD * shuffle_partitions(frame.sparkSession)
-    if not hot:
-        return join_on_keys(frame, side, keys, how, nullable)
-    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))).cast("map<bigint, bigint>")
-    salts = F.coalesce(by_hash[key_hash], F.lit(1))
+    salts = hot.salts(hot_key, hot_null)
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id() if by is None else by), salts))
-    repeated = side.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
+    repeated = side.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
     return join_on_keys(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
 
 
-def _salts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
-    """By hash, the keys with over half a task's share of the rows, each with salts in proportion to its own share."""
-    tasks = shuffle_partitions(frame.sparkSession)
-    sketch = F.expr(f"approx_top_k(key, {MOST_HOT_KEYS}, {MOST_HOT_KEYS})")
-    rows, frequent = frame.select(key_hash.alias("key")).agg(F.count("*"), sketch).first()
-    task_loads = {key: count * tasks / rows for key, count in frequent}
-    return {key: math.ceil(SALTS_PER_TASK_LOAD * load) for key, load in task_loads.items() if load > 0.5}
-
-
 def keep_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Repeated rows stay."""
     return join_on_keys(frame, keys.distinct(), keys.columns, "left_semi")

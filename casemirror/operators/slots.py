@@ -3,31 +3,36 @@
 Lines fill the slots of a row from left to right and then go on in a further row. A null line takes no
 slot, except the last one of a row, but it does open a row. Where a line lands therefore depends on all
 lines before it.
+
+The lines are cut into sorted ranges of about equal size, if need be within a key, and are shuffled once. Only a key
+that a cut divides needs more: each of its ranges hands the next one the number of finished rows and the cells of the
+open one. All of this is a single lazy plan, so nothing is read before the result is.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.operators.joins import drop_matching, join_on_keys, keep_matching, spread_join
-from casemirror.scratch import materialize
+from casemirror.functions.columns import is_true
+from casemirror.operators.hot_keys import HotKeys
+from casemirror.operators.joins import spread_join
+from casemirror.session import fits_broadcast, shuffle_partitions
 
-# No task gathers more than 2 to this power of one key's lines.
-GROUP_BITS = 9
+# Every task gets all the cuts, so their number is bounded.
+RANGES_PER_TASK, MOST_RANGES = 16, 2**18
 
 
 def pivot_slots(
-    lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str], group_bits: int = GROUP_BITS
+    lines: DataFrame, key: str, order: str, value: str, slots: Sequence[str], ranges: int | None = None
 ) -> DataFrame:
     """Return `key`, `slot_row` (from 1) and one column per slot. Lines without a key are left out.
 
-    `order` is an integer column that is unique within a key. A first count finds the keys with more than
-    2**`group_bits` lines, and those are placed block by block.
+    `order` must be unique within a key. The number of `ranges` follows from the session's shuffle partitions unless
+    it is given, and never affects the result.
     """
-    pivot = _pivot(_keyed_lines(lines, key, order, value), None, key, slots, group_bits)
-    return pivot.short_rows if pivot.long_keys is None else pivot.short_rows.unionByName(pivot.long_rows)
+    keyed = _keyed_lines(lines, key, order, value)
+    return _pivot(keyed, _Cuts(keyed, ranges), slots).drop("_range").withColumnRenamed("key", key)
 
 
 def join_slots(
@@ -37,116 +42,147 @@ def join_slots(
     order: str,
     value: str,
     slots: Sequence[str],
-    base: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each parent, which has an `id`, the slot rows of its key, or one row of nulls if the key has no lines.
 
-    Only the lines of the parents' keys are pivoted. `base` may give those keys from a frame that is cheaper to read.
+    Only the lines of the parents' keys are pivoted. With `hot`, those keys are read from its table, from which the
+    parents derive. A parent meets each range of its key separately, so the slot rows of a long key stay spread.
     """
-    wanted = (parents if base is None else base).select(F.col(key).alias("key")).dropna().distinct()
-    short_rows, long_keys, long_rows = _pivot(_keyed_lines(lines, key, order, value), wanted, key, slots, GROUP_BITS)
-    if long_keys is None:
-        return spread_join(parents, short_rows, [key], "left", by="id", base=base)
-    of_short_keys = spread_join(drop_matching(parents, long_keys), short_rows, [key], "left", by="id", base=base)
-    return of_short_keys.unionByName(spread_join(long_rows, keep_matching(parents, long_keys), [key], by="slot_row"))
-
+    keyed = _keyed_lines(lines, key, order, value)
+    cuts, hot = _Cuts(keyed), hot or HotKeys(parents, key)
+    wanted = hot.table.select(F.col(key).alias("key")).dropna().distinct()
+    rows = _pivot(keyed, cuts, slots, wanted).withColumnRenamed("key", key)
+    if not cuts.divide:
+        return spread_join(parents, rows.drop("_range"), [key], "left", by="id", hot=hot)
+    joined = spread_join(cuts.per_range(parents, key), rows, [key, "_range"], "left", by="id", hot=hot, hot_key=key)
+    return joined.where(F.col("slot_row").isNotNull() | ~F.col("_is_cut")).drop("_range", "_is_cut")
+
+
+class _Cuts:
+    """The lines that end a range, in order. A hash picks them, so every task and every retry sees the same ones."""
+
+    def __init__(self, lines: DataFrame, ranges: int | None = None):
+        if ranges is None:
+            tasks = shuffle_partitions(lines.sparkSession)
+            ranges = 1 if fits_broadcast(lines) else min(RANGES_PER_TASK * tasks, MOST_RANGES)
+        self.divide = ranges > 1
+        self._search_steps = (ranges + ranges // 2).bit_length()
+        self._sorted = self._pick(lines, ranges) if self.divide else None
+
+    def with_range(self, lines: DataFrame) -> DataFrame:
+        """Add each line's `_range`."""
+        return self._with_count(lines, "_range", lambda cut: cut < F.struct("key", "order"))
+
+    def per_range(self, frame: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for every `_range` that can hold lines of its key, and say whether that key `_is_cut`."""
+        frame = self._with_count(frame, "_first", lambda cut: cut["key"] < F.col(key))
+        frame = self._with_count(frame, "_last", lambda cut: cut["key"] <= F.col(key))
+        frame = frame.withColumn("_range", F.explode_outer(F.sequence("_first", "_last")))
+        return frame.withColumn("_is_cut", F.col("_first") < F.col("_last")).drop("_first", "_last")
+
+    def border_the_key(self) -> Column:
+        """Whether one of the two cuts around a line's `_range` is a line of the same key."""
+        before, after = (F.get(self._sorted, F.col("_range") - back)["key"] == F.col("key") for back in (1, 0))
+        return is_true(before | after)
+
+    def _with_count(self, frame: DataFrame, name: str, comes_before: Callable[[Column], Column]) -> DataFrame:
+        """Add how many cuts come before each row, found by a binary search."""
+        frame = frame.withColumn(name, F.lit(0))
+        for stride in reversed([2**step for step in range(self._search_steps)]):
+            probe = F.get(self._sorted, F.col(name) + (stride - 1))
+            frame = frame.withColumn(name, F.col(name) + F.when(comes_before(probe), stride).otherwise(0))
+        return frame
+
+    @staticmethod
+    def _pick(lines: DataFrame, ranges: int) -> Column:
+        spacing = lines.agg(F.floor(F.count("*") / ranges) + 1).scalar()
+        picked = lines.where(F.xxhash64("key", "order") % spacing == 0)
+        return picked.agg(F.sort_array(F.collect_set(F.struct("key", "order")))).scalar()
 
-class _Pivot(NamedTuple):
-    """The slot rows of the keys that one task can gather and, if there are any others, those keys and their rows."""
 
-    short_rows: DataFrame
-    long_keys: DataFrame | None = None
-    long_rows: DataFrame | None = None
+def _keyed_lines(lines: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    return lines.where(F.col(key).isNotNull()).select(key, order, value).toDF("key", "order", "value")
 
 
-def _keyed_lines(lines: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    return lines.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(order).cast("bigint").alias("order"), F.col(value).alias("value")
+def _pivot(lines: DataFrame, cuts: _Cuts, slots: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+    """The slot rows of all keys or of the `wanted` ones, each with the `_range` in which it is finished."""
+    width, part = len(slots), ["key", "_range"]
+    values = F.sort_array(F.collect_list(F.struct("order", "value")))["value"].alias("values")
+    if cuts.divide:
+        parts = cuts.with_range(lines).groupBy(*part).agg(values, F.max(cuts.border_the_key()).alias("is_cut"))
+        chosen = parts if wanted is None else parts.join(cuts.per_range(wanted, "key"), part, "left_semi")
+        parts = _continued(chosen, _handed_on(parts.where("is_cut"), width))
+    else:
+        chosen = lines if wanted is None else lines.join(wanted, "key", "left_semi")
+        whole_key = {"_range": F.lit(0), "rows_before": F.lit(0), "is_last": F.lit(True)}
+        parts = chosen.groupBy("key").agg(values).withColumns(whole_key)
+
+    # A key's last line always gets a cell: if it is null it changes no slot, but it may open a row.
+    marks = F.when(F.col("is_last"), F.regexp_replace(_marks(), r".\z", "x")).otherwise(_marks())
+    marked = F.arrays_zip(F.col("values"), F.split(_taking_a_slot(marks, width), "").alias("mark"))
+    without_gaps = F.filter(marked, lambda line: line["mark"] == "x")["values"]
+    cells = F.when(F.exists("values", F.isnull), without_gaps).otherwise(F.col("values"))
+    n_rows = ((F.size("cells") + F.when(F.col("is_last"), width - 1).otherwise(0)) / width).cast("int")
+    rows = F.transform(F.array_repeat(F.lit(0), n_rows), lambda _, row: F.slice("cells", row * width + 1, width))
+    return (
+        parts.withColumn("cells", cells)
+        .select(*part, "rows_before", F.posexplode(rows).alias("row", "row_cells"))
+        .select(
+            *part,
+            (F.col("rows_before") + F.col("row") + 1).cast("int").alias("slot_row"),
+            *[F.get("row_cells", index).alias(slot) for index, slot in enumerate(slots)],
+        )
     )
 
 
-def _pivot(lines: DataFrame, wanted: DataFrame | None, key: str, slots: Sequence[str], bits: int) -> _Pivot:
-    """Pivot the lines of the `wanted` keys, or of all."""
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("key").alias(key), (F.col("row") + 1).cast("int").alias("slot_row"), *slots)
+def _handed_on(parts: DataFrame, width: int) -> DataFrame:
+    """For each part of a key, the `rows_before` it, the `open` cells that it continues, and the key's `last_range`.
 
-    def only_wanted(frame: DataFrame) -> DataFrame:
-        return frame if wanted is None else frame.join(wanted, "key", "left_semi")
+    A part reports only its last few values, and how many cells it ends with for each number that it may be handed.
+    """
 
-    long_keys = (
-        lines.groupBy("key")
-        .agg(F.count("*").alias("lines"), F.min("order").alias("low"), F.max("order").alias("high"))
-        .where(F.col("lines") > 2**bits)
-    )
-    low, high = long_keys.agg(F.min("low"), F.max("high")).first()
-    if low is None:
-        return _Pivot(numbered(_pivot_whole_groups(only_wanted(lines), slots)))
-    long_keys = materialize(long_keys.select("key"))
-    long_lines = keep_matching(lines, long_keys if wanted is None else materialize(only_wanted(long_keys)))
-    long_rows = materialize(numbered(_pivot_by_blocks(long_lines, slots, low, high, bits)))
-    short_rows = numbered(_pivot_whole_groups(only_wanted(drop_matching(lines, long_keys)), slots))
-    return _Pivot(short_rows, long_keys.toDF(key), long_rows)
-
-
-def _pivot_whole_groups(lines: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """Gather each key's lines, drop the nulls that take no slot and cut the rest into rows."""
-    width = len(slots)
-
-    def place(cells: Column, value: Column) -> Column:
-        takes_slot = value.isNotNull() | (F.size(cells) % width == width - 1)
-        return F.when(takes_slot, F.concat(cells, F.array(value))).otherwise(cells)
-
-    # The last line is always kept: if it is null it changes no slot, but it may open a row.
-    values = F.col("values")
-    placed = F.aggregate(F.slice(values, 1, F.size(values) - 1), F.slice(values, 1, 0), place)
-    cells = F.when(F.exists(values, F.isnull), F.concat(placed, F.slice(values, -1, 1))).otherwise(values)
-    last_row = ((F.size("cells") - 1) / width).cast("int")
+    def hand_on(states: Column, report: Column) -> Column:
+        state = F.element_at(states, -1)
+        cells = F.get(report["cells"], F.size(state["open"]))
+        rows_before = state["rows_before"] + F.floor(cells / width)
+        still_open = _last(F.concat(state["open"], report["tail"]), cells % width)
+        return F.concat(states, F.array(F.struct(rows_before.alias("rows_before"), still_open.alias("open"))))
+
+    outcomes = (_taking_a_slot(F.concat(F.lit("x" * handed), "marks"), width) for handed in range(width))
+    cells = F.array(*[F.length(F.replace(outcome, F.lit("-"))) for outcome in outcomes])
+    report = F.struct("_range", cells.alias("cells"), _last(F.array_compact("values"), width - 1).alias("tail"))
+    state_type = f"array<struct<rows_before: bigint, open: {parts.schema['values'].dataType.simpleString()}>>"
+    states = F.aggregate("reports", F.array(F.struct(F.lit(0), F.array())).cast(state_type), hand_on)
     return (
-        lines.groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("order", "value")))["value"].alias("values"))
-        .select("key", cells.alias("cells"))
-        .select("key", "cells", F.explode_outer(F.sequence(F.lit(0), last_row)).alias("row"))
-        .select("key", "row", *[F.get("cells", F.col("row") * width + i).alias(s) for i, s in enumerate(slots)])
+        parts.withColumn("marks", _marks())
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(report)).alias("reports"), F.max("_range").alias("last_range"))
+        .select("key", "last_range", F.inline(F.arrays_zip("reports", states.alias("state"))))
+        .select("key", "reports._range", "state.*", "last_range")
     )
 
 
-def _pivot_by_blocks(lines: DataFrame, slots: Sequence[str], low: int, high: int, bits: int) -> DataFrame:
-    """Work out each line's slot number with a parallel prefix scan, then group the lines by row."""
-    width = len(slots)
-    steps = F.when(F.col("value").isNotNull(), F.lit([1] * width)).otherwise(F.lit([0] * (width - 1) + [1]))
-    placed = _with_positions(lines.withColumn("steps", steps.cast("array<bigint>")), width, low, high, bits)
-    position = F.col("position")
-    return placed.groupBy("key", F.floor(position / width).alias("row")).agg(
-        *[F.max(F.when(position % width == i, F.col("value"))).alias(slot) for i, slot in enumerate(slots)]
+def _continued(parts: DataFrame, handed: DataFrame) -> DataFrame:
+    """Begin each part's `values` with the cells that it is handed, and add `rows_before` and `is_last`."""
+    return parts.join(handed, ["key", "_range"], "left").select(
+        "key",
+        "_range",
+        F.coalesce(F.concat("open", "values"), "values").alias("values"),
+        F.zeroifnull("rows_before").alias("rows_before"),
+        (~F.col("is_cut") | (F.col("_range") == F.col("last_range"))).alias("is_last"),
     )
 
 
-def _with_positions(parts: DataFrame, width: int, low: int, high: int, bits: int) -> DataFrame:
-    """Add `position`, the number of slots that its key has used before each part.
+def _marks() -> Column:
+    """The `values` as a text, with x for a value and - for a null."""
+    return F.array_join(F.transform("values", lambda value: F.when(value.isNull(), "-").otherwise("x")), "")
 
-    A part is a line or a block of lines. `steps[s]` is how many slots it uses when it starts in slot `s`
-    of a row. Neighbouring parts combine into a block with steps of its own, until each key has few
-    enough blocks for one task; the positions are then handed back down.
-    """
 
-    def after(position: Column, part: Column) -> Column:
-        return position + F.get(part["steps"], (position % width).cast("int"))
+def _taking_a_slot(marks: Column, width: int) -> Column:
+    """The marks with an x also for each null that closes a row. One match is one row, so this takes linear time."""
+    return F.regexp_replace(marks, rf"\G((?:-*+x){{{width - 1}}}).", "$1x")
 
-    members = F.sort_array(F.collect_list(F.struct("order", *parts.drop("key", "order").columns))).alias("members")
-    if high - low < 2**bits:
-        blocks = parts.groupBy("key").agg(members).withColumn("position", F.lit(0).cast("bigint"))
-    else:
-        blocks = parts.groupBy("key", F.shiftright("order", bits).alias("order")).agg(members)
-        steps = F.array(*[F.aggregate("members", F.lit(s).cast("bigint"), after) - s for s in range(width)])
-        summaries = blocks.select("key", "order", steps.alias("steps"))
-        starts = _with_positions(summaries, width, low >> bits, high >> bits, bits).drop("steps")
-        blocks = join_on_keys(blocks, starts, ["key", "order"])
-
-    positions = F.aggregate(
-        "members",
-        F.array("position"),
-        lambda known, part: F.concat(known, F.array(after(F.element_at(known, -1), part))),
-    )
-    paired = F.arrays_zip(F.col("members").alias("part"), F.slice(positions, 1, F.size("members")).alias("position"))
-    return blocks.select("key", F.inline_outer(paired)).select("key", "part.*", "position")
+
+def _last(values: Column, count: Column | int) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - count, F.lit(0)) + 1, count)

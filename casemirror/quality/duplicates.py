@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.text import normalized
 from casemirror.operators.components import connected_components
-from casemirror.operators.joins import join_on_keys, keep_matching, lookup
+from casemirror.operators.joins import keep_matching, lookup, spread_join
 from casemirror.operators.near_matches import near_matches
 from casemirror.records import case_number
 from casemirror.scratch import materialize, scratch_folder
@@ -57,11 +57,11 @@ def group_linked_cases(cases: DataFrame) -> DataFrame:
     shared = [F.col("certificate_id").cast("string"), F.col("name_id").cast("string"), F.col("case_num")]
     values = cases.select("id", F.posexplode(F.array(*shared)).alias("kind", "value")).where(F.col("value") != "")
     hubs = values.groupBy("kind", "value").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    edges = join_on_keys(values, hubs.where(F.col("first") != F.col("last")), ["kind", "value"])
+    edges = spread_join(values, hubs.where(F.col("first") != F.col("last")), ["kind", "value"], by="id")
 
     members = connected_components(edges.select(F.col("first").alias("a"), F.col("id").alias("b")))
     groups = members.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(cases, join_on_keys(members, groups, ["component"]), "id", "group_id", "group_size").select(
+    return cases.select("id").join(spread_join(members, groups, ["component"], by="id"), "id", "left").select(
         F.col("id").alias("case_id"),
         F.coalesce("group_id", "id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

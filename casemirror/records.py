@@ -5,8 +5,19 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.lab import is_detected
 from casemirror.functions.text import normalized
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
 
+# The first and last age of each band, in years.
+AGE_BANDS = ((0, 17), (18, 34), (35, 54), (55, 74), (75, 120))
+
+UNKNOWN_CATEGORY = "Unknown"
+
+
+def age_band() -> Column:
+    """The band of a case's age, such as 18-34; null for an age that is missing or impossible."""
+    return F.coalesce(*[F.when(F.col("age_years").between(low, high), f"{low}-{high}") for low, high in AGE_BANDS])
+
 
 def case_number() -> Column:
     """A case's number. A cremation-only case has none of the ordinary kind and goes by its own."""
@@ -29,10 +40,10 @@ def findings(tox_results: DataFrame, cases: DataFrame) -> DataFrame:
     return found.join(cases.select(F.col("id").alias("case_id")), "case_id", "left_semi")
 
 
-def overdose_cases(cases: DataFrame, certificates: DataFrame) -> DataFrame:
+def overdose_cases(cases: DataFrame, certificates: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The cases whose certificate the examiner marked as a probable overdose."""
     marked = certificates.where(F.col("drug_related")).select(F.col("id").alias("certificate_id"))
-    return spread_join(cases, marked, ["certificate_id"], "left_semi", by="id")
+    return spread_join(cases, marked, ["certificate_id"], "left_semi", by="id", hot=hot)
 
 
 def certified_cases(cases: DataFrame, certificates: DataFrame, *columns: str) -> DataFrame:
@@ -41,19 +52,19 @@ def certified_cases(cases: DataFrame, certificates: DataFrame, *columns: str) ->
     return spread_join(cases, details, ["certificate_id"], by="id")
 
 
-def with_races(rows: DataFrame, cases: DataFrame, code_items: DataFrame) -> DataFrame:
+def with_races(rows: DataFrame, hot: HotKeys, code_items: DataFrame) -> DataFrame:
     """Add `races`, the sorted distinct descriptions of a row's `race_codes`; null if there are none.
 
-    `rows` derive from `cases`, whose few distinct lists of codes are each decoded once. The rows themselves
-    are neither exploded nor regrouped.
+    `rows` derive from the cases of `hot`, whose few distinct lists of codes are each decoded once. The rows
+    themselves are neither exploded nor regrouped.
     """
     descriptions = code_items.select("code", "description").dropna()
     decoded = (
-        cases.select("race_codes")
+        hot.table.select("race_codes")
         .distinct()
         .withColumn("code", F.explode("race_codes"))
         .join(descriptions, "code")
         .groupBy("race_codes")
         .agg(F.sort_array(F.collect_set("description")).alias("races"))
     )
-    return spread_join(rows, decoded, ["race_codes"], "left", base=cases)
+    return spread_join(rows, decoded, ["race_codes"], "left", hot=hot)

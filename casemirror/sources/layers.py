@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemirror.functions.columns import is_true, named
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
 from casemirror.operators.stacking import stack
 from casemirror.sources.formats import read_files
@@ -58,7 +59,7 @@ class Contents:
         rows = stored = stack(added)
         for keys in self.deleted_keys(spark):
             names = keys.columns[:-1]
-            rows = spread_join(rows, keys, names, "left", by="_place", nullable=names, base=stored)
+            rows = spread_join(rows, keys, names, "left", by="_place", nullable=names, hot=HotKeys(stored, names))
             rows = rows.where(~is_true(F.col("_deleted") > F.col("_added"))).drop("_deleted")
         return rows.drop("_place", "_added")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.text import contains_all
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import decode, flag_matches, join_children, lookup, referenced, spread_join
 from casemirror.records import case_number
 from casemirror.scratch import materialize, scratch_folder
@@ -90,8 +91,9 @@ def snapshot_rows(matches: Matches, tables: Tables, previous: DataFrame | None)
     codes, names = tables["code_items"], referenced(tables["person_names"], matches.cases, "name_id")
     races = codes.select(F.col("code").alias("race_code"), F.col("description").alias("race"))
 
+    hot = HotKeys(matches.cases, "name_id")
     rows = flag_new(join_children(matches.cases, matches.lines, "certificate_id"), previous)
-    rows = lookup(rows, names, "name_id", "last_name", "first_name", "middle_name")
+    rows = lookup(rows, names, "name_id", "last_name", "first_name", "middle_name", hot=hot)
     rows = decode(rows, codes, gender="gender_id", ethnicity="ethnicity_id")
     rows = rows.withColumn("race_code", F.explode_outer("race_codes")).join(races, "race_code", "left")
     return rows.orderBy("case_num", "id", "line_id").select(*SNAPSHOT_COLUMNS)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -168,6 +169,19 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_jobs(spark):
+    """Gives a list that, after the block, holds the ids of the Spark jobs that the block has started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

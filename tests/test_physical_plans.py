@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemirror.operators import joins
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.key_sets import key_set
-from casemirror.registry import find_queries
-from tests.support import NO_BROADCAST, final_plan, rows, settings
+from casemirror.operators.slots import pivot_slots
+from casemirror.registry import expected_sql, find_queries
+from tests.support import NO_BROADCAST, assert_matches_sql, counting_jobs, final_plan, rows, settings
 
 UNAIDED = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 TINY_PARTITIONS = {
@@ -58,6 +60,54 @@ def test_a_lookup_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
         assert rows(found.agg(F.count("*"), F.count_if(F.col("key").eqNullSafe(F.col("found"))))) == [(30_000, 30_000)]
 
 
+def test_a_chain_of_lookups_takes_as_many_jobs_to_plan_as_one_and_spreads_every_key(spark):
+    number, keys = F.col("id"), ("a", "b", "c")
+    skewed = {key: F.when(number % 3 == place, place).otherwise(number) for place, key in enumerate(keys)}
+    chain = frame = spark.range(30_000).withColumns(skewed)
+    with settings(spark, UNAIDED):
+        with counting_jobs(spark) as for_one:
+            joins.lookup(frame, spark.range(30_000), "a", found="id")
+        with counting_jobs(spark) as for_all:
+            hot, links = HotKeys(frame, *keys), []
+            for key in keys:
+                chain = joins.lookup(chain, spark.range(30_000), key, hot=hot, **{f"found_{key}": "id"})
+                links.append(chain)
+        assert len(for_all) == len(for_one) == 1
+        assert all(largest_share(link) < 0.12 for link in links)
+
+
+def test_with_many_tasks_a_key_is_hot_long_before_it_is_among_the_few_commonest(spark):
+    number = F.col("id")
+    frame = spark.range(0, 600_000, 1, 8).withColumn("key", F.when(number % 2 == 0, -(number % 6_000)).otherwise(number))
+    loads = HotKeys(frame, "key", tasks=6_000).loads("key")
+    assert len(loads) == 3_000 and all(0.8 < load < 1.2 for load in loads.values())
+    assert HotKeys(frame.limit(0), "key").loads("key") == {}
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [("county_flows", 1), ("extract_cases", 1), ("extract_certificates", 2), ("leading_causes", 1), ("cause_slots", 0)],
+)
+def test_hot_keys_are_sought_once_per_table_and_never_by_running_a_join(spark, awkward_dir, monkeypatch, name, tables):
+    profiled, loads = set(), HotKeys.loads
+    monkeypatch.setattr(HotKeys, "loads", lambda hot, key: profiled.add(hot) or loads(hot, key))
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, expected_sql(REPORTS[name]))
+    assert len(profiled) == tables
+    assert not any("Join" in hot.table._jdf.queryExecution().optimizedPlan().toString() for hot in profiled)
+
+
+def test_the_pivot_starts_no_job_shuffles_its_lines_once_and_spreads_a_key_with_a_third_of_them(spark):
+    number = F.col("id")
+    key, value = F.when(number % 3 == 0, -1).otherwise(F.floor(number / 6)), F.when(number % 5 > 0, number)
+    lines = spark.range(0, 60_000, 1, 8).withColumns({"k": key, "v": value})
+    with settings(spark, UNAIDED):
+        with counting_jobs(spark) as jobs:
+            pivot = pivot_slots(lines, "k", "id", "v", list("abcd"))
+        assert not jobs and largest_share(pivot) < 0.12 and largest_share(pivot.where("k = -1")) < 0.25
+        assert len(re.findall(r"partial_collect_list\(struct\(order", final_plan(pivot))) == 1
+
+
 def test_the_copies_of_one_stored_row_are_spread_over_the_tasks_that_read_a_merged_table(spark, store):
     table, number = store.table("t"), F.col("id")
     table.replace(spark.range(0, 30_000, 1, 1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key")))
