@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from casemirror.llm import defaults
 from casemirror.llm.bpe import BytePairCodec
 from casemirror.llm.defaults import held_out
+from casemirror.llm.importance import importance_ranks
 from casemirror.llm.language import fit_language_model
 from casemirror.llm.line_dedup import drop_repeated_lines
 from casemirror.llm.mixing import cycling_weights, mix_sources
 from casemirror.llm.neighbours import nearest_neighbours
+from casemirror.llm.packing import PackingSettings, cut_pieces, place_pieces
 from casemirror.llm.personal_data import BASE_RECOGNIZERS, personal_spans
 from casemirror.llm.text_dedup import near_duplicate_classes
 from casemirror.llm.token_shards import write_token_shards
@@ -112,3 +114,17 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     return near_duplicate_classes(FolderTables(spark, folder)["documents"], threshold=0.8)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document with a checksum of its ids, and its place in a sequence of at most 1,024 tokens."""
+    documents, settings = FolderTables(spark, folder)["documents"], PackingSettings(capacity=1024)
+    pieces = cut_pieces(documents, tokenizer_file(defaults.TOKENIZER), end_id=2, capacity=settings.capacity)
+    with scratch_folder(spark) as scratch:
+        return materialize(place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings, scratch))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is in the quarter that is drawn."""
+    tables = FolderTables(spark, folder)
+    return importance_ranks(tables["documents"], tables["benchmark"])
