@@ -29,7 +29,7 @@ from casemirror.sources.published import PublishedFolder
 from casemirror.sources.store import StoredSchema, TableStore
 from casemirror.sources.tables import FolderTables, Tables
 from casemirror.sources.targets import Targets
-from casemirror.sources.upkeep import compact, unused_folders
+from casemirror.sources.upkeep import MAX_FOLDERS, compact, unused_folders
 from casemirror.streaming.batches import Schedule, read_inbox
 from casemirror.streaming.copies import AUDIT_COLUMNS, follow_audits
 from casemirror.streaming.summaries import SUMMARIES, maintain_summaries
@@ -80,6 +80,7 @@ def _replicate(spark: SparkSession, options: argparse.Namespace) -> int:
         layout=SourceLayout(**options.layout),
         only=options.only,
         tables_at_once=options.tables_at_once,
+        max_folders=options.max_folders,
     ).run()
     return NEEDS_ATTENTION if report.still_differing else 0
 
@@ -89,7 +90,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     store = TableStore(spark, options.store)
     follow_audits(
         read_inbox(spark, options.inbox, AUDIT_COLUMNS, options.batch_bytes),
-        Schedule(options.checkpoint, options.interval),
+        Schedule(options.checkpoint, options.interval, options.max_folders),
         source=_open_source(spark, options, options.schema),
         table=options.table.lower(),
         target=store.table(options.table, options.to_schema),
@@ -103,7 +104,7 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     store = TableStore(spark, options.store)
     maintain_summaries(
         read_inbox(spark, options.inbox, AUDIT_COLUMNS, options.batch_bytes),
-        Schedule(options.checkpoint, options.interval),
+        Schedule(options.checkpoint, options.interval, options.max_folders),
         history=store.table("history", AUDIT_SCHEMA),
         tables={SUMMARIES[name]: store.table(name, AUDIT_SCHEMA) for name in options.summaries},
     ).awaitTermination()
@@ -153,7 +154,7 @@ def _drift(spark: SparkSession, options: argparse.Namespace) -> int:
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold the merged and fragmented tables of a store, and list the folders that are no longer needed."""
     for table in TableStore(spark, options.store).tables():
-        compact(table, options.max_folders)
+        compact(table, options.max_folders, if_merged=True)
         for folder in unused_folders(table):
             print(folder)
 
@@ -222,8 +223,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_source(add(_drift, "--output")).add_argument("--declared", nargs="+", required=True, metavar="YAML")
 
-    maintain = add(_maintain, "--store")
-    maintain.add_argument("--max-folders", type=int, default=50, help="compact a table spread over more folders")
+    _add_folding(add(_maintain, "--store"))
 
     _add_query_options(add(_query))
     return parser
@@ -242,11 +242,17 @@ def _add_inbox(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream saves its progress")
     sub.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and stop")
     sub.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
+    return _add_folding(sub)
+
+
+def _add_folding(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--max-folders", type=int, default=MAX_FOLDERS, help="fold a table that lies in more folders")
     return sub
 
 
 def _add_replication_options(sub: argparse.ArgumentParser) -> None:
     limits = Thresholds()
+    _add_folding(sub)
     sub.add_argument("--target", metavar="URL", help="keep the copies in this jdbc: database instead of the store")
     sub.add_argument("--target-connection", type=_json_file, help="a JSON file of the target's JDBC properties")
     sub.add_argument("--schemas", nargs="+", default=[defaults.AUDITED_SCHEMA], help="the source schemas to copy")

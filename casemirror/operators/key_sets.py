@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from casemirror.functions.columns import named, observed, quoted
+from casemirror.operators.digests import ROWS
 from casemirror.operators.joins import join_on_keys, spread_join
 from casemirror.scratch import materialize, scratch_folder
 
@@ -21,13 +22,15 @@ class KeySet:
     """Distinct keys, with what is known about them. Null is a key value like any other.
 
     Only the `nullable` columns need the slower null-safe comparison. `scan_filter` holds for every
-    matching row, and lets Parquet skip row groups and a database use its index.
+    matching row, and lets Parquet skip buckets and row groups and a database use its index. `held_rows` is how many
+    rows the keys have in the table that they are to be deleted from, if that is known.
     """
 
     rows: DataFrame
     size: int
     nullable: Collection[str]
     scan_filter: Column
+    held_rows: int | None = None
 
     def matching(self, frame: DataFrame) -> DataFrame:
         """The frame's rows that have one of the keys. Repeated rows stay."""
@@ -46,8 +49,9 @@ def key_set(keys: DataFrame) -> Iterator[KeySet]:
     """Store the distinct rows of `keys` in the shared folder for one `with` block.
 
     All steps of the block then see the same keys even if their source changes, and Spark knows their true
-    size when it chooses between broadcast and shuffle.
+    size when it chooses between broadcast and shuffle. A column `ROWS` is no part of the key, and gives `held_rows`.
     """
+    names = keys.drop(ROWS).columns
     leading = keys.schema[0]
     id_column = named(leading.name) if isinstance(leading.dataType, IntegralType) else F.lit(None).cast("bigint")
     distinct, observation = observed(
@@ -56,20 +60,24 @@ def key_set(keys: DataFrame) -> Iterator[KeySet]:
         ids=F.count(id_column),
         low=F.min(id_column),
         high=F.max(id_column),
-        **{f"nulls_{index}": F.count_if(named(key).isNull()) for index, key in enumerate(keys.columns)},
+        held=F.zeroifnull(F.sum(ROWS)) if ROWS in keys.columns else F.max(F.lit(None).cast("bigint")),
+        **{f"nulls_{index}": F.count_if(named(key).isNull()) for index, key in enumerate(names)},
     )
     with scratch_folder(keys.sparkSession) as scratch:
-        rows = materialize(distinct, scratch)
+        rows = materialize(distinct.drop(ROWS), scratch)
         found = observation.get
-        nullable = [key for index, key in enumerate(keys.columns) if found[f"nulls_{index}"]]
-        yield KeySet(rows, found["size"], nullable, _scan_filter(rows, found))
+        nullable = [key for index, key in enumerate(names) if found[f"nulls_{index}"]]
+        yield KeySet(rows, found["size"], nullable, _scan_filter(rows, found), found["held"])
 
 
 def _scan_filter(keys: DataFrame, found: Mapping[str, int]) -> Column:
-    """A condition on the leading key, if that is an integer: its values if they are few, else their range."""
+    """A condition on the leading key, if that is an integer or text: its values if they are few, else an id range."""
+    leading = keys.columns[0]
+    if isinstance(keys.schema[0].dataType, StringType) and found["size"] <= PUSHED_IDS:
+        possible = named(leading).isin(sorted({row[0] for row in keys.collect()} - {None}))
+        return possible | named(leading).isNull() if found["nulls_0"] else possible
     if not found["ids"]:
         return F.lit(found["size"] > 0)
-    leading = keys.columns[0]
     if found["size"] <= PUSHED_IDS:
         ids = sorted({row[0] for row in keys.collect()} - {None})
         possible = F.expr(f"{quoted(leading)} IN ({', '.join(map(str, ids))})")

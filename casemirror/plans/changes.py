@@ -29,21 +29,32 @@ def change_finder(
     from_table: str = "",
     id_column: str | None = None,
 ) -> ChangeFinder:
-    """Choose how to follow a table with these columns: by id if audited, else by parent, else by case number."""
-    id_column = id_column or layout.id_column
+    """Follow a table with these columns by the column that `followed_column` chooses."""
+    column = followed_column(columns, layout, from_schema, from_table, id_column)
 
     def feed() -> DataFrame:
         return tables[layout.audit_table].withColumnsRenamed(dict(layout.audit_columns))
 
     if from_schema == layout.audited_schema:
+        return lambda cutoff: audited_ids(feed(), from_table, cutoff).toDF(column)
+    if column == layout.parent_id:
+        parents = tables[layout.parent_table].withColumnRenamed(layout.parent_key, column)
+        return lambda cutoff: modified_parents(parents, column, layout.parent_time, cutoff)
+    return lambda cutoff: audited_case_numbers(feed(), cutoff).toDF(column)
+
+
+def followed_column(
+    columns: Collection[str], layout: SourceLayout, from_schema: str | None, from_table: str, id_column: str | None
+) -> str:
+    """The column by which a table's changes are found: its id if audited, else its parent's, else its case number."""
+    if from_schema == layout.audited_schema:
+        id_column = id_column or layout.id_column
         if id_column not in columns:
             raise ValueError(f"Cannot follow the changes of {from_table}: it lacks the audited column {id_column}")
-        return lambda cutoff: audited_ids(feed(), from_table, cutoff).toDF(id_column)
-    if layout.parent_id in columns:
-        parents = tables[layout.parent_table].withColumnRenamed(layout.parent_key, layout.parent_id)
-        return lambda cutoff: modified_parents(parents, layout.parent_id, layout.parent_time, cutoff)
-    if layout.case_number in columns:
-        return lambda cutoff: audited_case_numbers(feed(), cutoff).toDF(layout.case_number)
+        return id_column
+    for column in (layout.parent_id, layout.case_number):
+        if column in columns:
+            return column
     raise ValueError(
         f"Cannot follow the changes of a table with columns {', '.join(columns)}: it has no audited id, "
         f"no {layout.parent_id} and no {layout.case_number}"

@@ -3,6 +3,7 @@
 Only a load that brought rows counts. Deletions and empty loads say nothing about how current a copy is.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,13 @@ from casemirror.functions.times import elapsed, format_stamp, hour_boundaries, l
 
 def with_last_copy(manifest: DataFrame, log: DataFrame) -> DataFrame:
     """Add `last_copy`, the time of each listed table's latest load; null if it has never been loaded."""
-    loads = _loads(log).groupBy(F.lower("table_name").alias("_table")).agg(F.max("copy_datetime").alias("last_copy"))
-    return manifest.withColumn("_table", F.lower("to_table")).join(loads, "_table", "left").drop("_table")
+    return manifest.withColumn("_table", F.lower("to_table")).join(_last_loads(log), "_table", "left").drop("_table")
+
+
+def last_copies(log: DataFrame, tables: Collection[str]) -> dict[str, datetime | None]:
+    """The time of the latest load of each of the tables; None if it has never been loaded."""
+    found = dict(_last_loads(log).where(F.col("_table").isin([name.lower() for name in tables])).collect())
+    return {name: found.get(name.lower()) for name in tables}
 
 
 def change_cutoff(log: DataFrame, table: str, hours: int = LOOKBACK_HOURS) -> datetime | None:
@@ -37,5 +43,9 @@ def watermark_report(manifest: DataFrame, log: DataFrame, now: datetime, hours:
     )
 
 
+def _last_loads(log: DataFrame) -> DataFrame:
+    return _loads(log).groupBy(F.lower("table_name").alias("_table")).agg(F.max("copy_datetime").alias("last_copy"))
+
+
 def _loads(log: DataFrame) -> DataFrame:
     return log.where(F.col("copy_rows") > 0)

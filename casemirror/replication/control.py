@@ -11,6 +11,7 @@ from casemirror.session import run_together
 from casemirror.sources.store import StoredTable, TableStore
 from casemirror.sources.tables import literal_rows
 from casemirror.sources.targets import Change, Stamp, Target
+from casemirror.sources.upkeep import compact
 
 CONTROL_SCHEMA = "control"
 
@@ -54,6 +55,10 @@ class CopyLog:
         _until_not_overtaken(lambda: self.table.create(rows.schema))
         _until_not_overtaken(lambda: self.table.append(rows, Stamp(progress=reached)))
 
+    def compact(self, max_folders: int | None) -> None:
+        """Fold the log if it lies in more than `max_folders`."""
+        _until_not_overtaken(lambda: compact(self.table, max_folders))
+
 
 class ControlTables:
     """The manifest and copy log of a store, which jobs on different targets can share. Table names ignore case."""

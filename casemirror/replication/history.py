@@ -28,7 +28,7 @@ def start_history(source: DataFrame, history: StoredTable) -> None:
     times = [F.lit(None).cast("timestamp_ntz").alias(name) for name in TIMES]
     writes = [F.lit(None).cast("bigint").alias(name) for name in WRITES]
     first, values = F.lit(1).cast("bigint").alias("version"), map(named, source.drop("id").columns)
-    history.replace(sanitize_text(source).select("id", first, *times, *values, *writes))
+    history.replace(sanitize_text(source).select("id", first, *times, *values, *writes), merge_column="id")
 
 
 def record_writes(history: StoredTable, writes: DataFrame) -> None:

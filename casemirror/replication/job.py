@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -11,20 +12,31 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casemirror.functions.times import lookback_cutoff
-from casemirror.plans.changes import change_finder
+from casemirror.plans.changes import change_finder, followed_column
 from casemirror.plans.keys import SourceLayout, key_columns
 from casemirror.plans.strategy import CHANGED, FULL, SKIP, Thresholds, choose_strategy
-from casemirror.plans.watermarks import with_last_copy
+from casemirror.plans.watermarks import last_copies
 from casemirror.replication import refresh
 from casemirror.replication.columnar import ensure_columnar
 from casemirror.replication.control import ControlTables
 from casemirror.session import Result, run_together
 from casemirror.sources.store import StoredTable
-from casemirror.sources.tables import Tables, literal_rows, row_count
+from casemirror.sources.tables import FolderTables, Tables, literal_rows, row_count
 from casemirror.sources.targets import Change, Stamp, Target, Targets
+from casemirror.sources.upkeep import MAX_FOLDERS, compact
 
 logger = logging.getLogger(__name__)
 
+# What the strategy rules need to know of a table.
+STATE_COLUMNS = (
+    "to_table string, to_rows bigint, replace_table boolean, replace_keys boolean, replace_updated boolean, "
+    "last_update_datetime timestamp_ntz, last_copy timestamp_ntz, pass_number int, schemas_differ boolean, "
+    "counts_differ boolean"
+)
+
+# This many tables of a folder are counted by one query.
+COUNTED_TOGETHER = 64
+
 
 class Step(NamedTuple):
     """What one pass did to one table, by which columns it matched rows, and the row counts after it."""
@@ -72,9 +84,27 @@ class ReplicationError(RuntimeError):
         self.failures = failures
 
 
+class _State(NamedTuple):
+    """What manifest and log say of a table. A run reads that once, and keeps it as current as it keeps them."""
+
+    to_table: str
+    to_rows: int | None
+    replace_table: bool | None
+    replace_keys: bool | None
+    replace_updated: bool | None
+    last_update_datetime: datetime | None
+    last_copy: datetime | None
+
+    def after(self, step: Step, logged_at: datetime) -> "_State":
+        """The state once a step has been recorded."""
+        last_copy = max(self.last_copy or logged_at, logged_at) if step.rows_loaded else self.last_copy
+        return self._replace(to_rows=step.to_rows, last_update_datetime=step.started_at, last_copy=last_copy)
+
+
 @dataclass
 class _Run:
     started: datetime
+    states: dict[str, _State]
     steps: list[Step] = field(default_factory=list)
     source_rows: dict[str, int] = field(default_factory=dict)
     failures: dict[str, Exception] = field(default_factory=dict)
@@ -83,7 +113,7 @@ class _Run:
 class _Comparison(NamedTuple):
     source: DataFrame
     schemas_differ: bool
-    counts_differ: bool
+    target_rows: int
 
 
 @dataclass(frozen=True)
@@ -92,7 +122,8 @@ class Replication:
 
     Manifest rows of other schemas are left alone, as are those whose source table is not in `only`.
     `clock` gives the wall-clock time in the zone of the source's audit feed. All state lives in the store and
-    the control tables, so a run that was stopped at any point is resumed by running again.
+    the control tables, so a run that was stopped at any point is resumed by running again. A run ends by folding
+    the copies and the log that have come to lie in more than `max_folders`; None leaves that to `upkeep.compact`.
     """
 
     sources: Mapping[str, Tables]
@@ -103,15 +134,18 @@ class Replication:
     layout: SourceLayout = field(default_factory=SourceLayout)
     only: Collection[str] | None = None
     tables_at_once: int = 8
+    max_folders: int | None = MAX_FOLDERS
 
     def run(self) -> RunReport:
         """Run passes until all counts agree or the passes are used up."""
         pending = entries = self.entries()
         self.control.log.catch_up(self._targets(pending))
-        run = _Run(started=self.clock())
+        run = _Run(self.clock(), self._states(entries))
         for pass_number in range(1, self.thresholds.max_passes + 1):
             if pending:
                 pending = self._run_pass(run, pending, pass_number)
+        self._attempt(run, self._compact, entries)
+        self.control.log.compact(self.max_folders)
 
         still_differing = [entry.to_table for entry in pending]
         if still_differing:
@@ -123,9 +157,7 @@ class Replication:
     def recount(self) -> None:
         """Store the live row counts of sources and targets in the manifest, without copying anything."""
         entries = self.entries()
-        targets = self._targets(entries)
-        counts = run_together(self.store.spark, self._source_rows, entries, self.tables_at_once)
-        self.control.update_manifest(targets, dict(zip(targets, counts, strict=True)), self.clock())
+        self.control.update_manifest(self._targets(entries), self._source_counts(entries), self.clock())
 
     def is_selected(self) -> Column:
         """The condition on a manifest row under which this job copies it."""
@@ -138,7 +170,7 @@ class Replication:
         """The selected manifest rows: one per table, each of which takes Spark jobs of its own."""
         if not self.control.manifest.exists():
             raise FileNotFoundError(f"No manifest at {self.control.manifest.path}: list the tables to copy first")
-        entries = _by_name(self.control.manifest.read().where(self.is_selected()))
+        entries = sorted(self.control.manifest.read().where(self.is_selected()).collect(), key=lambda row: row.to_table)
         repeated = [name for name, rows in Counter(entry.to_table.lower() for entry in entries).items() if rows > 1]
         if repeated:
             raise ValueError(f"The manifest lists these targets more than once: {', '.join(repeated)}")
@@ -152,68 +184,104 @@ class Replication:
         """A manifest row's copy."""
         return self.store.table(entry.to_table, entry.to_schema)
 
+    def _states(self, entries: Sequence[Row]) -> dict[str, _State]:
+        loaded = last_copies(self.control.log.read(), [entry.to_table for entry in entries])
+        listed = _State._fields[:-1]
+        return {entry.to_table: _State(*[entry[name] for name in listed], loaded[entry.to_table]) for entry in entries}
+
     def _run_pass(self, run: _Run, entries: Sequence[Row], pass_number: int) -> list[Row]:
         """Compare, plan, copy and record the tables, and return those whose counts then still differ."""
         now = self.clock()
-        comparisons = self._attempt(run, lambda entry: self._compare(run, entry), entries)
+        # The count that closed the pass before also opens this one.
+        self._count(run, [entry for entry in entries if entry.to_table not in run.source_rows])
+        comparisons = self._attempt(run, self._compare, entries)
+        plans = self._plan(run, comparisons, pass_number, now)
 
-        def copy(plan: Row) -> Step:
+        def copy(entry: Row) -> tuple[list[str], Change, int]:
             # All changes are logged under the run's start. A later time would move the watermark past
             # source updates that a keyed pass does not pick up.
-            matched_on, change = self._apply(plan, comparisons[plan.to_table].source, Stamp(run.started))
-            # The source is counted afresh, so that rows written to it in the meantime lead to another pass.
-            counts = self._source_rows(plan), self.target(plan).row_count()
-            step = Step(plan.to_table, pass_number, now, plan.strategy, matched_on, change, *counts)
-            logger.info("%s", step)
-            return step
-
-        steps = self._attempt(run, copy, self._plan(comparisons, pass_number, now))
-        run.steps += steps.values()
-        copied = [entry for entry in entries if entry.to_table in steps]
-        run.source_rows = {name: step.from_rows for name, step in steps.items()}
+            done = self._apply(entry, plans[entry.to_table], comparisons[entry.to_table].source, Stamp(run.started))
+            return *done, self.target(entry).row_count()
+
+        copies = self._attempt(run, copy, entries)
+        # The sources are counted afresh, so that rows written to them in the meantime lead to another pass.
+        self._count(run, entries)
+        copied = [entry for entry in entries if entry.to_table not in run.failures]
+        for name in (entry.to_table for entry in copied):
+            *done, to_rows = copies[name]
+            run.steps.append(Step(name, pass_number, now, plans[name].strategy, *done, run.source_rows[name], to_rows))
+            run.states[name] = run.states[name].after(run.steps[-1], run.started)
+            logger.info("%s", run.steps[-1])
         self.control.record(self._targets(copied), run.source_rows, now, run.started if pass_number == 1 else None)
-        return [entry for entry in copied if steps[entry.to_table].from_rows != steps[entry.to_table].to_rows]
-
-    def _compare(self, run: _Run, entry: Row) -> _Comparison:
-        """The count that closed the pass before also opens this one."""
-        source, target, counted = self.source(entry), self.target(entry), run.source_rows.get(entry.to_table)
-        counts_differ = (self._source_rows(entry) if counted is None else counted) != target.row_count()
-        return _Comparison(source, refresh.schema_changed(source, target), counts_differ)
-
-    def _plan(self, comparisons: Mapping[str, _Comparison], pass_number: int, now: datetime) -> list[Row]:
-        """Apply the strategy rules to the comparisons and the current manifest and log."""
-        compared = literal_rows(
-            self.store.spark,
-            [(name, pass_number, found.schemas_differ, found.counts_differ) for name, found in comparisons.items()],
-            "to_table string, pass_number int, schemas_differ boolean, counts_differ boolean",
-        )
-        own_log = self.control.log.read().where(F.lower("table_name").isin([name.lower() for name in comparisons]))
-        tables = with_last_copy(self.control.manifest.read().join(compared, "to_table"), own_log)
+        return [entry for entry in copied if run.source_rows[entry.to_table] != run.states[entry.to_table].to_rows]
+
+    def _compare(self, entry: Row) -> _Comparison:
+        source, target = self.source(entry), self.target(entry)
+        return _Comparison(source, refresh.schema_changed(source, target), target.row_count())
+
+    def _plan(self, run: _Run, compared: Mapping[str, _Comparison], pass_number: int, now: datetime) -> dict[str, Row]:
+        """Apply the strategy rules to the tables' states and comparisons. These are literal rows, so no job runs."""
+        rows = [
+            (*run.states[name], pass_number, found.schemas_differ, run.source_rows[name] != found.target_rows)
+            for name, found in compared.items()
+        ]
+        plans = choose_strategy(literal_rows(self.store.spark, rows, STATE_COLUMNS), now, self.thresholds)
         cutoff = lookback_cutoff(F.col("last_copy"), self.thresholds.lookback_hours)
-        return _by_name(choose_strategy(tables, now, self.thresholds).withColumn("cutoff", cutoff))
+        return {plan.to_table: plan for plan in plans.withColumn("cutoff", cutoff).collect()}
 
-    def _apply(self, plan: Row, source: DataFrame, stamp: Stamp) -> tuple[list[str], Change]:
+    def _apply(self, entry: Row, plan: Row, source: DataFrame, stamp: Stamp) -> tuple[list[str], Change]:
         """The columns by which rows were matched, if any, and the change."""
-        target = self.target(plan)
+        target = self.target(entry)
         # A keyed pass can meet a source whose columns changed during the run, and no merge bridges that.
         if plan.strategy == FULL or plan.schemas_differ:
-            return [], refresh.rebuild(source, target, stamp)
+            return [], refresh.rebuild(source, target, stamp, self._merge_column(entry, source))
         if isinstance(target, StoredTable) and target.contents().file_format != "parquet":
             ensure_columnar(target)
         if plan.strategy == SKIP:
             return [], Change()
 
-        tables = self.sources[plan.from_schema]
+        table = refresh.SourceTable(self.sources[entry.from_schema], entry.from_table.lower())
         if plan.strategy == CHANGED:
-            origin = plan.from_schema, plan.from_table, plan.id_column
-            keys = change_finder(tables, source.columns, self.layout, *origin)(plan.cutoff)
-        else:
-            keys = refresh.keys_out_of_step(source, target, key_columns(source.schema, self.layout))
-        reader = refresh.key_reader(tables, plan.from_table.lower())
-        return keys.columns, refresh.reload_keys(reader, target, keys, stamp)
+            changed = change_finder(table.tables, source.columns, self.layout, *_origin(entry))(plan.cutoff)
+            return changed.columns, refresh.reload_keys(table, target, changed, stamp)
+        keys = key_columns(source.schema, self.layout)
+        return keys, refresh.reconcile(table, target, keys, stamp)
+
+    def _merge_column(self, entry: Row, source: DataFrame) -> str | None:
+        """The column on which the table's flags will have its copy merged. Lacking it does not fail a rebuild."""
+        with suppress(ValueError):
+            if entry.replace_updated:
+                return followed_column(source.columns, self.layout, *_origin(entry))
+            if entry.replace_keys:
+                return key_columns(source.schema, self.layout)[0]
+        return None
+
+    def _compact(self, entry: Row) -> None:
+        if isinstance(target := self.target(entry), StoredTable):
+            compact(target, self.max_folders)
+
+    def _count(self, run: _Run, entries: Sequence[Row]) -> None:
+        """Count the sources together. If that fails, count them one by one to tell which of them it was."""
+        try:
+            run.source_rows |= self._source_counts([entry for entry in entries if entry.to_table not in run.failures])
+        except Exception:
+            run.source_rows |= self._attempt(run, self._source_rows, entries)
+
+    def _source_counts(self, entries: Sequence[Row]) -> dict[str, int]:
+        counts = {}
+        for schema, tables in self.sources.items():
+            own = [entry for entry in entries if entry.from_schema == schema]
+            for some in (own[start : start + COUNTED_TOGETHER] for start in range(0, len(own), COUNTED_TOGETHER)):
+                if isinstance(tables, FolderTables):
+                    found = tables.row_counts([entry.from_table.lower() for entry in some])
+                else:
+                    found = run_together(self.store.spark, self._source_rows, some, self.tables_at_once)
+                counts.update(zip([entry.to_table for entry in some], found, strict=True))
+        return counts
 
     def _attempt(self, run: _Run, job: Callable[[Row], Result], entries: Sequence[Row]) -> dict[str, Result]:
-        """Run `job` for the tables side by side. One that fails is noted and left out of the result."""
+        """Run `job` side by side for the tables that have not failed. One that does is noted and left out."""
+        entries = [entry for entry in entries if entry.to_table not in run.failures]
 
         def guarded(entry: Row) -> Result | None:
             try:
@@ -232,5 +300,5 @@ class Replication:
         return {entry.to_table: self.target(entry) for entry in entries}
 
 
-def _by_name(manifest_rows: DataFrame) -> list[Row]:
-    return sorted(manifest_rows.collect(), key=lambda row: row.to_table)
+def _origin(entry: Row) -> tuple[str, str, str | None]:
+    return entry.from_schema, entry.from_table, entry.id_column

@@ -52,7 +52,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the copy of the laboratory results from all source rows, and return it."""
     workspace = Workspace(spark, data_dir)
     source, target = workspace.tables[RESULTS], workspace.results_copy()
-    refresh.rebuild(source, target, Stamp(CLOCK))
+    refresh.rebuild(source, target, Stamp(CLOCK), merge_column="id")
     return workspace.record(source, target)
 
 
@@ -109,10 +109,10 @@ def refresh_case_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the copied results per case, then recompute only the cases that audited results touch."""
     tables, summary = FolderTables(spark, data_dir), StoredTable(spark, new_work_folder(spark, "lab-summary"))
     source, copied = tables[RESULTS], tables[RESULTS_COPY]
-    summary.replace(summarize_cases(copied, refreshed=False))
+    summary.replace(summarize_cases(copied, refreshed=False), merge_column="case_id")
     cutoff = change_cutoff(tables["copy_log"], RESULTS)
     if cutoff is None:
-        summary.replace(summarize_cases(source, refreshed=True))
+        summary.replace(summarize_cases(source, refreshed=True), merge_column="case_id")
     else:
         refresh_summary(summary, source, copied, audited_ids(tables["audits"], RESULTS, cutoff))
     return summary.read()

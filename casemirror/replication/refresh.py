@@ -1,7 +1,8 @@
 """The ways to change one table's copy. All loaded text is sanitised, and each change is all or nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,25 +10,44 @@ from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named, row_hash
 from casemirror.functions.text import sanitize_text
 from casemirror.operators.differences import differing_keys, missing_keys
+from casemirror.operators.digests import one_per_row, uneven_keys
 from casemirror.operators.key_sets import KeySet, key_set
 from casemirror.plans.changes import ChangeFinder
+from casemirror.scratch import materialize, scratch_folder
+from casemirror.session import run_together
 from casemirror.sources.database import Database
-from casemirror.sources.schemas import same_columns
 from casemirror.sources.tables import Tables
 from casemirror.sources.targets import UNSTAMPED, Change, Stamp, Target
 
-# Reads at least those rows of a source table that have one of some keys.
-KeyReader = Callable[[KeySet], DataFrame]
 
+class SourceTable(NamedTuple):
+    """A table by its name in a source. A database is asked for just the counts and rows in need; files are scanned."""
 
-def rebuild(source: DataFrame, target: Target, stamp: Stamp = UNSTAMPED) -> Change:
-    """Replace the target by all source rows, with the source's columns and types."""
-    return target.replace(sanitize_text(source), stamp)
+    tables: Tables
+    name: str
+
+    def key_counts(self, keys: Sequence[str], folder: str) -> DataFrame:
+        """The raw keys with their numbers of rows. What a database has counted is kept in `folder`."""
+        if isinstance(self.tables, Database):
+            return materialize(self.tables.key_counts(self.name, keys), folder)
+        return one_per_row(self.tables[self.name], keys)
+
+    def rows_of(self, keys: KeySet) -> DataFrame:
+        """At least the rows that have one of the keys."""
+        return self.tables.read_keys(self.name, keys) if isinstance(self.tables, Database) else self.tables[self.name]
+
+
+def rebuild(source: DataFrame, target: Target, stamp: Stamp = UNSTAMPED, merge_column: str | None = None) -> Change:
+    """Replace the target by all source rows, with the source's columns and types.
+
+    `merge_column` is the column, or the first of those, by which later refreshes will match rows.
+    """
+    return target.replace(sanitize_text(source), stamp, merge_column=merge_column)
 
 
 def schema_changed(source: DataFrame, target: Target) -> bool:
     """Whether the target is missing or no longer has the source's column names and types."""
-    return not (target.exists() and same_columns(source.schema, target.schema()))
+    return not target.has_columns(source.schema)
 
 
 def rebuild_if_schema_changed(source: DataFrame, target: Target, stamp: Stamp = UNSTAMPED) -> bool:
@@ -38,21 +58,12 @@ def rebuild_if_schema_changed(source: DataFrame, target: Target, stamp: Stamp =
     return changed
 
 
-def key_reader(tables: Tables, name: str) -> KeyReader:
-    """How to read some keys of a source table: a database is asked for them, and files are scanned."""
-    return lambda keys: tables.read_keys(name, keys) if isinstance(tables, Database) else tables[name]
-
-
-def reload_keys(source: DataFrame | KeyReader, target: Target, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
+def reload_keys(source: DataFrame | SourceTable, target: Target, keys: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
     """Replace the target's rows of the given keys by the source's, which covers inserts, updates and deletes.
 
     Keys compare after sanitising, as the target holds them. Without keys no data is written.
     """
-    with key_set(sanitize_text(keys)) as changed:
-        if not changed.size:
-            return target.record_empty_load(stamp)
-        rows = source if isinstance(source, DataFrame) else source(changed)
-        return target.merge(changed, _rows_to_load(rows, changed), stamp)
+    return _reload(_as_table(source), target, sanitize_text(keys), stamp)
 
 
 def refresh_changed(
@@ -64,14 +75,15 @@ def refresh_changed(
     return reload_keys(source, target, changes(cutoff), stamp)
 
 
-def keys_out_of_step(source: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
-    """The keys for which the target holds another number of rows than the source. Reads only the key columns."""
-    return differing_keys(sanitize_text(source.select(*map(named, keys))), target.read(), keys)
-
+def reconcile(source: DataFrame | SourceTable, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
+    """Reload every key whose row counts differ. This needs no change feed, and misses changed values.
 
-def reconcile(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
-    """Reload every key whose row counts differ. This needs no change feed, and misses changed values."""
-    return reload_keys(source, target, keys_out_of_step(source, target, keys), stamp)
+    Only key columns are compared, by digests first. That also tells how many rows go, so none are counted again.
+    """
+    source = _as_table(source)
+    with scratch_folder(target.spark) as scratch:
+        wanted, held = run_together(target.spark, lambda side: side.key_counts(keys, scratch), (source, target))
+        return _reload(source, target, uneven_keys(sanitize_text(wanted), held), stamp)
 
 
 def repair(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
@@ -99,6 +111,17 @@ def append_missing(
         return target.append(_rows_to_load(source, missing), stamp, batch_rows)
 
 
+def _as_table(source: DataFrame | SourceTable) -> SourceTable:
+    return SourceTable({"source": source}, "source") if isinstance(source, DataFrame) else source
+
+
+def _reload(source: SourceTable, target: Target, keys: DataFrame, stamp: Stamp) -> Change:
+    with key_set(keys) as changed:
+        if not changed.size:
+            return target.record_empty_load(stamp)
+        return target.merge(changed, _rows_to_load(source.rows_of(changed), changed), stamp)
+
+
 def _rows_to_load(source: DataFrame, keys: KeySet) -> DataFrame:
     """The sanitised source rows of the keys, rebalanced so that a few from each scan task do not each get a file."""
     return keys.matching(sanitize_text(source)).hint("rebalance")

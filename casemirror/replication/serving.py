@@ -22,9 +22,9 @@ def serve_toxicology(source: Tables, store: TableStore, prefixes: Sequence[str],
     def is_complete_after_update(name: str) -> bool:
         frame, target, key = source[name], store.table(name), TOXICOLOGY_TABLES[name]
         if key is None or refresh.schema_changed(frame, target):
-            refresh.rebuild(frame, target)
+            refresh.rebuild(frame, target, merge_column=key)
         else:
-            refresh.reconcile(frame, target, [key])
+            refresh.reconcile(refresh.SourceTable(source, name), target, [key])
         return target.row_count() == row_count(source, name)
 
     complete = run_together(store.spark, is_complete_after_update, TOXICOLOGY_TABLES)

@@ -40,12 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the frame's size, which is huge if it has none. Nothing is read."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within the session's limit, so that a join will broadcast it."""
     setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= int(number) * 1024 ** ("", *"kmgtp").index(unit)
+    return estimated_bytes(frame) <= int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

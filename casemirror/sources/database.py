@@ -4,32 +4,44 @@ Rows move between the database and the executors. Only catalog lookups, statemen
 use a connection of the Spark application itself, so the JDBC jar must be on its class path too.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named
+from casemirror.operators.digests import ROWS
 from casemirror.operators.key_sets import KeySet
+from casemirror.operators.stacking import stack
 from casemirror.sources.key_filters import filter_column, key_filter
 from casemirror.sources.key_ranges import ROW_COUNT, even_ranges
+from casemirror.sources.products import PRODUCTS, STANDARD, Product
 from casemirror.sources.schemas import SQL_DIALECT, SQL_TYPE, mark_keys, with_metadata
 from casemirror.sources.tables import Tables, literal_rows
 from casemirror.sources.targets import RowCountError
 
+TYPE_COLUMNS = "data_type string, character_maximum_length int, numeric_precision int, numeric_scale int"
 CATALOG_COLUMNS = (
-    "table_schema string, table_name string, column_name string, ordinal_position int, data_type string, "
-    "character_maximum_length int, numeric_precision int, numeric_scale int, constraint_name string"
+    f"table_schema string, table_name string, column_name string, ordinal_position int, {TYPE_COLUMNS}, "
+    "constraint_name string"
 )
 
 # JDBC reports unlimited text as having about this length or twice as much.
 UNLIMITED_LENGTH = 2**30 - 1
 
-# The longest VARCHAR that all common databases accept.
-COMPARABLE_LENGTH = 4_000
+# Text keys are compared as VARCHAR, and this is the longest that all common databases accept.
+LONGEST_KEY = 4_000
+
+
+class KeyTooLongError(ValueError):
+    """A text key is too long for the database to compare it whole."""
+
+    def __init__(self, column: str):
+        super().__init__(f"The key column {column} holds a text of over {LONGEST_KEY} characters")
 
 
 class Database(Tables):
@@ -37,6 +49,7 @@ class Database(Tables):
 
     `properties` go to the connection, for instance `user` and `password`. Writes use at most `connections`
     connections. Reads are divided into about that many parts, or more to stay near `task_rows` rows each.
+    `product` describes a database that is not among the known `PRODUCTS`.
     """
 
     def __init__(
@@ -47,6 +60,7 @@ class Database(Tables):
         schema: str | None = None,
         connections: int = 8,
         task_rows: int = 2_000_000,
+        product: Product | None = None,
     ):
         self.spark = spark
         self._url = url
@@ -58,6 +72,7 @@ class Database(Tables):
             self._quote_mark = connection.getMetaData().getIdentifierQuoteString().strip()
             self.dialect = connection.getMetaData().getDatabaseProductName()
             wanted = schema or connection.getSchema()
+        self.product = product or PRODUCTS.get(self.dialect, STANDARD)
         schemas = [name for (name,) in self._metadata(lambda catalog: catalog.getSchemas(), "TABLE_SCHEM")]
         self.schema = wanted and (_find(wanted, schemas) or wanted)
 
@@ -79,11 +94,7 @@ class Database(Tables):
         The read is divided by an integer column, a key if possible, into parts of about equal size.
         """
         keys = self._key_constraints(self._stored_name(name))
-        integers = [field.name for field in self._read(name).schema if isinstance(field.dataType, IntegralType)]
-        divider = next((key for key in (*keys, *integers) if key in integers), None)
-        table, sizes = self.sql_name(name), (self._connections, self._task_rows)
-        predicates = even_ranges(self.fetch, table, self.quoted(divider), *sizes) if divider else None
-        frame = mark_keys(self._with_sql_types(self._read(name, predicates), name), keys)
+        frame = mark_keys(self._with_sql_types(self._read(name, self._parts(name, self._task_rows)), name), keys)
         return self._unshifted(frame.select(*map(named, columns)) if columns else frame)
 
     def read_keys(self, name: str, keys: KeySet) -> DataFrame:
@@ -97,6 +108,32 @@ class Database(Tables):
         conditions, is_own = key_filter(keys, column, self.quoted(column))
         return self._unshifted(self._read(name, conditions)).where(is_own).coalesce(self._connections)
 
+    def key_counts(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The table's keys with their numbers of rows as `ROWS`, counted by the database. Nothing else leaves it.
+
+        Each connection counts a part of the table, so a key can come once for each. Text is told apart exactly, and a
+        key that is too long for that is an error.
+        """
+        table, schema = self.sql_name(name), self.schema_of(name)
+        texts = [key for key in keys if isinstance(schema[key].dataType, StringType)]
+        lengths = {key: self.product.text_length.format(self.quoted(key)) for key in texts}
+        for key in filter(lambda key: _is_long_text(schema[key]), texts):
+            [(longest,)] = self.fetch(f"SELECT MAX({lengths[key]}) FROM {table}")
+            if int(longest or 0) > LONGEST_KEY:
+                raise KeyTooLongError(key)
+
+        terms = [*(self.comparable(self.quoted(key), schema[key]) for key in keys), *lengths.values()]
+        aliases = [self.quoted(f"key_{index}") for index in range(len(terms))]
+        selected = ", ".join(f"{term} AS {alias}" for term, alias in zip(terms, aliases, strict=True))
+        counted = stack(
+            self.query(
+                f"SELECT {', '.join(aliases[: len(keys)])}, {ROW_COUNT} AS key_rows "
+                f"FROM (SELECT {selected} FROM {table} WHERE {part}) keyed GROUP BY {', '.join(aliases)}"
+            )
+            for part in self._parts(name, task_rows=2**63) or ["1 = 1"]
+        )
+        return counted.toDF(*keys, ROWS).withColumn(ROWS, named(ROWS).cast("bigint"))
+
     def query(self, text: str, divide_by: str | None = None) -> DataFrame:
         """The result of a query in the database's own dialect.
 
@@ -129,13 +166,33 @@ class Database(Tables):
         """A table's full name for use in SQL, in its stored spelling if it exists."""
         return self._qualified(_find(name, self._table_names()) or name)
 
-    def comparable(self, name: str, column: str) -> str:
-        """A table's column for use in an SQL comparison. Databases that hold text as CLOB cannot compare that."""
-        table = self.sql_name(name)
-        value = f"{table}.{self.quoted(column)}"
-        with self._connect() as connection, _prepare(connection, f"SELECT {value} FROM {table}") as statement:
-            is_clob = statement.getMetaData().getColumnTypeName(1).upper().endswith("CLOB")
-        return f"CAST({value} AS VARCHAR({COMPARABLE_LENGTH}))" if is_clob else value
+    def comparable(self, value: str, column: StructField) -> str:
+        """A value of one of the database's columns in a form that SQL can compare, and that tells case apart.
+
+        Two texts are equal only if their lengths are too: SQL pads the shorter one with spaces, and of a text type
+        that cannot be compared at all, this gives the first `LONGEST_KEY` characters.
+        """
+        if not isinstance(column.dataType, StringType):
+            return value
+        short = f"CAST({value} AS {self.product.varchar}({LONGEST_KEY}))" if _is_long_text(column) else value
+        return self.product.exact_text.format(short)
+
+    def types_for(self, schema: StructType) -> dict[str, str] | None:
+        """The full type that each column of a database's table gets here, with its length, precision and scale.
+
+        None for a source that does not know its full types, or if this product's are not known. A column of
+        another product that this one cannot hold is an error.
+        """
+        dialects = {field.metadata.get(SQL_DIALECT) for field in schema}
+        if dialects == {self.dialect}:
+            return {field.name: field.metadata[SQL_TYPE] for field in schema}
+        if None in dialects or not self.product.types:
+            return None
+        catalog = literal_rows(self.spark, map(_catalog_row, schema), f"column_name string, {TYPE_COLUMNS}")
+        types = dict(catalog.select("column_name", self.product.target_type()).collect())
+        if lacking := [f"{name} {schema[name].metadata[SQL_TYPE]}" for name, kind in types.items() if kind is None]:
+            raise ValueError(f"{self.dialect} has no type that holds {', '.join(lacking)}")
+        return types
 
     def fetch(self, query: str, *values: object) -> list[tuple[str | None, ...]]:
         """The few rows of a query, as text. `values` fill its `?` markers."""
@@ -170,36 +227,44 @@ class Database(Tables):
         if name in self:
             self.execute(f"DROP TABLE {self.sql_name(name)}")
 
-    def create_table(self, name: str, schema: StructType, overwrite: bool = True) -> None:
-        """Create an empty typed table. An existing one is dropped first or, without `overwrite`, an error."""
+    def create_table(
+        self, name: str, schema: StructType, overwrite: bool = True, types: Mapping[str, str] | None = None
+    ) -> None:
+        """Create an empty table with the full `types` by column, or else with Spark's for the schema.
+
+        An existing one is dropped first or, without `overwrite`, an error.
+        """
         if name in self and not overwrite:
             raise ValueError(f"Table {name} exists already")
         no_rows = self._unshifted(literal_rows(self.spark, [], schema))
         self.drop_table(name)
-        no_rows.write.jdbc(self._url, self._qualified(name), properties=self._options)
-
-    def create_copy(self, name: str, schema: StructType) -> None:
-        """Create an empty table with the full types of a source in this dialect; for other sources, with Spark's."""
-        if all(field.metadata.get(SQL_DIALECT) == self.dialect for field in schema):
-            columns = ", ".join(f"{self.quoted(field.name)} {field.metadata[SQL_TYPE]}" for field in schema)
+        if types:
+            columns = ", ".join(f"{self.quoted(column)} {kind}" for column, kind in types.items())
             self.execute(f"CREATE TABLE {self._qualified(name)} ({columns})")
         else:
-            self.create_table(name, schema, overwrite=False)
+            no_rows.write.jdbc(self._url, self._qualified(name), properties=self._options)
 
     def append(self, frame: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> None:
         """Insert rows by column name, in batches of at most `batch_rows`."""
         options = {**self._options, "batchsize": str(batch_rows), "numPartitions": str(self._connections)}
         self._unshifted(frame).write.jdbc(self._url, self.sql_name(name), "append", options)
 
-    def load(self, frame: DataFrame, name: str, batch_rows: int = BATCH_ROWS, attempts: int = 3) -> int:
-        """Drop the table if present, create it with the frame's columns, insert all rows and count them.
+    def load(
+        self,
+        frame: DataFrame,
+        name: str,
+        batch_rows: int = BATCH_ROWS,
+        attempts: int = 3,
+        types: Mapping[str, str] | None = None,
+    ) -> int:
+        """Drop the table if present, create it with the frame's columns and any `types`, insert all rows and count them.
 
         Each task inserts in one transaction, but one whose executor is lost just after committing is run
         again and inserts twice. The count reveals that, and the load then starts over.
         """
         expected = frame.count()
         for _ in range(attempts):
-            self.create_table(name, frame.schema, overwrite=True)
+            self.create_table(name, frame.schema, types=types)
             self.append(frame, name, batch_rows)
             if self.row_count(name) == expected:
                 return expected
@@ -210,6 +275,13 @@ class Database(Tables):
         [(rows,)] = self.fetch(f"SELECT {ROW_COUNT} FROM {self.sql_name(name)}")
         return int(rows or 0)
 
+    def _parts(self, name: str, task_rows: int) -> list[str] | None:
+        """Conditions that divide a table evenly by an integer column, a key if possible; None if it has none."""
+        integers = [field.name for field in self._read(name).schema if isinstance(field.dataType, IntegralType)]
+        preferred = (*self._key_constraints(self._stored_name(name)), *integers)
+        divider = next((self.quoted(column) for column in preferred if column in integers), None)
+        return divider and even_ranges(self.fetch, self.sql_name(name), divider, self._connections, task_rows)
+
     def _read(self, name: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self._url, self.sql_name(name), predicates=predicates, properties=self._options)
 
@@ -298,6 +370,17 @@ def _declaration(dialect: str, type_name: str, size: str | None, digits: str | N
     return name.replace("()", f"({length})") if "()" in name else f"{name}({length})"
 
 
+def _catalog_row(column: StructField) -> tuple:
+    """The name and the `TYPE_COLUMNS` of a column that has been read from a database."""
+    product, declared = PRODUCTS.get(column.metadata[SQL_DIALECT], STANDARD), column.metadata[SQL_TYPE]
+    name, size, digits = re.fullmatch(r"(.*?)(?:\((?:([0-9]+)|MAX)(?:,([0-9]+))?\))?", declared).groups()
+    return column.name, product.catalog_type(name), *_type_sizes(name, size or "0", digits)
+
+
+def _is_long_text(column: StructField) -> bool:
+    return bool(re.search("LOB|LONG|TEXT|MAX", column.metadata[SQL_TYPE]))
+
+
 def _prepare(connection: JavaObject, text: str, *values: object) -> closing:
     statement = connection.prepareStatement(text)
     for position, value in enumerate(values, start=1):

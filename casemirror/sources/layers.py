@@ -1,4 +1,4 @@
-"""A table's rows as plain folders of added rows and of deleted keys, which one join puts together."""
+"""A table's rows as plain folders of added rows and of deleted keys, which joins put together."""
 
 import json
 from collections import defaultdict
@@ -14,14 +14,20 @@ from casemirror.functions.columns import is_true, named
 from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
 from casemirror.operators.stacking import stack
+from casemirror.sources.buckets import drop_keys_by_bucket, read_buckets
 from casemirror.sources.formats import read_files
 
 
 class Layer(NamedTuple):
-    """A folder of rows or, if it has `key_columns` in DDL form, of keys whose rows in earlier layers are deleted."""
+    """A folder of rows or, if it has `key_columns` in DDL form, of keys whose rows in earlier layers are deleted.
+
+    The rows of a table's first layer can lie in a number of `buckets` by the column `bucketed_by`.
+    """
 
     path: str
     key_columns: str | None = None
+    bucketed_by: str | None = None
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,35 +54,64 @@ class Contents:
         """The layers of keys."""
         return [layer for layer in self.layers if layer.key_columns]
 
+    @property
+    def merge_column(self) -> str | None:
+        """The column to bucket by: the first of those that most merges have matched on, or else the present one."""
+        matched = [name for layer in self.deletions for name in StructType.fromDDL(layer.key_columns).names]
+        return max(matched, key=matched.count, default=self.layers[0].bucketed_by if self.layers else None)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows that no later layer deletes. Only keys too many to broadcast make this shuffle them."""
-        if not self.deletions:
-            return read_files(spark, self.paths, self.file_format, self.schema)
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        added = [rows.select("*", place, F.lit(age).alias("_added")) for age, rows in self._runs(spark).get(None, [])]
-        if not added:
-            return read_files(spark, [], self.file_format, self.schema)
-        rows = stored = stack(added)
-        for keys in self.deleted_keys(spark):
-            names = keys.columns[:-1]
-            rows = spread_join(rows, keys, names, "left", by="_place", nullable=names, hot=HotKeys(stored, names))
-            rows = rows.where(~is_true(F.col("_deleted") > F.col("_added"))).drop("_deleted")
-        return rows.drop("_place", "_added")
-
-    def deleted_keys(self, spark: SparkSession) -> list[DataFrame]:
-        """Per set of key columns, the distinct keys, followed by `_deleted`: how late each was last deleted."""
-        return [
-            stack(keys.withColumn("_deleted", F.lit(age)) for age, keys in runs)
-            .groupBy(*map(named, runs[0][1].columns))
-            .agg(F.max("_deleted").alias("_deleted"))
-            for key_columns, runs in self._runs(spark).items()
-            if key_columns
-        ]
+        """The rows that no later layer deletes.
+
+        Buckets are never shuffled for keys that include their column. Other rows are only if keys that were deleted
+        after them are too many to broadcast.
+        """
+        runs = self._runs(spark)
+        added, deleted = runs.pop(None, []), [_latest_deletions(scans) for scans in runs.values()]
+        last_deletion = max((age for scans in runs.values() for age, _ in scans), default=0)
+        parts = [self._bucketed_rows(spark, layer, deleted) for layer in self.layers[:1] if layer.buckets]
+        if exposed := [(age, rows) for age, rows in added if age < last_deletion]:
+            parts.append(_not_deleted_since(exposed, deleted))
+        parts += [rows for age, rows in added if age >= last_deletion]
+        return stack(parts) if parts else read_files(spark, [], self.file_format, self.schema)
+
+    def _bucketed_rows(self, spark: SparkSession, base: Layer, deleted: list[DataFrame]) -> DataFrame:
+        rows = read_buckets(spark, base.path, self.schema, base.bucketed_by, base.buckets)
+        key_sets = [keys.drop("_deleted") for keys in deleted]
+        unaligned = [keys for keys in key_sets if base.bucketed_by not in keys.columns]
+        hot = HotKeys(rows, *[keys.columns for keys in unaligned])
+        for keys in key_sets:
+            if base.bucketed_by in keys.columns:
+                rows = drop_keys_by_bucket(rows, keys, base.bucketed_by)
+        for keys in unaligned:
+            rows = spread_join(rows, keys, keys.columns, "left_anti", nullable=keys.columns, hot=hot)
+        return rows
 
     def _runs(self, spark: SparkSession) -> dict[str | None, list[tuple[int, DataFrame]]]:
-        """Consecutive layers of one kind as one numbered scan, by their key columns."""
+        """Consecutive layers of one kind, other than a bucketed base, as one numbered scan, by their key columns."""
+        plain = [layer for place, layer in enumerate(self.layers) if place or not layer.buckets]
         runs = defaultdict(list)
-        for age, (key_columns, layers) in enumerate(groupby(self.layers, lambda layer: layer.key_columns)):
+        for age, (key_columns, layers) in enumerate(groupby(plain, lambda layer: layer.key_columns)):
             schema = StructType.fromDDL(key_columns) if key_columns else self.schema
-            runs[key_columns].append((age, read_files(spark, [layer.path for layer in layers], "parquet", schema)))
+            paths = [layer.path for layer in layers]
+            runs[key_columns].append((age, read_files(spark, paths, self.file_format, schema)))
         return runs
+
+
+def _latest_deletions(scans: list[tuple[int, DataFrame]]) -> DataFrame:
+    """The distinct keys of numbered scans, followed by `_deleted`: how late each was last deleted."""
+    keys = stack(keys.withColumn("_deleted", F.lit(age)) for age, keys in scans)
+    if len(scans) == 1:
+        return keys
+    return keys.groupBy(*map(named, keys.columns[:-1])).agg(F.max("_deleted").alias("_deleted"))
+
+
+def _not_deleted_since(scans: list[tuple[int, DataFrame]], deleted: list[DataFrame]) -> DataFrame:
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+    rows = stack(rows.select("*", place, F.lit(age).alias("_added")) for age, rows in scans)
+    hot = HotKeys(rows, *[keys.columns[:-1] for keys in deleted])
+    for keys in deleted:
+        names = keys.columns[:-1]
+        rows = spread_join(rows, keys, names, "left", by="_place", nullable=names, hot=hot)
+        rows = rows.where(~is_true(F.col("_deleted") > F.col("_added"))).drop("_deleted")
+    return rows.drop("_place", "_added")

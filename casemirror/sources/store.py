@@ -2,17 +2,16 @@
 
 Spark cannot change Parquet in place, and overwriting a folder destroys it before the new data is safe.
 So every change writes only new folders, of the rows it adds and the keys it deletes, and last of all a small
-record `_versions/<N>.json` that names them. The highest record is the table. A failed write has no record and
-is never read. Nothing is overwritten or removed.
+record `_versions/<N>.json` that lists all the table's folders. The highest record is the table. A failed write has
+no record and is never read. Nothing is overwritten or removed, and `upkeep.compact` keeps the list short.
 """
 
 import json
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,20 +21,16 @@ from pyspark.sql.types import StructType
 
 from casemirror.files import Folder
 from casemirror.functions.columns import observed
+from casemirror.operators.digests import one_per_row
 from casemirror.operators.key_sets import KeySet
-from casemirror.session import run_together
+from casemirror.session import fits_broadcast, run_together
+from casemirror.sources.buckets import CROWDED, EVEN, write_buckets
 from casemirror.sources.formats import detect_format, file_uris, read_files, write_files
 from casemirror.sources.layers import Contents, Layer
-from casemirror.sources.schemas import conform
+from casemirror.sources.schemas import conform, same_columns
 from casemirror.sources.tables import Tables
 from casemirror.sources.targets import UNSTAMPED, Change, RowCountError, Stamp
 
-# After this many merges, the next also writes their layers again as one, so that the plan of a read stays small.
-MOST_DELETIONS = 10
-
-# A record that only adds to the one before names just the additions. Every so many are complete all the same.
-COMPLETE_RECORD_EVERY = 100
-
 
 @dataclass(frozen=True)
 class Version(Change):
@@ -59,7 +54,6 @@ class StoredTable:
         self.path = self.folder.path
         self.name = self.path.rpartition("/")[2]
         self._last_seen = Version()
-        self._record = lru_cache(lambda number: json.loads(self.folder.read_text(_record_name(number))))
 
     def latest(self) -> Version:
         """The newest version, or an empty one for a table never written. Only the first call lists the records."""
@@ -87,6 +81,10 @@ class StoredTable:
         """The columns and their types."""
         return self.contents().schema
 
+    def has_columns(self, schema: StructType) -> bool:
+        """Whether the table exists with the column names and types that a copy of such rows would get."""
+        return self.exists() and same_columns(schema, self.schema())
+
     def row_count(self) -> int:
         """The number of rows; 0 for an absent table. Reads no data."""
         return self.latest().rows
@@ -95,6 +93,10 @@ class StoredTable:
         """The table as it is now. Later changes do not affect the frame."""
         return self.contents().read(self.spark)
 
+    def key_counts(self, keys: Sequence[str], folder: str) -> DataFrame:
+        """The key columns, each row counting once. Spark scans them where they lie, and stores nothing in `folder`."""
+        return one_per_row(self.read(), keys)
+
     def read_since(self, counter: str, least: int) -> DataFrame:
         """The table without the files that it already had while a rising progress counter was below `least`."""
         latest = self.latest()
@@ -135,13 +137,19 @@ class StoredTable:
         stamp: Stamp = UNSTAMPED,
         file_format: str = "parquet",
         expected_rows: int | None = None,
+        merge_column: str | None = None,
     ) -> Version:
         """Replace schema and rows by a frame or by written files.
 
-        With `expected_rows` the files are read back first, and any other count leaves the old table in place.
+        With `expected_rows` the files are read back first, and any other count leaves the old table in place. Name
+        as `merge_column` a column with few rows per value on which later merges will match, to have a large table
+        written as Parquet in buckets by it.
         """
         base = self.latest()
-        written = rows if isinstance(rows, Contents) else self._write(rows, file_format)
+        if isinstance(rows, Contents):
+            written = rows
+        else:
+            written = self._write_buckets(rows, merge_column) or self._write(rows, file_format)
         if expected_rows is not None and (found := written.read(self.spark).count()) != expected_rows:
             raise RowCountError(f"Wrote {found} rows to {self.path} instead of {expected_rows}")
         return self._commit(base, written, base.rows, written.rows, stamp)
@@ -152,6 +160,14 @@ class StoredTable:
         written = self._write(change(self._required(base).read(self.spark)))
         return self._commit(base, written, base.rows, written.rows, stamp)
 
+    def fold(self) -> Version:
+        """Write the same rows again as one folder, in buckets if the table is large and is being merged into."""
+        base = self.latest()
+        contents = self._required(base)
+        rows = contents.read(self.spark)
+        written = self._write_buckets(rows, contents.merge_column) or self._write(rows.hint("rebalance"))
+        return self._commit(base, written, base.rows, written.rows)
+
     def append(self, rows: DataFrame | Contents, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Version:
         """Add written files, or a frame by column name with at most `batch_rows` to a file. Stored ones stay."""
         base = self.latest()
@@ -168,12 +184,13 @@ class StoredTable:
     def merge(self, keys: KeySet, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Version:
         """Delete every row that has one of the keys and add `incoming`, as one change.
 
-        Only the keys and `incoming` are written. Of the stored rows, only the key columns are read, to count them.
+        Only the keys and `incoming` are written. Unless the keys know how many rows they have here, those are counted
+        from the key columns, in the buckets that can hold them.
         """
         base = self.latest()
-        before = self._with_few_deletions(self._columnar(base))
+        before = self._columnar(base)
         steps = (
-            lambda: keys.count_matching(before.read(self.spark)),
+            lambda: keys.count_matching(before.read(self.spark)) if keys.held_rows is None else keys.held_rows,
             lambda: self._write_keys(keys.rows),
             lambda: None if incoming is None else self._write(conform(incoming, before.schema)),
         )
@@ -195,39 +212,28 @@ class StoredTable:
     def _write_keys(self, keys: DataFrame) -> Layer:
         return Layer(*self._write(keys).paths, keys.schema.toNullable().toDDL())
 
-    def _with_few_deletions(self, contents: Contents) -> Contents:
-        """The same rows. The layers from before the first merge, which hold most of them, are never written again."""
-        if len(contents.deletions) < MOST_DELETIONS:
-            return contents
-        first = contents.layers.index(contents.deletions[0])
-        merged = replace(contents, layers=contents.layers[first:])
-        deletions = [self._write_keys(keys.drop("_deleted")) for keys in merged.deleted_keys(self.spark)]
-        added = self._write(merged.read(self.spark).hint("rebalance"))
-        return replace(contents, layers=(*contents.layers[:first], *deletions, *added.layers))
+    def _write_buckets(self, frame: DataFrame, column: str | None) -> Contents | None:
+        """None without a column, or for a table so small that no join would have to shuffle much of it."""
+        if column is None or fits_broadcast(frame):
+            return None
+        path = self.folder.path_of(self.new_folder_name())
+        even_rows, buckets, crowded_rows = write_buckets(frame, path, column)
+        parts = {Layer(f"{path}/{EVEN}", None, column, buckets): even_rows, Layer(f"{path}/{CROWDED}"): crowded_rows}
+        return Contents(tuple(filter(parts.get, parts)), frame.schema.toNullable().json(), sum(parts.values()))
 
     def _commit(
         self, base: Version, contents: Contents | None, deleted: int, loaded: int | None, stamp: Stamp = UNSTAMPED
     ) -> Version:
         at = stamp.at.isoformat() if stamp.at else None
         version = Version(base.number + 1, deleted, loaded, at, contents, {**base.progress, **stamp.progress})
-        earlier = base.contents.layers if base.contents and version.number % COMPLETE_RECORD_EVERY else ()
-        extends = bool(earlier and contents and contents.layers[: len(earlier)] == earlier)
-        record = version
-        if extends:
-            additions = replace(contents, layers=contents.layers[len(earlier) :])
-            record = replace(version, contents=additions, progress=dict(stamp.progress))
-        self.folder.create_text(_record_name(version.number), json.dumps({**asdict(record), "extends": extends}))
+        self.folder.create_text(_record_name(version.number), json.dumps(asdict(version)))
         return version
 
     def _version(self, number: int) -> Version:
-        record = self._record(number)
-        earlier = self._version(number - 1) if record["extends"] else Version()
-        contents = record["contents"]
-        if contents:
-            layers = (*(earlier.contents.layers if earlier.contents else ()), *map(Layer._make, contents["layers"]))
-            contents = Contents(**{**contents, "layers": layers})
-        progress = {**earlier.progress, **record["progress"]}
-        return Version(number, record["deleted"], record["loaded"], record["at"], contents, progress)
+        record = json.loads(self.folder.read_text(_record_name(number)))
+        if contents := record["contents"]:
+            record["contents"] = Contents(**{**contents, "layers": tuple(map(Layer._make, contents["layers"]))})
+        return Version(**record)
 
     def _required(self, version: Version) -> Contents:
         if version.contents is None:

@@ -4,10 +4,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casemirror.files import Folder, literal_path
+from casemirror.operators.stacking import stack
 
 # What jobs read from: a folder, a database or a plain dict of DataFrames, keyed by lower-case name.
 Tables = Mapping[str, DataFrame]
@@ -30,7 +32,15 @@ class FolderTables(Tables):
 
     def row_count(self, name: str) -> int:
         """A table's number of rows, from the file footers."""
-        return self._folder.spark.read.schema(StructType()).parquet(literal_path(self.path_of(name))).count()
+        return self.row_counts([name])[0]
+
+    def row_counts(self, names: Sequence[str]) -> list[int]:
+        """The numbers of rows of one or more tables, all from one query over the file footers."""
+        reader = self._folder.spark.read.schema(StructType())
+        scans = [reader.parquet(literal_path(self.path_of(name))) for name in names]
+        rows = stack(scan.select(F.lit(place).alias("table")) for place, scan in enumerate(scans))
+        found = dict(rows.groupBy("table").count().collect())
+        return [found.get(place, 0) for place in range(len(names))]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._folder.spark.read.parquet(literal_path(self.path_of(name)))

@@ -52,14 +52,20 @@ class Target(Protocol):
     def schema(self) -> StructType:
         """The columns and their types."""
 
+    def has_columns(self, schema: StructType) -> bool:
+        """Whether the table exists with the column names and types that a copy of such rows would get."""
+
     def row_count(self) -> int:
         """The number of rows; 0 for an absent table."""
 
     def read(self) -> DataFrame:
         """The current rows."""
 
-    def replace(self, rows: DataFrame, stamp: Stamp = UNSTAMPED) -> Change:
-        """Replace schema and rows."""
+    def key_counts(self, keys: Sequence[str], folder: str) -> DataFrame:
+        """The keys with their numbers of rows, for `uneven_keys`. What is costly to read twice is kept in `folder`."""
+
+    def replace(self, rows: DataFrame, stamp: Stamp = UNSTAMPED, *, merge_column: str | None = None) -> Change:
+        """Replace schema and rows. The place may arrange them for later merges that match on `merge_column`."""
 
     def append(self, rows: DataFrame, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Change:
         """Add rows by column name, in batches of at most `batch_rows`."""

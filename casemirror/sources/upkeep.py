@@ -1,22 +1,33 @@
-"""Upkeep of stored tables, to be run between the jobs that write them."""
+"""Upkeep of stored tables, to be run between the changes to them."""
 
 import re
 
 from casemirror.sources.store import StoredTable
 
+# Unless told otherwise, runs and streams fold a table once it lies in more folders than this. A merge adds two.
+MAX_FOLDERS = 40
+
 
 def unused_folders(table: StoredTable) -> list[str]:
     """The folders of replaced and failed writes, for a retention policy to expire. None is being written."""
     latest = table.latest()
+    paths = latest.contents.paths if latest.contents else ()
+    in_use = {path.removeprefix(f"{table.path}/").partition("/")[0] for path in paths}
     folders = filter(None, (re.fullmatch(r"v([0-9]+)-[0-9a-f]+", name) for name in table.folder.names()))
-    settled = {table.folder.path_of(folder.group()) for folder in folders if int(folder.group(1)) <= latest.number}
-    return sorted(settled - set(latest.contents.paths if latest.contents else ()))
+    settled = {folder.group() for folder in folders if int(folder.group(1)) <= latest.number}
+    return [table.folder.path_of(name) for name in sorted(settled - in_use)]
+
 
+def compact(table: StoredTable, max_folders: int | None, if_merged: bool = False) -> bool:
+    """Fold a table that lies in more than `max_folders` or, `if_merged`, has deleted keys. Says whether it did.
 
-def compact(table: StoredTable, max_folders: int) -> bool:
-    """Fold a table into one folder of evenly sized files if it has deleted keys or more than `max_folders`."""
+    A table that has been merged into is written in buckets for its further merges, any other as evenly sized files.
+    Folding rewrites all rows, so the limit weighs that against the cost of reading. None sets no limit.
+    """
     contents = table.latest().contents
-    fragmented = bool(contents and (contents.deletions or len(contents.layers) > max_folders))
-    if fragmented:
-        table.rewrite(lambda rows: rows.hint("rebalance"))
-    return fragmented
+    if contents is None:
+        return False
+    due = (max_folders is not None and len(contents.layers) > max_folders) or (if_merged and bool(contents.deletions))
+    if due:
+        table.fold()
+    return due

@@ -4,7 +4,7 @@ Spark hands a batch over again if it was stopped before saving its progress. Eac
 the number of the last batch together with the rows that batch wrote, and skips what it has seen.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from casemirror.files import literal_path
 from casemirror.sources.store import StoredTable
 from casemirror.sources.targets import Stamp
+from casemirror.sources.upkeep import MAX_FOLDERS, compact
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
@@ -48,22 +49,27 @@ class Schedule:
     """Where a stream saves its progress, and how often it looks for input, such as '1 minute'.
 
     Without an interval it takes what has arrived and stops. With an empty `checkpoint` folder it is a new
-    stream to its tables, even under an old path.
+    stream to its tables, even under an old path. After each batch, a table that has come to lie in more than
+    `max_folders` is folded; None leaves that to `upkeep.compact`.
     """
 
     checkpoint: str
     interval: str | None = None
+    max_folders: int | None = MAX_FOLDERS
 
-    def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
-        """Start or resume the stream, passing each micro-batch to `handle`."""
+    def start(
+        self, stream: DataFrame, handle: Callable[[Batch], None], tables: Sequence[StoredTable] = ()
+    ) -> StreamingQuery:
+        """Start or resume the stream, passing each micro-batch to `handle`, which writes the `tables`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # The first batch can begin before `start` has returned the stream's id.
         stream_id: Future[str] = Future()
-        query = (
-            stream.writeStream.foreachBatch(lambda rows, number: handle(Batch(rows, stream_id.result(), number)))
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+
+        def run_batch(rows: DataFrame, number: int) -> None:
+            handle(Batch(rows, stream_id.result(), number))
+            for table in tables:
+                compact(table, self.max_folders)
+
+        query = stream.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=self.checkpoint)
         stream_id.set_result(str(query.id))
         return query

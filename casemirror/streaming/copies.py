@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemirror.plans.changes import audits_of
 from casemirror.replication.control import CopyLog
-from casemirror.replication.refresh import key_reader, reload_keys
+from casemirror.replication.refresh import SourceTable, reload_keys
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import Tables
 from casemirror.streaming.batches import Batch, Schedule
@@ -33,9 +33,10 @@ def follow_audits(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(target):
             ids = audits_of(batch.rows, table).select(F.col("table_id").alias(id_column))
-            reload_keys(key_reader(source, table), target, ids, batch.stamp(clock()))
+            reload_keys(SourceTable(source, table), target, ids, batch.stamp(clock()))
         log.catch_up({table: target})
+        log.compact(schedule.max_folders)
 
     if not target.exists():
         target.create(source[table].schema)
-    return schedule.start(audits, apply)
+    return schedule.start(audits, apply, [target])

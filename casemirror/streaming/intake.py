@@ -31,7 +31,7 @@ def alert_on_keywords(
 
     if not alerts.exists():
         alerts.create(alerted(literal_rows(alerts.spark, [], noted.schema)).schema)
-    return schedule.start(noted, raise_alerts)
+    return schedule.start(noted, raise_alerts, [alerts])
 
 
 def ingest_lab_results(
@@ -64,4 +64,4 @@ def ingest_lab_results(
         schema = cleaned(literal_rows(accepted.spark, [], results.schema)).schema
         accepted.create(schema)
         quarantine.create(schema)
-    return schedule.start(results, store)
+    return schedule.start(results, store, [accepted, quarantine])

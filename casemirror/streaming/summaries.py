@@ -113,7 +113,7 @@ def maintain_summaries(
     for summary, table in tables.items():
         if not table.exists():
             table.create(summary.combine(summary.partial(no_audits)).schema)
-    return schedule.start(audits, store)
+    return schedule.start(audits, store, [history, *tables.values()])
 
 
 def _append_unseen(batch: Batch, history: StoredTable) -> None:

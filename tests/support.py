@@ -169,6 +169,29 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def steps_above(plan, scan):
+    """For each line of a plan that holds `scan`, the lines of the steps that its rows pass through."""
+    path, found = {}, []
+    for line in plan.splitlines():
+        if start := re.search(r"[A-Za-z*]", line):
+            path = {depth: step for depth, step in path.items() if depth < start.start()}
+            found += [list(path.values())] if scan in line else []
+            path[start.start()] = line
+    return found
+
+
+def shuffled_rows(frame):
+    """Run the frame without adaptive execution, and return how many rows its shuffles have written."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        total += step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        waiting += [step.children().apply(place) for place in range(step.children().size())]
+    return total
+
+
 @contextmanager
 def counting_jobs(spark):
     """Gives a list that, after the block, holds the ids of the Spark jobs that the block has started."""

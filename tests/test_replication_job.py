@@ -12,10 +12,11 @@ from casemirror.defaults import CASE_TABLES, CLOCK
 from casemirror.files import Folder
 from casemirror.replication.control import ControlTables
 from casemirror.replication.job import Replication, ReplicationError
+from casemirror.replication.outcome import table_outcomes
 from casemirror.replication.queries import replicate_tables
 from casemirror.sources.store import TableStore
 from tests.awkward import awkward_rows
-from tests.support import bag, clean, read_records, rows, table_of, write_tables
+from tests.support import bag, clean, counting_jobs, read_records, rows, table_of, write_tables
 
 HOUR = timedelta(hours=1)
 
@@ -73,7 +74,9 @@ def check_against_hand(spark, folder):
 
 
 def test_the_sample_tables_replicate_as_by_hand(spark, sample_dir):
-    assert check_against_hand(spark, sample_dir)["tox_results"] == "changed,changed,keyed"
+    with counting_jobs(spark) as jobs:
+        assert check_against_hand(spark, sample_dir)["tox_results"] == "changed,changed,keyed"
+    assert len(jobs) < 105
 
 
 def test_awkward_tables_replicate_as_by_hand_under_every_strategy(spark, tmp_path):
@@ -114,6 +117,14 @@ def test_the_rule_for_empty_copies_goes_by_the_recorded_count(spark, store):
     assert steps == [("emptied", "keyed", 0, 3), ("uncounted", "full", 3, 3), ("zero", "full", 3, 3)]
 
 
+def test_a_stale_row_in_a_rebuilt_table_is_reported(spark, store):
+    job = small_job(spark, store, {"a": spark.range(5), "b": spark.range(4)}, "a", "b", replace_table=True)
+    report = job.run()
+    store.table("a").replace(spark.range(1, 6))
+    outcomes = table_outcomes(job, report).select("to_table", "strategies", "stale_rows")
+    assert rows(outcomes) == [("a", "full", 1), ("b", "full", 0)]
+
+
 class Killed(BaseException):
     """The end of the process, which no handler sees."""
 

@@ -144,7 +144,8 @@ def test_a_merge_deletes_only_earlier_rows_until_compaction_folds_it_in(spark, s
     expected = bag([(1, "a"), (2, "b"), (3, "again"), (4, "d"), (5, "e")])
     assert (change.deleted, change.loaded, change.rows) == (3, 1, 4)
     assert bag(table.read()) == expected and earlier.count() == 6 and unused_folders(table) == []
-    assert compact(table, max_folders=50) and len(table.contents().layers) == 1
+    assert not compact(table, max_folders=50)
+    assert compact(table, max_folders=50, if_merged=True) and len(table.contents().layers) == 1
     assert bag(table.read()) == expected and len(unused_folders(table)) == 5
 
 
@@ -162,27 +163,27 @@ def test_a_merge_of_scattered_keys_writes_only_the_keys_and_their_new_rows(spark
     assert dict(rows(table.read().groupBy("note").count())) == {"old": 39_200, "new": 800}
 
 
-def test_many_merges_by_different_keys_stay_few_layers_over_the_same_base(spark, store, monkeypatch):
-    monkeypatch.setattr("casemirror.sources.store.MOST_DELETIONS", 3)
+@pytest.mark.usefixtures("either_join")
+def test_many_merges_by_different_keys_leave_the_base_as_it_is(spark, store):
     table, expected = store.table("t"), [(number, "abc"[number % 3]) for number in range(9)]
-    [base] = table.replace(notes(spark, *expected)).contents.layers
+    expected += [(number, "z") for number in range(100, 140)]
+    [base] = table.replace(notes(spark, *expected), merge_column="id").contents.layers
     for column, record in [(0, (1, "a")), (1, (9, "a")), (0, (9, "c")), (0, (4, "a")), (1, (1, "c")), (0, (4, "d"))]:
         with key_set(notes(spark, record).select(("id", "note")[column])) as keys:
             table.merge(keys, notes(spark, record))
         expected = [*(kept for kept in expected if kept[column] != record[column]), record]
     contents = store.table("t").contents()
-    assert contents.layers[0] == base and len(contents.deletions) == 3
+    assert contents.layers[0] == base and len(contents.deletions) == 6
     assert bag(store.table("t").read()) == bag(expected) and contents.rows == len(expected)
 
 
-def test_records_do_not_grow_with_the_changes_before_them(spark, store, monkeypatch):
-    monkeypatch.setattr("casemirror.sources.store.COMPLETE_RECORD_EVERY", 8)
+def test_the_highest_record_alone_describes_the_table(spark, store):
     table = store.table("t")
     written = table.replace(notes(spark, (1, "a"))).contents
     for number in range(8):
         table.append(written, Stamp(progress={f"target {number}": number}))
-    sizes = [record.stat().st_size for record in sorted(Path(store.path).glob("t/_versions/*.json"))]
-    assert len({*sizes[1:7], sizes[8]}) == 1
+    for record in sorted(Path(store.path).glob("t/_versions/*.json"))[:-1]:
+        record.write_text("")
     assert store.table("t").latest() == table.latest() and len(table.latest().progress) == 8
     assert store.table("t").contents().layers == written.layers * 9
 
