@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemirror.catalog.columns import catalog_side, describe_columns, schema_differences
 from casemirror.catalog.declared import declared_types
+from casemirror.catalog.definitions import define_targets
 from casemirror.catalog.drift import declaration_gaps, run_drift_check
 from casemirror.scratch import new_work_folder
+from casemirror.sources.products import DERBY
 from casemirror.sources.published import PublishedFolder
 from casemirror.sources.tables import FolderTables
 
@@ -38,3 +40,10 @@ def declared_schema_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared tables and columns that the source has dropped or retyped."""
     catalog = FolderTables(spark, data_dir)["catalog_columns"]
     return declaration_gaps(catalog_side(catalog, "source"), catalog_side(catalog, "declared"))
+
+
+def define_targets_across_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed column's type in an Apache Derby copy, and whether its table can be created there."""
+    tables, output = FolderTables(spark, data_dir), PublishedFolder(spark, new_work_folder(spark, "definitions"))
+    catalog = catalog_side(tables["catalog_columns"], "source")
+    return define_targets(tables["table_list"], catalog, DERBY, output).columns

@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casemirror import defaults
 from casemirror.catalog.columns import catalog_side
 from casemirror.catalog.declared import declared_catalog, load_declarations
+from casemirror.catalog.definitions import define_targets
 from casemirror.catalog.drift import run_drift_check
+from casemirror.extracts.deidentified import HIDING_ORDER, LEAST_GROUP, TRAITS, publish_deidentified
 from casemirror.extracts.flatten import store_flattened
 from casemirror.extracts.publish import Recipient, publish_extracts, publish_to_recipients
 from casemirror.plans.keys import SourceLayout
@@ -21,10 +23,13 @@ from casemirror.registry import find_queries
 from casemirror.replication.control import ControlTables
 from casemirror.replication.history import record_writes, start_history
 from casemirror.replication.job import Replication
+from casemirror.replication.relational import reconcile_databases
+from casemirror.replication.serving import toxicology_as_of
 from casemirror.session import build_session
 from casemirror.sources.database import Database
 from casemirror.sources.database_store import DatabaseStore
 from casemirror.sources.formats import write_files
+from casemirror.sources.products import PRODUCTS, Product
 from casemirror.sources.published import PublishedFolder
 from casemirror.sources.store import StoredSchema, TableStore
 from casemirror.sources.tables import FolderTables, Tables
@@ -85,6 +90,24 @@ def _replicate(spark: SparkSession, options: argparse.Namespace) -> int:
     return NEEDS_ATTENTION if report.still_differing else 0
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair one table's copy in a database from another database, by the keys whose row counts differ."""
+    source = Database(spark, options.source, options.connection, options.schema)
+    target = Database(spark, options.target, options.target_connection, options.to_schema)
+    log = ControlTables(TableStore(spark, options.store)).log
+    change = reconcile_databases(source, target, options.table, options.keys, log, datetime.now())
+    print(f"{change.deleted} rows deleted and {change.loaded} loaded")
+
+
+def _define(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Define the copies of the manifest's tables for another database product, and show those it cannot hold."""
+    manifest = ControlTables(TableStore(spark, options.store)).manifest.read()
+    output = PublishedFolder(spark, options.output)
+    refused = define_targets(manifest, _source_catalog(spark, options), options.product, output).not_creatable
+    refused.show(truncate=False)
+    return 0 if refused.isEmpty() else NEEDS_ATTENTION
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one table's copy current from audit files that arrive in an inbox."""
     store = TableStore(spark, options.store)
@@ -126,6 +149,15 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_to_recipients(_open_source(spark, options, options.schema), recipients)
 
 
+def _deidentify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the case file for outside researchers, and show how many cases it hides traits of."""
+    source, output = _open_source(spark, options, options.schema), PublishedFolder(spark, options.output)
+    release = publish_deidentified(source, output, options.hide, options.least_group)
+    for level, cases in enumerate(release.released):
+        print(f"{cases} cases released with {level} traits hidden")
+    print(f"{release.withheld} cases withheld")
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Record a table's writes in its history, which starts from the table as it is if there is none yet."""
     source = _open_source(spark, options, options.schema)
@@ -135,6 +167,13 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     record_writes(history, source[options.writes.lower()])
 
 
+def _reproduce(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the toxicology extract as it stood at earlier times, from the history of the results."""
+    history = TableStore(spark, options.store).table("tox_results", HISTORY_SCHEMA)
+    rows = toxicology_as_of(history, _open_source(spark, options, options.schema), options.times, options.years)
+    PublishedFolder(spark, options.output, "csv").publish("toxicology_as_of", rows)
+
+
 def _surveil(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save the day's keyword snapshot and show how many cases are new."""
     source = _open_source(spark, options, options.schema)
@@ -143,10 +182,8 @@ def _surveil(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _drift(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report the live columns that the declared schemas lack."""
-    source = _open_source(spark, options, options.schema)
-    live = source.catalog() if isinstance(source, Database) else catalog_side(source["catalog_columns"], "source")
     declared = declared_catalog(spark, load_declarations(*options.declared), options.schema)
-    findings = run_drift_check(live, declared, PublishedFolder(spark, options.output))
+    findings = run_drift_check(_source_catalog(spark, options), declared, PublishedFolder(spark, options.output))
     findings.show(truncate=False)
     return 0 if findings.isEmpty() else NEEDS_ATTENTION
 
@@ -157,6 +194,10 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
         compact(table, options.max_folders, if_merged=True)
         for folder in unused_folders(table):
             print(folder)
+    for output in (PublishedFolder(spark, path) for path in options.outputs):
+        output.recover()
+        for folder in output.archived():
+            print(folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,6 +217,11 @@ def _open_source(spark: SparkSession, options: argparse.Namespace, schema: str)
     return FolderTables(spark, options.source.replace(SCHEMA_MARKER, schema))
 
 
+def _source_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    source = _open_source(spark, options, options.schema)
+    return source.catalog() if isinstance(source, Database) else catalog_side(source["catalog_columns"], "source")
+
+
 def _open_targets(spark: SparkSession, options: argparse.Namespace) -> Targets:
     if options.target:
         return DatabaseStore(spark, lambda schema: Database(spark, options.target, options.target_connection, schema))
@@ -186,6 +232,10 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _product(name: str) -> Product:
+    return PRODUCTS[name] if name in PRODUCTS else Product(**_json_file(name))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casemirror", description="Copy, extract, watch and check a case database.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -200,6 +250,15 @@ def _parser() -> argparse.ArgumentParser:
     add(_manifest, "--store").add_argument("file")
     _add_replication_options(_add_source(add(_replicate, "--store"), one_schema=False))
 
+    reconcile = _add_target(_add_source(add(_reconcile, "--store")), required=True)
+    reconcile.add_argument("--table", required=True)
+    reconcile.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
+    reconcile.add_argument("--to-schema", help="the schema of the copy")
+
+    product_help = f"one of {', '.join(PRODUCTS)}, or a JSON file of type names and limits"
+    define = _add_source(add(_define, "--store", "--output"))
+    define.add_argument("--product", required=True, type=_product, help=product_help)
+
     follow = _add_inbox(_add_source(add(_follow, "--store")))
     follow.add_argument("--table", required=True)
     follow.add_argument("--id-column", default=SourceLayout.id_column, help="the column that the audits name")
@@ -209,21 +268,29 @@ def _parser() -> argparse.ArgumentParser:
     summarize.add_argument("--summaries", nargs="+", choices=SUMMARIES, default=list(SUMMARIES))
 
     _add_source(add(_flatten, "--store")).add_argument("--to-schema", required=True, help="the schema to write")
-    extracts = _add_source(add(_extracts, "--output"))
-    extracts.add_argument("--years", nargs="+", required=True, help="what the case numbers begin with, such as 21 22")
+    _add_years(_add_source(add(_extracts, "--output")))
     _add_source(add(_deliver)).add_argument("recipients", type=_json_file, help="a JSON file of folders and years")
 
+    deidentify = _add_source(add(_deidentify, "--output"))
+    deidentify.add_argument("--hide", nargs="*", choices=TRAITS, default=HIDING_ORDER, help="in the order of hiding")
+    deidentify.add_argument("--least-group", type=int, default=LEAST_GROUP, help="how many cases must look alike")
+
     history = _add_source(add(_history, "--store"))
     history.add_argument("--table", required=True)
     history.add_argument("--writes", required=True, metavar="TABLE", help="the source table that lists its writes")
 
+    reproduce = _add_years(_add_source(add(_reproduce, "--store", "--output")))
+    reproduce.add_argument("--times", nargs="+", required=True, type=datetime.fromisoformat)
+
     surveil = _add_source(add(_surveil, "--output"))
     surveil.add_argument("--terms", nargs="+", default=defaults.KEYWORDS)
     surveil.add_argument("--date", type=date.fromisoformat, default=date.today())
 
     _add_source(add(_drift, "--output")).add_argument("--declared", nargs="+", required=True, metavar="YAML")
 
-    _add_folding(add(_maintain, "--store"))
+    maintain = _add_folding(add(_maintain, "--store"))
+    outputs_help = "output folders whose interrupted publications to finish and whose archives to list"
+    maintain.add_argument("--outputs", nargs="+", default=[], metavar="FOLDER", help=outputs_help)
 
     _add_query_options(add(_query))
     return parser
@@ -237,6 +304,17 @@ def _add_source(sub: argparse.ArgumentParser, one_schema: bool = True) -> argpar
     return sub
 
 
+def _add_target(sub: argparse.ArgumentParser, required: bool) -> argparse.ArgumentParser:
+    sub.add_argument("--target", required=required, metavar="URL", help="a jdbc: database that holds the copies")
+    sub.add_argument("--target-connection", type=_json_file, help="a JSON file of the target's JDBC properties")
+    return sub
+
+
+def _add_years(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--years", nargs="+", required=True, help="what the case numbers begin with, such as 21 22")
+    return sub
+
+
 def _add_inbox(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet files of audits arrive")
     sub.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream saves its progress")
@@ -252,9 +330,7 @@ def _add_folding(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 def _add_replication_options(sub: argparse.ArgumentParser) -> None:
     limits = Thresholds()
-    _add_folding(sub)
-    sub.add_argument("--target", metavar="URL", help="keep the copies in this jdbc: database instead of the store")
-    sub.add_argument("--target-connection", type=_json_file, help="a JSON file of the target's JDBC properties")
+    _add_folding(_add_target(sub, required=False))
     sub.add_argument("--schemas", nargs="+", default=[defaults.AUDITED_SCHEMA], help="the source schemas to copy")
     sub.add_argument("--only", nargs="+", metavar="TABLE", help="copy only these source tables")
     sub.add_argument("--tables-at-once", type=int, default=Replication.tables_at_once)

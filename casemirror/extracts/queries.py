@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemirror.defaults import CASE_YEARS
 from casemirror.extracts import reports
+from casemirror.extracts.deidentified import publish_deidentified
 from casemirror.extracts.publish import (
     Recipient,
     publication_summary,
@@ -12,6 +13,7 @@ from casemirror.extracts.publish import (
     yearly_summary,
 )
 from casemirror.scratch import new_work_folder
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.sql import run_query
 from casemirror.sources.tables import FolderTables
 
@@ -83,3 +85,9 @@ def publish_recipient_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         "research": Recipient(folders["research"], CASE_YEARS, {"toxicology": ("18", "19", "20")}),
     }
     return yearly_summary(publish_to_recipients(source, narrowed))
+
+
+def publish_deidentified_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the file for outside researchers, in which at least ten cases look alike, and read it back."""
+    output = PublishedFolder(spark, new_work_folder(spark, "research"))
+    return publish_deidentified(FolderTables(spark, data_dir), output).rows

@@ -7,7 +7,7 @@ which lets the sort spread one very frequent number over many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.functions.lab import numeric_or_null, qualitative_result
@@ -23,6 +23,8 @@ from casemirror.sources.tables import Tables
 
 CAUSE_SLOTS = ("cause_a", "cause_b", "cause_c", "cause_d")
 
+TOXICOLOGY_ORDER = ("case_num", "analyte", "id")
+
 CERTIFICATE_DETAILS = (
     "cause_other",
     "pending_reason",
@@ -117,10 +119,22 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 
 def toxicology_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per live laboratory result, with its text split into a quantitative and a qualitative value."""
+    rows = reported_results(tables["tox_results"], tables, prefixes)
+    return rows.orderBy(*TOXICOLOGY_ORDER).select(*toxicology_columns())
+
+
+def reported_results(
+    results: DataFrame, tables: Tables, prefixes: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """The live ones among the results of the chosen cases, with what `toxicology_columns` needs of other tables."""
     numbers = _chosen_cases(tables, prefixes).select(F.col("id").alias("case_id"), "case_num")
-    rows = spread_join(live_results(tables["tox_results"]), numbers, ["case_id"], by="id")
-    rows = decode(rows, tables["code_items"], range_description="range_id")
-    return rows.orderBy("case_num", "analyte", "id").select(
+    rows = spread_join(live_results(results), numbers, ["case_id"], by="id", hot=hot)
+    return decode(rows, tables["code_items"], range_description="range_id")
+
+
+def toxicology_columns() -> tuple[Column | str, ...]:
+    """What the toxicology report shows of a result."""
+    return (
         "case_num",
         "entered_date",
         "test_name",

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemirror.defaults import CLOCK
+from casemirror.models.emerging import assign_themes
 from casemirror.models.manner import suggest_manners
 from casemirror.models.overdose import score_overdoses
 from casemirror.models.themes import find_themes
 from casemirror.operators.stacking import stack
 from casemirror.scratch import new_work_folder
 from casemirror.session import run_together
+from casemirror.sources.published import PublishedFolder
 from casemirror.sources.store import TableStore
 from casemirror.sources.tables import FolderTables
+from casemirror.surveillance.watchlist import CASE_TEXTS
 
 # The classifiers learn from earlier years and predict the current one.
 YEAR_START = date(CLOCK.year, 1, 1)
@@ -21,8 +24,8 @@ YEAR_START = date(CLOCK.year, 1, 1)
 # Themes compare a whole year with the time before it, so that seasons do not look like trends.
 RECENT_PERIOD = timedelta(days=365)
 
-# The tables of narratives, with their text and date columns where those differ from the cases'.
-NARRATIVE_TABLES = {"cases": {}, "scene_reports": {"texts": ["narrative"], "day": "report_date"}}
+# The tables of narratives, with their text and date columns.
+NARRATIVE_TABLES = {"cases": (CASE_TEXTS, "entered_date"), "scene_reports": (["narrative"], "report_date")}
 
 
 def predict_probable_overdose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +41,24 @@ def suggest_manner_of_death(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emerging_narrative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theme of every case narrative and scene report, with its terms and its growth over the last year."""
+    tables = FolderTables(spark, data_dir)
+    texts = stack(
+        tables[name].select(F.lit(name), "id", F.concat_ws(" ", *texts), day).toDF("source_table", "id", "text", "day")
+        for name, (texts, day) in NARRATIVE_TABLES.items()
+    )
+    themes = assign_themes(texts, CLOCK.date() - RECENT_PERIOD)
+    PublishedFolder(spark, new_work_folder(spark, "themes")).publish("themes", themes.report)
+    return themes.texts
+
+
+def rising_narrative_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes and the words that grew over the last year, in the cases and, if there are any, the scene reports."""
     tables = FolderTables(spark, data_dir)
 
     def themes_of(name: str) -> DataFrame:
-        themes = find_themes(tables[name], CLOCK.date() - RECENT_PERIOD, **NARRATIVE_TABLES[name])
+        texts, day = NARRATIVE_TABLES[name]
+        themes = find_themes(tables[name], CLOCK.date() - RECENT_PERIOD, texts=texts, day=day)
         return themes.select(F.lit(name).alias("table_name"), "*")
 
     found = stack(run_together(spark, themes_of, [name for name in NARRATIVE_TABLES if name in set(tables)]))

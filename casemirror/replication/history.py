@@ -5,6 +5,7 @@ it was valid, and the writes that opened and closed it. One id may have a large
 in order by ranges and never gathered per id.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from casemirror.functions.columns import is_true, named
 from casemirror.functions.text import sanitize_text
 from casemirror.functions.times import wall_clock
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
 from casemirror.operators.key_sets import key_set
 from casemirror.operators.running import PLACE, in_even_parts, with_preceding
@@ -53,8 +55,22 @@ def record_writes(history: StoredTable, writes: DataFrame) -> None:
 
 def rows_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     """The table as it stood at a moment, with the writes of that very moment."""
-    over = is_true(F.col("valid_from") > wall_clock(moment)) | is_true(F.col("valid_to") <= wall_clock(moment))
-    return history.where(~over).drop("version", *TIMES, *WRITES)
+    return versions_as_of(history, [moment]).drop("as_of", "version", *TIMES, *WRITES)
+
+
+def versions_as_of(history: DataFrame, moments: Collection[datetime], hot: HotKeys | None = None) -> DataFrame:
+    """For each of the moments, as `as_of`, the versions that held then. One that lasted no time never holds.
+
+    If writes were dated out of order, several versions of an id can hold, and the highest counts. Only the few
+    versions after an id's first can outrank another, so the bulk of the history is not grouped for that.
+    """
+    as_of, hot = F.col("as_of"), hot or HotKeys(history, "id")
+    listed = F.array(*map(wall_clock, sorted(set(moments)))).cast("array<timestamp_ntz>")
+    is_over = is_true(F.col("valid_from") > as_of) | is_true(F.col("valid_to") <= as_of)
+    holding = history.withColumn("as_of", F.explode(listed)).where(~is_over)
+    highest = holding.where("version > 1").groupBy("as_of", "id").agg(F.max("version").alias("_highest"))
+    ranked = spread_join(holding, highest, ["as_of", "id"], "left", by="version", hot=hot, hot_key="id")
+    return ranked.where(~is_true(F.col("version") < F.col("_highest"))).drop("_highest")
 
 
 def _latest_versions(versions: DataFrame, values: Column) -> DataFrame:

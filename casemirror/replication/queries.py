@@ -1,5 +1,7 @@
 """Replication as ready-made queries over a folder of source tables. Each works in a workspace of its own."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from casemirror.replication import refresh
 from casemirror.replication.history import WRITES, record_writes, start_history
 from casemirror.replication.lab_summary import refresh_summary, summarize_cases
 from casemirror.replication.outcome import table_outcomes
-from casemirror.replication.serving import serve_toxicology
+from casemirror.replication.serving import serve_toxicology, toxicology_as_of
 from casemirror.replication.workspace import RESULTS, RESULTS_COPY, Workspace
 from casemirror.scratch import new_work_folder
 from casemirror.sources.published import PublishedFolder
@@ -27,6 +29,9 @@ RESULT_KEYS = ("id", "case_id", "range_id")
 # Laboratory results seen as children of their case.
 RESULTS_UNDER_CASES = SourceLayout(parent_table="cases", parent_key="id", parent_id="case_id")
 
+# The moments for which the toxicology extract is reproduced.
+EXTRACT_MOMENTS = (CLOCK, CLOCK + timedelta(minutes=30), CLOCK + timedelta(days=1))
+
 
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the replication job over the case tables. Per table: strategies, rows moved, counts and stale rows."""
@@ -128,10 +133,20 @@ def replicate_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each laboratory result, after its later writes have been recorded in two loads."""
+    return _result_history(spark, data_dir).read().drop(*WRITES)
+
+
+def extract_toxicology_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicology extract at the clock, half an hour later and a day later, from the stored history."""
+    history = _result_history(spark, data_dir)
+    return toxicology_as_of(history, FolderTables(spark, data_dir), EXTRACT_MOMENTS, CASE_YEARS)
+
+
+def _result_history(spark: SparkSession, data_dir: str) -> StoredTable:
     tables, history = FolderTables(spark, data_dir), StoredTable(spark, new_work_folder(spark, "history"))
     writes = tables["tox_result_writes"]
     middle = writes.agg(F.approx_percentile("write_id", 0.5)).first()[0] or 0
     start_history(tables[RESULTS], history)
     for load in (F.col("write_id") <= middle, F.col("write_id") > middle):
         record_writes(history, writes.where(load))
-    return history.read().drop(*WRITES)
+    return history

@@ -1,14 +1,18 @@
-"""Replication and reporting as one job, so that the extract puts no load on the source."""
+"""The toxicology extract from copies and from histories, so that it puts no load on the source."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casemirror.extracts.reports import toxicology_report
+from casemirror.extracts.reports import TOXICOLOGY_ORDER, reported_results, toxicology_columns, toxicology_report
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.replication import refresh
+from casemirror.replication.history import versions_as_of
 from casemirror.session import run_together
 from casemirror.sources.published import PublishedFolder
-from casemirror.sources.store import TableStore
+from casemirror.sources.store import StoredTable, TableStore
 from casemirror.sources.tables import Tables, row_count
 from casemirror.sources.targets import RowCountError
 
@@ -33,3 +37,17 @@ def serve_toxicology(source: Tables, store: TableStore, prefixes: Sequence[str],
         raise RowCountError(f"Nothing was published: the row counts of {', '.join(differing)} differ from the source's")
     copies = {name: store.table(name).read() for name in TOXICOLOGY_TABLES}
     return output.publish("toxicology", toxicology_report(copies, prefixes))
+
+
+def toxicology_as_of(
+    history: StoredTable, source: Tables, moments: Collection[datetime], prefixes: Sequence[str]
+) -> DataFrame:
+    """The extract as it stood at each moment, in order, with the `result_id` and `version` behind each row.
+
+    The results come from the history alone, so those since moved, deleted or removed show as they were. Cases and
+    pick lists have no history, and are taken as the source has them now.
+    """
+    hot = HotKeys(history.read(), "id", "case_id")
+    rows = reported_results(versions_as_of(hot.table, moments, hot), source, prefixes, hot)
+    origin = "as_of", F.col("id").alias("result_id"), "version"
+    return rows.orderBy("as_of", *TOXICOLOGY_ORDER).select(*origin, *toxicology_columns())

@@ -9,7 +9,7 @@ import re
 from os.path import commonprefix
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -20,6 +20,9 @@ from casemirror.operators.key_sets import KeySet
 MOST_RUNS = 200_000
 RUNS_PER_QUERY = 100
 
+# The lengths of the beginnings by which text keys can be grouped.
+PREFIX_LENGTHS = (*range(1, 17), 20, 24, 32, 48, 64, 128)
+
 
 class KeyFilter(NamedTuple):
     """SQL conditions, one per task, and which of the rows that a task is sent it has to keep."""
@@ -32,16 +35,15 @@ def key_filter(keys: KeySet, name: str, sql_name: str) -> KeyFilter:
     """Select at least the rows with one of the keys, each once, by their integer or text column `name`."""
     values = keys.rows.select(named(name).alias("key")).dropna().distinct()
     ordered = values.repartitionByRange("key").sortWithinPartitions("key")
-    run = F.floor(F.monotonically_increasing_id() / max(1, math.ceil(keys.size / MOST_RUNS)))
-    ends = ordered.withColumn("run", run).groupBy("run").agg(F.min("key"), F.max("key")).drop("run")
-    runs = sorted(ends.collect())
+    kind = values.schema["key"].dataType
+    runs = _runs(ordered, isinstance(kind, StringType), max(1, math.ceil(keys.size / MOST_RUNS)))
 
     queries = [runs[start : start + RUNS_PER_QUERY] for start in range(0, len(runs), RUNS_PER_QUERY)]
     conditions = [" OR ".join(_condition(sql_name, *run) for run in query) for query in queries]
     conditions.append(f"{sql_name} IS NULL" if name in keys.nullable else "1 = 0")
 
     # Patterns can overlap, so each task keeps only the keys between its own first and last, or else the nulls.
-    task, kind = F.spark_partition_id(), values.schema["key"].dataType
+    task = F.spark_partition_id()
     key = sanitized(named(name)) if isinstance(kind, StringType) else named(name)
     first, last = (F.get(F.lit([query[end][end] for query in queries]), task).cast(kind) for end in (0, -1))
     return KeyFilter(conditions, (task == len(queries)) | key.between(first, last))
@@ -53,6 +55,20 @@ def filter_column(keys: KeySet) -> str | None:
     return next(usable, None)
 
 
+def _runs(ordered: DataFrame, is_text: bool, keys_per_run: int) -> list[tuple]:
+    """The first and last key of each run, in order.
+
+    Text is asked for by its beginning. So its runs are the keys that begin alike, in as many characters as keeps them
+    within the bound. None then spans different beginnings, which would ask for the whole table.
+    """
+    run = F.floor(F.monotonically_increasing_id() / keys_per_run)
+    if is_text and keys_per_run > 1:
+        beginnings = [F.left("key", F.lit(length)) for length in PREFIX_LENGTHS]
+        counts = ordered.agg(*map(F.approx_count_distinct, beginnings)).first()
+        run = beginnings[max([place for place, count in enumerate(counts) if count <= MOST_RUNS], default=0)]
+    return sorted(ordered.withColumn("run", run).groupBy("run").agg(F.min("key"), F.max("key")).drop("run").collect())
+
+
 def _condition(column: str, low: int | str, high: int | str) -> str:
     """Text is matched by what its run begins with, which holds in every collation.
 

@@ -1,5 +1,6 @@
 """Results for people and tools outside this library: plain folders that are replaced as a whole."""
 
+import re
 from datetime import datetime
 from uuid import uuid4
 
@@ -11,6 +12,9 @@ from casemirror.sources.formats import read_files, write_files
 
 FINISHED = "_SUCCESS"
 
+# How the names end, in the archive, of a publication that has yet to take its place and of one that has left it.
+READY, ARCHIVED = ".ready", r"-[0-9]{8}T[0-9]{6}-[0-9a-f]{8}$"
+
 
 class PublishedFolder:
     """Each entry is a folder that holds exactly the files of its latest publication.
@@ -35,16 +39,36 @@ class PublishedFolder:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an entry by the rows, in their order, and read it back. A failed write leaves the earlier one."""
+        self.recover(name)
         with self._archive.temporary_folder() as path:
             draft = Folder(self.spark, path)
             write_files(rows, draft.path_of(name), self._file_format)
             if not draft.has(f"{name}/{FINISHED}"):
                 draft.create_text(f"{name}/{FINISHED}", "")
-            self.withdraw(name)
-            draft.move(name, name, self.folder)
+            draft.move(name, name + READY, self._archive)
+        self.recover(name)
         return self.read(name, rows.schema)
 
+    def recover(self, name: str | None = None) -> None:
+        """Put a finished publication of an entry, or of all, into its place.
+
+        That takes two moves, and a job that stops between them leaves the entry absent. The finished files wait in
+        the archive until this is done, which the next publication of the entry sees to.
+        """
+        waiting = [entry.removesuffix(READY) for entry in self._archive.names()] if name is None else [name]
+        for entry in filter(lambda entry: self._archive.has(entry + READY), waiting):
+            self._file_away(entry)
+            self._archive.move(entry + READY, entry, self.folder)
+
     def withdraw(self, name: str) -> None:
         """File an entry in the archive, if there is one."""
+        self.recover(name)
+        self._file_away(name)
+
+    def archived(self) -> list[str]:
+        """The folders of replaced and withdrawn publications, for a retention policy to expire."""
+        return [self._archive.path_of(name) for name in self._archive.names() if re.search(ARCHIVED, name)]
+
+    def _file_away(self, name: str) -> None:
         if self.folder.has(name):
             self.folder.move(name, f"{name}-{datetime.now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}", self._archive)

@@ -40,6 +40,7 @@ class SnapshotSeries:
 
     def latest_before(self, day: date) -> date | None:
         """The latest earlier day with a finished snapshot."""
+        self._published.recover()
         days = (self.date_of(name) for name in self._published.folder.names())
         earlier = sorted((found for found in days if found and found < day), reverse=True)
         return next((found for found in earlier if self._published.has(self.name_of(found))), None)

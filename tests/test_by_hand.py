@@ -237,3 +237,144 @@ def test_a_copy_is_interrupted_unless_some_load_follows_its_last_deletion(run):
         ("b", 2, True, 4, False, True),
         ("c", None, False, 0, False, False),
     ]
+
+
+def test_the_latest_report_wins_by_date_and_then_by_id(run):
+    day = date(2022, 1, 2)
+    results = records(
+        "id is_deleted case_id analyte result_text entered_date specimen",
+        (1, False, 1, " Ethanol", "second", day),
+        (2, False, 1, "ETHANOL", "first", day),
+        (3, False, 1, "ethanol", "undated"),
+        (4, None, 1, "ethanol", "unflagged", day),
+        (5, False, 1, "ethanol", "alone", None, "Blood"),
+    )
+    expected = [(None, 2, day, "first", None, "second", 3), ("Blood", 5, None, "alone", None, None, 1)]
+    assert bag(run("latest_lab_results", tox_results=results)) == bag([(1, "ethanol", *row) for row in expected])
+
+
+def test_blood_levels_take_the_greatest_number_in_the_right_units(run):
+    levels = [("Fentanyl ", " 9 ", "ng/mL"), ("fentanyl", "1e1", "µg/L"), ("fentanyl", "99", "mg/L")]
+    levels += [("cocaine", "<5", "ng/mL"), ("ethanol", "-0.5", "g/100mL")]
+    in_blood = [(False, 1, "Heart BLOOD", *level) for level in levels]
+    results = records("is_deleted case_id specimen analyte result_text units", *in_blood, (False, 2, "Urine"))
+    assert run("blood_level_matrix", tox_results=results) == [(1, 5, 10.0, None, None, None, None, -0.5)]
+
+
+def test_leading_causes_skip_empty_lines_and_share_in_all_deaths(run):
+    lines = [(0, 0, " "), *((n + 1, n, f"Cause {n:02d}") for n in range(11)), (99, 10, "a later line")]
+    cases = [(number, certificate, date(2020, 1, 1)) for number, certificate in enumerate([*range(11), 10, 77])]
+    found = run(
+        "leading_causes",
+        cases=records("id certificate_id death_date", *cases, (50, 3)),
+        death_causes=records("id certificate_id death_cause", *lines),
+    )
+    ranked = [("cause 10", 2, 2 / 12), *((f"cause {n:02d}", 1, 1 / 12) for n in range(9))]
+    assert bag(found) == bag([(2020, None, rank, *cause) for rank, cause in enumerate(ranked, start=1)])
+
+
+def test_turnaround_leaves_out_negative_days_and_interpolates(run):
+    days = [datetime(2020, 1, day, 23) for day in (10, 12, 20, 9)] + [None]
+    cases = records("id certificate_id entered_date", *[(n, n, date(2020, 1, 10)) for n in range(6)])
+    certificates = records("id date_completed", *enumerate(days))
+    found = run("certificate_turnaround", cases=cases, death_certificates=certificates)
+    assert bag(found) == bag([(None, 2020, None, 5, 1, 3, 2.0, 8.4, 10)])
+
+
+def test_flows_unite_spellings_and_take_an_empty_county_for_none(run):
+    columns = "id certificate_id home_address_id incident_address_id death_address_id"
+    cases = records(columns, (1, 1, 1, 3, 2), (2, None, 2, 99, 1), (3, 1))
+    addresses = records("id county", (1, " ÉLM"), (2, "élm "), (3, " "))
+    found = run("county_flows", cases=cases, addresses=addresses, death_certificates=OVERDOSE)
+    assert bag(found) == bag([("élm", None, "élm", 2, 1), (None, None, None, 1, 1)])
+
+
+def test_twelve_months_of_overdoses_reach_back_over_empty_months(run):
+    deaths = [(1, date(2020, 1, 31)), (1, date(2020, 12, 1)), (None, date(2020, 12, 31)), (None, date(2021, 1, 1))]
+    cases = records("id certificate_id death_date", *[(number, *death) for number, death in enumerate(deaths)])
+    assert sorted(run("monthly_overdose_deaths", cases=cases, death_certificates=OVERDOSE)) == [
+        ("unknown", date(2020, 1, 1), 1, 1, 0, 1.0, 1),
+        ("unknown", date(2020, 12, 1), 2, 1, 1, 1.0, 2),
+        ("unknown", date(2021, 1, 1), 1, 0, 1, None, 1),
+    ]
+
+
+def test_a_number_repeats_in_any_spelling_but_an_empty_one_does_not(run):
+    day = date(2020, 1, 1)
+    numbers = [(1, " c20-1", None, 7, day), (2, None, "C20-1", 7), (3, "", "C20-1"), (4, " "), (5, "20-2")]
+    cases = records("id case_num c_case_num certificate_id entered_date", *numbers)
+    assert run("repeated_case_numbers", cases=cases) == [("C20-1", 2, 1, 2, 1, day, day)]
+
+
+def test_the_log_history_counts_repeats_and_can_fall_below_zero(run):
+    entries = [("A", 5, CUTOFF), ("a", 5, CUTOFF), ("a", 0, CUTOFF), ("a", -12, CUTOFF + 48 * HOUR)]
+    assert sorted(run("copy_log_history", copy_log=records("table_name copy_rows copy_datetime", *entries))) == [
+        ("a", date(2022, 8, 12), 3, 1, 10, 0, 10),
+        ("a", date(2022, 8, 14), 0, 0, 0, 12, -2),
+    ]
+
+
+def test_only_a_load_with_rows_moves_the_watermark(run):
+    loaded = datetime(2022, 9, 1, 4, 45)
+    log = records("table_name copy_rows copy_datetime", ("A", 1, loaded), *[("a", n, loaded + HOUR) for n in (0, -1)])
+    assert sorted(run("copy_watermarks", copy_log=log, table_list=records("to_table", "a", "b"))) == [
+        ("a", loaded, datetime(2022, 8, 31, 17), 1.25, 2, "09/01/2022 04:45:00"),
+        ("b", None, None, None, None, None),
+    ]
+
+
+CATALOG = "table_catalog table_schema table_name column_name data_type character_maximum_length"
+
+
+def test_a_retyped_column_shows_on_both_sides(run):
+    source = [("source", "DBO", "t", "id", "int"), ("source", "dbo", "T", "note", "nvarchar", -1)]
+    target = [("target", "m", "copy", "id", "INT"), ("target", "m", "copy", "note", "nvarchar", 50)]
+    listed = records("to_table to_schema from_schema from_table", ("Copy", "m", "dbo", "t"), ("unnamed",))
+    found = run("compare_table_schemas", table_list=listed, catalog_columns=records(CATALOG, *source, *target))
+    assert sorted(found) == [("Copy", "note", "NVARCHAR(50)", "target"), ("Copy", "note", "NVARCHAR(MAX)", "source")]
+
+
+def test_each_kind_of_gap_in_a_declaration(run):
+    declared = [("t", "id", "Integer"), ("t", "Note", "BIT"), ("t", "note", "NVARCHAR(9)"), ("gone", "id", "INTEGER")]
+    live = [("T", "id", "int"), ("T", "note", "nvarchar", 50), ("T", "new", "bit")]
+    catalog = [*(("declared", "dbo", *own) for own in declared), *(("source", "DBO", *own) for own in live)]
+    assert sorted(run("declared_schema_gaps", catalog_columns=records(CATALOG, *catalog))) == [
+        ("dbo", "gone", "id", "table_missing", "INT", None),
+        ("dbo", "t", "Note", "column_missing", "BIT", None),
+        ("dbo", "t", "note", "retyped", "NVARCHAR(9)", "NVARCHAR(50)"),
+    ]
+
+
+FOLLOWED = records("to_table from_schema from_table", ("Tox_Results", "dbo", "t"), ("never loaded", "dbo", "t"))
+
+
+def test_changed_ids_begin_at_the_cutoff_and_count_an_audit_once(run):
+    changes = [(1, "T", 0, CUTOFF), *[(2, "t", 0, CUTOFF + HOUR)] * 2, (3, "t", 1, CUTOFF - TICK)]
+    audits = records("id table_name table_id dte", *changes, (4, "t", None, CUTOFF), (5, "t", 2))
+    found = run("changed_ids_per_table", table_list=FOLLOWED, copy_log=LOG, audits=audits)
+    assert found == [("Tox_Results", 0, 2, CUTOFF + HOUR)]
+
+
+def test_a_cap_loses_the_ids_that_other_tables_crowd_out(run):
+    own = [(1, "t", 7, CUTOFF), (2, "t", 8, CUTOFF), (3, None, 9, CUTOFF + HOUR)]
+    audits = records("id table_name table_id dte", *own, *[(10 + n, "other", n, CUTOFF) for n in range(499)] * 2)
+    found = sorted(run("audit_cap_losses", table_list=FOLLOWED, copy_log=LOG, audits=audits))
+    assert found == [("Tox_Results", 500, 2, 1, 1), ("Tox_Results", 5_000, 2, 2, 0), ("Tox_Results", 50_000, 2, 2, 0)]
+
+
+def test_taking_null_for_zero_hides_a_difference_in_key_counts(run):
+    source, copy = records("case_id range_id", (1, None), (2, 2)), records("case_id range_id", (1, 0), (2, 2), (2, 2))
+    assert bag(run("key_count_differences", tox_results=source, tox_results_copy=copy)) == bag(
+        [
+            ("null_safe", 1, None, 1, 0, "missing"),
+            ("null_safe", 1, 0, 0, 1, "surplus"),
+            ("null_safe", 2, 2, 1, 2, "count"),
+            ("null_as_zero", 2, 2, 1, 2, "count"),
+        ]
+    )
+
+
+def test_a_differing_copied_row_comes_as_often_as_it_is_stored(run):
+    source, copy = records("id notes", (1, "a\r\n"), (2, None)), records("id notes", *[(1, "a;;"), (2, "")] * 2)
+    found = run("copy_row_differences", tox_results=source, tox_results_copy=copy)
+    assert bag([(*row[:2], row[-2]) for row in found]) == {("source", 2, None): 1, ("target", 2, ""): 2}

@@ -10,8 +10,10 @@ import pytest
 from casemirror.cli import NEEDS_ATTENTION, main
 from casemirror.defaults import CASE_TABLES, CLOCK
 from casemirror.registry import find_queries
+from casemirror.replication.history import start_history
 from casemirror.sources.database import Database
 from casemirror.sources.store import TableStore
+from casemirror.sources.tables import FolderTables
 from tests.support import SCHEMAS, bag, rows, table_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -125,3 +127,35 @@ def test_the_guide_describes_every_query_once():
 def test_a_query_is_saved_by_name(spark, awkward_dir, tmp_path):
     assert run("query", "orphan_references", awkward_dir, "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 19
+
+
+def test_the_research_file_and_the_definitions_are_published_and_their_archives_listed(awkward_dir, tmp_path, capsys):
+    store, output = ("--store", tmp_path / "store"), tmp_path / "out"
+    places = ("--source", awkward_dir, "--output", output)
+    for hidden in (["county"], ["county", "gender", "age_band", "death_year"]):
+        assert run("deidentify", *places, "--least-group", 70, "--hide", *hidden) == 0
+    assert capsys.readouterr().out.endswith("70 cases released with 4 traits hidden\n0 cases withheld\n")
+
+    assert run("manifest", *store, REPOSITORY / "examples/manifest.csv") == 0
+    assert run("define", *store, *places, "--product", "PostgreSQL") == NEEDS_ATTENTION
+    assert "no_source_columns" in capsys.readouterr().out
+    assert run("maintain", *store, "--outputs", output) == 0
+    [replaced] = capsys.readouterr().out.split()
+    assert replaced.startswith(f"file:{output}.archive/cases-")
+
+
+def test_an_earlier_extract_is_reproduced_from_the_stored_history(spark, awkward_dir, tmp_path):
+    history = TableStore(spark, str(tmp_path)).table("tox_results", "history")
+    start_history(FolderTables(spark, awkward_dir)["tox_results"], history)
+    wishes = ("--times", CLOCK, "--years", "18", "19", "--output", tmp_path / "out")
+    assert run("reproduce", "--source", awkward_dir, "--store", tmp_path, *wishes) == 0
+    assert spark.read.csv(str(tmp_path / "out" / "toxicology_as_of"), header=True).columns[:2] == ["as_of", "result_id"]
+
+
+def test_one_table_is_reconciled_between_two_databases(spark, tmp_path, capsys):
+    urls = [f"jdbc:derby:memory:test{uuid4().hex};create=true" for _ in range(2)]
+    for url, ids in zip(urls, (spark.range(1, 5), spark.range(3)), strict=True):
+        Database(spark, url).load(ids, "t")
+    databases = ("--source", urls[0], "--schema", "app", "--target", urls[1])
+    assert run("reconcile", *databases, "--store", tmp_path, "--table", "t", "--keys", "id") == 0
+    assert capsys.readouterr().out == "1 rows deleted and 2 loaded\n"

@@ -1,6 +1,7 @@
 """Row order of the extracts, their publication, and callers' own SQL."""
 
 import csv
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from casemirror.defaults import CASE_YEARS
 from casemirror.extracts.publish import REPORTS, Recipient, publication_summary, publish_extracts
 from casemirror.extracts.queries import publish_case_extracts, publish_recipient_extracts, query_cause_lines
+from casemirror.files import Folder
 from casemirror.registry import find_queries
 from casemirror.sources.published import PublishedFolder
 from casemirror.sources.sql import run_query
@@ -113,3 +115,23 @@ def test_parameters_are_values_and_table_names_do_not_touch_the_session(spark):
     assert rows(found) == [(3, hostile, "{x}"), (2, hostile, "{x}")]
     assert spark.table("numbers").count() == 1
     spark.catalog.dropTempView("numbers")
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [1, 2])
+def test_a_publication_that_was_stopped_between_its_moves_is_finished_later(
+    spark, tmp_path, monkeypatch, moves_before_the_stop
+):
+    output, move, moves = PublishedFolder(spark, str(tmp_path / "out")), Folder.move, count()
+    output.publish("report", spark.range(1))
+
+    def stopping(folder, *names):
+        if next(moves) == moves_before_the_stop:
+            raise OSError("stopped")
+        move(folder, *names)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move", stopping)
+        output.publish("report", spark.range(2))
+    output.recover()
+    assert output.read("report").count() == 2
+    assert [spark.read.parquet(path).count() for path in output.archived()] == [1]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from casemirror.defaults import CLOCK
 from casemirror.replication.history import WRITES, record_writes, rows_as_of, start_history
+from casemirror.replication.serving import toxicology_as_of
 from casemirror.sources.tables import literal_rows
-from tests.support import MANY_TASKS, NO_BROADCAST, bag, settings
+from tests.support import MANY_TASKS, NO_BROADCAST, bag, rows, settings, tables_of
 
 REMOVED = object()
 
@@ -63,3 +64,26 @@ def test_a_failed_load_and_a_repeated_one_change_nothing(history, writes):
     recorded = history.latest()
     record_writes(history, writes)
     assert history.latest() == recorded
+
+
+def test_an_earlier_extract_shows_results_since_moved_or_removed_and_the_highest_version_that_held(spark, store):
+    result = {"case_id": 1, "is_deleted": False}
+    changes = [(1, 10, {"case_id": 2}), (2, 10, {"removed": True}), (3, 20, {"units": "late"}), (3, 5, {"units": "g"})]
+    tables = tables_of(
+        spark,
+        cases=[{"id": 1, "case_num": "21-2"}, {"id": 2, "case_num": "21-1"}],
+        tox_results=[result | {"id": key, "analyte": analyte} for key, analyte in [(1, "b"), (2, "a"), (3, None)]],
+        tox_result_writes=[
+            result | {"write_id": number, "id": key, "written_at": at(minute), "removed": False} | values
+            for number, (key, minute, values) in enumerate(changes)
+        ],
+    )
+    history = store.table("history")
+    start_history(tables.pop("tox_results"), history)
+    record_writes(history, tables.pop("tox_result_writes"))
+    extract = toxicology_as_of(history, tables, [at(10), at(0), at(0)], ["21"])
+    assert rows(extract.select("as_of", "result_id", "version", "case_num")) == [
+        *[(at(0), key, 1, "21-2") for key in (3, 2, 1)],
+        (at(10), 1, 2, "21-1"),
+        (at(10), 3, 3, "21-2"),
+    ]

@@ -137,8 +137,8 @@ def test_all_words_of_a_rare_hazard_are_found_among_twenty_thousand_commoner_one
 
 @pytest.mark.parametrize(("tables", "shares"), [("sample_dir", 1), ("awkward_dir", 1), ("empty_dir", 0)])
 def test_theme_shares_add_up(spark, request, tables, shares):
-    found = queries.emerging_narrative_themes(spark, request.getfixturevalue(tables))
-    assert_documented_columns(found, "emerging_narrative_themes")
+    found = queries.rising_narrative_words(spark, request.getfixturevalue(tables))
+    assert_documented_columns(found, "rising_narrative_words")
     for name in queries.NARRATIVE_TABLES:
         themes = found.where(found.table_name == name).dropDuplicates(["theme"]).collect()
         assert sum(theme.recent_share for theme in themes) == pytest.approx(shares)
