@@ -2,11 +2,10 @@
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +19,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the pattern spans or looks across the start of a run of white space, so a text can be cut there.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
+# What the pattern takes for white space: the characters with that Unicode property.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+# The pattern's match at the start of a long run of white space: the run, but for a last character before a word.
+LONG_BLANK = re.compile(f"(?<![{WHITE_SPACE}])([{WHITE_SPACE}]{{1000,}})(?![^{WHITE_SPACE}])")
+
 IDS = pa.list_(pa.int32())
 
 # Ids take many times the room of their text while they are Python lists, so few are held at a time.
@@ -82,13 +87,13 @@ class BytePairCodec:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
     def _ids(self, text: str, splitting: tiktoken.Encoding, unsplit: tiktoken.Encoding) -> list[int]:
+        """The library splits all text itself. Only a long blank is cut out first, as it overflows that matcher."""
+        if len(text) <= self._part_length:
+            return splitting.encode_ordinary(text)
         ids = []
         for part in safe_parts(text, self._part_length):
-            if len(part) <= 2 * self._part_length:
-                ids += splitting.encode_ordinary(part)
-            else:
-                # The library's own matcher overflows its stack on a huge run without a boundary.
-                ids += chain.from_iterable(map(unsplit.encode_ordinary, regex.findall(SPLIT_PATTERN, part)))
+            for encoding, stretch in zip(cycle((splitting, unsplit)), LONG_BLANK.split(part)):
+                ids += encoding.encode_ordinary(stretch)
         return ids
 
 

@@ -54,3 +54,13 @@ def test_decoding_gives_raw_bytes_even_for_half_a_character_or_a_huge_run_of_spa
     assert rows(ids.select(codec.decode("ids"))) == [("👍".encode()[:3],), (b"",), (None,)]
     text = literal_rows(spark, [[spaces]], "text string")
     assert rows(text.select(codec.decode(codec.encode("text")))) == [(spaces.encode(),)]
+
+
+def test_long_stretches_without_a_boundary_are_split_as_the_library_splits_them(spark, plain_ids):
+    # These characters are letters or digits only in the newest Unicode tables.
+    recent = [f"{'ab,' * 40_000}{chr(code)}'s" for code in (0x33479, 0x11DE0, 0x1E6C0)]
+    ends = ["", "x", " x", "\n", "\x1c", "'s", "\u3000!"]
+    blanks = [f"{start}{blank * 60_000}{end}" for start in ("", "a") for blank in (" ", "\xa0", "\n ") for end in ends]
+    texts = literal_rows(spark, [[text] for text in recent + blanks], "text string")
+    found = rows(texts.select(BytePairCodec(tokenizer_file(RANKS)).encode("text")))
+    assert [ids == plain_ids(text) for (ids,), text in zip(found, recent + blanks, strict=True)] == [True] * len(found)
