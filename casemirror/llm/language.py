@@ -7,7 +7,6 @@ words. The probabilities are fitted by expectation maximisation, each step of wh
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.llm.batches import SLICE_BYTES, Words, offsets_of, ranges, sliced, slices, split_words
-from casemirror.llm.segmentation import Lattice, PieceTrie
+from casemirror.llm.batches import SLICE_BYTES, Words, sliced, split_words
+from casemirror.llm.segmentation import PieceTrie, piece_uses, word_likelihoods
 from casemirror.llm.vocabulary import read_ranks
 from casemirror.scratch import materialize, scratch_folder
 
@@ -29,12 +28,6 @@ UNSEEN_SHARE = 1e-3
 # The prior probability that a text is in none of the learned languages.
 UNKNOWN_PRIOR = 1e-3
 
-# A lattice has about this many states times languages, which bounds its memory.
-LATTICE_CELLS = 1_000_000
-
-# A longer run of letters is read as several words of this length, which bounds the depth of a lattice.
-LONGEST_WORD = 500
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -75,8 +68,7 @@ class LanguageModel:
         """A row for each text, with a column for each language and a last one for an unknown language."""
         vocabulary, codes, owners = _words(texts)
         log_pieces = np.column_stack([self.log_pieces, np.full(self.trie.size, -np.log(self.trie.size))])
-        parts = sliced([vocabulary], LATTICE_CELLS // log_pieces.shape[1])
-        of_words = np.concatenate([Lattice(part, self.trie).log_likelihoods(log_pieces) for part in parts])
+        of_words = word_likelihoods(vocabulary, self.trie, log_pieces)
         return np.column_stack([np.bincount(owners, column[codes], len(texts)) for column in of_words.T])
 
 
@@ -115,23 +107,9 @@ def _words(texts: pa.Array) -> Words:
     """The runs of letters in lower case, each with the leading space by which the vocabulary marks a word's start."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
     words = split_words(letters)
-    if pc.utf8_length(words.vocabulary).to_numpy().max(initial=0) > LONGEST_WORD:
-        words = _with_long_words_cut(words)
     return words._replace(vocabulary=pc.utf8_replace_slice(words.vocabulary, 0, 0, " "))
 
 
-def _with_long_words_cut(words: Words) -> Words:
-    """Each word replaced by its consecutive parts of `LONGEST_WORD` letters."""
-    parts = [
-        [word[start : start + LONGEST_WORD] for start in range(0, len(word), LONGEST_WORD)]
-        for word in words.vocabulary.to_pylist()
-    ]
-    offsets = offsets_of(list(map(len, parts)))
-    counts = np.diff(offsets)[words.codes]
-    vocabulary = pa.array(chain.from_iterable(parts), pa.string())
-    return Words(vocabulary, ranges(offsets[words.codes], counts), np.repeat(words.owners, counts))
-
-
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
@@ -153,10 +131,7 @@ def _improve(words: DataFrame, trie: PieceTrie, log_pieces: np.ndarray) -> np.nd
     def expected_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expected = np.zeros_like(log_pieces)
         for language, batch in _by_language(batches):
-            for part in slices(batch["word"], LATTICE_CELLS):
-                lattice = Lattice(batch["word"][part], trie)
-                uses = lattice.arc_shares(log_pieces[:, language]) * batch["uses"][part].to_numpy()[lattice.words]
-                expected[:, language] += np.bincount(lattice.pieces, uses, trie.size)
+            expected[:, language] += piece_uses(batch["word"], batch["uses"].to_numpy(), trie, log_pieces[:, language])
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "uses": expected.flat[cells]})
 

@@ -1,12 +1,19 @@
 """All ways to spell words with the pieces of a fixed vocabulary, and sums over them."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from casemirror.llm.batches import flat_bytes, runs
+from casemirror.llm.batches import byte_lengths, flat_bytes, runs, slices
+
+# A lattice has about this many states times languages, which bounds its memory.
+LATTICE_CELLS = 1_000_000
+
+# Words of up to this many bytes are worked on side by side, and a longer one by itself. The sums are the same.
+SHORT_WORD = 1_000
 
 
 class PieceTrie:
@@ -15,18 +22,50 @@ class PieceTrie:
     def __init__(self, pieces: Sequence[bytes]):
         if sum(len(piece) == 1 for piece in set(pieces)) < 256:
             raise ValueError("The vocabulary must hold all 256 single bytes.")
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         nodes = {b"": 0}
         for piece in pieces:
             for length in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:length], len(nodes))
         self._arcs = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in nodes if prefix])
-        self.piece_at = np.full(len(nodes), -1, np.int32)
-        self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._piece_at = np.full(len(nodes), -1, np.int32)
+        self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+
+    def occurrences(self, data: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and number of every piece that begins at one of the first bytes and fits its word."""
+        starts, nodes, found = np.arange(len(word_ends)), np.zeros(len(word_ends), np.int64), []
+        while len(starts):
+            length = len(found) + 1
+            nodes = self._arcs.get_indexer(nodes * 256 + data[starts + length - 1]) + 1
+            pieces = np.where(nodes > 0, self._piece_at[nodes], -1)
+            spelled = np.flatnonzero(pieces >= 0)
+            found.append((starts[spelled], np.full(len(spelled), length), pieces[spelled]))
+            going_on = np.flatnonzero((nodes > 0) & (starts + length < word_ends[starts]))
+            starts, nodes = starts[going_on], nodes[going_on]
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def word_likelihoods(words: pa.Array, trie: PieceTrie, log_pieces: np.ndarray) -> np.ndarray:
+    """Per word of any length and column of `log_pieces`, the logarithm of the sum over all its segmentations."""
+    found = np.empty((len(words), log_pieces.shape[1]))
+    for chosen, lattice in _lattices(words, trie, LATTICE_CELLS // log_pieces.shape[1] + 1):
+        found[chosen] = lattice.log_likelihoods(log_pieces)
+    return found
+
 
-    def follow(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
-        """The nodes one byte further on, or 0 where no piece goes on like that."""
-        return self._arcs.get_indexer(nodes * 256 + next_bytes) + 1
+def piece_uses(words: pa.Array, counts: np.ndarray, trie: PieceTrie, log_pieces: np.ndarray) -> np.ndarray:
+    """How often each piece is expected to be used in spelling each of the words as often as it is counted."""
+    lattices = _lattices(words, trie, LATTICE_CELLS)
+    return sum((lattice.expected_uses(log_pieces, counts[chosen]) for chosen, lattice in lattices), np.zeros(trie.size))
+
+
+def _lattices(words: pa.Array, trie: PieceTrie, states: int) -> Iterator[tuple[np.ndarray | int, "Lattice | LongWord"]]:
+    is_short = byte_lengths(words) <= SHORT_WORD
+    short, places = words.filter(is_short), np.flatnonzero(is_short)
+    for part in slices(short, states):
+        yield places[part], Lattice(short[part], trie)
+    for place in np.flatnonzero(~is_short).tolist():
+        yield place, LongWord(flat_bytes(words[place : place + 1])[0], trie, states // trie.longest + 1)
 
 
 class Lattice:
@@ -35,19 +74,10 @@ class Lattice:
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = flat_bytes(words)
         word_at = np.repeat(np.arange(len(words)), np.diff(offsets))
-        starts, nodes, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
-        while len(starts):
-            length = len(found) + 1
-            nodes = trie.follow(nodes, data[starts + length - 1])
-            pieces = np.where(nodes > 0, trie.piece_at[nodes], -1)
-            spelled = np.flatnonzero(pieces >= 0)
-            found.append((starts[spelled], np.full(len(spelled), length), pieces[spelled]))
-            going_on = np.flatnonzero((nodes > 0) & (starts + length < offsets[word_at[starts] + 1]))
-            starts, nodes = starts[going_on], nodes[going_on]
-        starts, lengths, pieces = map(np.concatenate, zip(*found, strict=True))
+        starts, lengths, pieces = trie.occurrences(data, offsets[word_at + 1])
 
         # The arcs of one step end equally far into their words and are equally long, so they share no state.
-        steps = (starts + lengths - offsets[word_at[starts]]) * (len(found) + 1) + lengths
+        steps = (starts + lengths - offsets[word_at[starts]]) * (lengths.max() + 1) + lengths
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
         self._steps, starts = steps[order], starts[order]
         self.pieces, self.words = pieces[order], word_at[starts]
@@ -60,6 +90,10 @@ class Lattice:
         """Per word and column of `log_pieces`, the logarithm of the summed probabilities of all segmentations."""
         return self._forward(log_pieces)[self._last]
 
+    def expected_uses(self, log_pieces: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used if the words occur this often."""
+        return np.bincount(self.pieces, self.arc_shares(log_pieces) * counts[self.words], len(log_pieces))
+
     def arc_shares(self, log_pieces: np.ndarray) -> np.ndarray:
         """Per arc, the share of its word's probability that segmentations through it have."""
         forward = self._forward(log_pieces)
@@ -78,3 +112,49 @@ class Lattice:
             through = forward.take(self._sources[step], axis=0) + log_pieces.take(self.pieces[step], axis=0)
             forward[self._targets[step]] = np.logaddexp(forward.take(self._targets[step], axis=0), through)
         return forward
+
+
+class LongWord:
+    """The segmentations of one word, a stretch of bytes at a time. Arcs that leave a stretch carry their values on."""
+
+    def __init__(self, data: np.ndarray, trie: PieceTrie, stretch: int):
+        self._data, self._trie, self._starts = data, trie, range(0, len(data), stretch)
+
+    def log_likelihoods(self, log_pieces: np.ndarray) -> np.ndarray:
+        """Per column of `log_pieces`, the logarithm of the summed probabilities of all segmentations."""
+        return deque(self._forward(log_pieces), maxlen=1)[0][-1]
+
+    def expected_uses(self, log_pieces: np.ndarray, count: int) -> np.ndarray:
+        """How often each piece is expected to be used if the word occurs this often."""
+        stretches, uses = list(self._forward(log_pieces)), np.zeros(len(log_pieces))
+        backward = np.append(0, np.full(self._trie.longest, -np.inf))
+        for start, forward in zip(reversed(self._starts), reversed(stretches), strict=True):
+            pieces, logs = self._arcs(start, log_pieces)
+            backward = np.append(np.empty(len(logs)), backward[: self._trie.longest])
+            for place in reversed(range(len(logs))):
+                logs[place] += backward[place + 1 : place + 1 + logs.shape[1]]
+                backward[place] = np.logaddexp.reduce(logs[place])
+            np.add.at(uses, pieces, count * np.exp(forward[:-1, None] + logs - stretches[-1][-1]))
+        return uses
+
+    def _forward(self, log_pieces: np.ndarray) -> Iterator[np.ndarray]:
+        """For each stretch, the forward values before each of its bytes and after the last."""
+        carried = np.zeros((1, *log_pieces.shape[1:]))
+        for start in self._starts:
+            logs = self._arcs(start, log_pieces)[1]
+            forward = np.full((len(logs) + self._trie.longest, *log_pieces.shape[1:]), -np.inf)
+            forward[: len(carried)] = carried
+            for place, leaving in enumerate(logs):
+                reached = forward[place + 1 : place + 1 + len(leaving)]
+                np.logaddexp(reached, forward[place] + leaving, out=reached)
+            carried = forward[len(logs) :]
+            yield forward[: len(logs) + 1]
+
+    def _arcs(self, start: int, log_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By byte of a stretch and by length, the piece that begins there and its log probability, or -inf."""
+        rest = self._data[start:]
+        starts, lengths, found = self._trie.occurrences(rest, np.full(min(self._starts.step, len(rest)), len(rest)))
+        pieces = np.zeros((starts.max() + 1, lengths.max()), np.int64)
+        logs = np.full((*pieces.shape, *log_pieces.shape[1:]), -np.inf)
+        pieces[starts, lengths - 1], logs[starts, lengths - 1] = found, log_pieces[found]
+        return pieces, logs

@@ -1,6 +1,8 @@
 """Segmentation sums against enumeration, and language identification on held-out documents."""
 
+import base64
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,9 +10,9 @@ import pyarrow as pa
 import pytest
 
 from casemirror.llm.defaults import LANGUAGE_PIECES
-from casemirror.llm.language import fit_language_model
+from casemirror.llm.language import UNKNOWN_PRIOR, UNSEEN_SHARE, fit_language_model
 from casemirror.llm.queries import document_languages
-from casemirror.llm.segmentation import Lattice, PieceTrie
+from casemirror.llm.segmentation import Lattice, PieceTrie, piece_uses, word_likelihoods
 from casemirror.llm.vocabulary import tokenizer_file
 from tests.llm.support import documents, prose, write_documents
 from tests.support import read_records
@@ -42,6 +44,50 @@ def test_the_lattice_sums_over_every_segmentation():
     assert {piece: uses[piece] for piece in np.flatnonzero(uses)} == pytest.approx(dict(expected_uses))
 
 
+def test_a_long_word_sums_as_a_plain_forward_pass_does_whatever_its_stretches(monkeypatch):
+    word = "".join(np.random.default_rng(2).choice(["ab", "aba", "bbbc", "é"], 900))
+    logs, spelled = np.log(np.random.default_rng(3).uniform(0.01, 1, (len(PIECES), 2))), word.encode()
+    forward = [np.zeros(2)]
+    for end in range(1, len(spelled) + 1):
+        ways = [forward[end - len(piece)] + logs[n] for n, piece in enumerate(PIECES) if spelled.endswith(piece, 0, end)]
+        forward.append(np.logaddexp.reduce(ways))
+
+    words, counts, trie = pa.array([word, "aba"]), np.array([3, 2]), PieceTrie(PIECES)
+    for cells in (1, 100, 1_000_000):
+        monkeypatch.setattr("casemirror.llm.segmentation.LATTICE_CELLS", cells)
+        assert word_likelihoods(words, trie, logs)[0] == pytest.approx(forward[-1], rel=1e-12)
+        in_one_lattice = Lattice(words, trie).expected_uses(logs[:, 0], counts)
+        assert piece_uses(words, counts, trie, logs[:, 0]) == pytest.approx(in_one_lattice)
+
+
+def test_fitting_and_predicting_equal_enumeration_and_a_tie_goes_to_the_first_language(spark, tmp_path):
+    def spellings(text, chances):
+        for word in re.findall("[a-zé]+", text.lower()):
+            yield [(pieces, chances[pieces].prod()) for pieces in segmentations(f" {word}".encode())]
+
+    def fitted(text):
+        chances = even
+        for _ in range(3):
+            uses = np.zeros(len(PIECES))
+            for ways in spellings(text, chances):
+                for pieces, chance in ways:
+                    np.add.at(uses, pieces, chance / sum(other for _, other in ways))
+            chances = (1 - UNSEEN_SHARE) * uses / uses.sum() + UNSEEN_SHARE * even
+        return chances
+
+    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(own).decode()} {n}\n" for n, own in enumerate(PIECES)))
+    taught, even = {"x": "abab, Aba ab", "y": "bbbc é ba", "z": "bbbc é ba"}, np.full(len(PIECES), 1 / len(PIECES))
+    unlabelled = [(None, text) for text in ("ababa 7 ba", "éb", "c")]
+    frame = documents(spark, tmp_path, [*((1, text, lang) for lang, text in taught.items()), *unlabelled])
+    found = frame.select("text", fit_language_model(frame, tmp_path / "ranks").predict("text")).collect()
+    models = [*((1 / 3, fitted(text)) for text in taught.values()), (UNKNOWN_PRIOR, even)]
+    for text, (language, score) in found:
+        sums = [(prior, [sum(chance for _, chance in ways) for ways in spellings(text, own)]) for prior, own in models]
+        joint = [prior * math.prod(of_words) for prior, of_words in sums]
+        assert (language, score) == ("xyz"[np.argmax(joint[:3])], pytest.approx(max(joint[:3]) / sum(joint)))
+    assert {language for _, (language, _) in found} == {"x", "y"}
+
+
 def test_held_out_accuracy_on_the_sample_table(spark, sample_dir):
     languages = {record["doc_id"]: record["lang"] for record in read_records(sample_dir, "documents")}
     found = document_languages(spark, sample_dir)
