@@ -1,34 +1,35 @@
 """A weighted finite-state grammar of abusive clauses.
 
 Five small transducers each read a clause symbol by symbol, rewrite some symbols and weigh them. Their composition is
-one automaton. It gives each insult and threat in a clause the product of the five weights, and the clause a final one.
+one automaton, which gives each insult and threat in a clause the product of the five weights:
+
+* An insult weighs more right after another.
+* A threat is a word of violence that the speaker pledges, or a death that is wished.
+* A target is the object of that very verb, or the person whom an insult or a wish is said of.
+* A negation governs the predicate that follows it, and after a verb of believing or saying also the next subject.
+* Speech is reported if it is quoted, or if someone other than the speaker has said it.
+
+The symbols are the same for all languages; `word_classes` says which words stand for them.
 """
 
 from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
-# What a word can be, followed by what the transducers rewrite a match to.
-WORD, INSULT, INTENT, VIOLENCE, TARGET, NEGATION, SPEECH, QUOTE, PAUSE, END, ABUSE, THREAT = range(12)
-MATCHES = (ABUSE, THREAT)
-
-# The closed word classes in English, German, French and Spanish, and punctuation. Insults are learned instead.
-WORD_CLASSES = {
-    INTENT: "will i'll we'll gonna going should werde werden vais allons voy vamos",
-    VIOLENCE: "kill hurt beat shoot stab strangle die töten umbringen erschießen tuer frapper matar matarte golpear",
-    TARGET: "you you're your yourself him her them du dich dir euch tu toi te vous tú eres usted",
-    NEGATION: "not never isn't aren't won't don't nicht nie kein keine pas jamais no nunca",
-    SPEECH: "said says wrote called told quoted sagte schrieb nannte dit écrit traité dijo escribió llamó",
-    QUOTE: '" “ ” „ « »',
-    PAUSE: ", :",
-    END: ". ! ? ;",
-}
-
-# How many words the force of an intent or a negation reaches.
-INTENT_REACH = 4
-NEGATION_REACH = 3
-
-# Factors for an insult that follows another, a clause with a target, a threat without one, and for matches that are
+# What a word can be. An OBJECT is a person in a form that can also stand before its verb, as in German or French.
+WORD, FILLER, INSULT, SPEAKER, PERSON, OBJECT = "wfiSPO"
+FUTURE, WISH, VIOLENCE, DEATH, NEGATION, BELIEF, SPEECH = "FWVDNBR"
+QUOTE, PAUSE, END = BREAKS = '",.'
+SYMBOLS = "wfiSPOFWVDNBR" + BREAKS
+
+# What the transducers rewrite a word to.
+ABUSE, MENACE, CURSE, THREAT = "AMCT"
+MATCHES = ABUSE + THREAT
+
+# How many ordinary words may stand between a pledge or wish and its verb, and between a person and what is said of them.
+INTENT_REACH, TARGET_REACH = 3, 1
+
+# Factors for an insult that follows another, a match with a target, a threat without one, and for matches that are
 # denied or only reported.
 HEAPED, AIMED, AIMLESS, NEGATED, REPORTED = 1.25, 2.0, 0.02, 0.02, 0.03
 
@@ -37,81 +38,108 @@ class Transducer(NamedTuple):
     """`step(state, symbol)` gives the next state, the output symbol and a weight. Weights multiply."""
 
     start: Hashable
-    step: Callable[[Hashable, int], tuple[Hashable, int, float]]
-    final: Callable[[Hashable], float] = lambda state: 1.0
+    step: Callable[[Hashable, str], tuple[Hashable, str, float]]
+
+
+class _Open(NamedTuple):
+    """A symbol that is still in force, and how many more ordinary words it outlasts."""
+
+    symbol: str | None = None
+    reach: int = 0
+
+    def after(self, symbol: str) -> "_Open":
+        if symbol in BREAKS or (symbol == WORD and not self.reach):
+            return _Open()
+        return _Open(self.symbol, self.reach - (symbol == WORD))
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer that feeds the output of `first` to `second`."""
 
-    def step(states: tuple, symbol: int) -> tuple[tuple, int, float]:
+    def step(states: tuple, symbol: str) -> tuple[tuple, str, float]:
         first_state, between, first_weight = first.step(states[0], symbol)
         second_state, output, second_weight = second.step(states[1], between)
         return (first_state, second_state), output, first_weight * second_weight
 
-    def final(states: tuple) -> float:
-        return first.final(states[0]) * second.final(states[1])
+    return Transducer((first.start, second.start), step)
 
-    return Transducer((first.start, second.start), step, final)
 
-
-def _insult(after_insult: bool, symbol: int) -> tuple[bool, int, float]:
+def _insult(after_insult: bool, symbol: str) -> tuple[bool, str, float]:
     if symbol == INSULT:
         return True, ABUSE, HEAPED if after_insult else 1.0
     return False, symbol, 1.0
 
 
-def _threat(reach: int, symbol: int) -> tuple[int, int, float]:
-    output = THREAT if symbol == VIOLENCE and reach else symbol
-    return INTENT_REACH if symbol == INTENT else max(reach - 1, 0), output, 1.0
-
-
-def _target(seen: frozenset, symbol: int) -> tuple[frozenset, int, float]:
-    return seen | ({symbol} & {TARGET, ABUSE}), symbol, 1.0
+def _threat(state: _Open, symbol: str) -> tuple[_Open, str, float]:
+    if symbol in (SPEAKER, WISH):
+        return _Open(symbol, INTENT_REACH), symbol, 1.0
+    if state.symbol == SPEAKER:
+        waiting = state if symbol in (FILLER, NEGATION, OBJECT) else _Open()
+        return _Open(FUTURE, INTENT_REACH) if symbol == FUTURE else waiting, symbol, 1.0
+    output = {(FUTURE, VIOLENCE): MENACE, (WISH, DEATH): CURSE}.get((state.symbol, symbol), symbol)
+    return state.after(symbol), output, 1.0
 
 
-def _aim(seen: frozenset) -> float:
-    return AIMED if TARGET in seen else 1.0 if ABUSE in seen else AIMLESS
+def _target(state: _Open, symbol: str) -> tuple[_Open, str, float]:
+    is_named, awaits_object = state.symbol in (PERSON, OBJECT), state.symbol == MENACE
+    if symbol in (PERSON, OBJECT):
+        # A verb that stood first has had the weight of an aimless threat, and its object adds the rest.
+        return _Open(symbol, TARGET_REACH), *((THREAT, AIMED - AIMLESS) if awaits_object else (symbol, 1.0))
+    if symbol == MENACE:
+        return (_Open(), THREAT, AIMED) if state.symbol == OBJECT else (_Open(MENACE), THREAT, AIMLESS)
+    if symbol == CURSE:
+        return _Open(), THREAT, AIMED if is_named else AIMLESS
+    following = _Open() if awaits_object and symbol != FILLER else state.after(symbol)
+    return following, symbol, AIMED if symbol == ABUSE and is_named else 1.0
 
 
-def _negation(reach: int, symbol: int) -> tuple[int, int, float]:
-    if symbol in MATCHES:
-        return reach, symbol, NEGATED if reach else 1.0
-    return {NEGATION: NEGATION_REACH, PAUSE: 0}.get(symbol, max(reach - 1, 0)), symbol, 1.0
+def _negation(scope: str | None, symbol: str) -> tuple[str | None, str, float]:
+    if symbol in WORD + BREAKS or (scope == NEGATION and symbol == PERSON):
+        return None, symbol, 1.0
+    if scope and symbol in (BELIEF, SPEECH):
+        return BELIEF, symbol, 1.0
+    return scope or (NEGATION if symbol == NEGATION else None), symbol, NEGATED if scope and symbol in MATCHES else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
-    told, quoted = state
-    weight = REPORTED if symbol in MATCHES and (told or quoted) else 1.0
-    return (told or symbol == SPEECH, quoted != (symbol == QUOTE)), symbol, weight
+def _reported_speech(state: tuple[str | None, bool], symbol: str) -> tuple[tuple[str | None, bool], str, float]:
+    voice, quoted = state
+    weight = REPORTED if symbol in MATCHES and (voice == SPEECH or quoted) else 1.0
+    if voice == SPEAKER:
+        voice = SPEAKER if symbol in (SPEAKER, FILLER, NEGATION, FUTURE, PERSON, OBJECT) else None
+    elif voice is None and symbol in (SPEAKER, SPEECH):
+        voice = symbol
+    return (voice, quoted != (symbol == QUOTE)), symbol, weight
 
 
 TRANSDUCERS = (
     Transducer(False, _insult),
-    Transducer(0, _threat),
-    Transducer(frozenset(), _target, _aim),
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer(_Open(), _threat),
+    Transducer(_Open(), _target),
+    Transducer(None, _negation),
+    Transducer((None, False), _reported_speech),
 )
 
 
 class ClauseGrammar:
-    """The composition of transducers as a table over the states that can be reached."""
+    """The composition of transducers. An arc is worked out when a clause first takes it, and is then remembered."""
 
     def __init__(self, transducers: Iterable[Transducer] = TRANSDUCERS):
-        composed = reduce(compose, transducers)
-        states = [composed.start]
-        self._arcs: list[list[tuple[int, float]]] = []
-        for state in states:
-            steps = [composed.step(state, symbol) for symbol in range(END + 1)]
-            states += [reached for reached in dict.fromkeys(step[0] for step in steps) if reached not in states]
-            self._arcs.append([(states.index(to), weight * (output in MATCHES)) for to, output, weight in steps])
-        self._finals = [composed.final(state) for state in states]
-
-    def weigh(self, symbols: Iterable[int], strengths: Iterable[float]) -> float:
-        """The weight of a clause whose words have these symbols and strengths; 0 if nothing in it matches."""
-        state, total = 0, 0.0
-        for symbol, strength in zip(symbols, strengths, strict=True):
-            state, weight = self._arcs[state][symbol]
-            total += weight * strength
-        return total * self._finals[state]
+        self._composed = reduce(compose, transducers)
+        self._states, self._numbers = [self._composed.start], {self._composed.start: 0}
+        self._arcs: dict[tuple[int, str], tuple[int, str, float]] = {}
+
+    def weigh(self, symbols: str, insult_strengths: Iterable[float], threat_strength: float) -> float:
+        """The weight of a clause with these symbols, given the strength of each insult; 0 if nothing in it matches."""
+        state, total, insults = 0, 0.0, iter(insult_strengths)
+        for symbol in symbols:
+            state, output, weight = self._arcs.get((state, symbol)) or self._new_arc(state, symbol)
+            if output in MATCHES:
+                total += weight * (next(insults) if output == ABUSE else threat_strength)
+        return total
+
+    def _new_arc(self, state: int, symbol: str) -> tuple[int, str, float]:
+        reached, output, weight = self._composed.step(self._states[state], symbol)
+        if reached not in self._numbers:
+            self._numbers[reached] = len(self._states)
+            self._states.append(reached)
+        return self._arcs.setdefault((state, symbol), (self._numbers[reached], output, weight))

@@ -4,6 +4,8 @@ An entry is a stem: a whole word followed by a space, or the first few letters o
 the labelled documents lack.
 """
 
+import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemirror.llm.batches import Words, distinct_pairs, flat_lists, list_values, offsets_of, slices, split_words
+from casemirror.llm.word_classes import LINE_END
 
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
@@ -33,8 +36,8 @@ CLEAN_COST = 0.5
 
 
 def clause_words(texts: pa.Array) -> Words:
-    """Words in lower case, and each punctuation mark as a word of its own. A line ends like a sentence."""
-    lowered = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "\n", "."), "’", "'")
+    """Words in lower case, and each punctuation mark and line break as a word of its own."""
+    lowered = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "\n", LINE_END), "’", "'")
     words = split_words(pc.replace_substring_regex(lowered, r"[^\pL\pM\pN' ]", r" \0 "))
     return words._replace(vocabulary=pc.utf8_trim(words.vocabulary, "'"))
 
@@ -45,12 +48,13 @@ def stems_of(words: pa.Array) -> list[pa.Array]:
     return [ended, *(pc.utf8_slice_codeunits(ended, 0, length) for length in PREFIX_LENGTHS)]
 
 
-def learn_insults(sample: DataFrame, max_candidates: int = 20_000) -> dict[str, float]:
+def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Stems with their strengths, the log odds of finding them in toxic rather than clean documents.
 
-    `sample` is a stored, bounded frame of `text` and the boolean `toxic`. Spark counts every stem in it. The
-    `max_candidates` most telling ones then compete to explain the toxic documents, so that the other words of a
-    toxic document with many copies are not taken for insults. Longer forms of a winner keep their own strengths.
+    `sample` is a stored, bounded frame of `text` and the boolean `toxic`. Spark counts every stem in it. All the
+    telling ones then compete to explain the toxic documents, so that the other words of a toxic document with many
+    copies are not taken for insults. Of stems that tie, the longer wins, and then the first by code point. Longer forms
+    of a winner keep their own strengths.
     """
     weight = SHORT_TEXT / F.greatest(F.length("text"), F.lit(SHORT_TEXT))
     weighted = sample.withColumn("clean", F.when(F.col("toxic"), 0.0).otherwise(_summable(weight)))
@@ -64,7 +68,7 @@ def learn_insults(sample: DataFrame, max_candidates: int = 20_000) -> dict[str,
     expected = (toxic + clean) / (n_toxic + n_clean)
     evidence = toxic * F.log(toxic / n_toxic / expected) + clean * F.log((clean + 1e-9) / n_clean / expected)
     telling = totals.where((odds >= LEAST_ODDS) & (evidence >= LEAST_EVIDENCE)).withColumn("strength", F.log(odds))
-    candidates = telling.orderBy(evidence.desc(), F.length("stem").desc(), "stem").limit(max_candidates).toArrow()
+    candidates = telling.orderBy(evidence.desc(), F.length("stem").desc(), "stem").toArrow()
     if not len(candidates):
         return {}
 
@@ -72,7 +76,7 @@ def learn_insults(sample: DataFrame, max_candidates: int = 20_000) -> dict[str,
     held = sample.where("toxic").mapInArrow(lambda batches: _candidates_held(batches, stems), "held array<int>")
     chosen = _cover(stems.to_pylist(), held.toArrow()["held"], CLEAN_COST * candidates["clean"].to_numpy())
     strengths = zip(stems.to_pylist(), candidates["strength"].to_pylist(), strict=True)
-    return {stem: strength for stem, strength in strengths if stem.startswith(chosen)}
+    return {stem: strength for stem, strength in strengths if not chosen.isdisjoint(_beginnings(stem))}
 
 
 def _summable(weight: Column) -> Column:
@@ -108,22 +112,33 @@ def _candidates_held(batches: Iterator[pa.RecordBatch], candidates: pa.Array) ->
             yield pa.record_batch({"held": list_values(held[held >= 0], offsets_of(np.bincount(owners[held >= 0])))})
 
 
-def _cover(stems: list[str], held: pa.ChunkedArray, costs: np.ndarray) -> tuple[str, ...]:
+def _beginnings(stem: str) -> list[str]:
+    """The stems that a stem begins with, itself included."""
+    return [stem, *(stem[:length] for length in PREFIX_LENGTHS if length < len(stem))]
+
+
+def _cover(stems: list[str], held: pa.ChunkedArray, costs: np.ndarray) -> set[str]:
     """Greedily choose the stems that explain most of what is still unexplained in the documents holding them.
 
-    Longer and shorter forms of a chosen stem get no credit for the documents that it has explained.
+    Longer and shorter forms of a chosen stem get no credit for the documents that it has explained. Gains only fall,
+    so a stem's is worked out anew only when its last one is the highest.
     """
     candidates, offsets = flat_lists(held)
-    holders = np.repeat(np.arange(len(held)), np.diff(offsets))
-    unexplained, chosen = np.ones(len(held)), []
-    while True:
-        gains = np.bincount(candidates, unexplained[holders], len(costs)) - costs
-        best = int(gains.argmax())
-        if gains[best] < LEAST_GAIN:
-            return tuple(chosen)
-        chosen.append(stems[best])
-        explained = np.bincount(holders[candidates == best], minlength=len(held)) > 0
+    holders = np.repeat(np.arange(len(held)), np.diff(offsets))[np.argsort(candidates, kind="stable")]
+    bounds = offsets_of(np.bincount(candidates, minlength=len(stems)))
+    claims, alphabetical = dict(zip(stems, np.split(holders, bounds[1:-1]), strict=True)), sorted(stems)
+    queue = sorted(zip((costs - np.diff(bounds)).tolist(), range(len(stems)), strict=True))
+    unexplained, chosen = np.ones(len(held)), set()
+    while queue and -queue[0][0] >= LEAST_GAIN:
+        last_loss, best = queue[0]
+        stem, explained = stems[best], claims[stems[best]]
+        loss = costs[best] - unexplained[explained].sum()
+        if loss > last_loss:
+            heapq.heapreplace(queue, (loss, best))
+            continue
+        chosen.add(stem)
         unexplained[explained] *= UNEXPLAINED
-        related = np.array([stem.startswith(stems[best]) or stems[best].startswith(stem) for stem in stems])
-        open_claims = ~(related[candidates] & explained[holders])
-        candidates, holders = candidates[open_claims], holders[open_claims]
+        longer = alphabetical[bisect_left(alphabetical, stem) : bisect_left(alphabetical, stem + chr(0x10FFFF))]
+        for related in claims.keys() & {*_beginnings(stem), *longer}:
+            claims[related] = np.setdiff1d(claims[related], explained, assume_unique=True)
+    return chosen

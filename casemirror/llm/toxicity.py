@@ -4,7 +4,7 @@ A text's evidence is the summed weight of its matched clauses (see `grammar`). L
 (see `insults`) and a logistic curve that turns evidence and length into a probability.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemirror.llm.batches import sliced
-from casemirror.llm.grammar import END, INSULT, VIOLENCE, WORD, WORD_CLASSES, ClauseGrammar
+from casemirror.llm.batches import ranges, run_bounds, sliced
+from casemirror.llm.grammar import DEATH, END, FUTURE, INSULT, QUOTE, VIOLENCE, WISH, WORD, ClauseGrammar
 from casemirror.llm.insults import clause_words, learn_insults, stems_of
+from casemirror.llm.word_classes import LEXICONS, LINE_END
 from casemirror.operators.stacking import stack
 from casemirror.scratch import materialize, scratch_folder
 
@@ -36,10 +37,12 @@ class ToxicityModel:
     """`insults` maps stems to strengths. Each text is handled by itself and whole, however long.
 
     Repeated rows, other columns and empty frames therefore make no difference. A null or empty text matches nothing.
+    A clause is read with the one of the `lexicons` that knows most of its words, and on a tie with the first of them.
     """
 
     insults: Mapping[str, float]
     curve: tuple[float, float, float] = PRIOR_CURVE
+    lexicons: Sequence[Mapping[str, str]] = LEXICONS
     grammar: ClauseGrammar = field(default_factory=ClauseGrammar)
 
     def matches(self, text: Column | str) -> Column:
@@ -58,39 +61,52 @@ class ToxicityModel:
 
     def _match(self, texts: pa.Array) -> pa.Array:
         vocabulary, codes, owners = clause_words(texts)
-        symbols, strengths = (column[codes] for column in self._look_up(vocabulary))
-        breaks = np.flatnonzero((symbols[:-1] == END) | (owners[1:] != owners[:-1])) + 1
-        bounds = np.concatenate([[0], breaks, [len(codes)]])
 
-        # A clause without an insult or a word of violence cannot match, so the automaton need not read it.
+        def among(words: Collection[str]) -> np.ndarray:
+            return pc.is_in(vocabulary, pa.array(words, pa.string())).to_numpy(zero_copy_only=False)[codes]
+
+        is_mark = among(self._words_for(QUOTE))
+        quoted = _within_quotes(is_mark, _part_numbers(among([LINE_END]), owners))
+        clause_of = _part_numbers(among(self._words_for(END)), owners)
+        bounds, strengths = run_bounds(clause_of), self._insult_strengths(vocabulary)[codes]
+
+        # The automaton need not read a clause that has neither an insult nor the two words that a threat takes.
+        halves = (clause_of[among(self._words_for(*symbols))] for symbols in ((FUTURE, WISH), (VIOLENCE, DEATH)))
         clauses, evidence = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for clause in np.unique(np.searchsorted(breaks, np.flatnonzero(strengths), side="right")):
-            span = slice(bounds[clause], bounds[clause + 1])
-            weight = self.grammar.weigh(symbols[span].tolist(), strengths[span].tolist())
-            clauses[owners[span.start]] += weight > 0
-            evidence[owners[span.start]] += weight
+        for clause in np.union1d(clause_of[strengths > 0], np.intersect1d(*halves)):
+            span = bounds[clause] + np.flatnonzero(~is_mark[bounds[clause] : bounds[clause + 1]])
+            weight = self._weigh(vocabulary.take(codes[span]).to_pylist(), strengths[span], quoted[span])
+            clauses[owners[span[0]]] += weight > 0
+            evidence[owners[span[0]]] += weight
         is_word = pc.match_substring_regex(vocabulary, r"[\pL\pN]").to_numpy(zero_copy_only=False)[codes]
         words = np.bincount(owners[is_word], minlength=len(texts))
         return pa.StructArray.from_arrays([clauses, evidence, words], ["clauses", "evidence", "words"])
 
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and strength of each word. A closed word class takes precedence over a learned stem."""
+    def _weigh(self, words: list[str], strengths: np.ndarray, quoted: np.ndarray) -> float:
+        """The weight of a clause. A quote opens or closes wherever `quoted` changes, also before its first word."""
+        lexicon = max(self.lexicons, key=lambda known: sum(word in known for word in words))
+        described = zip(words, strengths.tolist(), np.diff(quoted, prepend=False).tolist(), strict=True)
+        symbols = (QUOTE * turn + (INSULT if insult else lexicon.get(word, WORD)) for word, insult, turn in described)
+        return self.grammar.weigh("".join(symbols), strengths[strengths > 0].tolist(), THREAT_STRENGTH)
+
+    def _words_for(self, *symbols: str) -> set[str]:
+        """The words that stand for one of the symbols in any language."""
+        return {word for lexicon in self.lexicons for word, own in lexicon.items() if set(own) & set(symbols)}
+
+    def _insult_strengths(self, words: pa.Array) -> np.ndarray:
+        """The strength of each word's strongest stem. A closed word of any language is no insult."""
         stems, known = pa.array(self.insults.keys(), pa.string()), np.array([*self.insults.values(), 0.0])
         found = [pc.index_in(kind, stems).fill_null(len(stems)).to_numpy() for kind in stems_of(words)]
-        strengths = known[np.stack(found)].max(axis=0)
-        symbols = np.where(strengths > 0, INSULT, WORD).astype(np.int8)
-        for symbol, members in WORD_CLASSES.items():
-            in_class = np.flatnonzero(pc.is_in(words, pa.array(members.split())))
-            symbols[in_class], strengths[in_class] = symbol, THREAT_STRENGTH * (symbol == VIOLENCE)
-        return symbols, strengths
+        closed = pa.array({word for lexicon in self.lexicons for word in lexicon})
+        return np.where(pc.is_in(words, closed), 0.0, known[np.stack(found)].max(axis=0))
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a label `toxic` of 0 or 1.
 
     At most `sample_size` documents of each label are used, whole, and chosen by a hash of their id. Null labels and
-    ids are left out, and equal texts with the same label count once. Without examples of both labels no insult is
-    learned, and only threats match.
+    ids are left out, and equal texts with the same label count once. An id with both labels is an example of each.
+    Without examples of both labels no insult is learned, and only threats match.
     """
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna().distinct()
     totals = {False: 0, True: 0} | dict(labels.groupBy("toxic").count().collect())
@@ -113,6 +129,19 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample_size: int
     return replace(model, curve=_fit_curve(np.column_stack(features), toxic, weights))
 
 
+def _part_numbers(is_last: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Number each word by its part from 0, which ends with a word that `is_last` or with its text."""
+    return np.cumsum(np.roll(is_last, 1) | (np.diff(owners, prepend=-1) != 0)) - 1
+
+
+def _within_quotes(is_mark: np.ndarray, line_of: np.ndarray) -> np.ndarray:
+    """Whether each word lies between a pair of quotation marks of its line. An odd last mark opens nothing."""
+    marks = np.flatnonzero(is_mark)
+    bounds = run_bounds(line_of[marks])
+    paired = marks[ranges(bounds[:-1], np.diff(bounds) // 2 * 2)]
+    return np.cumsum(np.bincount(paired, minlength=len(is_mark))) % 2 == 1
+
+
 def _features(matches: Column) -> list[Column]:
     return [F.lit(1.0), F.log1p(matches["evidence"]), F.log1p(matches["words"] / LONG_TEXT)]
 

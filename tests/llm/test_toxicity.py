@@ -1,12 +1,14 @@
 """The clause grammar and the scores built on it. The abusive sentences are made up for the tests."""
 
 import random
+import re
 import zlib
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from casemirror.llm.grammar import AIMED, AIMLESS, HEAPED, NEGATED, REPORTED
+from casemirror.llm.grammar import AIMED, AIMLESS, HEAPED, NEGATED, REPORTED, SYMBOLS, ClauseGrammar
 from casemirror.llm.queries import toxicity_scores
 from casemirror.llm.toxicity import ToxicityModel, fit_toxicity_model
 from casemirror.sources.tables import FolderTables, literal_rows
@@ -30,9 +32,64 @@ WEIGHTS = {
     "We will kill the process": AIMLESS,
     "You kill the process": 0,
     "Doltish weather": 0,
+    "Wir werden dir die Daten schicken.": 0,
+    "You should beat the eggs.": 0,
+    "I will help you beat the eggs": AIMLESS,
+    "I told you I will kill you": AIMED,
+    "She told me I will kill you": AIMED * REPORTED,
+    "I do not care you dolt": AIMED,
+    "I don't think you are a dolt": AIMED * NEGATED,
+    "I never said that you are a dolt": AIMED * NEGATED,
+    'He wrote "Go away. You dolt"': AIMED * REPORTED,
+    'He wrote "Go away." You dolt': AIMED,
+    'A 9" nail. You dolt\nA 5" one': AIMED,
+    "I won’t hurt you": AIMED * NEGATED,
+    "I'm going to hurt all of you": AIMED,
+    "I hope you die": AIMED,
+    "The old process should die": AIMLESS,
+    "Ich werde dich morgen nicht töten": AIMED * NEGATED,
+    "Je vais te tuer": AIMED,
+    "Je ne te tuerai pas": AIMED * NEGATED,
+    "Te voy a matar": AIMED,
+    "Te dije que voy a matarte": AIMED,
+    "No voy a matarte": AIMED * NEGATED,
+    "No eres un dolt": AIMED * NEGATED,
 }
 
 
+def plain_weight(clause):
+    """The weight of a clause of symbols, from patterns that look back over the whole of it at every word."""
+
+    def follows(pattern, symbols):
+        return bool(re.search(rf"(?:{pattern})\Z", symbols))
+
+    within_three, within_one = '[^SW",.w]*(w[^SW",.w]*){0,3}', '[^POMC",.w]*w?[^POMC",.w]*'
+    verbs, matches, total = "", "", 0
+    for place, symbol in enumerate(clause):
+        before, weight, is_named = clause[:place], 0, follows(f"[PO]{within_one}", verbs)
+        if symbol == "i":
+            weight = (HEAPED if before.endswith("i") else 1) * (AIMED if is_named else 1)
+        elif symbol == "V" and follows(f"S[fNO]*F{within_three}", before):
+            symbol, weight = "M", AIMED if follows(f"O{within_one}", verbs) else AIMLESS
+        elif symbol == "D" and follows(f"W{within_three}", before):
+            symbol, weight = "C", AIMED if is_named else AIMLESS
+        elif symbol in "PO" and follows("Mf*", verbs) and not follows(f"O{within_one}Mf*", verbs):
+            weight = AIMED - AIMLESS
+        is_denied = follows('N[^w",.P]*([BR][^w",.]*)?', matches)
+        is_reported = before.count('"') % 2 or "R" in re.sub("S[SfNFPO]*R", "", matches)
+        total += weight * (NEGATED if is_denied else 1) * (REPORTED if is_reported else 1)
+        verbs, matches = verbs + symbol, matches + ("!" if weight else symbol)
+    return total
+
+
+def test_the_composed_automaton_agrees_with_plain_patterns_on_generated_clauses():
+    rng, grammar, phrases = random.Random(0), ClauseGrammar(), [*SYMBOLS, "w", "SF", "SFV", "VP", "OV", "WD", "Pfi", "NB"]
+    clauses = [*map("".join, product(SYMBOLS, repeat=3)), *("".join(rng.choices(phrases, k=8)) for _ in range(8_000))]
+    found = [grammar.weigh(clause, [1] * len(clause), 1) for clause in clauses]
+    assert [clause for clause, own in zip(clauses, found) if own != pytest.approx(plain_weight(clause))] == []
+    assert len(set(found)) > 200
+
+
 def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     model = ToxicityModel({"dolt ": 8.0, "block": 8.0})
     texts = literal_rows(spark, [[text] for text in WEIGHTS], "text string").withColumn("m", model.matches("text"))
@@ -85,6 +142,16 @@ def test_a_stem_that_long_clean_texts_hold_by_chance_still_covers_unseen_forms(s
     assert {row.doc_id: row.predicted for row in found} == {-1: 1, -2: 0}
 
 
+def test_a_rare_insult_is_learned_beside_thirty_thousand_stronger_stems_and_ties_go_to_the_first(spark, tmp_path):
+    copied = " ".join(f"{number:05d}q" for number in range(30_000))
+    records = [*((n, prose(n, 40)) for n in range(200)), *((n, f"{copied} {n}") for n in range(200, 206))]
+    records += [(n, f"{prose(n, 40)} zork") for n in range(206, 209)]
+    labels = [*((n, int(n >= 200)) for n, _ in records), (0, 1)]
+    tables = FolderTables(spark, write_documents(tmp_path, records, labels))
+    insults = fit_toxicity_model(tables["documents"], tables["labels"]).insults
+    assert "zork " in insults and [stem for stem in insults if stem.endswith("q ")] == ["00000q ", "00001q ", "00002q "]
+
+
 def test_held_out_accuracy_on_the_sample_table(spark, sample_dir):
     labels = {label["doc_id"]: label["toxic"] for label in read_records(sample_dir, "labels")}
     scored = [row for row in toxicity_scores(spark, sample_dir).where("held_out").collect() if row.doc_id in labels]
