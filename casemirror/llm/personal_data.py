@@ -1,4 +1,4 @@
-"""Finding personal data: patterns propose spans, validators confirm them and nearby words adjust their score."""
+"""Finding personal data and secrets: patterns propose spans, validators confirm them and nearby words adjust their score."""
 
 import ipaddress
 import re
@@ -30,9 +30,12 @@ CARD_WORDS = frozenset("card credit debit visa mastercard amex karte kreditkarte
 PHONE_WORDS = frozenset("phone telephone tel mobile call fax telefon handy téléphone teléfono móvil".split())
 ACCOUNT_WORDS = frozenset("iban account bank konto compte banque cuenta banco".split())
 INSURANCE_WORDS = frozenset("ssn social security".split())
+SECRET_WORDS = frozenset("token secret password passwd key apikey bearer passwort schlüssel clé contraseña".split())
 
 MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 
+LONG_RUN = "[A-Za-z0-9_+/-]{20,}"
+
 
 def digits_of(text: str) -> str:
     """The ASCII digits of a text."""
@@ -74,6 +77,11 @@ def _is_social_security_number(text: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def _looks_random(text: str) -> bool:
+    """Whether a text has many different characters and often changes between digits, capitals and small letters."""
+    return len(set(text)) >= 10 and len(re.findall("[0-9]+|[A-Z]+|[a-z]+", text)) >= len(text) / 4 + 1
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of span. `pattern` proposes, `confirms` validates, and `score` is the score without any context.
@@ -175,6 +183,25 @@ FURTHER_RECOGNIZERS = (
         ADDRESS_WORDS,
         hint=":[0-9A-Fa-f]*:",
     ),
+    Recognizer(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*[A-Za-z0-9+/]{40}[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,32}-----)?",
+        lambda text: True,
+        0.9,
+        SECRET_WORDS,
+        hint="PRIVATE KEY",
+    ),
+    # Access tokens that begin as those of well-known public services do.
+    Recognizer(
+        "access_token",
+        r"(?<![\w-])(?:A[KS]IA[A-Z0-9]{16}\b|(?:gh[opsu]_|glpat-|xox[abps]-|sk_live_|AIza)[\w-]{20,})",
+        lambda text: len(set(text[-16:])) >= 8,
+        0.9,
+        SECRET_WORDS,
+        hint=LONG_RUN,
+    ),
+    # Any other long random text is a secret only where a word announces one, since checksums and ids look the same.
+    Recognizer("secret", rf"(?<![\w+/-]){LONG_RUN}=?=?", _looks_random, 0.3, SECRET_WORDS, hint=LONG_RUN),
 )
 
 RECOGNIZERS = BASE_RECOGNIZERS + FURTHER_RECOGNIZERS
