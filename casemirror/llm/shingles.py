@@ -4,9 +4,14 @@ A corpus has about as many distinct shingles as words, too many to broadcast and
 are dealt into blocks and the shingle hashes into as many ranges. Each block sends every range one packed row of its
 distinct shingles and their counts. The range adds the counts up and answers only for the shingles that occur in
 several texts. However common a shingle is, a block mentions it once.
+
+With many blocks those rows would hold hardly a shingle each. So no sender writes to more than `FAN_OUT` receivers:
+beyond that, counts reach their range through relays, which merge what they get and later pass the answers back.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +34,19 @@ from casemirror.llm.batches import (
 )
 
 BLOCK_BYTES = 6 << 20
+FAN_OUT = 1_024
+
+# Shingles in less than this share of the texts are all equally rare. Otherwise the words that a group of copies shares
+# would weigh the less, and its edits the more, the larger the group is.
+RARE_SHARE = 0.01
 
 # Within a range, shingles are told apart by this many low bytes of their 64-bit hash. About one in a million then has
 # its document frequency, but not its identity, confused with another's.
 COUNTED_BYTES = 5
 
+COUNTS = "receiver long, sender long, first long, hashes binary, texts array<{}>"
+ANSWERS = "asker long, shingles array<int>, totals array<long>"
+
 # Sums of weights that differ by less than this share count as equal.
 TOLERANCE = 1e-12
 
@@ -45,6 +58,48 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 31
 
 
+class _Hop(NamedTuple):
+    """One step towards the `n_ranges`. Nodes are numbered in base `fan`, and a hop sets the digit worth `stride`."""
+
+    n_ranges: int
+    fan: int
+    stride: int
+
+    @classmethod
+    def first(cls, blocks: int) -> "_Hop":
+        hops = max(1, math.ceil(math.log(blocks, FAN_OUT)))
+        fan = next(fan for fan in range(1, blocks + 1) if fan**hops >= blocks)
+        return cls(fan**hops, fan, fan ** (hops - 1))
+
+    @property
+    def hash_bytes(self) -> int:
+        """A relay needs whole hashes to tell their ranges."""
+        return COUNTED_BYTES if self.stride == 1 else 8
+
+    def send(self, sender: int, hashes: np.ndarray, texts: np.ndarray) -> pa.Table:
+        """One row per `receiver` of ordered hashes and their counts, with the place of its `first` among them."""
+        range_of = ((hashes >> 32) * np.uint64(self.n_ranges) >> 32).astype(np.int64)
+        receivers = sender + (range_of // self.stride % self.fan - sender // self.stride % self.fan) * self.stride
+        bounds = run_bounds(receivers)
+        low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.hash_bytes]
+        return pa.table(
+            {
+                "receiver": receivers[bounds[:-1]],
+                "sender": np.full(len(bounds) - 1, sender),
+                "first": bounds[:-1],
+                "hashes": binary_values(low_bytes.ravel(), bounds * self.hash_bytes),
+                "texts": list_values(texts, bounds),
+            }
+        )
+
+    def merge(self, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes that a node has received, their summed counts, and which of them each entry is."""
+        padded = np.zeros((len(texts := flat_lists(counts["texts"])[0]), 8), np.uint8)
+        padded[:, : self.hash_bytes] = flat_bytes(counts["hashes"])[0].reshape(-1, self.hash_bytes)
+        hashes, codes = np.unique(padded.view("<u8").ravel(), return_inverse=True)
+        return hashes, np.bincount(codes, texts).astype(np.int64), codes
+
+
 def weighted_shingles(
     texts: DataFrame,
     n_texts: int,
@@ -58,7 +113,8 @@ def weighted_shingles(
 
     `texts` has `id`, `text` and a `fingerprint` of it; there are `n_texts` distinct ones, of `text_bytes` in all.
     Words are split at white space and lower-cased. A text of fewer than `width` words is one shingle. A shingle
-    weighs its count in the text times 1 + ln((1 + `n_texts`) / (1 + the distinct texts that have it)).
+    weighs its count in the text times 1 + ln((1 + `n_texts`) / (1 + the distinct texts that have it)), where those
+    count as no fewer than the `RARE_SHARE`.
 
     Returns a text's least `id`, its shared `shingles` and their `weights`, and its `shared` and `total` weight.
     `extend` appends the columns of `extension` to each block's rows, which spares the task a second Python worker.
@@ -70,12 +126,9 @@ def weighted_shingles(
     def by_block():
         return dealt.groupBy("block", "fingerprint", "words").agg(F.min("id").alias("id")).groupBy("block")
 
-    counts = by_block().applyInArrow(
-        lambda block: _count_in_block(block, width, blocks),
-        "range long, block long, first long, hashes binary, texts array<int>",
-    )
-    answers = counts.groupBy("range").applyInArrow(_sum_in_range, "block long, shingles array<int>, texts array<long>")
-    answered = by_block().cogroup(answers.groupBy("block"))
+    hop = _Hop.first(blocks)
+    counts = by_block().applyInArrow(lambda block: _count_in_block(block, width, hop), COUNTS.format("int"))
+    answered = by_block().cogroup(_answers(counts, hop).groupBy("asker"))
     return answered.applyInArrow(
         lambda block, frequencies: extend(_weigh_block(block, frequencies, width, n_texts, least_shared)),
         f"id long, shingles array<long>, weights array<double>, shared double, total double, {extension}",
@@ -110,42 +163,44 @@ def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return *np.unique(hashes, return_inverse=True), owners
 
 
-def _count_in_block(block: pa.Table, width: int, n_ranges: int) -> pa.Table:
+def _count_in_block(block: pa.Table, width: int, hop: _Hop) -> pa.Table:
     hashes, codes, owners = _shingles(block, width)
-    texts = np.bincount(distinct_pairs(codes, owners)[0]).astype(np.int32)
-    range_of = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
-    bounds = run_bounds(range_of)
-    low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :COUNTED_BYTES]
-    return pa.table(
-        {
-            "range": range_of[bounds[:-1]],
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "first": bounds[:-1],
-            "hashes": binary_values(low_bytes.ravel(), bounds * COUNTED_BYTES),
-            "texts": list_values(texts, bounds),
-        }
-    )
+    return hop.send(block["block"][0].as_py(), hashes, np.bincount(distinct_pairs(codes, owners)[0]).astype(np.int32))
+
+
+def _answers(counts: DataFrame, hop: _Hop) -> DataFrame:
+    """For each sender of a hop, which of its shingles, by their place in its order, are in how many texts, if several."""
+    if hop.stride == 1:
+        return counts.groupBy("receiver").applyInArrow(lambda rows: _answer(rows, *hop.merge(rows)[1:]), ANSWERS)
+    following = hop._replace(stride=hop.stride // hop.fan)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        return following.send(rows["receiver"][0].as_py(), *hop.merge(rows)[:2])
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, totals, codes = hop.merge(rows)
+        totals[flat_lists(answers["shingles"])[0]] = flat_lists(answers["totals"])[0]
+        return _answer(rows, totals, codes)
+
+    further = _answers(counts.groupBy("receiver").applyInArrow(pass_on, COUNTS.format("long")), following)
+    received = counts.toDF(*counts.columns).groupBy("receiver")
+    return received.cogroup(further.groupBy("asker")).applyInArrow(pass_back, ANSWERS)
 
 
-def _sum_in_range(counts: pa.Table) -> pa.Table:
-    """Tell each block which of its shingles, by their place in its order, occur in several texts, and in how many."""
-    texts, offsets = flat_lists(counts["texts"])
-    hashes = np.zeros((len(texts), 8), np.uint8)
-    hashes[:, :COUNTED_BYTES] = flat_bytes(counts["hashes"])[0].reshape(-1, COUNTED_BYTES)
-    codes = np.unique(hashes.view("<u8").ravel(), return_inverse=True)[1]
-    totals = np.bincount(codes, texts).astype(np.int64)[codes]
-    shared = np.flatnonzero(totals > 1)
+def _answer(counts: pa.Table, totals: np.ndarray, codes: np.ndarray) -> pa.Table:
+    offsets = offsets_of(pc.list_value_length(counts["texts"]).to_numpy())
+    shared = np.flatnonzero(totals[codes] > 1)
     places = ranges(counts["first"].to_numpy(), np.diff(offsets))[shared].astype(np.int32)
     bounds = np.searchsorted(shared, offsets)
-    answers = {"shingles": list_values(places, bounds), "texts": list_values(totals[shared], bounds)}
-    return pa.table({"block": counts["block"], **answers}).filter(np.diff(bounds) > 0)
+    answers = {"shingles": list_values(places, bounds), "totals": list_values(totals[codes[shared]], bounds)}
+    return pa.table({"asker": counts["sender"], **answers}).filter(np.diff(bounds) > 0)
 
 
 def _weigh_block(block: pa.Table, answers: pa.Table, width: int, n_texts: int, least_shared: float) -> pa.Table:
     hashes, codes, owners = _shingles(block, width)
     frequencies = np.ones(len(hashes), np.int64)
-    frequencies[flat_lists(answers["shingles"])[0]] = flat_lists(answers["texts"])[0]
-    rarity = 1 + np.log((1 + n_texts) / (1 + frequencies))
+    frequencies[flat_lists(answers["shingles"])[0]] = flat_lists(answers["totals"])[0]
+    rarity = 1 + np.log((1 + n_texts) / (1 + np.maximum(frequencies, RARE_SHARE * n_texts)))
     total = np.bincount(owners, rarity[codes], len(block)).astype(float)
     is_shared = frequencies[codes] > 1
     codes, owners = codes[is_shared], owners[is_shared]

@@ -29,6 +29,7 @@ from casemirror.llm.batches import flat_lists, offsets_of, ranges
 from casemirror.llm.graph import link_classes
 from casemirror.llm.shingles import TOLERANCE, mixed, weighted_shingles
 from casemirror.llm.weighted_minhash import WeightedSampler
+from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
 from casemirror.scratch import materialize, scratch_folder
 
@@ -57,8 +58,8 @@ def near_duplicate_classes(
 
     Texts are taken whole. Equal texts are always one class, and count once in the document frequencies. Null equals
     the empty text, and a text without words has no near copies. Rows with the same id get the same class, which
-    unites the copies of all their texts. Rows with a null id take no part: they have no class and are kept. Other
-    columns are ignored, and an empty frame gives no rows.
+    unites the copies of all their texts. Rows with a null id take no part: they have no class and are kept. A pair
+    exactly on the threshold is linked. Other columns are ignored, and an empty frame gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
@@ -152,9 +153,10 @@ def _open_visits(seated: DataFrame, folder: str) -> DataFrame:
     party = F.when(F.col("settled"), F.col("anchor")).otherwise(F.col("cell")).alias("party")
     seated = materialize(seated.select("id", "clan", "cell", "settled", party, "bands"), folder)
     keys = seated.withColumn("key", F.explode("bands"))
-    hosts = keys.select("key", "party", "cell").distinct()
-    rivals = hosts.drop("cell").distinct().join(hosts.toDF("key", "host_party", "host"), "key")
-    away = spread_join(keys, rivals.where("party != host_party"), ["key", "party"], by="id")
+    hosts, hot = keys.select("key", "party", "cell").distinct(), HotKeys(keys, "key", ["key", "party"])
+    parties = hosts.drop("cell").distinct()
+    rivals = spread_join(hosts.toDF("key", "host_party", "host"), parties, ["key"], by="host", hot=hot)
+    away = spread_join(keys, rivals.where("party != host_party"), ["key", "party"], by="id", hot=hot)
     away = away.withColumn("side", F.col("cell"))
     home = seated.where(~F.col("settled")).withColumns({"host": F.col("cell"), "side": F.col("id")})
     visit = ["id", "clan", "side", F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host")).alias("meeting")]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from casemirror.llm.queries import near_duplicate_texts
+from casemirror.llm.shingles import BLOCK_BYTES, weighted_shingles
 from casemirror.llm.text_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_classes
 from casemirror.llm.weighted_minhash import WeightedSampler
 from tests.llm.support import documents, least_of_class, prose
@@ -25,7 +26,8 @@ def plain_classes(texts):
             holders[shingle].append(text)
 
     def weight(shingles):
-        return sum(n * (1 + math.log((1 + len(counts)) / (1 + len(holders[s])))) for s, n in shingles.items())
+        frequencies = {s: max(len(holders[s]), len(counts) / 100) for s in shingles}
+        return sum(n * (1 + math.log((1 + len(counts)) / (1 + frequencies[s]))) for s, n in shingles.items())
 
     totals = {text: weight(shingles) for text, shingles in counts.items()}
     one_id = {text: key for key, text in texts.items()}
@@ -76,6 +78,28 @@ def test_a_group_that_fills_many_cells_loses_no_link(spark, tmp_path):
     assert sorted(rows(found)) == plain_classes(dict(enumerate(texts)))
 
 
+def test_counts_that_pass_through_two_levels_of_relays_give_the_same_weights(spark, tmp_path, monkeypatch):
+    texts = [edited(prose(seed % 40, 60), 2, seed) + f" {seed}" for seed in range(200)]
+    frame = documents(spark, tmp_path, enumerate(texts)).selectExpr("doc_id id", "text", "binary(text) fingerprint")
+    extension = (lambda sets: sets.append_column("more", sets["id"])), "more long"
+
+    def weights():
+        return bag(weighted_shingles(frame, 200, 20 * BLOCK_BYTES, 5, 0, *extension))
+
+    direct = weights()
+    monkeypatch.setattr("casemirror.llm.shingles.FAN_OUT", 3)
+    assert weights() == direct and len(direct) == 200
+
+
+def test_a_pair_exactly_on_the_threshold_is_linked_and_one_just_below_is_not(spark, tmp_path):
+    def pair(name, shared):
+        return [" ".join([*(f"{name}{n}" for n in range(shared + 4)), end]) for end in "ab"]
+
+    texts = [*pair("on", 8), *pair("below", 7), *(prose(seed, 10) for seed in range(300))]
+    found = near_duplicate_classes(documents(spark, tmp_path, list(enumerate(texts))))
+    assert rows(found.where("NOT kept")) == [(1, 0, False)]
+
+
 def test_odd_rows_and_texts_that_differ_only_late(spark, tmp_path):
     opening = prose(1, 30_000)
     long_texts = [(20, f"{opening} {prose(2, 30_000)}"), (21, f"{opening} {prose(3, 30_000)}")]
