@@ -20,7 +20,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 5, min_length
 
     A null or empty text is one empty line and stays as it is. Rows with the same id count as one document, and each
     is cleaned by its own text. A row with a null id counts as no document and keeps no repeated line. Other columns
-    pass through, unless they have the name of a new one. An empty frame gives no rows.
+    pass through, unless they have the name of a new one. Very long texts and lines are taken whole. An empty frame
+    gives no rows.
     """
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     lines = F.split(F.coalesce("row.text", F.lit("")), "\n")

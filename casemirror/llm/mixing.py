@@ -56,7 +56,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight, or without words, gets no copies. Rows with
     the same id (or none) and quality tie, and are taken or left together as if they were one document. Other columns
-    pass through, unless they have the name of a new one. An empty frame gives no rows.
+    pass through, unless they have the name of a new one. A very long text is counted whole and never split. An empty
+    frame gives no rows.
     """
     size = word_count("text") if size is None else size
     quality = prose_quality("text") if quality is None else quality

@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose text is null, has no letter, or is in no language that can be told.
 
     The languages are learned from the documents that name one, so none stays if none does. A document with a null
-    `lang` is judged by its text like any other, and repeated rows stay or go together.
+    `lang` is judged by its text like any other, and repeated rows stay or go together. A score exactly on the limit
+    stays; a text that ties between two languages falls just short of it.
     """
     model = fit_language_model(docs, tokenizer_file(defaults.LANGUAGE_PIECES))
     return docs.select(COLUMNS).where(model.predict("text")["score"] >= LEAST_LANGUAGE_SCORE)
@@ -36,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the long lines that five or more documents share, and recount `n_chars`.
 
-    Every row stays, even if it has lost all lines. A null text stays null.
+    Every row stays, even if it has lost all lines. A null text stays null. The largest id keeps a shared line, and
+    rows that tie in their id all do.
     """
     cleaned = drop_repeated_lines(docs.select(COLUMNS))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
@@ -45,7 +47,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies, once.
 
-    Null and empty texts are copies of each other. Rows without an id stay.
+    Null and empty texts are copies of each other. Rows without an id stay, and of those that tie in their id the
+    greatest. A pair exactly on the threshold counts as copies.
     """
     return drop_near_duplicates(docs.select(COLUMNS))
 
@@ -53,7 +56,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: not at all, or up to three times under the same id.
 
-    Null is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    Null is a source of its own, a null text has no words, and repeated rows are taken equally often, as
+    are any others whose keys tie.
     """
     mix = mix_sources(docs.select(COLUMNS), cycling_weights(docs, defaults.SOURCE_WEIGHTS))
     return mix.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(COLUMNS)
@@ -62,7 +66,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `token_ids` and `n_tokens`. `round_trips` says that they decode to that text.
 
-    A null or empty text has no tokens, and repeated rows stay.
+    A null or empty text has no tokens, and repeated rows stay. Of merges that tie in rank, the leftmost comes first.
     """
     both = BytePairCodec(tokenizer_file(defaults.RANKS)).round_trip("text")
     encoded = docs.select(*COLUMNS, both.alias("both"))

@@ -1,5 +1,8 @@
 """Repeated lines against SQL and by hand."""
 
+import random
+from collections import defaultdict
+
 import duckdb
 import pytest
 
@@ -60,3 +63,19 @@ def test_only_the_last_holder_keeps_a_long_line_of_five_documents(spark, tmp_pat
         (8, None, 1, 0),
     ]
     assert found == bag([(*row, "extra") for row in expected])
+
+
+def test_generated_documents_lose_the_lines_that_a_plain_count_says(spark, tmp_path):
+    def key_of(line):
+        return line.encode().strip().lower().decode()
+
+    rng, holders = random.Random(1), defaultdict(set)
+    lines = [f"{pad}{first}{'a' * size}{pad}" for pad in ("", "\t", "\xa0") for first in "bBéÉ" for size in range(37, 60)]
+    texts = ["\n".join(rng.choices([*lines, ""], k=rng.randint(1, 9))) for _ in range(150)]
+    for number, text in enumerate(texts):
+        for key in map(key_of, text.split("\n")):
+            holders[key].add(number)
+    owners = {key: max(numbers) for key, numbers in holders.items() if len(key) >= 40 and len(numbers) >= 5}
+    kept = [[line for line in text.split("\n") if owners.get(key_of(line), n) == n] for n, text in enumerate(texts)]
+    found = drop_repeated_lines(documents(spark, tmp_path, enumerate(texts))).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(map("\n".join, kept))) and 20 < len(owners) < len(holders) - 20

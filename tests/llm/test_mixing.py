@@ -1,5 +1,6 @@
 """Source mixing against a plain version of its rules."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -60,6 +61,22 @@ def test_better_documents_are_likelier_to_be_taken(spark):
     assert taken[9.0] + taken[1.0] == 400 and 335 <= taken[9.0] <= 380
 
 
+def test_the_documents_taken_are_those_of_sorting_the_keys_and_filling_each_budget_in_turn(spark):
+    columns = "id doc_id", "string(id % 3 = 0) source", "1 + id % 17 words", "1 + id % 5 merit", "xxhash64(0, id) bits"
+    frame, budgets = spark.range(900).selectExpr(*columns), {"true": 0.75, "false": 0.25}
+    records, expected = frame.collect(), {}
+    for source, share in budgets.items():
+        own = [record for record in records if record.source == source]
+        epochs, left = divmod(share * sum(record.words for record in records), sum(record.words for record in own))
+        for record in sorted(own, key=lambda record: -math.log(record.bits % 2**64 / 2**64) / record.merit):
+            expected[record.doc_id] = epochs + (record.words / 2 < left)
+            left -= record.words
+    with settings(spark, MANY_PARTS):
+        weights = literal_rows(spark, budgets.items(), "source string, weight double")
+        mix = mix_sources(frame, weights, size=F.col("words"), quality=F.col("merit"))
+        assert dict(rows(mix.select("doc_id", "copies"))) == expected and set(expected.values()) == {0, 1, 2, 3}
+
+
 def test_markup_lowers_the_quality(spark):
     texts = literal_rows(spark, [("plain words.",), ("a | b | c | d | e | ",), ("",), (None,)], "text string")
     assert [quality for (quality,) in rows(texts.select(prose_quality("text")))] == pytest.approx([1, 1 / 6, 1, 1])

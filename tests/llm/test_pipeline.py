@@ -47,6 +47,14 @@ def test_every_stage_takes_nulls_repeats_and_a_very_long_text(spark, tmp_path):
     assert counts == [7, 12, 10, 12, 12]
 
 
+def test_a_whole_run_encodes_one_of_each_group_of_copies(spark, tmp_path):
+    records = [(n, text, lang, "only") for n, text, lang, _ in CLEAN]
+    unwanted = [(50, None, "aa", "only"), (51, f"{CLEAN[3][1]} more", None, "only"), records[7]]
+    result = corpus_pipeline.run(spark, write_documents(tmp_path, records + unwanted))
+    decoded = result.select("doc_id", BytePairCodec(tokenizer_file(RANKS)).decode("token_ids").cast("string"))
+    assert bag(decoded) == bag([record[:2] for record in records])
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "round_trips"]

@@ -25,15 +25,23 @@ def turned(vectors, towards, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
-def wrong_rows(spark, vectors, scale=1.0):
+def wrong_rows(spark, vectors, scale=1.0, settings=SMALL):
     """The number of rows that differ from those of a comparison of all pairs."""
     linked = cosines(vectors) >= 0.95
     least = least_of_class(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
     expected = [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(vectors))]
-    found = link_similar_vectors(embeddings(spark, enumerate(vectors * scale)), 0.95, SMALL)
+    found = link_similar_vectors(embeddings(spark, enumerate(vectors * scale)), 0.95, settings)
     return sum(row != wanted for row, wanted in zip(sorted(rows(found)), expected, strict=True))
 
 
+def test_the_default_window_matches_brute_force_on_a_crowd_and_on_scattered_pairs(spark):
+    random = np.random.default_rng(2)
+    crowd = random.standard_normal(64) + 0.17 * random.standard_normal((700, 64))
+    singles = unit(random.standard_normal((1_200, 64)))
+    partners = turned(singles[:200], random.standard_normal((200, 64)), np.repeat([[0.98], [0.94]], 100, axis=0))
+    assert wrong_rows(spark, np.vstack([crowd, singles, partners]), settings=PassSettings()) == 0
+
+
 def test_groups_larger_than_the_window_and_chains_match_brute_force(spark):
     random = np.random.default_rng(1)
 
