@@ -5,29 +5,45 @@ every array and widens all windows step by step, which stands in for rehashing w
 lies in enough windows is verified by its exact cosine. The search ends when the k-th best verified vector is no
 further away than the radius that the windows stand for.
 
-Spark deals the vectors into shards and the queries into blocks, both of bounded size. A task indexes one shard and
-searches it for one block, and only its k best per query go on.
+Spark deals the vectors into shards of bounded size by their region (see `regions`), and indexes and stores each shard
+once. A query first searches a shard of its own region. Its k-th distance there then rules out the regions that lie
+further away, and limits the radius in the other shards. Vectors without any clusters leave no region to rule out.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemirror.llm.batches import binary_values, flat_bytes, offsets_of, ranges
+from casemirror.llm.regions import ROWS_AT_ONCE, Regions
+from casemirror.llm.shingles import mixed
 from casemirror.llm.vectors import random_directions, usable_vectors, vector_matrix
+from casemirror.operators.joins import spread_join
 from casemirror.scratch import materialize, scratch_folder
 
+SHARD = ["dimensions", "shard"]
+
+# Each region is fitted to about this many vectors of the sample.
+SAMPLED_PER_REGION = 16
+
+# A distance that is worked out from a cosine can fall short by less than this.
+ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class SearchSettings:
     """Windows are `window_width` times the radius wide. The radius begins at `first_radius` and grows by `growth`.
 
     `recall` is the least chance that a vector within the radius reaches the collision threshold. Neighbours are
-    mostly nearer than the final radius, so the share found is higher.
+    mostly nearer than the final radius, so the share found is higher. The regions are fitted on a sample of about
+    `sample_components` numbers and `sample_rows` vectors at most; every vector is indexed.
     """
 
     projections: int = 128
@@ -37,6 +53,8 @@ class SearchSettings:
     recall: float = 0.9
     shard_rows: int = 16_384
     block_queries: int = 16_384
+    sample_rows: int = 65_536
+    sample_components: int = 2**22
     seed: int = 0
 
     def collision_threshold(self) -> int:
@@ -56,53 +74,141 @@ def nearest_neighbours(
     Rows that `usable_vectors` leaves out are neither searched for nor found, a repeated id counts once, and an
     empty frame gives no rows.
     """
-    spark = embeddings.sparkSession
-    with scratch_folder(spark) as scratch:
-        indexed, sought = (materialize(usable_vectors(frame), scratch) for frame in (embeddings, queries))
-        shards = indexed.count() // settings.shard_rows + 1
-        blocks = max(sought.count() // settings.block_queries + 1, spark.sparkContext.defaultParallelism // shards)
-        task = ["shard", "block", "dimensions"]
-        indexed = indexed.select("*", _one_of(shards).alias("shard"), _each_of(blocks).alias("block")).groupBy(*task)
-        sought = sought.select("*", _each_of(shards).alias("shard"), _one_of(blocks).alias("block")).groupBy(*task)
-        found = indexed.cogroup(sought).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, settings), "query_id long, vec_id long, score double"
+    with scratch_folder(embeddings.sparkSession) as scratch:
+        # Of equal vectors only the least ids can be found: k of them, and one more for a query that is among them.
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        vectors = usable_vectors(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+        vectors, sought = materialize(vectors, scratch), materialize(usable_vectors(queries), scratch)
+        layout = _ShardLayout(vectors, settings)
+        dealt = layout.at_home(vectors)
+        index = dealt.groupBy(SHARD).applyInArrow(
+            lambda shard: _index_shard(shard, settings), f"{dealt.schema.toDDL()}, members binary"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return materialize(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        index = materialize(index, scratch)
+
+        first = _search(index, layout.at_home(sought).withColumn("within", F.lit(math.inf)), k, settings, scratch)
+        first = materialize(_best(first, k), scratch)
+        distance = F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0))) + ROUNDING
+        bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), distance.alias("within"))
+        bounded = sought.join(bounds, "id", "left").fillna(math.inf, ["within"])
+        further = _search(index, layout.elsewhere(bounded), k, settings, scratch)
+        return materialize(_best(first.drop("rank").unionByName(further), k))
+
+
+class _ShardLayout:
+    """Which shards hold each region, per number of dimensions. Small regions share one; a large one has several.
+
+    Vectors of a length that the sample lacks are one region.
+    """
+
+    def __init__(self, vectors: DataFrame, settings: SearchSettings):
+        rows, components = vectors.agg(F.count("*"), F.zeroifnull(F.sum("dimensions"))).first()
+        spacing = max(rows // settings.sample_rows, components // settings.sample_components) + 1
+        draw = F.xxhash64("id", F.lit(settings.seed))
+        sample = vectors.withColumn("draw", draw).where(draw % spacing == 0).toArrow().sort_by("draw")
+        self._regions = {
+            units.shape[1]: Regions.fit(units, min(len(units) // SAMPLED_PER_REGION, 2 * math.isqrt(rows)) + 1)
+            for _, units in _by_dimensions(sample)
+        }
+        self._shards = {}
+        homes = vectors.mapInArrow(self._homes, "dimensions int, region long")
+        for dimensions, counted in homes.groupBy(homes.columns).count().toArrow().to_pandas().groupby("dimensions"):
+            sizes = np.bincount(counted["region"], counted["count"], len(self._regions_of(dimensions).centres))
+            first, count = (rows.astype(np.int64) // settings.shard_rows for rows in (offsets_of(sizes)[:-1], sizes))
+            self._shards[dimensions] = first, count.clip(1)
 
+    def at_home(self, vectors: DataFrame) -> DataFrame:
+        """Add to each vector one `shard` of its own region."""
+        return vectors.mapInArrow(lambda batches: self._deal(batches, True), f"{vectors.schema.toDDL()}, shard long")
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    def elsewhere(self, vectors: DataFrame) -> DataFrame:
+        """Repeat each vector for every other `shard` that can hold one `within` its distance."""
+        return vectors.mapInArrow(lambda batches: self._deal(batches, False), f"{vectors.schema.toDDL()}, shard long")
 
+    def _deal(self, batches: Iterator[pa.RecordBatch], at_home: bool) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+        for rows, units in (found for part in parts for found in _by_dimensions(part)):
+            if units.shape[1] not in self._shards:
+                continue
+            regions, (first, count) = self._regions_of(units.shape[1]), self._shards[units.shape[1]]
+            homes, draws = regions.homes(units), mixed(rows["id"].to_numpy().view(np.uint64)).view(np.int64)
+            own = first[homes] + draws % count[homes]
+            if at_home:
+                yield rows.append_column("shard", pa.array(own))
+                continue
+            for row, near in enumerate(regions.within(units, rows["within"].to_numpy())):
+                others = np.setdiff1d(ranges(first[near], count[near]), own[row])
+                yield rows.take(np.full(len(others), row)).append_column("shard", pa.array(others))
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    def _homes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, units in (found for batch in batches for found in _by_dimensions(batch)):
+            homes = self._regions_of(units.shape[1]).homes(units)
+            yield pa.record_batch({"dimensions": rows["dimensions"], "region": homes})
+
+    def _regions_of(self, dimensions: int) -> Regions:
+        return self._regions.get(dimensions) or Regions(np.eye(1, dimensions))
+
+
+def _by_dimensions(vectors: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table | pa.RecordBatch, np.ndarray]]:
+    """The rows of each length, with their unit vectors."""
+    for dimensions in vectors["dimensions"].unique():
+        rows = vectors.filter(pc.equal(vectors["dimensions"], dimensions))
+        matrix, norms = vector_matrix(rows["vector"])
+        yield rows, matrix / norms[:, None]
+
+
+def _search(index: DataFrame, visits: DataFrame, k: int, settings: SearchSettings, folder: str) -> DataFrame:
+    """The `k` best of each query in each shard that it visits. A shard's visits come in blocks of bounded size."""
+    visits, tasks = materialize(visits, folder), index.sparkSession.sparkContext.defaultParallelism
+    block_queries = min(settings.block_queries, visits.count() // tasks + 1)
+    loads = materialize(visits.groupBy(SHARD).agg(F.ceil(F.count("*") / block_queries).alias("blocks")), folder)
+    shards, blocks = (spread_join(rows, loads, SHARD, by="id") for rows in (index, visits))
+    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+    tiles = shards.groupBy(*SHARD, "block").cogroup(blocks.groupBy(*SHARD, "block"))
+    return tiles.applyInArrow(
+        lambda shard, block: _search_shard(shard, block, k, settings), "query_id long, vec_id long, score double"
+    )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class CollisionIndex:
-    """The sorted projections of one shard."""
+    """The sorted projections of one shard. `order` has a row for each, and spares the sorting if it is known."""
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray, norms: np.ndarray, settings: SearchSettings):
+    def __init__(
+        self,
+        ids: np.ndarray,
+        rows: np.ndarray,
+        norms: np.ndarray,
+        settings: SearchSettings,
+        order: np.ndarray | None = None,
+    ):
         self._ids, self._rows, self._norms, self._settings = ids, rows, norms, settings
         self._threshold = settings.collision_threshold()
         self._directions = random_directions(rows.shape[1], settings.projections, settings.seed)
         projected = self._directions.T @ (rows.T / norms)
-        order = np.argsort(projected, axis=1)
+        self.order = np.argsort(projected, axis=1).astype(np.min_scalar_type(len(ids))) if order is None else order
 
         # The arrays lie end to end, shifted so far apart that one binary search serves all windows.
         self._widest = 2 * np.linalg.norm(self._directions, axis=0).max() + 1
         self._shifts = np.arange(settings.projections) * 3 * self._widest
-        self._sorted = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._members = order.astype(np.min_scalar_type(len(ids))).ravel()
+        self._sorted = (np.take_along_axis(projected, self.order, axis=1) + self._shifts[:, None]).ravel()
+        self._members = self.order.ravel()
 
-    def verified(self, query: np.ndarray, norm: float, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the vectors that a search for the `k` nearest verifies."""
+    def verified(
+        self, query: np.ndarray, norm: float, own_id: int, k: int, within: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the vectors that a search for the `k` nearest `within` a distance verifies."""
         centres = query @ self._directions / norm + self._shifts
         low = high = np.searchsorted(self._sorted, centres)
         collisions = np.zeros(len(self._ids), np.int64)
         waiting = self._ids != own_id
         ids, scores = self._ids[:0], np.empty(0)
-        radius = self._settings.first_radius
+        radius = min(self._settings.first_radius, within)
         while waiting.any():
             reach = min(radius * self._settings.window_width / 2, self._widest)
             wider_low, wider_high = np.searchsorted(self._sorted, [centres - reach, centres + reach])
@@ -115,12 +221,13 @@ class CollisionIndex:
             scores = np.append(scores, (self._rows[frequent] * query).sum(axis=1) / (self._norms[frequent] * norm))
 
             kth_distance = math.sqrt(max(0, 2 - 2 * np.partition(scores, -k)[-k])) if len(scores) >= k else math.inf
-            if kth_distance <= radius:
+            within = min(within, kth_distance)
+            if within <= radius:
                 break
 
             # Collisions grow at most in proportion to the radius, so radii at which nothing can happen are skipped.
             shortfall = self._threshold / collisions.max(initial=self._threshold // 2 + 1, where=waiting)
-            radius = min(radius * max(self._settings.growth, shortfall), kth_distance)
+            radius = min(radius * max(self._settings.growth, shortfall), within)
         return ids, scores
 
     def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -129,12 +236,22 @@ class CollisionIndex:
         return np.bincount(np.concatenate(entered), minlength=len(self._ids))
 
 
+def _index_shard(shard: pa.Table, settings: SearchSettings) -> pa.Table:
+    """The shard in the order of its ids. Row `i` also holds the `i`-th `members` of all sorted arrays."""
+    shard = shard.sort_by("id")
+    members = CollisionIndex(shard["id"].to_numpy(), *vector_matrix(shard["vector"]), settings).order.T
+    return shard.append_column("members", binary_values(members, np.arange(len(shard) + 1) * members[0].nbytes))
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
     query_ids, found_ids, found_scores = [], [], []
     if len(shard) and len(block):
-        index = CollisionIndex(shard["id"].to_numpy(), *vector_matrix(shard["vector"]), settings)
-        for query_id, query, norm in zip(block["id"].to_pylist(), *vector_matrix(block["vector"]), strict=True):
-            ids, scores = index.verified(query, norm, query_id, k)
+        shard = shard.sort_by("id")
+        order = flat_bytes(shard["members"])[0].view(np.min_scalar_type(len(shard))).reshape(len(shard), -1).T
+        index = CollisionIndex(shard["id"].to_numpy(), *vector_matrix(shard["vector"]), settings, order)
+        queries = block["id"].to_pylist(), *vector_matrix(block["vector"]), block["within"].to_pylist()
+        for query_id, query, norm, within in zip(*queries, strict=True):
+            ids, scores = index.verified(query, norm, query_id, k, within)
             best = np.lexsort([ids, -scores])[:k]
             query_ids += [query_id] * len(best)
             found_ids += ids[best].tolist()

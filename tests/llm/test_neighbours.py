@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from casemirror.llm import neighbours
 from casemirror.llm.neighbours import CollisionIndex, SearchSettings, nearest_neighbours
 from casemirror.llm.queries import nearest_embeddings
 from tests.llm.support import cosines, embeddings
@@ -38,6 +39,19 @@ def test_recall_over_many_shards_and_blocks(spark, dimensions):
     assert recall_of(found, vectors, range(0, 3_000, 20)) >= 0.97
 
 
+def test_among_clustered_vectors_and_many_copies_a_query_visits_few_of_the_shards(spark, monkeypatch):
+    random, visits, search = np.random.default_rng(5), [], neighbours._search
+    centres = random.standard_normal((40, 32))
+    vectors = centres[random.integers(0, 40, 6_000)] + 0.2 * random.standard_normal((6_000, 32))
+    vectors[4_000:] = vectors[4_000]
+    monkeypatch.setattr(neighbours, "_search", lambda *given: visits.append(given[1].count()) or search(*given))
+    frame = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), 5, SearchSettings(shard_rows=200)).collect()
+    assert recall_of([row for row in found if row.query_id < 4_000], vectors[:4_006], range(0, 4_000, 20)) >= 0.97
+    assert sorted(row.vec_id for row in found if row.query_id == 5_000) == list(range(4_000, 4_005))
+    assert visits[0] == 300 and visits[1] < 300
+
+
 def test_only_a_small_share_of_a_shard_is_verified():
     vectors = np.random.default_rng(1).standard_normal((16_000, 64))
     norms = np.linalg.norm(vectors, axis=1)
