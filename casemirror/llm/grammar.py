@@ -26,7 +26,7 @@ SYMBOLS = "wfiSPOFWVDNBR" + BREAKS
 ABUSE, MENACE, CURSE, THREAT = "AMCT"
 MATCHES = ABUSE + THREAT
 
-# How many ordinary words may stand between a pledge or wish and its verb, and between a person and what is said of them.
+# How many ordinary words may stand between a pledge or wish and its verb, and between a person and their predicate.
 INTENT_REACH, TARGET_REACH = 3, 1
 
 # Factors for an insult that follows another, a match with a target, a threat without one, and for matches that are

@@ -1,4 +1,4 @@
-"""Finding personal data and secrets: patterns propose spans, validators confirm them and nearby words adjust their score."""
+"""Finding personal data and secrets: patterns propose spans, validators confirm, and nearby words adjust the score."""
 
 import ipaddress
 import re

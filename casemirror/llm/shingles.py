@@ -169,7 +169,7 @@ def _count_in_block(block: pa.Table, width: int, hop: _Hop) -> pa.Table:
 
 
 def _answers(counts: DataFrame, hop: _Hop) -> DataFrame:
-    """For each sender of a hop, which of its shingles, by their place in its order, are in how many texts, if several."""
+    """Tell each sender which of its shingles, by their place in its order, occur in several texts, and in how many."""
     if hop.stride == 1:
         return counts.groupBy("receiver").applyInArrow(lambda rows: _answer(rows, *hop.merge(rows)[1:]), ANSWERS)
     following = hop._replace(stride=hop.stride // hop.fan)

@@ -40,7 +40,7 @@ ENGLISH = {
     NEGATION: "not no never isn't aren't wasn't weren't don't doesn't didn't wouldn't",
     BELIEF: "think believe mean",
     SPEECH: "say says said write writes wrote call calls called tell tells told shouted yelled claims claimed quoted",
-    FILLER: "a an the am is are was were be do does did have has had would to all of that such so very really just ever",
+    FILLER: "a an the am is are was were be do does did have has had would to all of that such so really just ever",
     PAUSE: "but because",
 }
 GERMAN = {

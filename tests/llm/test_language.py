@@ -49,7 +49,7 @@ def test_a_long_word_sums_as_a_plain_forward_pass_does_whatever_its_stretches(mo
     logs, spelled = np.log(np.random.default_rng(3).uniform(0.01, 1, (len(PIECES), 2))), word.encode()
     forward = [np.zeros(2)]
     for end in range(1, len(spelled) + 1):
-        ways = [forward[end - len(piece)] + logs[n] for n, piece in enumerate(PIECES) if spelled.endswith(piece, 0, end)]
+        ways = [forward[end - len(last)] + logs[n] for n, last in enumerate(PIECES) if spelled.endswith(last, 0, end)]
         forward.append(np.logaddexp.reduce(ways))
 
     words, counts, trie = pa.array([word, "aba"]), np.array([3, 2]), PieceTrie(PIECES)

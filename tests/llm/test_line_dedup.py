@@ -70,7 +70,7 @@ def test_generated_documents_lose_the_lines_that_a_plain_count_says(spark, tmp_p
         return line.encode().strip().lower().decode()
 
     rng, holders = random.Random(1), defaultdict(set)
-    lines = [f"{pad}{first}{'a' * size}{pad}" for pad in ("", "\t", "\xa0") for first in "bBéÉ" for size in range(37, 60)]
+    lines = [f"{pad}{first}{'a' * n}{pad}" for pad in ("", "\t", "\xa0") for first in "bBéÉ" for n in range(37, 60)]
     texts = ["\n".join(rng.choices([*lines, ""], k=rng.randint(1, 9))) for _ in range(150)]
     for number, text in enumerate(texts):
         for key in map(key_of, text.split("\n")):

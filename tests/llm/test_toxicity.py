@@ -83,7 +83,8 @@ def plain_weight(clause):
 
 
 def test_the_composed_automaton_agrees_with_plain_patterns_on_generated_clauses():
-    rng, grammar, phrases = random.Random(0), ClauseGrammar(), [*SYMBOLS, "w", "SF", "SFV", "VP", "OV", "WD", "Pfi", "NB"]
+    rng, grammar = random.Random(0), ClauseGrammar()
+    phrases = [*SYMBOLS, "w", "SF", "SFV", "VP", "OV", "WD", "Pfi", "NB"]
     clauses = [*map("".join, product(SYMBOLS, repeat=3)), *("".join(rng.choices(phrases, k=8)) for _ in range(8_000))]
     found = [grammar.weigh(clause, [1] * len(clause), 1) for clause in clauses]
     assert [clause for clause, own in zip(clauses, found) if own != pytest.approx(plain_weight(clause))] == []
