@@ -24,6 +24,9 @@ LARGEST_SKETCH = 1_000_000
 # Salts fall on tasks at random, so each holds only a fraction of what one task should get.
 SALTS_PER_TASK_LOAD = 8
 
+# Spark's hash skips a null, which leaves its seed.
+NULL_HASH = 42
+
 
 class HotKeys:
     """The hot values, null included, of each of a table's `keys` when its rows are dealt to `tasks`.
@@ -55,7 +58,7 @@ class HotKeys:
             by_salts[2 ** math.ceil(math.log2(SALTS_PER_TASK_LOAD * load))].append(value)
         choices = [F.when(self._hash(key).isin(values), salts) for salts, values in by_salts.items()]
         if hot_null:
-            choices.insert(0, F.when(named(_columns(key)[0]).isNull(), SALTS_PER_TASK_LOAD * self._tasks))
+            choices.insert(0, F.when(self._hash(key) == NULL_HASH, SALTS_PER_TASK_LOAD * self._tasks))
         return F.coalesce(*choices, F.lit(1))
 
     def _hash(self, key: Key) -> Column:

@@ -91,7 +91,9 @@ class _Cuts:
         frame = frame.withColumn(name, F.lit(0))
         for stride in reversed([2**step for step in range(self._search_steps)]):
             probe = F.get(self._sorted, F.col(name) + (stride - 1))
-            frame = frame.withColumn(name, F.col(name) + F.when(comes_before(probe), stride).otherwise(0))
+            count = F.col(name) + F.when(comes_before(probe), stride).otherwise(0)
+            # The optimiser would spell each step out in the next, which doubles it. It does not look through this.
+            frame = frame.withColumn(name, F.explode(F.array(count)))
         return frame
 
     @staticmethod

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.text import normalized
 from casemirror.operators.components import connected_components
-from casemirror.operators.joins import keep_matching, lookup, spread_join
+from casemirror.operators.joins import keep_matching, spread_join
 from casemirror.operators.near_matches import near_matches
 from casemirror.records import case_number
 from casemirror.scratch import materialize, scratch_folder

@@ -38,11 +38,15 @@ class BucketedWrite(NamedTuple):
     crowded_rows: int
 
 
-def write_buckets(frame: DataFrame, path: str, column: str) -> BucketedWrite:
-    """Write a frame to a new folder, bucketed and sorted by a column. A first pass over that column finds hot keys."""
+def write_buckets(frame: DataFrame, path: str, column: str, origin: DataFrame) -> BucketedWrite:
+    """Write a frame to a new folder, bucketed and sorted by a column.
+
+    `origin` is the frame, or plain scans of the rows that it is chosen from. Its size sets the number of buckets, and
+    a first pass over its column finds the hot keys.
+    """
     spark = frame.sparkSession
-    buckets = min(max(estimated_bytes(frame) // BUCKET_BYTES, LEAST_BUCKETS), shuffle_partitions(spark))
-    key, hot = named(column), HotKeys(frame, column, tasks=buckets)
+    buckets = min(max(estimated_bytes(origin) // BUCKET_BYTES, LEAST_BUCKETS), shuffle_partitions(spark))
+    key, hot = named(column), HotKeys(origin, column, tasks=buckets)
     is_even = key.isNotNull() & ~hot.is_hot(column)
     # An even key has the one salt 0, so its task is its bucket and each bucket is a single sorted file.
     task = F.pmod(F.hash(key) + F.pmod(F.xxhash64(F.spark_partition_id()), hot.salts(column)), F.lit(buckets))

@@ -257,7 +257,7 @@ class Database(Tables):
         attempts: int = 3,
         types: Mapping[str, str] | None = None,
     ) -> int:
-        """Drop the table if present, create it with the frame's columns and any `types`, insert all rows and count them.
+        """Drop the table if present, create it with the frame's columns or `types`, insert all rows and count them.
 
         Each task inserts in one transaction, but one whose executor is lost just after committing is run
         again and inserts twice. The count reveals that, and the load then starts over.

@@ -34,7 +34,7 @@ class Product:
         return next((name for name, own in names if own.lower() == own_type.lower()), own_type)
 
     def target_type(self) -> Column:
-        """The type in this product that holds every value of a catalog row's column; null rather than a narrower one."""
+        """This product's type that holds every value of a catalog row's column; null rather than a narrower one."""
         kind, length = F.lower("data_type"), F.col("character_maximum_length")
         precision, scale = F.col("numeric_precision"), F.zeroifnull("numeric_scale")
         is_fixed, is_text = kind.isin("char", "nchar"), kind.isin("char", "nchar", "varchar", "nvarchar")

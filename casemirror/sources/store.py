@@ -149,7 +149,7 @@ class StoredTable:
         if isinstance(rows, Contents):
             written = rows
         else:
-            written = self._write_buckets(rows, merge_column) or self._write(rows, file_format)
+            written = self._write_buckets(rows, merge_column, rows) or self._write(rows, file_format)
         if expected_rows is not None and (found := written.read(self.spark).count()) != expected_rows:
             raise RowCountError(f"Wrote {found} rows to {self.path} instead of {expected_rows}")
         return self._commit(base, written, base.rows, written.rows, stamp)
@@ -165,7 +165,9 @@ class StoredTable:
         base = self.latest()
         contents = self._required(base)
         rows = contents.read(self.spark)
-        written = self._write_buckets(rows, contents.merge_column) or self._write(rows.hint("rebalance"))
+        added = replace(contents, layers=tuple(layer for layer in contents.layers if not layer.key_columns))
+        bucketed = self._write_buckets(rows, contents.merge_column, added.read(self.spark))
+        written = bucketed or self._write(rows.hint("rebalance"))
         return self._commit(base, written, base.rows, written.rows)
 
     def append(self, rows: DataFrame | Contents, stamp: Stamp = UNSTAMPED, batch_rows: int | None = None) -> Version:
@@ -212,12 +214,12 @@ class StoredTable:
     def _write_keys(self, keys: DataFrame) -> Layer:
         return Layer(*self._write(keys).paths, keys.schema.toNullable().toDDL())
 
-    def _write_buckets(self, frame: DataFrame, column: str | None) -> Contents | None:
+    def _write_buckets(self, frame: DataFrame, column: str | None, origin: DataFrame) -> Contents | None:
         """None without a column, or for a table so small that no join would have to shuffle much of it."""
-        if column is None or fits_broadcast(frame):
+        if column is None or fits_broadcast(origin):
             return None
         path = self.folder.path_of(self.new_folder_name())
-        even_rows, buckets, crowded_rows = write_buckets(frame, path, column)
+        even_rows, buckets, crowded_rows = write_buckets(frame, path, column, origin)
         parts = {Layer(f"{path}/{EVEN}", None, column, buckets): even_rows, Layer(f"{path}/{CROWDED}"): crowded_rows}
         return Contents(tuple(filter(parts.get, parts)), frame.schema.toNullable().json(), sum(parts.values()))
 

@@ -1,6 +1,7 @@
 """The properties of the physical plans that scaling depends on."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def test_a_chain_of_lookups_takes_as_many_jobs_to_plan_as_one_and_spreads_every_
 
 def test_with_many_tasks_a_key_is_hot_long_before_it_is_among_the_few_commonest(spark):
     number = F.col("id")
-    frame = spark.range(0, 600_000, 1, 8).withColumn("key", F.when(number % 2 == 0, -(number % 6_000)).otherwise(number))
+    key = F.when(number % 2 == 0, -(number % 6_000)).otherwise(number)
+    frame = spark.range(0, 600_000, 1, 8).withColumn("key", key)
     loads = HotKeys(frame, "key", tasks=6_000).loads("key")
     assert len(loads) == 3_000 and all(0.8 < load < 1.2 for load in loads.values())
     assert HotKeys(frame.limit(0), "key").loads("key") == {}
@@ -108,6 +110,13 @@ def test_the_pivot_starts_no_job_shuffles_its_lines_once_and_spreads_a_key_with_
         assert len(re.findall(r"partial_collect_list\(struct\(order", final_plan(pivot))) == 1
 
 
+def test_the_pivot_is_planned_quickly_for_the_most_ranges(spark, sample_dir):
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "20000"}):
+        pivot, start = REPORTS["cause_slots"](spark, sample_dir), time.monotonic()
+        pivot._jdf.queryExecution().executedPlan()
+    assert time.monotonic() - start < 10
+
+
 def test_the_copies_of_one_stored_row_are_spread_over_the_tasks_that_read_a_merged_table(spark, store):
     table, number = store.table("t"), F.col("id")
     table.replace(spark.range(0, 30_000, 1, 1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key")))
