@@ -26,8 +26,7 @@ def plain_classes(texts):
             holders[shingle].append(text)
 
     def weight(shingles):
-        frequencies = {s: max(len(holders[s]), len(counts) / 100) for s in shingles}
-        return sum(n * (1 + math.log((1 + len(counts)) / (1 + frequencies[s]))) for s, n in shingles.items())
+        return sum(n * (1 + math.log((1 + len(counts)) / (1 + len(holders[s])))) for s, n in shingles.items())
 
     totals = {text: weight(shingles) for text, shingles in counts.items()}
     one_id = {text: key for key, text in texts.items()}
@@ -92,10 +91,12 @@ def test_counts_that_pass_through_two_levels_of_relays_give_the_same_weights(spa
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked_and_one_just_below_is_not(spark, tmp_path):
-    def pair(name, shared):
-        return [" ".join([*(f"{name}{n}" for n in range(shared + 4)), end]) for end in "ab"]
+    def whole_and_parts(name, shared):
+        """A text, its first `shared` shingles and its last two. Each shingle is in two texts, so all weigh the same."""
+        words = [f"{name}{n}" for n in range(shared + 6)]
+        return map(" ".join, (words, words[:-2], words[-6:]))
 
-    texts = [*pair("on", 8), *pair("below", 7), *(prose(seed, 10) for seed in range(300))]
+    texts = [*whole_and_parts("on", 8), *whole_and_parts("below", 7)]
     found = near_duplicate_classes(documents(spark, tmp_path, list(enumerate(texts))))
     assert rows(found.where("NOT kept")) == [(1, 0, False)]
 
