@@ -159,9 +159,9 @@ def _by_dimensions(vectors: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Tabl
 
 def _search(index: DataFrame, visits: DataFrame, k: int, settings: SearchSettings, folder: str) -> DataFrame:
     """The `k` best of each query in each shard that it visits. A shard's visits come in blocks of bounded size."""
-    visits, tasks = materialize(visits, folder), index.sparkSession.sparkContext.defaultParallelism
-    block_queries = min(settings.block_queries, visits.count() // tasks + 1)
-    loads = materialize(visits.groupBy(SHARD).agg(F.ceil(F.count("*") / block_queries).alias("blocks")), folder)
+    visits = materialize(visits, folder)
+    loads = visits.groupBy(SHARD).agg(F.ceil(F.count("*") / settings.block_queries).alias("blocks"))
+    loads = materialize(loads, folder)
     shards, blocks = (spread_join(rows, loads, SHARD, by="id") for rows in (index, visits))
     shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
@@ -208,7 +208,7 @@ class CollisionIndex:
         collisions = np.zeros(len(self._ids), np.int64)
         waiting = self._ids != own_id
         ids, scores = self._ids[:0], np.empty(0)
-        radius = min(self._settings.first_radius, within)
+        radius = self._settings.first_radius if within == math.inf else within
         while waiting.any():
             reach = min(radius * self._settings.window_width / 2, self._widest)
             wider_low, wider_high = np.searchsorted(self._sorted, [centres - reach, centres + reach])
