@@ -174,28 +174,24 @@ def _certificate_keys(tables: Tables, prefixes: Sequence[str]) -> HotKeys:
 def _with_certificate(hot: HotKeys, tables: Tables) -> DataFrame:
     """The cases of `hot` with their pathologists and certificate. A `certificate_id` that leads nowhere becomes null.
 
-    The signer joins the certificate before that joins the case, so each key is profiled in the table that holds it.
+    Staff that can be broadcast sign last, which keeps the shuffled rows narrow. Otherwise the signer joins the
+    certificate before that joins the case, so that each key is profiled in the table that holds it.
     """
     cases, certificates = hot.table, tables["death_certificates"]
     staff = _staff_names(tables["person_names"], cases, certificates)
-    signed = lookup(certificates, staff, "signed_by_id", "categories", signed_by="complete_name")
-    rows = lookup(cases, staff, "pathologist_id", hot=hot, pathologist="complete_name")
+    signs_last = fits_broadcast(staff)
+
+    def signed(rows: DataFrame) -> DataFrame:
+        return lookup(rows, staff, "signed_by_id", "categories", signed_by="complete_name")
+
+    renamed = {"other_cause": "cause_other", "how_injury": "injury_description", "drug_related": "probable_od"}
+    details = certificates.select("id", "signed_by_id", "cause_of_hold_id", "heroin_related_id", *renamed)
+    details = details if signs_last else signed(details)
+    rows = lookup(cases, details, "certificate_id", *details.drop("id").columns, hot=hot, found_id="id")
+    rows = lookup(rows, staff, "pathologist_id", hot=hot, pathologist="complete_name")
     rows = lookup(rows, staff, "assistant_id", hot=hot, assistant="complete_name")
-    rows = lookup(
-        rows,
-        signed,
-        "certificate_id",
-        "signed_by",
-        "categories",
-        "cause_of_hold_id",
-        "heroin_related_id",
-        hot=hot,
-        found_id="id",
-        cause_other="other_cause",
-        injury_description="how_injury",
-        probable_od="drug_related",
-    )
-    return rows.drop("certificate_id").withColumnRenamed("found_id", "certificate_id")
+    rows = rows.drop("certificate_id").withColumnsRenamed({"found_id": "certificate_id", **renamed})
+    return signed(rows) if signs_last else rows
 
 
 def _decode_certificate(rows: DataFrame, tables: Tables) -> DataFrame:
