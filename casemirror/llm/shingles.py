@@ -34,7 +34,9 @@ from casemirror.llm.batches import (
 )
 
 BLOCK_BYTES = 6 << 20
-FAN_OUT = 1_024
+
+# With this many receivers, a block's rows still hold about a hundred shingles each.
+FAN_OUT = 8_192
 
 # Within a range, shingles are told apart by this many low bytes of their 64-bit hash. About one in a million then has
 # its document frequency, but not its identity, confused with another's.
