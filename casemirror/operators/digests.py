@@ -3,12 +3,16 @@
 Keys are hashed into buckets, and each side is summed up per bucket in a digest: its rows, and the sum of their keys'
 hashes. Only the buckets whose digests differ are then compared key by key. Equal tables thus shuffle nothing but
 digests, and the saving lasts for as long as the differing keys are fewer than the buckets.
+
+New rows, a lost batch or an expired year are far more keys than that, but their ids are neighbours. So ranges of ids
+get digests too, and a key is compared only if both its bucket and its range differ.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from casemirror.functions.columns import named, row_hash
 
@@ -18,6 +22,10 @@ ROWS = "_rows"
 # Every scan task sends at most this many digests, and at most this many bucket numbers are broadcast.
 DIGEST_BUCKETS = 2**16
 
+# Ranges widen with their ids, so they need no knowledge of a table's size or gaps. There are under 64 times this many,
+# which bounds what they add to the digests and to the broadcast.
+RANGES_PER_DOUBLING = 2**13
+
 # A key's hash is summed in two parts of this many bits. A differing bucket passes for equal once in about 2**48.
 PART_BITS = 24
 
@@ -27,23 +35,38 @@ def one_per_row(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.select(*map(named, keys), F.lit(1).cast("bigint").alias(ROWS))
 
 
-def uneven_keys(source: DataFrame, target: DataFrame, buckets: int = DIGEST_BUCKETS) -> DataFrame:
+def first_integer_key(counts: DataFrame) -> str | None:
+    """The key column that most likely numbers the rows in the order of their writing, if there is one."""
+    return next((key.name for key in counts.drop(ROWS).schema if isinstance(key.dataType, IntegralType)), None)
+
+
+def uneven_keys(
+    source: DataFrame, target: DataFrame, buckets: int = DIGEST_BUCKETS, id_column: str | None = None
+) -> DataFrame:
     """The keys of which the sides have different numbers of rows, with the target's number as `ROWS`.
 
     Both frames have the key columns and `ROWS`, and can list a key any number of times. Null is a key value like any
-    other. The frames are read twice if they differ.
+    other. The frames are read twice if they differ. `id_column` names the integer key whose ranges get digests; it
+    affects only the work.
     """
     rows = source.withColumn("_sign", F.lit(1)).unionByName(target.withColumn("_sign", F.lit(-1)))
     keys = rows.drop(ROWS, "_sign").schema
     key_hash, surplus = row_hash(keys), F.col("_sign") * F.col(ROWS)
-    rows = rows.withColumn("_bucket", F.pmod(key_hash, F.lit(buckets)))
+    groups = [F.pmod(key_hash, F.lit(buckets)), *([_id_range(named(id_column))] if id_column else [])]
 
     parts = [F.shiftright(key_hash, 64 - PART_BITS * part).bitwiseAND(2**PART_BITS - 1) for part in (1, 2)]
     # A sum that overflows is null, and its bucket is compared like one that differs.
     digest = F.array(*[F.try_sum(surplus * term) for term in (F.lit(1), *parts)])
-    digests = rows.groupBy("_bucket").agg(digest.alias("digest"))
-    differing = digests.where(F.size(F.array_remove("digest", 0)) > 0).select("_bucket")
+    digests = rows.withColumn("_group", F.explode(F.array(*groups))).groupBy("_group").agg(digest.alias("digest"))
+    differing = F.broadcast(digests.where(F.size(F.array_remove("digest", 0)) > 0).select("_group"))
 
-    suspects = rows.join(F.broadcast(differing), "_bucket", "left_semi").groupBy(*map(named, keys.names))
+    for group in groups:
+        rows = rows.join(differing, group == F.col("_group"), "left_semi")
+    suspects = rows.groupBy(*map(named, keys.names))
     held = F.sum(F.when(F.col("_sign") < 0, F.col(ROWS)).otherwise(0))
     return suspects.agg(F.sum(surplus).alias("_surplus"), held.alias(ROWS)).where("_surplus != 0").drop("_surplus")
+
+
+def _id_range(ids: Column) -> Column:
+    """The number of an id's range, which is negative to keep it apart from the buckets. Null lies with 0."""
+    return -1 - F.zeroifnull(F.floor(RANGES_PER_DOUBLING * F.log2(F.abs(ids.cast("double")) + 1)))

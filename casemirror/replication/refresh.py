@@ -10,7 +10,7 @@ from casemirror.defaults import BATCH_ROWS
 from casemirror.functions.columns import named, row_hash
 from casemirror.functions.text import sanitize_text
 from casemirror.operators.differences import differing_keys, missing_keys
-from casemirror.operators.digests import one_per_row, uneven_keys
+from casemirror.operators.digests import first_integer_key, one_per_row, uneven_keys
 from casemirror.operators.key_sets import KeySet, key_set
 from casemirror.plans.changes import ChangeFinder
 from casemirror.scratch import materialize, scratch_folder
@@ -83,7 +83,8 @@ def reconcile(source: DataFrame | SourceTable, target: Target, keys: Sequence[st
     source = _as_table(source)
     with scratch_folder(target.spark) as scratch:
         wanted, held = run_together(target.spark, lambda side: side.key_counts(keys, scratch), (source, target))
-        return _reload(source, target, uneven_keys(sanitize_text(wanted), held), stamp)
+        uneven = uneven_keys(sanitize_text(wanted), held, id_column=first_integer_key(wanted))
+        return _reload(source, target, uneven, stamp)
 
 
 def repair(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:

@@ -4,24 +4,26 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from casemirror.operators.digests import ROWS, one_per_row, uneven_keys
+from casemirror.operators.digests import ROWS, first_integer_key, one_per_row, uneven_keys
 from casemirror.operators.key_sets import KeySet
 from casemirror.replication import refresh
 from casemirror.sources.tables import literal_rows
-from tests.support import bag, shuffled_rows
+from tests.support import bag, final_plan, shuffled_rows
 
 
+@pytest.mark.parametrize("id_column", [None, "a.1"])
 @pytest.mark.parametrize("buckets", [1, 50, 2**16])
-def test_the_uneven_keys_are_those_whose_plain_counts_differ(spark, buckets):
+def test_the_uneven_keys_are_those_whose_plain_counts_differ(spark, buckets, id_column):
     chance = random.Random(buckets)
     keys = [(a, b) for a in (None, 0, *range(2**40, 2**40 + 100)) for b in (None, 0, 1)]
     source = [(*key, chance.randint(1, 3)) for key in keys * 2]
     target = [row for row in source if chance.random() < 0.98] + [(None, 0, 1), *[(7, 7, 2**38)] * 100]
-    source.append((0, None, 1))
+    source += [(0, None, 1), (-(2**63), 0, 1), (2**63 - 1, 0, 1), (-7, 7, 1)]
     wanted, held = (sum((Counter({row[:2]: row[2]}) for row in side), Counter()) for side in (source, target))
     first, second = (literal_rows(spark, side, f"`a.1` long, b long, {ROWS} long") for side in (source, target))
-    found = uneven_keys(first, second.withColumn("b", second["b"].cast("int")), buckets)
+    found = uneven_keys(first, second.withColumn("b", second["b"].cast("int")), buckets, id_column)
     assert bag(found) == bag([(*key, held[key]) for key in wanted + held if wanted[key] != held[key]])
 
 
@@ -32,6 +34,22 @@ def test_equal_tables_shuffle_only_digests_and_a_difference_adds_only_its_bucket
     assert digests < shuffled_rows(uneven_keys(source, lacking_one, buckets=100)) < digests + 2 * 1_200
 
 
+@pytest.mark.parametrize("first_lost", [0, 900_000, 1_980_000], ids=["oldest", "batch", "newest"])
+def test_neighbouring_ids_that_spoil_every_bucket_add_only_their_ranges(spark, first_lost):
+    numbers = spark.range(0, 2_000_000, 1, 4)
+    sides = numbers, numbers.where(~F.col("id").between(first_lost, first_lost + 19_999))
+    source, target = (one_per_row(side.withColumn("id", F.col("id") * 1_000), ["id"]) for side in sides)
+    digests = shuffled_rows(uneven_keys(source, source, 100, "id"))
+    found = uneven_keys(source, target, 100, "id")
+    assert shuffled_rows(found) < digests + 21_000 < 200_000 and found.count() == 20_000
+
+
+def test_buckets_and_ranges_share_one_pass(spark):
+    source, target = (one_per_row(spark.range(end).selectExpr("'a' AS a", "id"), ["a", "id"]) for end in (90, 100))
+    assert first_integer_key(source) == "id" and first_integer_key(source.drop("id")) is None
+    assert "ReusedExchange" in final_plan(uneven_keys(source, target, id_column="id"))
+
+
 def test_reconciling_does_not_count_the_target_a_second_time(spark, store, monkeypatch):
     monkeypatch.delattr(KeySet, "count_matching")
     target = store.table("t")
