@@ -23,7 +23,7 @@ from casemirror.session import Result, run_together
 from casemirror.sources.store import StoredTable
 from casemirror.sources.tables import FolderTables, Tables, literal_rows, row_count
 from casemirror.sources.targets import Change, Stamp, Target, Targets
-from casemirror.sources.upkeep import MAX_FOLDERS, compact
+from casemirror.sources.upkeep import MAX_FOLDERS, settle
 
 logger = logging.getLogger(__name__)
 
@@ -123,7 +123,8 @@ class Replication:
     Manifest rows of other schemas are left alone, as are those whose source table is not in `only`.
     `clock` gives the wall-clock time in the zone of the source's audit feed. All state lives in the store and
     the control tables, so a run that was stopped at any point is resumed by running again. A run ends by folding
-    the copies and the log that have come to lie in more than `max_folders`; None leaves that to `upkeep.compact`.
+    the copies and the log that have come to lie in more than `max_folders`, and the copies that need buckets; None
+    leaves that to `upkeep.compact`.
     """
 
     sources: Mapping[str, Tables]
@@ -258,7 +259,7 @@ class Replication:
 
     def _compact(self, entry: Row) -> None:
         if isinstance(target := self.target(entry), StoredTable):
-            compact(target, self.max_folders)
+            settle(target, self.max_folders)
 
     def _count(self, run: _Run, entries: Sequence[Row]) -> None:
         """Count the sources together. If that fails, count them one by one to tell which of them it was."""

@@ -64,7 +64,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_by_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the results whose ids the audit feed names since the last load, and return the copy."""
     workspace = Workspace(spark, data_dir)
-    source, target = workspace.tables[RESULTS], workspace.results_copy()
+    source, target = workspace.tables[RESULTS], workspace.results_copy("id")
     changes = change_finder(workspace.tables, source.columns, SourceLayout(), AUDITED_SCHEMA, RESULTS)
     refresh.refresh_changed(source, target, changes, workspace.cutoff(), Stamp(CLOCK))
     return workspace.record(source, target)
@@ -73,7 +73,7 @@ def refresh_by_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_by_parent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload all results of the cases modified since the last load, and return the copy."""
     workspace = Workspace(spark, data_dir)
-    source, target = workspace.tables[RESULTS], workspace.results_copy()
+    source, target = workspace.tables[RESULTS], workspace.results_copy("case_id")
     changes = change_finder(workspace.tables, source.columns, RESULTS_UNDER_CASES)
     refresh.refresh_changed(source, target, changes, workspace.cutoff(), Stamp(CLOCK))
     return workspace.record(source, target)
@@ -82,7 +82,7 @@ def refresh_by_parent_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every composite key of the results whose row count differs from the source's, and return the copy."""
     workspace = Workspace(spark, data_dir)
-    source, target = workspace.tables[RESULTS], workspace.results_copy()
+    source, target = workspace.tables[RESULTS], workspace.results_copy("id")
     refresh.reconcile(source, target, RESULT_KEYS, Stamp(CLOCK))
     return workspace.record(source, target)
 
@@ -90,7 +90,7 @@ def reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every result id whose rows differ from the source's in number or in any value, and return the copy."""
     workspace = Workspace(spark, data_dir)
-    source, target = workspace.tables[RESULTS], workspace.results_copy()
+    source, target = workspace.tables[RESULTS], workspace.results_copy("id")
     refresh.repair(source, target, ["id"], Stamp(CLOCK))
     return workspace.record(source, target)
 
@@ -98,7 +98,7 @@ def repair_stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_deleted_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the soft-deleted results from the copy. Per case: its rows before, deleted and after."""
     workspace = Workspace(spark, data_dir)
-    target = workspace.results_copy()
+    target = workspace.results_copy("id")
     before = target.read()
     refresh.purge(target, workspace.tables[RESULTS].where(F.col("is_deleted")).select("id"), Stamp(CLOCK))
     workspace.control.record({RESULTS: target}, {}, CLOCK)
@@ -126,7 +126,7 @@ def refresh_case_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the copies behind the toxicology extract, publish the extract from them and read it back."""
     workspace = Workspace(spark, data_dir)
-    workspace.adopt({workspace.store.table(RESULTS): RESULTS_COPY})
+    workspace.adopt({workspace.store.table(RESULTS): RESULTS_COPY}, merge_column="id")
     output = PublishedFolder(spark, new_work_folder(spark, "extracts"))
     return serve_toxicology(workspace.tables, workspace.store, CASE_YEARS, output)
 

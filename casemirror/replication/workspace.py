@@ -1,7 +1,7 @@
 """A new store in the shared folder that starts from the state found in a folder of source tables.
 
-The store takes over the folder's manifest, copy log and existing copy of the laboratory results where
-they lie. Jobs can thus be run against that state any number of times without changing it.
+The store takes over the folder's manifest, copy log and existing copy of the laboratory results, and leaves
+their files as they are. Jobs can thus be run against that state any number of times without changing it.
 """
 
 from collections.abc import Mapping
@@ -29,18 +29,23 @@ class Workspace:
         self.store = TableStore(spark, new_work_folder(spark, "store"))
         self.control = ControlTables(self.store)
 
-    def adopt(self, starts: Mapping[StoredTable, str]) -> None:
-        """Start each stored table as the folder's table of the given name."""
-        run_together(self.store.spark, lambda table: table.adopt(self.tables.path_of(starts[table])), starts)
+    def adopt(self, starts: Mapping[StoredTable, str], merge_column: str | None = None) -> None:
+        """Start each stored table as the folder's table of the given name. `merge_column` is that of the results."""
+
+        def start(table: StoredTable) -> None:
+            name = starts[table]
+            table.adopt(self.tables.path_of(name), merge_column=merge_column if name == RESULTS_COPY else None)
+
+        run_together(self.store.spark, start, starts)
 
     def control_tables(self) -> dict[StoredTable, str]:
         """The manifest and the log, with their names in the folder."""
         return {self.control.manifest: "table_list", self.control.log.table: "copy_log"}
 
-    def results_copy(self) -> StoredTable:
-        """Set the store up for a job on the laboratory results alone, and return their copy."""
+    def results_copy(self, merge_column: str | None = None) -> StoredTable:
+        """Set the store up for a job on the laboratory results alone, and return their copy, ready for its merges."""
         target = self.store.table(RESULTS)
-        self.adopt({target: RESULTS_COPY, **self.control_tables()})
+        self.adopt({target: RESULTS_COPY, **self.control_tables()}, merge_column)
         return target
 
     def replication(self) -> Replication:

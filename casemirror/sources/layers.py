@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple
 
@@ -14,7 +14,8 @@ from casemirror.functions.columns import is_true, named
 from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
 from casemirror.operators.stacking import stack
-from casemirror.sources.buckets import drop_keys_by_bucket, read_buckets
+from casemirror.session import fits_broadcast
+from casemirror.sources.buckets import CROWDED, drop_keys_by_bucket, read_buckets
 from casemirror.sources.formats import read_files
 
 
@@ -56,10 +57,21 @@ class Contents:
 
     @property
     def merge_column(self) -> str | None:
-        """The column to bucket by: the first of those that most merges have matched on, or else the present one."""
-        matched = [name for layer in self.deletions for name in StructType.fromDDL(layer.key_columns).names]
+        """The column to bucket by: that of most merges, of the later one in a tie, or without any the present one."""
+        matched = [name for layer in reversed(self.deletions) for name in StructType.fromDDL(layer.key_columns).names]
         return max(matched, key=matched.count, default=self.layers[0].bucketed_by if self.layers else None)
 
+    def needs_buckets(self, spark: SparkSession) -> bool:
+        """Whether every read shuffles the bulk, as deleted keys are too many to broadcast and find no buckets to join.
+
+        Buckets are no help to a table of which a bucketed write has found all keys null or hot. No data is read.
+        """
+        if not self.deletions or self.layers[0].path.endswith(CROWDED):
+            return False
+        runs = replace(self, layers=tuple(self.deletions))._runs(spark)
+        key_sets = [stack(keys for _, keys in scans) for scans in runs.values()]
+        return any(self.layers[0].bucketed_by not in keys.columns and not fits_broadcast(keys) for keys in key_sets)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that no later layer deletes.
 

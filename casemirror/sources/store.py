@@ -119,16 +119,18 @@ class StoredTable:
         if base.contents is not None:
             self._commit(base, None, base.rows, None)
 
-    def adopt(self, path: str, schema: StructType | None = None) -> Version:
+    def adopt(self, path: str, schema: StructType | None = None, merge_column: str | None = None) -> Version:
         """Make existing files the table's contents. They are read where they lie and never changed.
 
-        A partitioned folder is copied instead, because its files alone lack the partition columns.
+        A partitioned folder is copied instead, because its files alone lack the partition columns. So is a large table
+        with a `merge_column`, into buckets: that one shuffle spares all later readers theirs.
         """
         root = Folder(self.spark, path).path
         file_format = detect_format(self.spark, [root])
         frame = read_files(self.spark, [root], file_format, schema)
-        if any("=" in unquote(uri).removeprefix(root) for uri in file_uris(frame)):
-            return self.replace(frame)
+        partitioned = any("=" in unquote(uri).removeprefix(root) for uri in file_uris(frame))
+        if partitioned or (merge_column and not fits_broadcast(frame)):
+            return self.replace(frame, merge_column=merge_column)
         return self.replace(Contents((Layer(root),), frame.schema.json(), frame.count(), file_format))
 
     def replace(

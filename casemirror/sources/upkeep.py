@@ -31,3 +31,14 @@ def compact(table: StoredTable, max_folders: int | None, if_merged: bool = False
     if due:
         table.fold()
     return due
+
+
+def settle(table: StoredTable, max_folders: int | None) -> bool:
+    """End a run or batch: fold a table that lies in more than `max_folders`, or that every reader would shuffle.
+
+    The second befalls adopted files, a table that has grown large, and one that is now merged on another column. One
+    fold gives them the buckets for their further merges. None folds nothing. Says whether the table was folded.
+    """
+    if max_folders is None or not table.exists():
+        return False
+    return compact(table, max_folders, if_merged=table.contents().needs_buckets(table.spark))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from casemirror.files import literal_path
 from casemirror.sources.store import StoredTable
 from casemirror.sources.targets import Stamp
-from casemirror.sources.upkeep import MAX_FOLDERS, compact
+from casemirror.sources.upkeep import MAX_FOLDERS, settle
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ class Schedule:
 
     Without an interval it takes what has arrived and stops. With an empty `checkpoint` folder it is a new
     stream to its tables, even under an old path. After each batch, a table that has come to lie in more than
-    `max_folders` is folded; None leaves that to `upkeep.compact`.
+    `max_folders`, or needs buckets, is folded; None leaves that to `upkeep.compact`.
     """
 
     checkpoint: str
@@ -68,7 +68,7 @@ class Schedule:
         def run_batch(rows: DataFrame, number: int) -> None:
             handle(Batch(rows, stream_id.result(), number))
             for table in tables:
-                compact(table, self.max_folders)
+                settle(table, self.max_folders)
 
         query = stream.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=self.checkpoint)
         stream_id.set_result(str(query.id))

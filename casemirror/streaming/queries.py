@@ -20,7 +20,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of the laboratory results after the whole audit feed has been applied to it."""
     tables, store = _open(spark, data_dir)
     target, log = store.table("tox_results"), ControlTables(store).log
-    target.adopt(tables.path_of("tox_results_copy"))
+    target.adopt(tables.path_of("tox_results_copy"), merge_column="id")
     job = partial(follow_audits, source=tables, table="tox_results", target=target, log=log, clock=lambda: CLOCK)
     replay(tables["audits"], job)
     return target.read()

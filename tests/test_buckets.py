@@ -9,15 +9,26 @@ from pyspark.sql import functions as F
 
 from casemirror.defaults import CLOCK
 from casemirror.operators.key_sets import key_set
-from casemirror.replication import refresh
+from casemirror.registry import expected_sql
+from casemirror.replication import queries, refresh
 from casemirror.replication.control import ControlTables
 from casemirror.replication.job import Replication
 from casemirror.sources.schemas import mark_keys, marked_keys
 from casemirror.sources.tables import literal_rows
-from casemirror.sources.upkeep import compact, unused_folders
+from casemirror.sources.upkeep import compact, settle, unused_folders
 from casemirror.streaming.batches import Schedule, read_inbox
 from casemirror.streaming.copies import AUDIT_COLUMNS, follow_audits
-from tests.support import NO_BROADCAST, bag, counting_jobs, final_plan, rows, settings, steps_above, table_of
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    bag,
+    counting_jobs,
+    final_plan,
+    rows,
+    settings,
+    steps_above,
+    table_of,
+)
 
 BUCKETED_SCAN = "FileScan parquet spark_catalog"
 
@@ -86,6 +97,35 @@ def test_folding_buckets_a_table_by_the_column_that_it_is_merged_on(spark, store
     assert bag(table.read()) == bag(results(spark, 20, 1_000)) and not is_shuffled(table.read())
 
 
+@pytest.mark.parametrize("query", [queries.refresh_by_audit, queries.refresh_by_parent_time, queries.reconcile_by_key])
+def test_a_large_copy_is_adopted_into_buckets_so_that_its_first_merge_leaves_it_unshuffled(spark, sample_dir, query):
+    merged = query(spark, sample_dir)
+    assert assert_matches_sql(merged, sample_dir, expected_sql(query)) and not is_shuffled(merged)
+
+
+def test_settling_folds_only_a_table_that_every_reader_would_shuffle(spark, store):
+    table, frame = store.table("t"), spark.range(1_000).withColumn("other", -F.col("id"))
+    assert not settle(table, 40)
+    table.replace(frame)
+    refresh.purge(table, spark.range(10))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert not settle(table, 40)
+    assert not settle(table, None) and settle(table, 40)
+
+    refresh.purge(table, spark.range(20))
+    with counting_jobs(spark) as jobs:
+        assert not settle(table, 40)
+    refresh.purge(table, frame.where("id < 30").select("other"))
+    assert settle(table, 40) and table.contents().merge_column == "other" and not jobs
+    assert bag(table.read()) == bag(frame.where("id >= 30"))
+
+
+def test_a_table_of_hot_keys_alone_is_not_folded_again_and_again(spark, store):
+    table = store.table("t")
+    table.replace(spark.range(900).select((F.col("id") % 3).alias("id")), merge_column="id")
+    assert refresh.purge(table, spark.range(1)).deleted == 300 and not settle(table, 40)
+
+
 def test_a_run_buckets_the_copies_that_it_will_merge_into_and_folds_them_in_time(spark, store):
     control, source = ControlTables(store), {"a": spark.range(500)}
     listed = {"from_schema": "dbo", "from_table": "a"}
