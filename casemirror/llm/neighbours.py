@@ -36,6 +36,9 @@ SAMPLED_PER_REGION = 16
 # A distance that is worked out from a cosine can fall short by less than this.
 ROUNDING = 1e-6
 
+# Once a step takes in this share of the sorted arrays, testing each vector's places is faster than tallying entries.
+WIDE_STEP = 1 / 20
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -198,6 +201,8 @@ class CollisionIndex:
         self._shifts = np.arange(settings.projections) * 3 * self._widest
         self._sorted = (np.take_along_axis(projected, self.order, axis=1) + self._shifts[:, None]).ravel()
         self._members = self.order.ravel()
+        self._places = np.empty(self.order.shape, self.order.dtype)
+        np.put_along_axis(self._places, self.order, np.arange(len(ids), dtype=self.order.dtype), axis=1)
 
     def verified(
         self, query: np.ndarray, norm: float, own_id: int, k: int, within: float = math.inf
@@ -212,7 +217,11 @@ class CollisionIndex:
         while waiting.any():
             reach = min(radius * self._settings.window_width / 2, self._widest)
             wider_low, wider_high = np.searchsorted(self._sorted, [centres - reach, centres + reach])
-            collisions += self._count(np.concatenate([wider_low, high]), np.concatenate([low, wider_high]))
+            starts, ends = np.concatenate([wider_low, high]), np.concatenate([low, wider_high])
+            if (ends - starts).sum() > WIDE_STEP * len(self._members):
+                collisions = self._count_by_places(wider_low, wider_high)
+            else:
+                collisions = collisions + self._count(starts, ends)
             low, high = wider_low, wider_high
 
             frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
@@ -235,6 +244,13 @@ class CollisionIndex:
         entered = [self._members[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
         return np.bincount(np.concatenate(entered), minlength=len(self._ids))
 
+    def _count_by_places(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same for one stretch of each array. Places are unsigned, so one before the start wraps past the end."""
+        firsts = starts - np.arange(len(starts)) * len(self._ids)
+        firsts, widths = (column.astype(self._places.dtype)[:, None] for column in (firsts, ends - starts))
+        inside = self._places - firsts < widths
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(starts)))
+
 
 def _index_shard(shard: pa.Table, settings: SearchSettings) -> pa.Table:
     """The shard in the order of its ids. Row `i` also holds the `i`-th `members` of all sorted arrays."""

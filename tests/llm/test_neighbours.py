@@ -59,6 +59,18 @@ def test_only_a_small_share_of_a_shard_is_verified():
     assert np.mean([len(index.verified(vectors[n], norms[n], n, 5)[0]) for n in range(20)]) < 1_600
 
 
+@pytest.mark.parametrize("size", [1, 255, 256, 3_000])
+def test_counting_by_places_verifies_the_same_vectors_as_tallying_the_windows(monkeypatch, size):
+    vectors = np.random.default_rng(size).standard_normal((size, 16))
+    norms, verified = np.linalg.norm(vectors, axis=1), []
+    index = CollisionIndex(np.arange(size), vectors, norms, SearchSettings(projections=300))
+    for wide_step in (0, neighbours.WIDE_STEP, 1):
+        monkeypatch.setattr(neighbours, "WIDE_STEP", wide_step)
+        searches = [(vectors[n], norms[n], n, 5, within) for n in range(0, size, 100) for within in (0.9, 2, np.inf)]
+        verified.append([index.verified(*search)[0].tolist() for search in searches])
+    assert verified[0] == verified[1] == verified[2]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (2, [1e300, 0.0]), (1, [-1e-300, 0.0])]
