@@ -22,34 +22,39 @@ class KeySet:
     """Distinct keys, with what is known about them. Null is a key value like any other.
 
     Only the `nullable` columns need the slower null-safe comparison. `scan_filter` holds for every
-    matching row, and lets Parquet skip buckets and row groups and a database use its index. `held_rows` is how many
-    rows the keys have in the table that they are to be deleted from, if that is known.
+    matching row, and lets Parquet skip buckets and row groups and a database use its index. If their rows have been
+    counted in the table that they are to be deleted from, `held` is what `held_in` gave after its change `held_after`.
     """
 
     rows: DataFrame
     size: int
     nullable: Collection[str]
     scan_filter: Column
-    held_rows: int | None = None
+    held: DataFrame | None = None
+    held_after: int | None = None
 
     def matching(self, frame: DataFrame) -> DataFrame:
         """The frame's rows that have one of the keys. Repeated rows stay."""
         possible = frame.where(self.scan_filter)
         return spread_join(possible, self.rows, self.rows.columns, "left_semi", nullable=self.nullable)
 
-    def count_matching(self, frame: DataFrame) -> int:
-        """How many of the frame's rows have one of the keys. Equal keys are counted up before any shuffle."""
-        counts = frame.groupBy(*map(named, self.rows.columns)).agg(F.count("*").alias("_rows"))
+    def held_in(self, frame: DataFrame) -> DataFrame:
+        """Those of the keys that the frame has, with their numbers of `ROWS`, in as few partitions as they need.
+
+        Equal keys are counted up before any shuffle.
+        """
+        counts = frame.groupBy(*map(named, self.rows.columns)).agg(F.count("*").alias(ROWS))
         found = join_on_keys(counts.where(self.scan_filter), self.rows, self.rows.columns, "left_semi", self.nullable)
-        return found.agg(F.sum("_rows")).first()[0] or 0
+        return found.hint("rebalance")
 
 
 @contextmanager
-def key_set(keys: DataFrame) -> Iterator[KeySet]:
+def key_set(keys: DataFrame, held_after: int | None = None) -> Iterator[KeySet]:
     """Store the distinct rows of `keys` in the shared folder for one `with` block.
 
     All steps of the block then see the same keys even if their source changes, and Spark knows their true
-    size when it chooses between broadcast and shuffle. A column `ROWS` is no part of the key, and gives `held_rows`.
+    size when it chooses between broadcast and shuffle. With `held_after`, the number of a table's change, the column
+    `ROWS` says how many rows each key had in that table then.
     """
     names = keys.drop(ROWS).columns
     leading = keys.schema[0]
@@ -60,14 +65,14 @@ def key_set(keys: DataFrame) -> Iterator[KeySet]:
         ids=F.count(id_column),
         low=F.min(id_column),
         high=F.max(id_column),
-        held=F.zeroifnull(F.sum(ROWS)) if ROWS in keys.columns else F.max(F.lit(None).cast("bigint")),
         **{f"nulls_{index}": F.count_if(named(key).isNull()) for index, key in enumerate(names)},
     )
     with scratch_folder(keys.sparkSession) as scratch:
-        rows = materialize(distinct.drop(ROWS), scratch)
-        found = observation.get
+        stored = materialize(distinct, scratch)
+        rows, found = stored.drop(ROWS), observation.get
         nullable = [key for index, key in enumerate(names) if found[f"nulls_{index}"]]
-        yield KeySet(rows, found["size"], nullable, _scan_filter(rows, found), found["held"])
+        held = None if held_after is None else stored.where(F.col(ROWS) > 0)
+        yield KeySet(rows, found["size"], nullable, _scan_filter(rows, found), held, held_after)
 
 
 def _scan_filter(keys: DataFrame, found: Mapping[str, int]) -> Column:

@@ -78,13 +78,14 @@ def refresh_changed(
 def reconcile(source: DataFrame | SourceTable, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
     """Reload every key whose row counts differ. This needs no change feed, and misses changed values.
 
-    Only key columns are compared, by digests first. That also tells how many rows go, so none are counted again.
+    Only key columns are compared, by digests first. That also tells how many rows go, so they are counted again only if
+    another writer has changed the target meanwhile.
     """
-    source = _as_table(source)
+    source, held_after = _as_table(source), target.last_change()
     with scratch_folder(target.spark) as scratch:
         wanted, held = run_together(target.spark, lambda side: side.key_counts(keys, scratch), (source, target))
         uneven = uneven_keys(sanitize_text(wanted), held, id_column=first_integer_key(wanted))
-        return _reload(source, target, uneven, stamp)
+        return _reload(source, target, uneven, stamp, held_after)
 
 
 def repair(source: DataFrame, target: Target, keys: Sequence[str], stamp: Stamp = UNSTAMPED) -> Change:
@@ -116,8 +117,10 @@ def _as_table(source: DataFrame | SourceTable) -> SourceTable:
     return SourceTable({"source": source}, "source") if isinstance(source, DataFrame) else source
 
 
-def _reload(source: SourceTable, target: Target, keys: DataFrame, stamp: Stamp) -> Change:
-    with key_set(keys) as changed:
+def _reload(
+    source: SourceTable, target: Target, keys: DataFrame, stamp: Stamp, held_after: int | None = None
+) -> Change:
+    with key_set(keys, held_after) as changed:
         if not changed.size:
             return target.record_empty_load(stamp)
         return target.merge(changed, _rows_to_load(source.rows_of(changed), changed), stamp)

@@ -1,7 +1,7 @@
 """A table's rows as plain folders of added rows and of deleted keys, which joins put together."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple
@@ -79,7 +79,8 @@ class Contents:
         after them are too many to broadcast.
         """
         runs = self._runs(spark)
-        added, deleted = runs.pop(None, []), [_latest_deletions(scans) for scans in runs.values()]
+        added, merges = runs.pop(None, []), Counter(layer.key_columns for layer in self.deletions)
+        deleted = [_latest_deletions(scans, merges[key_columns]) for key_columns, scans in runs.items()]
         last_deletion = max((age for scans in runs.values() for age, _ in scans), default=0)
         parts = [self._bucketed_rows(spark, layer, deleted) for layer in self.layers[:1] if layer.buckets]
         if exposed := [(age, rows) for age, rows in added if age < last_deletion]:
@@ -110,10 +111,13 @@ class Contents:
         return runs
 
 
-def _latest_deletions(scans: list[tuple[int, DataFrame]]) -> DataFrame:
-    """The distinct keys of numbered scans, followed by `_deleted`: how late each was last deleted."""
+def _latest_deletions(scans: list[tuple[int, DataFrame]], layers: int) -> DataFrame:
+    """The distinct keys of numbered scans, followed by `_deleted`: how late each was last deleted.
+
+    The scans read this many `layers`, and only within one are the keys known to be distinct.
+    """
     keys = stack(keys.withColumn("_deleted", F.lit(age)) for age, keys in scans)
-    if len(scans) == 1:
+    if layers == 1:
         return keys
     return keys.groupBy(*map(named, keys.columns[:-1])).agg(F.max("_deleted").alias("_deleted"))
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from casemirror.files import Folder
 from casemirror.functions.columns import observed
-from casemirror.operators.digests import one_per_row
+from casemirror.operators.digests import ROWS, one_per_row
 from casemirror.operators.key_sets import KeySet
 from casemirror.session import fits_broadcast, run_together
 from casemirror.sources.buckets import CROWDED, EVEN, write_buckets
@@ -65,6 +65,10 @@ class StoredTable:
             seen = self._last_seen = self._version(number)
         return seen
 
+    def last_change(self) -> int:
+        """The number of the newest version; 0 for a table never written."""
+        return self.latest().number
+
     def changes_after(self, number: int) -> list[Version]:
         """The versions that followed the given one, oldest first."""
         return [self._version(later) for later in range(number + 1, self.latest().number + 1)]
@@ -188,17 +192,17 @@ class StoredTable:
     def merge(self, keys: KeySet, incoming: DataFrame | None = None, stamp: Stamp = UNSTAMPED) -> Version:
         """Delete every row that has one of the keys and add `incoming`, as one change.
 
-        Only the keys and `incoming` are written. Unless the keys know how many rows they have here, those are counted
-        from the key columns, in the buckets that can hold them.
+        Only `incoming` and the keys that lose rows are written, so new keys cost later readers nothing. Unless the keys
+        were counted in this very version, they are sought in the key columns of the buckets that can hold them.
         """
         base = self.latest()
         before = self._columnar(base)
+        is_counted = keys.held_after == base.number
         steps = (
-            lambda: keys.count_matching(before.read(self.spark)) if keys.held_rows is None else keys.held_rows,
-            lambda: self._write_keys(keys.rows),
+            lambda: self._write_keys(keys.held if is_counted else keys.held_in(before.read(self.spark))),
             lambda: None if incoming is None else self._write(conform(incoming, before.schema)),
         )
-        deleted, deletion, added = run_together(self.spark, lambda step: step(), steps)
+        (deletion, deleted), added = run_together(self.spark, lambda step: step(), steps)
         loaded = added.rows if added else None
         layers = before.layers + ((deletion,) if deleted else ()) + (added.layers if loaded else ())
         after = replace(before, layers=layers, rows=before.rows - deleted + (loaded or 0))
@@ -213,8 +217,11 @@ class StoredTable:
         rows = write_files(frame, path, file_format, file_rows)
         return Contents((Layer(path),), frame.schema.toNullable().json(), rows, file_format)
 
-    def _write_keys(self, keys: DataFrame) -> Layer:
-        return Layer(*self._write(keys).paths, keys.schema.toNullable().toDDL())
+    def _write_keys(self, held: DataFrame) -> tuple[Layer, int]:
+        """The layer that deletes these keys, and the sum of their `ROWS`."""
+        summed, observation = observed(held, rows=F.zeroifnull(F.sum(ROWS)))
+        keys = summed.drop(ROWS)
+        return Layer(*self._write(keys).paths, keys.schema.toNullable().toDDL()), observation.get["rows"]
 
     def _write_buckets(self, frame: DataFrame, column: str | None, origin: DataFrame) -> Contents | None:
         """None without a column, or for a table so small that no join would have to shuffle much of it."""

@@ -76,6 +76,9 @@ class Target(Protocol):
     def record_empty_load(self, stamp: Stamp) -> Change:
         """Note that a load found nothing to do."""
 
+    def last_change(self) -> int:
+        """The number of the latest change; 0 before the first."""
+
     def changes_after(self, number: int) -> Sequence[Change]:
         """The changes that followed the given one, oldest first."""
 

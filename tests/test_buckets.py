@@ -62,7 +62,7 @@ def test_merges_by_id_and_by_composite_key_write_little_and_leave_the_buckets_un
     expected = results(spark, 4_000).where("id % 100 != 50 AND id NOT IN (1, 2)")
     assert bag(table.read()) == bag(expected) and (change.deleted, change.rows) == (2, 3_958)
     assert not jobs and not is_shuffled(table.read()) and marked_keys(table.read().schema) == ["id"]
-    assert sum(pq.read_metadata(file).num_rows for file in Path(store.path).rglob("*.parquet")) == 4_000 + 81 + 40 + 4
+    assert sum(pq.read_metadata(file).num_rows for file in Path(store.path).rglob("*.parquet")) == 4_000 + 80 + 40 + 2
     assert unused_folders(table) == [] and spark.catalog.listTables(pattern="casemirror*") == []
 
 
@@ -85,7 +85,7 @@ def test_a_few_keys_are_sought_only_in_their_buckets(spark, store, kind):
     with key_set(frame.where("id IN (5, 3000)")) as keys:
         counts = table.read().groupBy("id").count().where(keys.scan_filter)
         assert re.search("SelectedBucketsCount: [12] out of 8", final_plan(counts))
-        assert keys.count_matching(table.read()) == keys.matching(table.read()).count() == 2
+        assert keys.held_in(table.read()).count() == keys.matching(table.read()).count() == 2
 
 
 def test_folding_buckets_a_table_by_the_column_that_it_is_merged_on(spark, store):

@@ -51,7 +51,7 @@ def test_buckets_and_ranges_share_one_pass(spark):
 
 
 def test_reconciling_does_not_count_the_target_a_second_time(spark, store, monkeypatch):
-    monkeypatch.delattr(KeySet, "count_matching")
+    monkeypatch.delattr(KeySet, "held_in")
     target = store.table("t")
     target.replace(spark.range(5).union(spark.range(2)))
     change = refresh.reconcile(spark.range(1, 7), target, ["id"])
