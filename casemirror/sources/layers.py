@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from casemirror.functions.columns import is_true, named
 from casemirror.operators.hot_keys import HotKeys
-from casemirror.operators.joins import spread_join
+from casemirror.operators.joins import join_on_keys, spread_join
 from casemirror.operators.stacking import stack
 from casemirror.session import fits_broadcast
 from casemirror.sources.buckets import CROWDED, drop_keys_by_bucket, read_buckets
@@ -95,11 +95,22 @@ class Contents:
         hot = HotKeys(rows, *[keys.columns for keys in unaligned])
         for keys in key_sets:
             if base.bucketed_by in keys.columns:
-                rows = drop_keys_by_bucket(rows, keys, base.bucketed_by)
+                rows = drop_keys_by_bucket(rows, self._without_crowded(keys, base.bucketed_by), base.bucketed_by)
         for keys in unaligned:
             rows = spread_join(rows, keys, keys.columns, "left_anti", nullable=keys.columns, hot=hot)
         return rows
 
+    def _without_crowded(self, keys: DataFrame, column: str) -> DataFrame:
+        """Leave out the composite keys of hot values, which would all go to one bucket that has none of their rows.
+
+        A bucketed write sets aside at most two values per bucket and null, which bounds the broadcast.
+        """
+        beside = [layer.path for layer in self.layers[1:2] if layer.path.endswith(CROWDED)]
+        if not beside or len(keys.columns) == 1 or fits_broadcast(keys):
+            return keys
+        hot = read_files(keys.sparkSession, beside, self.file_format, self.schema).select(named(column)).distinct()
+        return join_on_keys(keys, F.broadcast(hot), [column], "left_anti", nullable=())
+
     def _runs(self, spark: SparkSession) -> dict[str | None, list[tuple[int, DataFrame]]]:
         """Consecutive layers of one kind, other than a bucketed base, as one numbered scan, by their key columns."""
         plain = [layer for place, layer in enumerate(self.layers) if place or not layer.buckets]

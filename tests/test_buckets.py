@@ -26,6 +26,7 @@ from tests.support import (
     final_plan,
     rows,
     settings,
+    shuffled_rows,
     steps_above,
     table_of,
 )
@@ -78,6 +79,18 @@ def test_null_and_hot_keys_lie_beside_the_buckets_and_can_be_deleted(spark, stor
     assert bag(table.read()) == bag(frame.where("key NOT IN ('hot', '1')")) and not is_shuffled(table.read())
 
 
+def test_the_composite_keys_of_a_hot_value_are_not_sent_to_its_bucket(spark, store):
+    number = F.col("id")
+    frame = spark.range(0, 9_000, 1, 16).select(F.when(number % 3 > 0, number).otherwise(0).alias("case_id"), number)
+    table, is_deleted = store.table("t"), F.col("case_id") < 3
+    table.replace(frame, merge_column="case_id")
+    assert refresh.purge(table, frame.where(is_deleted)).deleted == 3_002
+    assert bag(table.read()) == bag(frame.where(~is_deleted)) and not is_shuffled(table.read())
+
+    rows_and_keys_beside_the_buckets = 3_000 + 3_002
+    assert shuffled_rows(table.read()) < rows_and_keys_beside_the_buckets + 50
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_a_few_keys_are_sought_only_in_their_buckets(spark, store, kind):
     table, frame = store.table("t"), spark.range(4_000).select(F.col("id").cast(kind))
