@@ -11,7 +11,7 @@ from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.key_sets import key_set
 from casemirror.operators.slots import pivot_slots
 from casemirror.registry import expected_sql, find_queries
-from tests.support import NO_BROADCAST, assert_matches_sql, counting_jobs, final_plan, rows, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, counting_jobs, final_plan, rows, settings, shuffled_rows
 
 UNAIDED = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 TINY_PARTITIONS = {
@@ -125,6 +125,15 @@ def test_the_copies_of_one_stored_row_are_spread_over_the_tasks_that_read_a_merg
         assert largest_share(table.read()) < 0.12
 
 
+@pytest.mark.parametrize(("key_type", "row_type"), [("int", "bigint"), ("string", "string")])
+def test_keys_too_many_to_broadcast_shuffle_little_more_than_their_own_rows(spark, key_type, row_type):
+    key = F.nullif(F.col("id"), F.lit(0))
+    frame = spark.range(30_000).select(key.cast(row_type).alias("key"), "id")
+    with settings(spark, UNAIDED), key_set(spark.range(0, 30_000, 15).select(key.cast(key_type).alias("key"))) as keys:
+        assert sorted(row.id for row in keys.matching(frame).collect()) == list(range(0, 30_000, 15))
+        assert shuffled_rows(keys.matching(frame)) < 10_000
+
+
 def shuffled_unnarrowed(plan, table):
     """Whether the rows of some scan of the table reach a shuffle before they reach a join."""
     lines = [(re.search(r"[A-Za-z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
