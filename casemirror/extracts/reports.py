@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casemirror.functions.lab import numeric_or_null, qualitative_result
 from casemirror.functions.text import starts_with_any
+from casemirror.operators.bundles import Bundle
 from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import decode, lookup, referenced, spread_join
 from casemirror.operators.slots import join_slots, pivot_slots
@@ -25,6 +26,9 @@ CAUSE_SLOTS = ("cause_a", "cause_b", "cause_c", "cause_d")
 
 TOXICOLOGY_ORDER = ("case_num", "analyte", "id")
 
+# The texts of a result that no join or sort looks at.
+RESULT_TEXTS = ("test_name", "specimen", "units", "qualitative_result", "range_text", "result_text")
+
 CERTIFICATE_DETAILS = (
     "cause_other",
     "pending_reason",
@@ -48,11 +52,12 @@ def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     chosen, names, codes = _chosen_cases(tables, prefixes), tables["person_names"], tables["code_items"]
     cases = chosen.drop("scene_description")
     hot = HotKeys(cases, "home_address_id", "name_id", "race_codes")
-    rows = _with_address(cases, tables, "home_address_id", hot)
-    rows = lookup(rows, names, "name_id", hot=hot, name_last="last_name", name_first="first_name")
+    addresses = _addresses(tables)
+    rows = lookup(cases, names, "name_id", hot=hot, name_last="last_name", name_first="first_name")
+    rows = lookup(rows, addresses.rows, "home_address_id", *addresses.columns, hot=hot)
     rows = decode(with_races(rows, hot, codes), codes, gender="gender_id", ethnicity="ethnicity_id")
     rows = rows.join(chosen.select("id", "scene_description"), "id")
-    return rows.orderBy("case_num", "id").select(
+    return addresses.unpack(rows.orderBy("case_num", "id")).select(
         "case_num",
         "name_last",
         "name_first",
@@ -73,9 +78,10 @@ def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 
 def incident_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per case: housing status, and the place and address of the incident."""
-    rows = _with_address(_chosen_cases(tables, prefixes), tables, "incident_address_id")
+    addresses = _addresses(tables)
+    rows = lookup(_chosen_cases(tables, prefixes), addresses.rows, "incident_address_id", *addresses.columns)
     rows = decode(rows, tables["code_items"], housing_status="homeless_id")
-    return rows.orderBy("case_num", "id").select(
+    return addresses.unpack(rows.orderBy("case_num", "id")).select(
         "case_num",
         "housing_status",
         F.col("incident_place").alias("event_place_type"),
@@ -88,9 +94,10 @@ def incident_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
 
 def death_location_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per case: the place of death, the hospital and the address."""
-    rows = _with_address(_chosen_cases(tables, prefixes), tables, "death_address_id")
+    addresses = _addresses(tables)
+    rows = lookup(_chosen_cases(tables, prefixes), addresses.rows, "death_address_id", *addresses.columns)
     rows = decode(rows, tables["code_items"], hospital="death_org_id")
-    return rows.orderBy("case_num", "id").select(
+    return addresses.unpack(rows.orderBy("case_num", "id")).select(
         "case_num", "death_place", "hospital", "address", "city", "zip_code", "county", "state_code"
     )
 
@@ -113,14 +120,16 @@ def certificate_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """
     hot, causes = _certificate_keys(tables, prefixes), tables["death_causes"]
     rows = join_slots(_with_certificate(hot, tables), causes, "certificate_id", "id", "death_cause", CAUSE_SLOTS, hot)
-    rows = _decode_certificate(rows, tables)
-    return rows.orderBy("case_num", "id", "slot_row").select("case_num", *CAUSE_SLOTS, *CERTIFICATE_DETAILS)
+    shown = Bundle(_decode_certificate(rows, tables), *CAUSE_SLOTS, *CERTIFICATE_DETAILS, origin=causes)
+    rows = shown.unpack(shown.rows.orderBy("case_num", "id", "slot_row"))
+    return rows.select("case_num", *CAUSE_SLOTS, *CERTIFICATE_DETAILS)
 
 
 def toxicology_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     """One row per live laboratory result, with its text split into a quantitative and a qualitative value."""
-    rows = reported_results(tables["tox_results"], tables, prefixes)
-    return rows.orderBy(*TOXICOLOGY_ORDER).select(*toxicology_columns())
+    results = Bundle(tables["tox_results"], *RESULT_TEXTS)
+    rows = reported_results(results.rows, tables, prefixes)
+    return results.unpack(rows.orderBy(*TOXICOLOGY_ORDER)).select(*toxicology_columns())
 
 
 def reported_results(
@@ -152,8 +161,9 @@ def _chosen_cases(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     return tables["cases"].where(starts_with_any(F.col("case_num"), prefixes))
 
 
-def _with_address(rows: DataFrame, tables: Tables, key: str, hot: HotKeys | None = None) -> DataFrame:
-    return lookup(rows, tables["addresses"], key, "city", "county", "state_code", "zip_code", hot=hot, address="addr")
+def _addresses(tables: Tables) -> Bundle:
+    parts = ("city", "county", "state_code", "zip_code")
+    return Bundle(tables["addresses"].select("id", F.col("addr").alias("address"), *parts), "address", *parts)
 
 
 def _staff_names(names: DataFrame, cases: DataFrame, certificates: DataFrame) -> DataFrame:

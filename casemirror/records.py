@@ -7,6 +7,8 @@ from casemirror.functions.lab import is_detected
 from casemirror.functions.text import normalized
 from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.joins import spread_join
+from casemirror.scratch import materialize
+from casemirror.session import fits_broadcast
 
 # The first and last age of each band, in years.
 AGE_BANDS = ((0, 17), (18, 34), (35, 54), (55, 74), (75, 120))
@@ -67,4 +69,7 @@ def with_races(rows: DataFrame, hot: HotKeys, code_items: DataFrame) -> DataFram
         .groupBy("race_codes")
         .agg(F.sort_array(F.collect_set("description")).alias("races"))
     )
+    if not fits_broadcast(hot.table):
+        # Stored, so that Spark knows how few they are before it shuffles the rows for them.
+        decoded = materialize(decoded)
     return spread_join(rows, decoded, ["race_codes"], "left", hot=hot)
