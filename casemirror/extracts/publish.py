@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemirror.defaults import CASE_TABLES
 from casemirror.extracts import reports
 from casemirror.functions.columns import named
+from casemirror.functions.text import starts_with_any
 from casemirror.operators.stacking import stack
 from casemirror.session import run_together
 from casemirror.sources.published import PublishedFolder
@@ -50,19 +51,30 @@ def publish_to_recipients(source: Tables, recipients: Mapping[str, Recipient]) -
     """Replace each recipient's folder of each report, side by side. Returns them as read back, by both names.
 
     The CSV files have a header and null as blank, and in the order of their names they keep the report's order.
+    Each report is joined and sorted once, for the cases that anyone gets, and every recipient takes its own from that.
     """
     tables = {name: source[name] for name in CASE_TABLES}
     spark = tables["cases"].sparkSession
 
-    def publish(delivery: tuple[str, str]) -> DataFrame:
-        name, report = delivery
-        recipient = recipients[name]
-        rows = REPORTS[report](tables, recipient.report_prefixes.get(report, recipient.prefixes))
-        folder = PublishedFolder(spark, recipient.folder, "csv", recipient.archive)
-        return folder.publish(report, rows.withColumnsRenamed(HEADINGS))
-
-    deliveries = [(name, report) for name in recipients for report in REPORTS]
-    return dict(zip(deliveries, run_together(spark, publish, deliveries), strict=True))
+    def publish(report: str) -> dict[str, DataFrame]:
+        prefixes = {name: to.report_prefixes.get(report, to.prefixes) for name, to in recipients.items()}
+        rows = REPORTS[report](tables, sorted(set().union(*prefixes.values()))).withColumnsRenamed(HEADINGS)
+
+        def deliver(name: str) -> DataFrame:
+            folder = PublishedFolder(spark, recipients[name].folder, "csv", recipients[name].archive)
+            return folder.publish(report, rows.where(starts_with_any(F.col("case_num"), prefixes[name])))
+
+        if len(recipients) > 1:
+            # Unlike files that are read back, cached partitions keep their order.
+            rows.persist()
+        try:
+            return dict(zip(recipients, run_together(spark, deliver, recipients, width=1), strict=True))
+        finally:
+            if rows.is_cached:
+                rows.unpersist()
+
+    published = dict(zip(REPORTS, run_together(spark, publish, REPORTS), strict=True))
+    return {(name, report): published[report][name] for name in recipients for report in REPORTS}
 
 
 def publication_summary(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -56,7 +56,7 @@ def case_report(tables: Tables, prefixes: Sequence[str]) -> DataFrame:
     rows = lookup(cases, names, "name_id", hot=hot, name_last="last_name", name_first="first_name")
     rows = lookup(rows, addresses.rows, "home_address_id", *addresses.columns, hot=hot)
     rows = decode(with_races(rows, hot, codes), codes, gender="gender_id", ethnicity="ethnicity_id")
-    rows = rows.join(chosen.select("id", "scene_description"), "id")
+    rows = rows.join(chosen.select("id", "case_num", "scene_description"), ["id", "case_num"])
     return addresses.unpack(rows.orderBy("case_num", "id")).select(
         "case_num",
         "name_last",

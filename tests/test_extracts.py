@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemirror.defaults import CASE_YEARS
-from casemirror.extracts.publish import REPORTS, Recipient, publication_summary, publish_extracts
+from casemirror.extracts.publish import REPORTS, Recipient, publication_summary, publish_extracts, publish_to_recipients
 from casemirror.extracts.queries import publish_case_extracts, publish_recipient_extracts, query_cause_lines
 from casemirror.files import Folder
 from casemirror.registry import find_queries
@@ -101,6 +101,24 @@ def test_each_recipient_is_left_with_the_years_of_each_report(spark, tmp_path):
         Recipient("out", ["20"], {"toxins": ["19"]})
 
 
+def test_a_report_is_computed_once_however_many_get_it_and_each_gets_its_own_years_in_order(spark, tmp_path):
+    cases = [{"id": n, "case_num": f"{18 + n % 3}-{n * 7 % 90:02d}"} for n in range(90)]
+    results = [{"id": n, "case_id": n, "is_deleted": False, "units": "mg"} for n in range(90)]
+    source = dict(FolderTables(spark, write_tables(tmp_path, cases=cases, tox_results=results)))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda units: reads.add(1) or units)
+    source["tox_results"] = source["tox_results"].withColumn("units", counted("units"))
+
+    years = {"a": ("18", "19"), "b": ("19", "20"), "c": ("18", "19", "20"), "d": ()}
+    publish_to_recipients(source, {name: Recipient(str(tmp_path / name), own) for name, own in years.items()})
+    # A sort reads its rows once more, to choose its ranges.
+    assert reads.value <= 2 * len(results)
+    for name, own in years.items():
+        expected = sorted(case["case_num"] for case in cases if case["case_num"].startswith(own))
+        for report in REPORTS:
+            assert [record[0] for record in plain_records(tmp_path / name / report)[1]] == expected
+
+
 def test_empty_reports_are_published_too(spark, empty_dir):
     expected = [(name, columns, 0, 0, 0) for name, columns in zip(REPORTS, (15, 7, 16, 8, 10), strict=True)]
     assert bag(publish_case_extracts(spark, empty_dir)) == bag(expected)
