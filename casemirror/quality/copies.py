@@ -1,5 +1,6 @@
 """Comparing a copy with its source. Source text is sanitised first, as a load would do; the copy is taken as it is."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -57,13 +58,30 @@ class CopyCounts(NamedTuple):
 
 
 def count_stale_rows(pairs: Sequence[tuple[DataFrame, DataFrame]]) -> list[CopyCounts]:
-    """Compare each pair of source and copy, all in one job that shuffles only a hash of each row."""
+    """Compare each pair of source and copy, all in one job that shuffles only a hash of each row.
+
+    A frame that is the source of several pairs is read once.
+    """
     if not pairs:
         return []
-    hashed = stack(_hashed_sides(*pair, F.lit(number).alias("pair")) for number, pair in enumerate(pairs))
-    versions = hashed.groupBy("pair", "hash").agg(*_side_counts())
-    totals = versions.groupBy("pair").agg(F.sum("target_rows"), sum_where(F.col("source_rows") == 0, "target_rows"))
-    found = {number: CopyCounts(*counts) for number, *counts in totals.collect()}
+    by_source = defaultdict(list)
+    for number, (source, _) in enumerate(pairs):
+        by_source[source].append(number)
+    hashed = stack(
+        frame.select(F.lit(group).alias("group"), row_hash(source.schema).alias("hash"), F.lit(side).alias("side"))
+        for group, (source, numbers) in enumerate(by_source.items())
+        for side, frame in enumerate([sanitize_text(source), *[pairs[number][1] for number in numbers]])
+    )
+    groups = list(by_source.values())
+    sides = [f"rows_{side}" for side in range(1 + max(map(len, groups)))]
+    per_side = [F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(sides)]
+    per_copy = [F.array(F.sum(name), sum_where(F.col(sides[0]) == 0, name)) for name in sides[1:]]
+    totals = hashed.groupBy("group", "hash").agg(*per_side).groupBy("group").agg(*per_copy)
+    found = {
+        number: CopyCounts(*counts)
+        for group, *copies in totals.collect()
+        for number, counts in zip(groups[group], copies, strict=False)
+    }
     return [found.get(number, CopyCounts()) for number in range(len(pairs))]
 
 
