@@ -7,6 +7,10 @@ several texts. However common a shingle is, a block mentions it once.
 
 With many blocks those rows would hold hardly a shingle each. So no sender writes to more than `FAN_OUT` receivers:
 beyond that, counts reach their range through relays, which merge what they get and later pass the answers back.
+
+The more near copies a text has, the commoner its shingles become, while each copy's edits stay rare. Plain TF-IDF would
+thus push copies apart as their group grows. So no shingle counts as rarer than the bulk of its own text. Phrases that
+are commoner than that, such as boilerplate, still weigh less.
 """
 
 import math
@@ -48,6 +52,9 @@ ANSWERS = "asker long, shingles array<int>, totals array<long>"
 # Sums of weights that differ by less than this share count as equal.
 TOLERANCE = 1e-12
 
+# An anchor may be this much rarer than its text's ceiling, so that near copies choose among the same shingles.
+ANCHOR_SLACK = 0.5
+
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one (the SplitMix64 finaliser)."""
@@ -111,9 +118,11 @@ def weighted_shingles(
 
     `texts` has `id`, `text` and a `fingerprint` of it; there are `n_texts` distinct ones, of `text_bytes` in all.
     Words are split at white space and lower-cased. A text of fewer than `width` words is one shingle. A shingle
-    weighs its count in the text times 1 + ln((1 + `n_texts`) / (1 + the distinct texts that have it)).
+    weighs its count in the text times its rarity, 1 + ln((1 + `n_texts`) / (1 + the distinct texts that have it)), up
+    to the text's ceiling: the mean rarity of the third quarter of its shingles, from the commonest to the rarest.
 
-    Returns a text's least `id`, its shared `shingles` and their `weights`, and its `shared` and `total` weight.
+    Returns a text's least `id`, its shared `shingles` and their `weights`, its `shared` and `total` weight, and its
+    `anchor`: the least of those shingles that are hardly rarer than the ceiling.
     `extend` appends the columns of `extension` to each block's rows, which spares the task a second Python worker.
     """
     blocks = max(text_bytes // BLOCK_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
@@ -128,7 +137,7 @@ def weighted_shingles(
     answered = by_block().cogroup(_answers(counts, hop).groupBy("asker"))
     return answered.applyInArrow(
         lambda block, frequencies: extend(_weigh_block(block, frequencies, width, n_texts, least_shared)),
-        f"id long, shingles array<long>, weights array<double>, shared double, total double, {extension}",
+        f"id long, shingles array<long>, weights array<double>, shared double, total double, anchor long, {extension}",
     )
 
 
@@ -193,27 +202,47 @@ def _answer(counts: pa.Table, totals: np.ndarray, codes: np.ndarray) -> pa.Table
     return pa.table({"asker": counts["sender"], **answers}).filter(np.diff(bounds) > 0)
 
 
+def _rarity(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
+    return 1 + np.log((1 + n_texts) / (1 + frequencies))
+
+
+def _ceilings(frequencies: np.ndarray, owners: np.ndarray, n_owners: int, n_texts: int) -> np.ndarray:
+    """Each text's ceiling, from the frequency and the owner of every occurrence of a shingle.
+
+    Unlike a single quantile, a mean over a quarter cannot jump between two texts that differ in a few words.
+    """
+    lengths, span = np.bincount(owners, minlength=n_owners), frequencies.max(initial=0) + 1
+    rarest_first = np.sort(owners * span + frequencies)
+    sizes = (lengths + 1) // 2 - lengths // 4
+    owners, frequencies = np.divmod(rarest_first[ranges(offsets_of(lengths)[:-1] + lengths // 4, sizes)], span)
+    return np.bincount(owners, _rarity(frequencies, n_texts), n_owners) / np.maximum(sizes, 1)
+
+
 def _weigh_block(block: pa.Table, answers: pa.Table, width: int, n_texts: int, least_shared: float) -> pa.Table:
     hashes, codes, owners = _shingles(block, width)
     frequencies = np.ones(len(hashes), np.int64)
     frequencies[flat_lists(answers["shingles"])[0]] = flat_lists(answers["totals"])[0]
-    rarity = 1 + np.log((1 + n_texts) / (1 + frequencies))
-    total = np.bincount(owners, rarity[codes], len(block)).astype(float)
+    rarity, ceilings = _rarity(frequencies, n_texts), _ceilings(frequencies[codes], owners, len(block), n_texts)
+    total = np.bincount(owners, np.minimum(rarity[codes], ceilings[owners]), len(block)).astype(float)
     is_shared = frequencies[codes] > 1
     codes, owners = codes[is_shared], owners[is_shared]
-    shared = np.bincount(owners, rarity[codes], len(block)).astype(float)
+    shared = np.bincount(owners, np.minimum(rarity[codes], ceilings[owners]), len(block)).astype(float)
     chosen = (total > 0) & (shared >= (least_shared - TOLERANCE) * total)
 
     uses = np.sort((owners.astype(np.int64) << 32 | codes)[chosen[owners]])
     bounds = run_bounds(uses)
     owners, codes = np.divmod(uses[bounds[:-1]], 1 << 32)
     offsets = offsets_of(np.bincount(owners, minlength=len(block))[chosen])
+    shingles, is_usual = hashes[codes].view(np.int64), rarity[codes] <= ceilings[owners] + ANCHOR_SLACK
+    anchors = np.full(len(block), np.iinfo(np.int64).max)
+    np.minimum.at(anchors, owners[is_usual], shingles[is_usual])
     return pa.table(
         {
             "id": block["id"].to_numpy()[chosen],
-            "shingles": list_values(hashes[codes].view(np.int64), offsets),
-            "weights": list_values(np.diff(bounds) * rarity[codes], offsets),
+            "shingles": list_values(shingles, offsets),
+            "weights": list_values(np.diff(bounds) * np.minimum(rarity[codes], ceilings[owners]), offsets),
             "shared": shared[chosen],
             "total": total[chosen],
+            "anchor": anchors[chosen],
         }
     )

@@ -36,9 +36,6 @@ from casemirror.scratch import materialize, scratch_folder
 # A text fills a cell by its shingles, but by at least this many, which also bounds the texts of a cell.
 LEAST_LOAD = 400
 
-# An anchor may weigh this much more than its text's median shingle, so that near copies choose among the same ones.
-ANCHOR_SLACK = 0.5
-
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -80,7 +77,7 @@ def near_duplicate_classes(
             settings.shingle_words,
             least_shared=threshold,
             extend=partial(_sample, sampler=WeightedSampler(settings.bands, settings.band_rows, settings.seed)),
-            extension="bands array<long>, anchor long",
+            extension="bands array<long>",
         )
         sampled = materialize(sampled.withColumn("load", F.greatest(F.size("shingles"), F.lit(LEAST_LOAD))), scratch)
         near = _verified_links(sampled, threshold, settings.cell_shingles, scratch)
@@ -105,19 +102,17 @@ def drop_near_duplicates(
 
 
 def _sample(sets: pa.Table, sampler: WeightedSampler) -> pa.Table:
-    """Add each text's band keys, and its anchor: the least hash among its commoner shingles."""
+    """Add each text's band keys."""
     (shingles, offsets), (weights, _) = flat_lists(sets["shingles"]), flat_lists(sets["weights"])
     own_elements = mixed(sets["id"].to_numpy().view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     own_weights = sets["total"].to_numpy() - sets["shared"].to_numpy()
-    bands, anchors = [], []
+    bands = []
     for (start, end), own_element, own_weight in zip(pairwise(offsets), own_elements, own_weights, strict=True):
         elements, sizes = shingles[start:end].view(np.uint64), weights[start:end]
-        anchors.append(shingles[start:end][sizes <= np.median(sizes) + ANCHOR_SLACK].min())
         if own_weight > 0:
             elements, sizes = np.append(elements, own_element), np.append(sizes, own_weight)
         bands.append(sampler.band_keys(elements, sizes))
-    banded = sets.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
-    return banded.append_column("anchor", pa.array(anchors, pa.int64()))
+    return sets.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
 
 
 def _verified_links(sets: DataFrame, threshold: float, cell_load: int, folder: str) -> DataFrame:
@@ -149,6 +144,7 @@ def _open_visits(seated: DataFrame, folder: str) -> DataFrame:
     """Send each text to a meeting of its cell with every cell of another party that shares one of its band keys.
 
     The settled texts of an anchor are one party, and each other cell is one. Those cells also meet by themselves.
+    Most band keys of a text lead to the same cells, so the cells travel as lists until their repeats are gone.
     """
     party = F.when(F.col("settled"), F.col("anchor")).otherwise(F.col("cell")).alias("party")
     seated = materialize(seated.select("id", "clan", "cell", "settled", party, "bands"), folder)
@@ -156,8 +152,10 @@ def _open_visits(seated: DataFrame, folder: str) -> DataFrame:
     hosts, hot = keys.select("key", "party", "cell").distinct(), HotKeys(keys, "key", ["key", "party"])
     parties = hosts.drop("cell").distinct()
     rivals = spread_join(hosts.toDF("key", "host_party", "host"), parties, ["key"], by="host", hot=hot)
-    away = spread_join(keys, rivals.where("party != host_party"), ["key", "party"], by="id", hot=hot)
-    away = away.withColumn("side", F.col("cell"))
+    rivals = rivals.where("party != host_party").groupBy("key", "party").agg(F.collect_list("host").alias("hosts"))
+    away = spread_join(keys, rivals, ["key", "party"], by="id", hot=hot).groupBy("id", "clan", "cell")
+    away = away.agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
+    away = away.withColumns({"host": F.explode("hosts"), "side": F.col("cell")})
     home = seated.where(~F.col("settled")).withColumns({"host": F.col("cell"), "side": F.col("id")})
     visit = ["id", "clan", "side", F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host")).alias("meeting")]
     return away.select(*visit).unionByName(home.select(*visit)).distinct()

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from tests.support import bag, read_records, rows, settings
 
 
 def plain_classes(texts):
-    """The result for texts by id, from exact TF-IDF weights and every pair that shares a shingle."""
+    """The result for texts by id, from exact TF-IDF weights under each text's ceiling and every overlapping pair."""
     counts, holders = {}, defaultdict(list)
     for text in set(texts.values()):
         words = text.lower().split()
@@ -25,14 +26,18 @@ def plain_classes(texts):
         for shingle in counts[text]:
             holders[shingle].append(text)
 
-    def weight(shingles):
-        return sum(n * (1 + math.log((1 + len(counts)) / (1 + len(holders[s])))) for s, n in shingles.items())
+    def weigh(shingles):
+        rarity = {s: 1 + math.log((1 + len(counts)) / (1 + len(holders[s]))) for s in shingles}
+        in_order = sorted(rarity[s] for s in shingles.elements())
+        ceiling = fmean(in_order[len(in_order) // 2 : math.ceil(0.75 * len(in_order))])
+        return {s: n * min(rarity[s], ceiling) for s, n in shingles.items()}
 
-    totals = {text: weight(shingles) for text, shingles in counts.items()}
+    weights = {text: weigh(shingles) for text, shingles in counts.items()}
+    totals = {text: sum(own.values()) for text, own in weights.items()}
     one_id = {text: key for key, text in texts.items()}
     links = [(key, one_id[text]) for key, text in texts.items()]
     for a, b in {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}:
-        overlap = weight({s: min(counts[a][s], counts[b][s]) for s in counts[a].keys() & counts[b].keys()})
+        overlap = sum(min(weights[a][s], weights[b][s]) for s in counts[a].keys() & counts[b].keys())
         if overlap >= 0.8 * (totals[a] + totals[b] - overlap):
             links.append((one_id[a], one_id[b]))
     return sorted((key, least, key == least) for key, least in least_of_class(texts, links).items())
@@ -77,6 +82,21 @@ def test_a_group_that_fills_many_cells_loses_no_link(spark, tmp_path):
     assert sorted(rows(found)) == plain_classes(dict(enumerate(texts)))
 
 
+def test_near_copies_are_found_however_large_their_group_and_boilerplate_links_nothing(spark, tmp_path):
+    def group(seed, size):
+        """A text and its copies. Each has three words of its own, which leaves a similarity of at least 0.85."""
+        rng, words = random.Random(seed), prose(seed, 200).split()
+        changes = [(), *[rng.sample(range(200), 3) for _ in range(size - 1)]]
+        return [
+            " ".join(f"own{seed}x{copy}" if place in places else word for place, word in enumerate(words))
+            for copy, places in enumerate(changes)
+        ]
+
+    texts = [*group(0, 600), *group(1, 3), *[f"{prose(2, 150)} {prose(seed, 50)}" for seed in range(10, 110)]]
+    found = near_duplicate_classes(documents(spark, tmp_path, list(enumerate(texts))))
+    assert [class_id for _, class_id, _ in sorted(rows(found))] == [*[0] * 600, *[600] * 3, *range(603, 703)]
+
+
 def test_counts_that_pass_through_two_levels_of_relays_give_the_same_weights(spark, tmp_path, monkeypatch):
     texts = [edited(prose(seed % 40, 60), 2, seed) + f" {seed}" for seed in range(200)]
     frame = documents(spark, tmp_path, enumerate(texts)).selectExpr("doc_id id", "text", "binary(text) fingerprint")
