@@ -11,9 +11,11 @@ from casemirror.operators.hot_keys import HotKeys
 from casemirror.operators.key_sets import key_set
 from casemirror.operators.slots import pivot_slots
 from casemirror.registry import expected_sql, find_queries
+from casemirror.session import fits_broadcast
 from tests.support import NO_BROADCAST, assert_matches_sql, counting_jobs, final_plan, rows, settings, shuffled_rows
 
 UNAIDED = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1m"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -134,6 +136,26 @@ def test_keys_too_many_to_broadcast_shuffle_little_more_than_their_own_rows(spar
         assert shuffled_rows(keys.matching(frame)) < 10_000
 
 
+@pytest.mark.parametrize(("key", "count"), [("id", 20_000), ("nullif(id, 0)", 20_000), ("lpad(id, 900, '0')", 2_000)])
+def test_keys_that_fit_the_broadcast_limit_only_as_files_are_not_broadcast(spark, key, count):
+    frame = spark.range(2 * count).select(F.expr(key).alias("key"), "id")
+    with settings(spark, SMALL_BROADCASTS), key_set(frame.where("id % 2 = 0").select("key")) as keys:
+        assert fits_broadcast(keys.rows)
+        matching, held = keys.matching(frame), keys.held_in(frame)
+        for found in (matching, held):
+            assert all("_word" in line for line in final_plan(found).splitlines() if "BroadcastHashJoin" in line)
+        assert sorted(row.id for row in matching.collect()) == list(range(0, 2 * count, 2))
+        assert [copies for _, copies in held.collect()] == [1] * count
+
+
+def test_a_hot_key_overloads_no_task_when_its_key_set_is_small_only_as_files(spark):
+    frame = spark.range(0, 300_000, 1, 24).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).alias("key"))
+    with settings(spark, UNAIDED | SMALL_BROADCASTS), key_set(spark.range(0, 300_000, 6).toDF("key")) as keys:
+        assert fits_broadcast(keys.rows)
+        assert largest_share(keys.matching(frame)) < 0.25
+        assert shuffled_rows(keys.held_in(frame)) < 200_000
+
+
 def shuffled_unnarrowed(plan, table):
     """Whether the rows of some scan of the table reach a shuffle before they reach a join."""
     lines = [(re.search(r"[A-Za-z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
